@@ -36,6 +36,18 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def is_among(column: str, ids: Iterable[int]) -> Column:
+    """Like ``isin``, but built by one call into the JVM and not one per id."""
+    listed = ", ".join(f"{value:d}L" for value in sorted(set(ids)))
+    return F.expr(f"{column} IN ({listed})") if listed else F.lit(False)
+
+
+def spread(scan: DataFrame, key: str, min_splits_per_core: int = 1) -> DataFrame:
+    """Deal the rows of a small scan out evenly by a unique ``key``; a scan with enough splits is left alone."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() >= cores * min_splits_per_core else scan.repartition(cores, key)
+
+
 def compute_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that later filters may use without evaluating it again.
 

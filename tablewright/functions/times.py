@@ -19,7 +19,7 @@ MICROS_PER_DAY = 24 * 60 * MICROS_PER_MINUTE
 
 def is_zoned_time(text: Column) -> Column:
     """Tell whether the whole text is ``YYYY-MM-DDTHH:MM:SS[.fraction]`` and ``Z`` or ``±HH:MM``."""
-    return text.rlike(_ZONED_TIME) & F.substring(text, 1, 10).try_cast("date").isNotNull()
+    return text.contains(":") & text.rlike(_ZONED_TIME) & F.substring(text, 1, 10).try_cast("date").isNotNull()
 
 
 def zoned_time(text: Column) -> Column:

@@ -16,6 +16,8 @@ SCALAR_KINDS = ("boolean", *NUMBER_KINDS, "string")
 CONTAINER_KINDS = ("object", "array")
 KINDS = ("null", *SCALAR_KINDS, *CONTAINER_KINDS)
 
+# Casting an array to these types keeps a mere mark of each object, or inner array, and nulls the rest.
+_OBJECT_MARKS, _ARRAY_MARKS = "array<struct<>>", "array<array<struct<>>>"
 _SPELLABLE_NAME = re.compile(r'[^"?]+')
 
 
@@ -24,7 +26,7 @@ def member_sql(value: str, names: Sequence[str], data_type: str = "variant") ->
 
     Spark's path syntax has no escapes, so a name that it cannot spell is looked up in a map.
     """
-    if all(_SPELLABLE_NAME.fullmatch(name) for name in names):
+    if names and all(_SPELLABLE_NAME.fullmatch(name) for name in names):
         path = "$" + "".join(f'["{name}"]' for name in names)
         return f"try_variant_get({value}, {sql_string(path)}, '{data_type}')"
     for name in names:
@@ -58,17 +60,21 @@ def is_object(value: Column) -> Column:
 
 
 def is_array(value: Column) -> Column:
-    return value.try_cast("array<struct<>>").isNotNull()
+    return value.try_cast(_OBJECT_MARKS).isNotNull()
 
 
 def array_length(value: Column) -> Column:
     """Count an array's elements; null for any other kind."""
-    return F.array_size(value.try_cast("array<struct<>>"))
+    return F.array_size(value.try_cast(_OBJECT_MARKS))
 
 
-def member_names(value: Column) -> Column:
+def member_names(column: str) -> Column:
     """List an object's member names; null for any other kind."""
-    return F.map_keys(value.try_cast("map<string, struct<>>"))
+    return F.expr(member_names_sql(column))
+
+
+def member_names_sql(value: str) -> str:
+    return f"map_keys(try_cast({value} AS map<string, struct<>>))"
 
 
 def is_object_sql(value: str) -> str:
@@ -79,17 +85,17 @@ def is_array_sql(value: str) -> str:
     return f"try_cast({value} AS array<struct<>>) IS NOT NULL"
 
 
-def kind_sql(value: str) -> str:
+def kind_sql(value: str, may_have_children: str = "true") -> str:
     """Return SQL for a variant's JSON kind, one of ``KINDS``.
 
-    Containers are ruled out first because ``schema_of_variant`` would describe all they hold.
+    Where a value may have children, containers are ruled out first: ``schema_of_variant`` describes all they hold.
     """
     return f"""CASE
-        WHEN {is_object_sql(value)} THEN 'object'
-        WHEN {is_array_sql(value)} THEN 'array'
+        WHEN {may_have_children} AND {is_object_sql(value)} THEN 'object'
+        WHEN {may_have_children} AND {is_array_sql(value)} THEN 'array'
         ELSE try_element_at(
-            map('STRING', 'string', 'BIGINT', 'integer', 'DECIMAL', 'float', 'DOUBLE', 'float',
-                'BOOLEAN', 'boolean', 'VOID', 'null'),
+            map('STRING', 'string', 'BIGINT', 'integer', 'DECIMAL', 'float', 'BOOLEAN', 'boolean',
+                'VOID', 'null', 'DOUBLE', 'float', 'ARRAY<VOID>', 'array', 'OBJECT<>', 'object'),
             substring_index(schema_of_variant({value}), '(', 1))
         END"""
 
@@ -145,4 +151,19 @@ def scalar_columns(value: Column) -> list[Column]:
 
 def ends_in_object(array: Column) -> Column:
     """Tell whether an array's last element, inner arrays aside, is an object."""
-    return is_object(F.try_element_at(F.filter(elements(array), lambda item: ~is_array(item)), F.lit(-1)))
+    return _last_is_object(array.try_cast(_OBJECT_MARKS), array.try_cast(_ARRAY_MARKS))
+
+
+def arrays_ending_in_objects(value: Column) -> Column:
+    """List the names of an object's members that :func:`ends_in_object` holds for."""
+    marks = [value.try_cast(f"map<string, {marks}>") for marks in (_OBJECT_MARKS, _ARRAY_MARKS)]
+    names = F.zip_with(
+        F.map_entries(marks[0]),
+        F.map_values(marks[1]),
+        lambda objects, arrays: F.when(_last_is_object(objects.value, arrays), objects.key),
+    )
+    return F.array_compact(names)
+
+
+def _last_is_object(objects: Column, arrays: Column) -> Column:
+    return F.try_element_at(F.filter(objects, lambda _, at: F.get(arrays, at).isNull()), F.lit(-1)).isNotNull()

@@ -38,10 +38,25 @@ def follow_chains(starts: DataFrame, links: DataFrame, keys: Sequence[str]) -> D
         jumps = cut_lineage(longer.where(F.col("next").isNotNull()))
 
 
+def with_last_visit(visits: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``is_last``. Each visit reports to the step before it, so a long chain is never gathered."""
+    is_own = F.col("back") == 0
+    return (
+        visits.withColumn("back", F.explode(F.lit([0, 1])))
+        .groupBy(*keys, "start", (F.col("step") - F.col("back")).alias("step"))
+        .agg(F.max(F.when(is_own, F.col("node"))).alias("node"), F.bool_and(is_own).alias("is_last"))
+        .where(F.col("step") >= 0)
+    )
+
+
 def _with_hops(frame: DataFrame, column: str, jumps: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``hops``: the node in ``column`` and where each further jump leads, null beyond the end."""
-    hops = [f"_hop_{number}" for number in range(FAN)]
-    frame = frame.withColumn(hops[0], F.col(column))
-    for here, there in zip(hops, hops[1:]):
-        frame = frame.join(jumps.toDF(*keys, here, there), [*keys, here], "left")
-    return frame.withColumn("hops", F.array(*hops)).drop(*hops)
+    """Add ``hops``: the node in ``column`` and where each further jump leads, null beyond the end.
+
+    A chain that has ended goes on joining by its last node, so ended chains do not pile up on a null key.
+    """
+    hops = [column]
+    for number in range(1, FAN):
+        frame = frame.withColumn("_here", F.coalesce(*reversed(hops)))
+        hops.append(f"_hop_{number}")
+        frame = frame.join(jumps.toDF(*keys, "_here", hops[-1]), [*keys, "_here"], "left")
+    return frame.withColumn("hops", F.array(*hops)).drop("_here", *hops[1:])

@@ -14,7 +14,7 @@ from tablewright.functions.variants import as_identifier, is_array, is_object, m
 Reader = Callable[[Column], Column]
 Fields = Mapping[str, Reader | tuple[str, Reader]]
 
-_JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"|\d[\d.E-]*+|[^"\d]++'
+_JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"|-0\.0(?!\d)|\d[\d.E-]*+|[^"]'
 _DOUBLE_SPELLING = r"(?:\.0|E-?\d+)[,\]}]"
 
 
@@ -78,7 +78,7 @@ def record_id(id_member: str = "id") -> Column:
 def document_summary() -> list[Column]:
     """Describe ``doc`` by ``member_count``, ``record_id`` and its JSON text, ``document``."""
     return [
-        F.size(member_names(F.col("doc"))).alias("member_count"),
+        F.size(member_names("doc")).alias("member_count"),
         record_id().alias("record_id"),
         F.to_json("doc").alias("document"),
     ]
@@ -101,7 +101,8 @@ def _plain_number(token: Column) -> Column:
     digits = F.regexp_replace(F.substring_index(token, "E", 1), r"\.|0+$", "")
     point = F.substring_index(token, "E", -1).try_cast("int") + 1
     return (
-        F.when(~token.rlike(r"^\d"), token)
+        F.when(token == "-0.0", "0")
+        .when(~token.rlike(r"^\d"), token)
         .when(~token.contains("E"), F.regexp_replace(token, r"\.0$", ""))
         .when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
         .when(point >= F.length(digits), F.rpad(digits, point, "0"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.names import to_pointer
-from tablewright.operators.walk import ELEMENT_STEP, walk
+from tablewright.operators.walk import COMPILED_LEVELS, ELEMENT_STEP, walk
 
 
 def self_nested_rows(documents: DataFrame, array: str) -> DataFrame:
@@ -18,14 +18,15 @@ def self_nested_rows(documents: DataFrame, array: str) -> DataFrame:
     ``depth`` 1.
     """
     step, depth = to_pointer([array]), F.expr("CAST(length(shape) DIV 2 AS int)")
-    nodes = walk(documents, kinds=["object"], include_root=False).where(F.col("route") == F.repeat(F.lit(step + ELEMENT_STEP), depth))
+    objects = walk(documents, kinds=["object"], include_root=False, facts={"element": "{value}"}, levels=2 * COMPILED_LEVELS)
+    nodes = objects.where(F.col("route") == F.repeat(F.lit(step + ELEMENT_STEP), depth))
     positions = F.array_join(F.regexp_extract_all("pointer", F.lit("/[^/]*/([^/]*)"), 1), ".")
     return nodes.select(
         *[name for name in documents.columns if name != "doc"],
         positions.alias("node_path"),
         F.when(depth > 1, F.regexp_replace(positions, r"\.\d+$", "")).alias("parent_path"),
         depth.alias("depth"),
-        F.col("value").alias("element"),
+        "element",
     )
 
 

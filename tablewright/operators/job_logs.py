@@ -6,6 +6,7 @@ endpoint's history has no bound, so its jobs are put in order by ranges and not
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -39,7 +40,7 @@ def job_outcomes(logs: DataFrame) -> DataFrame:
             F.min("logged_at").alias("first_at"),
             F.max("logged_at").alias("last_at"),
             F.max_by("records", "log_id").alias("records"),
-            F.min(_outcome_rank()).alias("rank"),
+            *[F.bool_or(F.col("kind") == kind).alias(kind) for kind in _OUTCOMES],
         )
         .groupBy(*JOB)
         .agg(
@@ -47,7 +48,7 @@ def job_outcomes(logs: DataFrame) -> DataFrame:
             F.max("last_at").alias("last_at"),
             F.count("written_table").alias("table_count"),
             F.coalesce(F.sum(F.when(F.col("written_table").isNotNull(), F.col("records"))), F.lit(0)).alias("total_records"),
-            _outcome(F.min("rank")),
+            _outcome(F.col),
         )
     )
 
@@ -110,12 +111,9 @@ def freshness(logs: DataFrame, as_of: datetime, max_age: timedelta = MAX_TABLE_A
 
 def _jobs(logs: DataFrame) -> DataFrame:
     events = logs.where(F.col("job_id").isNotNull())
-    return events.groupBy(*JOB).agg(F.min("logged_at").alias("first_at"), _outcome(F.min(_outcome_rank())))
+    return events.groupBy(*JOB).agg(F.min("logged_at").alias("first_at"), _outcome(lambda kind: F.col("kind") == kind))
 
 
-def _outcome_rank() -> Column:
-    return F.nullif(F.array_position(F.lit(_OUTCOMES), F.col("kind")), F.lit(0)).cast("int")
-
-
-def _outcome(rank: Column) -> Column:
-    return F.coalesce(F.element_at(F.lit(_OUTCOMES), rank), F.lit("unfinished")).alias("outcome")
+def _outcome(is_of_kind: Callable[[str], Column]) -> Column:
+    found = [F.when(F.bool_or(is_of_kind(kind)), kind) for kind in _OUTCOMES]
+    return F.coalesce(*found, F.lit("unfinished")).alias("outcome")

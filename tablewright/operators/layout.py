@@ -1,12 +1,11 @@
-"""Infer the columns of every table from its cells, and turn rows into those columns."""
+"""Infer every table's columns and their types from all the documents."""
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tablewright.frames import collect_metadata
@@ -18,12 +17,13 @@ from tablewright.functions.names import (
     full_column_name,
     root_column_name,
     sql_name,
-    sql_string,
     unique_names,
 )
-from tablewright.functions.times import is_zoned_time, zoned_time
-from tablewright.functions.variants import CONTAINER_KINDS, NUMBER_KINDS, is_array_sql, is_object_sql, member_sql
-from tablewright.operators.split import Policy
+from tablewright.functions.times import is_zoned_time
+from tablewright.functions.variants import CONTAINER_KINDS, NUMBER_KINDS
+from tablewright.operators.projection import ColumnLayout, Origin, TableLayout
+from tablewright.operators.split import Policy, array_name, classify, policy_nodes
+from tablewright.workspace import cut_lineage
 
 MAX_COLUMNS = 900
 POINTER_COLUMN = "JSON_POINTER"
@@ -31,131 +31,78 @@ OVERFLOW_COLUMN = "OVERFLOW_JSON"
 UNPARSED_SUFFIX = "_UNPARSED"
 
 _TYPED_ARRAYS = ("ARRAY<BIGINT>", "ARRAY<STRING>", "ARRAY<BOOLEAN>")
-_DIGITS_A_DOUBLE_KEEPS = 15
-
-
-@dataclass(frozen=True)
-class ColumnLayout:
-    name: str
-    members: tuple[str, ...]
-    data_type: str
-    holds_arrays: bool = False
-    meets_containers: bool = False
-    """Whether some rows have an object or array here that belongs to other columns or tables."""
-    unparsed_name: str | None = None
-    """The column that keeps what a timestamp column could not convert, if there is any."""
-
-    def value_sql(self) -> str:
-        value = member_sql("element", self.members, "string" if self.data_type == "timestamp" else self.data_type)
-        if not self.meets_containers:
-            return value
-        variant = member_sql("element", self.members)
-        foreign = is_object_sql(variant) + ("" if self.holds_arrays else f" OR {is_array_sql(variant)}")
-        return f"CASE WHEN NOT ({foreign}) THEN {value} END"
-
-
-@dataclass(frozen=True)
-class TableLayout:
-    """One table. It has several key columns if arrays of different kinds or places share its name."""
-
-    source_id: int
-    name: str
-    row_count: int
-    own_keys: tuple[str, ...]
-    parent_tables: tuple[str, ...]
-    fixed_columns: dict[str, str]
-    """SQL for the columns that do not come from the document's members, by name."""
-    columns: tuple[ColumnLayout, ...]
-
-    def project(self, rows: DataFrame) -> DataFrame:
-        """Turn this table's rows, as ``split_rows`` gives them, into its flat, typed columns."""
-        selected = dict(self.fixed_columns)
-        for column in self.columns:
-            selected |= dict.fromkeys(filter(None, [column.name, column.unparsed_name]), column.value_sql())
-        flat = rows.selectExpr(*[f"{sql} AS {sql_name(name)}" for name, sql in selected.items()])
-
-        promoted = {}
-        for column in self.columns:
-            if column.data_type == "timestamp":
-                text = F.col(sql_name(column.name))
-                promoted[column.name] = zoned_time(text)
-                if column.unparsed_name:
-                    promoted[column.unparsed_name] = F.when(~is_zoned_time(text), text)
-        return flat.withColumns(promoted) if promoted else flat
-
-
-def profile_cells(cells: DataFrame, policy: Policy) -> DataFrame:
-    """Summarize ``row_cells`` per table and field.
-
-    The counts decide the column types. ``value_count``, ``text_length`` and ``number_sum`` are also
-    the load's control totals, against which the published tables can be checked.
+# What the profile notes of a value besides its kind. The default rules keep some arrays in cells, and
+# need their type. The lossless ones need to know of a number that a double would change.
+_ARRAY_TYPE = """CASE WHEN {kind} = 'array' AND try_variant_get({value}, '$[0]', 'struct<>') IS NULL
+    THEN schema_of_variant({value}) END"""
+_TOO_PRECISE = """CASE WHEN {kind} IN ('integer', 'float') AND length(CAST({value} AS string)) > 15
+    AND schema_of_variant({value}) != 'DOUBLE'
+    AND NOT coalesce(try_cast({value} AS decimal(38, 18)) = try_cast(CAST({value} AS double) AS decimal(38, 18)), false)
+    THEN 'too precise' END"""
+
+
+def profile_documents(documents: DataFrame, policy: Policy) -> DataFrame:
+    """Count the values of each source by route and kind, and ``classify`` those counts.
+
+    The rules run on the stored counts, not on the values. A lossless profile also has ``text_length``
+    and ``number_sum``: control totals against which the published tables can be checked.
     """
-    kind, kept, number = F.col("kind"), F.col("kept"), F.col("number_value")
-    array_type = F.when(kept & (F.col("size") > 0), F.schema_of_variant("value"))
-    digits = F.when(number.isNotNull(), F.col("value").try_cast("string"))
-    rounded = (F.length(digits) > _DIGITS_A_DOUBLE_KEEPS) & ~F.equal_null(
-        digits.try_cast("decimal(38, 18)"), F.coalesce(number.try_cast("decimal(38, 18)"), F.lit(0))
-    )
-    return cells.groupBy(
-        "source_id",
-        "source_name",
-        "table_name",
-        "parent_table",
-        "own_key",
-        "row_path",
-        "array_name",
-        "pointer",
-        "path",
-    ).agg(
-        F.count("*").alias("seen_count"),
-        F.count_if(kept).alias("value_count"),
-        F.count_if(~kept & kind.isin(*CONTAINER_KINDS)).alias("container_count"),
-        F.count_if(kept & (kind == "array")).alias("array_count"),
-        F.count_if(kind == "boolean").alias("boolean_count"),
-        F.count_if(kind == "integer").alias("integer_count"),
-        F.count_if(kind.isin(*NUMBER_KINDS) & (~rounded if policy is Policy.LOSSLESS else True)).alias("number_count"),
-        F.count_if(is_zoned_time(F.col("text_value")) & (policy is not Policy.LOSSLESS)).alias("time_count"),
-        *[F.count_if(array_type != name).alias(f"unlike_{at}") for at, name in enumerate(_TYPED_ARRAYS)],
-        F.coalesce(F.sum(F.length("text_value")), F.lit(0)).alias("text_length"),
-        F.coalesce(F.sum(F.abs(number)), F.lit(0.0)).alias("number_sum"),
-    )
+    if policy is Policy.LOSSLESS:
+        detail = _TOO_PRECISE
+        measures = [
+            F.lit(0).alias("time_count"),
+            F.coalesce(F.sum(F.length("text_value")), F.lit(0)).alias("text_length"),
+            F.coalesce(F.sum(F.abs("number_value")), F.lit(0.0)).alias("number_sum"),
+        ]
+    else:
+        detail, measures = _ARRAY_TYPE, [F.count_if(is_zoned_time(F.col("text_value"))).alias("time_count")]
+    nodes = policy_nodes(documents.select("source_id", "source_name", "doc"), policy, {"detail": detail})
+    values = nodes.groupBy("source_id", "source_name", "route", "kind", "objects_win", "detail")
+    counts = values.agg(F.count("*").alias("count"), *measures)
+    return classify(cut_lineage(counts), policy)
 
 
 def infer_columns(profile: DataFrame, policy: Policy) -> DataFrame:
     """Give each field of each table a ``base_name`` and the narrowest ``data_type`` that fits it.
 
     Integers widen to doubles and anything else that conflicts to text. One zoned time is enough to
-    make a timestamp column.
+    make a timestamp column. The field with the empty pointer stands for the table's whole rows.
     """
-    counts = [name for name in profile.columns if name.endswith("_count") or name.startswith("unlike_")]
-    values, pointer = F.col("value_count"), F.col("pointer")
-    array_type = F.coalesce(
-        *[F.when(F.col(f"unlike_{at}") == 0, name.lower()) for at, name in enumerate(_TYPED_ARRAYS)], F.lit("string")
-    )
-    data_type = (
-        F.when(values == 0, "string")
-        .when(F.col("time_count") > 0, "timestamp")
-        .when(F.col("boolean_count") == values, "boolean")
-        .when(F.col("integer_count") == values, "bigint")
-        .when(F.col("number_count") == values, "double")
-        .when(F.col("array_count") == values, array_type)
+    kind, detail, pointer, is_cell = F.col("kind"), F.col("detail"), F.col("pointer"), F.col("is_cell")
+    cell_type = (
+        F.when(kind == "boolean", "boolean")
+        .when(kind == "integer", F.when(detail.isNull(), "bigint").otherwise("only bigint"))
+        .when(kind.isin(*NUMBER_KINDS) & detail.isNull(), "double")
+        .when(detail.isin("ARRAY<VOID>", *_TYPED_ARRAYS), F.lower(detail))
         .otherwise("string")
     )
+    origin = F.struct("source_name", "row_route", "is_scalar_row", "own_key", "parent_table", "outvoted")
+    fields = profile.groupBy("source_id", "table_name", "pointer").agg(
+        F.sum(F.when(F.col("is_row"), F.col("count")).otherwise(0)).alias("row_count"),
+        F.sum(F.when(is_cell, F.col("count")).otherwise(0)).alias("value_count"),
+        F.sum(F.when(is_cell, F.col("time_count")).otherwise(0)).alias("time_count"),
+        F.bool_or(is_cell & (kind == "array")).alias("holds_arrays"),
+        F.bool_or(~is_cell & kind.isin(*CONTAINER_KINDS)).alias("meets_containers"),
+        F.collect_set(F.when(is_cell, cell_type)).alias("cell_types"),
+        F.sort_array(F.collect_set(origin)).alias("origins"),
+    )
+
+    def only(*types: str):
+        return F.size(F.array_except("cell_types", F.lit(list(types)))) == 0
+
+    data_type = F.coalesce(
+        F.when(F.col("time_count") > 0, "timestamp").when(only("string"), "string").when(only("boolean"), "boolean"),
+        F.when(only("bigint", "only bigint"), "bigint").when(only("bigint", "double"), "double"),
+        *[F.when(only("array<void>", name.lower()), name.lower()) for name in _TYPED_ARRAYS],
+        F.lit("string"),
+    )
+    row_route = F.col("origins")[0].row_route
     base_name = (
-        F.when(pointer == "", clean_name(F.col("array_name")))
-        .when((F.size("parent_tables") == 0) & (policy is not Policy.LOSSLESS), root_column_name(pointer))
+        F.when(pointer == "", clean_name(array_name(row_route)))
+        .when((row_route == "") & (policy is not Policy.LOSSLESS), root_column_name(pointer))
         .otherwise(full_column_name(pointer))
     )
-    return (
-        profile.groupBy("source_id", "source_name", "table_name", "pointer")
-        .agg(
-            *[F.sum(name).alias(name) for name in counts],
-            F.sort_array(F.collect_set("own_key")).alias("own_keys"),
-            F.sort_array(F.collect_set("parent_table")).alias("parent_tables"),
-            F.min("array_name").alias("array_name"),
-        )
-        .withColumns({"data_type": data_type, "base_name": base_name})
-    )
+    return fields.withColumns({"data_type": data_type, "base_name": base_name}).drop("cell_types")
 
 
 def plan_layouts(
@@ -166,65 +113,78 @@ def plan_layouts(
     An object keyed by ids would add a column per id. A table therefore gets columns for its
     ``max_columns`` fullest fields; if it has more, each row also keeps its JSON in ``OVERFLOW_JSON``.
     """
-    is_row, values = F.col("pointer") == "", F.col("value_count")
-    fullest_first = Window.partitionBy("source_id", "table_name").orderBy(is_row.desc(), values.desc(), "pointer")
+    is_whole_row, values = F.col("pointer") == "", F.col("value_count")
+    fullest_first = Window.partitionBy("source_id", "table_name").orderBy(is_whole_row.desc(), values.desc(), "pointer")
     fields = (
-        infer_columns(profile, policy)
-        .where(is_row | (values > 0) | (F.col("container_count") == 0))
+        infer_columns(profile.where(is_whole_row | ~F.col("outvoted")), policy)
+        .where(is_whole_row | (values > 0) | ~F.col("meets_containers"))
         .withColumn("rank", F.row_number().over(fullest_first))
         .where(F.col("rank") <= max_columns + 2)
     )
-    by_table = defaultdict(list)
+    by_table, mixed_arrays = defaultdict(list), defaultdict(set)
     for field in sorted(collect_metadata(fields, "columns"), key=lambda field: field.rank):
         by_table[field.source_id, field.table_name].append(field)
-    return [_layout(by_table[table], policy, root_columns, max_columns) for table in sorted(by_table)]
+        mixed_arrays[field.source_id] |= {origin.row_route for origin in field.origins if origin.outvoted}
+    return [
+        _layout(fields, mixed_arrays[source_id], policy, root_columns, max_columns)
+        for (source_id, _), fields in sorted(by_table.items())
+        if fields[0].row_count
+    ]
 
 
-def _layout(fields: list[Row], policy: Policy, root_columns: Sequence[str], max_columns: int) -> TableLayout:
+def _layout(
+    fields: list[Row], mixed_arrays: set[str], policy: Policy, root_columns: Sequence[str], max_columns: int
+) -> TableLayout:
     """Lay one table out, given the field that stands for its whole rows and then its other fields."""
     table, *members = fields
-    fixed = _key_columns(table.own_keys, table.parent_tables)
-    if not table.parent_tables:
-        fixed[LINEAGE_COLUMN] = sql_string(table.source_name)
-        fixed |= {name.upper(): sql_name(name) for name in root_columns}
-    elif policy is Policy.LOSSLESS:
-        fixed[POINTER_COLUMN] = "row_pointer"
-    if len(members) > max_columns:
-        fixed[OVERFLOW_COLUMN] = "to_json(element)"
+    fixed = {
+        origin: _fixed_columns(origin, policy, root_columns) for origin in table.origins if not origin.outvoted
+    }
+    fixed_names = list(dict.fromkeys(name for columns in fixed.values() for name in columns))
+    overflow = [OVERFLOW_COLUMN] if len(members) > max_columns else []
 
     shown = ([table] if table.value_count else []) + members[:max_columns]
     shown.sort(key=lambda field: (field.value_count == 0, field.pointer))
-    names = unique_names([field.base_name for field in shown], reserved=fixed)
-    spare_names = unique_names([name + UNPARSED_SUFFIX for name in names], reserved=[*fixed, *names])
+    names = unique_names([field.base_name or "_" for field in shown], reserved=fixed_names + overflow)
+    spare_names = unique_names([name + UNPARSED_SUFFIX for name in names], reserved=fixed_names + names)
     columns = [
         ColumnLayout(
             name,
             from_pointer(field.pointer),
             field.data_type,
-            holds_arrays=field.array_count > 0,
-            meets_containers=field.container_count > 0,
+            routes=frozenset(origin.row_route for origin in field.origins),
+            holds_arrays=field.holds_arrays,
+            meets_containers=field.meets_containers,
             unparsed_name=spare_name if 0 < field.time_count < field.value_count else None,
         )
         for field, name, spare_name in zip(shown, names, spare_names, strict=True)
     ]
+    origins = [
+        Origin(
+            origin.source_name,
+            origin.row_route,
+            elements="all" if policy is Policy.LOSSLESS else "scalars" if origin.is_scalar_row else "objects",
+            has_mixed_root_array=origin.row_route.startswith(tuple(mixed_arrays)),
+            fixed_columns=fixed_columns,
+        )
+        for origin, fixed_columns in fixed.items()
+    ]
     return TableLayout(
         source_id=table.source_id,
         name=table.table_name,
-        row_count=table.seen_count,
-        own_keys=tuple(table.own_keys),
-        parent_tables=tuple(table.parent_tables),
-        fixed_columns=fixed,
+        row_count=table.row_count,
+        origins=tuple(origins),
+        fixed_names=tuple(fixed_names),
         columns=tuple(sorted(columns, key=lambda column: column.name)),
+        overflow_name=next(iter(overflow), None),
     )
 
 
-def _key_columns(own_keys: Sequence[str], parent_tables: Sequence[str]) -> dict[str, str]:
-    """Return SQL for each key column; where a table has several, a row fills those that are its own."""
-    cases = defaultdict(list)
-    for key in own_keys:
-        cases[key].append(f"WHEN own_key = {sql_string(key)} THEN gid")
-    for parent in parent_tables:
-        cases[parent + KEY_SUFFIX].append(f"WHEN parent_table = {sql_string(parent)} THEN parent_gid")
-    wanted = [(name, case) for name, whens in cases.items() for case in reversed(whens)]
-    names = unique_names(name for name, _ in wanted)
-    return {name: f"CASE {case} END" for name, (_, case) in zip(names, wanted, strict=True)}
+def _fixed_columns(origin: Row, policy: Policy, root_columns: Sequence[str]) -> dict[str, str]:
+    """Return SQL, by name, for the keys and the other columns that do not come from a row's members."""
+    if origin.parent_table is None:
+        copied = {name.upper(): sql_name(name) for name in root_columns}
+        return {origin.own_key: "gid", LINEAGE_COLUMN: "source_name", **copied}
+    parent_key = origin.parent_table + KEY_SUFFIX
+    [own_key] = unique_names([origin.own_key], reserved=[parent_key])
+    return {own_key: "gid", parent_key: "parent_gid"} | ({POINTER_COLUMN: "pointer"} if policy is Policy.LOSSLESS else {})

@@ -1,40 +1,33 @@
 """Split documents of unknown shape into keyed, flat, typed tables.
 
-The documents are read and parsed once. Their rows are staged in one folder per table, the staged
-rows are profiled to find the columns, and each table is then a plain projection of its own folder.
-Any number of sources share these jobs.
+The documents are parsed once and staged in a folder per source. One walk over them finds all tables
+and columns, and each table is then a projection of its source's folder. No document is shuffled, and
+any number of sources share the first two jobs.
 """
 
 from __future__ import annotations
 
-import hashlib
+import math
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, VariantType
+from pyspark.sql.types import VariantType
 
+from tablewright.frames import spread
 from tablewright.functions.keys import document_key
-from tablewright.functions.variants import is_array, is_object, members
+from tablewright.functions.variants import is_object
 from tablewright.operators.documents import parse_documents
-from tablewright.operators.layout import MAX_COLUMNS, TableLayout, plan_layouts, profile_cells
-from tablewright.operators.split import THIRD_LEVEL, Policy, row_cells, split_rows
-from tablewright.workspace import child_path, cut_lineage, fresh_folder
-
-_ROW_COLUMNS = (
-    "source_id",
-    "source_name",
-    "table_name",
-    "parent_table",
-    "own_key",
-    "gid",
-    "parent_gid",
-    "row_pointer",
-    "row_path",
-    "row_shape",
-    "array_name",
-)
+from tablewright.operators.layout import MAX_COLUMNS, plan_layouts, profile_documents
+from tablewright.operators.projection import TableLayout, project_table
+from tablewright.operators.split import Policy
+from tablewright.workspace import fresh_folder, store
+
+# A task is given at least about this many of its source's rows, so small tables are not written in crumbs.
+MIN_ROWS_PER_TASK = 50_000
 
 
 @dataclass(frozen=True)
@@ -43,13 +36,18 @@ class StagedTables:
 
     layouts: list[TableLayout]
     profile: DataFrame
-    path: str
-    schema: StructType
+    documents: DataFrame
 
     def read(self, layout: TableLayout) -> DataFrame:
-        table_id = hashlib.md5(f"{layout.source_id}/{layout.name}".encode()).hexdigest()
-        rows = self.profile.sparkSession.read.schema(self.schema).parquet(f"{self.path}/table_id={table_id}")
-        return layout.project(_unboxed(rows))
+        tasks = math.ceil(self._source_rows[layout.source_id] / MIN_ROWS_PER_TASK)
+        return project_table(self.documents.where(f"source_id = {layout.source_id}"), layout).coalesce(tasks)
+
+    @cached_property
+    def _source_rows(self) -> Counter:
+        rows = Counter()
+        for layout in self.layouts:
+            rows[layout.source_id] += layout.row_count
+        return rows
 
 
 def normalize(
@@ -88,37 +86,14 @@ def stage_tables(
     root_columns: Sequence[str] = (),
     max_columns: int = MAX_COLUMNS,
 ) -> StagedTables:
-    """Split documents with ``source_id``, ``source_name``, ``root_gid`` and ``doc`` into ``folder``.
+    """Stage documents with ``source_id``, ``source_name``, ``root_gid`` and ``doc`` in ``folder``, and lay out their tables.
 
-    Each source gets its own tables and types. ``root_columns`` are copied into the root tables.
-    Rebalancing gives small tables one file and spreads a large one, however few documents it has.
+    Each source gets its own tables and types. ``root_columns`` are copied into the root tables. A
+    document is stored inside an array, which keeps Spark from inferring Parquet columns for it file by file.
     """
-    path = child_path(folder, "rows")
-    rows = split_rows(documents.select("source_id", "source_name", "root_gid", "doc", *root_columns), policy)
-    rows = rows.select(*_ROW_COLUMNS, *root_columns, _boxed_element(policy))
-    (
-        rows.withColumn("table_id", F.md5(F.concat_ws("/", "source_id", "table_name")))
-        .hint("rebalance", "table_id")
-        .write.partitionBy("table_id")
-        .parquet(path)
-    )
-    staged = documents.sparkSession.read.schema(rows.schema).option("recursiveFileLookup", True).parquet(path)
-    profile = cut_lineage(profile_cells(row_cells(_unboxed(staged), policy), policy))
-    return StagedTables(plan_layouts(profile, policy, root_columns, max_columns), profile, path, rows.schema)
-
-
-def _boxed_element(policy: Policy):
-    """Return a row's element without the contents of the arrays that make other tables.
-
-    It is boxed in an array because Spark would otherwise try to infer Parquet columns for it, file
-    by file, which is the very work that the profile does once.
-    """
-    element, no_elements = F.col("element"), F.parse_json(F.lit("[]"))
-    emptied = F.transform_values(members(element), lambda _, value: F.when(is_array(value), no_elements).otherwise(value))
-    arrays_stay = F.col("row_shape").isin(*THIRD_LEVEL) & (policy is not Policy.LOSSLESS)
-    whole = F.try_variant_get(element, "$", "variant")
-    return F.array(F.when(F.col("is_object") & ~arrays_stay, F.to_variant_object(emptied)).otherwise(whole)).alias("box")
-
-
-def _unboxed(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("* EXCEPT (box)", "box[0] AS element")
+    kept = ["source_id", "source_name", "root_gid", *root_columns]
+    boxed = store(documents.select(*kept, F.array("doc").alias("box")), folder, "documents", partition_by=["source_id"])
+    staged = boxed.select(*kept, F.get("box", 0).alias("doc"))
+    # A split holds one source, and sources differ widely in cost per byte, so a few splits would not even out.
+    profile = profile_documents(spread(staged, "root_gid", min_splits_per_core=3), policy)
+    return StagedTables(plan_layouts(profile, policy, root_columns, max_columns), profile, staged)

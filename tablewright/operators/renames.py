@@ -62,9 +62,9 @@ def _values_of(changes: DataFrame, runs: DataFrame, raw: DataFrame) -> DataFrame
     held_in = F.col("run_no") - (F.col("change_kind") == "removed").cast("int")
     wanted = changes.join(numbered, RUN).withColumn("run_no", held_in)
     documents = parse_documents(raw.join(numbered.join(wanted, ["endpoint_id", "run_no"], "semi"), RUN))
-    scalars = walk(documents.select("endpoint_id", "run_no", F.xxhash64("account_id", record_id()).alias("record"), "doc"), kinds=SCALAR_KINDS)
-    clue = F.xxhash64("record", F.col("value").try_cast("string"))
-    clues = scalars.select("endpoint_id", "run_no", "path", clue.alias("clue"))
+    records = documents.select("endpoint_id", "run_no", F.xxhash64("account_id", record_id()).alias("record"), "doc")
+    scalars = walk(records, kinds=SCALAR_KINDS, facts={"text": "CAST({value} AS string)"})
+    clues = scalars.select("endpoint_id", "run_no", "path", F.xxhash64("record", "text").alias("clue"))
     return clues.join(wanted, ["endpoint_id", "run_no", "path"]).select(*RUN, "change_kind", "path", "clue").distinct()
 
 

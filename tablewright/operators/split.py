@@ -1,12 +1,12 @@
-"""Which values of a document become rows, of which tables, and which become those rows' cells.
+"""The rules of the split: which values become rows, of which tables, and which become their cells.
 
-Everything here is lazy, needs no schema and causes no shuffle. The input has one row per document
-with ``source_name``, ``root_gid`` and the variant ``doc``; its other columns are carried along.
+Everything here is lazy, needs no schema and causes no shuffle. Documents come as one row each, with
+``source_name``, ``root_gid`` and the variant ``doc``; their other columns are carried along.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.keys import row_key
 from tablewright.functions.names import clean_name, key_name, sql_list, unescape_pointer
-from tablewright.functions.variants import SCALAR_KINDS, ends_in_object, is_array_sql, is_object, is_object_sql
+from tablewright.functions.variants import SCALAR_KINDS, arrays_ending_in_objects, is_array_sql, is_object_sql
 from tablewright.operators.walk import COMPILED_LEVELS, ELEMENT_STEP, descend, describe, roots, walk, walk_on
 
 
@@ -41,109 +41,135 @@ FIRST_LEVEL_DEPTH = 2
 _ROW_SHAPES = ("", FIRST_LEVEL, *SECOND_LEVEL, *THIRD_LEVEL)
 _TOWARD_ROWS = sorted({shape[:length] for shape in THIRD_LEVEL for length in range(len(shape) + 1)})
 _KEPT_SCALAR_SHAPE = rf"^(m{{1,{ROOT_DEPTH}}}|me|mem{{1,{FIRST_LEVEL_DEPTH}}}(em(m.*|em.*)?)?)$"
-_OBJECT_LEVELS = 4
 
 
-def split_rows(documents: DataFrame, policy: Policy = Policy.DEFAULT) -> DataFrame:
-    """Return one row per row of every table, with its place, its keys and its variant ``element``.
-
-    The place is ``table_name``, ``parent_table``, the key column's name ``own_key``, and
-    ``row_pointer``, ``parent_pointer``, ``row_path`` and ``row_shape`` within the document. The keys
-    are ``gid`` and ``parent_gid``. Whatever concerns the parent is null for a root row.
-    """
-    root_gid, parent_pointer = F.col("root_gid"), _of_parent("pointer")
-    return _row_nodes(documents, policy).select(
+def split_rows(documents: DataFrame) -> DataFrame:
+    """List the rows that the default rules make, by ``pointer`` and ``gid`` and those of their parents."""
+    root_gid, parent_pointer = F.col("root_gid"), _of_parent(F.col("pointer"), F.col("shape"))
+    return _row_nodes(documents).select(
         *[name for name in documents.columns if name != "doc"],
-        *_table_columns(policy),
+        "pointer",
+        parent_pointer.alias("parent_pointer"),
         row_key(root_gid, F.col("pointer")).alias("gid"),
         row_key(root_gid, parent_pointer).alias("parent_gid"),
-        F.col("pointer").alias("row_pointer"),
-        parent_pointer.alias("parent_pointer"),
-        F.col("path").alias("row_path"),
-        F.col("shape").alias("row_shape"),
-        _array_name().alias("array_name"),
-        "is_object",
-        F.col("value").alias("element"),
     )
 
 
-def catalog_tables(documents: DataFrame, keys: Sequence[str], policy: Policy = Policy.DEFAULT) -> DataFrame:
-    """Count the rows that the documents of each key make, by table, parent table and key column."""
-    routes = _row_nodes(documents, policy).groupBy(*keys, "source_name", "route", "shape", "is_object").count()
-    return routes.groupBy(*keys, *_table_columns(policy)).agg(F.sum("count").alias("row_count"))
-
-
-def row_cells(rows: DataFrame, policy: Policy = Policy.DEFAULT) -> DataFrame:
-    """Walk each row's ``element`` through its objects; ``kept`` marks the values that become cells."""
-    depth, kind, row_shape = F.length("shape"), F.col("kind"), F.col("row_shape")
-    if policy is Policy.LOSSLESS:
-        in_reach, array_stays = F.lit(True), F.lit(False)
-    else:
-        limit = F.when(row_shape == "", ROOT_DEPTH).when(row_shape == FIRST_LEVEL, FIRST_LEVEL_DEPTH)
-        in_reach = depth <= F.coalesce(limit, depth)
-        array_stays = row_shape.isin(*THIRD_LEVEL) | (row_shape.isin(*SECOND_LEVEL) & (depth > 1))
-    nodes = walk(rows, "element", enter_arrays=False, levels=_OBJECT_LEVELS).where(in_reach)
-    return nodes.withColumn("kept", kind.isin(*SCALAR_KINDS) | ((kind == "array") & array_stays))
+def catalog_tables(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Count the rows that the default rules make, by the keys, table, parent table and key column."""
+    routes = _row_nodes(documents).groupBy(*keys, "source_name", "route", "shape", "is_object").count()
+    names = _table_columns(F.col("route"), F.col("shape"), ~F.col("is_object"))
+    return routes.groupBy(*keys, *names).agg(F.sum("count").alias("row_count"))
 
 
 def root_cells(documents: DataFrame) -> DataFrame:
     """Return the nodes of the non-null scalars that the default rules keep in root rows."""
-    nodes = roots(documents)
-    for _ in range(ROOT_DEPTH):
-        nodes = descend(nodes, enter=is_object_sql("value"))
-    return describe(nodes).where(F.col("kind").isin(*SCALAR_KINDS))
+    return describe(_root_nodes(documents, keep_parents=False)).where(F.col("kind").isin(*SCALAR_KINDS))
 
 
 def lost_scalars(documents: DataFrame) -> DataFrame:
     """Return the nodes of the non-null scalars that are in no table under the default rules."""
     scalars = walk_on(_root_members(documents, keep_parents=False), kinds=SCALAR_KINDS, levels=COMPILED_LEVELS - 1)
-    shape = F.col("shape")
-    outvoted = shape.startswith(FIRST_LEVEL) & ((shape == FIRST_LEVEL) == F.col("objects_win"))
-    return scalars.where(outvoted | ~shape.rlike(_KEPT_SCALAR_SHAPE))
+    return scalars.where(_is_outvoted() | ~F.col("shape").rlike(_KEPT_SCALAR_SHAPE))
+
+
+def policy_nodes(documents: DataFrame, policy: Policy, facts: Mapping[str, str]) -> DataFrame:
+    """Walk as much of the documents as the policy can use, giving nodes that :func:`classify` takes."""
+    if policy is Policy.DEFAULT:
+        return walk_on(_root_members(documents, keep_parents=True), facts=facts, levels=COMPILED_LEVELS - 1)
+    if policy is Policy.LOSSLESS:
+        nodes = walk(documents, facts=facts)
+    else:
+        nodes = describe(_root_nodes(documents, keep_parents=True), facts)
+    return nodes.withColumn("objects_win", F.lit(None).cast("boolean"))
+
+
+def classify(nodes: DataFrame, policy: Policy) -> DataFrame:
+    """Say what the policy makes of values, given only their ``route``, ``kind`` and ``objects_win``.
+
+    Each value is placed in its row, by ``row_route`` and the table's names, and within that row by
+    ``pointer``. It may be that row itself (``is_row``), one of its cells (``is_cell``), or neither:
+    a null, a container, or an element that is ``outvoted``. Values beyond every row's reach are left out.
+    """
+    kind, row_shape, depth = F.col("kind"), F.col("row_shape"), F.length("shape") - F.length("row_shape")
+    step_letters = F.transform(F.split("route", "/"), lambda step: F.when(step == ELEMENT_STEP[1:], "e").otherwise("m"))
+    placed = (
+        nodes.withColumn("shape", F.substr(F.array_join(step_letters, ""), F.lit(2)))
+        .withColumn("row_shape", F.rtrim("shape", F.lit("m")))
+        .withColumn("row_route", _first_steps(F.col("route"), row_shape))
+    )
+    if policy is Policy.LOSSLESS:
+        in_reach, outvoted, array_stays, is_scalar_row = F.lit(True), F.lit(False), F.lit(False), F.lit(False)
+    else:
+        is_scalar_row = (F.col("shape") == FIRST_LEVEL) & ~kind.isin("object", "array")
+        limit = F.when(row_shape == "", ROOT_DEPTH).when(row_shape == FIRST_LEVEL, FIRST_LEVEL_DEPTH).otherwise(depth)
+        in_reach = row_shape.isin(*_ROW_SHAPES) & (depth <= limit) & ((depth > 0) | (kind == "object") | is_scalar_row)
+        outvoted = _is_outvoted()
+        array_stays = row_shape.isin(*THIRD_LEVEL) | (row_shape.isin(*SECOND_LEVEL) & (depth > 1))
+    return placed.where(in_reach).select(
+        *nodes.columns,
+        "row_route",
+        *_table_columns(F.col("row_route"), row_shape, is_scalar_row),
+        is_scalar_row.alias("is_scalar_row"),
+        F.substr("route", F.length("row_route") + 1).alias("pointer"),
+        outvoted.alias("outvoted"),
+        (~outvoted & (depth == 0)).alias("is_row"),
+        (~outvoted & (kind.isin(*SCALAR_KINDS) | ((kind == "array") & array_stays))).alias("is_cell"),
+    )
+
+
+def array_name(row_route: Column) -> Column:
+    """Return the name of the member that holds a row's array."""
+    return unescape_pointer(F.substring_index(F.replace(row_route, F.lit(ELEMENT_STEP)), "/", -1))
+
+
+def _root_nodes(documents: DataFrame, *, keep_parents: bool) -> DataFrame:
+    nodes = roots(documents)
+    for _ in range(ROOT_DEPTH):
+        nodes = descend(nodes, enter_arrays=False, keep_parents=keep_parents)
+    return nodes
 
 
 def _root_members(documents: DataFrame, *, keep_parents: bool) -> DataFrame:
     """Step into the root's members, noting of each array whether its objects or its scalars count."""
-    nodes = descend(roots(documents), keep_parents=keep_parents)
-    return nodes.withColumn("objects_win", ends_in_object(F.col("value")))
+    voted = documents.withColumn("_of_objects", arrays_ending_in_objects(F.col("doc")))
+    members = descend(roots(voted), keep_parents=keep_parents)
+    return members.selectExpr("* EXCEPT (_of_objects)", "array_contains(_of_objects, path) AS objects_win")
 
 
-def _row_nodes(documents: DataFrame, policy: Policy) -> DataFrame:
-    """Return the nodes that are rows, with ``is_object``."""
-    if policy is Policy.ROOT_ONLY:
-        return roots(documents).withColumn("is_object", F.lit(True))
-    if policy is Policy.LOSSLESS:
-        return walk(documents).where(~F.col("shape").endswith("m")).withColumn("is_object", F.col("kind") == "object")
+def _is_outvoted() -> Column:
+    """Tell whether a value comes from an element of the kind that its root array does not end in."""
+    from_object = (F.col("shape") != FIRST_LEVEL) | (F.col("kind") == "object")
+    return F.col("shape").startswith(FIRST_LEVEL) & (from_object != F.col("objects_win"))
 
+
+def _row_nodes(documents: DataFrame) -> DataFrame:
+    """Return the nodes that are rows by default, with ``is_object``, dropping all others on the way."""
     an_object, an_array = is_object_sql("value"), is_array_sql("value")
-    nodes = _root_members(documents, keep_parents=True).where(f"NOT open OR {an_array}")
-    nodes = descend(nodes).where(f"shape = '' OR (open AND ({an_object}) = objects_win AND NOT {an_array})")
+    nodes = _root_members(documents, keep_parents=True).where(f"NOT open OR objects_win OR {an_array}")
+    nodes = descend(nodes).where(f"shape = '' OR (open AND if(objects_win, {an_object}, NOT ({an_object} OR {an_array})))")
     for _ in range(max(map(len, THIRD_LEVEL)) - len(FIRST_LEVEL)):
         wanted = f"if(open, shape IN {sql_list(_TOWARD_ROWS)}, shape IN {sql_list(_ROW_SHAPES)})"
         nodes = descend(nodes, keep_parents=True).where(wanted)
-    return nodes.withColumn("is_object", is_object(F.col("value"))).where(f"is_object OR shape = '{FIRST_LEVEL}'")
+    nodes = nodes.selectExpr("*", f"coalesce(kind = 'object', {an_object}) AS is_object")
+    return nodes.where(f"is_object OR shape = '{FIRST_LEVEL}'")
 
 
-def _of_parent(location: str) -> Column:
-    """Cut a row's pointer or route back to the element that encloses it."""
-    steps = "length(trim(TRAILING 'm' FROM left(shape, length(shape) - 1)))"
-    return F.expr(f"CASE WHEN shape != '' THEN substring_index({location}, '/', {steps} + 1) END")
+def _first_steps(location: Column, shape: Column) -> Column:
+    """Cut a pointer or route down to as many steps as ``shape`` has."""
+    return F.call_function("substring_index", location, F.lit("/"), F.length(shape) + 1)
 
 
-def _array_name() -> Column:
-    return unescape_pointer(F.substring_index(F.replace("route", F.lit(ELEMENT_STEP)), "/", -1))
+def _of_parent(location: Column, shape: Column) -> Column:
+    """Cut a row's pointer or route back to the row that encloses it; null for the root."""
+    return F.when(shape != "", _first_steps(location, F.rtrim(F.left(shape, F.length(shape) - 1), F.lit("m"))))
 
 
-def _table_columns(policy: Policy) -> list[Column]:
+def _table_columns(route: Column, shape: Column, is_scalar_row: Column) -> list[Column]:
     def table_at(route: Column) -> Column:
-        if policy is Policy.LOSSLESS:
-            route = F.regexp_replace(route, rf"(?<=\Q{ELEMENT_STEP}\E)\Q{ELEMENT_STEP}\E", "/item")
-        return clean_name(F.concat("source_name", unescape_pointer(F.replace(route, F.lit(ELEMENT_STEP)))))
-
-    table = table_at(F.col("route"))
-    keyed_as = table if policy is Policy.LOSSLESS else F.when(F.col("is_object"), table).otherwise(clean_name(_array_name()))
-    return [
-        table.alias("table_name"),
-        table_at(_of_parent("route")).alias("parent_table"),
-        key_name(keyed_as).alias("own_key"),
-    ]
+        named_steps = F.regexp_replace(route, rf"(?<=\Q{ELEMENT_STEP}\E)\Q{ELEMENT_STEP}\E", "/item")
+        return clean_name(F.concat("source_name", unescape_pointer(F.replace(named_steps, F.lit(ELEMENT_STEP)))))
+
+    table = table_at(route)
+    own_key = key_name(F.when(is_scalar_row, clean_name(array_name(route))).otherwise(table))
+    return [table.alias("table_name"), table_at(_of_parent(route, shape)).alias("parent_table"), own_key.alias("own_key")]

@@ -14,6 +14,7 @@ from tablewright.functions.times import is_zoned_time, zoned_time
 from tablewright.functions.variants import as_timestamp
 from tablewright.operators.ordering import with_position
 from tablewright.operators.snapshots import RUN
+from tablewright.workspace import fresh_folder, store
 
 
 def timestamp_columns(table: DataFrame, sample_rows: int | None = None, order: Sequence[str] = ()) -> list[str]:
@@ -38,15 +39,25 @@ def promote_root_members(documents: DataFrame, limits: DataFrame, *, strict: boo
     ``limits`` gives each ``endpoint_id`` its ``format_limit``, the number of documents sampled in
     order of ``doc_id``; without one, all are. A value that is no zoned time is ``rejected``.
     """
-    member_name, instant = F.col("_name").alias("member_name"), as_timestamp(F.col("_child"))
-    cells = join_children(documents.select(*RUN, "doc_id", "doc"), F.col("doc")).where(~F.is_variant_null("_child"))
-    first_times = cells.where(instant.isNotNull()).groupBy(*RUN, member_name).agg(F.min("doc_id").alias("doc_id"))
+    is_value = F.col("_child").isNotNull() & ~F.is_variant_null("_child")
+    members = join_children(documents.select(*RUN, "doc_id", "doc"), F.col("doc"), outer=True).select(
+        *RUN,
+        "doc_id",
+        (F.coalesce("_pos", F.lit(0)) == 0).alias("stands_for_document"),
+        F.when(is_value, F.col("_name")).alias("member_name"),
+        as_timestamp(F.col("_child")).alias("instant"),
+    )
+    members = store(members, fresh_folder(documents.sparkSession, "timestamps"), "members")
+    positions = with_position(members.where("stands_for_document").select(*RUN, "doc_id"), RUN, ["doc_id"])
     flagged = (
-        first_times.join(with_position(documents.select(*RUN, "doc_id"), RUN, ["doc_id"]), [*RUN, "doc_id"])
+        members.where(F.col("instant").isNotNull())
+        .groupBy(*RUN, "member_name")
+        .agg(F.min("doc_id").alias("doc_id"))
+        .join(positions, [*RUN, "doc_id"])
         .join(limits.select("endpoint_id", "format_limit"), "endpoint_id", "left")
         .where(F.col("format_limit").isNull() | (F.col("position") < F.col("format_limit")))
     )
-    values = cells.select(*RUN, "doc_id", member_name, instant.alias("instant")).join(flagged, [*RUN, "member_name"], "semi")
+    values = members.join(flagged, [*RUN, "member_name"], "semi")
     converted = values.withColumn("instant", _checked(F.col("instant"), F.col("doc_id"), F.col("member_name"), strict))
     return converted.select("doc_id", "member_name", "instant", F.col("instant").isNull().alias("rejected"))
 

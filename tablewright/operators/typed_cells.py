@@ -1,53 +1,56 @@
-"""All cells of all tables as one long table, for sources too wide or too many to publish table by table."""
+"""The cells of many differently shaped tables as one long table, to search or compare them all at once."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tablewright.functions.names import LINEAGE_COLUMN, key_name
-from tablewright.functions.times import zoned_time
-from tablewright.operators.layout import infer_columns, profile_cells
-from tablewright.operators.naming import resolve_names
-from tablewright.operators.split import Policy, row_cells, split_rows
-from tablewright.workspace import cut_lineage
+from tablewright.frames import local_frame, union_all
+from tablewright.functions.names import sql_string
+from tablewright.operators.normalize import StagedTables
+from tablewright.operators.projection import TableLayout
+
+_VALUE_COLUMNS = {
+    "string": "text_value",
+    "bigint": "long_value",
+    "double": "double_value",
+    "boolean": "bool_value",
+    "timestamp": "timestamp_value",
+}
+_CELL = ", ".join(
+    [
+        "source_name string, table_name string, gid string, parent_gid string, column_name string, data_type string",
+        *[f"{name} {data_type}" for data_type, name in _VALUE_COLUMNS.items()],
+    ]
+)
+
+
+def typed_cells(staged: StagedTables) -> DataFrame:
+    """Give one row per non-null data cell, with its row's keys, its ``column_name`` and its ``data_type``.
+
+    The value is in the one column that fits that type; an array is JSON text.
+    """
+    blank = local_frame(staged.profile.sparkSession, [], _CELL)
+    return union_all([blank, *[_cells(staged.read(layout), layout) for layout in staged.layouts if layout.columns]])
 
-_TABLE = ["source_id", "table_name"]
 
+def _cells(table: DataFrame, layout: TableLayout) -> DataFrame:
+    plain = {name: f"c{position}" for position, name in enumerate(table.columns)}
 
-def typed_cells(documents: DataFrame) -> DataFrame:
-    """Give one row per non-null cell, with the ``column_name`` and ``data_type`` that publishing gives it.
+    def key(role: str) -> str:
+        names = {plain[name] for origin in layout.origins for name, sql in origin.fixed_columns.items() if sql == role}
+        return f"coalesce({', '.join([*sorted(names), 'CAST(NULL AS string)'])}) AS {role}"
 
-    The value is in the one column that fits that type. Arrays are JSON text, and what a timestamp
-    column cannot convert stays text. Nothing here limits the number of tables or columns.
-    """
-    cells = row_cells(split_rows(documents.select("source_id", "source_name", "root_gid", "doc")))
-    fields = cut_lineage(infer_columns(profile_cells(cells, Policy.DEFAULT), Policy.DEFAULT))
-    lineage = F.when(F.size("parent_tables") == 0, F.lit([LINEAGE_COLUMN])).otherwise(F.transform("parent_tables", key_name))
-    reserved = fields.where(F.col("pointer") == "").select(*_TABLE, F.explode(F.concat("own_keys", lineage)).alias("base_name"))
-    columns = resolve_names(fields.where(F.col("value_count") > 0).select(*_TABLE, "pointer", "base_name", "data_type"), reserved, _TABLE)
-
-    data_type, value = F.col("data_type"), F.col("value")
-    scalars = cells.where("kept").select(*_TABLE, "source_name", "gid", "parent_gid", "pointer", value.try_cast("string").alias("text"))
-    typed = {
-        "long_value": F.when(data_type == "bigint", F.col("text").try_cast("bigint")),
-        "double_value": F.when(data_type == "double", F.col("text").try_cast("double")),
-        "bool_value": F.when(data_type == "boolean", F.col("text").try_cast("boolean")),
-        "timestamp_value": F.when(data_type == "timestamp", zoned_time(F.col("text"))),
-    }
-    is_typed = data_type.isin("bigint", "double", "boolean") | F.col("timestamp_value").isNotNull()
-    return (
-        scalars.join(columns, [*_TABLE, "pointer"])
-        .withColumns(typed)
-        .select(
-            "source_id",
-            "source_name",
-            "table_name",
-            "gid",
-            "parent_gid",
-            "column_name",
-            "data_type",
-            F.when(~is_typed, F.col("text")).alias("text_value"),
-            *typed,
-        )
+    def cell(name: str, data_type: str) -> str:
+        given = {data_type: plain[name]} if data_type in _VALUE_COLUMNS else {"string": f"to_json({plain[name]})"}
+        values = [f"{given.get(kind, f'CAST(NULL AS {kind})')} AS {column}" for kind, column in _VALUE_COLUMNS.items()]
+        return f"struct({sql_string(name)} AS column_name, '{data_type}' AS data_type, {', '.join(values)})"
+
+    cells = [cell(name, data_type) for name, data_type in table.dtypes if name not in layout.fixed_names]
+    listed = table.toDF(*plain.values()).selectExpr(
+        f"{sql_string(layout.origins[0].source_name)} AS source_name",
+        f"{sql_string(layout.name)} AS table_name",
+        key("gid"),
+        key("parent_gid"),
+        f"inline(array({', '.join(cells)}))",
     )
+    return listed.where(" OR ".join(f"{column} IS NOT NULL" for column in _VALUE_COLUMNS.values()))

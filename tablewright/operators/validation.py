@@ -30,14 +30,6 @@ class Declared:
     kind: str
     required: bool = False
 
-    def typed(self) -> Column:
-        return _READERS[self.kind](variants.member("doc", self.name))
-
-    def is_broken(self) -> Column:
-        value = variants.member("doc", self.name)
-        is_given = value.isNotNull() & ~F.is_variant_null(value)
-        return self.typed().isNull() & (is_given | self.required)
-
 
 def check_documents(raw: DataFrame, schema: Sequence[Declared]) -> DataFrame:
     """Add to each raw row its ``verdict``, ``bad_members``, ``extra_members`` and the struct ``record``.
@@ -45,13 +37,22 @@ def check_documents(raw: DataFrame, schema: Sequence[Declared]) -> DataFrame:
     The verdict is ``malformed`` for a body that is no JSON object, ``invalid`` if a declared member
     breaks its rule, and else ``ok``. Undeclared members are listed but do no harm.
     """
-    doc = F.col("doc")
-    broken = [F.when(member.is_broken(), member.name) for member in sorted(schema, key=lambda member: member.name)]
-    extra = F.sort_array(F.array_except(variants.member_names(doc), F.lit([member.name for member in schema])))
-    findings = {
-        "bad_members": F.when(variants.is_object(doc), F.concat_ws(",", *broken)),
-        "extra_members": F.array_join(extra, ","),
-        "record": F.struct(*[member.typed().alias(member.name) for member in schema]),
-    }
+    values, typed, broken = {}, {}, []
+    for at, member in enumerate(schema):
+        value = F.col(f"_value_{at}")
+        values[f"_value_{at}"] = variants.member("doc", member.name)
+        typed[f"_typed_{at}"] = _READERS[member.kind](value)
+        is_needed = (value.isNotNull() & ~F.is_variant_null(value)) | member.required
+        broken.append(F.when(is_needed & F.col(f"_typed_{at}").isNull(), member.name))
+
+    bad = F.when(variants.is_object(F.col("doc")), F.sort_array(F.array(*broken)))
+    extra = F.sort_array(F.array_except(variants.member_names("doc"), F.lit([member.name for member in schema])))
+    checked = with_json(raw, "body", "doc").withColumns(values).withColumns(typed)
+    findings = checked.select(
+        *raw.columns,
+        F.array_join(bad, ",").alias("bad_members"),
+        F.array_join(extra, ",").alias("extra_members"),
+        F.struct(*[F.col(column).alias(member.name) for column, member in zip(typed, schema, strict=True)]).alias("record"),
+    )
     verdict = F.when(F.col("bad_members").isNull(), "malformed").when(F.col("bad_members") != "", "invalid").otherwise("ok")
-    return with_json(raw, "body", "doc").withColumns(findings).withColumn("verdict", verdict).drop("doc")
+    return findings.withColumn("verdict", verdict)

@@ -17,14 +17,14 @@ finished by a slower fold, so that no depth is too great. Both share their expre
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.frames import join_children
-from tablewright.functions.names import sql_list, sql_name
-from tablewright.functions.variants import CONTAINER_KINDS, KINDS, is_object_sql, kind_sql
+from tablewright.functions.names import sql_list, sql_name, unescape_pointer
+from tablewright.functions.variants import CONTAINER_KINDS, KINDS, is_array_sql, kind_sql
 
 ELEMENT_STEP = "/~*"
 COMPILED_LEVELS = 8
@@ -53,19 +53,20 @@ def walk(
     *,
     kinds: Collection[str] = KINDS,
     include_root: bool = True,
-    enter_arrays: bool = True,
+    facts: Mapping[str, str] | None = None,
     levels: int = COMPILED_LEVELS,
 ) -> DataFrame:
     """Return a node for each value of the given kinds in ``column``, at any depth.
 
     Besides its location a node has its ``kind``, the ``size`` of a container, and ``text_value``,
-    ``number_value`` or ``bool_value`` for a scalar. ``levels`` is the length of the compiled chain
-    and only affects speed.
+    ``number_value`` or ``bool_value`` for a scalar. ``facts`` adds more such columns, as SQL over
+    ``{kind}`` and ``{value}``; the variant itself is costly to pass on and is left behind. ``levels``
+    is the length of the compiled chain and only affects speed.
     """
     nodes = roots(frame, column)
     if not include_root:
         nodes, levels = descend(nodes).where("open"), levels - 1
-    return walk_on(nodes, kinds=kinds, enter_arrays=enter_arrays, levels=levels)
+    return walk_on(nodes, kinds=kinds, facts=facts, levels=levels)
 
 
 def roots(frame: DataFrame, column: str = "doc") -> DataFrame:
@@ -80,12 +81,14 @@ def roots(frame: DataFrame, column: str = "doc") -> DataFrame:
     )
 
 
-def descend(nodes: DataFrame, *, enter: str = "true", keep_parents: bool = False) -> DataFrame:
-    """Replace each open node that meets the SQL condition ``enter`` by its children.
+def descend(nodes: DataFrame, *, enter_arrays: bool = True, keep_parents: bool = False) -> DataFrame:
+    """Replace each open object and array by its children.
 
     The children are open. Every other node stays, closed, and so do the parents if asked for.
     """
-    joined = join_children(nodes, F.expr(f"CASE WHEN open AND {enter} THEN value END"), outer=True)
+    if not enter_arrays:
+        nodes = nodes.withColumn("kind", F.expr(f"if(open AND {is_array_sql('value')}, 'array', kind)"))
+    joined = join_children(nodes, F.expr("CASE WHEN open AND kind IS NULL THEN value END"), outer=True)
     stepped, kind = "_pos IS NOT NULL", "kind"
     if keep_parents:
         copies = "CASE WHEN _pos IS NULL THEN array(false) WHEN _pos = 0 THEN array(false, true) ELSE array(true) END"
@@ -107,43 +110,51 @@ def descend(nodes: DataFrame, *, enter: str = "true", keep_parents: bool = False
     )
 
 
-def describe(nodes: DataFrame) -> DataFrame:
-    """Fill in every node's ``kind``, and add the size of containers and the typed value of scalars."""
-    kind = f"explode(array(coalesce(kind, {kind_sql('value')}))) AS kind"
-    facts = [f"{sql.format(kind='kind', value='value')} AS {name}" for name, sql in _FACTS.items()]
-    return nodes.selectExpr(*_columns_but(nodes, ["kind"]), kind).selectExpr("*", *facts)
+def describe(nodes: DataFrame, facts: Mapping[str, str] | None = None) -> DataFrame:
+    """Fill in every node's ``kind``, and add the facts about its value."""
+    kind = f"explode(array(coalesce(kind, {kind_sql('value', may_have_children='open')}))) AS kind"
+    added = [f"{sql} AS {name}" for name, sql in _facts_sql(facts, "").items()]
+    return nodes.selectExpr(*_columns_but(nodes, ["kind"]), kind).selectExpr("*", *added)
 
 
 def walk_on(
-    nodes: DataFrame, *, kinds: Collection[str] = KINDS, enter_arrays: bool = True, levels: int = COMPILED_LEVELS
+    nodes: DataFrame, *, kinds: Collection[str] = KINDS, facts: Mapping[str, str] | None = None, levels: int = COMPILED_LEVELS
 ) -> DataFrame:
     """Finish a walk that was begun with :func:`roots` and :func:`descend`."""
-    enter = "true" if enter_arrays else is_object_sql("value")
-    entered = CONTAINER_KINDS if enter_arrays else ("object",)
     for _ in range(max(levels, 1)):
-        nodes = descend(nodes, enter=enter, keep_parents=any(kind in kinds for kind in entered))
-    deep = {
-        **{name: f"concat({name}, _deep.{name})" for name in _STEPS},
-        **{name: f"_deep.{name}" for name in ("value", "kind")},
-        **{name: sql.format(kind="_deep.kind", value="_deep.value") for name, sql in _FACTS.items()},
-    }
-    finished = (
-        describe(nodes)
-        .selectExpr("*", f"CASE WHEN open AND kind IN {sql_list(entered)} THEN value END AS _rest")
-        .selectExpr("*", f"explode_outer({_subtree_sql('_rest', entered)}) AS _deep")
+        nodes = descend(nodes, keep_parents=any(kind in kinds for kind in CONTAINER_KINDS))
+    deep = {name: f"concat({name}, _deep.{name})" for name in _STEPS} | {"kind": "_deep.kind"} | _facts_sql(facts, "_deep.")
+    unfinished, wanted = f"open AND kind IN {sql_list(CONTAINER_KINDS)}", f"kind IN {sql_list(kinds)}"
+    if kinds is KINDS:
+        wanted = "true"
+    return (
+        describe(nodes, facts)
+        .where(f"{wanted} OR ({unfinished})")
+        .selectExpr("*", f"CASE WHEN {unfinished} THEN value END AS _rest")
+        .selectExpr("*", f"explode_outer({_subtree_sql('_rest')}) AS _deep")
         .selectExpr(
             *_columns_but(nodes, _STATE),
             *[f"if(_deep IS NULL, {name}, {sql}) AS {name}" for name, sql in deep.items()],
         )
+        .where(wanted)
     )
-    return finished if kinds is KINDS else finished.where(f"kind IN {sql_list(kinds)}")
+
+
+def route_as_path(route: Column) -> Column:
+    """Respell a ``route``, or a pointer through members only, as a ``path``."""
+    dotted = F.replace(F.replace(route, F.lit(ELEMENT_STEP), F.lit("[]")), F.lit("/"), F.lit("."))
+    return unescape_pointer(F.substr(dotted, F.lit(2)))
+
+
+def _facts_sql(facts: Mapping[str, str] | None, node: str) -> dict[str, str]:
+    return {name: sql.format(kind=f"{node}kind", value=f"{node}value") for name, sql in {**_FACTS, **(facts or {})}.items()}
 
 
 def _columns_but(frame: DataFrame, left_out: Collection[str]) -> list[str]:
     return [sql_name(name) for name in frame.columns if name not in left_out]
 
 
-def _subtree_sql(value: str, entered: Collection[str]) -> str:
+def _subtree_sql(value: str) -> str:
     """Return SQL for the array of all nodes in ``value``, located relative to it.
 
     The fold keeps a list of levels, newest first, and adds one level per turn.
@@ -155,7 +166,7 @@ def _subtree_sql(value: str, entered: Collection[str]) -> str:
 
     as_member = {name: f"concat(n.{name}, {step.format(name='m.key')})" for name, (step, _) in _STEPS.items()}
     as_element = {name: f"concat(n.{name}, {step.format(pos='i')})" for name, (_, step) in _STEPS.items()}
-    parents = f"filter(found[0], n -> n.kind IN {sql_list(entered)})"
+    parents = f"filter(found[0], n -> n.kind IN {sql_list(CONTAINER_KINDS)})"
     next_level = f"""flatten(transform({parents}, n -> if(n.kind = 'object',
         transform(map_entries(try_cast(n.value AS map<string, variant>)), m -> {node("m.value", as_member)}),
         transform(try_cast(n.value AS array<variant>), (e, i) -> {node("e", as_element)}))))"""

@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.frames import collect_metadata, run_concurrently, union_all
+from tablewright.frames import collect_metadata, is_among, local_frame, run_concurrently
 from tablewright.functions.keys import document_key
 from tablewright.operators.documents import split_pages
 from tablewright.operators.split import Policy
-from tablewright.sinks.audit import FAILED, AuditLog, Event
+from tablewright.sinks.audit import AuditLog, Event, failure_event
 from tablewright.sinks.destinations import Target
 from tablewright.sinks.publish import Publication, Publisher
 from tablewright.sinks.raw import RUN_FOLDERS, land, read_landed
 from tablewright.sources.client import MAX_ENDPOINTS, ApiClient, Transport
-from tablewright.sources.keyed import KeyColumn, scan_by_keys
+from tablewright.sources.keyed import KeySource, scan_by_keys
 from tablewright.sources.paging import (
     PAGE_COLUMNS,
     PROBE_PAGE,
@@ -28,13 +29,22 @@ from tablewright.sources.paging import (
     scan_until_empty,
 )
 from tablewright.sources.specs import PAGING_MODES, destination_kind, settings_verdict, source_name, start_requests
+from tablewright.workspace import cut_lineage, path_exists
 
 FAULTY_SETTINGS, LANDED, SCANS_FAILED = "faulty_settings", "landed", "scans_failed"
 
+_SCANNERS = {
+    "none": scan_single_page,
+    "offset": scan_by_offset,
+    "fixed_limit": scan_until_empty,
+    "next_link": scan_by_links,
+}
 _PAGE_FOLDERS = (*RUN_FOLDERS, "endpoint_id")
 _LANDED_PAGE = """request_id bigint, page_no bigint, url string, status int, body string, verdict string,
     tenant string, schema_name string, endpoint_name string, run_id bigint, endpoint_id bigint"""
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Sources:
@@ -43,7 +53,7 @@ class Sources:
     specs: DataFrame
     scans: DataFrame
     transport: Transport
-    read_keys: KeyColumn | None = None
+    read_keys: KeySource | None = None
 
 
 def sync_endpoints(
@@ -60,7 +70,7 @@ def sync_endpoints(
     targets = [target for target in targets_of(sources.specs, F.lit(run_id)) if target.endpoint_id not in fetch_failures]
 
     pages = landed_pages(spark, landing_root, run_id)
-    spoiled = failed_scans(pages)
+    spoiled = cut_lineage(failed_scans(pages))
     reasons = collect_metadata(spoiled.groupBy("endpoint_id", "reason").count(), "kinds of failed scans")
     audit.record(Event(endpoint_id, run_id, SCANS_FAILED, f"{scans} scan(s) gave nothing: {reason}") for endpoint_id, reason, scans in reasons)
 
@@ -79,50 +89,49 @@ def sync_endpoints(
 def fetch_and_land(sources: Sources, landing_root: str, audit: AuditLog, run_id: int) -> dict[int, Exception]:
     """Land every page, rejected ones too, of the endpoints that have not landed in this run yet.
 
-    Faulty settings are logged, and the endpoint is still tried if its requests can be built. Return
-    the error of each endpoint whose paging mode could not be fetched at all.
+    Faulty settings are logged, and the endpoint is still tried if its requests can be built. The
+    endpoints of a paging mode share their jobs. If those fail, the group is halved until the endpoints
+    at fault stand alone; their errors are returned.
     """
     spark = sources.specs.sparkSession
     landed = [event.endpoint_id for event in audit.events_of([run_id]) if event.kind == LANDED]
-    specs = sources.specs.where(~F.col("endpoint_id").isin(landed))
+    specs = sources.specs.where(~is_among("endpoint_id", landed))
     endpoints = collect_metadata(specs.select("endpoint_id", "paging", settings_verdict()), "endpoints", MAX_ENDPOINTS)
     if not endpoints:
         return {}
+    client, failures = ApiClient.connect(specs, sources.transport), {}
 
-    client = ApiClient.connect(specs, sources.transport)
-    requests = start_requests(specs, sources.scans)
-    scanners: dict[str, Callable[[], DataFrame]] = {
-        "none": lambda: scan_single_page(requests, client),
-        "offset": lambda: scan_by_offset(requests, client),
-        "fixed_limit": lambda: scan_until_empty(requests, client),
-        "next_link": lambda: scan_by_links(requests, client),
-        "keyed": lambda: scan_by_keys(specs, sources.read_keys, client),
-    }
-
-    def fetch(paging: str) -> Exception | None:
+    def fetch(paging: str, endpoint_ids: list[int]) -> None:
         try:
-            pages = union_all([scanners[paging]().select(*PAGE_COLUMNS), _unsent(requests, paging)])
-            land(_addressed(pages, specs, run_id), landing_root, _PAGE_FOLDERS)
+            group = specs.where(is_among("endpoint_id", endpoint_ids))
+            land(_addressed(_fetch_pages(paging, group, sources, client), group, run_id), landing_root, _PAGE_FOLDERS)
         except Exception as error:
-            return error
-        return None
+            logger.error("fetching endpoints %s failed: %s", endpoint_ids, error)
+            if half := len(endpoint_ids) // 2:
+                fetch(paging, endpoint_ids[:half])
+                fetch(paging, endpoint_ids[half:])
+            else:
+                failures[endpoint_ids[0]] = error
 
-    modes = [paging for paging in PAGING_MODES if any(endpoint.paging == paging for endpoint in endpoints)]
-    errors = dict(zip(modes, run_concurrently(spark, fetch, modes), strict=True))
+    groups = {mode: [row.endpoint_id for row in endpoints if row.paging == mode] for mode in PAGING_MODES}
+    run_concurrently(spark, lambda mode: fetch(mode, groups[mode]), [mode for mode in groups if groups[mode]])
 
     events = []
-    for endpoint_id, paging, verdict in endpoints:
+    for endpoint_id, _, verdict in endpoints:
         if verdict != "ok":
             events.append(Event(endpoint_id, run_id, FAULTY_SETTINGS, verdict))
-        if errors.get(paging):
-            events.append(Event(endpoint_id, run_id, FAILED, f"fetching failed with {type(errors[paging]).__name__}"))
+        if endpoint_id in failures:
+            events.append(failure_event(endpoint_id, run_id, "fetching", failures[endpoint_id]))
         else:
             events.append(Event(endpoint_id, run_id, LANDED, "all scans have landed"))
     audit.record(events)
-    return {endpoint.endpoint_id: errors[endpoint.paging] for endpoint in endpoints if errors.get(endpoint.paging)}
+    return failures
 
 
 def landed_pages(spark: SparkSession, landing_root: str, run_id: int) -> DataFrame:
+    """Return the pages that a run has landed, each with its ``verdict``."""
+    if not path_exists(spark, landing_root):
+        return local_frame(spark, [], _LANDED_PAGE)
     return read_landed(spark, landing_root, _LANDED_PAGE).where(F.col("run_id") == run_id)
 
 
@@ -138,11 +147,17 @@ def targets_of(specs: DataFrame, run_id: Column) -> Sequence[Target]:
     return [Target(*row) for row in collect_metadata(places, "endpoints", MAX_ENDPOINTS)]
 
 
-def _unsent(requests: DataFrame, paging: str) -> DataFrame:
-    """Stand in a rejected page for each scan that its settings do not allow to start."""
-    unusable = requests.where((F.col("paging") == paging) & ~can_start())
-    placeholder = {"page_no": F.lit(PROBE_PAGE), "status": F.lit(None), "body": F.lit(None), "verdict": F.lit("bad_settings")}
-    return unusable.withColumns(placeholder).select(*PAGE_COLUMNS)
+def _fetch_pages(paging: str, specs: DataFrame, sources: Sources, client: ApiClient) -> DataFrame:
+    """Fetch the endpoints of one paging mode. A rejected page stands in for each scan that cannot start."""
+    if paging == "keyed":
+        if sources.read_keys is None:
+            raise ValueError("keyed endpoints need Sources.read_keys")
+        return scan_by_keys(specs, sources.read_keys, client).select(*PAGE_COLUMNS)
+    requests = start_requests(specs, sources.scans)
+    unsent = requests.where(~can_start()).select(
+        "endpoint_id", "request_id", "url", F.lit(PROBE_PAGE).alias("page_no"), F.lit("bad_settings").alias("verdict")
+    )
+    return _SCANNERS[paging](requests, client).select(*PAGE_COLUMNS).unionByName(unsent, allowMissingColumns=True)
 
 
 def _addressed(pages: DataFrame, specs: DataFrame, run_id: int) -> DataFrame:

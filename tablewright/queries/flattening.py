@@ -20,7 +20,8 @@ from tablewright.functions.variants import (
 from tablewright.operators.documents import read_fields
 from tablewright.operators.hierarchy import self_nested_rows, with_subtree_totals
 from tablewright.operators.split import root_cells, split_rows
-from tablewright.operators.typed import typed_roots
+from tablewright.operators.timestamps import promote_columns, timestamp_columns
+from tablewright.operators.typed import flatten_structs, typed_roots
 from tablewright.operators.unnest import object_scalar_rows, root_rows, root_scalar_rows, split_by_kind, unnest
 from tablewright.queries.inputs import COMPANIES, CONTACTS, REPORTS, TRANSACTIONS, all_documents
 from tablewright.sources.tables import read_table
@@ -84,8 +85,7 @@ def flatten_root_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_row_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every row that the documents make its own key and its parent's."""
-    rows = split_rows(all_documents(spark, data_dir).select("doc_id", "source_name", "root_gid", "doc"))
-    return rows.select("doc_id", F.col("row_pointer").alias("pointer"), "parent_pointer", *_KEYS)
+    return split_rows(all_documents(spark, data_dir).select("doc_id", "root_gid", "doc")).drop("root_gid")
 
 
 def unnest_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,6 +159,12 @@ def unnest_pay_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def flatten_pay_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flatten the pay statements by their schema alone, and convert the text columns that turn out to hold times."""
+    flat = flatten_structs(_statements(spark, data_dir).select(*_KEYS, "element.*").drop("earnings", "deductions"))
+    return promote_columns(flat, timestamp_columns(flat))
+
+
 def union_drifted_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the bank transactions of all runs into one table whose types are wide enough for each run.
 

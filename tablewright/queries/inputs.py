@@ -12,9 +12,10 @@ from tablewright.operators.documents import keyed_documents
 from tablewright.operators.snapshots import current_runs, in_runs
 from tablewright.sinks.destinations import Target
 from tablewright.sinks.publish import Publisher
-from tablewright.sources.keyed import KeyColumn
+from tablewright.sources.keyed import KeySource
 from tablewright.sources.recorded import RecordedApi
 from tablewright.sources.tables import read_for_parsing, read_table
+from tablewright.sources.warehouse import keys_by_tenant
 
 # The moment at which the reports judge ages: the end of the quarter that the tables cover.
 REPORT_TIME = datetime(2024, 4, 1, tzinfo=UTC)
@@ -43,10 +44,9 @@ def recorded_api(spark: SparkSession, data_dir: str) -> RecordedApi:
     return RecordedApi(read_table(spark, data_dir, "api_responses"), replies)
 
 
-def worker_keys(spark: SparkSession, data_dir: str) -> KeyColumn:
+def worker_keys(spark: SparkSession, data_dir: str) -> KeySource:
     """Serve the workers' keys, the one key column among the tables, to every keyed endpoint."""
-    keys = read_table(spark, data_dir, "warehouse_workers").select("tenant", F.col("worker_key").alias("key"))
-    return lambda table, column: keys
+    return keys_by_tenant(read_table(spark, data_dir, "warehouse_workers"), "worker_key")
 
 
 def scratch_publisher(spark: SparkSession, folder: str) -> Publisher:

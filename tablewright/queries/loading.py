@@ -111,7 +111,7 @@ def append_root_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = fresh_folder(spark, "batches")
     rows = current_documents(spark, data_dir, TRANSACTIONS).select("doc_id", "endpoint_id", *read_fields("doc", TRANSACTION_FIELDS))
     audit = AuditLog(spark, child_path(folder, "audit"))
-    return refresh_in_batches([booleans_to_text(rows)], "doc_id", folder, "TRANSACTIONS", audit, endpoint_id=0, job_id=0)
+    return refresh_in_batches([booleans_to_text(rows)], "doc_id", folder, "TRANSACTIONS", audit, job_id=0)
 
 
 def export_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from tablewright.frames import collect_metadata, run_concurrently, union_all
 from tablewright.functions.names import KEY_SUFFIX, LINEAGE_COLUMN
 from tablewright.operators.naming import root_column_names
+from tablewright.operators.normalize import stage_tables
 from tablewright.operators.profiling import dropped_paths
 from tablewright.operators.snapshots import RUN, vanished_tables
-from tablewright.operators.split import Policy, catalog_tables
+from tablewright.operators.split import Policy, array_name, catalog_tables
 from tablewright.operators.typed import normalize_typed
 from tablewright.operators.typed_cells import typed_cells
+from tablewright.operators.walk import route_as_path
 from tablewright.queries.inputs import all_documents, raw_bodies, scratch_publisher, snapshot_target
 from tablewright.sources.client import MAX_ENDPOINTS
 from tablewright.sources.tables import read_table
@@ -21,21 +23,33 @@ from tablewright.workspace import fresh_folder, store
 
 def normalize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as tables under the default rules; count the values that each field brought."""
-    field = F.when(F.col("pointer") == "", F.col("array_name")).otherwise(F.col("path"))
-    fields = _publish_history(spark, data_dir, Policy.DEFAULT)
-    return fields.groupBy("table_name", field.alias("field")).agg(F.sum("value_count").alias("value_count"))
+    pointer = F.col("pointer")
+    field = F.when(pointer == "", array_name(F.col("row_route"))).otherwise(route_as_path(pointer))
+    cells = _publish_history(spark, data_dir, Policy.DEFAULT)
+    return cells.groupBy("table_name", field.alias("field")).agg(F.sum("count").alias("value_count"))
 
 
 def normalize_lossless(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as tables that lose no value; return the control totals of each field."""
-    place = {"source_name": "endpoint_name", "row_path": "table_path", "path": "field"}
-    fields = _publish_history(spark, data_dir, Policy.LOSSLESS).withColumnsRenamed(place)
-    return fields.groupBy(*place.values()).agg(*[F.sum(name).alias(name) for name in ("value_count", "text_length", "number_sum")])
+    return (
+        _publish_history(spark, data_dir, Policy.LOSSLESS)
+        .groupBy(
+            F.col("source_name").alias("endpoint_name"),
+            route_as_path(F.col("row_route")).alias("table_path"),
+            route_as_path(F.col("pointer")).alias("field"),
+        )
+        .agg(
+            F.sum("count").alias("value_count"),
+            F.sum("text_length").alias("text_length"),
+            F.sum("number_sum").alias("number_sum"),
+        )
+    )
 
 
 def normalize_to_typed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every cell of every table, under its final column name and in the column's final type."""
-    return typed_cells(_by_endpoint_name(spark, data_dir)).withColumnRenamed("source_name", "endpoint_name").drop("source_id")
+    staged = stage_tables(_by_endpoint_name(spark, data_dir), fresh_folder(spark, "cells"))
+    return typed_cells(staged).withColumnRenamed("source_name", "endpoint_name")
 
 
 def normalize_typed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,9 +94,9 @@ def _by_endpoint_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _publish_history(spark: SparkSession, data_dir: str, policy: Policy) -> DataFrame:
-    """Write one set of tables per endpoint name, over all runs, and return the profile of their values."""
+    """Write one set of tables per endpoint name, over all runs, and return the profile of their cells."""
     names = read_table(spark, data_dir, "raw_documents").select(F.xxhash64("endpoint_name")).distinct()
     targets = [snapshot_target(source_id, run_id=0) for (source_id,) in collect_metadata(names, "endpoints", MAX_ENDPOINTS)]
     documents = _by_endpoint_name(spark, data_dir).withColumn("endpoint_id", F.col("source_id"))
     publication = scratch_publisher(spark, fresh_folder(spark, "history")).publish_documents(documents, targets, policy)
-    return publication.raise_for_failures().profile.where(F.col("value_count") > 0)
+    return publication.raise_for_failures().profile.where("is_cell")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -9,10 +10,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.frames import collect_metadata, local_frame
+from tablewright.frames import collect_metadata, is_among, latest_by, local_frame
 from tablewright.workspace import path_exists
 
-WRITTEN, NO_DATA, FAILED, COMPLETED = "written", "no_data", "failed", "completed"
+WRITTEN, RETIRED, NO_DATA, FAILED, COMPLETED = "written", "retired", "no_data", "failed", "completed"
 
 _EVENT_SCHEMA = "endpoint_id bigint, job_id bigint, kind string, message string, table_name string, records bigint, location string"
 _LOG_SCHEMA = f"log_id bigint, {_EVENT_SCHEMA}, logged_at timestamp, received_at timestamp"
@@ -28,6 +29,11 @@ class Event(NamedTuple):
     location: str | None = None
 
 
+def failure_event(endpoint_id: int, job_id: int, activity: str, error: Exception) -> Event:
+    """Name only the kind of error, as its text may quote data or a connection string."""
+    return Event(endpoint_id, job_id, FAILED, f"{activity} failed with {type(error).__name__}")
+
+
 @dataclass(frozen=True)
 class AuditLog:
     """A Parquet table with the columns of ``endpoint_logs``, so the job reports can read it, and ``location``.
@@ -39,8 +45,11 @@ class AuditLog:
     spark: SparkSession
     path: str
 
+    def exists(self) -> bool:
+        return path_exists(self.spark, self.path)
+
     def read(self) -> DataFrame:
-        if not path_exists(self.spark, self.path):
+        if not self.exists():
             return local_frame(self.spark, [], _LOG_SCHEMA)
         return self.spark.read.schema(_LOG_SCHEMA).parquet(self.path)
 
@@ -52,10 +61,22 @@ class AuditLog:
         stamped = local_frame(self.spark, distinct, _EVENT_SCHEMA).selectExpr(
             "xxhash64(to_json(struct(*))) AS log_id", "*", "now() AS logged_at", "now() AS received_at"
         )
-        known = self.read().where(F.col("job_id").isin(list({event.job_id for event in distinct})))
+        known = self.read().where(is_among("job_id", (event.job_id for event in distinct)))
         stamped.join(known, "log_id", "anti").coalesce(1).write.mode("append").parquet(self.path)
 
     def events_of(self, job_ids: Iterable[int]) -> list[Event]:
         """Return what the given jobs have recorded so far."""
-        events = self.read().where(F.col("job_id").isin(list(set(job_ids)))).select(*Event._fields)
+        if not self.exists():
+            return []
+        events = self.read().where(is_among("job_id", job_ids)).select(*Event._fields)
         return [Event(*row) for row in collect_metadata(events, "audit events")]
+
+    def table_owners(self) -> dict[str, dict[str, int]]:
+        """Return the endpoint that serves each table, by location and table name."""
+        owners = defaultdict(dict)
+        if self.exists():
+            changes = self.read().where(F.col("kind").isin(WRITTEN, RETIRED))
+            served = latest_by(changes, ["location", "table_name"], ["logged_at"]).where(F.col("kind") == WRITTEN)
+            for row in collect_metadata(served.select("location", "table_name", "endpoint_id"), "tables"):
+                owners[row.location][row.table_name] = row.endpoint_id
+        return owners

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tablewright.frames import collect_metadata
+from tablewright.functions.names import sql_name
 from tablewright.operators.ordering import with_position
 from tablewright.operators.union import union_batches
 from tablewright.sinks.audit import AuditLog, Event
@@ -18,6 +18,10 @@ from tablewright.workspace import child_path, staging_folder, store
 
 EMPTIED, APPENDED = "emptied", "appended"
 BATCHES_PER_STEP = 2000
+# The endpoint id under which the log notes what concerns the whole table.
+ALL_ENDPOINTS = -1
+
+_BATCH = ("endpoint_id", "batch_no")
 
 
 def refresh_in_batches(
@@ -26,38 +30,41 @@ def refresh_in_batches(
     root: str,
     table: str,
     audit: AuditLog,
-    *,
-    endpoint_id: int,
     job_id: int,
+    *,
     batch_rows: int = BATCH_ROWS,
     batches_per_step: int = BATCHES_PER_STEP,
 ) -> DataFrame:
     """Replace ``table`` under ``root`` by the rows of ``parts``, aligned by column name, and return it.
 
-    Batches are cut in order of the unique ``key``, so a restart cuts the same ones. It skips those that
-    the log lists. Each batch is a folder of its own, so one that was written but not yet logged is
-    replaced and not doubled. The batches of one step are appended in parallel.
+    Each ``endpoint_id``'s rows are cut into batches in order of the unique ``key``, so a restart of the
+    job cuts the same ones. It skips those that the log lists. Each batch is a folder of its own, so one
+    that was written but not yet logged is replaced and not doubled. A step's batches are appended in parallel.
     """
     spark, path = audit.spark, child_path(root, table)
     rows = union_batches(parts)
-    event = partial(Event, endpoint_id, job_id, table_name=table, location=path)
     logged = set(audit.events_of([job_id]))
 
-    with staging_folder(spark) as folder:
-        numbered = with_position(rows, [], [key], "_position").withColumn("batch_no", F.expr(f"_position DIV {batch_rows}"))
-        batches = store(numbered.drop("_position"), folder, "batches")
+    def write(some: DataFrame, overwrite_mode: str) -> None:
+        writer = some.write.partitionBy(*_BATCH).option("partitionOverwriteMode", overwrite_mode)
+        writer.mode("overwrite").parquet(path)
+
+    def appended(batch: Row) -> Event:
+        message = f"batch {batch.batch_no} appended to {table}"
+        return Event(batch.endpoint_id, job_id, APPENDED, message, table, batch["count"], path)
 
-        def write(some: DataFrame, overwrite_mode: str) -> None:
-            some.write.partitionBy("batch_no").mode("overwrite").option("partitionOverwriteMode", overwrite_mode).parquet(path)
+    with staging_folder(spark) as folder:
+        numbered = with_position(store(rows, folder, "rows"), ["endpoint_id"], [key], "batch_no")
+        batches = store(numbered.withColumn("batch_no", F.expr(f"batch_no DIV {batch_rows}")), folder, "batches", _BATCH)
 
-        emptied = event(EMPTIED, f"{table} emptied")
+        emptied = Event(ALL_ENDPOINTS, job_id, EMPTIED, f"{table} emptied", table, location=path)
         if emptied not in logged:
             write(batches.limit(0), "static")
             audit.record([emptied])
 
-        sizes = sorted(collect_metadata(batches.groupBy("batch_no").count(), "batches"))
-        appends = {number: event(APPENDED, f"batch {number} appended to {table}", records=size) for number, size in sizes}
-        for step in batched([number for number in appends if appends[number] not in logged], batches_per_step):
-            write(batches.where(F.col("batch_no").between(step[0], step[-1])), "dynamic")
-            audit.record(appends[number] for number in step)
-    return spark.read.schema(batches.schema).parquet(path).drop("batch_no")
+        sizes = sorted(collect_metadata(batches.groupBy(*_BATCH).count(), "batches"))
+        for step in batched((batch for batch in sizes if appended(batch) not in logged), batches_per_step):
+            names = ", ".join(f"'{batch.endpoint_id}/{batch.batch_no}'" for batch in step)
+            write(batches.where(f"concat_ws('/', endpoint_id, batch_no) IN ({names})"), "dynamic")
+            audit.record(map(appended, step))
+    return spark.read.schema(batches.schema).parquet(path).select(*map(sql_name, rows.columns))

@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablewright.frames import local_frame
 from tablewright.functions.names import sql_name, sql_string
 from tablewright.operators.union import NESTED_TYPES
 from tablewright.sources.extracts import TABLES_FOLDER
-from tablewright.workspace import child_path, read_text, write_text
+from tablewright.workspace import child_path, qualified_path, read_text, write_text
 
 BATCH_ROWS = 100_000
 
@@ -35,6 +36,7 @@ _CSV_FORMAT = {
 }
 _CSV_ROWS_PER_FILE = 500_000
 _SCHEMA_FILE = "_schema.json"
+_CREATING_SCHEMA = Lock()
 _PLAIN_IDENTIFIER = re.compile(r"[a-z0-9]+(_[a-z0-9]+)*")
 
 
@@ -85,14 +87,15 @@ class CatalogWarehouse:
 
     def prepare(self, target: Target, table: str, rows: DataFrame) -> Callable[[], None]:
         schema, name = self.location(target), self.table_name(target, table)
-        folder = child_path(self.root, schema, table, uuid.uuid4().hex)
-        columns = ", ".join(f"{sql_name(column.name)} {column.dataType.simpleString()}" for column in rows.schema)
+        schema_folder = qualified_path(self.spark, child_path(self.root, schema))
+        folder = child_path(schema_folder, table, uuid.uuid4().hex)
         rows.write.parquet(folder)
 
         def switch() -> None:
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}` LOCATION {sql_string(child_path(self.root, schema))}")
+            with _CREATING_SCHEMA:
+                self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}` LOCATION {sql_string(schema_folder)}")
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-            self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {sql_string(folder)}")
+            self.spark.catalog.createTable(name, folder, "parquet", rows.schema)
 
         return switch
 
@@ -131,7 +134,7 @@ class CsvExtracts:
 
     def retire(self, target: Target, table: str) -> None:
         """Keep the header only, so that workbooks which name the table still open."""
-        self.prepare(target, table, self.read(target, table).limit(0))()
+        self.prepare(target, table, local_frame(self.spark, [], self.read(target, table).schema))()
 
     def _folder(self, target: Target, table: str) -> str:
         return child_path(self.location(target), f"{table}.csv")
@@ -148,7 +151,6 @@ class JdbcWarehouse:
     spark: SparkSession
     url: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
-    _schema_lock: Lock = field(default_factory=Lock, repr=False, compare=False)
 
     def location(self, target: Target) -> str:
         return f"{target.database}.{target.schema}".upper()
@@ -167,7 +169,7 @@ class JdbcWarehouse:
         return self.spark.read.format("jdbc").options(**self._options(target, table)).load()
 
     def retire(self, target: Target, table: str) -> None:
-        self.prepare(target, table, self.read(target, table).limit(0))()
+        self.prepare(target, table, local_frame(self.spark, [], self.read(target, table).schema))()
 
     def _url(self, target: Target) -> str:
         return self.url.format(tenant=target.tenant, database=target.database.upper())
@@ -180,7 +182,7 @@ class JdbcWarehouse:
         java, schema = self.spark._jvm.java, target.schema.upper()
         properties = java.util.Properties()
         properties.putAll(dict(self.options))
-        with self._schema_lock, closing(java.sql.DriverManager.getConnection(self._url(target), properties)) as connection:
+        with _CREATING_SCHEMA, closing(java.sql.DriverManager.getConnection(self._url(target), properties)) as connection:
             if not connection.getMetaData().getSchemas(None, schema).next():
                 connection.createStatement().execute(f"CREATE SCHEMA {_quoted(schema)}")
 

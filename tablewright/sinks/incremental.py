@@ -1,21 +1,22 @@
 """Parquet tables that take changes step by step, where repeating a step changes nothing.
 
-A step is a stream's micro-batch or one call of a batch job. It counts once its folder is complete.
+A step is a stream's micro-batch or one call of a batch job. Each attempt at it writes a new folder,
+which counts only once an empty marker file names it. Nothing is ever overwritten or removed.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewright.frames import local_frame, run_concurrently
 from tablewright.workspace import child_path, list_folder, write_text
 
-_COMMITS = "commits"
+_MARKERS = "committed"
 
 
 @dataclass(frozen=True)
@@ -34,30 +35,29 @@ class UpsertTable:
 
     def upsert(self, changes: DataFrame, step: int | None = None) -> None:
         """Merge ``changes`` in as ``step``, by default the next one. This fits ``foreachBatch``."""
-        steps = _committed_steps(self.spark, self.path)
-        step = max(steps, default=-1) + 1 if step is None else step
-        if steps and step <= steps[-1]:
+        done = _committed(self.spark, self.path)
+        step = max(done, default=-1) + 1 if step is None else step
+        if step in done:
             return
-        if steps and len(steps) % self.steps_per_rewrite == 0:
-            changes = changes.unionByName(self._unmerged(changes.sparkSession, steps))
-        self.merge(changes).write.mode("overwrite").parquet(self._folder(step))
-        _commit(self.spark, self.path, step)
+        if done and len(done) % self.steps_per_rewrite == 0:
+            changes = changes.unionByName(self._scan(self._since_rewrite(done)))
+        attempt = _new_attempt(step)
+        self.merge(changes).write.parquet(child_path(self.path, attempt))
+        _commit(self.spark, self.path, attempt)
 
     def read(self) -> DataFrame:
-        steps = _committed_steps(self.spark, self.path)
-        if not steps:
+        done = _committed(self.spark, self.path)
+        if not done:
             return local_frame(self.spark, [], self.schema)
-        rows = self._unmerged(self.spark, steps)
-        return rows if len(self._since_rewrite(steps)) == 1 else self.merge(rows)
+        attempts = self._since_rewrite(done)
+        return self._scan(attempts) if len(attempts) == 1 else self.merge(self._scan(attempts))
 
-    def _since_rewrite(self, steps: list[int]) -> list[int]:
-        return steps[(len(steps) - 1) // self.steps_per_rewrite * self.steps_per_rewrite :]
+    def _since_rewrite(self, done: dict[int, str]) -> list[str]:
+        last_rewrite = (len(done) - 1) // self.steps_per_rewrite * self.steps_per_rewrite
+        return list(done.values())[last_rewrite:]
 
-    def _unmerged(self, spark: SparkSession, steps: list[int]) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(*map(self._folder, self._since_rewrite(steps)))
-
-    def _folder(self, step: int) -> str:
-        return child_path(self.path, f"step-{step}")
+    def _scan(self, attempts: list[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*[child_path(self.path, name) for name in attempts])
 
 
 @dataclass(frozen=True)
@@ -69,26 +69,32 @@ class AppendTables:
     schemas: Mapping[str, StructType | str]
 
     def append(self, tables: Mapping[str, DataFrame], step: int) -> None:
-        if step in _committed_steps(self.spark, self.path):
+        if step in _committed(self.spark, self.path):
             return
+        attempt = _new_attempt(step)
 
         def write(name: str) -> None:
-            tables[name].write.mode("overwrite").parquet(f"{child_path(self.path, name)}/_step={step}")
+            tables[name].write.parquet(child_path(self.path, name, attempt))
 
         run_concurrently(self.spark, write, self.schemas)
-        _commit(self.spark, self.path, step)
+        _commit(self.spark, self.path, attempt)
 
     def read(self, name: str) -> DataFrame:
-        steps = _committed_steps(self.spark, self.path)
-        if not steps:
+        folders = [child_path(self.path, name, attempt) for attempt in _committed(self.spark, self.path).values()]
+        if not folders:
             return local_frame(self.spark, [], self.schemas[name])
-        rows = self.spark.read.schema(self.schemas[name]).parquet(child_path(self.path, name))
-        return rows.where(F.col("_step") <= steps[-1]).drop("_step")
+        return self.spark.read.schema(self.schemas[name]).parquet(*folders)
+
+
+def _new_attempt(step: int) -> str:
+    return f"{step:012d}-{uuid.uuid4().hex}"
 
 
-def _committed_steps(spark: SparkSession, path: str) -> list[int]:
-    return sorted(int(name) for name in list_folder(spark, child_path(path, _COMMITS)) if name.isdecimal())
+def _commit(spark: SparkSession, path: str, attempt: str) -> None:
+    write_text(spark, child_path(path, _MARKERS, attempt), "")
 
 
-def _commit(spark: SparkSession, path: str, step: int) -> None:
-    write_text(spark, child_path(path, _COMMITS, step), "")
+def _committed(spark: SparkSession, path: str) -> dict[int, str]:
+    """Return the attempt that counts for each step, in order of the steps."""
+    attempts = sorted(name for name in list_folder(spark, child_path(path, _MARKERS)) if name[0].isdecimal())
+    return {int(attempt.partition("-")[0]): attempt for attempt in attempts}

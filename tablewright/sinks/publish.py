@@ -3,23 +3,23 @@
 from __future__ import annotations
 
 import logging
+import operator
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.frames import collect_metadata, latest_by, local_frame, run_concurrently, union_all
+from tablewright.frames import is_among, local_frame, run_concurrently, union_all
 from tablewright.functions.names import sql_string
 from tablewright.operators.normalize import stage_tables
 from tablewright.operators.split import Policy
-from tablewright.sinks.audit import COMPLETED, FAILED, NO_DATA, WRITTEN, AuditLog, Event
+from tablewright.sinks.audit import COMPLETED, FAILED, NO_DATA, RETIRED, WRITTEN, AuditLog, Event, failure_event
 from tablewright.sinks.destinations import CatalogWarehouse, CsvExtracts, Destination, Target
 from tablewright.workspace import child_path, staging_folder
 
-RETIRED = "retired"
 # Progress is logged after about this many tables; a restart repeats at most that much work.
 TABLES_PER_STEP = 256
 
@@ -35,6 +35,10 @@ class NewTable:
     rows: Callable[[], DataFrame]
 
 
+Loads = Mapping[Target, Sequence[NewTable]]
+Action = Callable[[], None]
+
+
 @dataclass(frozen=True)
 class PublishedTable:
     target: Target
@@ -87,26 +91,25 @@ class Publisher:
     ) -> Publication:
         """Split documents with ``endpoint_id``, ``source_name``, ``root_gid`` and ``doc``, and publish their tables."""
         finished = self._finished(targets)
-        pending = [target.endpoint_id for target in targets if target not in finished]
-        sources = documents.where(F.col("endpoint_id").isin(pending)).withColumn("source_id", F.col("endpoint_id"))
+        pending = [target for target in targets if target not in finished]
+        sources = documents.where(is_among("endpoint_id", [target.endpoint_id for target in pending]))
         with staging_folder(self.audit.spark) as folder:
-            staged = stage_tables(sources, folder, policy, root_columns=root_columns)
+            try:
+                staged = stage_tables(sources.withColumn("source_id", F.col("endpoint_id")), folder, policy, root_columns=root_columns)
+            except Exception as error:
+                self.audit.record(failure_event(target.endpoint_id, target.run_id, "splitting", error) for target in pending)
+                raise
             tables = defaultdict(list)
             for layout in staged.layouts:
                 tables[layout.source_id].append(NewTable(layout.name, layout.row_count, partial(staged.read, layout)))
-            publication = self.publish_tables({target: tables[target.endpoint_id] for target in targets})
+            publication = self._publish({target: tables[target.endpoint_id] for target in pending}, finished)
         publication.profile = staged.profile
         return publication
 
-    def publish_tables(self, loads: Mapping[Target, Sequence[NewTable]]) -> Publication:
+    def publish_tables(self, loads: Loads) -> Publication:
         """Make each target's tables exactly the given ones."""
         finished = self._finished(loads)
-        publication = Publication(tables=[table for tables in finished.values() for table in tables])
-        pending = sorted((target for target in loads if target not in finished), key=lambda target: target.endpoint_id)
-        owners = self._owners() if pending else {}
-        for step in _in_steps(pending, loads):
-            self._publish_step({target: loads[target] for target in step}, owners, publication)
-        return publication
+        return self._publish({target: loads[target] for target in loads if target not in finished}, finished)
 
     def read(self, table: PublishedTable) -> DataFrame:
         return self.destinations[table.target.destination].read(table.target, table.stored_as)
@@ -122,59 +125,21 @@ class Publisher:
         rows = union_all([nothing, *run_concurrently(self.audit.spark, labels, tables)])
         return rows.groupBy("endpoint_id", "table_name").agg(F.count("*").alias("row_count"))
 
-    def _publish_step(
-        self, loads: Mapping[Target, Sequence[NewTable]], owners: dict[tuple[str, str], int], publication: Publication
-    ) -> None:
-        """Prepare all tables, then complete those of the endpoints that had no failure, then log."""
-        failures = publication.failures
-
-        def attempt(work: tuple[Target, Callable]):
-            target, action = work
-            try:
-                return None if target.endpoint_id in failures else action()
-            except Exception as error:
-                logger.error("endpoint %s was not published: %s", target.endpoint_id, error)
-                failures.setdefault(target.endpoint_id, error)
-                return None
-
-        published, writes, retirements = defaultdict(list), [], []
-        for target, tables in loads.items():
-            destination, location = self.destinations[target.destination], self._location(target)
-            for table in tables:
-                is_free = owners.setdefault((location, table.name), target.endpoint_id) == target.endpoint_id
-                stored_as = table.name if is_free else table.name + _clash_suffix(target)
-                published[target].append(PublishedTable(target, table.name, stored_as, table.row_count))
-                writes.append((target, partial(_prepare, destination, target, stored_as, table)))
-        vanished = {target: _vanished(target, self._location(target), tables, owners) for target, tables in published.items()}
-        for target, names in vanished.items():
-            retirements += [(target, partial(self.destinations[target.destination].retire, target, name)) for name in names]
-
-        completions = run_concurrently(self.audit.spark, attempt, writes)
-        run_concurrently(self.audit.spark, attempt, [(target, step) for (target, _), step in zip(writes, completions, strict=True)])
-        run_concurrently(self.audit.spark, attempt, retirements)
-
-        events = []
-        for target in loads:
-            events += self._events(target, published[target], vanished.get(target, []), failures.get(target.endpoint_id))
-            publication.tables += [] if target.endpoint_id in failures else published[target]
-        self.audit.record(events)
-
-    def _events(self, target: Target, tables: Sequence[PublishedTable], retired: Sequence[str], error: Exception | None) -> list[Event]:
-        event = partial(Event, target.endpoint_id, target.run_id, location=self._location(target))
-        if error is not None:
-            return [event(FAILED, f"publishing failed with {type(error).__name__}")]
-        if not tables:
-            return [event(NO_DATA, "no data; the tables were left as they are")]
-        return [
-            *[event(WRITTEN, table.message, table.stored_as, table.row_count) for table in tables],
-            *[event(RETIRED, f"the source no longer makes {name}", name) for name in retired],
-            event(COMPLETED, "job completed"),
-        ]
-
-    def _location(self, target: Target) -> str:
-        return self.destinations[target.destination].location(target)
+    def _publish(self, loads: Loads, finished: Mapping[Target, list[PublishedTable]]) -> Publication:
+        """Step by step: prepare all tables, complete those of the endpoints without a failure, and log."""
+        publication = Publication(tables=[table for tables in finished.values() for table in tables])
+        owners = self.audit.table_owners()
+        for targets in _in_steps(loads):
+            jobs = [_Replacement(self.destinations[target.destination], target, loads[target], owners) for target in targets]
+            for phase in (_Replacement.preparations, _Replacement.completions, _Replacement.retirements):
+                actions = [partial(job.attempt, action) for job in jobs for action in phase(job)]
+                run_concurrently(self.audit.spark, operator.call, actions)
+            self.audit.record(event for job in jobs for event in job.events())
+            publication.tables += [table for job in jobs if job.error is None for table in job.tables]
+            publication.failures |= {job.target.endpoint_id: job.error for job in jobs if job.error is not None}
+        return publication
 
-    def _finished(self, targets: Sequence[Target] | Mapping[Target, object]) -> dict[Target, list[PublishedTable]]:
+    def _finished(self, targets: Collection[Target]) -> dict[Target, list[PublishedTable]]:
         """Return the targets whose run the log shows as finished, with the tables that it wrote."""
         logged = defaultdict(list)
         for event in self.audit.events_of(target.run_id for target in targets):
@@ -186,14 +151,63 @@ class Publisher:
                 finished[target] = [published_table(target, event.table_name, event.records) for event in events if event.kind == WRITTEN]
         return finished
 
-    def _owners(self) -> dict[tuple[str, str], int]:
-        """Return which endpoint serves each table, by location and stored name."""
-        changes = self.audit.read().where(F.col("kind").isin(WRITTEN, RETIRED))
-        last = latest_by(changes.select("location", "table_name", "endpoint_id", "kind", "logged_at"), ["location", "table_name"], ["logged_at"])
-        return {(row.location, row.table_name): row.endpoint_id for row in collect_metadata(last.where(F.col("kind") == WRITTEN), "tables")}
+
+class _Replacement:
+    """The replacement of one endpoint's tables. After its first error it does nothing more."""
+
+    def __init__(
+        self, destination: Destination, target: Target, tables: Sequence[NewTable], owners: dict[str, dict[str, int]]
+    ) -> None:
+        self.destination = destination
+        self.target = target
+        self.location = destination.location(target)
+        self.error: Exception | None = None
+        self._prepared: list[Action] = []
+
+        owner_of = owners.setdefault(self.location, {})
+        self.tables: dict[PublishedTable, NewTable] = {}
+        for table in tables:
+            is_ours = owner_of.setdefault(table.name, target.endpoint_id) == target.endpoint_id
+            stored_as = table.name if is_ours else table.name + _clash_suffix(target)
+            self.tables[PublishedTable(target, table.name, stored_as, table.row_count)] = table
+        served = {name for name, owner in owner_of.items() if owner == target.endpoint_id}
+        self.vanished = sorted(served - {table.stored_as for table in self.tables}) if tables else []
+
+    def preparations(self) -> list[Action]:
+        def prepare(stored_as: str, table: NewTable) -> None:
+            self._prepared.append(self.destination.prepare(self.target, stored_as, table.rows()))
+
+        return [partial(prepare, published.stored_as, table) for published, table in self.tables.items()]
+
+    def completions(self) -> list[Action]:
+        return self._prepared
+
+    def retirements(self) -> list[Action]:
+        return [partial(self.destination.retire, self.target, name) for name in self.vanished]
+
+    def attempt(self, action: Action) -> None:
+        try:
+            if self.error is None:
+                action()
+        except Exception as error:
+            logger.error("endpoint %s was not published: %s", self.target.endpoint_id, error)
+            self.error = error
+
+    def events(self) -> list[Event]:
+        event = partial(Event, self.target.endpoint_id, self.target.run_id, location=self.location)
+        if self.error is not None:
+            return [failure_event(self.target.endpoint_id, self.target.run_id, "publishing", self.error)]
+        if not self.tables:
+            return [event(NO_DATA, "no data; the tables were left as they are")]
+        return [
+            *[event(WRITTEN, table.message, table.stored_as, table.row_count) for table in self.tables],
+            *[event(RETIRED, f"the source no longer makes {name}", name) for name in self.vanished],
+            event(COMPLETED, "job completed"),
+        ]
 
 
 def published_table(target: Target, stored_as: str, row_count: int) -> PublishedTable:
+    """Describe a table that an earlier job has stored."""
     return PublishedTable(target, stored_as.removesuffix(_clash_suffix(target)), stored_as, row_count)
 
 
@@ -201,18 +215,9 @@ def _clash_suffix(target: Target) -> str:
     return f"__ENDPOINT_{target.endpoint_id}"
 
 
-def _prepare(destination: Destination, target: Target, stored_as: str, table: NewTable) -> Callable[[], None]:
-    return destination.prepare(target, stored_as, table.rows())
-
-
-def _vanished(target: Target, location: str, tables: Sequence[PublishedTable], owners: Mapping[tuple[str, str], int]) -> list[str]:
-    served = {name for (place, name), owner in owners.items() if (place, owner) == (location, target.endpoint_id)}
-    return sorted(served - {table.stored_as for table in tables})
-
-
-def _in_steps(targets: Sequence[Target], loads: Mapping[Target, Sequence[NewTable]]) -> Iterator[list[Target]]:
+def _in_steps(loads: Loads) -> Iterator[list[Target]]:
     step, size = [], 0
-    for target in targets:
+    for target in sorted(loads, key=lambda target: target.endpoint_id):
         step.append(target)
         size += len(loads[target])
         if size >= TABLES_PER_STEP:

@@ -20,23 +20,25 @@ from tablewright.functions.csv_text import (
 from tablewright.sources.files import read_file_tree
 
 # The folders that hold an API's tables and its bundles, and the file that completes a bundle.
-TABLES_FOLDER, BUNDLES_FOLDER, MANIFEST_FILE = "endpoints", "total", "manifest.json"
+TABLES_FOLDER, BUNDLES_FOLDER, SEAL_FILE = "endpoints", "total", "bundle.json"
 OWNER_COLUMNS = ("tenant", "api")
 TABLE_COLUMNS = (*OWNER_COLUMNS, "table_name")
 
 _TABLE_PATH = rf"\A[^/]*/[^/]*/{TABLES_FOLDER}/([^/]*)\.csv\z"
 _BUNDLE_PATH = rf"\A[^/]*/[^/]*/{BUNDLES_FOLDER}/[^/]*\z"
-_FILE_IN_FOLDER = rf"\A([^/]+/[^/]+/[^/]+/[^/]+)/(?:part-[^/]*\.csv|\Q{MANIFEST_FILE}\E)\z"
+_FILE_IN_FOLDER = rf"\A([^/]+/[^/]+/[^/]+/[^/]+)/(?:part-[^/]*\.csv|\Q{SEAL_FILE}\E)\z"
 
 
 def read_extract_area(spark: SparkSession, root: str) -> DataFrame:
     """List an extract area on storage.
 
-    Spark writes a table as a folder of parts and a bundle as a folder with a manifest. Those files
-    are listed under the path of their folder, so one ``file_path`` may have several rows.
+    Spark writes a table as a folder of parts, and a bundle is a folder with a seal. Those files are
+    listed under the path of their folder, so one ``file_path`` may have several rows. The escapes in
+    folder names are undone.
     """
-    folder = F.nullif(F.regexp_extract("file_path", _FILE_IN_FOLDER, 1), F.lit(""))
-    return read_file_tree(spark, root).withColumn("file_path", F.coalesce(F.try_url_decode(folder), "file_path"))
+    path = F.regexp_replace("file_path", _FILE_IN_FOLDER, "$1")
+    decoded = F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    return read_file_tree(spark, root).withColumn("file_path", F.coalesce(decoded, path))
 
 
 def classify_files(files: DataFrame) -> DataFrame:

@@ -7,18 +7,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.frames import collect_metadata, local_frame, union_all
 from tablewright.functions.urls import build_url, fold_pairs
 from tablewright.operators.ordering import with_total_before
-from tablewright.sources.client import MAX_ENDPOINTS, ApiClient
+from tablewright.sources.client import ApiClient
 from tablewright.sources.paging import judge_pages
 
 KEYS_PER_REQUEST = 100
 # The payload entries that say where a keyed endpoint's keys are, and what to call them in a request.
 TABLE_ENTRY, COLUMN_ENTRY, NAME_ENTRY = "Table", "Column", "PayloadKey"
 
-KeyColumn = Callable[[str | None, str | None], DataFrame]
-"""Given a table and a column name, return one row per table row: its ``tenant`` and that ``key``."""
+KeySource = Callable[[DataFrame], DataFrame]
+"""Given the rows of :func:`keyed_endpoints`, return ``endpoint_id`` and ``key`` for every key to ask about."""
 
 
 def keyed_endpoints(specs: DataFrame) -> DataFrame:
@@ -28,20 +27,18 @@ def keyed_endpoints(specs: DataFrame) -> DataFrame:
     return folded.select(
         "endpoint_id",
         "tenant",
+        "api",
+        "database_name",
+        "schema_name",
         build_url(F.col("data_url"), F.col("endpoint"), F.col("params")).alias("url"),
         *[F.try_element_at("payload", F.lit(entry)).alias(name) for name, entry in entries.items()],
     )
 
 
-def wanted_keys(endpoints: DataFrame, read_keys: KeyColumn) -> DataFrame:
-    """Return each endpoint's distinct non-null keys, with the number of ``times`` its tenant's table holds them."""
-    per_column = [local_frame(endpoints.sparkSession, [], "endpoint_id bigint, key string, times bigint")]
-    for table, column in collect_metadata(endpoints.select("key_table", "key_column").distinct(), "key columns", MAX_ENDPOINTS):
-        keys = read_keys(table, column).where(F.col("key").isNotNull())
-        counted = keys.groupBy("tenant", F.col("key").cast("string").alias("key")).agg(F.count("*").alias("times"))
-        askers = endpoints.where(F.col("key_table").eqNullSafe(table) & F.col("key_column").eqNullSafe(column))
-        per_column.append(counted.join(askers, "tenant").select("endpoint_id", "key", "times"))
-    return union_all(per_column)
+def wanted_keys(endpoints: DataFrame, read_keys: KeySource) -> DataFrame:
+    """Return each endpoint's distinct non-null keys, with the number of ``times`` that its table holds them."""
+    keys = read_keys(endpoints).where(F.col("key").isNotNull())
+    return keys.groupBy("endpoint_id", "key").agg(F.count("*").alias("times"))
 
 
 def pack_keys(endpoints: DataFrame, keys: DataFrame, keys_per_request: int = KEYS_PER_REQUEST) -> DataFrame:
@@ -76,7 +73,7 @@ def unpack_keys(requests: DataFrame) -> DataFrame:
     )
 
 
-def scan_by_keys(specs: DataFrame, read_keys: KeyColumn, client: ApiClient) -> DataFrame:
+def scan_by_keys(specs: DataFrame, read_keys: KeySource, client: ApiClient) -> DataFrame:
     """Ask every keyed endpoint about all its keys. Each request is a scan of one page."""
     endpoints = keyed_endpoints(specs)
     requests = pack_keys(endpoints, wanted_keys(endpoints, read_keys)).withColumn("page_no", F.lit(0).cast("bigint"))

@@ -41,7 +41,8 @@ class LiveApi:
     """A transport that sends requests from ``max_concurrency`` tasks per job, one at a time in each.
 
     A try that times out, is throttled or meets a server error is repeated up to ``retries`` times,
-    after the server's ``Retry-After`` or else a pause that doubles from ``backoff_seconds``.
+    after the server's ``Retry-After`` or else a pause that doubles from ``backoff_seconds``. Set
+    ``max_pages`` to guard against an API that ignores the offset or announces an absurd total.
     """
 
     max_concurrency: int = 16
@@ -50,6 +51,7 @@ class LiveApi:
     backoff_seconds: float = 1.0
     max_pause_seconds: float = 120.0
     wave_growth: int = 2
+    max_pages: int | None = None
     open_session: Callable[[], http.Session] = http.Session
 
     def send(self, requests: DataFrame, calls: Calls) -> DataFrame:

@@ -43,47 +43,54 @@ def scan_single_page(requests: DataFrame, client: ApiClient) -> DataFrame:
 
 def scan_by_offset(requests: DataFrame, client: ApiClient) -> DataFrame:
     """Probe each scan for its total and page size, then fetch all pages of all scans in parallel."""
-    total, limit = F.col("total"), F.col("page_size")
-    has_counts = F.coalesce(total.isNotNull() & (limit > 0), F.lit(False))
+    verdict, total, limit = F.col("verdict"), F.col("total"), F.col("page_size")
+    last_page = F.expr("(total - 1) DIV page_size")
+    probe_verdict = (
+        F.when(verdict != "ok", verdict)
+        .when(~F.coalesce((total >= 0) & (limit > 0), F.lit(False)), "no_counts")
+        .when(last_page >= F.lit(client.transport.max_pages), "too_many_pages")
+        .otherwise("ok")
+    )
+    scans = _scans(requests, "offset", "count_path", "limit_path", "offset_param")
     probes = cut_lineage(
-        judge_pages(client.send(_scans(requests, "offset", "count_path", "limit_path", "offset_param")), "offset", "object")
+        judge_pages(client.send(scans), "offset", "object")
         .withColumns({"total": paging_number("count_path"), "page_size": paging_number("limit_path")})
-        .withColumn("verdict", F.when((F.col("verdict") == "ok") & ~has_counts, "no_counts").otherwise(F.col("verdict")))
-        .withColumn("page_no", F.lit(PROBE_PAGE).cast("bigint"))
+        .withColumns({"verdict": probe_verdict, "page_no": F.lit(PROBE_PAGE).cast("bigint")})
+        .drop("page")
     )
-    scans = probes.where((F.col("verdict") == "ok") & (total > 0)).drop("page_no", "status", "body", "page", "verdict")
+    counted = probes.where((verdict == "ok") & (total > 0)).select(*scans.columns, "total", "page_size")
     url = add_parameter(F.col("url"), F.col("offset_param"), F.col("page_no") * limit)
-    wanted = _number_pages(scans, F.lit(0), F.expr("(total - 1) DIV page_size")).withColumn("url", url)
-    pages = judge_pages(client.send(wanted), "offset", "object")
-    return union_all([frame.select(*PAGE_COLUMNS, "page") for frame in (probes, pages)])
+    wanted = _number_pages(counted, F.lit(0), last_page).withColumn("url", url)
+    pages = judge_pages(client.send(wanted), "offset", "object").select(*PAGE_COLUMNS, "page")
+    return pages.unionByName(probes.select(*PAGE_COLUMNS), allowMissingColumns=True)
 
 
-def scan_until_empty(requests: DataFrame, client: ApiClient, max_pages: int | None = None) -> DataFrame:
+def scan_until_empty(requests: DataFrame, client: ApiClient) -> DataFrame:
     """Step each scan's offset by its fixed limit, up to and including its first empty or failed page.
 
-    The length is unknown, so open scans look ahead in ever wider waves, and the few pages fetched
-    past an end are dropped. A scan that is still open after ``max_pages`` stops the job: an API that
-    ignores the offset would never run empty.
+    The length is unknown, so open scans look ahead in ever wider waves, and the pages that were
+    fetched past an end are dropped.
     """
-    limit = F.col("static_limit")
+    limit, growth = F.col("static_limit"), client.transport.wave_growth
     url = add_parameter(F.col("url"), F.col("offset_param"), F.col("page_no") * limit)
     url = add_parameter(url, F.col("limit_param"), limit)
-    is_last = (F.col("verdict") != "ok") | (array_length(F.col("page")) == 0)
+    has_data = (F.col("verdict") == "ok") & (array_length(F.col("page")) > 0)
+    runaway = has_data & (F.col("page_no") >= F.lit(client.transport.max_pages))
+    verdict = F.when(runaway, "too_many_pages").otherwise(F.col("verdict"))
 
     open_scans = _scans(requests, "fixed_limit", "offset_param", "limit_param", "static_limit")
-    waves, first, stop = [], 0, client.transport.wave_growth
+    waves, first, stop = [], 0, growth
     while not waves or not open_scans.isEmpty():
-        if max_pages is not None and first >= max_pages:
-            raise RuntimeError(f"a scan of endpoint {open_scans.first().endpoint_id} has not run empty after {first} pages")
         wanted = _number_pages(open_scans, F.lit(first), F.lit(stop - 1)).withColumn("url", url)
-        fetched = judge_pages(client.send(wanted), "fixed_limit", "array")
-        waves.append(cut_lineage(fetched.select(*PAGE_COLUMNS, is_last.alias("is_last"))))
-        open_scans = cut_lineage(open_scans.join(_last_pages(waves[-1]), "request_id", "anti"))
-        first, stop = stop, stop * client.transport.wave_growth
-
-    pages = union_all(waves)
-    in_scan = pages.join(_last_pages(pages), "request_id").where(F.col("page_no") <= F.col("last_page"))
-    return with_json(in_scan.select(*PAGE_COLUMNS), "body", "page")
+        fetched = judge_pages(client.send(wanted), "fixed_limit", "array").withColumn("verdict", verdict)
+        wave = cut_lineage(fetched.select(*PAGE_COLUMNS, has_data.alias("has_data")))
+        ends = wave.where(~F.col("has_data")).groupBy("request_id").agg(F.min("page_no").alias("last_page"))
+        scans = cut_lineage(open_scans.join(ends, "request_id", "left"))
+        in_scan = F.col("last_page").isNull() | (F.col("page_no") <= F.col("last_page"))
+        waves.append(wave.join(scans.select("request_id", "last_page"), "request_id").where(in_scan))
+        open_scans = scans.where(F.col("last_page").isNull()).drop("last_page")
+        first, stop = stop, stop * growth
+    return with_json(union_all(waves).select(*PAGE_COLUMNS), "body", "page")
 
 
 def scan_by_links(requests: DataFrame, client: ApiClient) -> DataFrame:
@@ -97,10 +104,6 @@ def _scans(requests: DataFrame, paging: str, *settings: str) -> DataFrame:
     return usable.select("endpoint_id", "request_id", "url", "payload_json", *settings)
 
 
-def _last_pages(pages: DataFrame) -> DataFrame:
-    return pages.where("is_last").groupBy("request_id").agg(F.min("page_no").alias("last_page"))
-
-
 def _number_pages(scans: DataFrame, first: Column, last: Column) -> DataFrame:
     """Give each scan a row per ``page_no``, dealing a long scan out over the cluster in blocks."""
     block = F.col("_block")

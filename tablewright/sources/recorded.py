@@ -2,64 +2,78 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.frames import collect_metadata, latest_by
-from tablewright.operators.chains import follow_chains
+from tablewright.operators.chains import follow_chains, with_last_visit
 from tablewright.operators.documents import parse_documents
 from tablewright.sources.client import MAX_ENDPOINTS, Calls
-from tablewright.sources.gate import next_link
+from tablewright.sources.gate import OK, next_link
 from tablewright.sources.keyed import unpack_keys
 from tablewright.sources.paging import judge_pages
+from tablewright.workspace import cut_lineage
 
 
-@dataclass(frozen=True)
 class RecordedApi:
     """A transport that joins requests to recordings; the latest recording of a URL or key answers.
 
     ``responses`` has ``response_id``, ``url``, ``status`` and ``body``. ``replies``, for keyed
-    endpoints, has ``reply_id``, ``endpoint_id``, ``key`` and ``body``.
+    endpoints, has ``reply_id``, ``endpoint_id``, ``key`` and ``body``. The latest recordings are stored
+    before they are joined, which leaves Spark free to split the requests for a hot URL or key.
     """
 
-    responses: DataFrame
-    replies: DataFrame | None = None
-    wave_growth: int = 16
+    wave_growth = 16
+    max_pages = None
+
+    def __init__(self, responses: DataFrame, replies: DataFrame | None = None) -> None:
+        self.responses = responses.select("url", "response_id", "status", "body")
+        self.replies = replies
+        self._latest: DataFrame | None = None
+        self._lock = Lock()
 
     def send(self, requests: DataFrame, calls: Calls) -> DataFrame:
-        answers = latest_by(self.responses.select("url", "response_id", "status", "body"), ["url"], ["response_id"])
-        return requests.join(answers.drop("response_id"), "url", "left")
+        return requests.join(self._answers(), "url", "left")
 
     def send_keys(self, requests: DataFrame, calls: Calls) -> DataFrame:
         """Answer each batch with ``{"responses": [...]}``, leaving out keys without a readable reply."""
         if self.replies is None:
             return self.send(requests, calls)
-        own_columns = [name for name in requests.columns if name != "payload_json"]
-        readable = parse_documents(latest_replies(self.replies)).select("endpoint_id", "key", "body")
+        readable = cut_lineage(parse_documents(latest_replies(self.replies)).select("endpoint_id", "key", "body"))
         in_order = F.sort_array(F.collect_list(F.struct("slot", "body"))).getField("body")
         body = F.concat(F.lit('{"responses":['), F.array_join(in_order, ","), F.lit("]}"))
-        answered = unpack_keys(requests).join(readable, ["endpoint_id", "key"], "left")
-        return answered.groupBy(*own_columns).agg(F.lit(200).alias("status"), body.alias("body"))
+        return (
+            unpack_keys(requests)
+            .join(readable, ["endpoint_id", "key"], "left")
+            .groupBy(*requests.drop("payload_json").columns)
+            .agg(F.lit(OK).alias("status"), body.alias("body"))
+        )
 
     def follow(self, requests: DataFrame, calls: Calls) -> DataFrame:
-        starts = requests.withColumnRenamed("url", "start").fillna({"next_path": ""})
-        paths = [row.next_path for row in collect_metadata(starts.select("next_path").distinct(), "link paths", MAX_ENDPOINTS)]
-        visits = follow_chains(starts.select("next_path", "start").distinct(), self._links(paths), ["next_path"])
-        chain = ["next_path", "start"]
-        scans = starts.join(visits.groupBy(*chain).agg(F.max("step").alias("last_step")), chain)
-        pages = scans.join(visits, chain).withColumn("is_last", F.col("step") == F.col("last_step"))
-        return self.send(pages.withColumnsRenamed({"step": "page_no", "node": "url"}).drop("start", "last_step"), calls)
+        scans = requests.withColumnRenamed("url", "start").fillna({"next_path": ""})
+        paths = collect_metadata(scans.select("next_path").distinct(), "link paths", MAX_ENDPOINTS)
+        links = self._links([row.next_path for row in paths])
+        visits = follow_chains(scans.select("next_path", "start").distinct(), links, ["next_path"])
+        pages = scans.join(with_last_visit(visits, ["next_path"]), ["next_path", "start"]).drop("start")
+        return self.send(pages.withColumnsRenamed({"step": "page_no", "node": "url"}), calls)
+
+    def _answers(self) -> DataFrame:
+        with self._lock:
+            if self._latest is None:
+                self._latest = cut_lineage(latest_by(self.responses, ["url"], ["response_id"]).drop("response_id"))
+            return self._latest
 
     def _links(self, paths: list[str]) -> DataFrame:
         """Return where each recorded URL leads under each of the link paths."""
-        links = F.transform(
-            F.lit(paths).cast("array<string>"), lambda path: F.struct(path.alias("next_path"), next_link(path).alias("next"))
-        )
-        pages = judge_pages(self.responses, "next_link", "object")
-        linked = pages.select(F.col("url").alias("node"), "response_id", F.when(F.col("verdict") == "ok", links).alias("links"))
-        return latest_by(linked, ["node"], ["response_id"]).select("node", F.inline("links"))
+
+        def link_at(path: Column) -> Column:
+            return F.struct(path.alias("next_path"), next_link(path).alias("next"))
+
+        pages = judge_pages(self._answers(), "next_link", "object").where(F.col("verdict") == "ok")
+        links = F.transform(F.lit(paths).cast("array<string>"), link_at)
+        return pages.select(F.col("url").alias("node"), F.inline(links))
 
 
 def latest_replies(replies: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.frames import spread
+
 _PAIRS = "array<struct<key string, value string>>"
 _STORED_FILE = "file_path string, modified_at timestamp, size_bytes bigint, content string"
 _STATEMENT = """struct<
@@ -61,12 +63,6 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     return spread(table, table.columns[0])
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Deal the rows of a scan out by a unique ``key`` if it has too few partitions to keep the cores busy."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, key)
-
-
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_batch: int = 1000) -> DataFrame:
     """Read a table's files as they arrive. The braces make a pattern, which may match a file or a folder."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files_per_batch)

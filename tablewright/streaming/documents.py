@@ -11,12 +11,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.frames import spread
 from tablewright.functions.variants import SCALAR_KINDS
 from tablewright.operators.documents import parse_documents
 from tablewright.operators.snapshots import RECORD, RUN, RUN_ORDER, identified_records
 from tablewright.operators.walk import walk
 from tablewright.sinks.incremental import UpsertTable
-from tablewright.sources.tables import spread
 from tablewright.streaming.job import StreamingJob
 
 
@@ -61,10 +61,17 @@ class PathRegistry(StreamingJob):
         return stream.select("endpoint_id", "doc_id", "landed_at", "body")
 
     def take_batch(self, batch: DataFrame, step: int) -> None:
-        scalars = walk(parse_documents(spread(batch, "doc_id")).drop("body"), kinds=SCALAR_KINDS)
+        # With the documents partitioned by id, Spark finds each one's distinct paths without shuffling its values.
+        documents = batch.repartition(self.spark.sparkContext.defaultParallelism, "doc_id")
+        scalars = walk(parse_documents(documents).drop("body"), kinds=SCALAR_KINDS)
         sightings = scalars.select("endpoint_id", "path", "doc_id", "landed_at").distinct()
-        changes = sightings.groupBy("endpoint_id", "path", F.col("landed_at").alias("first_seen_at")).agg(
-            F.max("landed_at").alias("last_seen_at"), F.min("doc_id").alias("first_doc_id"), F.count("*").alias("doc_count")
+        changes = sightings.select(
+            "endpoint_id",
+            "path",
+            F.col("landed_at").alias("first_seen_at"),
+            F.col("landed_at").alias("last_seen_at"),
+            F.col("doc_id").alias("first_doc_id"),
+            F.lit(1).cast("bigint").alias("doc_count"),
         )
         self.table.upsert(changes, step)
 

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewright.frames import collect_metadata, local_frame
+from tablewright.frames import collect_metadata, is_among, local_frame
 from tablewright.operators.documents import keyed_documents
 from tablewright.operators.snapshots import RUN, in_runs
 from tablewright.sinks.destinations import Target
@@ -78,7 +78,7 @@ class SnapshotRefresh(StreamingJob):
 
 def _of_runs(raw: DataFrame, runs: DataFrame, rows: Iterable[Row]) -> DataFrame:
     """Keep the documents of some runs; the list of ids lets the scan skip the files of all others."""
-    return in_runs(raw.where(F.col("run_id").isin([run.run_id for run in rows])), runs)
+    return in_runs(raw.where(is_among("run_id", (run.run_id for run in rows))), runs)
 
 
 def _of_newest_run(tables: DataFrame) -> DataFrame:

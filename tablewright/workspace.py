@@ -43,9 +43,9 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 
 
 def store(frame: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``frame`` as the Parquet table ``name`` in ``folder``, and return it read back."""
+    """Write ``frame`` as the new Parquet table ``name`` in ``folder``, and return it read back."""
     path = child_path(folder, name)
-    frame.write.partitionBy(*partition_by).mode("overwrite").parquet(path)
+    frame.write.partitionBy(*partition_by).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
