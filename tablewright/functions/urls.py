@@ -16,7 +16,9 @@ def fold_pairs(*lists: Column) -> Column:
 
     Null lists, keys and values are skipped. A repeated key keeps its first place and its last value.
     """
-    pairs = F.filter(F.flatten(F.array_compact(F.array(*lists))), lambda pair: pair.key.isNotNull() & pair.value.isNotNull())
+    pairs = F.filter(
+        F.flatten(F.array_compact(F.array(*lists))), lambda pair: pair.key.isNotNull() & pair.value.isNotNull()
+    )
     keys = F.array_distinct(pairs.getField("key"))
     values = F.transform(keys, lambda key: F.element_at(F.filter(pairs, lambda pair: pair.key == key), -1).value)
     return F.map_from_arrays(keys, values)

@@ -88,7 +88,8 @@ def is_array_sql(value: str) -> str:
 def kind_sql(value: str, may_have_children: str = "true") -> str:
     """Return SQL for a variant's JSON kind, one of ``KINDS``.
 
-    Where a value may have children, containers are ruled out first: ``schema_of_variant`` describes all they hold.
+    Where a value may have children, containers are ruled out first: ``schema_of_variant`` describes all
+    they hold.
     """
     return f"""CASE
         WHEN {may_have_children} AND {is_object_sql(value)} THEN 'object'
@@ -125,7 +126,7 @@ def as_identifier(value: Column) -> Column:
 
 
 def as_timestamp(value: Column) -> Column:
-    return zoned_time(as_string(value))
+    return F.when(F.schema_of_variant(value) == "STRING", zoned_time(value.try_cast("string")))
 
 
 def as_long_array(value: Column) -> Column:

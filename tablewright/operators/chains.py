@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.workspace import cut_lineage
+from tablewright.workspace import cut_lineage, staging_folder, store
 
 # Each pass multiplies the length of chain that has been followed by this number.
 FAN = 4
@@ -19,23 +19,27 @@ def follow_chains(starts: DataFrame, links: DataFrame, keys: Sequence[str]) -> D
     ``starts`` has the keys and ``start``. ``links`` has the keys, ``node`` and its one ``next`` node.
     Links only count under the same keys. A chain ends at a node without a link, or just before it
     would visit a node again.
+
+    ``jumps`` leads from each node to the one ``stride`` steps on. It is kept as a table, whose size Spark
+    can see: a checkpoint would inherit an estimate that grows exponentially from pass to pass.
     """
     visits = starts.select(*keys, "start", F.lit(0).cast("bigint").alias("step"), F.col("start").alias("node"))
-    jumps = cut_lineage(links.select(*keys, "node", "next").where(F.col("next").isNotNull()))
-    stride = 1
-    while True:
-        visits = cut_lineage(
-            _with_hops(visits, "node", jumps, keys)
-            .select(*keys, "start", "step", F.posexplode("hops").alias("hop", "node"))
-            .where(F.col("node").isNotNull())
-            .groupBy(*keys, "start", "node")
-            .agg(F.min(F.col("step") + F.col("hop").cast("bigint") * stride).alias("step"))
-        )
-        stride *= FAN
-        if visits.where(F.col("step") == stride - 1).isEmpty():
-            return visits
-        longer = _with_hops(jumps, "next", jumps, keys).select(*keys, "node", F.col("hops")[FAN - 1].alias("next"))
-        jumps = cut_lineage(longer.where(F.col("next").isNotNull()))
+    jumps, stride = links.select(*keys, "node", "next"), 1
+    with staging_folder(starts.sparkSession) as folder:
+        while True:
+            jumps = store(jumps.where(F.col("next").isNotNull()), folder, f"jumps-{stride}")
+            visits = cut_lineage(
+                _with_hops(visits, "node", jumps, keys)
+                .select(*keys, "start", "step", F.posexplode("hops").alias("hop", "node"))
+                .where(F.col("node").isNotNull())
+                .groupBy(*keys, "start", "node")
+                .agg(F.min(F.col("step") + F.col("hop").cast("bigint") * stride).alias("step"))
+            )
+            stride *= FAN
+            if visits.where(F.col("step") == stride - 1).isEmpty():
+                return visits
+            farthest = F.col("hops")[FAN - 1].alias("next")
+            jumps = _with_hops(jumps, "next", jumps, keys).select(*keys, "node", farthest)
 
 
 def with_last_visit(visits: DataFrame, keys: Sequence[str]) -> DataFrame:

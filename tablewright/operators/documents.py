@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.frames import join_children
 from tablewright.functions.keys import document_key
-from tablewright.functions.variants import as_identifier, is_array, is_object, member, member_names
+from tablewright.functions.variants import as_identifier, elements, is_array, is_object, member, member_names
 
 Reader = Callable[[Column], Column]
 Fields = Mapping[str, Reader | tuple[str, Reader]]
@@ -39,35 +39,46 @@ def parse_documents(frame: DataFrame, text: str = "body") -> DataFrame:
 
 def keyed_documents(raw: DataFrame) -> DataFrame:
     """Parse rows of ``raw_documents`` and add what splitting needs: ``source_name`` and ``root_gid``."""
-    return parse_documents(raw).withColumns({"source_name": F.col("endpoint_name"), "root_gid": document_key("doc_id")}).drop("body")
+    return (
+        parse_documents(raw)
+        .withColumns({"source_name": F.col("endpoint_name"), "root_gid": document_key("doc_id")})
+        .drop("body")
+    )
 
 
-def page_items(pages: DataFrame, page: str = "page") -> DataFrame:
-    """Replace a parsed page by ``pos`` and ``item``: each element of an array, or else the page itself."""
-    items = join_children(pages, F.when(is_array(F.col(page)), F.col(page)), outer=True)
-    placed = items.withColumns({"pos": F.coalesce("_pos", F.lit(0)), "item": F.coalesce("_child", page)})
-    return placed.drop(page, "_pos", "_name", "_child")
+def page_items(pages: DataFrame, text: str | None = None) -> DataFrame:
+    """Replace the parsed ``page`` by ``pos`` and ``item``: each element of an array, or else the page itself.
+
+    An empty array leaves one row of nulls. If ``text`` names the page's JSON, each item gets its own as
+    ``document``. That costs a second parse, but writing the variant would turn the float 3.0 into 3.
+    """
+    page = F.col("page")
+    items = {"item": F.coalesce(elements(page), F.array(page))}
+    if text:
+        items["document"] = F.when(is_array(page), F.from_json(text, "array<string>")).otherwise(F.array(text))
+    zipped = F.arrays_zip(*[column.alias(name) for name, column in items.items()])
+    kept = [name for name in pages.columns if name not in ("page", text)]
+    return pages.select(*kept, F.posexplode_outer(zipped).alias("pos", "_item")).select(*kept, "pos", "_item.*")
 
 
-def split_pages(pages: DataFrame, text: str = "body") -> DataFrame:
-    """Give one row with ``pos`` and ``doc`` per document of each response body.
+def split_pages(pages: DataFrame, *, keep_text: bool = False) -> DataFrame:
+    """Replace each response's ``body`` by one row with ``pos`` and ``doc`` per document in it.
 
     An object is one document, even when it is an envelope of many records. An array gives its objects.
     """
-    items = page_items(with_json(pages, text, "page").drop(text))
+    items = page_items(with_json(pages, "body", "page"), "body" if keep_text else None).drop("body")
     return items.where(is_object(F.col("item"))).withColumnRenamed("item", "doc")
 
 
-def read_fields(column: str, fields: Fields) -> list[Column]:
-    """Read declared fields from a variant column.
+def select_fields(frame: DataFrame, kept: Sequence[str | Column], column: str, fields: Fields) -> DataFrame:
+    """Select the ``kept`` columns and then declared fields of a variant column.
 
-    ``fields`` maps each output name to its reader, or to a dotted path and its reader.
+    ``fields`` maps each output name to its reader, or to a dotted path and its reader. A reader looks at
+    its value several times, so the values are fetched in a step of their own.
     """
-    columns = []
-    for name, field in fields.items():
-        path, reader = field if isinstance(field, tuple) else (name, field)
-        columns.append(reader(member(column, *path.split("."))).alias(name))
-    return columns
+    declared = {name: field if isinstance(field, tuple) else (name, field) for name, field in fields.items()}
+    found = frame.select(*kept, *[member(column, *path.split(".")).alias(name) for name, (path, _) in declared.items()])
+    return found.withColumns({name: read(F.col(name)) for name, (_, read) in declared.items()})
 
 
 def record_id(id_member: str = "id") -> Column:
@@ -76,12 +87,8 @@ def record_id(id_member: str = "id") -> Column:
 
 
 def document_summary() -> list[Column]:
-    """Describe ``doc`` by ``member_count``, ``record_id`` and its JSON text, ``document``."""
-    return [
-        F.size(member_names("doc")).alias("member_count"),
-        record_id().alias("record_id"),
-        F.to_json("doc").alias("document"),
-    ]
+    """Describe ``doc`` by its ``member_count`` and ``record_id``."""
+    return [F.size(member_names("doc")).alias("member_count"), record_id().alias("record_id")]
 
 
 def with_fingerprint(documents: DataFrame) -> DataFrame:

@@ -35,7 +35,9 @@ def fit_row_model(loads: DataFrame, until: datetime) -> DataFrame:
     usual = with_expectation(history.drop("origin"), rough).where(~F.col("unusual"))
     refined = _fit_lines(usual).select(*SERIES, F.struct("level", "growth").alias("refined"))
     line = F.coalesce("refined", F.struct("level", "growth"))
-    return rough.join(refined, SERIES, "left").select(*SERIES, "origin", "load_count", line.level.alias("level"), line.growth.alias("growth"))
+    return rough.join(refined, SERIES, "left").select(
+        *SERIES, "origin", "load_count", line.level.alias("level"), line.growth.alias("growth")
+    )
 
 
 def with_expectation(loads: DataFrame, model: DataFrame) -> DataFrame:
@@ -56,7 +58,8 @@ def _fit_lines(loads: DataFrame) -> DataFrame:
     x, y = _minutes().cast("decimal(11, 0)"), F.col("records").cast("decimal(19, 0)")
     terms = {"x": x, "y": y, "xx": x * x, "xy": x * y, "yy": F.try_multiply(y, y)}
     means = loads.groupBy(*SERIES, "origin").agg(
-        F.count("*").alias("load_count"), *[(F.try_sum(term).cast("double") / F.count("*")).alias(name) for name, term in terms.items()]
+        F.count("*").alias("load_count"),
+        *[(F.try_sum(term).cast("double") / F.count("*")).alias(name) for name, term in terms.items()],
     )
     x, y, xx, xy, yy = map(F.col, terms)
     covariance = xy - x * y

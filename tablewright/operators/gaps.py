@@ -29,4 +29,6 @@ def missing_pages(landed: DataFrame, scan: Sequence[str], pages_per_block: int =
 
     first, last = F.col("before") + 1, F.col("page") - 1
     gaps = between.unionByName(within).where(last > F.col("before"))
-    return gaps.select(*scan, first.alias("first_page"), last.alias("last_page"), (last - F.col("before")).alias("missing_pages"))
+    return gaps.select(
+        *scan, first.alias("first_page"), last.alias("last_page"), (last - F.col("before")).alias("missing_pages")
+    )

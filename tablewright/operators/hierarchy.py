@@ -18,7 +18,9 @@ def self_nested_rows(documents: DataFrame, array: str) -> DataFrame:
     ``depth`` 1.
     """
     step, depth = to_pointer([array]), F.expr("CAST(length(shape) DIV 2 AS int)")
-    objects = walk(documents, kinds=["object"], include_root=False, facts={"element": "{value}"}, levels=2 * COMPILED_LEVELS)
+    objects = walk(
+        documents, kinds=["object"], include_root=False, facts={"element": "{value}"}, levels=2 * COMPILED_LEVELS
+    )
     nodes = objects.where(F.col("route") == F.repeat(F.lit(step + ELEMENT_STEP), depth))
     positions = F.array_join(F.regexp_extract_all("pointer", F.lit("/[^/]*/([^/]*)"), 1), ".")
     return nodes.select(
@@ -41,6 +43,8 @@ def with_subtree_totals(nodes: DataFrame, identity: Sequence[str], amount: str)
         F.coalesce(amount, F.lit(0)).alias("_amount"),
     )
     totals = shares.groupBy(*identity, "node_path").agg(
-        F.first("_own", ignorenulls=True).alias("_own"), F.count("*").alias("subtree_size"), F.sum("_amount").alias("subtree_total")
+        F.first("_own", ignorenulls=True).alias("_own"),
+        F.count("*").alias("subtree_size"),
+        F.sum("_amount").alias("subtree_total"),
     )
     return totals.select(*identity, "node_path", "_own.*", "subtree_size", "subtree_total")

@@ -47,7 +47,9 @@ def job_outcomes(logs: DataFrame) -> DataFrame:
             F.min("first_at").alias("first_at"),
             F.max("last_at").alias("last_at"),
             F.count("written_table").alias("table_count"),
-            F.coalesce(F.sum(F.when(F.col("written_table").isNotNull(), F.col("records"))), F.lit(0)).alias("total_records"),
+            F.coalesce(
+                F.sum(F.when(F.col("written_table").isNotNull(), F.col("records"))), F.lit(0)
+            ).alias("total_records"),
             _outcome(F.col),
         )
     )
@@ -56,9 +58,15 @@ def job_outcomes(logs: DataFrame) -> DataFrame:
 def silent_failures(logs: DataFrame) -> DataFrame:
     """Find the tables that a successful job left ``missing`` or ``shrunk`` to under half of the one before."""
     successful = with_position(_jobs(logs).where(F.col("outcome") == COMPLETED), ["endpoint_id"], JOB_ORDER)
-    earlier = successful.select("endpoint_id", (F.col("position") + 1).alias("position"), F.col("job_id").alias("previous_job_id"))
-    loads = latest_by(table_loads(logs).select(*JOB, "table_name", "log_id", "records"), [*JOB, "table_name"], ["log_id"])
-    earlier_loads = loads.drop("log_id").withColumnsRenamed({"job_id": "previous_job_id", "records": "previous_records"})
+    earlier = successful.select(
+        "endpoint_id", (F.col("position") + 1).alias("position"), F.col("job_id").alias("previous_job_id")
+    )
+    loads = latest_by(
+        table_loads(logs).select(*JOB, "table_name", "log_id", "records"), [*JOB, "table_name"], ["log_id"]
+    )
+    earlier_loads = loads.drop("log_id").withColumnsRenamed(
+        {"job_id": "previous_job_id", "records": "previous_records"}
+    )
 
     halved = F.col("records").cast("decimal(20, 0)") * 2 < F.col("previous_records")
     problem = F.when(F.col("log_id").isNull(), "missing").when(halved, "shrunk")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tablewright.frames import collect_metadata
@@ -87,7 +87,7 @@ def infer_columns(profile: DataFrame, policy: Policy) -> DataFrame:
         F.sort_array(F.collect_set(origin)).alias("origins"),
     )
 
-    def only(*types: str):
+    def only(*types: str) -> Column:
         return F.size(F.array_except("cell_types", F.lit(list(types)))) == 0
 
     data_type = F.coalesce(
@@ -187,4 +187,6 @@ def _fixed_columns(origin: Row, policy: Policy, root_columns: Sequence[str]) ->
         return {origin.own_key: "gid", LINEAGE_COLUMN: "source_name", **copied}
     parent_key = origin.parent_table + KEY_SUFFIX
     [own_key] = unique_names([origin.own_key], reserved=[parent_key])
-    return {own_key: "gid", parent_key: "parent_gid"} | ({POINTER_COLUMN: "pointer"} if policy is Policy.LOSSLESS else {})
+    return (
+        {own_key: "gid", parent_key: "parent_gid"} | ({POINTER_COLUMN: "pointer"} if policy is Policy.LOSSLESS else {})
+    )

@@ -15,7 +15,9 @@ from tablewright.workspace import cut_lineage
 
 def root_column_names(documents: DataFrame) -> DataFrame:
     """Map each source's root fields, by ``pointer``, to a ``base_name`` and a unique ``column_name``."""
-    pointers = cut_lineage(root_cells(documents.select("source_name", "doc")).select("source_name", "pointer").distinct())
+    pointers = cut_lineage(
+        root_cells(documents.select("source_name", "doc")).select("source_name", "pointer").distinct()
+    )
     fields = pointers.withColumns(
         {"table_name": clean_name(F.col("source_name")), "base_name": root_column_name(F.col("pointer"))}
     )

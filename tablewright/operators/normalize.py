@@ -8,10 +8,8 @@ any number of sources share the first two jobs.
 from __future__ import annotations
 
 import math
-from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,10 +22,10 @@ from tablewright.operators.documents import parse_documents
 from tablewright.operators.layout import MAX_COLUMNS, plan_layouts, profile_documents
 from tablewright.operators.projection import TableLayout, project_table
 from tablewright.operators.split import Policy
-from tablewright.workspace import fresh_folder, store
+from tablewright.workspace import child_path, folder_bytes, fresh_folder, store
 
-# A task is given at least about this many of its source's rows, so small tables are not written in crumbs.
-MIN_ROWS_PER_TASK = 50_000
+# A task is given at least about this much of its source, so that small tables are not written in crumbs.
+MIN_BYTES_PER_TASK = 4 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -37,18 +35,12 @@ class StagedTables:
     layouts: list[TableLayout]
     profile: DataFrame
     documents: DataFrame
+    source_bytes: Mapping[int, int]
 
     def read(self, layout: TableLayout) -> DataFrame:
-        tasks = math.ceil(self._source_rows[layout.source_id] / MIN_ROWS_PER_TASK)
+        tasks = math.ceil(self.source_bytes[layout.source_id] / MIN_BYTES_PER_TASK)
         return project_table(self.documents.where(f"source_id = {layout.source_id}"), layout).coalesce(tasks)
 
-    @cached_property
-    def _source_rows(self) -> Counter:
-        rows = Counter()
-        for layout in self.layouts:
-            rows[layout.source_id] += layout.row_count
-        return rows
-
 
 def normalize(
     documents: DataFrame,
@@ -86,14 +78,20 @@ def stage_tables(
     root_columns: Sequence[str] = (),
     max_columns: int = MAX_COLUMNS,
 ) -> StagedTables:
-    """Stage documents with ``source_id``, ``source_name``, ``root_gid`` and ``doc`` in ``folder``, and lay out their tables.
+    """Stage documents in ``folder`` and lay out their tables.
 
-    Each source gets its own tables and types. ``root_columns`` are copied into the root tables. A
-    document is stored inside an array, which keeps Spark from inferring Parquet columns for it file by file.
+    The documents have ``source_id``, ``source_name``, ``root_gid`` and ``doc``. Each source gets its own
+    tables and types. ``root_columns`` are copied into the root tables. A document is stored inside an
+    array, which keeps Spark from inferring Parquet columns for it file by file.
     """
     kept = ["source_id", "source_name", "root_gid", *root_columns]
     boxed = store(documents.select(*kept, F.array("doc").alias("box")), folder, "documents", partition_by=["source_id"])
     staged = boxed.select(*kept, F.get("box", 0).alias("doc"))
     # A split holds one source, and sources differ widely in cost per byte, so a few splits would not even out.
     profile = profile_documents(spread(staged, "root_gid", min_splits_per_core=3), policy)
-    return StagedTables(plan_layouts(profile, policy, root_columns, max_columns), profile, staged)
+    layouts = plan_layouts(profile, policy, root_columns, max_columns)
+    source_bytes = {
+        source_id: folder_bytes(documents.sparkSession, f"{child_path(folder, 'documents')}/source_id={source_id}")
+        for source_id in {layout.source_id for layout in layouts}
+    }
+    return StagedTables(layouts, profile, staged, source_bytes)

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from tablewright.workspace import cut_lineage
 
 
-def with_total_before(frame: DataFrame, keys: Sequence[str], order: Sequence[str], amount: Column, name: str) -> DataFrame:
+def with_total_before(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], amount: Column, name: str
+) -> DataFrame:
     """Add ``name``, the sum of ``amount`` over the earlier rows with the same keys.
 
     The keys must not be null, and ``order`` must tell the rows of a key apart. The ranges come from

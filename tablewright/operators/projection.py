@@ -166,5 +166,7 @@ def _from_variant(columns: Sequence[ColumnLayout], value: str, depth: int) -> di
 def _by_position(data_type: T.DataType) -> T.DataType:
     """Rename all fields ``f0``, ``f1``...: Spark cannot select fields whose names differ only in case."""
     if isinstance(data_type, T.StructType):
-        return T.StructType([T.StructField(f"f{at}", _by_position(field.dataType)) for at, field in enumerate(data_type)])
+        return T.StructType(
+            [T.StructField(f"f{at}", _by_position(field.dataType)) for at, field in enumerate(data_type)]
+        )
     return T.ArrayType(_by_position(data_type.elementType)) if isinstance(data_type, T.ArrayType) else data_type

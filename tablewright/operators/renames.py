@@ -30,7 +30,9 @@ def match_renames(runs: DataFrame, raw: DataFrame, min_score: float = MIN_SCORE)
     Fields are never compared pair by pair. A value or a name is evidence only where it singles out one
     lost and one gained path, which an aggregation finds.
     """
-    changes = cut_lineage(schema_drift(runs, raw).where(F.col("change_kind") != "retyped").select(*RUN, "path", "change_kind"))
+    changes = cut_lineage(
+        schema_drift(runs, raw).where(F.col("change_kind") != "retyped").select(*RUN, "path", "change_kind")
+    )
     values = cut_lineage(_values_of(changes, runs, raw))
     sizes = values.groupBy(*RUN, "change_kind", "path").agg(F.count("*").alias("values"))
 
@@ -75,7 +77,9 @@ def _singled_out(paths: DataFrame, clue: Column) -> DataFrame:
         path = F.when(F.col("change_kind") == change_kind, F.col("path"))
         return F.when(F.min(path) == F.max(path), F.min(path))
 
-    sides = paths.groupBy(*RUN, clue.alias("clue")).agg(only("removed").alias("old_path"), only("added").alias("new_path"))
+    sides = paths.groupBy(*RUN, clue.alias("clue")).agg(
+        only("removed").alias("old_path"), only("added").alias("new_path")
+    )
     return sides.select(*_FIELD_PAIR).dropna()
 
 

@@ -55,7 +55,12 @@ def diff_last_runs(runs: DataFrame, raw: DataFrame) -> DataFrame:
         .groupBy(*RECORD)
         .agg(F.max(F.when(~is_new, version)).alias("old"), F.max(F.when(is_new, version)).alias("new"))
         .where(~F.equal_null("old.fingerprint", "new.fingerprint"))
-        .select(*RECORD, change.alias("change_kind"), F.col("old.doc_id").alias("old_doc_id"), F.col("new.doc_id").alias("new_doc_id"))
+        .select(
+            *RECORD,
+            change.alias("change_kind"),
+            F.col("old.doc_id").alias("old_doc_id"),
+            F.col("new.doc_id").alias("new_doc_id"),
+        )
     )
 
 
@@ -66,7 +71,10 @@ def record_history(runs: DataFrame, raw: DataFrame) -> DataFrame:
     sightings = latest_by(records.select(*per_run, "doc_id", "fingerprint"), per_run, ["doc_id"])
 
     in_order = Window.partitionBy(*RECORD).orderBy("run_no")
-    goes_on = (F.lag("run_no").over(in_order) == F.col("run_no") - 1) & (F.lag("fingerprint").over(in_order) == F.col("fingerprint"))
+    goes_on = (
+        (F.lag("run_no").over(in_order) == F.col("run_no") - 1)
+        & (F.lag("fingerprint").over(in_order) == F.col("fingerprint"))
+    )
     return (
         sightings.withColumn("is_new", ~F.coalesce(goes_on, F.lit(False)))
         .withColumn("version_no", F.count_if("is_new").over(in_order).cast("int"))
@@ -101,5 +109,7 @@ def vanished_tables(runs: DataFrame, raw: DataFrame) -> DataFrame:
     run = [*RUN, "run_no", "last_run_no"]
     catalog = catalog_tables(keyed_documents(raw.join(completed_runs(runs), RUN)), run)
     sizes = catalog.groupBy(*run, "table_name").agg(F.sum("row_count").alias("row_count"))
-    last_seen = latest_by(sizes, ["endpoint_id", "table_name"], ["run_no"]).where(F.col("run_no") < F.col("last_run_no"))
+    last_seen = latest_by(sizes, ["endpoint_id", "table_name"], ["run_no"]).where(
+        F.col("run_no") < F.col("last_run_no")
+    )
     return last_seen.select("endpoint_id", "table_name", F.col("run_id").alias("last_run_id"), "row_count")

@@ -147,7 +147,9 @@ def _row_nodes(documents: DataFrame) -> DataFrame:
     """Return the nodes that are rows by default, with ``is_object``, dropping all others on the way."""
     an_object, an_array = is_object_sql("value"), is_array_sql("value")
     nodes = _root_members(documents, keep_parents=True).where(f"NOT open OR objects_win OR {an_array}")
-    nodes = descend(nodes).where(f"shape = '' OR (open AND if(objects_win, {an_object}, NOT ({an_object} OR {an_array})))")
+    nodes = descend(nodes).where(
+        f"shape = '' OR (open AND if(objects_win, {an_object}, NOT ({an_object} OR {an_array})))"
+    )
     for _ in range(max(map(len, THIRD_LEVEL)) - len(FIRST_LEVEL)):
         wanted = f"if(open, shape IN {sql_list(_TOWARD_ROWS)}, shape IN {sql_list(_ROW_SHAPES)})"
         nodes = descend(nodes, keep_parents=True).where(wanted)
@@ -172,4 +174,8 @@ def _table_columns(route: Column, shape: Column, is_scalar_row: Column) -> list[
 
     table = table_at(route)
     own_key = key_name(F.when(is_scalar_row, clean_name(array_name(route))).otherwise(table))
-    return [table.alias("table_name"), table_at(_of_parent(route, shape)).alias("parent_table"), own_key.alias("own_key")]
+    return [
+        table.alias("table_name"),
+        table_at(_of_parent(route, shape)).alias("parent_table"),
+        own_key.alias("own_key"),
+    ]

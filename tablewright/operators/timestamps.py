@@ -8,13 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tablewright.frames import join_children
 from tablewright.functions.names import sql_name
 from tablewright.functions.times import is_zoned_time, zoned_time
-from tablewright.functions.variants import as_timestamp
 from tablewright.operators.ordering import with_position
 from tablewright.operators.snapshots import RUN
-from tablewright.workspace import fresh_folder, store
+from tablewright.operators.walk import descend, describe, roots
+from tablewright.workspace import cut_lineage, fresh_folder, store
 
 
 def timestamp_columns(table: DataFrame, sample_rows: int | None = None, order: Sequence[str] = ()) -> list[str]:
@@ -30,7 +29,9 @@ def timestamp_columns(table: DataFrame, sample_rows: int | None = None, order: S
 def promote_columns(table: DataFrame, columns: Sequence[str], *, strict: bool = False) -> DataFrame:
     """Convert text columns to timestamps. Other text becomes null, or in strict mode stops the job."""
     texts = {name: F.col(sql_name(name)) for name in columns}
-    return table.withColumns({name: _checked(zoned_time(text), text, F.lit(name), strict) for name, text in texts.items()})
+    return table.withColumns(
+        {name: _checked(zoned_time(text), text, F.lit(name), strict) for name, text in texts.items()}
+    )
 
 
 def promote_root_members(documents: DataFrame, limits: DataFrame, *, strict: bool = False) -> DataFrame:
@@ -39,25 +40,23 @@ def promote_root_members(documents: DataFrame, limits: DataFrame, *, strict: boo
     ``limits`` gives each ``endpoint_id`` its ``format_limit``, the number of documents sampled in
     order of ``doc_id``; without one, all are. A value that is no zoned time is ``rejected``.
     """
-    is_value = F.col("_child").isNotNull() & ~F.is_variant_null("_child")
-    members = join_children(documents.select(*RUN, "doc_id", "doc"), F.col("doc"), outer=True).select(
-        *RUN,
-        "doc_id",
-        (F.coalesce("_pos", F.lit(0)) == 0).alias("stands_for_document"),
-        F.when(is_value, F.col("_name")).alias("member_name"),
-        as_timestamp(F.col("_child")).alias("instant"),
+    instant = zoned_time(F.col("text_value")).alias("instant")
+    nodes = describe(descend(roots(documents.select(*RUN, "doc_id", "doc")), keep_parents=True))
+    members = nodes.where(F.col("kind") != "null").select(
+        *RUN, "doc_id", (F.col("shape") == "").alias("is_document"), F.col("path").alias("member_name"), instant
     )
-    members = store(members, fresh_folder(documents.sparkSession, "timestamps"), "members")
-    positions = with_position(members.where("stands_for_document").select(*RUN, "doc_id"), RUN, ["doc_id"])
+    evidence = cut_lineage(members.where(F.col("is_document") | F.col("instant").isNotNull()).drop("instant"))
+    positions = with_position(evidence.where("is_document").select(*RUN, "doc_id"), RUN, ["doc_id"])
     flagged = (
-        members.where(F.col("instant").isNotNull())
+        evidence.where(~F.col("is_document"))
         .groupBy(*RUN, "member_name")
         .agg(F.min("doc_id").alias("doc_id"))
         .join(positions, [*RUN, "doc_id"])
         .join(limits.select("endpoint_id", "format_limit"), "endpoint_id", "left")
         .where(F.col("format_limit").isNull() | (F.col("position") < F.col("format_limit")))
     )
-    values = members.join(flagged, [*RUN, "member_name"], "semi")
+    flagged = store(flagged.select(*RUN, "member_name"), fresh_folder(documents.sparkSession, "timestamps"), "flagged")
+    values = members.where(~F.col("is_document")).join(flagged, [*RUN, "member_name"], "semi")
     converted = values.withColumn("instant", _checked(F.col("instant"), F.col("doc_id"), F.col("member_name"), strict))
     return converted.select("doc_id", "member_name", "instant", F.col("instant").isNull().alias("rejected"))
 

@@ -46,7 +46,9 @@ def response_times(responses: DataFrame, percentiles: Sequence[int] = (50, 95, 9
 def response_cost(responses: DataFrame) -> DataFrame:
     """Fit each endpoint's response time, by least squares, as ``base_ms`` plus ``ms_per_kb`` of body."""
     return (
-        responses.where(F.col("status").isin(OK, ACCEPTED) & F.col("body").isNotNull() & F.col("elapsed_ms").isNotNull())
+        responses.where(
+            F.col("status").isin(OK, ACCEPTED) & F.col("body").isNotNull() & F.col("elapsed_ms").isNotNull()
+        )
         .withColumn("kb", F.octet_length("body") / 1000)
         .groupBy("endpoint_id")
         .agg(

@@ -68,7 +68,9 @@ def _tables(
     cells = [members for members, data_type in leaves if _is_cell(shape, members, data_type, policy)]
     short_names = shape == "" and policy is not Policy.LOSSLESS
     names = _column_names([(members[-2:] if short_names else members) or (array_name,) for members in cells], keys)
-    values = {name: reduce(Column.getField, members, F.col("element")) for name, members in zip(names, cells, strict=True)}
+    values = {
+        name: reduce(Column.getField, members, F.col("element")) for name, members in zip(names, cells, strict=True)
+    }
     yield table, rows.select(*[column.alias(name) for name, column in [*keys.items(), *sorted(values.items())]])
 
     for members, data_type in leaves:
@@ -85,7 +87,9 @@ def _tables(
         yield from _tables(children, child, child_keys, child_shape, child_array, policy)
 
 
-def _leaves(data_type: DataType, max_depth: int | None = None, members: Members = ()) -> Iterator[tuple[Members, DataType]]:
+def _leaves(
+    data_type: DataType, max_depth: int | None = None, members: Members = ()
+) -> Iterator[tuple[Members, DataType]]:
     if isinstance(data_type, StructType) and len(members) != max_depth:
         for field in data_type:
             yield from _leaves(field.dataType, max_depth, (*members, field.name))

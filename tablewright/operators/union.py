@@ -29,7 +29,9 @@ def union_batches(batches: Sequence[DataFrame]) -> DataFrame:
 def align(batch: DataFrame, schema: T.StructType) -> DataFrame:
     """Give a batch exactly the columns of ``schema``, by name."""
     present = {field.name: field.dataType for field in batch.schema}
-    return batch.select(*[_convert(field.name, present.get(field.name), field.dataType).alias(field.name) for field in schema])
+    return batch.select(
+        *[_convert(field.name, present.get(field.name), field.dataType).alias(field.name) for field in schema]
+    )
 
 
 def widen(left: T.DataType, right: T.DataType) -> T.DataType:

@@ -68,7 +68,11 @@ def split_by_kind(rows: DataFrame, name: str) -> DataFrame:
     children = join_children(compute_once(found, "_plan", target), F.when(makes_rows, value), outer=True)
     follows_plan = child.isNotNull() & ~is_array(child) & (is_object(child) == (plan == "object_row"))
     routed = {"target": plan, "pos": F.coalesce("_pos", F.lit(-1)), "element": F.coalesce(child, value)}
-    return children.where(~makes_rows | follows_plan).withColumns(routed).drop("_member", "_plan", "_pos", "_name", "_child")
+    return (
+        children.where(~makes_rows | follows_plan)
+        .withColumns(routed)
+        .drop("_member", "_plan", "_pos", "_name", "_child")
+    )
 
 
 def _enter_members(rows: DataFrame, name_column: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions import variants
@@ -52,7 +52,11 @@ def check_documents(raw: DataFrame, schema: Sequence[Declared]) -> DataFrame:
         *raw.columns,
         F.array_join(bad, ",").alias("bad_members"),
         F.array_join(extra, ",").alias("extra_members"),
-        F.struct(*[F.col(column).alias(member.name) for column, member in zip(typed, schema, strict=True)]).alias("record"),
+        F.struct(
+            *[F.col(column).alias(member.name) for column, member in zip(typed, schema, strict=True)]
+        ).alias("record"),
+    )
+    verdict = (
+        F.when(F.col("bad_members").isNull(), "malformed").when(F.col("bad_members") != "", "invalid").otherwise("ok")
     )
-    verdict = F.when(F.col("bad_members").isNull(), "malformed").when(F.col("bad_members") != "", "invalid").otherwise("ok")
     return findings.withColumn("verdict", verdict)

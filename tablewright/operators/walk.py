@@ -118,12 +118,20 @@ def describe(nodes: DataFrame, facts: Mapping[str, str] | None = None) -> DataFr
 
 
 def walk_on(
-    nodes: DataFrame, *, kinds: Collection[str] = KINDS, facts: Mapping[str, str] | None = None, levels: int = COMPILED_LEVELS
+    nodes: DataFrame,
+    *,
+    kinds: Collection[str] = KINDS,
+    facts: Mapping[str, str] | None = None,
+    levels: int = COMPILED_LEVELS,
 ) -> DataFrame:
     """Finish a walk that was begun with :func:`roots` and :func:`descend`."""
     for _ in range(max(levels, 1)):
         nodes = descend(nodes, keep_parents=any(kind in kinds for kind in CONTAINER_KINDS))
-    deep = {name: f"concat({name}, _deep.{name})" for name in _STEPS} | {"kind": "_deep.kind"} | _facts_sql(facts, "_deep.")
+    deep = (
+        {name: f"concat({name}, _deep.{name})" for name in _STEPS}
+        | {"kind": "_deep.kind"}
+        | _facts_sql(facts, "_deep.")
+    )
     unfinished, wanted = f"open AND kind IN {sql_list(CONTAINER_KINDS)}", f"kind IN {sql_list(kinds)}"
     if kinds is KINDS:
         wanted = "true"
@@ -147,7 +155,9 @@ def route_as_path(route: Column) -> Column:
 
 
 def _facts_sql(facts: Mapping[str, str] | None, node: str) -> dict[str, str]:
-    return {name: sql.format(kind=f"{node}kind", value=f"{node}value") for name, sql in {**_FACTS, **(facts or {})}.items()}
+    return {
+        name: sql.format(kind=f"{node}kind", value=f"{node}value") for name, sql in {**_FACTS, **(facts or {})}.items()
+    }
 
 
 def _columns_but(frame: DataFrame, left_out: Collection[str]) -> list[str]:
@@ -181,5 +191,6 @@ def _depth_sql(value: str) -> str:
     """Return SQL for how deeply a container nests, counted over the brackets outside its strings."""
     brackets = rf"""regexp_replace(to_json({value}), r'"(?:[^"\\]++|\\.)*+"|[^"\[\]{{}}]++', '')"""
     return f"""aggregate(split({brackets}, ''), array(0, 0),
-        (at, bracket) -> if(bracket IN ('[', '{{'), array(at[0] + 1, greatest(at[0] + 1, at[1])), array(at[0] - 1, at[1])),
+        (at, bracket) -> if(bracket IN ('[', '{{'),
+            array(at[0] + 1, greatest(at[0] + 1, at[1])), array(at[0] - 1, at[1])),
         at -> at[1])"""

@@ -25,7 +25,9 @@ def upsert_runs(runs: DataFrame, raw: DataFrame, path: str) -> DataFrame:
         winner = F.max(F.struct(*RUN_ORDER, "doc_id", "body"))
         merged = rows.groupBy(*RECORD).agg(winner.alias("winner"), F.min("first_run").alias("first_run"))
         deleted = ~F.equal_null("winner.run_id", "newest_run_id")
-        return merged.join(newest, "endpoint_id", "left").select(*RECORD, "winner.*", "first_run", deleted.alias("deleted"))
+        return merged.join(newest, "endpoint_id", "left").select(
+            *RECORD, "winner.*", "first_run", deleted.alias("deleted")
+        )
 
     records = identified_records(raw.join(runs.where(F.col("status") == "completed"), RUN)).select(
         *RECORD, *RUN_ORDER, "doc_id", "body", F.struct(*RUN_ORDER).alias("first_run"), F.lit(False).alias("deleted")

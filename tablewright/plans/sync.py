@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-import logging
+from collections import ChainMap
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.frames import collect_metadata, is_among, local_frame, run_concurrently
+from tablewright.frames import collect_metadata, is_among, isolate_failures, run_concurrently
 from tablewright.functions.keys import document_key
 from tablewright.operators.documents import split_pages
 from tablewright.operators.split import Policy
@@ -29,7 +30,7 @@ from tablewright.sources.paging import (
     scan_until_empty,
 )
 from tablewright.sources.specs import PAGING_MODES, destination_kind, settings_verdict, source_name, start_requests
-from tablewright.workspace import cut_lineage, path_exists
+from tablewright.workspace import cut_lineage
 
 FAULTY_SETTINGS, LANDED, SCANS_FAILED = "faulty_settings", "landed", "scans_failed"
 
@@ -43,8 +44,6 @@ _PAGE_FOLDERS = (*RUN_FOLDERS, "endpoint_id")
 _LANDED_PAGE = """request_id bigint, page_no bigint, url string, status int, body string, verdict string,
     tenant string, schema_name string, endpoint_name string, run_id bigint, endpoint_id bigint"""
 
-logger = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Sources:
@@ -67,12 +66,17 @@ def sync_endpoints(
     """
     spark, audit = sources.specs.sparkSession, publisher.audit
     fetch_failures = fetch_and_land(sources, landing_root, audit, run_id)
-    targets = [target for target in targets_of(sources.specs, F.lit(run_id)) if target.endpoint_id not in fetch_failures]
+    targets = [
+        target for target in targets_of(sources.specs, F.lit(run_id)) if target.endpoint_id not in fetch_failures
+    ]
 
     pages = landed_pages(spark, landing_root, run_id)
     spoiled = cut_lineage(failed_scans(pages))
     reasons = collect_metadata(spoiled.groupBy("endpoint_id", "reason").count(), "kinds of failed scans")
-    audit.record(Event(endpoint_id, run_id, SCANS_FAILED, f"{scans} scan(s) gave nothing: {reason}") for endpoint_id, reason, scans in reasons)
+    audit.record(
+        Event(endpoint_id, run_id, SCANS_FAILED, f"{scans} scan(s) gave nothing: {reason}")
+        for endpoint_id, reason, scans in reasons
+    )
 
     whole = pages.where(F.col("page_no") != PROBE_PAGE).join(spoiled, ["endpoint_id", "request_id"], "anti")
     documents = split_pages(whole).withColumns(
@@ -90,8 +94,7 @@ def fetch_and_land(sources: Sources, landing_root: str, audit: AuditLog, run_id:
     """Land every page, rejected ones too, of the endpoints that have not landed in this run yet.
 
     Faulty settings are logged, and the endpoint is still tried if its requests can be built. The
-    endpoints of a paging mode share their jobs. If those fail, the group is halved until the endpoints
-    at fault stand alone; their errors are returned.
+    endpoints of a paging mode share their jobs. Return the error of each one that could not be fetched.
     """
     spark = sources.specs.sparkSession
     landed = [event.endpoint_id for event in audit.events_of([run_id]) if event.kind == LANDED]
@@ -99,22 +102,17 @@ def fetch_and_land(sources: Sources, landing_root: str, audit: AuditLog, run_id:
     endpoints = collect_metadata(specs.select("endpoint_id", "paging", settings_verdict()), "endpoints", MAX_ENDPOINTS)
     if not endpoints:
         return {}
-    client, failures = ApiClient.connect(specs, sources.transport), {}
-
-    def fetch(paging: str, endpoint_ids: list[int]) -> None:
-        try:
-            group = specs.where(is_among("endpoint_id", endpoint_ids))
-            land(_addressed(_fetch_pages(paging, group, sources, client), group, run_id), landing_root, _PAGE_FOLDERS)
-        except Exception as error:
-            logger.error("fetching endpoints %s failed: %s", endpoint_ids, error)
-            if half := len(endpoint_ids) // 2:
-                fetch(paging, endpoint_ids[:half])
-                fetch(paging, endpoint_ids[half:])
-            else:
-                failures[endpoint_ids[0]] = error
-
-    groups = {mode: [row.endpoint_id for row in endpoints if row.paging == mode] for mode in PAGING_MODES}
-    run_concurrently(spark, lambda mode: fetch(mode, groups[mode]), [mode for mode in groups if groups[mode]])
+    client = ApiClient.connect(specs, sources.transport)
+
+    def fetch(paging: str, endpoint_ids: Sequence[int]) -> None:
+        group = specs.where(is_among("endpoint_id", endpoint_ids))
+        land(_addressed(_fetch_pages(paging, group, sources, client), group, run_id), landing_root, _PAGE_FOLDERS)
+
+    def fetch_mode(paging: str) -> dict[int, Exception]:
+        return isolate_failures(partial(fetch, paging), [row.endpoint_id for row in endpoints if row.paging == paging])
+
+    modes = {row.paging for row in endpoints}.intersection(PAGING_MODES)
+    failures = dict(ChainMap(*run_concurrently(spark, fetch_mode, modes)))
 
     events = []
     for endpoint_id, _, verdict in endpoints:
@@ -130,9 +128,7 @@ def fetch_and_land(sources: Sources, landing_root: str, audit: AuditLog, run_id:
 
 def landed_pages(spark: SparkSession, landing_root: str, run_id: int) -> DataFrame:
     """Return the pages that a run has landed, each with its ``verdict``."""
-    if not path_exists(spark, landing_root):
-        return local_frame(spark, [], _LANDED_PAGE)
-    return read_landed(spark, landing_root, _LANDED_PAGE).where(F.col("run_id") == run_id)
+    return read_landed(spark, landing_root, _LANDED_PAGE, run_id)
 
 
 def failed_scans(pages: DataFrame) -> DataFrame:

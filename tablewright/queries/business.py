@@ -15,7 +15,7 @@ from tablewright.queries.inputs import COMPANIES, current_documents
 from tablewright.sources.tables import read_table
 from tablewright.workspace import cut_lineage
 
-# Half a cent: a stated total that is further than this from its lines is wrong, not rounded.
+# Half a cent: a stated total that is further than this from its lines is wrong.
 TOLERANCE = 0.005
 
 
@@ -49,7 +49,9 @@ def tax_by_rule_and_month(spark: SparkSession, data_dir: str) -> DataFrame:
         as_string(member("element", "currency")).alias("currency"),
     )
     amounts = lines.select(
-        F.col("gid").alias("line_gid"), F.col("parent_gid").alias("invoice_gid"), _line_amount(F.col("element")).alias("amount")
+        F.col("gid").alias("line_gid"),
+        F.col("parent_gid").alias("invoice_gid"),
+        _line_amount(F.col("element")).alias("amount"),
     )
     taxes = unnest(lines, "taxes").select(
         F.col("parent_gid").alias("line_gid"),
@@ -78,12 +80,16 @@ def reconcile_invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("amounts").cast("bigint").alias("line_count"),
         F.aggregate(F.array_compact("amounts"), F.lit(0.0), lambda total, amount: total + amount).alias("line_total"),
     )
-    return summed.where(F.col("stated_total").isNull() | (F.abs(F.col("stated_total") - F.col("line_total")) > TOLERANCE))
+    return summed.where(
+        F.col("stated_total").isNull() | (F.abs(F.col("stated_total") - F.col("line_total")) > TOLERANCE)
+    )
 
 
 def payroll_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the current earnings per department and kind, tying each answer to its worker's latest row."""
-    batches = in_runs(read_table(spark, data_dir, "pay_batches"), current_runs(read_table(spark, data_dir, "sync_runs")))
+    batches = in_runs(
+        read_table(spark, data_dir, "pay_batches"), current_runs(read_table(spark, data_dir, "sync_runs"))
+    )
     responses = unnest(typed_roots(batches, ["endpoint_id", "batch_id"]), "responses")
     statements = unnest(responses.withColumn("worker_key", F.col("element.worker_key")), "body", "statements")
     per_worker = (
@@ -91,7 +97,9 @@ def payroll_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("endpoint_id", "worker_key", F.col("element.kind").alias("kind"))
         .agg(F.count("*").alias("earnings"), F.sum("element.cents").alias("cents"))
     )
-    workers = read_table(spark, data_dir, "warehouse_workers").select("worker_key", "updated_at", "worker_gid", "department")
+    workers = read_table(spark, data_dir, "warehouse_workers").select(
+        "worker_key", "updated_at", "worker_gid", "department"
+    )
     return (
         per_worker.join(latest_by(workers, ["worker_key"], ["updated_at", "worker_gid"]), "worker_key", "left")
         .groupBy("endpoint_id", "department", "kind")
@@ -112,7 +120,9 @@ def _company_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
 
 
 def _per_parent(children: DataFrame, **measures: Column) -> DataFrame:
-    return children.groupBy(F.col("parent_gid").alias("gid")).agg(*[measure.alias(name) for name, measure in measures.items()])
+    return children.groupBy(F.col("parent_gid").alias("gid")).agg(
+        *[measure.alias(name) for name, measure in measures.items()]
+    )
 
 
 def _line_amount(line: Column) -> Column:

@@ -117,15 +117,20 @@ def gate_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_paging_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the total, page size and next link of every response, each at its endpoint's own path."""
     paths = read_table(spark, data_dir, "endpoint_specs").select("endpoint_id", "count_path", "limit_path", "next_path")
-    pages = with_json(read_for_parsing(spark, data_dir, "api_responses").join(paths, "endpoint_id", "left"), "body", "page")
-    return pages.select("response_id", *[paging_text(f"{name}_path").alias(f"{name}_text") for name in ("count", "limit", "next")])
+    pages = with_json(
+        read_for_parsing(spark, data_dir, "api_responses").join(paths, "endpoint_id", "left"), "body", "page"
+    )
+    return pages.select(
+        "response_id", *[paging_text(f"{name}_path").alias(f"{name}_text") for name in ("count", "limit", "next")]
+    )
 
 
 def pages_to_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the accepted responses into documents. Answers that carry a token are left out."""
     token_urls = read_table(spark, data_dir, "endpoint_specs").select(F.col("auth_url").alias("url"))
     pages = read_for_parsing(spark, data_dir, "api_responses").where(F.col("status").isin(OK, ACCEPTED))
-    return split_pages(pages.join(token_urls, "url", "anti")).select("response_id", "pos", "endpoint_id", *document_summary())
+    documents = split_pages(pages.join(token_urls, "url", "anti"), keep_text=True)
+    return documents.select("response_id", "pos", "endpoint_id", *document_summary(), "document")
 
 
 def _requests_and_client(spark: SparkSession, data_dir: str, paging: str) -> tuple[DataFrame, ApiClient]:

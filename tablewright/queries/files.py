@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.csv_text import text_as_boolean, text_as_double, text_as_long, text_as_string
-from tablewright.functions.variants import array_as_json, as_boolean, as_double, as_long, as_string
-from tablewright.operators.documents import document_summary, read_fields
+from tablewright.functions.variants import as_boolean, as_double, as_long, as_string, is_array, member
+from tablewright.operators.documents import document_summary, select_fields
 from tablewright.operators.extracts import check_links, inventory, table_tree
 from tablewright.plans.bundle import rebuild_bundles
 from tablewright.plans.load import landed_endpoints, load_newest_files
@@ -43,7 +43,6 @@ BILL_MEMBERS = {
     "due": as_string,
     "paid": as_boolean,
     "approved": as_string,
-    "entries": array_as_json,
 }
 BILL_COLUMNS = {
     "bills_gid": text_as_string,
@@ -67,7 +66,8 @@ def list_landed_documents(files: DataFrame) -> DataFrame:
     """List the documents in the response files of all runs, putting unreadable files in quarantine."""
     responses = response_files(files)
     store(unreadable_files(responses), fresh_folder(files.sparkSession, "quarantine"), "files")
-    return file_documents(responses).select("file_path", "pos", "was_encoded", *document_summary())
+    documents = file_documents(responses, keep_text=True)
+    return documents.select("file_path", "pos", "was_encoded", *document_summary(), "document")
 
 
 def load_landing_area(files: DataFrame) -> DataFrame:
@@ -83,13 +83,17 @@ def read_stored_bills(files: DataFrame) -> DataFrame:
     """Make one table of the bills in all stored envelopes, setting aside the JSON files that are none."""
     bills, others = read_envelopes(files)
     store(others.drop("content"), fresh_folder(files.sparkSession, "set-aside"), "files")
-    return bills.select("file_path", "pos", *read_fields("doc", BILL_MEMBERS))
+    entries = F.when(is_array(member("doc", "entries")), F.get_json_object("document", "$.entries"))
+    typed = select_fields(bills, ["file_path", "pos", entries.alias("entries")], "doc", BILL_MEMBERS)
+    return typed.select("file_path", "pos", *BILL_MEMBERS, "entries")
 
 
 def infer_csv_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer a type for every column of every readable CSV table."""
     columns = infer_column_types(accepted_tables(read_for_parsing(spark, data_dir, "extract_files")))
-    return columns.select("file_path", "column_pos", "table_name", "column_name", "data_type", "value_count", "null_count")
+    return columns.select(
+        "file_path", "column_pos", "table_name", "column_name", "data_type", "value_count", "null_count"
+    )
 
 
 def scan_csv_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +114,9 @@ def rebuild_stale_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the bundles that are missing or a day old; return the manifests' counts."""
     writer = BundleWriter.at(spark, fresh_folder(spark, "bundles"), REPORT_TIME)
     manifest = rebuild_bundles(read_for_parsing(spark, data_dir, "extract_files"), writer, REPORT_TIME)
-    return manifest.select(*TABLE_COLUMNS, "status", "row_count", F.array_size("columns").alias("column_count"), "value_count")
+    return manifest.select(
+        *TABLE_COLUMNS, "status", "row_count", F.array_size("columns").alias("column_count"), "value_count"
+    )
 
 
 def check_extract_links(spark: SparkSession, data_dir: str) -> DataFrame:

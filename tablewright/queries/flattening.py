@@ -17,7 +17,7 @@ from tablewright.functions.variants import (
     as_timestamp,
     scalar_columns,
 )
-from tablewright.operators.documents import read_fields
+from tablewright.operators.documents import select_fields
 from tablewright.operators.hierarchy import self_nested_rows, with_subtree_totals
 from tablewright.operators.split import root_cells, split_rows
 from tablewright.operators.timestamps import promote_columns, timestamp_columns
@@ -68,12 +68,8 @@ _KEYS = ("gid", "parent_gid")
 
 def flatten_company_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the typed root table of the companies, with key, lineage tag and timestamps."""
-    return all_documents(spark, data_dir, COMPANIES).select(
-        "doc_id",
-        F.col("root_gid").alias("companies_gid"),
-        F.col("source_name").alias("tableprefix"),
-        *read_fields("doc", COMPANY_FIELDS),
-    )
+    kept = ["doc_id", F.col("root_gid").alias("companies_gid"), F.col("source_name").alias("tableprefix")]
+    return select_fields(all_documents(spark, data_dir, COMPANIES), kept, "doc", COMPANY_FIELDS)
 
 
 def flatten_root_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,19 +86,19 @@ def assign_row_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unnest_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make a table of the companies' invoices, an array of objects at the root."""
-    return _invoices(spark, data_dir).select("doc_id", "invoice_pos", *_KEYS, *read_fields("element", INVOICE_FIELDS))
+    return select_fields(_invoices(spark, data_dir), ["doc_id", "invoice_pos", *_KEYS], "element", INVOICE_FIELDS)
 
 
 def unnest_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make a table of the invoices' lines, an array within an array's elements."""
     lines = unnest(_invoices(spark, data_dir), "lines", position="line_pos")
-    return lines.select("doc_id", "invoice_pos", "line_pos", *_KEYS, *read_fields("element", LINE_FIELDS))
+    return select_fields(lines, ["doc_id", "invoice_pos", "line_pos", *_KEYS], "element", LINE_FIELDS)
 
 
 def unnest_line_taxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make a table of the lines' taxes, the third level of arrays."""
     taxes = unnest(unnest(_invoices(spark, data_dir), "lines", position="line_pos"), "taxes", position="tax_pos")
-    return taxes.select("doc_id", "invoice_pos", "line_pos", "tax_pos", *_KEYS, *read_fields("element", TAX_FIELDS))
+    return select_fields(taxes, ["doc_id", "invoice_pos", "line_pos", "tax_pos", *_KEYS], "element", TAX_FIELDS)
 
 
 def unnest_root_scalar_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +117,7 @@ def split_mixed_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route each contact's ``phone``, which may be a scalar, an object or an array, to where it belongs."""
     fields = {"phone_kind": ("kind", as_string), "phone_number": ("number", as_string)}
     phones = split_by_kind(_roots(spark, data_dir, CONTACTS), "phone")
-    return phones.select("doc_id", "pos", "target", *scalar_columns(F.col("element")), *read_fields("element", fields))
+    return select_fields(phones, ["doc_id", "pos", "target", *scalar_columns(F.col("element"))], "element", fields)
 
 
 def unnest_pay_statements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,14 +168,15 @@ def union_drifted_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     union of them would take one scan per run.
     """
     widened = {"id": as_string, "amount": as_double, "ref": as_identifier, "teller": as_long, "channel": as_string}
-    return all_documents(spark, data_dir, TRANSACTIONS).select("doc_id", "run_id", *read_fields("doc", widened))
+    return select_fields(all_documents(spark, data_dir, TRANSACTIONS), ["doc_id", "run_id"], "doc", widened)
 
 
 def roll_up_report_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the reports' self-nesting sections, with the size and the cents of each subtree."""
     nodes = self_nested_rows(all_documents(spark, data_dir, REPORTS).select("doc_id", "doc"), "sections")
-    fields = read_fields("element", {"name": as_string, "cents": as_long})
-    totals = with_subtree_totals(nodes.select("doc_id", "node_path", "parent_path", "depth", *fields), ["doc_id"], "cents")
+    place = ["doc_id", "node_path", "parent_path", "depth"]
+    sections = select_fields(nodes, place, "element", {"name": as_string, "cents": as_long})
+    totals = with_subtree_totals(sections, ["doc_id"], "cents")
     return totals.withColumnsRenamed({"node_path": "section_path", "subtree_total": "subtree_cents"})
 
 
@@ -193,5 +190,7 @@ def _invoices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _statements(spark: SparkSession, data_dir: str) -> DataFrame:
     batches = typed_roots(read_table(spark, data_dir, "pay_batches"), ["batch_id"])
-    responses = unnest(batches, "responses", position="response_pos").withColumn("worker_key", F.col("element.worker_key"))
+    responses = unnest(batches, "responses", position="response_pos").withColumn(
+        "worker_key", F.col("element.worker_key")
+    )
     return unnest(responses, "body", "statements", position="statement_pos")

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.frames import collect_metadata, local_frame, union_all
-from tablewright.functions.variants import as_boolean, as_double, as_identifier, as_long, as_string, member
-from tablewright.operators.documents import parse_documents, read_fields, record_id
+from tablewright.functions.variants import as_boolean, as_double, as_identifier, as_long, as_string
+from tablewright.operators.documents import parse_documents, record_id, select_fields
 from tablewright.operators.snapshots import RUN, completed_runs, current_runs
 from tablewright.operators.split import Policy
 from tablewright.operators.typed import booleans_to_text
@@ -34,7 +34,14 @@ from tablewright.workspace import child_path, fresh_folder, staging_folder, stor
 
 PREVIEW_ROWS = 10
 
-CONTACT_FIELDS = {"id": as_long, "name": as_string, "mail": as_string, "email": as_string, "opt_in": as_boolean, "score": as_identifier}
+CONTACT_FIELDS = {
+    "id": as_long,
+    "name": as_string,
+    "mail": as_string,
+    "email": as_string,
+    "opt_in": as_boolean,
+    "score": as_identifier,
+}
 TRANSACTION_FIELDS = {
     "id": as_string,
     "amount": as_double,
@@ -50,7 +57,11 @@ EXPORTED_COMPANY_FIELDS = ("id", "name", "code", "industry", "active", "employee
 def land_raw_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all raw bodies in one folder per tenant, schema, endpoint and run; sum up each folder."""
     owners = read_table(spark, data_dir, "endpoint_specs").select("endpoint_id", "tenant", "schema_name")
-    rows = read_table(spark, data_dir, "raw_documents").join(owners, "endpoint_id", "left").fillna("unknown", ["tenant", "schema_name"])
+    rows = (
+        read_table(spark, data_dir, "raw_documents")
+        .join(owners, "endpoint_id", "left")
+        .fillna("unknown", ["tenant", "schema_name"])
+    )
     root = fresh_folder(spark, "landing")
     land(rows, root)
     return (
@@ -67,12 +78,18 @@ def land_raw_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_chunked_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage each endpoint's documents as JSON files of at most its ``record_limit`` rows; count rows and files."""
-    limits = read_table(spark, data_dir, "endpoint_specs").where(F.col("record_limit") > 0).select("endpoint_id", "record_limit")
+    limits = (
+        read_table(spark, data_dir, "endpoint_specs")
+        .where(F.col("record_limit") > 0)
+        .select("endpoint_id", "record_limit")
+    )
     root = fresh_folder(spark, "chunks")
     write_chunks(parse_documents(raw_bodies(spark, data_dir).join(limits, "endpoint_id")), root)
 
     stored = read_chunks(spark, root)
-    documents = stored.groupBy("endpoint_id").agg(F.count("*").alias("row_count"), F.count_distinct("doc_id").alias("distinct_docs"))
+    documents = stored.groupBy("endpoint_id").agg(
+        F.count("*").alias("row_count"), F.count_distinct("doc_id").alias("distinct_docs")
+    )
     files = stored.groupBy("endpoint_id", "file").count()
     sizes = files.groupBy("endpoint_id").agg(F.count("*").alias("file_count"), F.max("count").alias("largest_file"))
     return limits.join(documents, "endpoint_id").join(sizes, "endpoint_id")
@@ -86,7 +103,8 @@ def replace_warehouse_table(spark: SparkSession, data_dir: str) -> DataFrame:
     publisher = scratch_publisher(spark, fresh_folder(spark, "replace"))
     runs = completed_runs(read_table(spark, data_dir, "sync_runs"))
     documents = parse_documents(raw_bodies(spark, data_dir, CONTACTS).join(runs, RUN))
-    rows = documents.select("doc_id", *RUN, *read_fields("doc", CONTACT_FIELDS), "run_no", as_string(member("doc", "score")).alias("score_text"))
+    score_text = {"score_text": ("score", as_string)}
+    rows = select_fields(documents, ["doc_id", *RUN, "run_no"], "doc", CONTACT_FIELDS | score_text)
 
     with staging_folder(spark) as folder:
         staged = store(rows, folder, "contacts", partition_by=RUN)
@@ -109,7 +127,8 @@ def replace_warehouse_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_root_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the table of current bank transactions batch by batch, with booleans as text, and return it."""
     folder = fresh_folder(spark, "batches")
-    rows = current_documents(spark, data_dir, TRANSACTIONS).select("doc_id", "endpoint_id", *read_fields("doc", TRANSACTION_FIELDS))
+    documents = current_documents(spark, data_dir, TRANSACTIONS)
+    rows = select_fields(documents, ["doc_id", "endpoint_id"], "doc", TRANSACTION_FIELDS)
     audit = AuditLog(spark, child_path(folder, "audit"))
     return refresh_in_batches([booleans_to_text(rows)], "doc_id", folder, "TRANSACTIONS", audit, job_id=0)
 
@@ -117,8 +136,9 @@ def append_root_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each endpoint's current companies as a CSV table, and return the tables read back."""
     publisher = scratch_publisher(spark, fresh_folder(spark, "export"))
-    fields = read_fields("doc", {name: COMPANY_FIELDS[name] for name in EXPORTED_COMPANY_FIELDS})
-    rows = booleans_to_text(current_documents(spark, data_dir, COMPANIES).select("doc_id", *RUN, *fields))
+    fields = {name: COMPANY_FIELDS[name] for name in EXPORTED_COMPANY_FIELDS}
+    documents = current_documents(spark, data_dir, COMPANIES)
+    rows = booleans_to_text(select_fields(documents, ["doc_id", *RUN], "doc", fields))
     blank = rows.drop("run_id").limit(0)
 
     with staging_folder(spark) as folder:
@@ -141,11 +161,15 @@ def preview_loaded_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = current_runs(read_table(spark, data_dir, "sync_runs")).select(*RUN)
     targets = [snapshot_target(*run) for run in collect_metadata(runs, "endpoints", MAX_ENDPOINTS)]
     documents = current_documents(spark, data_dir).withColumn("record_id", record_id())
-    publication = publisher.publish_documents(documents, targets, Policy.ROOT_ONLY, ["endpoint_id", "doc_id", "record_id"])
+    publication = publisher.publish_documents(
+        documents, targets, Policy.ROOT_ONLY, ["endpoint_id", "doc_id", "record_id"]
+    )
 
     blank = local_frame(spark, [], "endpoint_id bigint, doc_id bigint, record_id string")
     kept = [F.col(name.upper()).alias(name) for name in blank.columns]
-    stored = union_all([blank, *[publisher.read(table).select(*kept) for table in publication.raise_for_failures().tables]])
+    stored = union_all(
+        [blank, *[publisher.read(table).select(*kept) for table in publication.raise_for_failures().tables]]
+    )
     numbered = stored.withColumn("row_no", F.row_number().over(Window.partitionBy("endpoint_id").orderBy("doc_id")))
     sizes = stored.groupBy("endpoint_id").agg(F.count("*").alias("table_rows"))
     preview = numbered.where(F.col("row_no") <= PREVIEW_ROWS).join(sizes, "endpoint_id")

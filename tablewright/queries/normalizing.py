@@ -85,7 +85,9 @@ def report_dropped_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map each root field to a column name that overwrites neither another field nor a key."""
     names = root_column_names(all_documents(spark, data_dir))
-    return names.select(F.col("source_name").alias("endpoint_name"), "pointer", "table_name", "base_name", "column_name")
+    return names.select(
+        F.col("source_name").alias("endpoint_name"), "pointer", "table_name", "base_name", "column_name"
+    )
 
 
 def _by_endpoint_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +98,9 @@ def _by_endpoint_name(spark: SparkSession, data_dir: str) -> DataFrame:
 def _publish_history(spark: SparkSession, data_dir: str, policy: Policy) -> DataFrame:
     """Write one set of tables per endpoint name, over all runs, and return the profile of their cells."""
     names = read_table(spark, data_dir, "raw_documents").select(F.xxhash64("endpoint_name")).distinct()
-    targets = [snapshot_target(source_id, run_id=0) for (source_id,) in collect_metadata(names, "endpoints", MAX_ENDPOINTS)]
+    targets = [
+        snapshot_target(source_id, run_id=0) for (source_id,) in collect_metadata(names, "endpoints", MAX_ENDPOINTS)
+    ]
     documents = _by_endpoint_name(spark, data_dir).withColumn("endpoint_id", F.col("source_id"))
     publication = scratch_publisher(spark, fresh_folder(spark, "history")).publish_documents(documents, targets, policy)
-    return publication.raise_for_failures().profile.where("is_cell")
+    return union_all(publication.raise_for_failures().profiles).where("is_cell")

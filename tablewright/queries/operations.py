@@ -33,7 +33,9 @@ def find_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show when each table was last written, with how many rows, and whether that is a day ago or more."""
     tenants = read_table(spark, data_dir, "endpoint_specs").select("endpoint_id", "tenant")
-    tables = job_logs.freshness(read_table(spark, data_dir, "endpoint_logs"), REPORT_TIME).join(tenants, "endpoint_id", "left")
+    tables = job_logs.freshness(read_table(spark, data_dir, "endpoint_logs"), REPORT_TIME).join(
+        tenants, "endpoint_id", "left"
+    )
     return tables.select("endpoint_id", "table_name", "tenant", "load_count", "written_at", "records", "stale")
 
 

@@ -15,7 +15,9 @@ from tablewright.workspace import fresh_folder, store
 
 def upsert_latest_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all completed runs into a stored table of latest records, marking those that disappeared."""
-    table = upsert_runs(read_table(spark, data_dir, "sync_runs"), raw_bodies(spark, data_dir), fresh_folder(spark, "latest"))
+    table = upsert_runs(
+        read_table(spark, data_dir, "sync_runs"), raw_bodies(spark, data_dir), fresh_folder(spark, "latest")
+    )
     return table.select(*RECORD, "doc_id", "run_id", F.col("first_run.run_id").alias("first_run_id"), "deleted", "body")
 
 

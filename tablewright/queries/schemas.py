@@ -80,6 +80,9 @@ def validate_declared_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     findings, is_ok = ["doc_id", "verdict", "bad_members", "extra_members"], F.col("verdict") == "ok"
     checked = check_documents(raw_bodies(spark, data_dir, TRANSACTIONS), TRANSACTION_SCHEMA)
     checked = cut_lineage(checked.select(*findings, "record", F.when(~is_ok, F.col("body")).alias("body")))
-    outputs = {"transactions": checked.where(is_ok).select("doc_id", "record.*"), "quarantine": checked.where(~is_ok).drop("record")}
+    outputs = {
+        "transactions": checked.where(is_ok).select("doc_id", "record.*"),
+        "quarantine": checked.where(~is_ok).drop("record"),
+    }
     run_concurrently(spark, lambda name: store(outputs[name], folder, name), outputs)
     return checked.select(*findings)

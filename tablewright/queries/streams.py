@@ -19,13 +19,17 @@ from tablewright.workspace import fresh_folder
 def stream_snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each endpoint's newest snapshot as run markers arrive; list the tables that are published in the end."""
     folder = fresh_folder(spark, "refresh")
-    job = SnapshotRefresh(spark, folder, partial(raw_bodies, data_dir=data_dir), scratch_publisher(spark, folder), snapshot_target)
+    job = SnapshotRefresh(
+        spark, folder, partial(raw_bodies, data_dir=data_dir), scratch_publisher(spark, folder), snapshot_target
+    )
     return job.catch_up(stream_table(spark, data_dir, "sync_runs"))
 
 
 def stream_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the documents of arriving files exactly once; count files and documents per run."""
-    return LandedDocuments(spark, fresh_folder(spark, "landed")).catch_up(stream_table(spark, data_dir, "landing_files"))
+    return LandedDocuments(spark, fresh_folder(spark, "landed")).catch_up(
+        stream_table(spark, data_dir, "landing_files")
+    )
 
 
 def stream_split_pay_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +39,9 @@ def stream_split_pay_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_upsert_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each record's latest document current without waiting for its run to finish."""
-    job = LatestDocuments(spark, fresh_folder(spark, "latest"), partial(read_table, data_dir=data_dir, name="sync_runs"))
+    job = LatestDocuments(
+        spark, fresh_folder(spark, "latest"), partial(read_table, data_dir=data_dir, name="sync_runs")
+    )
     return job.catch_up(stream_table(spark, data_dir, "raw_documents"))
 
 

@@ -15,7 +15,9 @@ from tablewright.workspace import path_exists
 
 WRITTEN, RETIRED, NO_DATA, FAILED, COMPLETED = "written", "retired", "no_data", "failed", "completed"
 
-_EVENT_SCHEMA = "endpoint_id bigint, job_id bigint, kind string, message string, table_name string, records bigint, location string"
+_EVENT_SCHEMA = (
+    "endpoint_id bigint, job_id bigint, kind string, message string, table_name string, records bigint, location string"
+)
 _LOG_SCHEMA = f"log_id bigint, {_EVENT_SCHEMA}, logged_at timestamp, received_at timestamp"
 
 

@@ -55,7 +55,9 @@ def refresh_in_batches(
 
     with staging_folder(spark) as folder:
         numbered = with_position(store(rows, folder, "rows"), ["endpoint_id"], [key], "batch_no")
-        batches = store(numbered.withColumn("batch_no", F.expr(f"batch_no DIV {batch_rows}")), folder, "batches", _BATCH)
+        batches = store(
+            numbered.withColumn("batch_no", F.expr(f"batch_no DIV {batch_rows}")), folder, "batches", _BATCH
+        )
 
         emptied = Event(ALL_ENDPOINTS, job_id, EMPTIED, f"{table} emptied", table, location=path)
         if emptied not in logged:

@@ -182,7 +182,9 @@ class JdbcWarehouse:
         java, schema = self.spark._jvm.java, target.schema.upper()
         properties = java.util.Properties()
         properties.putAll(dict(self.options))
-        with _CREATING_SCHEMA, closing(java.sql.DriverManager.getConnection(self._url(target), properties)) as connection:
+        with _CREATING_SCHEMA, closing(
+            java.sql.DriverManager.getConnection(self._url(target), properties)
+        ) as connection:
             if not connection.getMetaData().getSchemas(None, schema).next():
                 connection.createStatement().execute(f"CREATE SCHEMA {_quoted(schema)}")
 

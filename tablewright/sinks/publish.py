@@ -8,15 +8,16 @@ from collections import defaultdict
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.frames import is_among, local_frame, run_concurrently, union_all
+from tablewright.frames import is_among, isolate_failures, local_frame, run_concurrently, union_all
 from tablewright.functions.names import sql_string
 from tablewright.operators.normalize import stage_tables
 from tablewright.operators.split import Policy
-from tablewright.sinks.audit import COMPLETED, FAILED, NO_DATA, RETIRED, WRITTEN, AuditLog, Event, failure_event
+from tablewright.sinks.audit import COMPLETED, NO_DATA, RETIRED, WRITTEN, AuditLog, Event, failure_event
 from tablewright.sinks.destinations import CatalogWarehouse, CsvExtracts, Destination, Target
 from tablewright.workspace import child_path, staging_folder
 
@@ -58,7 +59,8 @@ class Publication:
 
     tables: list[PublishedTable] = field(default_factory=list)
     failures: dict[int, Exception] = field(default_factory=dict)
-    profile: DataFrame | None = None
+    profiles: list[DataFrame] = field(default_factory=list)
+    """What the documents that this attempt split were found to hold."""
 
     def raise_for_failures(self) -> Publication:
         if self.failures:
@@ -87,29 +89,41 @@ class Publisher:
         return cls(destinations, AuditLog(spark, child_path(folder, "audit")))
 
     def publish_documents(
-        self, documents: DataFrame, targets: Sequence[Target], policy: Policy = Policy.DEFAULT, root_columns: Sequence[str] = ()
+        self,
+        documents: DataFrame,
+        targets: Sequence[Target],
+        policy: Policy = Policy.DEFAULT,
+        root_columns: Sequence[str] = (),
     ) -> Publication:
         """Split documents with ``endpoint_id``, ``source_name``, ``root_gid`` and ``doc``, and publish their tables."""
         finished = self._finished(targets)
-        pending = [target for target in targets if target not in finished]
-        sources = documents.where(is_among("endpoint_id", [target.endpoint_id for target in pending]))
-        with staging_folder(self.audit.spark) as folder:
-            try:
-                staged = stage_tables(sources.withColumn("source_id", F.col("endpoint_id")), folder, policy, root_columns=root_columns)
-            except Exception as error:
-                self.audit.record(failure_event(target.endpoint_id, target.run_id, "splitting", error) for target in pending)
-                raise
-            tables = defaultdict(list)
-            for layout in staged.layouts:
-                tables[layout.source_id].append(NewTable(layout.name, layout.row_count, partial(staged.read, layout)))
-            publication = self._publish({target: tables[target.endpoint_id] for target in pending}, finished)
-        publication.profile = staged.profile
+        publication = Publication(tables=list(chain(*finished.values())))
+
+        def split_and_publish(group: Sequence[Target]) -> None:
+            chosen = documents.where(is_among("endpoint_id", [target.endpoint_id for target in group]))
+            sources = chosen.withColumn("source_id", F.col("endpoint_id"))
+            with staging_folder(self.audit.spark) as folder:
+                staged = stage_tables(sources, folder, policy, root_columns=root_columns)
+                tables = defaultdict(list)
+                for layout in staged.layouts:
+                    table = NewTable(layout.name, layout.row_count, partial(staged.read, layout))
+                    tables[layout.source_id].append(table)
+                self._publish({target: tables[target.endpoint_id] for target in group}, publication)
+            publication.profiles.append(staged.profile)
+
+        failures = isolate_failures(split_and_publish, [target for target in targets if target not in finished])
+        self.audit.record(
+            failure_event(target.endpoint_id, target.run_id, "splitting", error) for target, error in failures.items()
+        )
+        publication.failures |= {target.endpoint_id: error for target, error in failures.items()}
         return publication
 
     def publish_tables(self, loads: Loads) -> Publication:
         """Make each target's tables exactly the given ones."""
         finished = self._finished(loads)
-        return self._publish({target: loads[target] for target in loads if target not in finished}, finished)
+        publication = Publication(tables=list(chain(*finished.values())))
+        self._publish({target: loads[target] for target in loads if target not in finished}, publication)
+        return publication
 
     def read(self, table: PublishedTable) -> DataFrame:
         return self.destinations[table.target.destination].read(table.target, table.stored_as)
@@ -125,19 +139,20 @@ class Publisher:
         rows = union_all([nothing, *run_concurrently(self.audit.spark, labels, tables)])
         return rows.groupBy("endpoint_id", "table_name").agg(F.count("*").alias("row_count"))
 
-    def _publish(self, loads: Loads, finished: Mapping[Target, list[PublishedTable]]) -> Publication:
+    def _publish(self, loads: Loads, publication: Publication) -> None:
         """Step by step: prepare all tables, complete those of the endpoints without a failure, and log."""
-        publication = Publication(tables=[table for tables in finished.values() for table in tables])
-        owners = self.audit.table_owners()
-        for targets in _in_steps(loads):
-            jobs = [_Replacement(self.destinations[target.destination], target, loads[target], owners) for target in targets]
+        owners, done = self.audit.table_owners(), []
+        for step in _in_steps(loads):
+            jobs = [
+                _Replacement(self.destinations[target.destination], target, loads[target], owners) for target in step
+            ]
             for phase in (_Replacement.preparations, _Replacement.completions, _Replacement.retirements):
                 actions = [partial(job.attempt, action) for job in jobs for action in phase(job)]
                 run_concurrently(self.audit.spark, operator.call, actions)
             self.audit.record(event for job in jobs for event in job.events())
-            publication.tables += [table for job in jobs if job.error is None for table in job.tables]
-            publication.failures |= {job.target.endpoint_id: job.error for job in jobs if job.error is not None}
-        return publication
+            done += jobs
+        publication.tables += [table for job in done if job.error is None for table in job.tables]
+        publication.failures |= {job.target.endpoint_id: job.error for job in done if job.error is not None}
 
     def _finished(self, targets: Collection[Target]) -> dict[Target, list[PublishedTable]]:
         """Return the targets whose run the log shows as finished, with the tables that it wrote."""
@@ -148,7 +163,11 @@ class Publisher:
         for target in targets:
             events = logged[target.endpoint_id, target.run_id]
             if any(event.kind in (COMPLETED, NO_DATA) for event in events):
-                finished[target] = [published_table(target, event.table_name, event.records) for event in events if event.kind == WRITTEN]
+                finished[target] = [
+                    published_table(target, event.table_name, event.records)
+                    for event in events
+                    if event.kind == WRITTEN
+                ]
         return finished
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewright.workspace import child_path
+from tablewright.frames import local_frame
+from tablewright.workspace import any_path_matches, child_path
 
 NAME_FOLDERS = ("tenant", "schema_name", "endpoint_name")
 RUN_FOLDERS = (*NAME_FOLDERS, "run_id")
@@ -22,13 +23,19 @@ def land(rows: DataFrame, root: str, folders: Sequence[str] = RUN_FOLDERS) -> No
     rows.write.partitionBy(*folders).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(root)
 
 
-def read_landed(spark: SparkSession, root: str, schema: StructType | str) -> DataFrame:
-    """Read landed rows. The schema keeps names such as ``007`` as text; an empty name is restored."""
-    return spark.read.schema(schema).parquet(root).fillna("", list(NAME_FOLDERS))
+def read_landed(spark: SparkSession, root: str, schema: StructType | str, run_id: int | None = None) -> DataFrame:
+    """Read all landed rows, or one run's without listing the files of the others.
+
+    The schema keeps names such as ``007`` as text, and an empty name is restored.
+    """
+    folders = root if run_id is None else "/".join([root, *[f"{name}=*" for name in NAME_FOLDERS], f"run_id={run_id}"])
+    if not any_path_matches(spark, folders):
+        return local_frame(spark, [], schema)
+    return spark.read.schema(schema).option("basePath", root).parquet(folders).fillna("", list(NAME_FOLDERS))
 
 
 def write_chunks(documents: DataFrame, root: str, limit: str = "record_limit") -> None:
-    """Replace the chunks under ``root`` by JSON Lines files of ``doc_id`` and ``document``.
+    """Replace the chunks under ``root`` by JSON Lines files of ``doc_id`` and the unchanged ``body``.
 
     A file holds rows of one ``endpoint_id``, at most as many as its ``limit`` column says. Spark's
     ``maxRecordsPerFile`` is one number per write, so each task cuts its own rows into chunks instead,
@@ -36,7 +43,7 @@ def write_chunks(documents: DataFrame, root: str, limit: str = "record_limit") -
     """
     chunk = F.expr(f"(monotonically_increasing_id() % {_ROWS_PER_TASK}) DIV {limit}")
     (
-        documents.select("endpoint_id", "doc_id", limit, F.col("doc").alias("document"))
+        documents.select("endpoint_id", "doc_id", limit, "body")
         .sortWithinPartitions("endpoint_id")
         .withColumn("chunk", chunk)
         .drop(limit)
@@ -49,5 +56,6 @@ def write_chunks(documents: DataFrame, root: str, limit: str = "record_limit") -
 
 def read_chunks(spark: SparkSession, root: str) -> DataFrame:
     """Read chunks back, with the ``file`` that each row is in."""
-    chunks = spark.read.schema("doc_id bigint, document variant, endpoint_id bigint, chunk bigint").json(child_path(root, "chunks"))
-    return chunks.select("endpoint_id", "doc_id", "document", F.col("_metadata.file_path").alias("file"))
+    reader = spark.read.schema("doc_id bigint, body string, endpoint_id bigint, chunk bigint")
+    file = F.col("_metadata.file_path").alias("file")
+    return reader.json(child_path(root, "chunks")).select("endpoint_id", "doc_id", "body", file)

@@ -108,7 +108,9 @@ def infer_column_types(tables: DataFrame) -> DataFrame:
             *[F.count(read(field)).alias(name) for name, read in readers.items()],
         )
     )
-    columns = tables.select("file_path", *TABLE_COLUMNS, F.posexplode("header").alias("column_pos", "column_name")).distinct()
+    columns = tables.select(
+        "file_path", *TABLE_COLUMNS, F.posexplode("header").alias("column_pos", "column_name")
+    ).distinct()
     data_type = F.coalesce(*[F.when((values > 0) & (F.col(name) == values), name) for name in readers], F.lit("string"))
     return columns.join(counts, ["file_path", "column_pos"], "left").select(
         *columns.columns,

@@ -23,7 +23,9 @@ KeySource = Callable[[DataFrame], DataFrame]
 def keyed_endpoints(specs: DataFrame) -> DataFrame:
     """Return the keyed endpoints with their ``url``, ``key_table``, ``key_column`` and ``payload_key``."""
     entries = {"key_table": TABLE_ENTRY, "key_column": COLUMN_ENTRY, "payload_key": NAME_ENTRY}
-    folded = specs.where(F.col("paging") == "keyed").withColumns({name: fold_pairs(F.col(name)) for name in ("params", "payload")})
+    folded = specs.where(F.col("paging") == "keyed").withColumns(
+        {name: fold_pairs(F.col(name)) for name in ("params", "payload")}
+    )
     return folded.select(
         "endpoint_id",
         "tenant",
@@ -60,7 +62,9 @@ def pack_keys(endpoints: DataFrame, keys: DataFrame, keys_per_request: int = KEY
     name = F.coalesce("payload_key", "key_column", F.lit("id"))
     entries = F.flatten(F.transform("keys", lambda entry: F.array_repeat(F.create_map(name, entry.key), entry.share)))
     payload = F.to_json(F.struct(entries.alias("requests")))
-    return batches.join(endpoints, "endpoint_id").select("endpoint_id", "request_id", "url", payload.alias("payload_json"))
+    return batches.join(endpoints, "endpoint_id").select(
+        "endpoint_id", "request_id", "url", payload.alias("payload_json")
+    )
 
 
 def unpack_keys(requests: DataFrame) -> DataFrame:
@@ -68,7 +72,9 @@ def unpack_keys(requests: DataFrame) -> DataFrame:
     entries = F.from_json("payload_json", "requests array<map<string, string>>").getField("requests")
     return (
         requests.withColumn("_entries", entries)
-        .select(*requests.columns, F.size("_entries").alias("key_count"), F.posexplode("_entries").alias("slot", "_entry"))
+        .select(
+            *requests.columns, F.size("_entries").alias("key_count"), F.posexplode("_entries").alias("slot", "_entry")
+        )
         .select(*requests.columns, "key_count", "slot", F.explode("_entry").alias("payload_key", "key"))
     )
 

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import json
 import time
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import cache, partial
-from itertools import islice
+from functools import partial
+from itertools import batched
 from urllib.parse import urljoin, urlsplit
 
 import pyarrow as pa
@@ -34,6 +35,7 @@ _METHOD_KEEPING_REDIRECTS = (307, 308)
 
 Answer = tuple[int | None, str | None]
 Fetch = Callable[[str], Answer]
+Pager = Callable[[dict, Fetch], Iterator[dict]]
 
 
 @dataclass(frozen=True)
@@ -63,7 +65,7 @@ class LiveApi:
     def follow(self, requests: DataFrame, calls: Calls) -> DataFrame:
         """Walk each chain inside one task, as a link is only known once its page has come."""
         first_pages = requests.withColumns({"page_no": F.lit(0).cast("bigint"), "is_last": F.lit(False)})
-        return self._run(first_pages, calls, _linked_pages)
+        return self._run(first_pages, calls, partial(_linked_pages, max_pages=self.max_pages))
 
     def fetch(self, session: http.Session, call: Call, payload: str | None, url: str) -> Answer:
         """Return the status and text of the last try, or nulls if it got no answer."""
@@ -71,10 +73,13 @@ class LiveApi:
             response = self._try_once(session, call, payload, url)
             if attempt == self.retries or not _may_pass(response):
                 break
-            asked = "" if response is None else response.headers.get("Retry-After", "")
-            time.sleep(min(int(asked) if asked.isdecimal() else self.backoff_seconds * 2**attempt, self.max_pause_seconds))
+            time.sleep(self._pause(response, attempt))
         return (None, None) if response is None else (response.status_code, _text(response))
 
+    def _pause(self, response: http.Response | None, attempt: int) -> float:
+        asked = "" if response is None else response.headers.get("Retry-After", "")
+        return min(int(asked) if asked.isdecimal() else self.backoff_seconds * 2**attempt, self.max_pause_seconds)
+
     def _try_once(self, session: http.Session, call: Call, payload: str | None, url: str) -> http.Response | None:
         """Send a request, following redirects by hand so that each host gets only the headers meant for it."""
         method = call.method
@@ -94,28 +99,27 @@ class LiveApi:
             return None
         return response
 
-    def _run(self, requests: DataFrame, calls: Calls, pages_of: Callable[[dict, Fetch], Iterator[dict]]) -> DataFrame:
+    def _run(self, requests: DataFrame, calls: Calls, pages_of: Pager) -> DataFrame:
         schema = requests.selectExpr("*", "CAST(NULL AS int) AS status", "CAST(NULL AS string) AS body").schema
         arrow_schema = to_arrow_schema(schema)
 
         def fetch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            with ExitStack() as open_sessions:
-                session_of = cache(lambda endpoint_id: open_sessions.enter_context(self.open_session()))
-
-                def pages() -> Iterator[dict]:
-                    for batch in batches:
-                        for request in batch.to_pylist():
-                            endpoint_id = request["endpoint_id"]
-                            fetch = partial(self.fetch, session_of(endpoint_id), calls[endpoint_id], request["payload_json"])
-                            yield from pages_of(request, fetch)
-
-                fetched = pages()
-                while chunk := list(islice(fetched, _PAGES_PER_BATCH)):
-                    yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
+            rows = (row for batch in batches for row in batch.to_pylist())
+            for pages in batched(self._fetch_all(rows, calls, pages_of), _PAGES_PER_BATCH):
+                yield pa.RecordBatch.from_pylist(pages, arrow_schema)
 
         send_code_with_tasks()
         return requests.repartition(self.max_concurrency).mapInArrow(fetch_partition, schema)
 
+    def _fetch_all(self, requests: Iterator[dict], calls: Calls, pages_of: Pager) -> Iterator[dict]:
+        """Give each endpoint its own session, so that connections are reused but cookies are not shared."""
+        with ExitStack() as open_sessions:
+            sessions = defaultdict(lambda: open_sessions.enter_context(self.open_session()))
+            for request in requests:
+                endpoint_id = request["endpoint_id"]
+                fetch = partial(self.fetch, sessions[endpoint_id], calls[endpoint_id], request["payload_json"])
+                yield from pages_of(request, fetch)
+
 
 def headers_for(call: Call, url: str) -> dict[str, str]:
     """Return all of an endpoint's headers for its own scheme, host and port, and the harmless ones elsewhere."""
@@ -131,7 +135,7 @@ def _text(response: http.Response) -> str:
     """Decode a body by its declared character set, or as UTF-8, which JSON defaults to."""
     if "charset" not in response.headers.get("content-type", "").lower():
         response.encoding = "utf-8"
-    return response.text.removeprefix("﻿")
+    return response.text.removeprefix("\N{BYTE ORDER MARK}")
 
 
 def _one_page(request: dict, fetch: Fetch) -> Iterator[dict]:
@@ -139,13 +143,13 @@ def _one_page(request: dict, fetch: Fetch) -> Iterator[dict]:
     yield {**request, "status": status, "body": body}
 
 
-def _linked_pages(request: dict, fetch: Fetch) -> Iterator[dict]:
+def _linked_pages(request: dict, fetch: Fetch, max_pages: int | None) -> Iterator[dict]:
     url, visited, is_last = request["url"], set(), False
     while not is_last:
         status, body = fetch(url)
         visited.add(url)
         link = _link(body, request["next_path"]) if status == OK and request["next_path"] else None
-        is_last = not link or link in visited
+        is_last = not link or link in visited or (max_pages is not None and len(visited) > max_pages)
         yield {**request, "page_no": len(visited) - 1, "url": url, "is_last": is_last, "status": status, "body": body}
         url = link
 

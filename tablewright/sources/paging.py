@@ -96,6 +96,8 @@ def scan_until_empty(requests: DataFrame, client: ApiClient) -> DataFrame:
 def scan_by_links(requests: DataFrame, client: ApiClient) -> DataFrame:
     """Follow each scan's next links until one is missing, fails or leads back; pages also get their ``link``."""
     pages = judge_pages(client.follow(_scans(requests, "next_link", "next_path")), "next_link", "object")
+    runaway = F.col("page_no") >= F.lit(client.transport.max_pages)
+    pages = pages.withColumn("verdict", F.when(runaway, "too_many_pages").otherwise(F.col("verdict")))
     return pages.select(*PAGE_COLUMNS, "page", "is_last", next_link(F.col("next_path")).alias("link"))
 
 

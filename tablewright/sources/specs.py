@@ -83,10 +83,5 @@ def start_requests(specs: DataFrame, scans: DataFrame) -> DataFrame:
 
 
 def _has_all_it_needs(mode: str, needs: dict[str, tuple[str, ...]]) -> Column:
-    verdict = F.lit(False)
-    for name, settings in needs.items():
-        complete = F.col(mode).eqNullSafe(name)
-        for setting in settings:
-            complete &= is_set(setting)
-        verdict |= complete
-    return verdict
+    cases = [" AND ".join([f"{mode} = '{name}'", *[f"{setting} != ''" for setting in needs[name]]]) for name in needs]
+    return F.expr(f"coalesce({' OR '.join(cases)}, false)")

@@ -44,14 +44,17 @@ class LatestDocuments(StreamingJob):
         return self.table.read().select(*RECORD, "doc_id", "run_id", "landed_at", "times_seen")
 
     def _merge(self, rows: DataFrame) -> DataFrame:
-        merged = rows.groupBy(*RECORD).agg(F.max(F.struct(*self._VERSION)).alias("newest"), F.sum("times_seen").alias("times_seen"))
+        merged = rows.groupBy(*RECORD).agg(
+            F.max(F.struct(*self._VERSION)).alias("newest"), F.sum("times_seen").alias("times_seen")
+        )
         return merged.select(*RECORD, "newest.*", "times_seen")
 
 
 class PathRegistry(StreamingJob):
     """Every path that has held a scalar, per endpoint: when it was first and last seen, and in how many documents."""
 
-    _SCHEMA = "endpoint_id bigint, path string, first_seen_at timestamp, last_seen_at timestamp, first_doc_id bigint, doc_count bigint"
+    _SCHEMA = """endpoint_id bigint, path string, first_seen_at timestamp, last_seen_at timestamp,
+        first_doc_id bigint, doc_count bigint"""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)

@@ -38,7 +38,9 @@ class StreamingJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as ``"1 minute"``, or by default until all that has arrived is done."""
-        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).option("checkpointLocation", self.checkpoint)
+        writer = (
+            self.prepare(stream).writeStream.outputMode(self.output_mode).option("checkpointLocation", self.checkpoint)
+        )
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return writer.trigger(**trigger).foreachBatch(self.take_batch).start()
 

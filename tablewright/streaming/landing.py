@@ -26,7 +26,8 @@ class LandedDocuments(StreamingJob):
 
     def take_batch(self, batch: DataFrame, step: int) -> None:
         file = [*RUN_COLUMNS, "file_path"]
-        with persisted(file_items(batch).select(*file, "readable", "pos", F.to_json("doc").alias("document"))) as items:
+        document = F.when(F.col("doc").isNotNull(), F.col("document")).alias("document")
+        with persisted(file_items(batch, keep_text=True).select(*file, "readable", "pos", document)) as items:
             documents = items.where(F.col("document").isNotNull()).drop("readable")
             files = items.groupBy(*file, "readable").agg(F.count("document").alias("doc_count"))
             self.tables.append({"documents": documents, "files": files}, step)

@@ -81,7 +81,9 @@ class LoadVolume(StreamingJob):
         return (
             self.tables.read("events")
             .join(self.tenants, "endpoint_id", "left")
-            .groupBy(F.coalesce("tenant", F.lit("unknown")).alias("tenant"), utc_date(F.col("logged_at")).alias("log_date"))
+            .groupBy(
+                F.coalesce("tenant", F.lit("unknown")).alias("tenant"), utc_date(F.col("logged_at")).alias("log_date")
+            )
             .agg(
                 *[F.count_if(kind == name).alias(f"{name}_count") for name in (WRITTEN, NO_DATA, FAILED, COMPLETED)],
                 F.coalesce(F.sum(F.when(kind == WRITTEN, F.col("records"))), F.lit(0)).alias("total_records"),

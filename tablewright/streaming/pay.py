@@ -35,13 +35,22 @@ class PayTables(StreamingJob):
         """Roll the child tables up to one row per batch, level by level through the generated keys."""
 
         def amounts(table: str, count: str, cents: str) -> DataFrame:
-            return self.tables.read(table).select(STATEMENTS + KEY_SUFFIX, F.lit(1).alias(count), F.col("CENTS").alias(cents))
+            return self.tables.read(table).select(
+                STATEMENTS + KEY_SUFFIX, F.lit(1).alias(count), F.col("CENTS").alias(cents)
+            )
 
         earnings = amounts(EARNINGS, "earning_count", "earned_cents")
         below = earnings.unionByName(amounts(DEDUCTIONS, "deduction_count", "deducted_cents"), allowMissingColumns=True)
         below = self._attach(below, STATEMENTS, RESPONSES + KEY_SUFFIX).withColumn("statement_count", F.lit(1))
         below = self._attach(below, RESPONSES, BATCHES + KEY_SUFFIX).withColumn("response_count", F.lit(1))
-        totals = ["response_count", "statement_count", "earning_count", "deduction_count", "earned_cents", "deducted_cents"]
+        totals = [
+            "response_count",
+            "statement_count",
+            "earning_count",
+            "deduction_count",
+            "earned_cents",
+            "deducted_cents",
+        ]
         return self._attach(below, BATCHES, "BATCH_ID").select(F.col("BATCH_ID").alias("batch_id"), *totals).fillna(0)
 
     def _attach(self, children: DataFrame, table: str, kept: str) -> DataFrame:

@@ -62,9 +62,17 @@ class SnapshotRefresh(StreamingJob):
     def result(self) -> DataFrame:
         """List the published tables with their run and the rows that they hold."""
         rows = collect_metadata(self.published.read(), "published tables")
-        tables = [published_table(self.target_of(row.endpoint_id, row.run_id), row.stored_as, row.row_count) for row in rows]
-        runs = local_frame(self.spark, {(row.endpoint_id, row.run_id) for row in rows}, "endpoint_id bigint, run_id bigint")
-        return self.publisher.count_stored_rows(tables).join(runs, "endpoint_id").select("endpoint_id", "table_name", "run_id", "row_count")
+        tables = [
+            published_table(self.target_of(row.endpoint_id, row.run_id), row.stored_as, row.row_count) for row in rows
+        ]
+        runs = local_frame(
+            self.spark, {(row.endpoint_id, row.run_id) for row in rows}, "endpoint_id bigint, run_id bigint"
+        )
+        return (
+            self.publisher.count_stored_rows(tables)
+            .join(runs, "endpoint_id")
+            .select("endpoint_id", "table_name", "run_id", "row_count")
+        )
 
     def _candidates(self, markers: DataFrame, raw: DataFrame) -> list[Row]:
         """Return, oldest first, the runs that are newer than what is published and seem to hold an object."""

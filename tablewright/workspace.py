@@ -81,6 +81,16 @@ def path_exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def any_path_matches(spark: SparkSession, pattern: str) -> bool:
+    file_system, path = _locate(spark, pattern)
+    return bool(file_system.globStatus(path))
+
+
+def folder_bytes(spark: SparkSession, location: str) -> int:
+    file_system, path = _locate(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
 def list_folder(spark: SparkSession, location: str) -> list[str]:
     """Return the names directly inside a folder, or none if it does not exist."""
     file_system, path = _locate(spark, location)

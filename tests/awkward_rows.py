@@ -44,7 +44,21 @@ TIMES = [
     "２０２４-01-01T00:00:00Z",
     "2024-01-01",
 ]
-TEXTS = ["", "null", " padded ", 'say "hi", twice', "a\r\nb", "a\rb", "ends\n", "back\\", '\\"', "#hash", "007", "😀 ß", '"']
+TEXTS = [
+    "",
+    "null",
+    " padded ",
+    'say "hi", twice',
+    "a\r\nb",
+    "a\rb",
+    "ends\n",
+    "back\\",
+    '\\"',
+    "#hash",
+    "007",
+    "😀 ß",
+    '"',
+]
 
 
 def nested(depth, leaf):
@@ -54,13 +68,17 @@ def nested(depth, leaf):
 
 
 def sections(depth):
-    return [7, {"name": f"s{depth}", "cents": depth, "sections": sections(depth - 1)}, {"cents": 1.0}] if depth else {"0": {}}
+    return (
+        [7, {"name": f"s{depth}", "cents": depth, "sections": sections(depth - 1)}, {"cents": 1.0}]
+        if depth
+        else {"0": {}}
+    )
 
 
 SHAPES = [
     {},
     {"": {"": 1}, ".": [{"": [{"": 2}]}], "a[]": 3, "a": [4], "~": {"/": {"~*": 5}}, "x/~*": [{"y": 1}]},
-    {"it's": 1, 'q"uote?': {"b`t": 2}, "${spark.master}": 3, "back\\slash": 4, "ß": 5, "SS": 6, "😀": 7, "￿": 8},
+    {"it's": 1, 'q"uote?': {"b`t": 2}, "${spark.master}": 3, "back\\slash": 4, "ß": 5, "SS": 6, "😀": 7, "\uffff": 8},
     {"A": 1, "a": 2, "A_2": 3, "a_2": 4, "a.2": 5, "a_3": 6, "TablePrefix": 7, "odd.name_gid": 8},
     {"v": 1},
     {"v": {"a": 2, "b": {"c": 3, "d": {"e": 4}}, "list": [1, None, [2], {"z": 1}, "t"]}},
@@ -68,7 +86,8 @@ SHAPES = [
     {"v": [{"a": 2, "k": [{"z": 1}]}, 1, [{"lost": 1}]]},
     {"v": [{"a": [{"b": 1}]}, None], "w": [[1], [2]], "e": []},
     {"v_a": [{"b": "shares a table name"}], "v": [{"a": [{"b": 1.5}]}]},
-    {"y": [{"a": {"b": [5, [6], {"d": [7, {"keep": [8, {"x": 9}], "o": {"p": [1]}}], "o": {"cell": [], "q": {"r": {"s": {"t": {"u": 1}}}}}}]}}]},
+    {"y": [{"a": {"b": [5, [6], {"d": [7, {"keep": [8, {"x": 9}], "o": {"p": [1]}}]}]}}]},
+    {"y": [{"a": {"b": [{"o": {"cell": [], "q": {"r": {"s": {"t": {"u": 1}}}}}}]}}]},
     {"y": [{"a": {"c": {"too_deep": [{"x": 1}], "n": 1}}, "g": [{"h": [{"i": [{"j": 1}]}], "o": {"k": [{"x": 1}]}}]}]},
     {"deep": nested(40, "bottom"), "n": [2**63 - 1, 2**63, -(2**63), 3.0, 1e22, -0.0, 0]},
     {"odd.name": ["key name equals the parent's"]},
@@ -77,14 +96,41 @@ SHAPES = [
     {"at": 5},
     {"at": {"late": TIMES[0]}, "only_late": TIMES[0]},
 ]
-LINE = {"sku": 1, "qty": 2.5, "price": {"amt": 4, "hist": [1, 2.0, "3", None, [4]], "fx": []}, "taxes": [0, {"pct": 10, "refs": []}, {}]}
+LINE = {
+    "sku": 1,
+    "qty": 2.5,
+    "price": {"amt": 4, "hist": [1, 2.0, "3", None, [4]], "fx": []},
+    "taxes": [0, {"pct": 10, "refs": []}, {}],
+}
 COMPANIES = [
-    *[{"id": at, "name": text, "code": text, "note": text, "industry": text, "active": 1} for at, text in enumerate(TEXTS)],
-    *[{"id": f"t{at}", "created": text, "invoices": [{"issued": text, "total": 10, "lines": [LINE]}]} for at, text in enumerate(TIMES)],
+    *[
+        {"id": at, "name": text, "code": text, "note": text, "industry": text, "active": 1}
+        for at, text in enumerate(TEXTS)
+    ],
+    *[
+        {"id": f"t{at}", "created": text, "invoices": [{"issued": text, "total": 10, "lines": [LINE]}]}
+        for at, text in enumerate(TIMES)
+    ],
     {"id": 3.0, "employees": "3", "balance": 10**30, "address": [], "invoices": {"0": {"no": 1}}},
-    {"id": True, "balance": 1e-7, "invoices": [None, {"total": "1", "lines": {"a": {}}}, [{}], {"total": 20.004, "lines": [LINE, 1, LINE]}, 2]},
+    {
+        "id": True,
+        "balance": 1e-7,
+        "invoices": [None, {"total": "1", "lines": {"a": {}}}, [{}], {"total": 20.004, "lines": [LINE, 1, LINE]}, 2],
+    },
+]
+PHONES = [
+    None,
+    "1",
+    2,
+    False,
+    {},
+    {"kind": 1, "number": "n"},
+    [],
+    [[]],
+    [None],
+    [1, {"kind": "k"}, []],
+    [{"kind": "k"}, "s", None, [1]],
 ]
-PHONES = [None, "1", 2, False, {}, {"kind": 1, "number": "n"}, [], [[]], [None], [1, {"kind": "k"}, []], [{"kind": "k"}, "s", None, [1]]]
 # One record over four runs: respelled three times, and then really changed.
 SPELLINGS = [
     '{"id":"r","n":[100,0.0001,15000000000,-2.5,0],"s":"é 1.0E5,","o":{"a":1,"b":2}}',
@@ -92,9 +138,25 @@ SPELLINGS = [
     '{"id":"r","n":[100.00,0.00010,15000000000.0,-2.50,-0.0],"s":"é 1.0E5,","o":{"a":1,"b":2}}',
     '{"id":"r","n":[100,0.0001,15000000000,-2.5,0],"s":"é 100000,","o":{"a":1,"b":2}}',
 ]
+KEYED_REPLIES = [
+    ("hot", "{"),
+    ("hot", SHAPES[10]),
+    ("HOT", {}),
+    ("HOT", "[]"),
+    *[(text, {"code": 1.0}) for text in TEXTS],
+]
 CSV_FILES = {
-    "BILLS": 'ID,BILLS_GID,QTY,ID,PAID,AMOUNT,NOTE\r\n\r\n007,g1,3.0,9,TRUE,1e-2," a,""b""\r\n"\r\n1e3,,3.5,9,yes,NaN,\\\r\n+4,g1,1e30,9,1,-.5,""',
-    "WHOLE": "A,B,C,D,E\n9223372036854775807,9223372036854775808,1.0000000000000000000001,0e999,1500e-2\n-1.0,1,1,-0.00, 1\n",
+    "BILLS": (
+        "ID,BILLS_GID,QTY,ID,PAID,AMOUNT,NOTE\r\n\r\n"
+        '007,g1,3.0,9,TRUE,1e-2," a,""b""\r\n"\r\n'
+        "1e3,,3.5,9,yes,NaN,\\\r\n"
+        '+4,g1,1e30,9,1,-.5,""'
+    ),
+    "WHOLE": (
+        "A,B,C,D,E\n"
+        "9223372036854775807,9223372036854775808,1.0000000000000000000001,0e999,1500e-2\n"
+        "-1.0,1,1,-0.00, 1\n"
+    ),
     "HEADER_ONLY": "\nHEADER_ONLY_GID,BILLS_GID\n",
     "ONE": 'K\n""\n\n \nNA\n',
     "BLANK": "\n\r\n",
@@ -132,9 +194,29 @@ def endpoint_specs():
     noisy = pairs(("a", "1"), None, (None, "x"), ("b", ""), ("A", "a b"), ("a", "2"), ("a", None))
     return [
         spec(1, "odd.name", "none", params=noisy, payload=noisy, headers=noisy, format_limit=len(SHAPES) - 1),
-        spec(2, "offsets", "offset", **offset, auth_mode="basic", username="ü" * 60, password="made up", headers=pairs(("Authorization", "x"))),
-        spec(3, "fixed", "fixed_limit", offset_param="o", limit_param="l", static_limit=2, auth_mode=None, format_limit=0),
-        spec(4, "links", "next_link", next_path="to.next", auth_mode="exchange", auth_url=f"{HOST}/token", username="u", password="p"),
+        spec(
+            2,
+            "offsets",
+            "offset",
+            **offset,
+            auth_mode="basic",
+            username="ü" * 60,
+            password="made up",
+            headers=pairs(("Authorization", "x")),
+        ),
+        spec(
+            3, "fixed", "fixed_limit", offset_param="o", limit_param="l", static_limit=2, auth_mode=None, format_limit=0
+        ),
+        spec(
+            4,
+            "links",
+            "next_link",
+            next_path="to.next",
+            auth_mode="exchange",
+            auth_url=f"{HOST}/token",
+            username="u",
+            password="p",
+        ),
         spec(5, "same", "none", custom_name="odd/name", auth_mode="bearer", access_token="", record_limit=None),
         spec(6, "as csv", "none", destination_type="Tableau", tenant="", auth_mode="basic", username="u"),
         spec(7, "keys", "keyed", payload=pairs(("PayloadKey", "first"), ("PayloadKey", 'k"ey'), ("PayloadKey", None))),
@@ -144,8 +226,15 @@ def endpoint_specs():
 
 def traffic():
     """Return the queued scans as endpoint and parameter value, and the responses as endpoint, URL, status and body."""
-    scans, responses = [(1, None), (5, None), (6, None), (8, "x"), (99, "x")], [(4, "token", 200, {"access_token": "made-up"})]
-    responses += [(1, "odd.name?a=2&b=&A=a%20b", 200, SHAPES), (5, "same", 200, SHAPES[4:7]), (6, "as%20csv", 200, SHAPES[:12])]
+    scans, responses = (
+        [(1, None), (5, None), (6, None), (8, "x"), (99, "x")],
+        [(4, "token", 200, {"access_token": "made-up"})],
+    )
+    responses += [
+        (1, "odd.name?a=2&b=&A=a%20b", 200, SHAPES),
+        (5, "same", 200, SHAPES[4:7]),
+        (6, "as%20csv", 200, SHAPES[:12]),
+    ]
     for at, body in enumerate([*NOT_OBJECTS, "{ }"]):
         scans.append((5, at))
         responses += [(5, f"same?s={at}", 429, None), (5, f"same?s={at}", 200, body), (99, f"unknown/{at}", 200, body)]
@@ -153,9 +242,13 @@ def traffic():
     for at, (total, size) in enumerate([(3, 2), ("4", "2"), (0, 2), (3, 0), (-1, 2), (3.0, 2), (None, 2), (5, 2)]):
         scans += [(2, at)] * (2 if at == 0 else 1)
         responses.append((2, f"offsets?s={at}", 202, {"m": {"n[0]": total, "": size}}))
-        responses += [(2, f"offsets?s={at}&from%20row={offset}", 200, {"items": [{"id": offset}, None]}) for offset in (0, 2)]
+        responses += [
+            (2, f"offsets?s={at}&from%20row={offset}", 200, {"items": [{"id": offset}, None]}) for offset in (0, 2)
+        ]
 
-    for at, pages in enumerate([[[{"id": n}] for n in range(40)] + [[], [{"id": "past the end"}]], [[1, {}], {}], [[{"id": 1}]]]):
+    for at, pages in enumerate(
+        [[[{"id": n}] for n in range(40)] + [[], [{"id": "past the end"}]], [[1, {}], {}], [[{"id": 1}]]]
+    ):
         scans.append((3, at))
         responses += [(3, f"fixed?s={at}&o={2 * number}&l=2", 200, page) for number, page in enumerate(pages)]
 
@@ -163,7 +256,12 @@ def traffic():
         return {"to": {"next": f" {HOST}/{link}\n" if isinstance(link, str) else link}, "data": [{"id": 1}], **members}
 
     responses += [(4, f"links?s={at}", 200, page(f"links?s={at + 1 if at < 70 else 50}")) for at in range(71)]
-    endings = {"self": page("links?s=self"), "number": page(5, status_code=200.0), "refused": page(None, status_code="200"), "gone": page("gone")}
+    endings = {
+        "self": page("links?s=self"),
+        "number": page(5, status_code=200.0),
+        "refused": page(None, status_code="200"),
+        "gone": page("gone"),
+    }
     responses += [(4, f"links?s={name}", 200, body) for name, body in endings.items()]
     return scans + [(4, start) for start in (0, 0, 7, 67, *endings)], responses
 
@@ -171,14 +269,23 @@ def traffic():
 def snapshots():
     """Return the runs as endpoint, day of start and status, with the endpoint's name and their bodies."""
     contacts = [{"id": at, "ID": "x", "phone": phone, "mail": "m", "score": at} for at, phone in enumerate(PHONES)]
-    transactions = [{"id": "t", "posted": text, "amount": 1, "ref": ref, "Z": None, "é": 1} for text, ref in zip(TIMES, [1, "01", 1.0, None])]
+    transactions = [
+        {"id": "t", "posted": text, "amount": 1, "ref": ref, "Z": None, "é": 1}
+        for text, ref in zip(TIMES, [1, "01", 1.0, None])
+    ]
     return [
         (1, 1, "completed", "odd.name", [*NOT_OBJECTS, *SHAPES]),
         (2, 1, "completed", "companies", COMPANIES),
         (3, 1, "completed", "crm_contacts", contacts),
         (3, 1, "completed", "crm_contacts", [{"id": "1", "email": "m", "score": "007"}, {"id": 2, "score": 1.5}]),
         (3, 2, "completed", "crm_contacts", NOT_OBJECTS),
-        (4, 1, "completed", "v1_bank.transactions", [*NOT_OBJECTS, *transactions, {"pending": 0, "splits": {}, "amount": "1"}]),
+        (
+            4,
+            1,
+            "completed",
+            "v1_bank.transactions",
+            [*NOT_OBJECTS, *transactions, {"pending": 0, "splits": {}, "amount": "1"}],
+        ),
         (5, 1, "failed", "reports", [{"sections": sections(14)}, {"other": {"sections": [{}]}}]),
         *[(98, day, "completed", "spelled", [body, {"id": 2**53 + day % 2}]) for day, body in enumerate(SPELLINGS)],
         (98, 9, "running", "spelled", [*SPELLINGS, {"id": 1, "n": 2**53}, {"id": "1", "n": 2**53 + 1}]),
@@ -187,7 +294,9 @@ def snapshots():
 
 def landed_files():
     run, newer = "t/007/a/b/01-03-2024 10:00:00", "t/007/a/b/02-02-2025 00:00:00"
-    bills = {"data": [{"id": 1.0, "amount": 3, "entries": {}}, 5, {"id": 2, "paid": "true", "entries": [1e2, {"a": None}]}]}
+    bills = {
+        "data": [{"id": 1.0, "amount": 3, "entries": {}}, 5, {"id": 2, "paid": "true", "entries": [1e2, {"a": None}]}]
+    }
     return {
         **{f"{run}/od_response/bad_{at}.json": body for at, body in enumerate(NOT_OBJECTS)},
         f"{newer}/od_response/_a+b%20.json": [*SHAPES[4:12], json.dumps(SHAPES[5]), '"{}"', "{} x", [{}]],
@@ -204,9 +313,28 @@ def landed_files():
 
 def log_events():
     """Return the events as job, kind, table, records and minutes after the start."""
-    jobs = [["completed"], ["failed", "completed"], ["failed"], ["Failed"], ["no_data", "completed"], ["completed"], ["failed"], ["failed"]]
+    jobs = [
+        ["completed"],
+        ["failed", "completed"],
+        ["failed"],
+        ["Failed"],
+        ["no_data", "completed"],
+        ["completed"],
+        ["failed"],
+        ["failed"],
+    ]
     events = [(job, kind, None, None, job // 2) for job, kinds in enumerate(jobs) for kind in kinds]
-    loads = [(0, "T", 1), (0, "T", 11), (0, "U", None), (0, "V", 10), (0, None, 4), (5, "T", 5), (5, "V", 5), (None, "t", 3), (1, "T", None)]
+    loads = [
+        (0, "T", 1),
+        (0, "T", 11),
+        (0, "U", None),
+        (0, "V", 10),
+        (0, None, 4),
+        (5, "T", 5),
+        (5, "V", 5),
+        (None, "t", 3),
+        (1, "T", None),
+    ]
     return events + [(job, "written", table, records, 9) for job, table, records in loads]
 
 
@@ -215,12 +343,27 @@ def awkward_rows():
     ids = count(FIRST_ID)
     scans, responses = traffic()
     runs = [(next(ids), *run) for run in snapshots()]
-    statement = {"statement_no": None, "paid": TIMES[1], "earnings": [None, {}, {"kind": "k", "cents": -5, "codes": []}], "deductions": [None]}
-    replies = [None, {"worker_key": "hot", "body": {"statements": [None, statement, statement]}}, {"body": {"statements": [statement]}}, {}]
+    statement = {
+        "statement_no": None,
+        "paid": TIMES[1],
+        "earnings": [None, {}, {"kind": "k", "cents": -5, "codes": []}],
+        "deductions": [None],
+    }
+    replies = [
+        None,
+        {"worker_key": "hot", "body": {"statements": [None, statement, statement]}},
+        {"body": {"statements": [statement]}},
+        {},
+    ]
     extracts = {f"t/a/endpoints/{name}.csv": (content, START) for name, content in CSV_FILES.items()}
     for api, age in {"due": timedelta(days=1), "fresh": timedelta(days=1, microseconds=-1)}.items():
-        extracts |= {f"t/{api}/total/x": (None, datetime(2024, 4, 1, tzinfo=UTC) - age), f"t/{api}/endpoints/T.csv": ("A\n1", START)}
-    extracts |= dict.fromkeys(["t/short", "t/b/total", "t/a/total/too/deep", "t/a/endpoints/x.CSV", "../_/endpoints/a b.csv"], ("A\n1", START))
+        extracts |= {
+            f"t/{api}/total/x": (None, datetime(2024, 4, 1, tzinfo=UTC) - age),
+            f"t/{api}/endpoints/T.csv": ("A\n1", START),
+        }
+    extracts |= dict.fromkeys(
+        ["t/short", "t/b/total", "t/a/total/too/deep", "t/a/endpoints/x.CSV", "../_/endpoints/a b.csv"], ("A\n1", START)
+    )
     logs = [
         {"log_id": next(ids), "endpoint_id": 99, "job_id": job, "kind": kind, "table_name": table, "records": records}
         | dict.fromkeys(["logged_at", "received_at"], START + timedelta(minutes=minutes))
@@ -249,20 +392,37 @@ def awkward_rows():
             for at, body in enumerate(bodies)
         ],
         "warehouse_workers": [
-            {"worker_gid": f"g{at}", "tenant": "Odd Tenant", "worker_key": key, "department": f"d{at}", "updated_at": START if at < 12 else None}
+            {
+                "worker_gid": f"g{at}",
+                "tenant": "Odd Tenant",
+                "worker_key": key,
+                "department": f"d{at}",
+                "updated_at": START if at < 12 else None,
+            }
             for at, key in enumerate(["hot"] * 230 + ["HOT", None, *TEXTS])
         ],
         "keyed_replies": [
             {"reply_id": next(ids), "endpoint_id": 7, "worker_key": key, "body": text_of(body)}
-            for key, body in [("hot", "{"), ("hot", SHAPES[10]), ("HOT", {}), ("HOT", "[]"), *[(text, {"code": 1.0}) for text in TEXTS]]
+            for key, body in KEYED_REPLIES
         ],
         "pay_batches": [
-            {"batch_id": next(ids), "endpoint_id": 1, "run_id": runs[0][0], "landed_at": START, "warnings": [None], "responses": found}
+            {
+                "batch_id": next(ids),
+                "endpoint_id": 1,
+                "run_id": runs[0][0],
+                "landed_at": START,
+                "warnings": [None],
+                "responses": found,
+            }
             for found in (None, [], replies, replies)
         ],
         "landing_files": [
-            {"file_path": path, "modified_at": START, "size_bytes": 1, "content": text_of(content)} for path, content in landed_files().items()
+            {"file_path": path, "modified_at": START, "size_bytes": 1, "content": text_of(content)}
+            for path, content in landed_files().items()
+        ],
+        "extract_files": [
+            {"file_path": path, "modified_at": at, "size_bytes": 1, "content": content}
+            for path, (content, at) in extracts.items()
         ],
-        "extract_files": [{"file_path": path, "modified_at": at, "size_bytes": 1, "content": content} for path, (content, at) in extracts.items()],
         "endpoint_logs": logs + logs[::2],
     }

@@ -22,10 +22,16 @@ def with_parameters(url, parameters):
 
 def scans(tables, paging=None):
     """Yield each scan that has a URL, with its endpoint and that URL."""
-    specs = {spec.endpoint_id: spec for spec in tables.endpoint_specs if spec.data_url and paging in (None, spec.paging)}
+    specs = {
+        spec.endpoint_id: spec for spec in tables.endpoint_specs if spec.data_url and paging in (None, spec.paging)
+    }
     for scan in tables.scan_requests:
         if spec := specs.get(scan.endpoint_id):
-            yield scan, spec, with_parameters(f"{spec.data_url}/{spec.endpoint}", fold(spec.params, scan.params).items())
+            yield (
+                scan,
+                spec,
+                with_parameters(f"{spec.data_url}/{spec.endpoint}", fold(spec.params, scan.params).items()),
+            )
 
 
 def recording(tables):
@@ -76,9 +82,15 @@ def linked_pages(spec, url, ask):
 
 def keyed_lookups(tables):
     """Yield each keyed endpoint and key, with how often it is asked and the reply's row, if any."""
-    replies = {(row.endpoint_id, row.worker_key): row for row in sorted(tables.keyed_replies, key=lambda row: row.reply_id)}
+    replies = {
+        (row.endpoint_id, row.worker_key): row for row in sorted(tables.keyed_replies, key=lambda row: row.reply_id)
+    }
     for spec in tables.endpoint_specs:
-        keys = Counter(row.worker_key for row in tables.warehouse_workers if row.tenant == spec.tenant and row.worker_key is not None)
+        keys = Counter(
+            row.worker_key
+            for row in tables.warehouse_workers
+            if row.tenant == spec.tenant and row.worker_key is not None
+        )
         for key, times in keys.items() if spec.paging == "keyed" else ():
             yield spec, key, times, replies.get((spec.endpoint_id, key))
 
@@ -101,7 +113,9 @@ def resolve_request_headers(tables):
             headers.setdefault("authorization", "Bearer " + tokens[spec.auth_mode])
         if "authorization" in headers:
             headers["authorization"] = hashlib.sha256(headers["authorization"].encode()).hexdigest()
-    return [(scan.request_id, *header) for scan in tables.scan_requests for header in sent.get(scan.endpoint_id, {}).items()]
+    return [
+        (scan.request_id, *header) for scan in tables.scan_requests for header in sent.get(scan.endpoint_id, {}).items()
+    ]
 
 
 def fetch_offset_pages(tables):
@@ -154,7 +168,10 @@ def gate_responses(tables):
 def extract_paging_fields(tables):
     paths = {spec.endpoint_id: (spec.count_path, spec.limit_path, spec.next_path) for spec in tables.endpoint_specs}
     for row in tables.api_responses:
-        yield row.response_id, *[identifier(parse(row.body), path) if path else None for path in paths.get(row.endpoint_id, [None] * 3)]
+        yield (
+            row.response_id,
+            *[identifier(parse(row.body), path) if path else None for path in paths.get(row.endpoint_id, [None] * 3)],
+        )
 
 
 def pages_to_documents(tables):
@@ -168,9 +185,13 @@ def pages_to_documents(tables):
 
 def synced_tables(tables, paging, documents_of):
     ask, specs = recording(tables), {spec.endpoint_id: spec for spec in tables.endpoint_specs}
-    found = grouped((spec.endpoint_id, doc) for _, spec, start in scans(tables, paging) for doc in documents_of(spec, start, ask))
+    found = grouped(
+        (spec.endpoint_id, doc) for _, spec, start in scans(tables, paging) for doc in documents_of(spec, start, ask)
+    )
     for endpoint, docs in found.items():
-        sizes = table_sizes(specs[endpoint].custom_name or specs[endpoint].endpoint, [doc for doc in docs if isinstance(doc, dict)])
+        sizes = table_sizes(
+            specs[endpoint].custom_name or specs[endpoint].endpoint, [doc for doc in docs if isinstance(doc, dict)]
+        )
         yield from ((endpoint, table, size) for table, size in sizes.items())
 
 
@@ -228,4 +249,10 @@ def sync_all_endpoints(tables):
     for spec in tables.endpoint_specs:
         sizes = written[spec.endpoint_id]
         outcome = "unsupported" if spec.paging not in modes else "loaded" if sizes else "no_data"
-        yield spec.endpoint_id, outcome, "csv" if spec.destination_type == "Tableau" else "warehouse", len(sizes), sum(sizes)
+        yield (
+            spec.endpoint_id,
+            outcome,
+            "csv" if spec.destination_type == "Tableau" else "warehouse",
+            len(sizes),
+            sum(sizes),
+        )

@@ -43,7 +43,9 @@ def by_run(tables, name=None):
 
 def current_documents(tables, name=None):
     runs = by_run(tables, name)
-    return [found for endpoint, history in completed_runs(tables).items() for found in runs[endpoint, history[-1].run_id]]
+    return [
+        found for endpoint, history in completed_runs(tables).items() for found in runs[endpoint, history[-1].run_id]
+    ]
 
 
 def values_by_path(found, key):
@@ -149,7 +151,10 @@ def split_mixed_field(tables):
     for row, doc in documents(tables, "crm_contacts"):
         phone = doc.get("phone")
         if isinstance(phone, list):
-            routed = [(pos, "object_row" if isinstance(item, dict) else "scalar_row", item) for pos, item in chosen_elements(phone)]
+            routed = [
+                (pos, "object_row" if isinstance(item, dict) else "scalar_row", item)
+                for pos, item in chosen_elements(phone)
+            ]
         else:
             routed = [] if phone is None else [(-1, "prefixed" if isinstance(phone, dict) else "column", phone)]
         for pos, target, value in routed:
@@ -191,7 +196,9 @@ def normalize_lossless(tables):
         cut = max((at + 1 for at, step in enumerate(steps) if isinstance(step, int)), default=0)
         return path_of(steps[:cut]), path_of(steps[cut:])
 
-    scalars = ((row, steps, value) for row, doc in documents(tables) for steps, value in nodes(doc) if kind(value) in SCALARS)
+    scalars = (
+        (row, steps, value) for row, doc in documents(tables) for steps, value in nodes(doc) if kind(value) in SCALARS
+    )
     for key, values in grouped(((row.endpoint_name, *place(steps)), value) for row, steps, value in scalars).items():
         length = sum(len(value) for value in values if isinstance(value, str))
         yield *key, len(values), length, float(sum(abs(value) for value in values if kind(value) in NUMBERS))
@@ -222,7 +229,10 @@ def report_dropped_paths(tables):
     lost = []
     for row, doc in documents(tables):
         kept = {
-            steps for made in table_rows(doc) for inner, cell in cells(made) for steps, _ in nodes(cell, made.steps + inner)
+            steps
+            for made in table_rows(doc)
+            for inner, cell in cells(made)
+            for steps, _ in nodes(cell, made.steps + inner)
         }
         scalars = [steps for steps, value in nodes(doc) if kind(value) in SCALARS]
         lost += [((row.endpoint_name, path_of(steps)), row.doc_id) for steps in scalars if steps not in kept]
@@ -230,7 +240,9 @@ def report_dropped_paths(tables):
 
 
 def resolve_column_names(tables):
-    fields = grouped((row.endpoint_name, steps) for row, doc in documents(tables) for steps, _ in cells(next(table_rows(doc))))
+    fields = grouped(
+        (row.endpoint_name, steps) for row, doc in documents(tables) for steps, _ in cells(next(table_rows(doc)))
+    )
     for name, found in fields.items():
         taken = {"TABLEPREFIX", clean(name) + "_GID"}
         for steps in sorted(set(found), key=pointer_of):
@@ -263,11 +275,17 @@ def promote_timestamps(tables):
         sample = sorted(found, key=lambda pair: pair[0].doc_id)[: None if limit is None else max(limit, 0)]
         flagged = {name for _, doc in sample for name, value in doc.items() if instant(value)}
         for row, doc in found:
-            yield from ((row.doc_id, name, instant(doc[name]), not instant(doc[name])) for name in flagged if doc.get(name) is not None)
+            yield from (
+                (row.doc_id, name, instant(doc[name]), not instant(doc[name]))
+                for name in flagged
+                if doc.get(name) is not None
+            )
 
 
 def detect_map_like_objects(tables):
-    found = (((row.endpoint_name, path_of(steps)), value) for row, doc in documents(tables) for steps, value in nodes(doc))
+    found = (
+        ((row.endpoint_name, path_of(steps)), value) for row, doc in documents(tables) for steps, value in nodes(doc)
+    )
     for key, values in grouped(pair for pair in found if isinstance(pair[1], dict)).items():
         names, widest = len(set().union(*values)), max(map(len, values))
         yield *key, len(values), names, widest, names >= 20 and names > 4 * widest
@@ -278,7 +296,10 @@ def detect_schema_drift(tables):
 
     def kinds_in(run):
         paths = values_by_path(runs[run.endpoint_id, run.run_id], lambda row: ())
-        kinds = {path: {"number" if kind(v) in NUMBERS else kind(v) for v in values} - {"null"} for (path,), values in paths.items()}
+        kinds = {
+            path: {"number" if kind(v) in NUMBERS else kind(v) for v in values} - {"null"}
+            for (path,), values in paths.items()
+        }
         return {path: ",".join(sorted(found)) for path, found in kinds.items() if found}
 
     for endpoint, history in completed_runs(tables).items():
@@ -296,7 +317,15 @@ def profile_document_fields(tables):
         longest = max((len(text) for text, _, _ in scalars if text is not None), default=None)
         if scalars:
             nulls = sum(value is None for value in values)
-            yield *key, len(scalars), nulls, len(set(scalars)), min(numbers, default=None), max(numbers, default=None), longest
+            yield (
+                *key,
+                len(scalars),
+                nulls,
+                len(set(scalars)),
+                min(numbers, default=None),
+                max(numbers, default=None),
+                longest,
+            )
 
 
 def validate_declared_schema(tables):
@@ -309,15 +338,27 @@ def validate_declared_schema(tables):
         if not isinstance(doc, dict):
             yield row.doc_id, "malformed", None, None
             continue
-        required = {"id": get(doc, "id", "string"), "posted": instant(doc.get("posted")), "amount": number(doc, "amount")}
+        required = {
+            "id": get(doc, "id", "string"),
+            "posted": instant(doc.get("posted")),
+            "amount": number(doc, "amount"),
+        }
         bad = [name for name, value in required.items() if value is None]
         bad += [name for name, wanted in optional.items() if kind(doc.get(name)) not in ("null", wanted)]
-        yield row.doc_id, "invalid" if bad else "ok", ",".join(sorted(bad)), ",".join(sorted(set(doc) - {*required, *optional}))
+        yield (
+            row.doc_id,
+            "invalid" if bad else "ok",
+            ",".join(sorted(bad)),
+            ",".join(sorted(set(doc) - {*required, *optional})),
+        )
 
 
 def land_raw_documents(tables):
     owners = {spec.endpoint_id: (spec.tenant, spec.schema_name) for spec in tables.endpoint_specs}
-    folders = grouped(((*owners.get(row.endpoint_id, ("unknown",) * 2), row.endpoint_name, row.run_id), row) for row in tables.raw_documents)
+    folders = grouped(
+        ((*owners.get(row.endpoint_id, ("unknown",) * 2), row.endpoint_name, row.run_id), row)
+        for row in tables.raw_documents
+    )
     for key, rows in folders.items():
         size = sum(len((row.body or "").encode()) for row in rows)
         yield *key, len(rows), sum(row.body is None for row in rows), size, max(row.landed_at for row in rows)
@@ -338,14 +379,26 @@ def flag_text(doc, name):
 
 def append_root_batches(tables):
     for row, doc in current_documents(tables, "v1_bank.transactions"):
-        members = get(doc, "id", "string"), number(doc, "amount"), *texts(doc, "currency", "channel"), flag_text(doc, "pending")
+        members = (
+            get(doc, "id", "string"),
+            number(doc, "amount"),
+            *texts(doc, "currency", "channel"),
+            flag_text(doc, "pending"),
+        )
         yield row.doc_id, row.endpoint_id, *members, *texts(doc, "counterparty.name", "counterparty.bank.code")
 
 
 def export_csv_round_trip(tables):
     for row, doc in current_documents(tables, "companies"):
         first = get(doc, "id", "integer"), *texts(doc, "name", "code", "industry"), flag_text(doc, "active")
-        yield row.doc_id, row.endpoint_id, *first, get(doc, "employees", "integer"), number(doc, "balance"), *texts(doc, "founded", "note")
+        yield (
+            row.doc_id,
+            row.endpoint_id,
+            *first,
+            get(doc, "employees", "integer"),
+            number(doc, "balance"),
+            *texts(doc, "founded", "note"),
+        )
 
 
 def preview_loaded_tables(tables):
@@ -380,7 +433,15 @@ def snapshots(tables):
 def upsert_latest_records(tables):
     for endpoint, _, states in snapshots(tables):
         for record, rows in grouped(item for state in states for item in state.items()).items():
-            yield endpoint, *record, rows[-1].doc_id, rows[-1].run_id, rows[0].run_id, record not in states[-1], rows[-1].body
+            yield (
+                endpoint,
+                *record,
+                rows[-1].doc_id,
+                rows[-1].run_id,
+                rows[0].run_id,
+                record not in states[-1],
+                rows[-1].body,
+            )
 
 
 def build_record_history(tables):
@@ -391,7 +452,15 @@ def build_record_history(tables):
             changes = [at for at, body in enumerate(bodies) if at == 0 or body != bodies[at - 1]] + [len(bodies)]
             spans = [(first, stop) for first, stop in pairwise(changes) if bodies[first] is not None]
             for version, (first, stop) in enumerate(spans, 1):
-                yield endpoint, *record, version, states[first][record].doc_id, starts[first], starts[stop], stop - first
+                yield (
+                    endpoint,
+                    *record,
+                    version,
+                    states[first][record].doc_id,
+                    starts[first],
+                    starts[stop],
+                    stop - first,
+                )
 
 
 def diff_snapshots(tables):
@@ -407,17 +476,28 @@ def diff_snapshots(tables):
 
 
 def find_repeated_records(tables):
-    copies = grouped(((row.endpoint_id, row.run_id, row.account_id, identifier(doc, "id")), row) for row, doc in documents(tables))
+    copies = grouped(
+        ((row.endpoint_id, row.run_id, row.account_id, identifier(doc, "id")), row) for row, doc in documents(tables)
+    )
     for key, rows in copies.items():
         if key[-1] is not None and len(rows) > 1:
             ids = [row.doc_id for row in rows]
-            yield *key, len(rows), len({row.page_no for row in rows}), len({same_value(row.body) for row in rows}), min(ids), max(ids)
+            yield (
+                *key,
+                len(rows),
+                len({row.page_no for row in rows}),
+                len({same_value(row.body) for row in rows}),
+                min(ids),
+                max(ids),
+            )
 
 
 def stream_upsert_documents(tables):
     starts = {(run.endpoint_id, run.run_id): run.started_at for run in tables.sync_runs}
     known = [(row, identifier(doc, "id")) for row, doc in documents(tables) if (row.endpoint_id, row.run_id) in starts]
-    for key, rows in grouped(((row.endpoint_id, row.account_id, record), row) for row, record in known if record is not None).items():
+    for key, rows in grouped(
+        ((row.endpoint_id, row.account_id, record), row) for row, record in known if record is not None
+    ).items():
         newest = max(rows, key=lambda row: (starts[row.endpoint_id, row.run_id], row.run_id, row.doc_id))
         yield *key, newest.doc_id, newest.run_id, newest.landed_at, len(rows)
 
@@ -433,7 +513,9 @@ def stream_new_paths(tables):
 
 def revenue_by_industry(tables):
     companies = current_documents(tables, "companies")
-    for key, docs in grouped(((row.endpoint_id, get(doc, "industry", "string")), doc) for row, doc in companies).items():
+    for key, docs in grouped(
+        ((row.endpoint_id, get(doc, "industry", "string")), doc) for row, doc in companies
+    ).items():
         invoices = [invoice for doc in docs for _, invoice in objects(doc, "invoices")]
         lines = [line for invoice in invoices for _, line in objects(invoice, "lines")]
         yield *key, len(docs), len(invoices), len(lines), float(sum(line_amount(line) or 0 for line in lines))
@@ -446,7 +528,12 @@ def tax_by_rule_and_month(tables):
             issued = instant(invoice.get("issued"))
             for _, line in objects(invoice, "lines") if issued else ():
                 for _, tax in objects(line, "taxes"):
-                    key = row.endpoint_id, f"{issued:%Y-%m}", get(invoice, "currency", "string"), get(tax, "rule.code", "string")
+                    key = (
+                        row.endpoint_id,
+                        f"{issued:%Y-%m}",
+                        get(invoice, "currency", "string"),
+                        get(tax, "rule.code", "string"),
+                    )
                     taxes.append((key, (line_amount(line) or 0) * (number(tax, "pct") or 0) / 100))
     return [(*key, len(amounts), sum(amounts)) for key, amounts in grouped(taxes).items()]
 
@@ -454,7 +541,10 @@ def tax_by_rule_and_month(tables):
 def reconcile_invoice_totals(tables):
     for row, doc in current_documents(tables, "companies"):
         for pos, invoice in objects(doc, "invoices"):
-            stated, amounts = number(invoice, "total"), [line_amount(line) or 0 for _, line in objects(invoice, "lines")]
+            stated, amounts = (
+                number(invoice, "total"),
+                [line_amount(line) or 0 for _, line in objects(invoice, "lines")],
+            )
             if stated is None or abs(stated - sum(amounts)) > 0.005:
                 yield row.doc_id, pos, row.account_id, stated, len(amounts), float(sum(amounts))
 

@@ -22,7 +22,10 @@ def response_files(tables):
         if len(parts) >= 6 and parts[-1].endswith(".json") and parts[-2] == "od_response" and stamp_time(parts[-3]):
             content = parse(file.content)
             items = content if isinstance(content, list) else [content] if isinstance(content, dict) else []
-            decoded = [(pos, isinstance(item, str), parse(item) if isinstance(item, str) else item) for pos, item in enumerate(items)]
+            decoded = [
+                (pos, isinstance(item, str), parse(item) if isinstance(item, str) else item)
+                for pos, item in enumerate(items)
+            ]
             run = parts[0], parts[1], "/".join(parts[2:-3]), stamp_time(parts[-3])
             yield run, file.file_path, [found for found in decoded if isinstance(found[2], dict)]
 
@@ -31,7 +34,11 @@ def parse_landing_paths(tables):
     for file in tables.landing_files:
         parts = file.file_path.split("/")
         at = next((at for at in range(3, len(parts) - 2) if stamp_time(parts[at])), None)
-        found = [None] * 5 if at is None else [*parts[:2], "/".join(parts[2:at]), stamp_time(parts[at]), "/".join(parts[at + 1 : -1])]
+        found = (
+            [None] * 5
+            if at is None
+            else [*parts[:2], "/".join(parts[2:at]), stamp_time(parts[at]), "/".join(parts[at + 1 : -1])]
+        )
         yield file.file_path, *found, parts[-1]
 
 
@@ -55,7 +62,9 @@ def stream_landing_files(tables):
 def read_stored_bills(tables):
     for file in tables.landing_files:
         for pos, bill in objects(parse(file.content), "data") if ".json" in file.file_path else ():
-            payee, currency, due, approved = (get(bill, name, "string") for name in ("payee", "currency", "due", "approved"))
+            payee, currency, due, approved = (
+                get(bill, name, "string") for name in ("payee", "currency", "due", "approved")
+            )
             first = get(bill, "id", "integer"), payee, number(bill, "amount"), currency, due
             yield file.file_path, pos, *first, get(bill, "paid", "boolean"), approved, get(bill, "entries", "array")
 
@@ -120,18 +129,31 @@ def scan_csv_table(tables):
         header, *records = read_csv(file.content) or [[]]
         for record in records if table[2] == "BILLS" else ():
             fields = [record[header.index(name)] if name in header else "" for name in names]
-            yield *table[:2], *[readers.get(name, str)(field) if field else None for name, field in zip(names, fields, strict=True)]
+            yield (
+                *table[:2],
+                *[readers.get(name, str)(field) if field else None for name, field in zip(names, fields, strict=True)],
+            )
 
 
 def rebuild_stale_bundles(tables):
     paths = [(file.file_path.split("/"), file.modified_at) for file in tables.extract_files]
-    fresh = {tuple(parts[:2]) for parts, at in paths if len(parts) == 4 and parts[2] == "total" and at > datetime(2024, 3, 31, tzinfo=UTC)}
+    fresh = {
+        tuple(parts[:2])
+        for parts, at in paths
+        if len(parts) == 4 and parts[2] == "total" and at > datetime(2024, 3, 31, tzinfo=UTC)
+    }
     for table, file in csv_tables(tables):
         if table[:2] in fresh:
             continue
         if parsed := read_csv(file.content):
             header, *records = parsed
-            yield *table, "bundled", len(records), len(header), sum(field != "" for record in records for field in record)
+            yield (
+                *table,
+                "bundled",
+                len(records),
+                len(header),
+                sum(field != "" for record in records for field in record),
+            )
         else:
             yield *table, "rejected", None, None, None
 
@@ -147,7 +169,9 @@ def check_extract_links(tables):
 
 
 def recover_table_tree(tables):
-    headers = {table: file.content.split("\n")[0].removesuffix("\r") for table, file in csv_tables(tables) if file.content}
+    headers = {
+        table: file.content.split("\n")[0].removesuffix("\r") for table, file in csv_tables(tables) if file.content
+    }
     parents = {table: parent_of(header.split(",")) for table, header in headers.items()}
     for table in parents:
         chain = [table]

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow as pa
@@ -44,5 +45,16 @@ def data_dir(request, samples, tmp_path_factory):
     folder = tmp_path_factory.mktemp("tables")
     for name, rows in awkward_rows().items():
         sample = pq.read_table(samples / "sf0.001" / f"{name}.parquet")
-        pq.write_table(pa.concat_tables([sample, pa.Table.from_pylist(rows, sample.schema)]), folder / f"{name}.parquet")
+        pq.write_table(
+            pa.concat_tables([sample, pa.Table.from_pylist(rows, sample.schema)]), folder / f"{name}.parquet"
+        )
     return str(folder)
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """Start the module's ``run_query`` for each of its selected tests, a few at a time, as futures by name."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(request.module.run_query, spark, data_dir, name) for name in names}
+    pool.shutdown(cancel_futures=True)

@@ -22,7 +22,10 @@ JSON_TEXTS = ("document", "entries", "payload_json")
 def load_tables(data_dir):
     """Return all tables as lists of rows whose columns are attributes."""
     return SimpleNamespace(
-        **{name: [SimpleNamespace(**row) for row in pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()] for name in SCHEMAS}
+        **{
+            name: [SimpleNamespace(**row) for row in pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()]
+            for name in SCHEMAS
+        }
     )
 
 
@@ -46,7 +49,11 @@ def tuples(frame):
 def comparable(rows):
     """Leave the generated keys out of result rows, and read their JSON texts as values."""
     return [
-        tuple(json.loads(value) if name in JSON_TEXTS and value else value for name, value in row.items() if name not in GENERATED_KEYS)
+        tuple(
+            json.loads(value) if name in JSON_TEXTS and value else value
+            for name, value in row.items()
+            if name not in GENERATED_KEYS
+        )
         for row in rows
     ]
 
@@ -57,7 +64,9 @@ def assert_same_rows(actual, expected):
         known, found = set(map(_sort_key, expected)), set(map(_sort_key, actual))
         unexpected = [row for row in actual if _sort_key(row) not in known]
         missing = [row for row in expected if _sort_key(row) not in found]
-        raise AssertionError(f"{len(actual)} rows for {len(expected)}\nunexpected: {unexpected[:4]}\nmissing: {missing[:4]}")
+        raise AssertionError(
+            f"{len(actual)} rows for {len(expected)}\nunexpected: {unexpected[:4]}\nmissing: {missing[:4]}"
+        )
 
 
 def assert_sound_keys(rows, parent_columns):

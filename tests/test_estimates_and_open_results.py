@@ -38,7 +38,9 @@ def test_distinct_strings_are_within_five_percent(spark, data_dir):
 def test_array_size_quantiles(spark, data_dir):
     sizes = {key: list(map(len, arrays)) for key, arrays in values_of_type(data_dir, list).items()}
     rows = tuples(schemas.approx_array_size_quantiles(spark, data_dir))
-    assert_same_rows([row[:5] for row in rows], [(*key, len(found), sum(found), max(found)) for key, found in sizes.items()])
+    assert_same_rows(
+        [row[:5] for row in rows], [(*key, len(found), sum(found), max(found)) for key, found in sizes.items()]
+    )
     for row in rows:
         assert_quantiles(sizes[row[:2]], row[5:], (0.5, 0.9, 0.99))
 
@@ -56,12 +58,22 @@ def test_forecast_beats_the_mean_on_held_out_loads(spark, samples):
     data_dir = str(samples / "sf0.01")
     loads = {row.log_id: row for row in load_tables(data_dir).endpoint_logs if row.kind == "written"}.values()
     loads = [row for row in loads if None not in (row.table_name, row.records)]
-    history = grouped(((row.endpoint_id, row.table_name), row.records) for row in loads if row.logged_at < operations.FORECAST_START)
-    held_out = [row for row in loads if row.logged_at >= operations.FORECAST_START and len(history[row.endpoint_id, row.table_name]) >= 5]
+    history = grouped(
+        ((row.endpoint_id, row.table_name), row.records) for row in loads if row.logged_at < operations.FORECAST_START
+    )
+    held_out = [
+        row
+        for row in loads
+        if row.logged_at >= operations.FORECAST_START and len(history[row.endpoint_id, row.table_name]) >= 5
+    ]
 
     rows = tuples(operations.forecast_table_rows(spark, data_dir))
-    assert_same_rows([row[:4] for row in rows], [(row.log_id, row.endpoint_id, row.table_name, row.records) for row in held_out])
-    assert all(expected >= 0 and unusual != (expected / 2 <= actual <= expected * 2) for *_, actual, expected, unusual in rows)
+    assert_same_rows(
+        [row[:4] for row in rows], [(row.log_id, row.endpoint_id, row.table_name, row.records) for row in held_out]
+    )
+    assert all(
+        expected >= 0 and unusual != (expected / 2 <= actual <= expected * 2) for *_, actual, expected, unusual in rows
+    )
     error_of_mean = sum(abs(row.records - mean(history[row.endpoint_id, row.table_name])) for row in held_out)
     assert sum(abs(actual - expected) for *_, actual, expected, _ in rows) < error_of_mean / 2
 
@@ -72,7 +84,9 @@ def test_key_batches_lose_and_add_nothing(spark, data_dir):
     totals = grouped((endpoint, times) for endpoint, _, _, times in wanted)
     rows = tuples(fetching.batch_key_requests(spark, data_dir))
     assert_same_rows([row[:4] for row in rows], wanted)
-    assert all(1 <= largest <= 100 and bodies == ceil(sum(totals[endpoint]) / 100) for endpoint, *_, largest, bodies in rows)
+    assert all(
+        1 <= largest <= 100 and bodies == ceil(sum(totals[endpoint]) / 100) for endpoint, *_, largest, bodies in rows
+    )
 
 
 def test_chunks_hold_every_document_once(spark, data_dir):
@@ -80,7 +94,10 @@ def test_chunks_hold_every_document_once(spark, data_dir):
     sizes = Counter(row.endpoint_id for row, _ in documents.documents(tables))
     limited = [spec for spec in tables.endpoint_specs if (spec.record_limit or 0) > 0 and sizes[spec.endpoint_id]]
     rows = tuples(loading.write_chunked_files(spark, data_dir))
-    assert_same_rows([row[:4] for row in rows], [(spec.endpoint_id, spec.record_limit, *[sizes[spec.endpoint_id]] * 2) for spec in limited])
+    assert_same_rows(
+        [row[:4] for row in rows],
+        [(spec.endpoint_id, spec.record_limit, *[sizes[spec.endpoint_id]] * 2) for spec in limited],
+    )
     assert all(largest <= limit and files * largest >= size for _, limit, size, _, files, largest in rows)
 
 
@@ -105,7 +122,15 @@ def test_typed_cells_account_for_every_value(spark, data_dir):
 
 def test_statements_flattened_by_schema_equal_the_declared_ones(spark, data_dir):
     flat = flattening.flatten_pay_statements(spark, data_dir).drop("GID", "PARENT_GID")
-    assert flat.columns == ["STATEMENT_NO", "PAID", "METHOD", "NET_CENTS", "NET_CURRENCY", "NET_BANK_CODE", "NET_SHARES"]
+    assert flat.columns == [
+        "STATEMENT_NO",
+        "PAID",
+        "METHOD",
+        "NET_CENTS",
+        "NET_CURRENCY",
+        "NET_BANK_CODE",
+        "NET_SHARES",
+    ]
     assert_same_rows(tuples(flat), [row[4:] for row in documents.unnest_pay_statements(load_tables(data_dir))])
 
 

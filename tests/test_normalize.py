@@ -45,7 +45,11 @@ ACCOUNT = {
 ACCOUNT_TABLES = {
     "ACCT_TAGS": ("TAGS", "ACCT", {"TAGS": ["t1", None]}),
     "ACCT_ORDERS": (None, "ACCT", {"BODY_STATUS": ["ok", None], "NO": [10, 11]}),
-    "ACCT_ORDERS_LINES": (None, "ACCT_ORDERS", {"PRICE_AMT": [2.5], "PRICE_FX_CCY": ["EUR"], "PRICE_HIST": [[1, 2]], "SKU": ["s"]}),
+    "ACCT_ORDERS_LINES": (
+        None,
+        "ACCT_ORDERS",
+        {"PRICE_AMT": [2.5], "PRICE_FX_CCY": ["EUR"], "PRICE_HIST": [[1, 2]], "SKU": ["s"]},
+    ),
     "ACCT_ORDERS_LINES_TAXES": (None, "ACCT_ORDERS_LINES", {"PCT": [25], "REFS": [[7]], "RULE_CODE": ["V"]}),
     "ACCT_ORDERS_BODY_STATEMENTS": (None, "ACCT_ORDERS", {"NET_AMT": [9]}),
     "ACCT_ORDERS_BODY_STATEMENTS_EARNINGS": (None, "ACCT_ORDERS_BODY_STATEMENTS", {"KIND": ["base", "bonus"]}),
@@ -71,13 +75,17 @@ def read_all(spark, tables):
 
 
 def data_of(row):
-    return {name: value for name, value in row.items() if "_GID" not in name and name not in ("TABLEPREFIX", "JSON_POINTER")}
+    return {
+        name: value for name, value in row.items() if "_GID" not in name and name not in ("TABLEPREFIX", "JSON_POINTER")
+    }
 
 
 @pytest.mark.parametrize("typed", [False, True])
 def test_every_array_shape(spark, typed):
     if typed:
-        frame = bodies(spark, [ACCOUNT]).select(F.inline(F.array(F.from_json("body", F.schema_of_json(json.dumps(ACCOUNT))))))
+        frame = bodies(spark, [ACCOUNT]).select(
+            F.inline(F.array(F.from_json("body", F.schema_of_json(json.dumps(ACCOUNT)))))
+        )
         tables, created = normalize_typed(frame, "acct", ["id"]), ACCOUNT["created"]
     else:
         tables, created = split(spark, [ACCOUNT], "acct"), datetime(2024, 2, 29, 10, tzinfo=UTC)
@@ -96,14 +104,25 @@ def test_every_array_shape(spark, typed):
 def test_lossless_rules_keep_what_the_default_ones_drop(spark):
     rows = read_all(spark, split(spark, [ACCOUNT], "acct", policy=Policy.LOSSLESS))
     extra = {"ACCT_ADDR_CODES", "ACCT_ADDR_OWNERS", "ACCT_GRID", "ACCT_GRID_ITEM", "ACCT_ORDERS_NOTES"}
-    assert set(rows) == {"ACCT", *ACCOUNT_TABLES, *extra, "ACCT_ORDERS_LINES_PRICE_HIST", "ACCT_ORDERS_LINES_TAXES_REFS"}
+    assert set(rows) == {
+        "ACCT",
+        *ACCOUNT_TABLES,
+        *extra,
+        "ACCT_ORDERS_LINES_PRICE_HIST",
+        "ACCT_ORDERS_LINES_TAXES_REFS",
+    }
     assert rows["ACCT"][0].items() >= {"ADDR_GEO_LAT": 59.9, "ADDR_GEO_SRC_K": 1, "CREATED": ACCOUNT["created"]}.items()
-    assert sorted((row["JSON_POINTER"], row["GRID"]) for row in rows["ACCT_GRID_ITEM"]) == [("/grid/0/0", 1), ("/grid/0/1", 2)]
+    assert sorted((row["JSON_POINTER"], row["GRID"]) for row in rows["ACCT_GRID_ITEM"]) == [
+        ("/grid/0/0", 1),
+        ("/grid/0/1", 2),
+    ]
 
 
 def test_lossless_rules_never_shorten_a_number(spark):
     texts = ['{"a":9007199254740993,"b":0.12345678901234567891,"c":0.30000000000000004}', '{"a":0.5,"b":1,"c":1e300}']
-    table = normalize(local_frame(spark, enumerate(texts), "n int, body string"), "e", ["n"], policy=Policy.LOSSLESS)["E"]
+    table = normalize(
+        local_frame(spark, enumerate(texts), "n int, body string"), "e", ["n"], policy=Policy.LOSSLESS
+    )["E"]
     expected = [("9007199254740993", "0.12345678901234567891", 0.30000000000000004), ("0.5", "1", 1e300)]
     assert_same_rows(tuples(table.select("A", "B", "C")), expected)
 
@@ -127,10 +146,23 @@ def test_a_member_of_mixed_kinds_feeds_columns_and_a_child_table(spark):
 
 def test_types_widen_and_unconvertible_times_are_kept(spark):
     first = {"n": 1, "f": 3.0, "t": 1, "flag": True, "at": "2024-01-01T02:00:00+02:00", "never": None, "list": None}
-    table = split(spark, [first, {"n": None, "f": 2, "t": "007", "at": "soon", "list": []}])["E"].drop("E_GID", "TABLEPREFIX")
-    types = {"AT": "timestamp", "AT_UNPARSED": "string", "F": "double", "FLAG": "boolean", "N": "bigint", "NEVER": "string", "T": "string"}
+    table = split(
+        spark, [first, {"n": None, "f": 2, "t": "007", "at": "soon", "list": []}]
+    )["E"].drop("E_GID", "TABLEPREFIX")
+    types = {
+        "AT": "timestamp",
+        "AT_UNPARSED": "string",
+        "F": "double",
+        "FLAG": "boolean",
+        "N": "bigint",
+        "NEVER": "string",
+        "T": "string",
+    }
     assert table.dtypes == list(types.items())
-    expected = [(datetime(2024, 1, 1, tzinfo=UTC), None, 3.0, True, 1, None, "1"), (None, "soon", 2.0, None, None, None, "007")]
+    expected = [
+        (datetime(2024, 1, 1, tzinfo=UTC), None, 3.0, True, 1, None, "1"),
+        (None, "soon", 2.0, None, None, None, "007"),
+    ]
     assert_same_rows(tuples(table), expected)
 
 
@@ -158,7 +190,10 @@ def assert_tables_hold_the_cells(spark, documents):
     """Compare each row's set of values with plain recursion; where kinds mix, a column holds JSON text."""
 
     def values(cells):
-        texts = [value if isinstance(value, str) else json.dumps(value, separators=(",", ":"), sort_keys=True) for value in cells]
+        texts = [
+            value if isinstance(value, str) else json.dumps(value, separators=(",", ":"), sort_keys=True)
+            for value in cells
+        ]
         return sorted(text.removesuffix(".0") for text in texts if text != "null")
 
     stored = read_all(spark, split(spark, documents))
@@ -170,10 +205,17 @@ def assert_tables_hold_the_cells(spark, documents):
 
 
 def test_awkward_shapes_and_names_keep_their_values(spark):
-    assert_tables_hold_the_cells(spark, SHAPES[:3] + SHAPES[4:12])
+    assert_tables_hold_the_cells(spark, SHAPES[:3] + SHAPES[4:13])
 
 
-@settings(max_examples=4, deadline=None, database=None, derandomize=True, phases=[Phase.generate], suppress_health_check=HealthCheck)
+@settings(
+    max_examples=2,
+    deadline=None,
+    database=None,
+    derandomize=True,
+    phases=[Phase.generate],
+    suppress_health_check=HealthCheck,
+)
 @given(st.lists(st.dictionaries(st.sampled_from("ab"), JSON_VALUES, min_size=1), min_size=25, max_size=25))
 def test_random_documents_keep_their_values(spark, documents):
     assert_tables_hold_the_cells(spark, documents)

@@ -2,7 +2,6 @@
 
 import json
 import random
-from collections import Counter
 from datetime import UTC, datetime, timedelta
 from itertools import accumulate
 
@@ -30,14 +29,18 @@ from tests.helpers import assert_same_rows, physical_plan, table_frame, tuples
 
 @pytest.mark.parametrize("levels", [1, 3, 8])
 def test_walk_finds_every_value_whatever_the_compiled_depth(spark, levels):
-    documents = parse_documents(local_frame(spark, enumerate(map(json.dumps, SHAPES)), "n int, body string")).drop("body")
+    documents = parse_documents(
+        local_frame(spark, enumerate(map(json.dumps, SHAPES)), "n int, body string")
+    ).drop("body")
     nodes = walk(documents, levels=levels)
     expected = [
         (n, json_rules.pointer_of(steps), json_rules.path_of(steps), json_rules.kind(value), *json_rules.spread(value))
         for n, document in enumerate(SHAPES)
         for steps, value in json_rules.nodes(document)
     ]
-    assert_same_rows(tuples(nodes.select("n", "pointer", "path", "kind", "text_value", "number_value", "bool_value")), expected)
+    assert_same_rows(
+        tuples(nodes.select("n", "pointer", "path", "kind", "text_value", "number_value", "bool_value")), expected
+    )
     assert "Exchange" not in physical_plan(nodes)
 
 
@@ -50,7 +53,10 @@ def test_running_totals_carry_across_the_ranges_of_a_hot_key(spark):
         totals = tuples(with_total_before(frame, ["key"], ["at"], F.col("amount"), "before").drop("amount"))
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    assert_same_rows(totals, [(key, at, total) for key, values in amounts.items() for at, total in enumerate(accumulate([0, *values[:-1]]))])
+    assert_same_rows(
+        totals,
+        [(key, at, total) for key, values in amounts.items() for at, total in enumerate(accumulate([0, *values[:-1]]))],
+    )
 
 
 def test_chains_of_any_length_end_or_stop_before_a_repeat(spark):
@@ -64,8 +70,12 @@ def test_chains_of_any_length_end_or_stop_before_a_repeat(spark):
             chain.append(links[chain[-1]])
         expected += [("k", start, step, node, node == chain[-1]) for step, node in enumerate(chain)]
 
-    edges = local_frame(spark, [("other", 300, 0), *[("k", *link) for link in links.items()]], "key string, node int, next int")
-    visits = follow_chains(local_frame(spark, [("k", start) for start in starts], "key string, start int"), edges, ["key"])
+    edges = local_frame(
+        spark, [("other", 300, 0), *[("k", *link) for link in links.items()]], "key string, node int, next int"
+    )
+    visits = follow_chains(
+        local_frame(spark, [("k", start) for start in starts], "key string, start int"), edges, ["key"]
+    )
     assert_same_rows(tuples(with_last_visit(visits, ["key"])), expected)
 
 
@@ -77,11 +87,15 @@ def test_distributed_naming_equals_naming_one_by_one(spark):
     fields = local_frame(spark, rows, "t int, pointer string, base_name string")
     reserved = local_frame(spark, [(table, "A_3") for table in tables], "t int, base_name string")
     names = [name for wanted in tables.values() for name in unique_names(wanted, ["A_3"])]
-    assert_same_rows(tuples(resolve_names(fields, reserved, ["t"])), [(*row, name) for row, name in zip(rows, names, strict=True)])
+    assert_same_rows(
+        tuples(resolve_names(fields, reserved, ["t"])), [(*row, name) for row, name in zip(rows, names, strict=True)]
+    )
 
 
 def test_gaps_are_found_within_and_between_blocks(spark):
-    landed = local_frame(spark, [("s", page) for page in (-3, 1, 1, 3, 4, 7, 8, 21)] + [("whole", 0)], "scan string, page_no int")
+    landed = local_frame(
+        spark, [("s", page) for page in (-3, 1, 1, 3, 4, 7, 8, 21)] + [("whole", 0)], "scan string, page_no int"
+    )
     expected = [("s", 0, 0, 1), ("s", 2, 2, 1), ("s", 5, 6, 2), ("s", 9, 20, 12)]
     assert_same_rows(tuples(missing_pages(landed, ["scan"], pages_per_block=4)), expected)
 
@@ -97,7 +111,9 @@ def test_batches_are_united_by_name_with_wider_types(spark):
 
 
 def test_structs_are_flattened_and_only_booleans_become_text(spark):
-    nested = spark.sql("SELECT named_struct('b', true, 'c', named_struct('d', array(1))) AS a, 0 AS `a.b`, CAST(NULL AS boolean) AS e")
+    nested = spark.sql(
+        "SELECT named_struct('b', true, 'c', named_struct('d', array(1))) AS a, 0 AS `a.b`, CAST(NULL AS boolean) AS e"
+    )
     flat = booleans_to_text(flatten_structs(nested))
     assert (flat.columns, tuples(flat)) == (["A_B_2", "A_C_D", "A_B", "E"], [("true", [1], 0, None)])
     assert flatten_structs(nested, max_depth=2).columns[1] == "A_C"
@@ -108,14 +124,22 @@ def test_timestamp_columns_by_sample_and_in_strict_mode(spark):
     table = local_frame(spark, rows, "at int, early string, late string, year string")
     assert timestamp_columns(table) == ["early", "late"]
     assert timestamp_columns(table, sample_rows=9, order=["at"]) == ["early"]
-    assert_same_rows(tuples(promote_columns(table, ["early"]).select("early")), [(json_rules.instant(text),) for text in TIMES])
+    assert_same_rows(
+        tuples(promote_columns(table, ["early"]).select("early")), [(json_rules.instant(text),) for text in TIMES]
+    )
     with pytest.raises(PySparkException, match="late holds a value that is no zoned time"):
         promote_columns(table, ["late"], strict=True).collect()
 
 
 def test_strict_promotion_of_root_members_stops_on_a_rejected_value(spark):
-    rows = [{"doc_id": at, "endpoint_id": 1, "run_id": 1, "body": json.dumps({"seen": value})} for at, value in enumerate([TIMES[0], None, 5])]
-    documents, limits = parse_documents(table_frame(spark, "raw_documents", rows)), table_frame(spark, "endpoint_specs", [])
+    rows = [
+        {"doc_id": at, "endpoint_id": 1, "run_id": 1, "body": json.dumps({"seen": value})}
+        for at, value in enumerate([TIMES[0], None, 5])
+    ]
+    documents, limits = (
+        parse_documents(table_frame(spark, "raw_documents", rows)),
+        table_frame(spark, "endpoint_specs", []),
+    )
     assert len(promote_root_members(documents.where("doc_id < 2"), limits, strict=True).collect()) == 1
     with pytest.raises(PySparkException, match="seen holds a value that is no zoned time"):
         promote_root_members(documents, limits, strict=True).collect()
@@ -126,11 +150,25 @@ def test_renames_are_found_by_values_or_names_and_decoys_are_not(spark):
         return {"id": number, "tel": f"+{number}", "zip": number * 3, "lastSeen": f"old {number}", "gone": f"g{number}"}
 
     def new(number):
-        return {"id": number, "contact": {"phone": f"+{number}"}, "postcode": str(number * 3), "last_seen": "new", "gone2": "n"}
-
-    runs = [{"run_id": run, "endpoint_id": 1, "started_at": START + timedelta(run), "status": "completed"} for run in (1, 2)]
+        return {
+            "id": number,
+            "contact": {"phone": f"+{number}"},
+            "postcode": str(number * 3),
+            "last_seen": "new",
+            "gone2": "n",
+        }
+
+    runs = [
+        {"run_id": run, "endpoint_id": 1, "started_at": START + timedelta(run), "status": "completed"} for run in (1, 2)
+    ]
     raw = [
-        {"doc_id": run * 100 + number, "endpoint_id": 1, "run_id": run, "account_id": 1, "body": json.dumps(make(number))}
+        {
+            "doc_id": run * 100 + number,
+            "endpoint_id": 1,
+            "run_id": run,
+            "account_id": 1,
+            "body": json.dumps(make(number)),
+        }
         for run, make in ((1, old), (2, new))
         for number in range(30)
     ]
@@ -145,7 +183,10 @@ def test_the_row_model_ignores_broken_loads_and_the_future(spark):
     loads = local_frame(spark, rows, "endpoint_id bigint, table_name string, records bigint, logged_at timestamp")
     model = forecast.fit_row_model(loads, datetime(2024, 3, 21, tzinfo=UTC))
     judged = forecast.with_expectation(loads.where("records IN (7, 8, 2250)").distinct(), model)
-    assert_same_rows(tuples(judged.select("records", "expected_records", "unusual")), [(2250, 2250.0, False), (7, 2300.0, True), (8, 8.0, False)])
+    assert_same_rows(
+        tuples(judged.select("records", "expected_records", "unusual")),
+        [(2250, 2250.0, False), (7, 2300.0, True), (8, 8.0, False)],
+    )
 
 
 def test_too_much_metadata_is_an_error_and_never_cut_short(spark):

@@ -3,7 +3,17 @@
 import duckdb
 import pytest
 
-from tablewright.queries import business, fetching, files, flattening, loading, normalizing, operations, records, streams
+from tablewright.queries import (
+    business,
+    fetching,
+    files,
+    flattening,
+    loading,
+    normalizing,
+    operations,
+    records,
+    streams,
+)
 from tablewright.queries.sql import read_sql
 from tablewright.sources.tables import SCHEMAS
 from tests.helpers import assert_same_rows, tuples
@@ -36,9 +46,14 @@ def database(data_dir):
         yield connection
 
 
+def run_query(spark, data_dir, name):
+    result = STATED_IN_SQL[name](spark, data_dir)
+    return result.columns, tuples(result)
+
+
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_query_matches_sql(spark, data_dir, database, name):
+def test_query_matches_sql(results, database, name):
+    columns, rows = results[name].result()
     expected = database.execute(read_sql(name))
-    actual = STATED_IN_SQL[name](spark, data_dir)
-    assert actual.columns == [column[0] for column in expected.description]
-    assert_same_rows(tuples(actual), expected.fetchall())
+    assert columns == [column[0] for column in expected.description]
+    assert_same_rows(rows, expected.fetchall())

@@ -48,7 +48,11 @@ def test_order_batching_and_stops_change_nothing(spark, data_dir, tmp_path, monk
     }
 
     def catch_up(job_folder, source):
-        return tuples(job_type(spark, str(tmp_path / job_folder), *extras.get(job_type, [])).catch_up(stream_table(spark, str(source), name)))
+        return tuples(
+            job_type(spark, str(tmp_path / job_folder), *extras.get(job_type, [])).catch_up(
+                stream_table(spark, str(source), name)
+            )
+        )
 
     def stop(*marker, after):
         if after:
@@ -77,13 +81,27 @@ def test_files_of_a_real_tree_are_read_once(spark, tmp_path):
 
 
 def test_a_snapshot_is_never_replaced_by_an_older_or_empty_one(spark, tmp_path):
-    bodies = {1: json.dumps({"late": [1]}), 2: json.dumps({"kids": [1, 2]}), 3: "{}", 4: "{cut off", 5: json.dumps({"failed": [1]})}
-    rows = [{"doc_id": run, "endpoint_id": 1, "endpoint_name": "e", "run_id": run, "body": body} for run, body in bodies.items()]
+    bodies = {
+        1: json.dumps({"late": [1]}),
+        2: json.dumps({"kids": [1, 2]}),
+        3: "{}",
+        4: "{cut off",
+        5: json.dumps({"failed": [1]}),
+    }
+    rows = [
+        {"doc_id": run, "endpoint_id": 1, "endpoint_name": "e", "run_id": run, "body": body}
+        for run, body in bodies.items()
+    ]
     raw, publisher = table_frame(spark, "raw_documents", rows), scratch_publisher(spark, str(tmp_path))
 
     def arrive(*runs):
         markers = [
-            {"run_id": run, "endpoint_id": 1, "started_at": START + timedelta(run), "status": "failed" if run == 5 else "completed"}
+            {
+                "run_id": run,
+                "endpoint_id": 1,
+                "started_at": START + timedelta(run),
+                "status": "failed" if run == 5 else "completed",
+            }
             for run in runs
         ]
         deliver(tmp_path, "sync_runs", arrow_table("sync_runs", markers))
@@ -98,7 +116,9 @@ def test_a_snapshot_is_never_replaced_by_an_older_or_empty_one(spark, tmp_path):
 
 def test_an_upsert_table_stays_right_across_rewrites(spark, tmp_path):
     schema = "key bigint, total bigint"
-    table = incremental.UpsertTable(spark, str(tmp_path), schema, lambda rows: rows.groupBy("key").agg(F.sum("total").alias("total")), 2)
+    table = incremental.UpsertTable(
+        spark, str(tmp_path), schema, lambda rows: rows.groupBy("key").agg(F.sum("total").alias("total")), 2
+    )
     for count, step in enumerate([0, 1, 4, 5, 9], 1):
         for _ in range(2):
             table.upsert(local_frame(spark, [(0, 1), (step + 1, 1)], schema), step)

@@ -83,7 +83,9 @@ def test_passing_failures_are_retried_with_growing_pauses(monkeypatch):
     assert LiveApi().fetch(ScriptedSession(reply(500), requests.ConnectionError()), CALL, None, HOST) == (None, None)
 
 
-@pytest.mark.parametrize("other", [ELSEWHERE, HOST.replace("https", "http"), f"{HOST}:8443", f"{HOST}@elsewhere.example"])
+@pytest.mark.parametrize(
+    "other", [ELSEWHERE, HOST.replace("https", "http"), f"{HOST}:8443", f"{HOST}@elsewhere.example"]
+)
 def test_a_redirect_takes_no_secret_to_another_host(other):
     session = ScriptedSession(reply(307, location="/moved"), reply(302, location=other), reply(200))
     LiveApi().fetch(session, CALL, "{}", HOST)
@@ -111,7 +113,9 @@ def test_every_paging_and_authentication_mode_then_a_restart(spark, tmp_path):
     def sync(rows, run_id, open_session):
         transport = LiveApi(max_concurrency=2, max_pages=6, open_session=open_session)
         keys = keys_in_warehouse(publisher.destinations["warehouse"])
-        result = sync_endpoints(Sources(table_frame(spark, "endpoint_specs", rows), scans, transport, keys), landing, publisher, run_id)
+        result = sync_endpoints(
+            Sources(table_frame(spark, "endpoint_specs", rows), scans, transport, keys), landing, publisher, run_id
+        )
         return {table.name: table for table in result.tables}, result.failures
 
     tables, failures = sync(specs, 1, SmallApi)
@@ -138,7 +142,10 @@ def test_every_paging_and_authentication_mode_then_a_restart(spark, tmp_path):
 
 
 def test_a_strict_gate_stops_after_writing_the_quarantine(spark, tmp_path):
-    rows = [{"response_id": 1, "endpoint_id": 1, "status": 200, "body": "{}"}, {"response_id": 2, "endpoint_id": 1, "status": 500}]
+    rows = [
+        {"response_id": 1, "endpoint_id": 1, "status": 200, "body": "{}"},
+        {"response_id": 2, "endpoint_id": 1, "status": 500},
+    ]
     specs, responses = table_frame(spark, "endpoint_specs", []), table_frame(spark, "api_responses", rows)
     assert gate(specs, responses.where("status = 200"), str(tmp_path / "none"), strict=True).count() == 1
     with pytest.raises(RejectedResponse, match="bad_status"):
@@ -147,7 +154,10 @@ def test_a_strict_gate_stops_after_writing_the_quarantine(spark, tmp_path):
 
 
 def test_the_command_line_loads_a_real_folder_tree_twice_alike(spark, tmp_path, capsys):
-    files = {"31-01-2024 23:00:00": {"a.json": '{"old":1}'}, "01-02-2024 10:00:00": {"a.json": '[{"n":1},\n{"n":2}]', "b.json": "[{"}}
+    files = {
+        "31-01-2024 23:00:00": {"a.json": '{"old":1}'},
+        "01-02-2024 10:00:00": {"a.json": '[{"n":1},\n{"n":2}]', "b.json": "[{"},
+    }
     for stamp, contents in files.items():
         folder = tmp_path / "landing" / "cli_tenant/raw/v1/things" / stamp / "od_response"
         folder.mkdir(parents=True)
