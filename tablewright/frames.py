@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MAX_METADATA_ROWS = 1_000_000
-CONCURRENT_JOBS = 8
+MAX_CONCURRENT_JOBS = 32
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -100,11 +100,9 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return union_all(frames[:middle]).unionByName(union_all(frames[middle:]))
 
 
-def run_concurrently(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], jobs: int = CONCURRENT_JOBS
-) -> list[Result]:
+def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit one Spark job per item, several at a time, so that small tables share the cluster."""
-    with ThreadPoolExecutor(jobs) as pool:
+    with ThreadPoolExecutor(min(spark.sparkContext.defaultParallelism, MAX_CONCURRENT_JOBS)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]
 

@@ -167,4 +167,5 @@ def arrays_ending_in_objects(value: Column) -> Column:
 
 
 def _last_is_object(objects: Column, arrays: Column) -> Column:
-    return F.try_element_at(F.filter(objects, lambda _, at: F.get(arrays, at).isNull()), F.lit(-1)).isNotNull()
+    votes = F.zip_with(objects, arrays, lambda an_object, an_array: F.when(an_array.isNull(), an_object.isNotNull()))
+    return F.coalesce(F.try_element_at(F.array_compact(votes), F.lit(-1)), F.lit(False))

@@ -143,7 +143,8 @@ def _layout(
     fixed_names = list(dict.fromkeys(name for columns in fixed.values() for name in columns))
     overflow = [OVERFLOW_COLUMN] if len(members) > max_columns else []
 
-    shown = ([table] if table.value_count else []) + members[:max_columns]
+    has_scalar_rows = table.value_count > 0 or any(origin.is_scalar_row for origin in fixed)
+    shown = ([table] if has_scalar_rows else []) + members[:max_columns]
     shown.sort(key=lambda field: (field.value_count == 0, field.pointer))
     names = unique_names([field.base_name or "_" for field in shown], reserved=fixed_names + overflow)
     spare_names = unique_names([name + UNPARSED_SUFFIX for name in names], reserved=fixed_names + names)

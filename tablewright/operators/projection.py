@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -88,9 +88,11 @@ def _project_origin(documents: DataFrame, layout: TableLayout, origin: Origin) -
     if origin.elements != "all":
         columns = [column for column in columns if bool(column.members) == (origin.elements == "objects")]
     if layout.overflow_name or origin.elements == "scalars":
-        element_type, values = T.VariantType(), _from_variant(columns, "element", 0)
+        cells_type, values = _from_struct(columns, "cells", 0)
+        rows = _rows(documents, origin, T.VariantType()).withColumn("cells", _cast("element", cells_type))
     else:
-        element_type, values = _from_struct(columns, "element", 0)
+        cells_type, values = _from_struct(columns, "element", 0)
+        rows = _rows(documents, origin, cells_type)
 
     selected = {name: origin.fixed_columns.get(name, "CAST(NULL AS string)") for name in layout.fixed_names}
     for column in layout.columns:
@@ -98,7 +100,7 @@ def _project_origin(documents: DataFrame, layout: TableLayout, origin: Origin) -
         selected |= {name: value for name in (column.name, column.unparsed_name) if name is not None}
     if layout.overflow_name:
         selected[layout.overflow_name] = "to_json(element)"
-    return _rows(documents, origin, element_type).selectExpr(*selected.values()).toDF(*selected)
+    return rows.selectExpr(*selected.values()).toDF(*selected)
 
 
 def _rows(documents: DataFrame, origin: Origin, element_type: T.DataType) -> DataFrame:
@@ -113,7 +115,7 @@ def _rows(documents: DataFrame, origin: Origin, element_type: T.DataType) -> Dat
     rows = documents.where(f"source_name = {sql_string(origin.source_name)}")
     if origin.has_mixed_root_array:
         rows = rows.where(ends_in_object(member("doc", *from_pointer(arrays[0]))) == (origin.elements == "objects"))
-    rows = rows.withColumn("_level_0", F.col("doc").try_cast(document_type).cast(_by_position(document_type)))
+    rows = rows.withColumn("_level_0", _cast("doc", document_type))
 
     pointers = ["CAST(NULL AS string)", "''"]
     for level, array in enumerate(arrays, 1):
@@ -163,6 +165,10 @@ def _from_variant(columns: Sequence[ColumnLayout], value: str, depth: int) -> di
     return values
 
 
+def _cast(variant: str, data_type: T.DataType) -> Column:
+    return F.col(variant).try_cast(data_type).cast(_by_position(data_type))
+
+
 def _by_position(data_type: T.DataType) -> T.DataType:
     """Rename all fields ``f0``, ``f1``...: Spark cannot select fields whose names differ only in case."""
     if isinstance(data_type, T.StructType):

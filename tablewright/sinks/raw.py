@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewright.frames import local_frame
-from tablewright.workspace import any_path_matches, child_path
+from tablewright.workspace import child_path, matching_paths
 
 NAME_FOLDERS = ("tenant", "schema_name", "endpoint_name")
 RUN_FOLDERS = (*NAME_FOLDERS, "run_id")
@@ -28,10 +28,11 @@ def read_landed(spark: SparkSession, root: str, schema: StructType | str, run_id
 
     The schema keeps names such as ``007`` as text, and an empty name is restored.
     """
-    folders = root if run_id is None else "/".join([root, *[f"{name}=*" for name in NAME_FOLDERS], f"run_id={run_id}"])
-    if not any_path_matches(spark, folders):
+    below_root = [] if run_id is None else [*[f"{name}=*" for name in NAME_FOLDERS], f"run_id={run_id}"]
+    folders = matching_paths(spark, "/".join([root, *below_root]))
+    if not folders:
         return local_frame(spark, [], schema)
-    return spark.read.schema(schema).option("basePath", root).parquet(folders).fillna("", list(NAME_FOLDERS))
+    return spark.read.schema(schema).option("basePath", root).parquet(*folders).fillna("", list(NAME_FOLDERS))
 
 
 def write_chunks(documents: DataFrame, root: str, limit: str = "record_limit") -> None:

@@ -81,9 +81,9 @@ def path_exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def any_path_matches(spark: SparkSession, pattern: str) -> bool:
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     file_system, path = _locate(spark, pattern)
-    return bool(file_system.globStatus(path))
+    return [entry.getPath().toString() for entry in file_system.globStatus(path) or ()]
 
 
 def folder_bytes(spark: SparkSession, location: str) -> int:

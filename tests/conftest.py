@@ -9,6 +9,8 @@ import pytest
 from tablewright.session import build_session
 from tests.awkward_rows import awkward_rows
 
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+
 
 def pytest_addoption(parser):
     parser.addoption("--tables", help="check the queries on this folder of TEST_DATA_DIR, such as sf0.01, as it is")
@@ -24,8 +26,10 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
+        "spark.driver.extraJavaOptions": f"{JVM_OPTIONS} -Dderby.system.home={folder}",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "20",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -180,6 +180,12 @@ def test_a_table_that_is_too_wide_keeps_its_rows_as_json(spark):
     assert [json.loads(row["OVERFLOW_JSON"]) for row in rows] == documents
 
 
+def test_very_long_mixed_arrays_and_arrays_of_nulls(spark):
+    tables = split(spark, [{"long": [{"lost": 1}, *range(50_000), []], "nulls": [None, None]}])
+    assert tuples(tables["E_LONG"].agg(F.count_distinct("LONG_GID"), F.max("LONG"))) == [(50_000, 49_999)]
+    assert tuples(tables["E_NULLS"].select("NULLS")) == [(None,), (None,)]
+
+
 def test_variant_input_and_no_input(spark):
     variants = bodies(spark, [{"a": 1}, [1]]).withColumn("body", F.parse_json("body"))
     assert tuples(normalize(variants, "e", ["n"])["E"].select("A")) == [(1,)]
