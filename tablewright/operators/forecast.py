@@ -55,6 +55,7 @@ def _minutes() -> Column:
 
 
 def _fit_lines(loads: DataFrame) -> DataFrame:
+    """Fit by least squares, then shrink each slope toward zero by how much noise there is for what it explains."""
     x, y = _minutes().cast("decimal(11, 0)"), F.col("records").cast("decimal(19, 0)")
     terms = {"x": x, "y": y, "xx": x * x, "xy": x * y, "yy": F.try_multiply(y, y)}
     means = loads.groupBy(*SERIES, "origin").agg(

@@ -69,6 +69,7 @@ def infer_columns(profile: DataFrame, policy: Policy) -> DataFrame:
     make a timestamp column. The field with the empty pointer stands for the table's whole rows.
     """
     kind, detail, pointer, is_cell = F.col("kind"), F.col("detail"), F.col("pointer"), F.col("is_cell")
+    # "only bigint" is an integer that a double cannot hold; mixed with floats, it makes the column text.
     cell_type = (
         F.when(kind == "boolean", "boolean")
         .when(kind == "integer", F.when(detail.isNull(), "bigint").otherwise("only bigint"))

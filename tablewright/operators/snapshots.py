@@ -109,7 +109,6 @@ def vanished_tables(runs: DataFrame, raw: DataFrame) -> DataFrame:
     run = [*RUN, "run_no", "last_run_no"]
     catalog = catalog_tables(keyed_documents(raw.join(completed_runs(runs), RUN)), run)
     sizes = catalog.groupBy(*run, "table_name").agg(F.sum("row_count").alias("row_count"))
-    last_seen = latest_by(sizes, ["endpoint_id", "table_name"], ["run_no"]).where(
-        F.col("run_no") < F.col("last_run_no")
-    )
-    return last_seen.select("endpoint_id", "table_name", F.col("run_id").alias("last_run_id"), "row_count")
+    last_seen = latest_by(sizes, ["endpoint_id", "table_name"], ["run_no"])
+    vanished = last_seen.where(F.col("run_no") < F.col("last_run_no"))
+    return vanished.select("endpoint_id", "table_name", F.col("run_id").alias("last_run_id"), "row_count")

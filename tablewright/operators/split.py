@@ -40,6 +40,8 @@ FIRST_LEVEL_DEPTH = 2
 
 _ROW_SHAPES = ("", FIRST_LEVEL, *SECOND_LEVEL, *THIRD_LEVEL)
 _TOWARD_ROWS = sorted({shape[:length] for shape in THIRD_LEVEL for length in range(len(shape) + 1)})
+# The scalars that end up in a cell: shallow ones of the root and of first-level rows, and all within a
+# second-level row but for the non-object elements of its own arrays.
 _KEPT_SCALAR_SHAPE = rf"^(m{{1,{ROOT_DEPTH}}}|me|mem{{1,{FIRST_LEVEL_DEPTH}}}(em(m.*|em.*)?)?)$"
 
 

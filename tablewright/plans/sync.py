@@ -64,29 +64,17 @@ def sync_endpoints(
     deleted records. Run the same ``run_id`` again to resume: endpoints that have landed are not
     called again, and those that are finished are not written again.
     """
-    spark, audit = sources.specs.sparkSession, publisher.audit
-    fetch_failures = fetch_and_land(sources, landing_root, audit, run_id)
-    targets = [
-        target for target in targets_of(sources.specs, F.lit(run_id)) if target.endpoint_id not in fetch_failures
-    ]
-
-    pages = landed_pages(spark, landing_root, run_id)
-    spoiled = cut_lineage(failed_scans(pages))
-    reasons = collect_metadata(spoiled.groupBy("endpoint_id", "reason").count(), "kinds of failed scans")
-    audit.record(
-        Event(endpoint_id, run_id, SCANS_FAILED, f"{scans} scan(s) gave nothing: {reason}")
-        for endpoint_id, reason, scans in reasons
-    )
-
-    whole = pages.where(F.col("page_no") != PROBE_PAGE).join(spoiled, ["endpoint_id", "request_id"], "anti")
-    documents = split_pages(whole).withColumns(
+    unfetched = fetch_and_land(sources, landing_root, publisher.audit, run_id)
+    pages = landed_pages(sources.specs.sparkSession, landing_root, run_id)
+    documents = split_pages(_of_whole_scans(pages, publisher.audit, run_id)).withColumns(
         {
             "source_name": F.col("endpoint_name"),
             "root_gid": document_key("run_id", "endpoint_id", "request_id", "page_no", "pos"),
         }
     )
+    targets = [target for target in targets_of(sources.specs, F.lit(run_id)) if target.endpoint_id not in unfetched]
     publication = publisher.publish_documents(documents, targets, policy)
-    publication.failures |= fetch_failures
+    publication.failures |= unfetched
     return publication
 
 
@@ -143,6 +131,17 @@ def targets_of(specs: DataFrame, run_id: Column) -> Sequence[Target]:
     return [Target(*row) for row in collect_metadata(places, "endpoints", MAX_ENDPOINTS)]
 
 
+def _of_whole_scans(pages: DataFrame, audit: AuditLog, run_id: int) -> DataFrame:
+    """Keep the data pages of the scans that went through, and log how many others failed and why."""
+    spoiled = cut_lineage(failed_scans(pages))
+    reasons = collect_metadata(spoiled.groupBy("endpoint_id", "reason").count(), "kinds of failed scans")
+    audit.record(
+        Event(endpoint_id, run_id, SCANS_FAILED, f"{scans} scan(s) gave nothing: {reason}")
+        for endpoint_id, reason, scans in reasons
+    )
+    return pages.where(F.col("page_no") != PROBE_PAGE).join(spoiled, ["endpoint_id", "request_id"], "anti")
+
+
 def _fetch_pages(paging: str, specs: DataFrame, sources: Sources, client: ApiClient) -> DataFrame:
     """Fetch the endpoints of one paging mode. A rejected page stands in for each scan that cannot start."""
     if paging == "keyed":
@@ -157,5 +156,6 @@ def _fetch_pages(paging: str, specs: DataFrame, sources: Sources, client: ApiCli
 
 
 def _addressed(pages: DataFrame, specs: DataFrame, run_id: int) -> DataFrame:
+    """Add the landing folders. Rebalancing gives a small endpoint one file and spreads a large one."""
     folders = specs.select("endpoint_id", "tenant", "schema_name", source_name().alias("endpoint_name"))
     return pages.hint("rebalance", "endpoint_id").join(folders, "endpoint_id").withColumn("run_id", F.lit(run_id))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from tablewright.queries.inputs import (
 )
 from tablewright.sinks.audit import AuditLog
 from tablewright.sinks.batches import refresh_in_batches
-from tablewright.sinks.publish import NewTable
+from tablewright.sinks.publish import Loads, NewTable
 from tablewright.sinks.raw import RUN_FOLDERS, land, read_chunks, read_landed, write_chunks
 from tablewright.sources.client import MAX_ENDPOINTS
 from tablewright.sources.tables import read_table
@@ -110,17 +111,10 @@ def replace_warehouse_table(spark: SparkSession, data_dir: str) -> DataFrame:
         staged = store(rows, folder, "contacts", partition_by=RUN)
         counts = [F.count(name).alias(name) for name in ("doc_id", "score_text", *CONTACT_FIELDS)]
         oldest_first = sorted(collect_metadata(staged.groupBy("run_no", *RUN).agg(*counts), "runs"))
-
-        def table_of(run: Row) -> NewTable:
-            batch = staged.where((F.col("endpoint_id") == run.endpoint_id) & (F.col("run_id") == run.run_id))
-            typed = batch if run.score_text else batch.withColumn("score", F.col("score").cast("bigint"))
-            filled = typed.select("doc_id", *RUN, *[name for name in CONTACT_FIELDS if run[name]])
-            return NewTable(CONTACTS.upper(), run.doc_id, lambda: filled)
-
-        for in_order in (oldest_first[::-1], oldest_first):
-            chosen = {run.endpoint_id: run for run in in_order}.values()
-            loads = {snapshot_target(run.endpoint_id, run.run_id): [table_of(run)] for run in chosen}
-            tables = publisher.publish_tables(loads).raise_for_failures().tables
+        first_runs = {run.endpoint_id: run for run in reversed(oldest_first)}
+        last_runs = {run.endpoint_id: run for run in oldest_first}
+        publisher.publish_tables(_contact_loads(staged, first_runs.values())).raise_for_failures()
+        tables = publisher.publish_tables(_contact_loads(staged, last_runs.values())).raise_for_failures().tables
     return union_batches([rows.drop("run_no", "score_text").limit(0), *map(publisher.read, tables)])
 
 
@@ -144,13 +138,13 @@ def export_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     with staging_folder(spark) as folder:
         staged = store(rows, folder, "companies", partition_by=RUN)
 
-        def rows_of(endpoint_id: int) -> Callable[[], DataFrame]:
-            return lambda: staged.where(F.col("endpoint_id") == endpoint_id).select(*blank.columns)
+        def rows_of(endpoint_id: int) -> DataFrame:
+            return staged.where(F.col("endpoint_id") == endpoint_id).select(*blank.columns)
 
-        loads = {
-            snapshot_target(endpoint_id, run_id, "csv"): [NewTable(COMPANIES.upper(), count, rows_of(endpoint_id))]
-            for endpoint_id, run_id, count in collect_metadata(staged.groupBy(*RUN).count(), "endpoints", MAX_ENDPOINTS)
-        }
+        loads = {}
+        for endpoint_id, run_id, count in collect_metadata(staged.groupBy(*RUN).count(), "endpoints", MAX_ENDPOINTS):
+            table = NewTable(COMPANIES.upper(), count, partial(rows_of, endpoint_id))
+            loads[snapshot_target(endpoint_id, run_id, "csv")] = [table]
         tables = publisher.publish_tables(loads).raise_for_failures().tables
     return union_all([blank, *map(publisher.read, tables)])
 
@@ -174,3 +168,17 @@ def preview_loaded_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = stored.groupBy("endpoint_id").agg(F.count("*").alias("table_rows"))
     preview = numbered.where(F.col("row_no") <= PREVIEW_ROWS).join(sizes, "endpoint_id")
     return preview.select("endpoint_id", "row_no", "doc_id", "record_id", "table_rows")
+
+
+def _contact_loads(contacts: DataFrame, runs: Iterable[Row]) -> Loads:
+    """Make a table of each run's contacts, given how many values that run has in each column."""
+
+    def rows_of(run: Row) -> DataFrame:
+        rows = contacts.where((F.col("endpoint_id") == run.endpoint_id) & (F.col("run_id") == run.run_id))
+        typed = rows if run.score_text else rows.withColumn("score", F.col("score").cast("bigint"))
+        return typed.select("doc_id", *RUN, *[name for name in CONTACT_FIELDS if run[name]])
+
+    return {
+        snapshot_target(run.endpoint_id, run.run_id): [NewTable(CONTACTS.upper(), run.doc_id, partial(rows_of, run))]
+        for run in runs
+    }

@@ -49,6 +49,9 @@ class Transport(Protocol):
     def send_keys(self, requests: DataFrame, calls: Calls) -> DataFrame:
         """Do the same for requests whose payload is a batch of keys."""
 
+    def ask_for_tokens(self, requests: DataFrame, calls: Calls) -> DataFrame:
+        """Do the same for requests whose answers are secret, and so must not be stored."""
+
     def follow(self, requests: DataFrame, calls: Calls) -> DataFrame:
         """Give a row per page that the links at ``next_path`` reach, with ``page_no``, its ``url`` and ``is_last``."""
 
@@ -121,7 +124,8 @@ def _credentials(specs: DataFrame) -> DataFrame:
 
 def _exchange_tokens(spark: SparkSession, transport: Transport, exchanges: Calls) -> dict[int, str | None]:
     rows = [(endpoint_id, call.home_url, None) for endpoint_id, call in exchanges.items()]
-    answers = transport.send(local_frame(spark, rows, "endpoint_id bigint, url string, payload_json string"), exchanges)
+    requests = local_frame(spark, rows, "endpoint_id bigint, url string, payload_json string")
+    answers = transport.ask_for_tokens(requests, exchanges)
     granted = with_json(answers.where(F.col("status") == 200), "body", "answer")
     tokens = granted.select("endpoint_id", as_string(member("answer", "access_token")))
     return dict(collect_metadata(tokens, "tokens", MAX_ENDPOINTS))

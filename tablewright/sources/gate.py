@@ -50,9 +50,8 @@ def response_verdict(paging: Column, kinds: tuple[str, ...] = CONTAINER_KINDS) -
 def with_verdicts(specs: DataFrame, responses: DataFrame) -> DataFrame:
     """Judge each response by the rule of its endpoint's paging mode."""
     with_paging = responses.join(specs.select("endpoint_id", "paging"), "endpoint_id", "left")
-    return with_json(with_paging, "body", "page").select(
-        *responses.columns, response_verdict(F.col("paging")).alias("verdict")
-    )
+    verdict = response_verdict(F.col("paging")).alias("verdict")
+    return with_json(with_paging, "body", "page").select(*responses.columns, verdict)
 
 
 def gate(specs: DataFrame, responses: DataFrame, quarantine: str, *, strict: bool = False) -> DataFrame:
@@ -63,16 +62,9 @@ def gate(specs: DataFrame, responses: DataFrame, quarantine: str, *, strict: boo
     judged = with_verdicts(specs, responses)
     judged.where(F.col("verdict") != "ok").write.parquet(quarantine)
     if strict:
-        rejected = (
-            responses.sparkSession.read.schema(judged.schema)
-            .parquet(quarantine)
-            .select("endpoint_id", "verdict")
-            .first()
-        )
-        if rejected:
-            raise RejectedResponse(
-                f"a response of endpoint {rejected.endpoint_id} is {rejected.verdict}; see {quarantine}"
-            )
+        rejected = responses.sparkSession.read.schema("endpoint_id bigint, verdict string").parquet(quarantine)
+        if first := rejected.first():
+            raise RejectedResponse(f"a response of endpoint {first.endpoint_id} is {first.verdict}; see {quarantine}")
     return judged
 
 

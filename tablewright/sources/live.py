@@ -59,8 +59,7 @@ class LiveApi:
     def send(self, requests: DataFrame, calls: Calls) -> DataFrame:
         return self._run(requests, calls, _one_page)
 
-    def send_keys(self, requests: DataFrame, calls: Calls) -> DataFrame:
-        return self._run(requests, calls, _one_page)
+    send_keys = ask_for_tokens = send
 
     def follow(self, requests: DataFrame, calls: Calls) -> DataFrame:
         """Walk each chain inside one task, as a link is only known once its page has come."""

@@ -20,15 +20,17 @@ from tablewright.workspace import cut_lineage
 class RecordedApi:
     """A transport that joins requests to recordings; the latest recording of a URL or key answers.
 
-    ``responses`` has ``response_id``, ``url``, ``status`` and ``body``. ``replies``, for keyed
-    endpoints, has ``reply_id``, ``endpoint_id``, ``key`` and ``body``. The latest recordings are stored
-    before they are joined, which leaves Spark free to split the requests for a hot URL or key.
+    ``responses`` has ``response_id``, ``url``, ``status`` and ``body``. ``replies``, for keyed endpoints,
+    has ``reply_id``, ``endpoint_id``, ``key`` and ``body``. The latest recordings are stored before they
+    are joined, which leaves Spark free to split the requests for a hot URL or key. The answers of the
+    ``auth_url`` values in ``specs`` are kept out of that copy.
     """
 
     wave_growth = 16
     max_pages = None
 
-    def __init__(self, responses: DataFrame, replies: DataFrame | None = None) -> None:
+    def __init__(self, specs: DataFrame, responses: DataFrame, replies: DataFrame | None = None) -> None:
+        self.token_urls = specs.select(F.col("auth_url").alias("url"))
         self.responses = responses.select("url", "response_id", "status", "body")
         self.replies = replies
         self._latest: DataFrame | None = None
@@ -51,6 +53,9 @@ class RecordedApi:
             .agg(F.lit(OK).alias("status"), body.alias("body"))
         )
 
+    def ask_for_tokens(self, requests: DataFrame, calls: Calls) -> DataFrame:
+        return requests.join(_latest_responses(self.responses.join(requests, "url", "semi")), "url", "left")
+
     def follow(self, requests: DataFrame, calls: Calls) -> DataFrame:
         scans = requests.withColumnRenamed("url", "start").fillna({"next_path": ""})
         paths = collect_metadata(scans.select("next_path").distinct(), "link paths", MAX_ENDPOINTS)
@@ -62,7 +67,7 @@ class RecordedApi:
     def _answers(self) -> DataFrame:
         with self._lock:
             if self._latest is None:
-                self._latest = cut_lineage(latest_by(self.responses, ["url"], ["response_id"]).drop("response_id"))
+                self._latest = cut_lineage(_latest_responses(self.responses.join(self.token_urls, "url", "anti")))
             return self._latest
 
     def _links(self, paths: list[str]) -> DataFrame:
@@ -78,3 +83,7 @@ class RecordedApi:
 
 def latest_replies(replies: DataFrame) -> DataFrame:
     return latest_by(replies, ["endpoint_id", "key"], ["reply_id"])
+
+
+def _latest_responses(responses: DataFrame) -> DataFrame:
+    return latest_by(responses, ["url"], ["response_id"]).drop("response_id")

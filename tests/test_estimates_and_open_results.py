@@ -140,3 +140,8 @@ def test_failed_scans_name_the_first_bad_page(spark, data_dir):
     scans = {page[0] for page in pages}
     listed = [(request, page_no) for _, request, page_no, _ in tuples(syncs.list_failed_scans(spark, data_dir))]
     assert_same_rows([row for row in listed if row[0] in scans], [page[:2] for page in pages if page[3] == "failed"])
+
+
+def test_the_one_rename_in_the_sample_is_found_and_nothing_else(spark, samples):
+    matches = schemas.match_renamed_fields(spark, str(samples / "sf0.01"))
+    assert set(tuples(matches.select("old_path", "new_path"))) == {("mail", "email")}
