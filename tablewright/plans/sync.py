@@ -147,7 +147,7 @@ def _fetch_pages(paging: str, specs: DataFrame, sources: Sources, client: ApiCli
     if paging == "keyed":
         if sources.read_keys is None:
             raise ValueError("keyed endpoints need Sources.read_keys")
-        return scan_by_keys(specs, sources.read_keys, client).select(*PAGE_COLUMNS)
+        return scan_by_keys(specs, sources.read_keys, client)
     requests = start_requests(specs, sources.scans)
     unsent = requests.where(~can_start()).select(
         "endpoint_id", "request_id", "url", F.lit(PROBE_PAGE).alias("page_no"), F.lit("bad_settings").alias("verdict")

@@ -42,6 +42,8 @@ class Transport(Protocol):
     """By what factor a scan of unknown length may widen its look-ahead from wave to wave."""
     max_pages: int | None
     """Beyond how many pages a scan is taken for a runaway and fails as a whole, if at all."""
+    pages_keyed_answers: bool
+    """Whether the answer to a batch of keys can have more than one page."""
 
     def send(self, requests: DataFrame, calls: Calls) -> DataFrame:
         """Add each request's final ``status`` and ``body``; both are null if there was no answer."""

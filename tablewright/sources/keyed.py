@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tablewright.functions.urls import build_url, fold_pairs
 from tablewright.operators.ordering import with_total_before
 from tablewright.sources.client import ApiClient
-from tablewright.sources.paging import judge_pages
+from tablewright.sources.paging import PAGE_COLUMNS, judge_pages, scan_by_offset
+from tablewright.sources.specs import PAGING_SETTINGS, paging_is_sound
 
 KEYS_PER_REQUEST = 100
 # The payload entries that say where a keyed endpoint's keys are, and what to call them in a request.
@@ -80,7 +81,22 @@ def unpack_keys(requests: DataFrame) -> DataFrame:
 
 
 def scan_by_keys(specs: DataFrame, read_keys: KeySource, client: ApiClient) -> DataFrame:
-    """Ask every keyed endpoint about all its keys. Each request is a scan of one page."""
+    """Ask every keyed endpoint about all its keys, and return the ``PAGE_COLUMNS``.
+
+    Each request is a scan of its own. It has one page, unless the endpoint also has the settings for
+    offset paging; then every page is asked for with the same keys.
+    """
     endpoints = keyed_endpoints(specs)
-    requests = pack_keys(endpoints, wanted_keys(endpoints, read_keys)).withColumn("page_no", F.lit(0).cast("bigint"))
-    return judge_pages(client.send_keys(requests), "keyed", "object", "array")
+    requests = pack_keys(endpoints, wanted_keys(endpoints, read_keys))
+    counted = (
+        specs.select("endpoint_id", *PAGING_SETTINGS).withColumn("paging", F.lit("offset")).where(paging_is_sound())
+    )
+    if not client.transport.pages_keyed_answers or counted.isEmpty():
+        return _ask_once(requests, client)
+    paged = scan_by_offset(requests.join(counted, "endpoint_id"), client).select(*PAGE_COLUMNS)
+    return paged.unionByName(_ask_once(requests.join(counted, "endpoint_id", "anti"), client))
+
+
+def _ask_once(requests: DataFrame, client: ApiClient) -> DataFrame:
+    answers = client.send_keys(requests.withColumn("page_no", F.lit(0).cast("bigint")))
+    return judge_pages(answers, "keyed", "object", "array").select(*PAGE_COLUMNS)

@@ -55,6 +55,7 @@ class LiveApi:
     wave_growth: int = 2
     max_pages: int | None = None
     open_session: Callable[[], http.Session] = http.Session
+    pages_keyed_answers = True
 
     def send(self, requests: DataFrame, calls: Calls) -> DataFrame:
         return self._run(requests, calls, _one_page)

@@ -28,6 +28,7 @@ class RecordedApi:
 
     wave_growth = 16
     max_pages = None
+    pages_keyed_answers = False
 
     def __init__(self, specs: DataFrame, responses: DataFrame, replies: DataFrame | None = None) -> None:
         self.token_urls = specs.select(F.col("auth_url").alias("url"))

@@ -66,7 +66,7 @@ class SmallApi(requests.Session):
             "people": PEOPLE[start : start + query.get("n", 0)],
             "endless": PEOPLE[:1],
             "linked": {"next": f"{ELSEWHERE if start else HOST}/linked?from={start % 3 + 1}", "at": start},
-            "echo": {"method": method, "sent": json.loads(data or "null")},
+            "echo": {"method": method, "sent": json.loads(data or "null"), "total": 5, "size": 2},
         }
         return reply(200, answers[place]) if place in answers else reply(404)
 
@@ -131,14 +131,15 @@ def test_every_paging_and_authentication_mode_then_a_restart(spark, tmp_path):
     assert sync(specs, 1, open_session=None) == (tables, {})
     assert_same_rows(tuples(publisher.audit.read()), events)
 
-    def keyed(endpoint_id, table):
+    def keyed(endpoint_id, table, **settings):
         payload = pairs(("Table", table), ("Column", "id"), ("PayloadKey", "who"))
-        return spec(endpoint_id, "echo", "keyed", custom_name=f"asked{endpoint_id}", payload=payload)
+        return spec(endpoint_id, "echo", "keyed", custom_name=f"asked{endpoint_id}", payload=payload, **settings)
 
-    _, failures = sync([keyed(8, "people"), keyed(9, "no_such_table")], 2, SmallApi)
-    [(body,)] = tuples(landed_pages(spark, landing, 2).select("body"))
-    assert json.loads(body)["sent"] == {"requests": [{"who": person["id"]} for person in PEOPLE]}
-    assert list(failures) == [9]
+    paged = keyed(10, "people", count_path="total", limit_path="size", offset_param="from")
+    tables, failures = sync([keyed(8, "no_such_table"), keyed(9, "people"), paged], 2, SmallApi)
+    assert (list(failures), tables["ASKED9"].row_count, tables["ASKED10"].row_count) == ([8], 1, 3)
+    for (body,) in tuples(landed_pages(spark, landing, 2).select("body")):
+        assert json.loads(body)["sent"] == {"requests": [{"who": person["id"]} for person in PEOPLE]}
 
 
 def test_a_strict_gate_stops_after_writing_the_quarantine(spark, tmp_path):
