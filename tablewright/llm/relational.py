@@ -41,8 +41,7 @@ def with_group_totals(
     it to. A key's rows are salted by ``spread_by`` over all partitions, and only one partial result per
     salt meets the others. Keys must not be null, and ``frame`` is read twice.
     """
-    salts = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = frame.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    salted = _salted(frame, spread_by)
     parts = salted.groupBy(key, "_salt").agg(*(combine(value).alias(name) for name, (combine, value) in totals.items()))
     whole = parts.withColumns(
         {name: combine(F.col(name)).over(Window.partitionBy(key)) for name, (combine, _) in totals.items()}
@@ -50,6 +49,18 @@ def with_group_totals(
     return salted.join(whole, [key, "_salt"]).drop("_salt")
 
 
+def salted_lookup(many: DataFrame, one: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Left-join rows to the ``one`` row of their key, which is copied only to the salts that ask for it."""
+    salted = _salted(many, spread_by)
+    wanted = salted.select(key, "_salt").distinct().join(one, key)
+    return salted.join(wanted, [key, "_salt"], "left").drop("_salt")
+
+
 def broadcast_if_small(narrow: DataFrame) -> DataFrame:
     """Count a frame of short rows and mark it for broadcast if there are few; otherwise a join shuffles it."""
     return F.broadcast(narrow) if narrow.count() <= MAX_BROADCAST_ROWS else narrow
+
+
+def _salted(frame: DataFrame, spread_by: str) -> DataFrame:
+    salts = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return frame.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
