@@ -28,9 +28,10 @@ STEM_LENGTHS = (4, 5, 6, 7)
 LEAST_TOXIC_DOCUMENTS = 2
 LEAST_LIFT = 3
 
-SENTENCE_BIAS = -4.0
-L1_PENALTY = 0.3
-FITTING_STEPS = 400
+SENTENCE_BIAS = -6.0
+FITTING_STEPS = 200
+# Each step hides this share of the cues in toxic documents, so that a cue is learned even if others always go with it.
+DROPOUT = 0.3
 
 VERDICT = "score double, predicted int, offending array<struct<start bigint, stop bigint, score double>>"
 
@@ -68,13 +69,13 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, bounds: TrainingBoun
         sizes = dict(examples.groupBy("toxic").count().collect())
         if len(sizes) < 2:
             return ToxicityModel({}, 0.0)
-        cues = _telling_cues(examples, sizes[True], sizes[False], bounds.cues)
+        cues, significance = _telling_cues(examples, sizes[True], sizes[False], bounds.cues)
         bags = with_measures(examples, F.col("text"), partial(_bags, cues=cues), "bag array<array<int>>, size bigint")
         bags = store(bags.select(F.xxhash64("text").alias("draw"), "toxic", "bag", "size"), folder, "bags")
         draws = bags.select("draw", "size").toArrow().sort_by("draw")
         beyond = draws["draw"].filter(np.cumsum(draws["size"].to_numpy()) > bounds.cue_occurrences)
         bags = (bags.where(F.col("draw") < beyond[0].as_py()) if len(beyond) else bags).toArrow().sort_by("draw")
-    weights, leak = _fit(bags["bag"].combine_chunks(), bags["toxic"].to_numpy(), len(cues))
+    weights, leak = _fit(bags["bag"].combine_chunks(), bags["toxic"].to_numpy(), 1 / significance)
     return ToxicityModel({cue: weight for cue, weight in zip(cues.to_pylist(), weights.tolist()) if weight}, leak)
 
 
@@ -100,8 +101,8 @@ def _draw_examples(documents: DataFrame, labels: DataFrame, per_label: int) -> D
     return texts.groupBy("text").agg(F.max("toxic").alias("toxic"))
 
 
-def _telling_cues(examples: DataFrame, n_toxic: int, n_clean: int, limit: int) -> pa.Array:
-    """Return the cues that lean towards toxic documents, the most significant first by a likelihood-ratio test."""
+def _telling_cues(examples: DataFrame, n_toxic: int, n_clean: int, limit: int) -> tuple[pa.Array, np.ndarray]:
+    """Return the cues that lean most towards toxic documents, and the log-likelihood ratio of each one's leaning."""
     counts = map_partitions(examples, _count_cues, "cue string, toxic bigint, clean bigint")
     counts = counts.groupBy("cue").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     toxic, clean = F.col("toxic"), F.col("clean")
@@ -111,8 +112,9 @@ def _telling_cues(examples: DataFrame, n_toxic: int, n_clean: int, limit: int) -
         return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0)
 
     leaning = counts.where((toxic >= LEAST_TOXIC_DOCUMENTS) & (toxic * n_clean >= LEAST_LIFT * clean * n_toxic))
-    best = leaning.orderBy(F.desc(surprise(toxic, n_toxic) + surprise(clean, n_clean)), "cue").limit(limit)
-    return best.select("cue").toArrow()["cue"].combine_chunks()
+    ranked = leaning.select("cue", (surprise(toxic, n_toxic) + surprise(clean, n_clean)).alias("significance"))
+    best = ranked.orderBy(F.desc("significance"), "cue").limit(limit).toArrow()
+    return best["cue"].combine_chunks(), best["significance"].to_numpy()
 
 
 def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -137,20 +139,26 @@ def _bags(texts: pa.Array, cues: pa.Array) -> Columns:
     return as_lists(found.filter(lengths > 0), offsets), np.bincount(owners, lengths, len(texts))
 
 
-def _fit(bags: pa.ListArray, toxic: np.ndarray, n_cues: int) -> tuple[np.ndarray, float]:
-    """Maximise the L1-penalised likelihood of the labels by projected Adam steps; return weights and leak."""
+def _fit(bags: pa.ListArray, toxic: np.ndarray, penalties: np.ndarray) -> tuple[np.ndarray, float]:
+    """Maximise the likelihood of the labels, less an elastic-net penalty per cue, by projected Adam steps.
+
+    Return the weights and the leak.
+    """
+    random, n_cues = np.random.default_rng(0), len(penalties)
     sentences = bags.flatten()
     bag_of = owners_of(offsets_of(bags.value_lengths().to_numpy()))
     sentence_of = owners_of(offsets_of(sentences.value_lengths().to_numpy()))
     cue_of = sentences.flatten().to_numpy().astype(np.int64)
+    hidden_share = DROPOUT * toxic[bag_of[sentence_of]]
     weights, leak = np.full(n_cues, 0.5), 0.01
     momentum, energy = np.zeros((2, n_cues))
     for step in range(1, FITTING_STEPS + 1):
-        evidence = np.bincount(sentence_of, weights[cue_of], len(sentences))
+        shown = random.random(len(cue_of)) >= hidden_share
+        evidence = np.bincount(sentence_of, weights[cue_of] * shown, len(sentences))
         hazard = np.bincount(bag_of, _hazard(evidence), len(bags)) - np.log1p(-leak)
         probability = -np.expm1(-hazard)
         by_sentence = (1 - toxic / probability)[bag_of] / (1 + np.exp(-SENTENCE_BIAS - evidence))
-        gradient = np.bincount(cue_of, by_sentence[sentence_of], n_cues) + L1_PENALTY
+        gradient = np.bincount(cue_of, by_sentence[sentence_of] * shown, n_cues) + penalties * (1 + weights)
         momentum += 0.2 * (gradient - momentum)
         energy += max(0.05, 1 / step) * (gradient**2 - energy)
         rate = 0.3 * (1 - step / (FITTING_STEPS + 1))
