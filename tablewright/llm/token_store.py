@@ -31,9 +31,9 @@ from pyspark.sql import functions as F
 from tablewright.frames import collect_metadata
 from tablewright.llm.arrays import bounded_slices, offsets_of, pack
 from tablewright.llm.perfect_hash import PerfectHash
-from tablewright.llm.storage import Folder
 from tablewright.llm.tasks import Columns, map_groups, map_partitions, sliced, text_of
 from tablewright.llm.tokenizer import ENCODING_SLICE_BYTES, TextEncoder, TokenizerFile
+from tablewright.storage import Folder
 from tablewright.workspace import child_path, store
 
 TEXT_BYTES_PER_SHARD = 192 << 20

@@ -23,9 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.relational import salted_lookup, with_group_totals
-from tablewright.llm.storage import Folder
 from tablewright.llm.tasks import SLICE_BYTES, Columns, map_partitions, slices_of, text_of
 from tablewright.llm.warc_format import BLANK_LINE, REVISIT_PROFILE, compressed_record, read_records, sha1_base32
+from tablewright.storage import Folder
 from tablewright.workspace import qualified_path, staging_folder, store
 
 UNKNOWN_URL = "about:blank"

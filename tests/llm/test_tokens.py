@@ -16,9 +16,9 @@ from tablewright.frames import local_frame
 from tablewright.llm import queries, tokenizer
 from tablewright.llm.bpe import TrieTokenizer, WordTrie, decode_tokens, encode_texts
 from tablewright.llm.perfect_hash import PerfectHash
-from tablewright.llm.storage import Folder
 from tablewright.llm.token_store import TokenStore, read_token_store, write_token_store
 from tablewright.llm.tokenizer import TextEncoder, TokenizerFile
+from tablewright.storage import Folder
 from tests.helpers import assert_same_rows, records, tuples
 from tests.llm.corpus import ODD_TEXTS, by_id, documents_of
 
