@@ -23,12 +23,10 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.arrays import as_lists, offsets_of
 from tablewright.llm.tasks import Columns, text_of, with_measures
-from tablewright.llm.tokenizer import ENCODING_SLICE_BYTES, TextEncoder, TokenizerFile
+from tablewright.llm.tokenizer import TextEncoder, TokenizerFile, plain_spelling
 
 NO_TOKEN = -1
 REMEMBERED_PAIRS = 500_000
-# Most words are ASCII letters and perhaps punctuation, which a word-level tokenizer just lower-cases and parts.
-PLAIN_WORD = re.compile(r"([A-Za-z]+)([!-&(-/:;?]*)")
 
 
 def encode_texts(documents: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -37,7 +35,7 @@ def encode_texts(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     The spelling of a special token in a text gives that token. Equal texts get equal ids, and no rows give no rows.
     """
     codec = _Codec(tokenizer_path)
-    return with_measures(documents, text_of(), codec.encoding, "token_ids array<int>", ENCODING_SLICE_BYTES)
+    return with_measures(documents, text_of(), codec.encoding, "token_ids array<int>")
 
 
 def decode_tokens(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -53,7 +51,7 @@ def decode_tokens(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 def round_trip(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     """Apply ``encode_texts`` and ``decode_tokens`` in one pass, to see a text as a model will."""
     schema = "token_ids array<int>, decoded string"
-    return with_measures(documents, text_of(), _Codec(tokenizer_path).round_trip, schema, ENCODING_SLICE_BYTES)
+    return with_measures(documents, text_of(), _Codec(tokenizer_path).round_trip, schema)
 
 
 class WordTrie:
@@ -177,11 +175,10 @@ class TrieTokenizer:
 
     def _parts(self, text: str) -> list[str | int]:
         """Cut a text into the words that BPE sees and the ids of added tokens."""
-        stretches = self._split_at_added(text)
-        if self._by_words and len(stretches) == 1 and (plain := PLAIN_WORD.fullmatch(text)):
-            return [plain[1].lower(), plain[2]] if plain[2] else [text.lower()]
+        if self._by_words and (spelling := plain_spelling(text)):
+            return [spelling]
         parts: list[str | int] = []
-        for stretch in filter(None, stretches):
+        for stretch in filter(None, self._split_at_added(text)):
             if stretch in self._added:
                 parts.append(self._added[stretch])
             else:

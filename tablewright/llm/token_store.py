@@ -32,7 +32,7 @@ from tablewright.frames import collect_metadata
 from tablewright.llm.arrays import bounded_slices, offsets_of, pack
 from tablewright.llm.perfect_hash import PerfectHash
 from tablewright.llm.tasks import Columns, map_groups, map_partitions, sliced, text_of
-from tablewright.llm.tokenizer import ENCODING_SLICE_BYTES, TextEncoder, TokenizerFile
+from tablewright.llm.tokenizer import TextEncoder, TokenizerFile
 from tablewright.storage import Folder
 from tablewright.workspace import child_path, store
 
@@ -170,7 +170,7 @@ def _write_shard(
         return
     shard, encode, written = TaskContext.get().partitionId(), TextEncoder.of_library(file), 0
     with folder.create(_shard_name(shard)) as stream:
-        for batch in sliced(chain([first], batches), ENCODING_SLICE_BYTES):
+        for batch in sliced(chain([first], batches)):
             ids = encode(batch["text"])
             lengths = ids.value_lengths().to_numpy()
             stream.write(np.insert(ids.flatten().to_numpy().astype(id_type), np.cumsum(lengths), end_id))

@@ -4,23 +4,23 @@ from __future__ import annotations
 
 import json
 import os
+import re
+import string
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tablewright.llm.arrays import as_lists
 from tablewright.llm.words import Words
 
 IDS = pa.list_(pa.int32())
-# The larger a slice, the fewer of its words are distinct.
-ENCODING_SLICE_BYTES = 8 << 20
-REMEMBERED_BYTES = 32 << 20
+REMEMBERED_BYTES = 16 << 20
 WORDS_PER_CALL = 20_000
 
 # How word-level BPE files prepare a text: composed and lower-cased, then cut into contractions, runs of
@@ -35,6 +35,23 @@ WORD_PRE_TOKENIZERS = [
     {"type": "Split", "pattern": {"Regex": WORD_PATTERN}, "behavior": "Removed", "invert": True},
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
+# Most words are *plain*: Latin-1 letters, perhaps followed by closing marks. All that those settings do to such a
+# word is to lower-case the letters and part them from the marks, which is far quicker to do for many words at once.
+SMALL_LETTERS = string.ascii_lowercase + "".join(filter(str.isalpha, map(chr, range(0xDF, 0x100))))
+LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+CLOSING_MARKS = ".,;:!?"
+
+_SMALL_WORD = re.compile(f"[{SMALL_LETTERS}]+")
+_BYTE_SPELLINGS = {
+    ord(letter): ByteLevel(add_prefix_space=False).pre_tokenize_str(letter)[0][0] for letter in SMALL_LETTERS
+}
+
+
+def plain_spelling(word: str) -> str | None:
+    """Spell a word of small plain letters as a byte-level model sees it; None for any other word."""
+    if _SMALL_WORD.fullmatch(word):
+        return word if word.isascii() else word.translate(_BYTE_SPELLINGS)
+    return None
 
 
 @dataclass(frozen=True)
@@ -48,10 +65,11 @@ class TokenizerFile:
     def read(cls, path: str | os.PathLike) -> TokenizerFile:
         content = Path(path).read_text(encoding="utf-8")
         settings = json.loads(content)
+        added = [token["content"] for token in settings["added_tokens"]]
         by_words = (
             (settings["normalizer"] or {}).get("normalizers") == WORD_NORMALIZERS
             and (settings["pre_tokenizer"] or {}).get("pretokenizers") == WORD_PRE_TOKENIZERS
-            and all(token["content"].split() == [token["content"]] for token in settings["added_tokens"])
+            and all(token.split() == [token] and token.strip(LETTERS + CLOSING_MARKS) for token in added)
         )
         return cls(content, by_words)
 
@@ -77,16 +95,26 @@ class TextEncoder:
 
     @classmethod
     def of_library(cls, file: TokenizerFile) -> TextEncoder:
+        """Encode with the library. A word that needs no more preparing goes straight to its model."""
         tokenizer = file.load()
+        tokenize = tokenizer.model.tokenize
 
         def encode(words: list[str]) -> Iterable[list[int]]:
-            for few in batched(words, 100):
-                yield from (encoding.ids for encoding in tokenizer.encode_batch_fast(few, add_special_tokens=False))
+            for word in words:
+                if file.by_words and (spelling := plain_spelling(word)):
+                    yield [token.id for token in tokenize(spelling)]
+                else:
+                    yield tokenizer.encode(word, add_special_tokens=False).ids
 
         return cls(file, encode)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        words = Words.split(texts) if self._by_words else Words.of_lists(as_lists(texts, np.arange(len(texts) + 1)))
+        if not self._by_words:
+            return self._encode_all(Words.of_lists(as_lists(texts, np.arange(len(texts) + 1))))
+        words = Words.split(texts)
+        return words.expand(self._encode_all(Words.split(_prepare_plain_words(words.distinct))))
+
+    def _encode_all(self, words: Words) -> pa.ListArray:
         # Looking the known words up among the present ones hashes the smaller side.
         found = pc.index_in(self._known, words.distinct).fill_null(-1).to_numpy()
         places = np.full(len(words.distinct), -1)
@@ -102,3 +130,10 @@ class TextEncoder:
         if self._known.nbytes + new.nbytes <= REMEMBERED_BYTES:
             self._known, self._ids = pa.concat_arrays([self._known, new]), ids
         return words.expand(ids.take(places))
+
+
+def _prepare_plain_words(words: pa.Array) -> pa.Array:
+    """Turn ``Word,`` into ``word ,`` so that a word is encoded once and not once per spelling."""
+    letters, marks = pc.ascii_rtrim(words, CLOSING_MARKS), pc.utf8_ltrim(words, LETTERS)
+    is_plain = pc.equal(pc.add(pc.binary_length(letters), pc.binary_length(marks)), pc.binary_length(words))
+    return pc.if_else(is_plain, pc.binary_join_element_wise(pc.utf8_lower(letters), marks, " "), words)
