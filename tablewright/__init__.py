@@ -3,7 +3,9 @@
 from tablewright.operators.normalize import normalize
 from tablewright.operators.split import Policy
 from tablewright.operators.typed import normalize_typed
-from tablewright.plans.sync import Sources, sync_endpoints
+from tablewright.plans.changes import MergedTables
+from tablewright.plans.history import sync_into_history
+from tablewright.plans.sync import LoadOptions, Sources, sync_endpoints
 from tablewright.session import build_session
 from tablewright.sinks.audit import AuditLog
 from tablewright.sinks.destinations import CatalogWarehouse, CsvExtracts, JdbcWarehouse
@@ -17,6 +19,8 @@ __all__ = [
     "CsvExtracts",
     "JdbcWarehouse",
     "LiveApi",
+    "LoadOptions",
+    "MergedTables",
     "Policy",
     "Publisher",
     "RecordedApi",
@@ -25,4 +29,5 @@ __all__ = [
     "normalize",
     "normalize_typed",
     "sync_endpoints",
+    "sync_into_history",
 ]

@@ -3,26 +3,32 @@
 from __future__ import annotations
 
 import argparse
+import json
 import sys
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
+from functools import partial
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from tablewright.frames import is_among
 from tablewright.operators.split import Policy
 from tablewright.plans.bundle import rebuild_bundles
+from tablewright.plans.history import sync_into_history
 from tablewright.plans.load import load_newest_files, publish_snapshots
-from tablewright.plans.sync import Sources, sync_endpoints
+from tablewright.plans.sync import LoadOptions, Sources, sync_endpoints
 from tablewright.queries.inputs import recorded_api, worker_keys
 from tablewright.session import build_session
 from tablewright.sinks.bundles import BundleWriter
+from tablewright.sinks.destinations import JdbcWarehouse
 from tablewright.sinks.publish import Publication, Publisher
-from tablewright.sources.extracts import read_extract_area
+from tablewright.sources.extracts import ExtractArea
 from tablewright.sources.files import read_file_tree
 from tablewright.sources.live import LiveApi
 from tablewright.sources.tables import read_for_parsing, read_table
-from tablewright.sources.warehouse import keys_in_warehouse
+from tablewright.sources.warehouse import published_keys
 from tablewright.workspace import child_path
 
 
@@ -35,8 +41,11 @@ def _parser() -> argparse.ArgumentParser:
     publishing = argparse.ArgumentParser(add_help=False)
     publishing.add_argument("--out", required=True, help="folder for the warehouse, the extracts and the audit log")
     publishing.add_argument("--policy", choices=[policy.value for policy in Policy], default=Policy.DEFAULT.value)
+    publishing.add_argument("--warehouses", type=Path, help="JSON list of {tenant, database, url, options} for JDBC")
     tables = argparse.ArgumentParser(add_help=False)
     tables.add_argument("--data", required=True, help="folder with endpoint_specs.parquet and the other tables")
+    tables.add_argument("--batch-rows", default="NULL", help="rows per appended batch; SQL over the settings")
+    tables.add_argument("--booleans-as-text", nargs="?", const="true", default="false", help="or where this SQL holds")
 
     parser = argparse.ArgumentParser(prog="tablewright", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -45,8 +54,10 @@ def _parser() -> argparse.ArgumentParser:
     sync.add_argument("--run-id", type=int, required=True, help="give the id of a stopped run to resume it")
     sync.add_argument("--endpoint", type=int, action="append", help="pull only this endpoint; may be repeated")
     sync.add_argument("--replay", action="store_true", help="answer from the recorded traffic and call no one")
-    sync.add_argument("--concurrency", type=int, default=LiveApi.max_concurrency, help="parallel calls per paging mode")
-    sync.add_argument("--max-pages", type=int, help="fail a scan that goes on beyond this many pages")
+    sync.add_argument("--history", help="also keep the runs, as sync_runs and raw_documents in this folder")
+    sync.add_argument("--concurrency", type=int, default=LiveApi.max_concurrency, help="parallel calls in all")
+    sync.add_argument("--per-host", type=int, default=LiveApi.per_host, help="parallel calls to one host")
+    sync.add_argument("--max-pages", type=int, help="fail an endpoint if a scan goes on beyond this many pages")
     sync.set_defaults(run=_sync)
 
     publish = commands.add_parser("publish", parents=[tables, publishing], help="publish the newest landed snapshots")
@@ -63,40 +74,55 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _sync(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    publisher = Publisher.in_folder(spark, arguments.out)
+    publisher, options = _publisher(spark, arguments), _options(arguments)
     specs = read_table(spark, arguments.data, "endpoint_specs")
     if arguments.endpoint:
         specs = specs.where(is_among("endpoint_id", arguments.endpoint))
     if arguments.replay:
         transport, keys = recorded_api(spark, arguments.data), worker_keys(spark, arguments.data)
     else:
-        transport = LiveApi(max_concurrency=arguments.concurrency, max_pages=arguments.max_pages)
-        keys = keys_in_warehouse(publisher.destinations["warehouse"])
+        transport = LiveApi(arguments.concurrency, arguments.per_host, max_pages=arguments.max_pages)
+        keys = published_keys(publisher)
     sources = Sources(specs, read_table(spark, arguments.data, "scan_requests"), transport, keys)
-    landing = child_path(arguments.out, "landing")
-    return _report(sync_endpoints(sources, landing, publisher, arguments.run_id, Policy(arguments.policy)))
+    if arguments.history:
+        sync = partial(sync_into_history, sources, arguments.out, arguments.history)
+    else:
+        sync = partial(sync_endpoints, sources, child_path(arguments.out, "landing"))
+    return _report(sync(publisher, arguments.run_id, options))
 
 
 def _publish(spark: SparkSession, arguments: argparse.Namespace) -> int:
     specs, runs = read_table(spark, arguments.data, "endpoint_specs"), read_table(spark, arguments.data, "sync_runs")
     raw = read_for_parsing(spark, arguments.data, "raw_documents")
-    publisher, quarantine = Publisher.in_folder(spark, arguments.out), child_path(arguments.out, "rejected_bodies")
-    return _report(publish_snapshots(specs, runs, raw, publisher, quarantine, Policy(arguments.policy)))
+    publisher, quarantine = _publisher(spark, arguments), child_path(arguments.out, "rejected_bodies")
+    return _report(publish_snapshots(specs, runs, raw, publisher, quarantine, _options(arguments)))
 
 
 def _load(spark: SparkSession, arguments: argparse.Namespace) -> int:
     files = read_file_tree(spark, arguments.landing)
-    publisher, quarantine = Publisher.in_folder(spark, arguments.out), child_path(arguments.out, "rejected_files")
+    publisher, quarantine = _publisher(spark, arguments), child_path(arguments.out, "rejected_files")
     return _report(load_newest_files(files, publisher, quarantine, Policy(arguments.policy)))
 
 
 def _bundle(spark: SparkSession, arguments: argparse.Namespace) -> int:
     now = datetime.now(UTC)
     writer = BundleWriter.at(spark, arguments.extracts, now)
-    rebuild_bundles(read_extract_area(spark, arguments.extracts), writer, now).groupBy("status").count().show()
+    rebuild_bundles(ExtractArea.on_storage(spark, arguments.extracts), writer, now).groupBy("status").count().show()
     return 0
 
 
+def _publisher(spark: SparkSession, arguments: argparse.Namespace) -> Publisher:
+    warehouses = {
+        (entry["tenant"], entry["database"].upper()): JdbcWarehouse(spark, entry["url"], entry.get("options", {}))
+        for entry in (json.loads(arguments.warehouses.read_text()) if arguments.warehouses else ())
+    }
+    return replace(Publisher.in_folder(spark, arguments.out), warehouses=warehouses)
+
+
+def _options(arguments: argparse.Namespace) -> LoadOptions:
+    return LoadOptions(Policy(arguments.policy), arguments.batch_rows, arguments.booleans_as_text)
+
+
 def _report(publication: Publication) -> int:
     for table in publication.tables:
         print(table.message)

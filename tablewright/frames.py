@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -21,8 +20,6 @@ MAX_CONCURRENT_JOBS = 32
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-logger = logging.getLogger(__name__)
-
 
 def collect_metadata(frame: DataFrame, what: str, limit: int = MAX_METADATA_ROWS) -> list[Row]:
     """Collect settings or schemas, failing instead of truncating if there are too many."""
@@ -105,18 +102,3 @@ def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items:
     with ThreadPoolExecutor(min(spark.sparkContext.defaultParallelism, MAX_CONCURRENT_JOBS)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]
-
-
-def isolate_failures(job: Callable[[Sequence[Item]], None], items: Sequence[Item]) -> dict[Item, Exception]:
-    """Run one job for all items. If it fails, halve them until those at fault stand alone, and return their errors."""
-    try:
-        job(items)
-    except Exception as error:
-        if not items:
-            raise
-        logger.error("a job for %s failed: %s", list(items), error)
-        if len(items) == 1:
-            return {items[0]: error}
-        middle = len(items) // 2
-        return isolate_failures(job, items[:middle]) | isolate_failures(job, items[middle:])
-    return {}

@@ -16,11 +16,6 @@ def document_key(*identity: str) -> Column:
     return F.md5(F.to_json(F.array(*[F.col(name).cast("string") for name in identity])))
 
 
-def row_key_sql(root_key: str, pointer: str) -> str:
-    """Return :func:`row_key` as SQL."""
-    return f"if({pointer} = '', {root_key}, md5(concat({root_key}, {pointer})))"
-
-
 def row_key(root_key: Column, pointer: Column) -> Column:
     """Key the row at a JSON Pointer of a document; the empty pointer is the document itself."""
     return F.when(pointer == "", root_key).otherwise(F.md5(F.concat(root_key, pointer)))

@@ -101,6 +101,21 @@ def kind_sql(value: str, may_have_children: str = "true") -> str:
         END"""
 
 
+def nesting_sql(text: str) -> str:
+    """Return SQL for how a JSON text's brackets nest, strings aside: the ``deepest``, and those left ``open``."""
+    brackets = rf"""regexp_replace({text}, r'"(?:[^"\\]++|\\.)*+"?|[^"\[\]{{}}]++', '')"""
+    return f"""aggregate(split({brackets}, ''), named_struct('open', 0, 'deepest', 0),
+        (at, bracket) -> if(bracket IN ('[', '{{'),
+            named_struct('open', at.open + 1, 'deepest', greatest(at.open + 1, at.deepest)),
+            named_struct('open', at.open - 1, 'deepest', at.deepest)))"""
+
+
+def as_text_sql(value: str) -> str:
+    """Return SQL for a string as it is and any other value as JSON. A plain cast would write the float 3.0 as 3."""
+    is_whole_float = f"schema_of_variant({value}) LIKE 'DECIMAL(%,0)' AND try_cast({value} AS bigint) IS NOT NULL"
+    return f"concat(try_cast({value} AS string), if({is_whole_float}, '.0', ''))"
+
+
 def as_string(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.workspace import cut_lineage, staging_folder, store
+from tablewright.workspace import cut_lineage, fresh_folder, staging_folder, store
 
 # Each pass multiplies the length of chain that has been followed by this number.
 FAN = 4
@@ -42,6 +42,31 @@ def follow_chains(starts: DataFrame, links: DataFrame, keys: Sequence[str]) -> D
             jumps = _with_hops(jumps, "next", jumps, keys).select(*keys, "node", farthest)
 
 
+def chain_ends(nodes: DataFrame, links: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Return only the last row that :func:`follow_chains` gives for each start. Every node must be a start.
+
+    Each node keeps one row, and takes over how far the node that it has reached has come. That never ends
+    for a chain that runs into a cycle, so those alone are followed node by node.
+    """
+    linked = nodes.select(*keys, "start").join(links.withColumnRenamed("node", "start"), [*keys, "start"], "left")
+    reach = linked.selectExpr(
+        *keys, "start", "nvl(next, start) AS node", "bigint(next IS NOT NULL) AS step", "next IS NULL AS ended"
+    )
+    folder, still_open = fresh_folder(nodes.sparkSession, "chains"), []
+    while True:
+        reach = store(reach, folder, f"reach-{len(still_open)}")
+        ended, going = reach.where("ended"), reach.where("NOT ended")
+        still_open.append(going.count())
+        if still_open[-1] in (0, *still_open[:-1]):
+            break
+        further = going.join(reach.toDF(*keys, "node", "_node", "_step", "_ended"), [*keys, "node"])
+        reach = ended.union(further.selectExpr(*keys, "start", "_node", "step + _step", "_ended"))
+    if not still_open[-1]:
+        return ended.drop("ended")
+    visits = follow_chains(going, links, keys).groupBy(*keys, "start")
+    return ended.drop("ended").union(visits.agg(F.max_by("node", "step"), F.max("step")))
+
+
 def with_last_visit(visits: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``is_last``. Each visit reports to the step before it, so a long chain is never gathered."""
     is_own = F.col("back") == 0

@@ -7,29 +7,72 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.frames import join_children
+from tablewright.frames import compute_once, join_children
 from tablewright.functions.keys import document_key
-from tablewright.functions.variants import as_identifier, elements, is_array, is_object, member, member_names
+from tablewright.functions.names import sql_name
+from tablewright.functions.variants import as_identifier, is_object, member, member_names, nesting_sql
 
 Reader = Callable[[Column], Column]
 Fields = Mapping[str, Reader | tuple[str, Reader]]
 
+OVERFLOW = "overflow"
+# Spark holds at most 1,000 levels, 1,000 digits in a number, 50,000 characters in a name, 20 million in a string,
+# and 128 MiB in a variant. A text of less than 20 MB cannot break the last two limits.
+_MAX_DEPTH, _MAX_DIGITS, _MAX_NAME, _SURELY_FITS = 1000, 1000, 50_000, 20_000_000
+_OVERFLOW_MESSAGE = "a JSON value is too large or too deeply nested for Spark"
+
+_OPENS_ARRAY, _OPENS_OBJECT = r"\A[ \t\r\n]*+\[", r"\A[ \t\r\n]*+\{"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"|-0\.0(?!\d)|\d[\d.E-]*+|[^"]'
 _DOUBLE_SPELLING = r"(?:\.0|E-?\d+)[,\]}]"
 
 
+def noting_overflow(frame: DataFrame) -> DataFrame:
+    """Make the parsers here set the column ``overflow`` for JSON that Spark cannot hold, instead of raising.
+
+    Such a text is then read as one empty object. This is for jobs that fail only the endpoint that it belongs to.
+    """
+    return frame.withColumn(OVERFLOW, F.lit(False))
+
+
 def with_json(frame: DataFrame, text: str, name: str) -> DataFrame:
     """Parse column ``text`` into the variant column ``name``, which is null unless it is valid JSON.
 
     Spark's parser refuses NaN and repeated member names, but ignores whatever follows the first
     value. The text is therefore parsed as ``[text, its hash]``: the hash comes out as the second
-    element only if the text was exactly one value.
+    element only if the text was exactly one value. JSON beyond the parser's limits is an error.
     """
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
     intact = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
     opened = join_children(frame.withColumn("_sealed", sealed), F.when(intact, F.col("_sealed")), outer=True)
-    return opened.where("_pos IS NULL OR _pos = 0").drop("_sealed", "_pos", "_name").withColumnRenamed("_child", name)
+    parsed = opened.where("_pos IS NULL OR _pos = 0").drop("_sealed", "_pos", "_name")
+    return _refuse_overflow(parsed.withColumnRenamed("_child", name), text, name, "parse_json('{}')")
+
+
+def with_json_items(frame: DataFrame, text: str, name: str) -> DataFrame:
+    """Parse a JSON array into a list of one variant per element, and an object into a list of itself.
+
+    Anything else gives null. The array never becomes one variant, so only its elements need fit into one.
+    """
+    listed = F.when(F.col(text).rlike(_OPENS_ARRAY), F.col(text)).when(
+        F.col(text).rlike(_OPENS_OBJECT), F.concat(F.lit("["), text, F.lit("]"))
+    )
+    parsed = compute_once(frame, "_items", _parse_strictly(listed, "array<variant>", '["%d"]'))
+    is_one_value = F.col(text).rlike(_OPENS_ARRAY) | (F.array_size("_items") == 1)
+    parsed = parsed.withColumn(name, F.when(is_one_value, F.col("_items"))).drop("_items")
+    return _refuse_overflow(parsed, text, name, "array(parse_json('{}'))")
+
+
+def with_member_texts(frame: DataFrame, text: str, name: str) -> DataFrame:
+    """Cut a JSON object of any size into a map of its members: strings as they are, and other values as JSON.
+
+    The map is null unless the text is a well-formed object. Names that a member repeats are not looked for.
+    """
+    parsed = compute_once(frame, name, _parse_strictly(F.col(text), "map<string, string>", '{"seal":"%d"}'))
+    parsed = _refuse_overflow(parsed, text, name, "map()")
+    names = F.map_keys(name)
+    return parsed.withColumn(name, F.when(F.size(names) == F.size(F.array_distinct(names)), F.col(name)))
 
 
 def parse_documents(frame: DataFrame, text: str = "body") -> DataFrame:
@@ -47,17 +90,17 @@ def keyed_documents(raw: DataFrame) -> DataFrame:
 
 
 def page_items(pages: DataFrame, text: str | None = None) -> DataFrame:
-    """Replace the parsed ``page`` by ``pos`` and ``item``: each element of an array, or else the page itself.
+    """Replace the ``items`` of each page by ``pos`` and ``item``. A page without any leaves one row of nulls.
 
-    An empty array leaves one row of nulls. If ``text`` names the page's JSON, each item gets its own as
-    ``document``. That costs a second parse, but writing the variant would turn the float 3.0 into 3.
+    If ``text`` names the page's JSON, each item gets its own as ``document``. That costs a second parse, but
+    writing the variant would turn the float 3.0 into 3.
     """
-    page = F.col("page")
-    items = {"item": F.coalesce(elements(page), F.array(page))}
+    items = {"item": F.col("items")}
     if text:
-        items["document"] = F.when(is_array(page), F.from_json(text, "array<string>")).otherwise(F.array(text))
+        texts = F.when(F.col(text).rlike(_OPENS_ARRAY), F.from_json(text, "array<string>"))
+        items["document"] = texts.otherwise(F.array(text))
     zipped = F.arrays_zip(*[column.alias(name) for name, column in items.items()])
-    kept = [name for name in pages.columns if name not in ("page", text)]
+    kept = [name for name in pages.columns if name not in ("items", text)]
     return pages.select(*kept, F.posexplode_outer(zipped).alias("pos", "_item")).select(*kept, "pos", "_item.*")
 
 
@@ -66,7 +109,7 @@ def split_pages(pages: DataFrame, *, keep_text: bool = False) -> DataFrame:
 
     An object is one document, even when it is an envelope of many records. An array gives its objects.
     """
-    items = page_items(with_json(pages, "body", "page"), "body" if keep_text else None).drop("body")
+    items = page_items(with_json_items(pages, "body", "items"), "body" if keep_text else None).drop("body")
     return items.where(is_object(F.col("item"))).withColumnRenamed("item", "doc")
 
 
@@ -103,6 +146,37 @@ def with_fingerprint(documents: DataFrame) -> DataFrame:
     return documents.withColumn("_text", F.to_json("doc")).withColumn("fingerprint", F.md5(canonical)).drop("_text")
 
 
+def _parse_strictly(text: Column, data_type: str, seal_format: str) -> Column:
+    """Read exactly one JSON value of a type, by sealing it as :func:`with_json` does."""
+    seal = F.format_string(seal_format, F.xxhash64(text))
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), f"array<{data_type}>", _STRICT)
+
+    def first_if_intact(both: Column) -> Column:
+        return F.when((F.array_size(both) == 2) & (F.to_json(F.get(both, 1)) == seal), F.get(both, 0))
+
+    return F.transform(F.array(pair), first_if_intact)[0]
+
+
+def _refuse_overflow(parsed: DataFrame, text: str, name: str, stand_in: str) -> DataFrame:
+    """Raise, or set ``overflow``, where ``name`` is null although the text is whole, and breaks a parser limit.
+
+    The parsers report such a text just as they do an invalid one, so its rows would silently be lost.
+    """
+    text, value = sql_name(text), sql_name(name)
+    strings = r'"(?:[^"\\]++|\\.)*+"'
+    names_and_numbers = rf"""regexp_replace({text}, r'({strings}\s*+:)|{strings}', '$1')"""
+    is_long = rf"""{names_and_numbers} RLIKE r'"(?:[^"\\]|\\.){{{_MAX_NAME}}}+|[\[,:\s]-?[\d.]{{{_MAX_DIGITS}}}'"""
+    overflows = f"""{value} IS NULL AND octet_length({text}) >= {_MAX_DIGITS} AND {text} RLIKE r'\\A\\s*+[\\[{{]'
+        AND exists(array({nesting_sql(text)}), nesting -> nesting.open = 0
+            AND (nesting.deepest >= {_MAX_DEPTH - 1} OR octet_length({text}) >= {_SURELY_FITS} OR {is_long}))"""
+    if OVERFLOW in parsed.columns:
+        fields = f"if(lost, {stand_in}, {value}) AS {value}, {OVERFLOW} OR lost AS {OVERFLOW}"
+    else:
+        fields = f"if(lost, raise_error('{_OVERFLOW_MESSAGE}'), {value}) AS {value}"
+    others = [sql_name(column) for column in parsed.columns if column not in (name, OVERFLOW)]
+    return parsed.selectExpr(*others, f"inline(transform(array(({overflows}) IS TRUE), lost -> struct({fields})))")
+
+
 def _plain_number(token: Column) -> Column:
     """Write ``1.5E10``, ``1.0E-4`` or ``100.0`` as a plain decimal, and leave other tokens alone."""
     digits = F.regexp_replace(F.substring_index(token, "E", 1), r"\.|0+$", "")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tablewright.frames import collect_metadata
@@ -25,20 +25,20 @@ from tablewright.operators.projection import ColumnLayout, Origin, TableLayout
 from tablewright.operators.split import Policy, array_name, classify, policy_nodes
 from tablewright.workspace import cut_lineage
 
-MAX_COLUMNS = 900
 POINTER_COLUMN = "JSON_POINTER"
-OVERFLOW_COLUMN = "OVERFLOW_JSON"
 UNPARSED_SUFFIX = "_UNPARSED"
 
 _TYPED_ARRAYS = ("ARRAY<BIGINT>", "ARRAY<STRING>", "ARRAY<BOOLEAN>")
-# What the profile notes of a value besides its kind. The default rules keep some arrays in cells, and
-# need their type. The lossless ones need to know of a number that a double would change.
-_ARRAY_TYPE = """CASE WHEN {kind} = 'array' AND try_variant_get({value}, '$[0]', 'struct<>') IS NULL
-    THEN schema_of_variant({value}) END"""
-_TOO_PRECISE = """CASE WHEN {kind} IN ('integer', 'float') AND length(CAST({value} AS string)) > 15
+# What the profile notes of a value besides its kind. The default rules keep some arrays in cells, and need
+# their type. No policy lets a double change an integer, and the lossless one lets it change no number at all.
+_ARRAY_TYPE = """WHEN {kind} = 'array' AND try_variant_get({value}, '$[0]', 'struct<>') IS NULL
+    THEN schema_of_variant({value})"""
+_PRECISE_INTEGER = f"""WHEN {{kind}} = 'integer' AND (try_cast({{value}} AS bigint) = {2**63 - 1}
+    OR try_cast({{value}} AS decimal(19, 0)) != try_cast(try_cast({{value}} AS double) AS bigint)) THEN 'too precise'"""
+_PRECISE_FLOAT = """WHEN {kind} = 'float' AND length(CAST({value} AS string)) > 15
     AND schema_of_variant({value}) != 'DOUBLE'
     AND NOT coalesce(try_cast({value} AS decimal(38, 18)) = try_cast(CAST({value} AS double) AS decimal(38, 18)), false)
-    THEN 'too precise' END"""
+    THEN 'too precise'"""
 
 
 def profile_documents(documents: DataFrame, policy: Policy) -> DataFrame:
@@ -48,7 +48,7 @@ def profile_documents(documents: DataFrame, policy: Policy) -> DataFrame:
     and ``number_sum``: control totals against which the published tables can be checked.
     """
     if policy is Policy.LOSSLESS:
-        detail = _TOO_PRECISE
+        detail = _PRECISE_FLOAT
         measures = [
             F.lit(0).alias("time_count"),
             F.coalesce(F.sum(F.length("text_value")), F.lit(0)).alias("text_length"),
@@ -56,7 +56,8 @@ def profile_documents(documents: DataFrame, policy: Policy) -> DataFrame:
         ]
     else:
         detail, measures = _ARRAY_TYPE, [F.count_if(is_zoned_time(F.col("text_value"))).alias("time_count")]
-    nodes = policy_nodes(documents.select("source_id", "source_name", "doc"), policy, {"detail": detail})
+    facts = {"detail": f"CASE {_PRECISE_INTEGER} {detail} END"}
+    nodes = policy_nodes(documents.select("source_id", "source_name", "doc"), policy, facts)
     values = nodes.groupBy("source_id", "source_name", "route", "kind", "objects_win", "detail")
     counts = values.agg(F.count("*").alias("count"), *measures)
     return classify(cut_lineage(counts), policy)
@@ -65,8 +66,8 @@ def profile_documents(documents: DataFrame, policy: Policy) -> DataFrame:
 def infer_columns(profile: DataFrame, policy: Policy) -> DataFrame:
     """Give each field of each table a ``base_name`` and the narrowest ``data_type`` that fits it.
 
-    Integers widen to doubles and anything else that conflicts to text. One zoned time is enough to
-    make a timestamp column. The field with the empty pointer stands for the table's whole rows.
+    Integers widen to doubles unless that would round one, and anything else that conflicts to text. One zoned
+    time is enough to make a timestamp column. The field with the empty pointer stands for the table's whole rows.
     """
     kind, detail, pointer, is_cell = F.col("kind"), F.col("detail"), F.col("pointer"), F.col("is_cell")
     # "only bigint" is an integer that a double cannot hold; mixed with floats, it makes the column text.
@@ -82,7 +83,7 @@ def infer_columns(profile: DataFrame, policy: Policy) -> DataFrame:
         F.sum(F.when(F.col("is_row"), F.col("count")).otherwise(0)).alias("row_count"),
         F.sum(F.when(is_cell, F.col("count")).otherwise(0)).alias("value_count"),
         F.sum(F.when(is_cell, F.col("time_count")).otherwise(0)).alias("time_count"),
-        F.bool_or(is_cell & (kind == "array")).alias("holds_arrays"),
+        F.collect_set(F.when(is_cell, kind)).alias("kinds"),
         F.bool_or(~is_cell & kind.isin(*CONTAINER_KINDS)).alias("meets_containers"),
         F.collect_set(F.when(is_cell, cell_type)).alias("cell_types"),
         F.sort_array(F.collect_set(origin)).alias("origins"),
@@ -106,48 +107,33 @@ def infer_columns(profile: DataFrame, policy: Policy) -> DataFrame:
     return fields.withColumns({"data_type": data_type, "base_name": base_name}).drop("cell_types")
 
 
-def plan_layouts(
-    profile: DataFrame, policy: Policy, root_columns: Sequence[str] = (), max_columns: int = MAX_COLUMNS
-) -> list[TableLayout]:
-    """Decide every table's columns. Only this schema, never a row, leaves the executors.
+def table_fields(profile: DataFrame, policy: Policy) -> DataFrame:
+    """Return those of ``infer_columns`` that become columns, and for each table the one of its whole rows."""
+    is_whole_row = F.col("pointer") == ""
+    fields = infer_columns(profile.where(is_whole_row | ~F.col("outvoted")), policy)
+    return fields.where(is_whole_row | (F.col("value_count") > 0) | ~F.col("meets_containers"))
 
-    An object keyed by ids would add a column per id. A table therefore gets columns for its
-    ``max_columns`` fullest fields; if it has more, each row also keeps its JSON in ``OVERFLOW_JSON``.
-    """
-    is_whole_row, values = F.col("pointer") == "", F.col("value_count")
-    fullest_first = Window.partitionBy("source_id", "table_name").orderBy(is_whole_row.desc(), values.desc(), "pointer")
-    fields = (
-        infer_columns(profile.where(is_whole_row | ~F.col("outvoted")), policy)
-        .where(is_whole_row | (values > 0) | ~F.col("meets_containers"))
-        .withColumn("rank", F.row_number().over(fullest_first))
-        .where(F.col("rank") <= max_columns + 2)
-    )
-    by_table, mixed_arrays = defaultdict(list), defaultdict(set)
-    for field in sorted(collect_metadata(fields, "columns"), key=lambda field: field.rank):
+
+def plan_layouts(profile: DataFrame, policy: Policy, root_columns: Sequence[str] = ()) -> list[TableLayout]:
+    """Give every field of every table a column. Only this schema, never a row, leaves the executors."""
+    by_table = defaultdict(list)
+    for field in sorted(collect_metadata(table_fields(profile, policy), "columns"), key=lambda field: field.pointer):
         by_table[field.source_id, field.table_name].append(field)
-        mixed_arrays[field.source_id] |= {origin.row_route for origin in field.origins if origin.outvoted}
-    return [
-        _layout(fields, mixed_arrays[source_id], policy, root_columns, max_columns)
-        for (source_id, _), fields in sorted(by_table.items())
-        if fields[0].row_count
-    ]
+    return [_layout(fields, policy, root_columns) for _, fields in sorted(by_table.items()) if fields[0].row_count]
 
 
-def _layout(
-    fields: list[Row], mixed_arrays: set[str], policy: Policy, root_columns: Sequence[str], max_columns: int
-) -> TableLayout:
+def _layout(fields: list[Row], policy: Policy, root_columns: Sequence[str]) -> TableLayout:
     """Lay one table out, given the field that stands for its whole rows and then its other fields."""
     table, *members = fields
     fixed = {
         origin: _fixed_columns(origin, policy, root_columns) for origin in table.origins if not origin.outvoted
     }
     fixed_names = list(dict.fromkeys(name for columns in fixed.values() for name in columns))
-    overflow = [OVERFLOW_COLUMN] if len(members) > max_columns else []
 
     has_scalar_rows = table.value_count > 0 or any(origin.is_scalar_row for origin in fixed)
-    shown = ([table] if has_scalar_rows else []) + members[:max_columns]
+    shown = ([table] if has_scalar_rows else []) + members
     shown.sort(key=lambda field: (field.value_count == 0, field.pointer))
-    names = unique_names([field.base_name or "_" for field in shown], reserved=fixed_names + overflow)
+    names = unique_names([field.base_name or "_" for field in shown], reserved=fixed_names)
     spare_names = unique_names([name + UNPARSED_SUFFIX for name in names], reserved=fixed_names + names)
     columns = [
         ColumnLayout(
@@ -155,7 +141,7 @@ def _layout(
             from_pointer(field.pointer),
             field.data_type,
             routes=frozenset(origin.row_route for origin in field.origins),
-            holds_arrays=field.holds_arrays,
+            kinds=frozenset(field.kinds),
             meets_containers=field.meets_containers,
             unparsed_name=spare_name if 0 < field.time_count < field.value_count else None,
         )
@@ -166,7 +152,6 @@ def _layout(
             origin.source_name,
             origin.row_route,
             elements="all" if policy is Policy.LOSSLESS else "scalars" if origin.is_scalar_row else "objects",
-            has_mixed_root_array=origin.row_route.startswith(tuple(mixed_arrays)),
             fixed_columns=fixed_columns,
         )
         for origin, fixed_columns in fixed.items()
@@ -178,7 +163,6 @@ def _layout(
         origins=tuple(origins),
         fixed_names=tuple(fixed_names),
         columns=tuple(sorted(columns, key=lambda column: column.name)),
-        overflow_name=next(iter(overflow), None),
     )
 
 
@@ -186,7 +170,7 @@ def _fixed_columns(origin: Row, policy: Policy, root_columns: Sequence[str]) ->
     """Return SQL, by name, for the keys and the other columns that do not come from a row's members."""
     if origin.parent_table is None:
         copied = {name.upper(): sql_name(name) for name in root_columns}
-        return {origin.own_key: "gid", LINEAGE_COLUMN: "source_name", **copied}
+        return {origin.own_key: "root_gid", LINEAGE_COLUMN: "source_name", **copied}
     parent_key = origin.parent_table + KEY_SUFFIX
     [own_key] = unique_names([origin.own_key], reserved=[parent_key])
     return (

@@ -1,32 +1,37 @@
 """Split documents of unknown shape into keyed, flat, typed tables.
 
-The documents are parsed once and staged in a folder per source. One walk over them finds all tables
-and columns, and each table is then a projection of its source's folder. No document is shuffled, and
-any number of sources share the first two jobs.
+The documents are parsed once and staged in a folder per source. One walk over them finds all tables and
+columns, and a second files the elements of their arrays by the place that they come from. Each table then
+reads only its own rows, so the work does not grow with the number of tables. No document is shuffled, and any
+number of sources share these three jobs.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
+from pyspark.sql.types import StructType, VariantType
 
 from tablewright.frames import spread
 from tablewright.functions.keys import document_key
+from tablewright.functions.names import sql_string
 from tablewright.functions.variants import is_object
 from tablewright.operators.documents import parse_documents
-from tablewright.operators.layout import MAX_COLUMNS, plan_layouts, profile_documents
-from tablewright.operators.projection import TableLayout, project_table
-from tablewright.operators.split import Policy
+from tablewright.operators.layout import plan_layouts, profile_documents
+from tablewright.operators.projection import Origin, TableLayout, project_table
+from tablewright.operators.split import Policy, row_elements
 from tablewright.workspace import child_path, folder_bytes, fresh_folder, store
 
-# A task is given at least about this much of its source, so that small tables are not written in crumbs.
+# A task is given at least about this much of its table, so that small tables are not written in crumbs.
 MIN_BYTES_PER_TASK = 4 * 1024 * 1024
 
+_ELEMENT = "source_name string, root_gid string, pointer string, gid string, parent_gid string, box array<variant>"
+
 
 @dataclass(frozen=True)
 class StagedTables:
@@ -34,12 +39,21 @@ class StagedTables:
 
     layouts: list[TableLayout]
     profile: DataFrame
-    documents: DataFrame
-    source_bytes: Mapping[int, int]
+    folder: str
+    root_schema: StructType
 
     def read(self, layout: TableLayout) -> DataFrame:
-        tasks = math.ceil(self.source_bytes[layout.source_id] / MIN_BYTES_PER_TASK)
-        return project_table(self.documents.where(f"source_id = {layout.source_id}"), layout).coalesce(tasks)
+        spark = self.profile.sparkSession
+
+        def rows_of(origin: Origin) -> DataFrame:
+            path = f"{child_path(self.folder, 'elements' if origin.route else 'roots')}/source_id={layout.source_id}"
+            if origin.route:
+                path += f"/place={hashlib.md5(origin.route.encode()).hexdigest()}"
+            stored = spark.read.schema(_ELEMENT if origin.route else self.root_schema).parquet(path)
+            rows = stored.where(f"source_name = {sql_string(origin.source_name)}").selectExpr("*", "box[0] AS element")
+            return rows.coalesce(math.ceil(folder_bytes(spark, path) / MIN_BYTES_PER_TASK))
+
+        return project_table(rows_of, layout)
 
 
 def normalize(
@@ -49,7 +63,6 @@ def normalize(
     *,
     column: str = "body",
     policy: Policy = Policy.DEFAULT,
-    max_columns: int = MAX_COLUMNS,
 ) -> dict[str, DataFrame]:
     """Split the JSON objects in ``column`` (text or variant) into tables, by table name.
 
@@ -66,32 +79,27 @@ def normalize(
         document_key(*identity).alias("root_gid"),
         "doc",
     )
-    staged = stage_tables(keyed, fresh_folder(documents.sparkSession, "normalize"), policy, max_columns=max_columns)
+    staged = stage_tables(keyed, fresh_folder(documents.sparkSession, "normalize"), policy)
     return {layout.name: staged.read(layout) for layout in staged.layouts}
 
 
 def stage_tables(
-    documents: DataFrame,
-    folder: str,
-    policy: Policy = Policy.DEFAULT,
-    *,
-    root_columns: Sequence[str] = (),
-    max_columns: int = MAX_COLUMNS,
+    documents: DataFrame, folder: str, policy: Policy = Policy.DEFAULT, *, root_columns: Sequence[str] = ()
 ) -> StagedTables:
     """Stage documents in ``folder`` and lay out their tables.
 
     The documents have ``source_id``, ``source_name``, ``root_gid`` and ``doc``. Each source gets its own
-    tables and types. ``root_columns`` are copied into the root tables. A document is stored inside an
+    tables and types. ``root_columns`` are copied into the root tables. A variant is stored inside an
     array, which keeps Spark from inferring Parquet columns for it file by file.
     """
-    kept = ["source_id", "source_name", "root_gid", *root_columns]
-    boxed = store(documents.select(*kept, F.array("doc").alias("box")), folder, "documents", partition_by=["source_id"])
-    staged = boxed.select(*kept, F.get("box", 0).alias("doc"))
+    keys = ["source_id", "source_name", "root_gid"]
+    roots = store(documents.select(*keys, *root_columns, F.array("doc").alias("box")), folder, "roots", ["source_id"])
     # A split holds one source, and sources differ widely in cost per byte, so a few splits would not even out.
-    profile = profile_documents(spread(staged, "root_gid", min_splits_per_core=3), policy)
-    layouts = plan_layouts(profile, policy, root_columns, max_columns)
-    source_bytes = {
-        source_id: folder_bytes(documents.sparkSession, f"{child_path(folder, 'documents')}/source_id={source_id}")
-        for source_id in {layout.source_id for layout in layouts}
-    }
-    return StagedTables(layouts, profile, staged, source_bytes)
+    staged = spread(roots.select(*keys, F.get("box", 0).alias("doc")), "root_gid", min_splits_per_core=3)
+    profile = profile_documents(staged, policy)
+    layouts = plan_layouts(profile, policy, root_columns)
+    if any(origin.route for layout in layouts for origin in layout.origins):
+        elements = row_elements(staged, policy).withColumns({"place": F.md5("route"), "box": F.array("element")})
+        by_place = elements.drop("route", "element").write.partitionBy("source_id", "place")
+        by_place.parquet(child_path(folder, "elements"))
+    return StagedTables(layouts, profile, folder, roots.drop("source_id").schema)

@@ -1,15 +1,16 @@
-"""Cut one flat, typed table out of variant documents, once its layout is known.
+"""Cut one flat, typed table out of its rows as variants, once its layout is known.
 
-Each document is cast to a nested type that holds only what the table needs, its arrays are exploded,
-and the fields are selected: one scan, with no shuffle. The cast turns whatever has another kind into
-null and keeps positions, which is just what the rules ask for.
+Each row is cast to a struct that holds only what the table needs, and the fields are selected: one
+scan, with no shuffle. The cast turns whatever has another kind into null, which is just what the rules
+ask for.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from enum import StrEnum
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -17,16 +18,28 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.frames import union_all
-from tablewright.functions.keys import row_key_sql
-from tablewright.functions.names import from_pointer, sql_name, sql_string
+from tablewright.functions.names import sql_name
 from tablewright.functions.times import is_zoned_time, zoned_time
-from tablewright.functions.variants import ends_in_object, is_array_sql, is_object_sql, member, member_sql
+from tablewright.functions.variants import as_text_sql, is_array_sql, is_object_sql, member_sql
 from tablewright.operators.walk import ELEMENT_STEP
 
 _SCALAR_TYPES = {"string": T.StringType(), "bigint": T.LongType(), "double": T.DoubleType(), "boolean": T.BooleanType()}
 _TYPES = _SCALAR_TYPES | {f"array<{name}>": T.ArrayType(scalar) for name, scalar in _SCALAR_TYPES.items()}
 
 
+class Role(StrEnum):
+    """What a column is for, where its type does not say. It is stored with the table, as the column's metadata."""
+
+    KEY = "key"
+    PARENT_KEY = "parent_key"
+    LINEAGE = "lineage"
+    UNPARSED = "unparsed"
+    ARRAYS = "arrays"
+
+
+_FIXED_ROLES = {"root_gid": Role.KEY, "gid": Role.KEY, "parent_gid": Role.PARENT_KEY}
+
+
 @dataclass(frozen=True)
 class ColumnLayout:
     name: str
@@ -34,7 +47,8 @@ class ColumnLayout:
     data_type: str
     routes: frozenset[str]
     """The routes of the rows that have this field."""
-    holds_arrays: bool
+    kinds: frozenset[str]
+    """The JSON kinds of its values."""
     meets_containers: bool
     """Whether some rows have an object or array here that belongs to other columns or tables."""
     unparsed_name: str | None
@@ -44,6 +58,10 @@ class ColumnLayout:
     def read_as(self) -> str:
         return "string" if self.data_type == "timestamp" else self.data_type
 
+    @property
+    def spells_floats(self) -> bool:
+        return self.read_as == "string" and "float" in self.kinds
+
 
 @dataclass(frozen=True)
 class Origin:
@@ -52,10 +70,12 @@ class Origin:
     source_name: str
     route: str
     elements: Literal["objects", "scalars", "all"]
-    has_mixed_root_array: bool
-    """Whether the route's first array ever mixes objects and scalars, so that its last element decides."""
     fixed_columns: Mapping[str, str]
 
+    @property
+    def shape(self) -> str:
+        return "".join("e" if step == ELEMENT_STEP[1:] else "m" for step in self.route.split("/")[1:])
+
 
 @dataclass(frozen=True)
 class TableLayout:
@@ -67,80 +87,53 @@ class TableLayout:
     origins: tuple[Origin, ...]
     fixed_names: tuple[str, ...]
     columns: tuple[ColumnLayout, ...]
-    overflow_name: str | None
 
 
-def project_table(documents: DataFrame, layout: TableLayout) -> DataFrame:
-    """Make the table from its source's documents, which have ``source_name``, ``root_gid`` and ``doc``."""
-    flat = union_all([_project_origin(documents, layout, origin) for origin in layout.origins])
-    promoted = {}
+def project_table(rows_of: Callable[[Origin], DataFrame], layout: TableLayout) -> DataFrame:
+    """Make the table from the rows of each of its origins, which have their keys and the variant ``element``."""
+    flat = union_all([_project_origin(rows_of(origin), layout, origin) for origin in layout.origins])
+    roles = {
+        name: _FIXED_ROLES.get(sql, Role.LINEAGE)
+        for origin in layout.origins
+        for name, sql in origin.fixed_columns.items()
+    }
+    changed = {}
     for column in layout.columns:
+        if column.kinds == {"array"}:
+            roles[column.name] = Role.ARRAYS
         if column.data_type == "timestamp":
             text = F.col(sql_name(column.name))
-            promoted[column.name] = zoned_time(text)
+            changed[column.name] = zoned_time(text).alias(column.name)
             if column.unparsed_name:
-                promoted[column.unparsed_name] = F.when(~is_zoned_time(text), text)
-    return flat.withColumns(promoted) if promoted else flat
+                changed[column.unparsed_name] = F.when(~is_zoned_time(text), text)
+                roles[column.unparsed_name] = Role.UNPARSED
+    for name, role in roles.items():
+        changed[name] = changed.get(name, F.col(sql_name(name))).alias(name, metadata={"role": role})
+    return flat.select(*[changed.get(name, sql_name(name)) for name in flat.columns])
 
 
-def _project_origin(documents: DataFrame, layout: TableLayout, origin: Origin) -> DataFrame:
+def _project_origin(rows: DataFrame, layout: TableLayout, origin: Origin) -> DataFrame:
     columns = [column for column in layout.columns if origin.route in column.routes]
     if origin.elements != "all":
         columns = [column for column in columns if bool(column.members) == (origin.elements == "objects")]
-    if layout.overflow_name or origin.elements == "scalars":
-        cells_type, values = _from_struct(columns, "cells", 0)
-        rows = _rows(documents, origin, T.VariantType()).withColumn("cells", _cast("element", cells_type))
-    else:
-        cells_type, values = _from_struct(columns, "element", 0)
-        rows = _rows(documents, origin, cells_type)
+    if len(layout.origins) > 1 and origin.elements != "all":
+        rows = rows.where(f"({is_object_sql('element')}) = {origin.elements == 'objects'}")
+    cells_type, values = _from_struct(columns, "_cells", 0)
 
     selected = {name: origin.fixed_columns.get(name, "CAST(NULL AS string)") for name in layout.fixed_names}
     for column in layout.columns:
         value = values.get(column.name, f"CAST(NULL AS {column.read_as})")
         selected |= {name: value for name in (column.name, column.unparsed_name) if name is not None}
-    if layout.overflow_name:
-        selected[layout.overflow_name] = "to_json(element)"
-    return rows.selectExpr(*selected.values()).toDF(*selected)
-
-
-def _rows(documents: DataFrame, origin: Origin, element_type: T.DataType) -> DataFrame:
-    """Give each row of an origin its ``element``, ``pointer``, ``gid`` and ``parent_gid``."""
-    arrays = origin.route.split(ELEMENT_STEP)[:-1]
-    document_type = element_type
-    for array in reversed(arrays):
-        document_type = T.ArrayType(document_type)
-        for name in reversed(from_pointer(array)):
-            document_type = T.StructType([T.StructField(name, document_type)])
-
-    rows = documents.where(f"source_name = {sql_string(origin.source_name)}")
-    if origin.has_mixed_root_array:
-        rows = rows.where(ends_in_object(member("doc", *from_pointer(arrays[0]))) == (origin.elements == "objects"))
-    rows = rows.withColumn("_level_0", _cast("doc", document_type))
-
-    pointers = ["CAST(NULL AS string)", "''"]
-    for level, array in enumerate(arrays, 1):
-        elements = f"_level_{level - 1}" + ".f0" * len(from_pointer(array))
-        rows = rows.selectExpr("*", f"posexplode({elements}) AS (_pos_{level}, _level_{level})")
-        pointers.append(f"concat({pointers[-1]}, {sql_string(array + '/')}, _pos_{level})")
-    rows = rows.selectExpr(
-        "*",
-        f"_level_{len(arrays)} AS element",
-        f"{pointers[-1]} AS pointer",
-        f"{row_key_sql('root_gid', pointers[-1])} AS gid",
-        f"{row_key_sql('root_gid', pointers[-2])} AS parent_gid",
-    )
-    if origin.elements == "scalars":
-        return rows.where(f"NOT ({is_object_sql('element')} OR {is_array_sql('element')})")
-    return rows.where("element IS NOT NULL") if arrays and origin.elements == "objects" else rows
+    return rows.withColumn("_cells", _cast("element", cells_type)).selectExpr(*selected.values()).toDF(*selected)
 
 
 def _from_struct(columns: Sequence[ColumnLayout], value: str, depth: int) -> tuple[T.DataType, dict[str, str]]:
     """Return the type to cast a value to, and SQL for each of the columns that lie in it.
 
-    A value that is a scalar in one row and a container in another stays a variant.
+    A value stays a variant if it is a scalar in one row and a container in another, or a float to be kept as text.
     """
     if any(len(column.members) == depth for column in columns):
-        if len(columns) > 1 or columns[0].meets_containers:
+        if len(columns) > 1 or columns[0].meets_containers or columns[0].spells_floats:
             return T.VariantType(), _from_variant(columns, value, depth)
         return _TYPES[columns[0].read_as], {columns[0].name: value}
 
@@ -159,8 +152,9 @@ def _from_variant(columns: Sequence[ColumnLayout], value: str, depth: int) -> di
     values = {}
     for column in columns:
         found = member_sql(value, column.members[depth:])
-        foreign = is_object_sql(found) + ("" if column.holds_arrays else f" OR {is_array_sql(found)}")
+        foreign = is_object_sql(found) + ("" if "array" in column.kinds else f" OR {is_array_sql(found)}")
         typed = member_sql(value, column.members[depth:], column.read_as)
+        typed = as_text_sql(found) if column.spells_floats else typed
         values[column.name] = f"CASE WHEN NOT ({foreign}) THEN {typed} END" if column.meets_containers else typed
     return values
 

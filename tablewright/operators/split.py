@@ -47,16 +47,35 @@ _KEPT_SCALAR_SHAPE = rf"^(m{{1,{ROOT_DEPTH}}}|me|mem{{1,{FIRST_LEVEL_DEPTH}}}(em
 
 def split_rows(documents: DataFrame) -> DataFrame:
     """List the rows that the default rules make, by ``pointer`` and ``gid`` and those of their parents."""
-    root_gid, parent_pointer = F.col("root_gid"), _of_parent(F.col("pointer"), F.col("shape"))
     return _row_nodes(documents).select(
         *[name for name in documents.columns if name != "doc"],
         "pointer",
-        parent_pointer.alias("parent_pointer"),
-        row_key(root_gid, F.col("pointer")).alias("gid"),
-        row_key(root_gid, parent_pointer).alias("parent_gid"),
+        _of_parent(F.col("pointer"), F.col("shape")).alias("parent_pointer"),
+        *keys_of_row(),
     )
 
 
+def row_elements(documents: DataFrame, policy: Policy) -> DataFrame:
+    """List the rows of all child tables, by ``route`` and ``pointer``, with their keys and the variant ``element``."""
+    # Getting a value anew drops the member names of the rest of its document.
+    element = "variant_get({value}, '$')"
+    if policy is Policy.LOSSLESS:
+        nodes = walk(documents, facts={"element": element})
+    else:
+        nodes = _row_nodes(documents).withColumn("element", F.expr(element.format(value="value")))
+    own_columns = [name for name in documents.columns if name != "doc"]
+    return nodes.where(F.col("shape").endswith("e")).select(*own_columns, "route", "pointer", *keys_of_row(), "element")
+
+
+def keys_of_row() -> list[Column]:
+    """Return ``gid`` and ``parent_gid`` of the row that a node is, or that it is a cell of."""
+    root_gid, pointer, row_shape = F.col("root_gid"), F.col("pointer"), F.rtrim("shape", F.lit("m"))
+    return [
+        row_key(root_gid, _first_steps(pointer, row_shape)).alias("gid"),
+        row_key(root_gid, _of_parent(pointer, row_shape)).alias("parent_gid"),
+    ]
+
+
 def catalog_tables(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Count the rows that the default rules make, by the keys, table, parent table and key column."""
     routes = _row_nodes(documents).groupBy(*keys, "source_name", "route", "shape", "is_object").count()

@@ -44,6 +44,23 @@ def normalize_typed(
     return {table_name: union_batches(batches) for table_name, batches in parts.items()}
 
 
+def fields_by_table(schema: StructType, name: str, policy: Policy = Policy.DEFAULT) -> dict[str, list[str]]:
+    """Return the dotted fields of ``schema`` that each table of ``normalize_typed`` needs, to read no others."""
+    fields = defaultdict(list)
+
+    def visit(element: DataType, table: str, shape: str, path: Members) -> None:
+        leaves = list(_leaves(element))
+        cells = [members for members, data_type in leaves if _is_cell(shape, members, data_type, policy)]
+        fields[table] += [".".join((*path, *members)) for members in cells or [()]]
+        for members, data_type in leaves:
+            child_shape = shape + "m" * len(members) + "e"
+            if isinstance(data_type, ArrayType) and _makes_table(child_shape, data_type.elementType, policy):
+                visit(data_type.elementType, _child_table(table, members), child_shape, (*path, *members))
+
+    visit(schema, clean_text(name), "", ())
+    return dict(fields)
+
+
 def flatten_structs(frame: DataFrame, max_depth: int | None = None) -> DataFrame:
     """Replace struct columns by one column per field, named by its path; arrays stay in their cells.
 
@@ -78,7 +95,7 @@ def _tables(
         if not isinstance(data_type, ArrayType) or not _makes_table(child_shape, data_type.elementType, policy):
             continue
         of_objects = isinstance(data_type.elementType, StructType)
-        child = clean_text("_".join([table, *(members or ["item"])]))
+        child = _child_table(table, members)
         child_array = members[-1] if members else array_name
         keyed_as = child if of_objects or policy is Policy.LOSSLESS else clean_text(child_array)
         [own_key] = unique_names([keyed_as + KEY_SUFFIX], reserved=[table + KEY_SUFFIX])
@@ -87,6 +104,10 @@ def _tables(
         yield from _tables(children, child, child_keys, child_shape, child_array, policy)
 
 
+def _child_table(table: str, members: Members) -> str:
+    return clean_text("_".join([table, *(members or ["item"])]))
+
+
 def _leaves(
     data_type: DataType, max_depth: int | None = None, members: Members = ()
 ) -> Iterator[tuple[Members, DataType]]:

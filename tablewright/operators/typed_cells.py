@@ -1,56 +1,111 @@
-"""The cells of many differently shaped tables as one long table, to search or compare them all at once."""
+"""The cells of many differently shaped tables as one long table, to search or compare them all at once.
+
+A cell has its row's ``gid`` and ``parent_gid``, its ``column_name`` and ``data_type``, and its value in the one of
+``VALUE_COLUMNS`` that fits that type. An array is JSON text.
+"""
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tablewright.frames import local_frame, union_all
-from tablewright.functions.names import sql_string
-from tablewright.operators.normalize import StagedTables
-from tablewright.operators.projection import TableLayout
+from tablewright.functions.names import LINEAGE_COLUMN, key_name, sql_string
+from tablewright.functions.times import is_zoned_time, zoned_time
+from tablewright.functions.variants import as_text_sql
+from tablewright.operators.layout import UNPARSED_SUFFIX, profile_documents, table_fields
+from tablewright.operators.naming import resolve_names
+from tablewright.operators.projection import Role
+from tablewright.operators.split import SECOND_LEVEL, Policy, keys_of_row, policy_nodes
+from tablewright.operators.union import NESTED_TYPES
+from tablewright.workspace import fresh_folder, store
 
-_VALUE_COLUMNS = {
-    "string": "text_value",
-    "bigint": "long_value",
-    "double": "double_value",
+VALUE_COLUMNS = {
+    "timestamp": "time_value",
     "boolean": "bool_value",
-    "timestamp": "timestamp_value",
+    "bigint": "integer_value",
+    "double": "number_value",
+    "array": "array_value",
+    "string": "text_value",
 }
-_CELL = ", ".join(
-    [
-        "source_name string, table_name string, gid string, parent_gid string, column_name string, data_type string",
-        *[f"{name} {data_type}" for data_type, name in _VALUE_COLUMNS.items()],
-    ]
-)
+
+_TABLE = ["source_id", "table_name"]
+# Only arrays inside the objects of a second-level row can be cells, so no shallower one is written out.
+_TEXT = f"""CASE WHEN {{kind}} = 'float' THEN {as_text_sql("{value}")}
+    WHEN {{kind}} != 'object' AND ({{kind}} != 'array' OR length(shape) > {len(SECOND_LEVEL[0]) + 1})
+    THEN try_cast({{value}} AS string) END"""
 
 
-def typed_cells(staged: StagedTables) -> DataFrame:
-    """Give one row per non-null data cell, with its row's keys, its ``column_name`` and its ``data_type``.
+def document_cells(documents: DataFrame) -> DataFrame:
+    """List the non-null cells that the default rules make, with ``source_name`` and ``table_name``.
 
-    The value is in the one column that fits that type; an array is JSON text.
+    No table is built: each value is joined to the name and type of its field, so width costs nothing. What a
+    timestamp column cannot convert is text under that column's ``_UNPARSED`` name.
     """
-    blank = local_frame(staged.profile.sparkSession, [], _CELL)
-    return union_all([blank, *[_cells(staged.read(layout), layout) for layout in staged.layouts if layout.columns]])
+    profile = profile_documents(documents, Policy.DEFAULT)
+    place = F.struct("source_id", "source_name", "route", "kind", "objects_win").alias("place")
+    columns = profile.where("is_cell").join(_named_columns(profile), [*_TABLE, "pointer"])
+    columns = columns.select(place, "table_name", "column_name", "data_type").distinct()
+    columns = store(columns, fresh_folder(documents.sparkSession, "cells"), "columns")
 
+    keyed = documents.select("source_id", "source_name", "root_gid", "doc")
+    nodes = policy_nodes(keyed, Policy.DEFAULT, {"text": _TEXT})
+    text, data_type, name = F.col("text"), F.col("data_type"), F.col("column_name")
+    cells = nodes.where(text.isNotNull()).select(place, "source_name", *keys_of_row(), "text").join(columns, "place")
+    unparsed = (data_type == "timestamp") & ~is_zoned_time(text)
+    cells = cells.withColumns(
+        {
+            "column_name": F.when(unparsed, F.concat(name, F.lit(UNPARSED_SUFFIX))).otherwise(name),
+            "data_type": F.when(unparsed, "string").otherwise(data_type),
+        }
+    )
+    typed = {kind: text.cast(_stored_as(kind)) for kind in VALUE_COLUMNS} | {"timestamp": zoned_time(text)}
+    values = [F.when(data_type == kind, typed[kind]).alias(column) for kind, column in VALUE_COLUMNS.items()]
+    return cells.select("source_name", "table_name", "gid", "parent_gid", "column_name", "data_type", *values)
 
-def _cells(table: DataFrame, layout: TableLayout) -> DataFrame:
-    plain = {name: f"c{position}" for position, name in enumerate(table.columns)}
 
-    def key(role: str) -> str:
-        names = {plain[name] for origin in layout.origins for name, sql in origin.fixed_columns.items() if sql == role}
-        return f"coalesce({', '.join([*sorted(names), 'CAST(NULL AS string)'])}) AS {role}"
+def table_cells(table: DataFrame) -> DataFrame:
+    """List the non-null data cells of a published table, going by the names, types and roles stored with it."""
+    roles, values = defaultdict(list), defaultdict(dict)
+    plain_names = [f"c{position}" for position in range(len(table.columns))]
+    for column, field in zip(plain_names, table.schema, strict=True):
+        role = field.metadata.get("role")
+        roles[role].append(column)
+        if role == Role.ARRAYS:
+            values["array"][field.name] = f"to_json({column})" if isinstance(field.dataType, NESTED_TYPES) else column
+        elif role is None:
+            values[field.dataType.simpleString()][field.name] = column
 
-    def cell(name: str, data_type: str) -> str:
-        given = {data_type: plain[name]} if data_type in _VALUE_COLUMNS else {"string": f"to_json({plain[name]})"}
-        values = [f"{given.get(kind, f'CAST(NULL AS {kind})')} AS {column}" for kind, column in _VALUE_COLUMNS.items()]
-        return f"struct({sql_string(name)} AS column_name, '{data_type}' AS data_type, {', '.join(values)})"
+    def cells(data_type: str) -> str:
+        names, columns = ", ".join(map(sql_string, values[data_type])), ", ".join(values[data_type].values())
+        fields = [
+            f"CAST({'_value' if kind == data_type else 'NULL'} AS {_stored_as(kind)}) AS {column}"
+            for kind, column in VALUE_COLUMNS.items()
+        ]
+        cell = f"struct(string(_name) AS column_name, '{data_type}' AS data_type, {', '.join(fields)})"
+        return f"zip_with(array({names}), array({columns}), (_name, _value) -> if(_value IS NULL, NULL, {cell}))"
 
-    cells = [cell(name, data_type) for name, data_type in table.dtypes if name not in layout.fixed_names]
-    listed = table.toDF(*plain.values()).selectExpr(
-        f"{sql_string(layout.origins[0].source_name)} AS source_name",
-        f"{sql_string(layout.name)} AS table_name",
-        key("gid"),
-        key("parent_gid"),
-        f"inline(array({', '.join(cells)}))",
+    return table.toDF(*plain_names).selectExpr(
+        f"coalesce({', '.join([*roles[Role.KEY], 'string(NULL)'])}) AS gid",
+        f"coalesce({', '.join([*roles[Role.PARENT_KEY], 'string(NULL)'])}) AS parent_gid",
+        f"inline(array_compact(concat({', '.join(map(cells, list(values) or ['string']))})))",
     )
-    return listed.where(" OR ".join(f"{column} IS NOT NULL" for column in _VALUE_COLUMNS.values()))
+
+
+def _named_columns(profile: DataFrame) -> DataFrame:
+    """Give each field that has values the ``column_name`` and ``data_type`` that its table would."""
+    fields = table_fields(profile, Policy.DEFAULT)
+    taken = F.array("own_key", F.coalesce(key_name(F.col("parent_table")), F.lit(LINEAGE_COLUMN)))
+    reserved = profile.where("is_row").select(*_TABLE, F.explode(taken).alias("base_name"))
+    filled = fields.where(F.col("value_count") > 0).select(
+        *_TABLE,
+        "pointer",
+        F.coalesce(F.nullif("base_name", F.lit("")), F.lit("_")).alias("base_name"),
+        F.when(F.col("kinds") == F.lit(["array"]), "array").otherwise(F.col("data_type")).alias("data_type"),
+    )
+    return resolve_names(filled, reserved, _TABLE)
+
+
+def _stored_as(data_type: str) -> str:
+    return "string" if data_type == "array" else data_type

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tablewright.frames import join_children
 from tablewright.functions.names import sql_list, sql_name, unescape_pointer
-from tablewright.functions.variants import CONTAINER_KINDS, KINDS, is_array_sql, kind_sql
+from tablewright.functions.variants import CONTAINER_KINDS, KINDS, is_array_sql, kind_sql, nesting_sql
 
 ELEMENT_STEP = "/~*"
 COMPILED_LEVELS = 8
@@ -181,16 +181,7 @@ def _subtree_sql(value: str) -> str:
         transform(map_entries(try_cast(n.value AS map<string, variant>)), m -> {node("m.value", as_member)}),
         transform(try_cast(n.value AS array<variant>), (e, i) -> {node("e", as_element)}))))"""
     return f"""CASE WHEN {value} IS NOT NULL THEN aggregate(
-        sequence(1, {_depth_sql(value)}),
+        sequence(1, {nesting_sql(f"to_json({value})")}.deepest),
         array(array({node(value, dict.fromkeys(_STEPS, "''"))})),
         (found, turn) -> concat(array({next_level}), found),
         found -> flatten(found)) END"""
-
-
-def _depth_sql(value: str) -> str:
-    """Return SQL for how deeply a container nests, counted over the brackets outside its strings."""
-    brackets = rf"""regexp_replace(to_json({value}), r'"(?:[^"\\]++|\\.)*+"|[^"\[\]{{}}]++', '')"""
-    return f"""aggregate(split({brackets}, ''), array(0, 0),
-        (at, bracket) -> if(bracket IN ('[', '{{'),
-            array(at[0] + 1, greatest(at[0] + 1, at[1])), array(at[0] - 1, at[1])),
-        at -> at[1])"""

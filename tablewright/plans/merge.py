@@ -5,14 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.snapshots import RECORD, RUN, RUN_ORDER, current_runs, identified_records
+from tablewright.frames import collect_metadata, is_among
+from tablewright.operators.snapshots import RECORD, RUN, RUN_ORDER, completed_runs, current_runs, identified_records
 from tablewright.sinks.incremental import UpsertTable
 
 _LATEST_RECORD = """endpoint_id bigint, account_id bigint, record_id string, started_at timestamp, run_id bigint,
     doc_id bigint, body string, first_run struct<started_at timestamp, run_id bigint>, deleted boolean"""
 
 
-def upsert_runs(runs: DataFrame, raw: DataFrame, path: str) -> DataFrame:
+def upsert_history(runs: DataFrame, raw: DataFrame, path: str) -> DataFrame:
+    """Upsert all completed runs in their order, one run of every endpoint per step, and return the table.
+
+    A step that is already stored is skipped, so the same call resumes after a stop.
+    """
+    steps = completed_runs(runs).groupBy("run_no").agg(F.collect_list("run_id"))
+    for run_no, run_ids in sorted(collect_metadata(steps, "steps")) or [(0, [])]:
+        table = upsert_runs(runs, raw.where(is_among("run_id", run_ids)), path, run_no)
+    return table
+
+
+def upsert_runs(runs: DataFrame, raw: DataFrame, path: str, step: int | None = None) -> DataFrame:
     """Upsert the completed runs among ``raw`` into the table at ``path``, and return that table.
 
     ``runs`` holds all run markers so far, and ``raw`` need only hold the new runs. The newest run
@@ -32,6 +44,6 @@ def upsert_runs(runs: DataFrame, raw: DataFrame, path: str) -> DataFrame:
     records = identified_records(raw.join(runs.where(F.col("status") == "completed"), RUN)).select(
         *RECORD, *RUN_ORDER, "doc_id", "body", F.struct(*RUN_ORDER).alias("first_run"), F.lit(False).alias("deleted")
     )
-    table = UpsertTable(raw.sparkSession, path, _LATEST_RECORD, merge, steps_per_rewrite=1)
-    table.upsert(records)
+    table = UpsertTable(raw.sparkSession, path, _LATEST_RECORD, merge)
+    table.upsert(records, step)
     return table.read()

@@ -2,25 +2,26 @@
 
 from __future__ import annotations
 
+import logging
 from collections import ChainMap
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.frames import collect_metadata, is_among, isolate_failures, run_concurrently
+from tablewright.frames import collect_metadata, is_among, run_concurrently
 from tablewright.functions.keys import document_key
-from tablewright.operators.documents import split_pages
+from tablewright.operators.documents import noting_overflow, split_pages
 from tablewright.operators.split import Policy
 from tablewright.sinks.audit import AuditLog, Event, failure_event
 from tablewright.sinks.destinations import Target
 from tablewright.sinks.publish import Publication, Publisher
 from tablewright.sinks.raw import RUN_FOLDERS, land, read_landed
 from tablewright.sources.client import MAX_ENDPOINTS, ApiClient, Transport
-from tablewright.sources.keyed import KeySource, scan_by_keys
+from tablewright.sources.keyed import KeySource, keyed_endpoints, scan_by_keys
 from tablewright.sources.paging import (
+    INCOMPLETE,
     PAGE_COLUMNS,
     PROBE_PAGE,
     can_start,
@@ -29,7 +30,14 @@ from tablewright.sources.paging import (
     scan_single_page,
     scan_until_empty,
 )
-from tablewright.sources.specs import PAGING_MODES, destination_kind, settings_verdict, source_name, start_requests
+from tablewright.sources.specs import (
+    PAGING_MODES,
+    destination_kind,
+    settings_verdict,
+    source_name,
+    start_requests,
+    validate_scans,
+)
 from tablewright.workspace import cut_lineage
 
 FAULTY_SETTINGS, LANDED, SCANS_FAILED = "faulty_settings", "landed", "scans_failed"
@@ -44,6 +52,8 @@ _PAGE_FOLDERS = (*RUN_FOLDERS, "endpoint_id")
 _LANDED_PAGE = """request_id bigint, page_no bigint, url string, status int, body string, verdict string,
     tenant string, schema_name string, endpoint_name string, run_id bigint, endpoint_id bigint"""
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Sources:
@@ -55,8 +65,17 @@ class Sources:
     read_keys: KeySource | None = None
 
 
+@dataclass(frozen=True)
+class LoadOptions:
+    """How tables are made and written. The SQL expressions over ``endpoint_specs`` fill those fields of ``Target``."""
+
+    policy: Policy = Policy.DEFAULT
+    batch_rows: str = "NULL"
+    booleans_as_text: str = "false"
+
+
 def sync_endpoints(
-    sources: Sources, landing_root: str, publisher: Publisher, run_id: int, policy: Policy = Policy.DEFAULT
+    sources: Sources, landing_root: str, publisher: Publisher, run_id: int, options: LoadOptions = LoadOptions()
 ) -> Publication:
     """Take one full snapshot of every endpoint and publish it.
 
@@ -64,25 +83,45 @@ def sync_endpoints(
     deleted records. Run the same ``run_id`` again to resume: endpoints that have landed are not
     called again, and those that are finished are not written again.
     """
-    unfetched = fetch_and_land(sources, landing_root, publisher.audit, run_id)
-    pages = landed_pages(sources.specs.sparkSession, landing_root, run_id)
-    documents = split_pages(_of_whole_scans(pages, publisher.audit, run_id)).withColumns(
+    pages, unfetched = pull_snapshot(sources, landing_root, publisher.audit, run_id)
+    documents = split_pages(noting_overflow(pages)).withColumns(
         {
             "source_name": F.col("endpoint_name"),
             "root_gid": document_key("run_id", "endpoint_id", "request_id", "page_no", "pos"),
         }
     )
-    targets = [target for target in targets_of(sources.specs, F.lit(run_id)) if target.endpoint_id not in unfetched]
-    publication = publisher.publish_documents(documents, targets, policy)
+    targets = targets_of(sources.specs.where(~is_among("endpoint_id", unfetched)), F.lit(run_id), options)
+    publication = publisher.publish_documents(documents, targets, options.policy)
     publication.failures |= unfetched
     return publication
 
 
+def pull_snapshot(
+    sources: Sources, landing_root: str, audit: AuditLog, run_id: int
+) -> tuple[DataFrame, dict[int, Exception]]:
+    """Fetch and land a run. Return the data pages of the scans that went through, and the endpoints that failed.
+
+    An endpoint also fails if one of its scans was longer than allowed, or had a page too large for Spark.
+    """
+    failures = fetch_and_land(sources, landing_root, audit, run_id)
+    pages = landed_pages(sources.specs.sparkSession, landing_root, run_id)
+    spoiled, events = cut_lineage(failed_scans(pages)), []
+    for endpoint_id, reason, scans in collect_metadata(spoiled.groupBy("endpoint_id", "reason").count(), "reasons"):
+        events.append(Event(endpoint_id, run_id, SCANS_FAILED, f"{scans} scan(s) gave nothing: {reason}"))
+        if reason in INCOMPLETE:
+            failures[endpoint_id] = OverflowError(f"{scans} scan(s) could not be taken in: {reason}")
+            events.append(failure_event(endpoint_id, run_id, "fetching", failures[endpoint_id]))
+    audit.record(events)
+    pages = pages.where((F.col("page_no") != PROBE_PAGE) & ~is_among("endpoint_id", failures))
+    return pages.join(spoiled, ["endpoint_id", "request_id"], "anti"), failures
+
+
 def fetch_and_land(sources: Sources, landing_root: str, audit: AuditLog, run_id: int) -> dict[int, Exception]:
     """Land every page, rejected ones too, of the endpoints that have not landed in this run yet.
 
     Faulty settings are logged, and the endpoint is still tried if its requests can be built. The
-    endpoints of a paging mode share their jobs. Return the error of each one that could not be fetched.
+    endpoints of a paging mode share their jobs, in which a request that fails is just a rejected page. An error
+    of such a job, as from the storage, fails them all and is not tried again. Return each failed endpoint's error.
     """
     spark = sources.specs.sparkSession
     landed = [event.endpoint_id for event in audit.events_of([run_id]) if event.kind == LANDED]
@@ -92,12 +131,15 @@ def fetch_and_land(sources: Sources, landing_root: str, audit: AuditLog, run_id:
         return {}
     client = ApiClient.connect(specs, sources.transport)
 
-    def fetch(paging: str, endpoint_ids: Sequence[int]) -> None:
-        group = specs.where(is_among("endpoint_id", endpoint_ids))
-        land(_addressed(_fetch_pages(paging, group, sources, client), group, run_id), landing_root, _PAGE_FOLDERS)
-
     def fetch_mode(paging: str) -> dict[int, Exception]:
-        return isolate_failures(partial(fetch, paging), [row.endpoint_id for row in endpoints if row.paging == paging])
+        group = specs.where(F.col("paging") == paging)
+        try:
+            pages, without_keys = _fetch_pages(paging, group, sources, client)
+            land(_addressed(pages, group, run_id), landing_root, _PAGE_FOLDERS)
+        except Exception as error:
+            logger.error("the endpoints with paging %r were not landed: %s", paging, error)
+            return {row.endpoint_id: error for row in endpoints if row.paging == paging}
+        return without_keys
 
     modes = {row.paging for row in endpoints}.intersection(PAGING_MODES)
     failures = dict(ChainMap(*run_concurrently(spark, fetch_mode, modes)))
@@ -125,34 +167,44 @@ def failed_scans(pages: DataFrame) -> DataFrame:
     return rejected.agg(F.min("page_no").alias("page_no"), F.min_by("verdict", "page_no").alias("reason"))
 
 
-def targets_of(specs: DataFrame, run_id: Column) -> Sequence[Target]:
-    """Say where each endpoint's tables belong, for the run that ``run_id`` gives it."""
-    places = specs.select("endpoint_id", run_id, "tenant", "api", "database_name", "schema_name", destination_kind())
-    return [Target(*row) for row in collect_metadata(places, "endpoints", MAX_ENDPOINTS)]
+def left_out_scans(specs: DataFrame, scans: DataFrame, pages: DataFrame) -> DataFrame:
+    """Return the ``failed_scans`` of a run, and also, without a page, the queued scans that were never sent.
 
+    A keyed endpoint is asked about batches of keys in place of its scans; its own failed requests are listed
+    by the number of their batch.
+    """
+    keyed = specs.where(F.col("paging") == "keyed")
+    sent = pages.join(keyed, "endpoint_id", "anti").select("endpoint_id", "request_id").distinct()
+    reason = F.when(F.col("verdict") == "ok", "asked_by_keys").otherwise(F.col("verdict")).alias("reason")
+    unsent = validate_scans(specs, scans).join(sent, ["endpoint_id", "request_id"], "anti")
+    return failed_scans(pages).unionByName(unsent.select("endpoint_id", "request_id", reason), allowMissingColumns=True)
 
-def _of_whole_scans(pages: DataFrame, audit: AuditLog, run_id: int) -> DataFrame:
-    """Keep the data pages of the scans that went through, and log how many others failed and why."""
-    spoiled = cut_lineage(failed_scans(pages))
-    reasons = collect_metadata(spoiled.groupBy("endpoint_id", "reason").count(), "kinds of failed scans")
-    audit.record(
-        Event(endpoint_id, run_id, SCANS_FAILED, f"{scans} scan(s) gave nothing: {reason}")
-        for endpoint_id, reason, scans in reasons
-    )
-    return pages.where(F.col("page_no") != PROBE_PAGE).join(spoiled, ["endpoint_id", "request_id"], "anti")
+
+def targets_of(specs: DataFrame, run_id: Column, options: LoadOptions = LoadOptions()) -> Sequence[Target]:
+    """Say where each endpoint's tables belong, for the run that ``run_id`` gives it."""
+    place = ["tenant", "api", "database_name", "schema_name", destination_kind()]
+    manner = [F.lit(""), F.expr(options.batch_rows), F.expr(f"({options.booleans_as_text}) IS TRUE")]
+    targets = specs.select("endpoint_id", run_id, *place, *manner)
+    return [Target(*row) for row in collect_metadata(targets, "endpoints", MAX_ENDPOINTS)]
 
 
-def _fetch_pages(paging: str, specs: DataFrame, sources: Sources, client: ApiClient) -> DataFrame:
-    """Fetch the endpoints of one paging mode. A rejected page stands in for each scan that cannot start."""
+def _fetch_pages(
+    paging: str, specs: DataFrame, sources: Sources, client: ApiClient
+) -> tuple[DataFrame, dict[int, Exception]]:
+    """Return the pages of one paging mode, and the endpoints whose keys could not be read.
+
+    A rejected page stands in for each scan that cannot start.
+    """
     if paging == "keyed":
         if sources.read_keys is None:
             raise ValueError("keyed endpoints need Sources.read_keys")
-        return scan_by_keys(specs, sources.read_keys, client)
+        keys = sources.read_keys(keyed_endpoints(specs))
+        return scan_by_keys(specs, keys, client), keys.failures
     requests = start_requests(specs, sources.scans)
     unsent = requests.where(~can_start()).select(
         "endpoint_id", "request_id", "url", F.lit(PROBE_PAGE).alias("page_no"), F.lit("bad_settings").alias("verdict")
     )
-    return _SCANNERS[paging](requests, client).select(*PAGE_COLUMNS).unionByName(unsent, allowMissingColumns=True)
+    return _SCANNERS[paging](requests, client).select(*PAGE_COLUMNS).unionByName(unsent, allowMissingColumns=True), {}
 
 
 def _addressed(pages: DataFrame, specs: DataFrame, run_id: int) -> DataFrame:

@@ -87,8 +87,10 @@ def reconcile_invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payroll_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the current earnings per department and kind, tying each answer to its worker's latest row."""
+    earnings = [f"responses.body.statements.earnings.{name}" for name in ("kind", "cents")]
+    fields = ["endpoint_id", "run_id", "batch_id", "responses.worker_key", *earnings]
     batches = in_runs(
-        read_table(spark, data_dir, "pay_batches"), current_runs(read_table(spark, data_dir, "sync_runs"))
+        read_table(spark, data_dir, "pay_batches", fields), current_runs(read_table(spark, data_dir, "sync_runs"))
     )
     responses = unnest(typed_roots(batches, ["endpoint_id", "batch_id"]), "responses")
     statements = unnest(responses.withColumn("worker_key", F.col("element.worker_key")), "body", "statements")

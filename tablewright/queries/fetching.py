@@ -74,7 +74,7 @@ def follow_next_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_key_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the keyed endpoints' request bodies, and account for every key in what was written."""
     endpoints = keyed_endpoints(read_table(spark, data_dir, "endpoint_specs")).where(F.col("payload_key").isNotNull())
-    packed = pack_keys(endpoints, wanted_keys(endpoints, worker_keys(spark, data_dir)))
+    packed = pack_keys(endpoints, wanted_keys(worker_keys(spark, data_dir)(endpoints)))
     bodies = store(packed, fresh_folder(spark, "keys"), "requests")
     sent = (
         unpack_keys(bodies)
@@ -86,7 +86,7 @@ def batch_key_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which workers' keys are answered, missing or malformed, and which answers are cut short."""
-    keys = wanted_keys(keyed_endpoints(read_table(spark, data_dir, "endpoint_specs")), worker_keys(spark, data_dir))
+    keys = wanted_keys(worker_keys(spark, data_dir)(keyed_endpoints(read_table(spark, data_dir, "endpoint_specs"))))
     replies = with_json(read_for_parsing(spark, data_dir, "keyed_replies"), "body", "reply").select(
         "endpoint_id",
         F.col("worker_key").alias("key"),

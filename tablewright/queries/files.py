@@ -16,14 +16,7 @@ from tablewright.plans.bundle import rebuild_bundles
 from tablewright.plans.load import landed_endpoints, load_newest_files
 from tablewright.queries.inputs import REPORT_TIME, scratch_publisher
 from tablewright.sinks.bundles import BundleWriter
-from tablewright.sources.extracts import (
-    TABLE_COLUMNS,
-    accepted_tables,
-    infer_column_types,
-    parse_tables,
-    read_by_header,
-    table_files,
-)
+from tablewright.sources.extracts import TABLE_COLUMNS, CsvTables, ExtractArea, infer_column_types, read_by_header
 from tablewright.sources.landing import (
     ENDPOINT_COLUMNS,
     file_documents,
@@ -32,7 +25,7 @@ from tablewright.sources.landing import (
     response_files,
     unreadable_files,
 )
-from tablewright.sources.tables import read_for_parsing, read_table
+from tablewright.sources.tables import read_table
 from tablewright.workspace import child_path, fresh_folder, store
 
 BILL_MEMBERS = {
@@ -90,30 +83,29 @@ def read_stored_bills(files: DataFrame) -> DataFrame:
 
 def infer_csv_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer a type for every column of every readable CSV table."""
-    columns = infer_column_types(accepted_tables(read_for_parsing(spark, data_dir, "extract_files")))
+    columns = infer_column_types(_all_tables(spark, data_dir))
     return columns.select(
         "file_path", "column_pos", "table_name", "column_name", "data_type", "value_count", "null_count"
     )
 
 
-def scan_csv_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_bill_tables(area: ExtractArea) -> DataFrame:
     """Read the ``BILLS`` tables of all tenants as one typed table, setting aside the files that are broken."""
-    files = table_files(read_for_parsing(spark, data_dir, "extract_files"))
-    bills = parse_tables(files.where(F.col("table_name") == "BILLS"))
-    rejected = bills.where(F.col("problem").isNotNull()).select("file_path", "problem")
-    store(rejected, fresh_folder(spark, "set-aside"), "files")
-    return read_by_header(bills.where(F.col("problem").isNull()), BILL_COLUMNS)
+    folder = fresh_folder(area.files.sparkSession, "bills")
+    bills = area.parse(area.tables.where(F.col("table_name") == "BILLS"), folder)
+    store(bills.verdicts.where(F.col("problem").isNotNull()).select("file_path", "problem"), folder, "set-aside")
+    return read_by_header(bills, BILL_COLUMNS)
 
 
 def bundle_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each tenant and API's tables, the age of its bundle and whether that is due."""
-    return inventory(read_table(spark, data_dir, "extract_files"), REPORT_TIME)
+    return inventory(_extract_area(spark, data_dir), REPORT_TIME)
 
 
 def rebuild_stale_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the bundles that are missing or a day old; return the manifests' counts."""
     writer = BundleWriter.at(spark, fresh_folder(spark, "bundles"), REPORT_TIME)
-    manifest = rebuild_bundles(read_for_parsing(spark, data_dir, "extract_files"), writer, REPORT_TIME)
+    manifest = rebuild_bundles(_extract_area(spark, data_dir), writer, REPORT_TIME)
     return manifest.select(
         *TABLE_COLUMNS, "status", "row_count", F.array_size("columns").alias("column_count"), "value_count"
     )
@@ -121,9 +113,18 @@ def rebuild_stale_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_extract_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the repeated keys and the orphan rows of every readable CSV table."""
-    return check_links(read_for_parsing(spark, data_dir, "extract_files"))
+    return check_links(_all_tables(spark, data_dir))
 
 
 def recover_table_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild each extract's tree of tables from its key column names, for a BI tool's relationships."""
-    return table_tree(read_table(spark, data_dir, "extract_files"))
+    return table_tree(_extract_area(spark, data_dir))
+
+
+def _extract_area(spark: SparkSession, data_dir: str) -> ExtractArea:
+    return ExtractArea.of_table(read_table(spark, data_dir, "extract_files"))
+
+
+def _all_tables(spark: SparkSession, data_dir: str) -> CsvTables:
+    area = _extract_area(spark, data_dir)
+    return area.parse(area.tables, fresh_folder(spark, "csv"))

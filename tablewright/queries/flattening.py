@@ -63,6 +63,7 @@ LINE_FIELDS = {
 }
 TAX_FIELDS = {"pct": as_double, "rule_code": ("rule.code", as_string), "refs": as_long_array}
 
+_STATEMENT_CELLS = ("statement_no", "paid", "method", "net")
 _KEYS = ("gid", "parent_gid")
 
 
@@ -122,7 +123,7 @@ def split_mixed_field(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unnest_pay_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make a table of the pay statements, an array inside an object inside an array's elements."""
-    return _statements(spark, data_dir).select(
+    return _statements(spark, data_dir, *_STATEMENT_CELLS).select(
         "batch_id",
         "response_pos",
         "statement_pos",
@@ -140,7 +141,7 @@ def unnest_pay_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unnest_pay_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make a table of the earnings within the pay statements."""
-    return unnest(_statements(spark, data_dir), "earnings", position="earning_pos").select(
+    return unnest(_statements(spark, data_dir, "earnings"), "earnings", position="earning_pos").select(
         "batch_id",
         "response_pos",
         "statement_pos",
@@ -157,7 +158,7 @@ def unnest_pay_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_pay_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the pay statements by their schema alone, and convert the text columns that turn out to hold times."""
-    flat = flatten_structs(_statements(spark, data_dir).select(*_KEYS, "element.*").drop("earnings", "deductions"))
+    flat = flatten_structs(_statements(spark, data_dir, *_STATEMENT_CELLS).select(*_KEYS, "element.*"))
     return promote_columns(flat, timestamp_columns(flat))
 
 
@@ -188,8 +189,10 @@ def _invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     return unnest(_roots(spark, data_dir, COMPANIES), "invoices", position="invoice_pos")
 
 
-def _statements(spark: SparkSession, data_dir: str) -> DataFrame:
-    batches = typed_roots(read_table(spark, data_dir, "pay_batches"), ["batch_id"])
+def _statements(spark: SparkSession, data_dir: str, *members: str) -> DataFrame:
+    """Return the pay statements, of which only the given members are read."""
+    fields = ["batch_id", "responses.worker_key", *(f"responses.body.statements.{name}" for name in members)]
+    batches = typed_roots(read_table(spark, data_dir, "pay_batches", fields), ["batch_id"])
     responses = unnest(batches, "responses", position="response_pos").withColumn(
         "worker_key", F.col("element.worker_key")
     )

@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.documents import keyed_documents
 from tablewright.operators.snapshots import current_runs, in_runs
+from tablewright.plans.sync import Sources
 from tablewright.sinks.destinations import Target
 from tablewright.sinks.publish import Publisher
 from tablewright.sources.keyed import KeySource
 from tablewright.sources.recorded import RecordedApi
 from tablewright.sources.tables import read_for_parsing, read_table
 from tablewright.sources.warehouse import keys_by_tenant
+from tablewright.workspace import fresh_folder
 
 # The moment at which the reports judge ages: the end of the quarter that the tables cover.
 REPORT_TIME = datetime(2024, 4, 1, tzinfo=UTC)
+RUN_ID = int(REPORT_TIME.timestamp())
 
 COMPANIES, CONTACTS, TRANSACTIONS, REPORTS = "companies", "crm_contacts", "v1_bank.transactions", "reports"
 
@@ -50,8 +53,15 @@ def worker_keys(spark: SparkSession, data_dir: str) -> KeySource:
     return keys_by_tenant(read_table(spark, data_dir, "warehouse_workers"), "worker_key")
 
 
-def scratch_publisher(spark: SparkSession, folder: str) -> Publisher:
-    """Publish into ``folder``, under schemas that no other call shares."""
+def recorded_sources(spark: SparkSession, data_dir: str) -> Sources:
+    """Return all endpoints and their queued scans, to be answered from the recorded traffic."""
+    specs, scans = read_table(spark, data_dir, "endpoint_specs"), read_table(spark, data_dir, "scan_requests")
+    return Sources(specs, scans, recorded_api(spark, data_dir), worker_keys(spark, data_dir))
+
+
+def scratch_publisher(spark: SparkSession, folder: str | None = None) -> Publisher:
+    """Publish into ``folder``, by default a fresh one, under schemas that no other call shares."""
+    folder = folder or fresh_folder(spark, "published")
     return Publisher.in_folder(spark, folder, schema_prefix=f"scratch_{uuid.uuid4().hex[:12]}_")
 
 

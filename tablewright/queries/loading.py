@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession, Window
@@ -25,13 +26,12 @@ from tablewright.queries.inputs import (
     scratch_publisher,
     snapshot_target,
 )
-from tablewright.sinks.audit import AuditLog
-from tablewright.sinks.batches import refresh_in_batches
+from tablewright.sinks.destinations import BATCH_ROWS
 from tablewright.sinks.publish import Loads, NewTable
 from tablewright.sinks.raw import RUN_FOLDERS, land, read_chunks, read_landed, write_chunks
 from tablewright.sources.client import MAX_ENDPOINTS
 from tablewright.sources.tables import read_table
-from tablewright.workspace import child_path, fresh_folder, staging_folder, store
+from tablewright.workspace import fresh_folder, staging_folder, store
 
 PREVIEW_ROWS = 10
 
@@ -120,11 +120,15 @@ def replace_warehouse_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_root_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the table of current bank transactions batch by batch, with booleans as text, and return it."""
-    folder = fresh_folder(spark, "batches")
+    publisher = scratch_publisher(spark, fresh_folder(spark, "batches"))
     documents = current_documents(spark, data_dir, TRANSACTIONS)
     rows = select_fields(documents, ["doc_id", "endpoint_id"], "doc", TRANSACTION_FIELDS)
-    audit = AuditLog(spark, child_path(folder, "audit"))
-    return refresh_in_batches([booleans_to_text(rows)], "doc_id", folder, "TRANSACTIONS", audit, job_id=0)
+    target = replace(snapshot_target(endpoint_id=0, run_id=0), batch_rows=BATCH_ROWS)
+    with staging_folder(spark) as folder:
+        staged = store(booleans_to_text(rows), folder, "transactions")
+        table = NewTable("TRANSACTIONS", staged.count(), lambda: staged, batch_key="doc_id")
+        [published] = publisher.publish_tables({target: [table]}).raise_for_failures().tables
+    return publisher.read(published)
 
 
 def export_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from tablewright.frames import collect_metadata, run_concurrently, union_all
 from tablewright.functions.names import KEY_SUFFIX, LINEAGE_COLUMN
 from tablewright.operators.naming import root_column_names
-from tablewright.operators.normalize import stage_tables
 from tablewright.operators.profiling import dropped_paths
 from tablewright.operators.snapshots import RUN, vanished_tables
 from tablewright.operators.split import Policy, array_name, catalog_tables
-from tablewright.operators.typed import normalize_typed
-from tablewright.operators.typed_cells import typed_cells
+from tablewright.operators.typed import fields_by_table, normalize_typed
+from tablewright.operators.typed_cells import document_cells
 from tablewright.operators.walk import route_as_path
 from tablewright.queries.inputs import all_documents, raw_bodies, scratch_publisher, snapshot_target
 from tablewright.sources.client import MAX_ENDPOINTS
@@ -48,17 +47,17 @@ def normalize_lossless(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_to_typed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every cell of every table, under its final column name and in the column's final type."""
-    staged = stage_tables(_by_endpoint_name(spark, data_dir), fresh_folder(spark, "cells"))
-    return typed_cells(staged).withColumnRenamed("source_name", "endpoint_name")
+    return document_cells(_by_endpoint_name(spark, data_dir)).withColumnRenamed("source_name", "endpoint_name")
 
 
 def normalize_typed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the pay batches as flat tables; count, read back, the rows and values of each data column."""
     folder = fresh_folder(spark, "pay-tables")
-    tables = normalize_typed(read_table(spark, data_dir, "pay_batches"), "pay_batches", ["batch_id"])
+    tables = fields_by_table(read_table(spark, data_dir, "pay_batches").schema, "pay_batches")
 
     def write_and_count(name: str) -> DataFrame:
-        stored = store(tables[name], folder, name)
+        batches = read_table(spark, data_dir, "pay_batches", ["batch_id", *tables[name]])
+        stored = store(normalize_typed(batches, "pay_batches", ["batch_id"])[name], folder, name)
         data = [column for column in stored.columns if not column.endswith(KEY_SUFFIX) and column != LINEAGE_COLUMN]
         counts = stored.agg(F.count("*").alias("row_count"), *[F.count(column).alias(column) for column in data])
         return counts.unpivot("row_count", data, "column_name", "value_count").withColumn("table_name", F.lit(name))
@@ -98,9 +97,8 @@ def _by_endpoint_name(spark: SparkSession, data_dir: str) -> DataFrame:
 def _publish_history(spark: SparkSession, data_dir: str, policy: Policy) -> DataFrame:
     """Write one set of tables per endpoint name, over all runs, and return the profile of their cells."""
     names = read_table(spark, data_dir, "raw_documents").select(F.xxhash64("endpoint_name")).distinct()
-    targets = [
-        snapshot_target(source_id, run_id=0) for (source_id,) in collect_metadata(names, "endpoints", MAX_ENDPOINTS)
-    ]
+    source_ids = [source_id for (source_id,) in collect_metadata(names, "endpoints", MAX_ENDPOINTS)]
+    targets = [snapshot_target(source_id, run_id=0) for source_id in source_ids or [0]]
     documents = _by_endpoint_name(spark, data_dir).withColumn("endpoint_id", F.col("source_id"))
     publication = scratch_publisher(spark, fresh_folder(spark, "history")).publish_documents(documents, targets, policy)
     return union_all(publication.raise_for_failures().profiles).where("is_cell")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.gaps import missing_pages
 from tablewright.operators.snapshots import RECORD, RUN, diff_last_runs, record_history, repeated_records
-from tablewright.plans.merge import upsert_runs
+from tablewright.plans.changes import MergedTables
+from tablewright.plans.merge import upsert_history
 from tablewright.queries.inputs import raw_bodies
 from tablewright.sources.tables import read_table
 from tablewright.workspace import fresh_folder, store
@@ -15,12 +16,19 @@ from tablewright.workspace import fresh_folder, store
 
 def upsert_latest_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all completed runs into a stored table of latest records, marking those that disappeared."""
-    table = upsert_runs(
+    table = upsert_history(
         read_table(spark, data_dir, "sync_runs"), raw_bodies(spark, data_dir), fresh_folder(spark, "latest")
     )
     return table.select(*RECORD, "doc_id", "run_id", F.col("first_run.run_id").alias("first_run_id"), "deleted", "body")
 
 
+def merge_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply only each run's changes to its endpoint's tables; count the rows inserted, deleted and left."""
+    tables = MergedTables(spark, fresh_folder(spark, "merged"))
+    tables.apply(read_table(spark, data_dir, "sync_runs"), raw_bodies(spark, data_dir))
+    return tables.changes()
+
+
 def build_record_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the versions of every record, each with the period in which it held."""
     history = record_history(read_table(spark, data_dir, "sync_runs"), raw_bodies(spark, data_dir))

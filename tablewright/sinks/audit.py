@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +16,10 @@ from tablewright.workspace import path_exists
 
 WRITTEN, RETIRED, NO_DATA, FAILED, COMPLETED = "written", "retired", "no_data", "failed", "completed"
 
-_EVENT_SCHEMA = (
-    "endpoint_id bigint, job_id bigint, kind string, message string, table_name string, records bigint, location string"
-)
+_EVENT_SCHEMA = """endpoint_id bigint, job_id bigint, kind string, message string, table_name string, records bigint,
+    location string, revision string"""
 _LOG_SCHEMA = f"log_id bigint, {_EVENT_SCHEMA}, logged_at timestamp, received_at timestamp"
+_APPENDING = Lock()
 
 
 class Event(NamedTuple):
@@ -29,6 +30,8 @@ class Event(NamedTuple):
     table_name: str | None = None
     records: int | None = None
     location: str | None = None
+    revision: str | None = None
+    """Which publication of the run this belongs to, if late input has made more than one."""
 
 
 def failure_event(endpoint_id: int, job_id: int, activity: str, error: Exception) -> Event:
@@ -63,8 +66,9 @@ class AuditLog:
         stamped = local_frame(self.spark, distinct, _EVENT_SCHEMA).selectExpr(
             "xxhash64(to_json(struct(*))) AS log_id", "*", "now() AS logged_at", "now() AS received_at"
         )
-        known = self.read().where(is_among("job_id", (event.job_id for event in distinct)))
-        stamped.join(known, "log_id", "anti").coalesce(1).write.mode("append").parquet(self.path)
+        with _APPENDING:
+            known = self.read().where(is_among("job_id", (event.job_id for event in distinct)))
+            stamped.join(known, "log_id", "anti").coalesce(1).write.mode("append").parquet(self.path)
 
     def events_of(self, job_ids: Iterable[int]) -> list[Event]:
         """Return what the given jobs have recorded so far."""

@@ -1,72 +1,54 @@
-"""Refresh a table that is too large to load in one go: empty it once, then append batch after batch."""
+"""Refresh a table that is too large to load in one go: begin empty, then append batch after batch."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from itertools import batched
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.frames import collect_metadata
+from tablewright.frames import is_among
 from tablewright.functions.names import sql_name
 from tablewright.operators.ordering import with_position
-from tablewright.operators.union import union_batches
 from tablewright.sinks.audit import AuditLog, Event
-from tablewright.sinks.destinations import BATCH_ROWS
-from tablewright.workspace import child_path, staging_folder, store
+from tablewright.sinks.destinations import BATCH_COLUMN, BatchedLoad
+from tablewright.workspace import staging_folder, store
 
 EMPTIED, APPENDED = "emptied", "appended"
-BATCHES_PER_STEP = 2000
-# The endpoint id under which the log notes what concerns the whole table.
-ALL_ENDPOINTS = -1
+BATCHES_PER_STEP = 1000
 
-_BATCH = ("endpoint_id", "batch_no")
 
+def append_in_batches(
+    load: BatchedLoad, rows: DataFrame, key: str, batch_rows: int, audit: AuditLog, event: Callable[..., Event]
+) -> int:
+    """Fill ``load`` with ``rows``, and return how many it holds. ``event`` makes the table's log entries.
 
-def refresh_in_batches(
-    parts: Sequence[DataFrame],
-    key: str,
-    root: str,
-    table: str,
-    audit: AuditLog,
-    job_id: int,
-    *,
-    batch_rows: int = BATCH_ROWS,
-    batches_per_step: int = BATCHES_PER_STEP,
-) -> DataFrame:
-    """Replace ``table`` under ``root`` by the rows of ``parts``, aligned by column name, and return it.
-
-    Each ``endpoint_id``'s rows are cut into batches in order of the unique ``key``, so a restart of the
-    job cuts the same ones. It skips those that the log lists. Each batch is a folder of its own, so one
-    that was written but not yet logged is replaced and not doubled. A step's batches are appended in parallel.
+    Rows are cut into batches in order of the unique ``key``, so a restart cuts the same ones. It skips
+    those that the log lists, and replaces any that was written but not yet logged. The batches of a step are
+    appended in parallel, and each is logged with the rows that the destination then has of it.
     """
-    spark, path = audit.spark, child_path(root, table)
-    rows = union_batches(parts)
-    logged = set(audit.events_of([job_id]))
-
-    def write(some: DataFrame, overwrite_mode: str) -> None:
-        writer = some.write.partitionBy(*_BATCH).option("partitionOverwriteMode", overwrite_mode)
-        writer.mode("overwrite").parquet(path)
-
-    def appended(batch: Row) -> Event:
-        message = f"batch {batch.batch_no} appended to {table}"
-        return Event(batch.endpoint_id, job_id, APPENDED, message, table, batch["count"], path)
-
-    with staging_folder(spark) as folder:
-        numbered = with_position(store(rows, folder, "rows"), ["endpoint_id"], [key], "batch_no")
-        batches = store(
-            numbered.withColumn("batch_no", F.expr(f"batch_no DIV {batch_rows}")), folder, "batches", _BATCH
-        )
-
-        emptied = Event(ALL_ENDPOINTS, job_id, EMPTIED, f"{table} emptied", table, location=path)
-        if emptied not in logged:
-            write(batches.limit(0), "static")
-            audit.record([emptied])
 
-        sizes = sorted(collect_metadata(batches.groupBy(*_BATCH).count(), "batches"))
-        for step in batched((batch for batch in sizes if appended(batch) not in logged), batches_per_step):
-            names = ", ".join(f"'{batch.endpoint_id}/{batch.batch_no}'" for batch in step)
-            write(batches.where(f"concat_ws('/', endpoint_id, batch_no) IN ({names})"), "dynamic")
-            audit.record(map(appended, step))
-    return spark.read.schema(batches.schema).parquet(path).select(*map(sql_name, rows.columns))
+    def appended(number: int, size: int) -> Event:
+        return event(APPENDED, f"batch {number} appended", records=size)
+
+    emptied = event(EMPTIED, "a new, empty version was begun")
+    logged = set(audit.events_of([emptied.job_id]))
+    if emptied not in logged:
+        load.empty()
+        audit.record([emptied])
+
+    with staging_folder(audit.spark) as folder:
+        keyed = rows.select(F.lit(0).alias("all"), F.col(sql_name(key)).alias("key"), F.struct("*").alias("row"))
+        numbered = with_position(store(keyed, folder, "rows"), ["all"], ["key"])
+        batches = store(numbered.selectExpr(f"position DIV {batch_rows} AS batch", "row"), folder, "batches", ["batch"])
+        total = batches.count()
+        sizes = {number: min(batch_rows, total - start) for number, start in enumerate(range(0, total, batch_rows))}
+        missing = (number for number, size in sizes.items() if appended(number, size) not in logged)
+        for step in batched(missing, BATCHES_PER_STEP):
+            chosen = batches.where(is_among("batch", step)).select("row.*", F.col("batch").alias(BATCH_COLUMN))
+            stored = load.append(chosen, step)
+            if stored != {number: sizes[number] for number in step}:
+                raise RuntimeError(f"batches {step[0]} to {step[-1]} of {emptied.table_name} were not stored exactly")
+            audit.record(appended(*batch) for batch in sorted(stored.items()))
+    return total

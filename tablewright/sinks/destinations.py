@@ -6,23 +6,25 @@ import hashlib
 import json
 import re
 import uuid
-from collections.abc import Callable, Mapping
-from contextlib import closing
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 from threading import Lock
-from typing import Protocol
+from typing import Protocol, runtime_checkable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from tablewright.frames import local_frame
 from tablewright.functions.names import sql_name, sql_string
 from tablewright.operators.union import NESTED_TYPES
-from tablewright.sources.extracts import TABLES_FOLDER
-from tablewright.workspace import child_path, qualified_path, read_text, write_text
+from tablewright.sources.extracts import NAMES_FILE, TABLES_FOLDER, VERSIONS_FOLDER
+from tablewright.workspace import child_path, move, path_exists, qualified_path, read_text, write_text
 
 BATCH_ROWS = 100_000
+BATCH_COLUMN = "load.batch"
 
 # RFC 4180: quotes are doubled, and spaces and line breaks inside a value are part of it.
 _CSV_FORMAT = {
@@ -37,6 +39,9 @@ _CSV_FORMAT = {
 _CSV_ROWS_PER_FILE = 500_000
 _SCHEMA_FILE = "_schema.json"
 _CREATING_SCHEMA = Lock()
+_SECRET_IN_URL = re.compile(
+    r"(?i)[;?&][^;?&=]*(?:user|uid|pass|pwd|token|secret|key)[^;?&=]*=[^;&]*|(?<=[/:])[^/:@]*[/:][^/@]*@"
+)
 _PLAIN_IDENTIFIER = re.compile(r"[a-z0-9]+(_[a-z0-9]+)*")
 
 
@@ -51,6 +56,12 @@ class Target:
     database: str
     schema: str
     destination: str = "warehouse"
+    input_version: str = ""
+    """A fingerprint of the run's input. A run that was published from another one is published again."""
+    batch_rows: int | None = None
+    """If set, a warehouse's root table is filled by appending batches of at most so many rows."""
+    booleans_as_text: bool = False
+    """Whether booleans in the root table and in the first two levels of arrays are ``true`` and ``false`` as text."""
 
 
 class Destination(Protocol):
@@ -66,13 +77,32 @@ class Destination(Protocol):
         """Stop serving the old rows of a table that the source no longer makes."""
 
 
+@dataclass(frozen=True)
+class BatchedLoad:
+    """A new version of a table that is filled in steps, out of its readers' sight.
+
+    ``append`` takes rows with the ``BATCH_COLUMN`` and the batch numbers among them. It replaces what an
+    earlier attempt left of those batches, and returns how many rows each then has.
+    """
+
+    empty: Callable[[], None]
+    append: Callable[[DataFrame, Sequence[int]], dict[int, int]]
+    complete: Callable[[], None]
+
+
+@runtime_checkable
+class Warehouse(Destination, Protocol):
+    def batched_load(self, target: Target, table: str, schema: StructType, load_id: str) -> BatchedLoad:
+        """Begin the load ``load_id`` of a table, or take it up again."""
+
+
 @dataclass(frozen=True)
 class CatalogWarehouse:
     """Parquet tables under ``root``, registered in Spark's catalog with one schema per tenant, database and schema.
 
-    Each load goes to a new folder and the table is pointed there afterwards, so a failed load leaves
-    the old table whole and running queries keep their files. Old folders are left to the storage's
-    retention rules.
+    Each load goes to a new folder, registered in a side schema, and the published name is a view of it. One
+    statement points the view at the next load, so readers always find a whole table and running queries keep
+    their files. Old folders are left to the storage's retention rules.
     """
 
     spark: SparkSession
@@ -80,35 +110,72 @@ class CatalogWarehouse:
     schema_prefix: str = ""
 
     def location(self, target: Target) -> str:
-        return self.schema_prefix + "__".join(map(_identifier, (target.tenant, target.database, target.schema)))
+        names = (target.tenant, target.database.upper().lower(), target.schema.upper().lower())
+        return self.schema_prefix + "__".join(map(_identifier, names))
 
     def table_name(self, target: Target, table: str) -> str:
         return f"`{self.location(target)}`.`{_identifier(table.lower())}`"
 
     def prepare(self, target: Target, table: str, rows: DataFrame) -> Callable[[], None]:
-        schema, name = self.location(target), self.table_name(target, table)
-        schema_folder = qualified_path(self.spark, child_path(self.root, schema))
-        folder = child_path(schema_folder, table, uuid.uuid4().hex)
+        folder = self._folder(target, table, uuid.uuid4().hex)
         rows.write.parquet(folder)
+        return partial(self._switch, target, table, folder, rows.schema)
+
+    def batched_load(self, target: Target, table: str, schema: StructType, load_id: str) -> BatchedLoad:
+        folder = self._folder(target, table, load_id)
 
-        def switch() -> None:
-            with _CREATING_SCHEMA:
-                self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}` LOCATION {sql_string(schema_folder)}")
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-            self.spark.catalog.createTable(name, folder, "parquet", rows.schema)
+        def append(rows: DataFrame, numbers: Sequence[int]) -> dict[int, int]:
+            rows.write.option("partitionOverwriteMode", "dynamic").parquet(folder, "overwrite", BATCH_COLUMN)
+            batches = [f"{folder}/{BATCH_COLUMN}={number}" for number in numbers]
+            return _batch_sizes(self.spark.read.schema(rows.schema).option("basePath", folder).parquet(*batches))
 
-        return switch
+        empty = partial(local_frame(self.spark, [], schema).write.parquet, folder, "overwrite")
+        return BatchedLoad(empty, append, partial(self._switch, target, table, folder, schema))
 
     def read(self, target: Target, table: str) -> DataFrame:
         return self.spark.table(self.table_name(target, table))
 
     def retire(self, target: Target, table: str) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.table_name(target, table)}")
+        self.spark.sql(f"DROP VIEW IF EXISTS {self.table_name(target, table)}")
+        self._forget_versions(target, table)
+
+    def _folder(self, target: Target, *names: str) -> str:
+        return child_path(qualified_path(self.spark, self.root), self.location(target), *names)
+
+    def _switch(self, target: Target, table: str, folder: str, columns: StructType) -> None:
+        view, (versions, stem) = self.table_name(target, table), self._versions(target, table)
+        version, home = f"{stem}_{uuid.uuid4().hex}", sql_string(self._folder(target))
+        load = f"`{versions}`.{version}"
+        with _CREATING_SCHEMA:
+            for schema in (self.location(target), versions):
+                if not self.spark.catalog.databaseExists(f"`{schema}`"):
+                    self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}` LOCATION {home}")
+        self.spark.catalog.createTable(load, folder, "parquet", columns, recursiveFileLookup="true")
+        existed = self.spark.catalog.tableExists(view)
+        self.spark.sql(f"{'ALTER' if existed else 'CREATE'} VIEW {view} AS SELECT * FROM {load}")
+        if existed:
+            self._forget_versions(target, table, but=version)
+
+    def _versions(self, target: Target, table: str) -> tuple[str, str]:
+        """Return the side schema, and how the names of a table's loads in it begin."""
+        return f"{self.location(target)}__versions", f"t{hashlib.md5(table.encode()).hexdigest()}"
+
+    def _forget_versions(self, target: Target, table: str, but: str | None = None) -> None:
+        """Take old loads out of the catalog. They are external tables, so their files stay."""
+        versions, stem = self._versions(target, table)
+        if self.spark.catalog.databaseExists(f"`{versions}`"):
+            for row in self.spark.sql(f"SHOW TABLES IN `{versions}` LIKE '{stem}_*'").collect():
+                if row.tableName != but:
+                    self.spark.sql(f"DROP TABLE IF EXISTS `{versions}`.{row.tableName}")
 
 
 @dataclass(frozen=True)
 class CsvExtracts:
-    """CSV tables for BI tools, each a folder ``tenant/api/endpoints/TABLE.csv`` with its schema beside the parts."""
+    """CSV tables for BI tools, each a folder ``tenant/api/endpoints/TABLE.csv`` with its schema beside the parts.
+
+    A table is written in full under ``_versions`` and then changes places with the old one, which is left
+    there to the storage's retention rules.
+    """
 
     spark: SparkSession
     root: str
@@ -118,12 +185,23 @@ class CsvExtracts:
 
     def prepare(self, target: Target, table: str, rows: DataFrame) -> Callable[[], None]:
         folder, flat = self._folder(target, table), _nested_as_json(rows)
-
-        def overwrite() -> None:
-            flat.write.mode("overwrite").options(**_CSV_FORMAT, maxRecordsPerFile=_CSV_ROWS_PER_FILE).csv(folder)
-            write_text(self.spark, f"{folder}/{_SCHEMA_FILE}", flat.schema.json())
-
-        return overwrite
+        new, old = (child_path(self.root, VERSIONS_FOLDER, uuid.uuid4().hex) for _ in range(2))
+        flat.write.options(**_CSV_FORMAT, maxRecordsPerFile=_CSV_ROWS_PER_FILE).csv(new)
+        write_text(self.spark, f"{new}/{_SCHEMA_FILE}", flat.schema.json())
+        names = {"tenant": target.tenant, "api": target.api, "table_name": table}
+        write_text(self.spark, f"{new}/{NAMES_FILE}", json.dumps(names))
+
+        def swap() -> None:
+            if replaces := path_exists(self.spark, folder):
+                move(self.spark, folder, old)
+            try:
+                move(self.spark, new, folder)
+            except Exception:
+                if replaces:
+                    move(self.spark, old, folder)
+                raise
+
+        return swap
 
     def read(self, target: Target, table: str) -> DataFrame:
         """Read a table back unchanged. With a null marker that no value equals, ``""`` stays the empty string."""
@@ -144,29 +222,49 @@ class CsvExtracts:
 class JdbcWarehouse:
     """Tables in a SQL database. ``url`` may name ``{tenant}`` and ``{database}``.
 
-    The database replaces one table at a time, and not atomically. A task that is repeated after it
-    has committed would add its rows twice, so every load is counted and fails if it is not exact.
+    A load goes to a side table, which takes the table's name in one transaction. A task that is repeated after
+    it has committed would add its rows twice, so every load is counted first and fails if it is not exact.
+    Tables are read by sixteen tasks, split by their first column.
     """
 
     spark: SparkSession
-    url: str
+    url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def location(self, target: Target) -> str:
-        return f"{target.database}.{target.schema}".upper()
+        """Name the server by a hash of its address, which a change of credentials leaves as it is."""
+        server = hashlib.sha256(_SECRET_IN_URL.sub("", self._url(target)).encode()).hexdigest()[:12]
+        return f"{target.database}.{target.schema}".upper() + f"@{server}"
 
     def prepare(self, target: Target, table: str, rows: DataFrame) -> Callable[[], None]:
-        def overwrite() -> None:
-            self._create_schema(target)
-            _nested_as_json(rows).write.format("jdbc").options(**self._options(target, table)).mode("overwrite").save()
-            sent, stored = rows.count(), self.read(target, table).count()
-            if sent != stored:
-                raise RuntimeError(f"{table} holds {stored} rows after {sent} were sent")
-
-        return overwrite
+        side = f"LOADING_{uuid.uuid4().hex}"
+        sent = rows.count()
+        self._write(target, side, rows, "errorifexists")
+        stored = self.read(target, side).count()
+        if sent != stored:
+            raise RuntimeError(f"{table} would hold {stored} rows after {sent} were sent")
+        return partial(self._switch, target, table, side)
+
+    def batched_load(self, target: Target, table: str, schema: StructType, load_id: str) -> BatchedLoad:
+        side, batch = f"LOADING_{load_id}", _quoted(BATCH_COLUMN)
+        no_rows = local_frame(self.spark, [], schema).withColumn(BATCH_COLUMN, F.lit(None).cast("bigint"))
+
+        def append(rows: DataFrame, numbers: Sequence[int]) -> dict[int, int]:
+            these = f"{_qualified(target, side)} WHERE {batch} IN ({', '.join(map(str, numbers))})"
+            with self._transaction(target) as connection:
+                connection.createStatement().execute(f"DELETE FROM {these}")
+            self._write(target, side, rows, "append")
+            sizes = f"(SELECT {batch}, COUNT(*) AS n FROM {these} GROUP BY {batch}) sizes"
+            return dict(self.spark.read.jdbc(self._url(target), sizes, properties=dict(self.options)).collect())
+
+        unnumber = f"ALTER TABLE {_qualified(target, side)} DROP COLUMN {batch}"
+        empty = partial(self._write, target, side, no_rows, "overwrite")
+        return BatchedLoad(empty, append, partial(self._switch, target, table, side, unnumber))
 
     def read(self, target: Target, table: str) -> DataFrame:
-        return self.spark.read.format("jdbc").options(**self._options(target, table)).load()
+        url, name = self._url(target), _qualified(target, table)
+        read = partial(self.spark.read.jdbc, url, name, properties=dict(self.options))
+        return read(predicates=_sixteenths(read().schema[0]))
 
     def retire(self, target: Target, table: str) -> None:
         self.prepare(target, table, local_frame(self.spark, [], self.read(target, table).schema))()
@@ -174,24 +272,69 @@ class JdbcWarehouse:
     def _url(self, target: Target) -> str:
         return self.url.format(tenant=target.tenant, database=target.database.upper())
 
-    def _options(self, target: Target, table: str) -> dict[str, str | int]:
-        name = f"{_quoted(target.schema.upper())}.{_quoted(table)}"
-        return {"batchsize": BATCH_ROWS, **self.options, "url": self._url(target), "dbtable": name}
-
-    def _create_schema(self, target: Target) -> None:
-        java, schema = self.spark._jvm.java, target.schema.upper()
+    def _write(self, target: Target, table: str, rows: DataFrame, mode: str) -> None:
+        with _CREATING_SCHEMA, self._transaction(target) as connection:
+            if not connection.getMetaData().getSchemas(None, target.schema.upper()).next():
+                connection.createStatement().execute(f"CREATE SCHEMA {_quoted(target.schema.upper())}")
+        properties = {"batchsize": str(BATCH_ROWS), **self.options}
+        _nested_as_json(rows).write.jdbc(self._url(target), _qualified(target, table), mode, properties)
+
+    def _switch(self, target: Target, table: str, side: str, *statements: str) -> None:
+        """Give the side table the table's name, unless an earlier attempt has done so."""
+        rename = "RENAME TABLE {} TO {}" if self.url.startswith("jdbc:derby") else "ALTER TABLE {} RENAME TO {}"
+        with _CREATING_SCHEMA, self._transaction(target) as connection:
+
+            def exists(name: str) -> bool:
+                with closing(connection.getMetaData().getTables(None, target.schema.upper(), name, None)) as found:
+                    return any(found.getString("TABLE_NAME") == name for _ in iter(found.next, False))
+
+            if exists(side):
+                drop = [f"DROP TABLE {_qualified(target, table)}"] if exists(table) else []
+                for statement in (*statements, *drop, rename.format(_qualified(target, side), _quoted(table))):
+                    connection.createStatement().execute(statement)
+
+    @contextmanager
+    def _transaction(self, target: Target) -> Iterator:
+        java = self.spark._jvm.java
         properties = java.util.Properties()
         properties.putAll(dict(self.options))
-        with _CREATING_SCHEMA, closing(
-            java.sql.DriverManager.getConnection(self._url(target), properties)
-        ) as connection:
-            if not connection.getMetaData().getSchemas(None, schema).next():
-                connection.createStatement().execute(f"CREATE SCHEMA {_quoted(schema)}")
+        with closing(java.sql.DriverManager.getConnection(self._url(target), properties)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                yield connection
+                connection.commit()
+            except Exception:
+                connection.rollback()
+                raise
+
+
+def _sixteenths(column: StructField) -> list[str] | None:
+    """Return conditions of which each row meets one: by a key's first hexadecimal digit, or a number's remainder."""
+    name = _quoted(column.name)
+    if isinstance(column.dataType, StringType):
+        most = [f"{name} LIKE '{digit:x}%'" for digit in range(1, 16)]
+    elif isinstance(column.dataType, IntegralType):
+        most = [f"MOD({name}, 16) = {remainder}" for remainder in range(1, 16)]
+    else:
+        return None
+    return [*most, f"{name} IS NULL OR NOT ({' OR '.join(most)})"]
+
+
+def _batch_sizes(rows: DataFrame) -> dict[int, int]:
+    return dict(rows.groupBy(sql_name(BATCH_COLUMN)).count().collect())
 
 
 def _nested_as_json(rows: DataFrame) -> DataFrame:
-    nested = [column.name for column in rows.schema if isinstance(column.dataType, NESTED_TYPES)]
-    return rows.withColumns({name: F.to_json(sql_name(name)) for name in nested}) if nested else rows
+    def flat(column: StructField) -> Column:
+        value = F.col(sql_name(column.name))
+        is_nested = isinstance(column.dataType, NESTED_TYPES)
+        return F.to_json(value).alias(column.name, metadata=column.metadata) if is_nested else value
+
+    return rows.select(*map(flat, rows.schema))
+
+
+def _qualified(target: Target, table: str) -> str:
+    return f"{_quoted(target.schema.upper())}.{_quoted(table)}"
 
 
 def _identifier(name: str) -> str:

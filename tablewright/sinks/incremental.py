@@ -35,18 +35,18 @@ class UpsertTable:
 
     def upsert(self, changes: DataFrame, step: int | None = None) -> None:
         """Merge ``changes`` in as ``step``, by default the next one. This fits ``foreachBatch``."""
-        done = _committed(self.spark, self.path)
+        done = committed_attempts(self.spark, self.path)
         step = max(done, default=-1) + 1 if step is None else step
         if step in done:
             return
         if done and len(done) % self.steps_per_rewrite == 0:
             changes = changes.unionByName(self._scan(self._since_rewrite(done)))
-        attempt = _new_attempt(step)
+        attempt = new_attempt(step)
         self.merge(changes).write.parquet(child_path(self.path, attempt))
-        _commit(self.spark, self.path, attempt)
+        commit_attempt(self.spark, self.path, attempt)
 
     def read(self) -> DataFrame:
-        done = _committed(self.spark, self.path)
+        done = committed_attempts(self.spark, self.path)
         if not done:
             return local_frame(self.spark, [], self.schema)
         attempts = self._since_rewrite(done)
@@ -62,39 +62,61 @@ class UpsertTable:
 
 @dataclass(frozen=True)
 class AppendTables:
-    """Linked tables that grow together: a step's rows show in all of them or in none."""
+    """Linked tables that grow together: a step's rows show in all of them or in none.
+
+    Every ``fan``-th step also takes in the rows of the steps since the last such step, every ``fan``-th of
+    those does likewise, and so on. Readers thus open, and a row is rewritten, only logarithmically often.
+    """
 
     spark: SparkSession
     path: str
     schemas: Mapping[str, StructType | str]
+    fan: int = 16
 
     def append(self, tables: Mapping[str, DataFrame], step: int) -> None:
-        if step in _committed(self.spark, self.path):
+        done = committed_attempts(self.spark, self.path)
+        if step in done:
             return
-        attempt = _new_attempt(step)
+        attempt = new_attempt(step)
+        staying = self._current([*done.values(), attempt])
+        absorbed = [earlier for earlier in self._current([*done.values()]) if earlier not in staying]
 
         def write(name: str) -> None:
-            tables[name].write.parquet(child_path(self.path, name, attempt))
+            rows = tables[name].unionByName(self._scan(name, absorbed)) if absorbed else tables[name]
+            rows.write.parquet(child_path(self.path, name, attempt))
 
         run_concurrently(self.spark, write, self.schemas)
-        _commit(self.spark, self.path, attempt)
+        commit_attempt(self.spark, self.path, attempt)
 
     def read(self, name: str) -> DataFrame:
-        folders = [child_path(self.path, name, attempt) for attempt in _committed(self.spark, self.path).values()]
+        return self._scan(name, self._current([*committed_attempts(self.spark, self.path).values()]))
+
+    def _current(self, attempts: list[str]) -> list[str]:
+        """Return those of the attempts, in order of their steps, that no later one has taken in."""
+        current, count, span = [], len(attempts), 1
+        while count:
+            while count % (span * self.fan) == 0:
+                span *= self.fan
+            current.append(attempts[count - 1])
+            count -= span
+        return current
+
+    def _scan(self, name: str, attempts: list[str]) -> DataFrame:
+        folders = [child_path(self.path, name, attempt) for attempt in attempts]
         if not folders:
             return local_frame(self.spark, [], self.schemas[name])
         return self.spark.read.schema(self.schemas[name]).parquet(*folders)
 
 
-def _new_attempt(step: int) -> str:
+def new_attempt(step: int) -> str:
     return f"{step:012d}-{uuid.uuid4().hex}"
 
 
-def _commit(spark: SparkSession, path: str, attempt: str) -> None:
+def commit_attempt(spark: SparkSession, path: str, attempt: str) -> None:
     write_text(spark, child_path(path, _MARKERS, attempt), "")
 
 
-def _committed(spark: SparkSession, path: str) -> dict[int, str]:
+def committed_attempts(spark: SparkSession, path: str) -> dict[int, str]:
     """Return the attempt that counts for each step, in order of the steps."""
     attempts = sorted(name for name in list_folder(spark, child_path(path, _MARKERS)) if name[0].isdecimal())
     return {int(attempt.partition("-")[0]): attempt for attempt in attempts}

@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import operator
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
-from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.frames import is_among, isolate_failures, local_frame, run_concurrently, union_all
+from tablewright.frames import is_among, local_frame, run_concurrently, union_all
 from tablewright.functions.names import sql_string
-from tablewright.operators.normalize import stage_tables
-from tablewright.operators.split import Policy
+from tablewright.operators.documents import OVERFLOW
+from tablewright.operators.normalize import StagedTables, stage_tables
+from tablewright.operators.projection import TableLayout
+from tablewright.operators.split import FIRST_LEVEL, SECOND_LEVEL, Policy
+from tablewright.operators.typed import booleans_to_text
 from tablewright.sinks.audit import COMPLETED, NO_DATA, RETIRED, WRITTEN, AuditLog, Event, failure_event
-from tablewright.sinks.destinations import CatalogWarehouse, CsvExtracts, Destination, Target
+from tablewright.sinks.batches import append_in_batches
+from tablewright.sinks.destinations import CatalogWarehouse, CsvExtracts, Destination, Target, Warehouse
 from tablewright.workspace import child_path, staging_folder
 
 # Progress is logged after about this many tables; a restart repeats at most that much work.
@@ -29,11 +33,13 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class NewTable:
-    """The rows that are to replace one table."""
+    """The rows that are to replace one table. The load fails unless ``row_count`` rows are written."""
 
     name: str
     row_count: int
     rows: Callable[[], DataFrame]
+    batch_key: str | None = None
+    """A unique column, which makes this a table that ``Target.batch_rows`` applies to."""
 
 
 Loads = Mapping[Target, Sequence[NewTable]]
@@ -47,6 +53,7 @@ class PublishedTable:
     stored_as: str
     """The name at the destination. It ends in the endpoint's id if another endpoint owns ``name`` there."""
     row_count: int
+    """The rows that were counted as they were written."""
 
     @property
     def message(self) -> str:
@@ -72,12 +79,16 @@ class Publication:
 class Publisher:
     """Publishes to ``destinations``, which ``Target.destination`` chooses among.
 
-    An endpoint without data keeps its tables. One that fails is logged as failed, never as
-    completed, and does not stop the others. One whose run the log shows as finished is left alone.
+    ``warehouses`` gives tenants and upper-case database names warehouses of their own, each with its own
+    connection settings, in place of the common one.
+
+    An endpoint without data keeps its tables. One that fails is logged as failed, never as completed, and
+    does not stop the others. One whose run the log shows as finished from the same input is left alone.
     """
 
     destinations: Mapping[str, Destination]
     audit: AuditLog
+    warehouses: Mapping[tuple[str, str], Destination] = field(default_factory=dict)
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str, schema_prefix: str = "") -> Publisher:
@@ -88,6 +99,10 @@ class Publisher:
         }
         return cls(destinations, AuditLog(spark, child_path(folder, "audit")))
 
+    def destination_of(self, target: Target) -> Destination:
+        own = self.warehouses.get((target.tenant, target.database.upper()))
+        return own if own and target.destination == "warehouse" else self.destinations[target.destination]
+
     def publish_documents(
         self,
         documents: DataFrame,
@@ -95,38 +110,52 @@ class Publisher:
         policy: Policy = Policy.DEFAULT,
         root_columns: Sequence[str] = (),
     ) -> Publication:
-        """Split documents with ``endpoint_id``, ``source_name``, ``root_gid`` and ``doc``, and publish their tables."""
-        finished = self._finished(targets)
-        publication = Publication(tables=list(chain(*finished.values())))
-
-        def split_and_publish(group: Sequence[Target]) -> None:
-            chosen = documents.where(is_among("endpoint_id", [target.endpoint_id for target in group]))
-            sources = chosen.withColumn("source_id", F.col("endpoint_id"))
-            with staging_folder(self.audit.spark) as folder:
+        """Split documents with ``endpoint_id``, ``source_name``, ``root_gid`` and ``doc``, and publish their tables.
+
+        A row that is marked as ``overflow`` fails its endpoint. The endpoints share the jobs of the split, so any
+        other error there, such as a failing storage, fails all of them and is not tried again.
+        """
+        publication, revisions = self._progress(targets)
+        if not revisions:
+            return publication
+        by_id, lost = {target.endpoint_id: target for target in revisions}, Observation()
+        sources = documents.where(is_among("endpoint_id", by_id)).withColumn("source_id", F.col("endpoint_id"))
+        overflow = F.col(OVERFLOW) if OVERFLOW in documents.columns else F.lit(False)
+        sources = sources.observe(lost, F.collect_set(F.when(overflow, F.col("endpoint_id"))).alias("endpoints"))
+        with staging_folder(self.audit.spark) as folder:
+            try:
                 staged = stage_tables(sources, folder, policy, root_columns=root_columns)
-                tables = defaultdict(list)
-                for layout in staged.layouts:
-                    table = NewTable(layout.name, layout.row_count, partial(staged.read, layout))
-                    tables[layout.source_id].append(table)
-                self._publish({target: tables[target.endpoint_id] for target in group}, publication)
-            publication.profiles.append(staged.profile)
-
-        failures = isolate_failures(split_and_publish, [target for target in targets if target not in finished])
-        self.audit.record(
-            failure_event(target.endpoint_id, target.run_id, "splitting", error) for target, error in failures.items()
-        )
-        publication.failures |= {target.endpoint_id: error for target, error in failures.items()}
+            except Exception as error:
+                self._fail(revisions, error, publication)
+                return publication
+            spoiled = {by_id[endpoint_id] for endpoint_id in lost.get.get("endpoints", ())}
+            self._fail(spoiled, OverflowError("a document is too large or too deep for Spark"), publication)
+            loads = {target: [] for target in revisions if target not in spoiled}
+            for layout in staged.layouts:
+                if (target := by_id[layout.source_id]) in loads:
+                    loads[target].append(_new_table(staged, layout, target))
+            self._publish(loads, revisions, publication)
+        publication.profiles.append(staged.profile)
         return publication
 
     def publish_tables(self, loads: Loads) -> Publication:
         """Make each target's tables exactly the given ones."""
-        finished = self._finished(loads)
-        publication = Publication(tables=list(chain(*finished.values())))
-        self._publish({target: loads[target] for target in loads if target not in finished}, publication)
+        publication, revisions = self._progress(loads)
+        self._publish({target: loads[target] for target in revisions}, revisions, publication)
         return publication
 
+    def still_to_publish(self, rows: DataFrame, targets: Sequence[Target]) -> DataFrame:
+        """Keep the rows whose ``endpoint_id`` is that of a target which is not finished."""
+        return rows.where(is_among("endpoint_id", (target.endpoint_id for target in self._progress(targets)[1])))
+
     def read(self, table: PublishedTable) -> DataFrame:
-        return self.destinations[table.target.destination].read(table.target, table.stored_as)
+        return self.destination_of(table.target).read(table.target, table.stored_as)
+
+    def find(self, target: Target, name: str, loaded_by: int) -> DataFrame:
+        """Read the table ``name`` in the target's place. If several endpoints have one there, ``loaded_by`` chooses."""
+        destination, renamed = self.destination_of(target), name + _clash_suffix(loaded_by)
+        is_renamed = renamed in self.audit.table_owners()[destination.location(target)]
+        return destination.read(target, renamed if is_renamed else name)
 
     def count_stored_rows(self, tables: Sequence[PublishedTable]) -> DataFrame:
         """Read tables back: ``endpoint_id``, ``table_name`` and the ``row_count`` found at the destination."""
@@ -139,64 +168,71 @@ class Publisher:
         rows = union_all([nothing, *run_concurrently(self.audit.spark, labels, tables)])
         return rows.groupBy("endpoint_id", "table_name").agg(F.count("*").alias("row_count"))
 
-    def _publish(self, loads: Loads, publication: Publication) -> None:
+    def _publish(self, loads: Loads, revisions: Mapping[Target, str], publication: Publication) -> None:
         """Step by step: prepare all tables, complete those of the endpoints without a failure, and log."""
         owners, done = self.audit.table_owners(), []
         for step in _in_steps(loads):
-            jobs = [
-                _Replacement(self.destinations[target.destination], target, loads[target], owners) for target in step
-            ]
+            jobs = [_Replacement(self, target, revisions[target], loads[target], owners) for target in step]
             for phase in (_Replacement.preparations, _Replacement.completions, _Replacement.retirements):
                 actions = [partial(job.attempt, action) for job in jobs for action in phase(job)]
                 run_concurrently(self.audit.spark, operator.call, actions)
             self.audit.record(event for job in jobs for event in job.events())
             done += jobs
-        publication.tables += [table for job in done if job.error is None for table in job.tables]
+        publication.tables += [table for job in done if job.error is None for table in job.published()]
         publication.failures |= {job.target.endpoint_id: job.error for job in done if job.error is not None}
 
-    def _finished(self, targets: Collection[Target]) -> dict[Target, list[PublishedTable]]:
-        """Return the targets whose run the log shows as finished, with the tables that it wrote."""
+    def _fail(self, targets: Collection[Target], error: Exception, publication: Publication) -> None:
+        self.audit.record(failure_event(target.endpoint_id, target.run_id, "splitting", error) for target in targets)
+        publication.failures |= {target.endpoint_id: error for target in targets}
+
+    def _progress(self, targets: Collection[Target]) -> tuple[Publication, dict[Target, str]]:
+        """Return what is finished already, and the revision under which each other target is to be published.
+
+        A revision is the number of the run's earlier publications, and the version of its input.
+        """
         logged = defaultdict(list)
         for event in self.audit.events_of(target.run_id for target in targets):
             logged[event.endpoint_id, event.job_id].append(event)
-        finished = {}
+        publication, revisions = Publication(), {}
         for target in targets:
             events = logged[target.endpoint_id, target.run_id]
-            if any(event.kind in (COMPLETED, NO_DATA) for event in events):
-                finished[target] = [
-                    published_table(target, event.table_name, event.records)
-                    for event in events
-                    if event.kind == WRITTEN
-                ]
-        return finished
+            finished = sorted(event.revision or "" for event in events if event.kind in (COMPLETED, NO_DATA))
+            if finished and finished[-1] == f"{len(finished) - 1:06d}:{target.input_version}":
+                written = [event for event in events if event.kind == WRITTEN and event.revision == finished[-1]]
+                publication.tables += [published_table(target, event.table_name, event.records) for event in written]
+            else:
+                revisions[target] = f"{len(finished):06d}:{target.input_version}"
+        return publication, revisions
 
 
 class _Replacement:
     """The replacement of one endpoint's tables. After its first error it does nothing more."""
 
     def __init__(
-        self, destination: Destination, target: Target, tables: Sequence[NewTable], owners: dict[str, dict[str, int]]
+        self,
+        publisher: Publisher,
+        target: Target,
+        revision: str,
+        tables: Sequence[NewTable],
+        owners: dict[str, dict[str, int]],
     ) -> None:
-        self.destination = destination
-        self.target = target
-        self.location = destination.location(target)
+        self.audit, self.destination, self.target = publisher.audit, publisher.destination_of(target), target
+        location = self.destination.location(target)
+        self.event = partial(Event, target.endpoint_id, target.run_id, location=location, revision=revision)
         self.error: Exception | None = None
         self._prepared: list[Action] = []
+        self._written: dict[str, int] = {}
 
-        owner_of = owners.setdefault(self.location, {})
-        self.tables: dict[PublishedTable, NewTable] = {}
+        owner_of = owners.setdefault(location, {})
+        self.tables: dict[str, NewTable] = {}
         for table in tables:
             is_ours = owner_of.setdefault(table.name, target.endpoint_id) == target.endpoint_id
-            stored_as = table.name if is_ours else table.name + _clash_suffix(target)
-            self.tables[PublishedTable(target, table.name, stored_as, table.row_count)] = table
+            self.tables[table.name if is_ours else table.name + _clash_suffix(target.endpoint_id)] = table
         served = {name for name, owner in owner_of.items() if owner == target.endpoint_id}
-        self.vanished = sorted(served - {table.stored_as for table in self.tables}) if tables else []
+        self.vanished = sorted(served - self.tables.keys()) if tables else []
 
     def preparations(self) -> list[Action]:
-        def prepare(stored_as: str, table: NewTable) -> None:
-            self._prepared.append(self.destination.prepare(self.target, stored_as, table.rows()))
-
-        return [partial(prepare, published.stored_as, table) for published, table in self.tables.items()]
+        return [partial(self._prepare, stored_as, table) for stored_as, table in self.tables.items()]
 
     def completions(self) -> list[Action]:
         return self._prepared
@@ -212,26 +248,56 @@ class _Replacement:
             logger.error("endpoint %s was not published: %s", self.target.endpoint_id, error)
             self.error = error
 
+    def published(self) -> list[PublishedTable]:
+        return [PublishedTable(self.target, new.name, name, self._written[name]) for name, new in self.tables.items()]
+
     def events(self) -> list[Event]:
-        event = partial(Event, self.target.endpoint_id, self.target.run_id, location=self.location)
         if self.error is not None:
             return [failure_event(self.target.endpoint_id, self.target.run_id, "publishing", self.error)]
         if not self.tables:
-            return [event(NO_DATA, "no data; the tables were left as they are")]
+            return [self.event(NO_DATA, "no data; the tables were left as they are")]
         return [
-            *[event(WRITTEN, table.message, table.stored_as, table.row_count) for table in self.tables],
-            *[event(RETIRED, f"the source no longer makes {name}", name) for name in self.vanished],
-            event(COMPLETED, "job completed"),
+            *[self.event(WRITTEN, table.message, table.stored_as, table.row_count) for table in self.published()],
+            *[self.event(RETIRED, f"the source no longer makes {name}", name) for name in self.vanished],
+            self.event(COMPLETED, "job completed"),
         ]
 
+    def _prepare(self, name: str, table: NewTable) -> None:
+        rows, target = table.rows(), self.target
+        if table.batch_key and target.batch_rows and isinstance(self.destination, Warehouse):
+            event = partial(self.event, table_name=name)
+            load_id = hashlib.md5(repr((event(WRITTEN, ""), target.batch_rows)).encode()).hexdigest()
+            load = self.destination.batched_load(target, name, rows.schema, load_id)
+            event = partial(event, revision=load_id)
+            written = append_in_batches(load, rows, table.batch_key, target.batch_rows, self.audit, event)
+            complete = load.complete
+        else:
+            seen = Observation()
+            complete = self.destination.prepare(target, name, rows.observe(seen, F.count("*").alias("rows")))
+            written = seen.get.get("rows", 0)
+        if written != table.row_count:
+            raise RuntimeError(f"{written} rows of {name} were written, and not {table.row_count}")
+        self._written[name] = written
+        self._prepared.append(complete)
+
 
 def published_table(target: Target, stored_as: str, row_count: int) -> PublishedTable:
     """Describe a table that an earlier job has stored."""
-    return PublishedTable(target, stored_as.removesuffix(_clash_suffix(target)), stored_as, row_count)
+    return PublishedTable(target, stored_as.removesuffix(_clash_suffix(target.endpoint_id)), stored_as, row_count)
+
+
+def _new_table(staged: StagedTables, layout: TableLayout, target: Target) -> NewTable:
+    shapes = {origin.shape for origin in layout.origins}
+
+    def rows() -> DataFrame:
+        as_text = target.booleans_as_text and shapes & {"", FIRST_LEVEL, SECOND_LEVEL[0]}
+        return booleans_to_text(staged.read(layout)) if as_text else staged.read(layout)
+
+    return NewTable(layout.name, layout.row_count, rows, batch_key=layout.fixed_names[0] if shapes == {""} else None)
 
 
-def _clash_suffix(target: Target) -> str:
-    return f"__ENDPOINT_{target.endpoint_id}"
+def _clash_suffix(endpoint_id: int) -> str:
+    return f"__ENDPOINT_{endpoint_id}"
 
 
 def _in_steps(loads: Loads) -> Iterator[list[Target]]:

@@ -7,8 +7,9 @@ request or a page, so no checkpoint, landed file, plan or log can show them.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from threading import Lock
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,7 @@ from tablewright.frames import collect_metadata, local_frame
 from tablewright.functions.urls import fold_pairs, is_set
 from tablewright.functions.variants import as_string, member
 from tablewright.operators.documents import with_json
+from tablewright.workspace import cut_lineage
 
 AUTHORIZATION = "authorization"
 MAX_ENDPOINTS = 100_000
@@ -41,7 +43,9 @@ class Transport(Protocol):
     wave_growth: int
     """By what factor a scan of unknown length may widen its look-ahead from wave to wave."""
     max_pages: int | None
-    """Beyond how many pages a scan is taken for a runaway and fails as a whole, if at all."""
+    """Beyond how many pages a scan is taken for a runaway and fails its endpoint, if at all."""
+    calls_out: bool
+    """Whether requests reach real hosts. They are then sent by one job at a time, and their answers stored."""
     pages_keyed_answers: bool
     """Whether the answer to a batch of keys can have more than one page."""
 
@@ -62,6 +66,7 @@ class Transport(Protocol):
 class ApiClient:
     transport: Transport
     calls: Calls
+    _turn: Lock = field(default_factory=Lock, repr=False)
 
     @classmethod
     def connect(cls, specs: DataFrame, transport: Transport) -> ApiClient:
@@ -89,13 +94,13 @@ class ApiClient:
         return cls(transport, calls)
 
     def send(self, requests: DataFrame) -> DataFrame:
-        return self.transport.send(requests, self.calls)
+        return self._ask(self.transport.send, requests)
 
     def send_keys(self, requests: DataFrame) -> DataFrame:
-        return self.transport.send_keys(requests, self.calls)
+        return self._ask(self.transport.send_keys, requests)
 
     def follow(self, requests: DataFrame) -> DataFrame:
-        return self.transport.follow(requests, self.calls)
+        return self._ask(self.transport.follow, requests)
 
     def masked_headers(self, spark: SparkSession) -> DataFrame:
         """List the headers that each endpoint is sent, with the SHA-256 of the authorization in its place."""
@@ -106,6 +111,12 @@ class ApiClient:
         ]
         return local_frame(spark, rows, "endpoint_id bigint, header_name string, header_value string")
 
+    def _ask(self, send: Callable[[DataFrame, Calls], DataFrame], requests: DataFrame) -> DataFrame:
+        if not self.transport.calls_out:
+            return send(requests, self.calls)
+        with self._turn:
+            return cut_lineage(send(requests, self.calls))
+
 
 def _credentials(specs: DataFrame) -> DataFrame:
     def lower_cased(pair: Column) -> Column:

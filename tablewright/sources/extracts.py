@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewright.frames import compute_once
 from tablewright.functions.csv_text import (
-    field_count,
     is_well_quoted,
     split_fields,
     split_records,
@@ -17,90 +16,125 @@ from tablewright.functions.csv_text import (
     text_as_double,
     text_as_long,
 )
-from tablewright.sources.files import read_file_tree
+from tablewright.sources.files import as_text, deal_by_size, file_bytes, list_files
+from tablewright.storage import Folder
+from tablewright.workspace import cut_lineage, store
 
 # The folders that hold an API's tables and its bundles, and the file that completes a bundle.
 TABLES_FOLDER, BUNDLES_FOLDER, SEAL_FILE = "endpoints", "total", "bundle.json"
+# Where tables wait before and after they are served, and the file with a table's names, which paths may abbreviate.
+VERSIONS_FOLDER, NAMES_FILE = "_versions", "_names.json"
 OWNER_COLUMNS = ("tenant", "api")
 TABLE_COLUMNS = (*OWNER_COLUMNS, "table_name")
 
+BLOCK_BYTES = 16 * 1024 * 1024
+RECORDS_PER_RUN = 2000
+
 _TABLE_PATH = rf"\A[^/]*/[^/]*/{TABLES_FOLDER}/([^/]*)\.csv\z"
 _BUNDLE_PATH = rf"\A[^/]*/[^/]*/{BUNDLES_FOLDER}/[^/]*\z"
-_FILE_IN_FOLDER = rf"\A([^/]+/[^/]+/[^/]+/[^/]+)/(?:part-[^/]*\.csv|\Q{SEAL_FILE}\E)\z"
-
-
-def read_extract_area(spark: SparkSession, root: str) -> DataFrame:
-    """List an extract area on storage.
-
-    Spark writes a table as a folder of parts, and a bundle is a folder with a seal. Those files are
-    listed under the path of their folder, so one ``file_path`` may have several rows. The escapes in
-    folder names are undone.
-    """
-    path = F.regexp_replace("file_path", _FILE_IN_FOLDER, "$1")
-    decoded = F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-    return read_file_tree(spark, root).withColumn("file_path", F.coalesce(decoded, path))
-
-
-def classify_files(files: DataFrame) -> DataFrame:
-    """Add ``tenant``, ``api``, ``is_bundle`` and, for a table, ``table_name``. Shorter paths are left out."""
-    path = F.col("file_path")
-    segments = F.split(path, "/")
-    return files.where(F.size(segments) >= 3).withColumns(
-        {
-            "tenant": F.get(segments, 0),
-            "api": F.get(segments, 1),
-            "table_name": F.when(path.rlike(_TABLE_PATH), F.regexp_extract(path, _TABLE_PATH, 1)),
-            "is_bundle": path.rlike(_BUNDLE_PATH),
-        }
-    )
+_FILE_IN_FOLDER = rf"\A([^/]+/[^/]+/[^/]+/[^/]+)/(?:part-[^/]*\.csv|\Q{SEAL_FILE}\E|\Q{NAMES_FILE}\E)\z"
+# Text up to its first line break outside quotes, if it begins outside them and if it begins inside.
+_FIRST_RECORD = r'(?:[^"\n]++|"[^"]*+")*+\n'
+_TO_NEXT_RECORD = (rf"\A{_FIRST_RECORD}", rf'\A[^"]*+"{_FIRST_RECORD}')
 
 
-def table_files(files: DataFrame) -> DataFrame:
-    return classify_files(files).where(F.col("table_name").isNotNull()).drop("is_bundle")
+@dataclass(frozen=True)
+class CsvTables:
+    """Parsed tables, known by their ``file_path``.
 
-
-def parse_tables(tables: DataFrame) -> DataFrame:
-    """Replace each file's ``content`` by its ``header`` fields and its ``records``, still as text.
-
-    ``problem`` is ``empty``, ``bad_quoting`` or ``ragged`` for a file that has to be rejected whole.
+    ``verdicts`` has each one's ``TABLE_COLUMNS``, ``header`` and ``problem``: ``bad_quoting``, ``empty``,
+    ``mixed_headers`` or ``ragged`` if it has to be rejected whole. ``records`` has the ``fields`` of the records of
+    all of them, each with the ``part`` that it was read in and its ``record_no`` there.
     """
-    lines = F.col("_lines")
-    content = F.coalesce("content", F.lit(""))
-    cut = compute_once(tables, "_lines", F.when(is_well_quoted(content), split_records(content))).drop("content")
-    problem = (
-        F.when(lines.isNull(), "bad_quoting")
-        .when(F.size(lines) == 0, "empty")
-        .when(F.size(F.array_distinct(F.transform(lines, field_count))) > 1, "ragged")
-    )
-    parts = {"header": split_fields(F.get(lines, 0)), "records": F.slice(lines, 2, F.greatest(F.size(lines), F.lit(0)))}
-    return compute_once(cut, "problem", problem).withColumns(parts).drop("_lines")
-
-
-def accepted_tables(files: DataFrame) -> DataFrame:
-    """Parse the tables among the files, and keep those without a problem."""
-    return parse_tables(table_files(files)).where(F.col("problem").isNull())
 
-
-def table_records(tables: DataFrame, *carried: str | Column, keep_empty: bool = False) -> DataFrame:
-    """Give one row per record of the parsed tables, with the carried columns, ``record_no`` and ``fields``.
-
-    With ``keep_empty``, a table without records has one row in which those two are null.
-    """
-    explode = F.posexplode_outer if keep_empty else F.posexplode
-    records = tables.select(*carried, "records").select("*", explode("records").alias("record_no", "_record"))
-    return records.withColumn("fields", split_fields(F.col("_record"))).drop("records", "_record")
+    verdicts: DataFrame
+    records: DataFrame
+
+    @property
+    def accepted(self) -> DataFrame:
+        return self.verdicts.where(F.col("problem").isNull())
+
+
+@dataclass(frozen=True)
+class ExtractArea:
+    """``files`` lists an area, with ``tenant``, ``api``, ``is_bundle`` and, for a table, ``table_name``."""
+
+    files: DataFrame
+    read_blocks: Callable[[DataFrame], DataFrame]
+    """Turns some of those rows into ``content`` of whole records, with its ``stored_path`` and ``start``."""
+
+    @classmethod
+    def of_table(cls, files: DataFrame) -> ExtractArea:
+        """Take the area from a table that has each file's ``content``."""
+        whole_file = {"stored_path": F.col("file_path"), "start": F.lit(0)}
+        return cls(_classified(files), lambda tables: tables.withColumns(whole_file))
+
+    @classmethod
+    def on_storage(cls, spark: SparkSession, root: str, block_bytes: int = BLOCK_BYTES) -> ExtractArea:
+        """List the area at ``root``. Its files may have any size, and are read a block per task.
+
+        Spark writes a table as a folder of parts, and a bundle is a folder with a seal. Those files are
+        listed under the path of their folder, so one ``file_path`` may have several rows.
+        """
+        folder, stored_path = Folder.at(spark, root), F.col("stored_path")
+        path = F.regexp_replace("file_path", _FILE_IN_FOLDER, "$1")
+        but_slashes = F.regexp_replace(F.replace(path, F.lit("+"), F.lit("%2B")), "%2F", "%252F")
+        decoded = F.coalesce(F.try_url_decode(but_slashes), path)
+        listing = list_files(spark, root).where(~F.col("file_path").startswith(f"{VERSIONS_FOLDER}/"))
+        listing = _classified(listing.withColumns({"stored_path": F.col("file_path"), "file_path": decoded}))
+
+        is_names_file = stored_path.endswith(f"/{NAMES_FILE}")
+        content = as_text(file_bytes(folder, stored_path, F.lit(0), F.col("size_bytes")))
+        stated = listing.where(is_names_file | stored_path.endswith(f"/{SEAL_FILE}")).select(
+            "file_path", F.from_json(content, "tenant string, api string, table_name string").alias("stated")
+        )
+        named = listing.where(~is_names_file).join(stated, "file_path", "left")
+        named = named.withColumns({name: F.coalesce(f"stated.{name}", name) for name in TABLE_COLUMNS}).drop("stated")
+        return cls(cut_lineage(named), lambda tables: _stored_blocks(tables, folder, block_bytes))
+
+    @property
+    def tables(self) -> DataFrame:
+        return self.files.where(F.col("table_name").isNotNull())
+
+    def parse(self, tables: DataFrame, folder: str) -> CsvTables:
+        """Parse some of ``self.tables`` once, into ``folder``. Records are dealt out before their fields are split."""
+        record, record_no, fields = F.col("record"), F.col("record_no"), F.col("fields")
+        blocks = self.read_blocks(tables).withColumn("part", F.hex(F.xxhash64("stored_path", "start")))
+        # A file that has no header or is no text keeps one null record, by which it is rejected.
+        records, none = split_records(F.col("content")), F.array(F.lit(None).cast("string"))
+        table = ["file_path", *TABLE_COLUMNS]
+        lines = (
+            blocks.select(*table, "part", "start", F.posexplode_outer(F.coalesce(records, none)))
+            .withColumnsRenamed({"pos": "record_no", "col": "record"})
+            .where(record_no.isNotNull() | (F.col("start") == 0))
+            .repartition("part", F.floor(record_no / RECORDS_PER_RUN))
+            .withColumns({"fields": split_fields(record), "well_quoted": is_well_quoted(record)})
+            .withColumn("is_header", (F.col("start") == 0) & (record_no == 0))
+        )
+        lines = store(lines.drop("record", "start"), folder, "lines")
+
+        header, width = F.when(F.col("is_header"), fields).alias("header"), F.array_size(fields).alias("width")
+        problem = (
+            F.when(~F.bool_and("well_quoted"), "bad_quoting")
+            .when(F.bool_or(F.col("width").isNull()), "empty")
+            .when(F.min("header") != F.max("header"), "mixed_headers")
+            .when(F.min("width") != F.max("width"), "ragged")
+        )
+        kinds = lines.select(*table, header, width, "well_quoted").distinct()
+        verdicts = kinds.groupBy(*table).agg(F.min("header").alias("header"), problem.alias("problem"))
+        records = lines.where(~F.col("is_header")).select("file_path", "part", "record_no", "fields")
+        return CsvTables(store(verdicts, folder, "verdicts"), records)
 
 
-def infer_column_types(tables: DataFrame) -> DataFrame:
-    """Give each column of each parsed table its ``data_type``, ``value_count`` and ``null_count``.
+def infer_column_types(tables: CsvTables) -> DataFrame:
+    """Give each column of each accepted table its ``data_type``, ``value_count`` and ``null_count``.
 
     The type is the first of ``boolean``, ``bigint``, ``double`` and ``string`` that takes all values.
     """
     field, values = F.col("field"), F.coalesce("value_count", F.lit(0))
     readers = {"boolean": text_as_boolean, "bigint": text_as_long, "double": text_as_double}
     counts = (
-        table_records(tables, "file_path")
-        .select("file_path", F.posexplode_outer("fields").alias("column_pos", "field"))
+        tables.records.select("file_path", F.posexplode("fields").alias("column_pos", "field"))
         .groupBy("file_path", "column_pos")
         .agg(
             F.count_if(field != "").alias("value_count"),
@@ -108,9 +142,8 @@ def infer_column_types(tables: DataFrame) -> DataFrame:
             *[F.count(read(field)).alias(name) for name, read in readers.items()],
         )
     )
-    columns = tables.select(
-        "file_path", *TABLE_COLUMNS, F.posexplode("header").alias("column_pos", "column_name")
-    ).distinct()
+    header = F.posexplode("header").alias("column_pos", "column_name")
+    columns = tables.accepted.select("file_path", *TABLE_COLUMNS, header)
     data_type = F.coalesce(*[F.when((values > 0) & (F.col(name) == values), name) for name in readers], F.lit("string"))
     return columns.join(counts, ["file_path", "column_pos"], "left").select(
         *columns.columns,
@@ -120,8 +153,48 @@ def infer_column_types(tables: DataFrame) -> DataFrame:
     )
 
 
-def read_by_header(tables: DataFrame, readers: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
-    """Read parsed tables as one, taking each column from the first field headed by its upper-case name."""
+def read_by_header(tables: CsvTables, readers: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
+    """Read the accepted tables as one, taking each column from the first field headed by its upper-case name."""
     places = [(F.array_position("header", name.upper()) - 1).cast("int").alias(name) for name in readers]
-    records = table_records(tables, *OWNER_COLUMNS, *places)
+    records = tables.records.join(tables.accepted.select("file_path", *OWNER_COLUMNS, *places), "file_path")
     return records.select(*OWNER_COLUMNS, *[read(F.get("fields", name)).alias(name) for name, read in readers.items()])
+
+
+def _classified(files: DataFrame) -> DataFrame:
+    """Say what each file is by its path. Paths of fewer than three segments are left out."""
+    path = F.col("file_path")
+    segments = F.split(path, "/")
+    return files.where(F.size(segments) >= 3).withColumns(
+        {
+            "tenant": F.get(segments, 0),
+            "api": F.get(segments, 1),
+            "table_name": F.when(path.rlike(_TABLE_PATH), F.regexp_extract(path, _TABLE_PATH, 1)),
+            "is_bundle": path.rlike(_BUNDLE_PATH),
+        }
+    )
+
+
+def _stored_blocks(tables: DataFrame, folder: Folder, block_bytes: int) -> DataFrame:
+    """Cut files into blocks of whole records, although a quoted field may hold line breaks.
+
+    A place is inside quotes if an odd number of them comes before it. Each range of a long file counts its
+    own quotes and finds its first record for both cases, and a running total over the ranges picks one.
+    """
+    path, offset, size = F.col("stored_path"), F.col("offset"), F.col("file_bytes")
+    files = tables.select("file_path", *TABLE_COLUMNS, path, F.col("size_bytes").alias("file_bytes"))
+    offsets = F.sequence(F.lit(0), size - 1, F.lit(block_bytes))
+    ranges = files.where(size > block_bytes).withColumn("offset", F.explode(offsets))
+    ranges = deal_by_size(ranges.withColumn("size_bytes", F.least(size - offset, F.lit(block_bytes))))
+    # As Latin-1, each byte is one character, whichever character of the real text a range begins in.
+    text = F.decode(file_bytes(folder, path, offset, offset + F.col("size_bytes")), "ISO-8859-1")
+    skips = F.array(*[F.nullif(F.length(F.regexp_extract("text", rest, 0)), F.lit(0)) for rest in _TO_NEXT_RECORD])
+    quotes = F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"')))
+    probed = ranges.withColumn("text", text).withColumns({"skips": skips, "quotes": quotes}).drop("text")
+    inside = (F.sum("quotes").over(Window.partitionBy(path).orderBy(offset)) - F.col("quotes")) % 2
+    cuts = probed.withColumn("start", offset + F.get("skips", inside.cast("int"))).where(offset > 0)
+
+    start = F.col("start")
+    starts = files.withColumn("start", F.lit(0)).union(cuts.select(*files.columns, start).where(start < size))
+    stop = F.coalesce(F.lead(start).over(Window.partitionBy(path).orderBy(start)), size)
+    blocks = deal_by_size(cut_lineage(starts.withColumn("size_bytes", stop - start)))
+    return blocks.withColumn("content", as_text(file_bytes(folder, path, start, start + F.col("size_bytes"))))

@@ -1,34 +1,105 @@
 """Read a folder tree as a table of files: ``file_path``, ``modified_at``, ``size_bytes`` and ``content``.
 
-Paths are relative to the root. Content is only read if a job uses it. As in every Spark file source,
-empty files and names that start with ``.`` or ``_`` are not listed.
+Paths are relative to the root. Content is only read where a job uses it, and is null unless it is UTF-8.
+Spark's file sources skip empty files and names that start with ``.`` or ``_``, so batch jobs list and read the
+tree with Arrow, from the executors.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from tablewright.frames import local_frame
+from tablewright.session import send_code_with_tasks
+from tablewright.storage import Folder
+from tablewright.workspace import cut_lineage, qualified_path
 
-from tablewright.workspace import qualified_path
+BYTES_PER_TASK = 64 * 1024 * 1024
+# Opening a file takes about as long as reading so many bytes.
+OPENING_COST = 64 * 1024
+# The folders of so many levels are dealt out anew; below them, a task lists the whole subtree.
+DEALT_LEVELS = 4
 
+_ENTRY = "file_path string, modified_at timestamp, size_bytes bigint"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_BYTES_PER_BATCH = 8 * 1024 * 1024
 
 
 def read_file_tree(spark: SparkSession, root: str) -> DataFrame:
-    return _as_files(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root), root)
+    """Return every file that the tree has now. A file of 2 GiB or more cannot be one text, and is an error to read."""
+    files = deal_by_size(list_files(spark, root))
+    content = file_bytes(Folder.at(spark, root), F.col("file_path"), F.lit(0), F.col("size_bytes"))
+    return files.withColumn("content", as_text(content))
 
 
 def stream_file_tree(spark: SparkSession, root: str, max_files_per_batch: int = 10_000) -> DataFrame:
-    """Read each file of the tree once, as it appears."""
+    """Read each file of the tree once, as it appears. This is Spark's file source, so it skips what that does."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    return _as_files(reader.options(recursiveFileLookup=True, maxFilesPerTrigger=max_files_per_batch).load(root), root)
-
-
-def _as_files(listing: DataFrame, root: str) -> DataFrame:
-    prefix = qualified_path(listing.sparkSession, root).rstrip("/") + "/"
+    listing = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=max_files_per_batch).load(root)
     return listing.select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"),
+        F.substr("path", F.lit(len(qualified_path(spark, root).rstrip("/")) + 2)).alias("file_path"),
         F.col("modificationTime").alias("modified_at"),
         F.col("length").alias("size_bytes"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
+        as_text(F.col("content")).alias("content"),
     )
+
+
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """List the tree once, so that all steps of a job see the same files. Until it is opened, a folder has no size."""
+    folder, entries = Folder.at(spark, root), local_frame(spark, [("", None, None)], _ENTRY)
+    schema = to_arrow_schema(entries.schema)
+
+    def open_folders(recursive: bool):
+        def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(batch["size_bytes"].is_valid()).cast(schema)
+                for name in batch["file_path"].filter(batch["size_bytes"].is_null()).to_pylist():
+                    found = [
+                        {"file_path": path, "modified_at": entry.mtime, "size_bytes": entry.size}
+                        for path, entry in folder.entries(name, recursive)
+                        if entry.is_file or not recursive
+                    ]
+                    yield pa.RecordBatch.from_pylist(found, schema)
+
+        return opened
+
+    send_code_with_tasks()
+    for _ in range(DEALT_LEVELS):
+        entries = entries.mapInArrow(open_folders(recursive=False), _ENTRY)
+        entries = entries.repartition(spark.sparkContext.defaultParallelism, "file_path")
+    return cut_lineage(entries.mapInArrow(open_folders(recursive=True), _ENTRY))
+
+
+def deal_by_size(listing: DataFrame) -> DataFrame:
+    """Spread a listing over as many tasks as its ``size_bytes`` call for; Spark sees only how short its rows are."""
+    total = listing.agg(F.sum(F.col("size_bytes") + OPENING_COST)).first()[0] or 0
+    tasks = max(listing.sparkSession.sparkContext.defaultParallelism, total // BYTES_PER_TASK)
+    return listing.repartition(tasks, *listing.columns)
+
+
+def file_bytes(folder: Folder, path: Column, start: Column, stop: Column) -> Column:
+    """Read a range of each row's file."""
+
+    @F.arrow_udf("binary")
+    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ranges in batches:
+            contents, size = [], 0
+            for name, first, end in map(dict.values, ranges.to_pylist()):
+                if contents and size + end - first > _BYTES_PER_BATCH:
+                    yield pa.array(contents, pa.binary())
+                    contents, size = [], 0
+                contents.append(folder.read(name, first, end) if end > first else b"")
+                size += end - first
+            yield pa.array(contents, pa.binary())
+
+    send_code_with_tasks()
+    return read(F.struct(path.alias("path"), start.alias("start"), stop.alias("stop")))
+
+
+def as_text(content: Column) -> Column:
+    return F.try_validate_utf8(content.cast("string"))

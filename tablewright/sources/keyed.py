@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,14 +12,23 @@ from tablewright.functions.urls import build_url, fold_pairs
 from tablewright.operators.ordering import with_total_before
 from tablewright.sources.client import ApiClient
 from tablewright.sources.paging import PAGE_COLUMNS, judge_pages, scan_by_offset
-from tablewright.sources.specs import PAGING_SETTINGS, paging_is_sound
+from tablewright.sources.specs import PAGING_SETTINGS, destination_kind, paging_is_sound
 
 KEYS_PER_REQUEST = 100
 # The payload entries that say where a keyed endpoint's keys are, and what to call them in a request.
 TABLE_ENTRY, COLUMN_ENTRY, NAME_ENTRY = "Table", "Column", "PayloadKey"
 
-KeySource = Callable[[DataFrame], DataFrame]
-"""Given the rows of :func:`keyed_endpoints`, return ``endpoint_id`` and ``key`` for every key to ask about."""
+
+@dataclass(frozen=True)
+class Keys:
+    """``rows`` has ``endpoint_id`` and ``key`` for every key to ask about; ``failures`` says whose are unreadable."""
+
+    rows: DataFrame
+    failures: dict[int, Exception] = field(default_factory=dict)
+
+
+KeySource = Callable[[DataFrame], Keys]
+"""Reads the keys for the rows of :func:`keyed_endpoints`."""
 
 
 def keyed_endpoints(specs: DataFrame) -> DataFrame:
@@ -33,15 +43,15 @@ def keyed_endpoints(specs: DataFrame) -> DataFrame:
         "api",
         "database_name",
         "schema_name",
+        destination_kind().alias("destination"),
         build_url(F.col("data_url"), F.col("endpoint"), F.col("params")).alias("url"),
         *[F.try_element_at("payload", F.lit(entry)).alias(name) for name, entry in entries.items()],
     )
 
 
-def wanted_keys(endpoints: DataFrame, read_keys: KeySource) -> DataFrame:
+def wanted_keys(keys: Keys) -> DataFrame:
     """Return each endpoint's distinct non-null keys, with the number of ``times`` that its table holds them."""
-    keys = read_keys(endpoints).where(F.col("key").isNotNull())
-    return keys.groupBy("endpoint_id", "key").agg(F.count("*").alias("times"))
+    return keys.rows.where(F.col("key").isNotNull()).groupBy("endpoint_id", "key").agg(F.count("*").alias("times"))
 
 
 def pack_keys(endpoints: DataFrame, keys: DataFrame, keys_per_request: int = KEYS_PER_REQUEST) -> DataFrame:
@@ -80,14 +90,13 @@ def unpack_keys(requests: DataFrame) -> DataFrame:
     )
 
 
-def scan_by_keys(specs: DataFrame, read_keys: KeySource, client: ApiClient) -> DataFrame:
+def scan_by_keys(specs: DataFrame, keys: Keys, client: ApiClient) -> DataFrame:
     """Ask every keyed endpoint about all its keys, and return the ``PAGE_COLUMNS``.
 
     Each request is a scan of its own. It has one page, unless the endpoint also has the settings for
     offset paging; then every page is asked for with the same keys.
     """
-    endpoints = keyed_endpoints(specs)
-    requests = pack_keys(endpoints, wanted_keys(endpoints, read_keys))
+    requests = pack_keys(keyed_endpoints(specs), wanted_keys(keys))
     counted = (
         specs.select("endpoint_id", *PAGING_SETTINGS).withColumn("paging", F.lit("offset")).where(paging_is_sound())
     )

@@ -40,14 +40,18 @@ Pager = Callable[[dict, Fetch], Iterator[dict]]
 
 @dataclass(frozen=True)
 class LiveApi:
-    """A transport that sends requests from ``max_concurrency`` tasks per job, one at a time in each.
+    """A transport that sends requests from ``max_concurrency`` tasks, one at a time in each.
+
+    The requests for one host share at most ``per_host`` of those tasks; a chain of links counts for the host of its
+    first page.
 
     A try that times out, is throttled or meets a server error is repeated up to ``retries`` times,
     after the server's ``Retry-After`` or else a pause that doubles from ``backoff_seconds``. Set
     ``max_pages`` to guard against an API that ignores the offset or announces an absurd total.
     """
 
-    max_concurrency: int = 16
+    max_concurrency: int = 64
+    per_host: int = 8
     timeout_seconds: float = 60.0
     retries: int = 1
     backoff_seconds: float = 1.0
@@ -55,7 +59,7 @@ class LiveApi:
     wave_growth: int = 2
     max_pages: int | None = None
     open_session: Callable[[], http.Session] = http.Session
-    pages_keyed_answers = True
+    pages_keyed_answers = calls_out = True
 
     def send(self, requests: DataFrame, calls: Calls) -> DataFrame:
         return self._run(requests, calls, _one_page)
@@ -109,7 +113,9 @@ class LiveApi:
                 yield pa.RecordBatch.from_pylist(pages, arrow_schema)
 
         send_code_with_tasks()
-        return requests.repartition(self.max_concurrency).mapInArrow(fetch_partition, schema)
+        host = F.lower(F.regexp_extract("url", r"\A\s*+[^:/]*+://(?:[^/?#]*@)?([^/?#:]*)", 1))
+        lane = F.pmod(F.xxhash64("url", "payload_json"), F.lit(self.per_host))
+        return requests.repartition(self.max_concurrency, host, lane).mapInArrow(fetch_partition, schema)
 
     def _fetch_all(self, requests: Iterator[dict], calls: Calls, pages_of: Pager) -> Iterator[dict]:
         """Give each endpoint its own session, so that connections are reused but cookies are not shared."""

@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 from tablewright.frames import union_all
 from tablewright.functions.urls import add_parameter
 from tablewright.functions.variants import array_length
-from tablewright.operators.documents import with_json
+from tablewright.operators.documents import OVERFLOW, noting_overflow, with_json
 from tablewright.sources.client import ApiClient
-from tablewright.sources.gate import next_link, paging_number, response_verdict
+from tablewright.sources.gate import ACCEPTED, OK, next_link, paging_number, response_verdict
 from tablewright.sources.specs import paging_is_sound
 from tablewright.workspace import cut_lineage
 
 PAGE_COLUMNS = ("endpoint_id", "request_id", "page_no", "url", "status", "body", "verdict")
 PROBE_PAGE = -1
+# Verdicts on data that exists but was not taken in. Publishing the other scans would pass it off as deleted.
+INCOMPLETE = ("too_many_pages", "too_large")
 
 _PAGES_PER_BLOCK = 1024
 
@@ -32,7 +34,9 @@ def can_start() -> Column:
 
 def judge_pages(answers: DataFrame, paging: str, *kinds: str) -> DataFrame:
     """Add the parsed ``page`` and its ``verdict`` under one paging mode."""
-    return with_json(answers, "body", "page").withColumn("verdict", response_verdict(F.lit(paging), kinds))
+    verdict = response_verdict(F.lit(paging), kinds)
+    verdict = F.when(F.col(OVERFLOW) & F.col("status").isin(OK, ACCEPTED), "too_large").otherwise(verdict)
+    return with_json(noting_overflow(answers), "body", "page").withColumn("verdict", verdict).drop(OVERFLOW)
 
 
 def scan_single_page(requests: DataFrame, client: ApiClient) -> DataFrame:
@@ -90,7 +94,7 @@ def scan_until_empty(requests: DataFrame, client: ApiClient) -> DataFrame:
         waves.append(wave.join(scans.select("request_id", "last_page"), "request_id").where(in_scan))
         open_scans = scans.where(F.col("last_page").isNull()).drop("last_page")
         first, stop = stop, stop * growth
-    return with_json(union_all(waves).select(*PAGE_COLUMNS), "body", "page")
+    return with_json(noting_overflow(union_all(waves).select(*PAGE_COLUMNS)), "body", "page").drop(OVERFLOW)
 
 
 def scan_by_links(requests: DataFrame, client: ApiClient) -> DataFrame:

@@ -4,31 +4,32 @@ from __future__ import annotations
 
 from threading import Lock
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.frames import collect_metadata, latest_by
+from tablewright.frames import collect_metadata, latest_by, local_frame, spread
+from tablewright.functions.variants import member_names
 from tablewright.operators.chains import follow_chains, with_last_visit
 from tablewright.operators.documents import parse_documents
 from tablewright.sources.client import MAX_ENDPOINTS, Calls
 from tablewright.sources.gate import OK, next_link
 from tablewright.sources.keyed import unpack_keys
 from tablewright.sources.paging import judge_pages
-from tablewright.workspace import cut_lineage
+from tablewright.workspace import cut_lineage, fresh_folder, store
 
 
 class RecordedApi:
     """A transport that joins requests to recordings; the latest recording of a URL or key answers.
 
     ``responses`` has ``response_id``, ``url``, ``status`` and ``body``. ``replies``, for keyed endpoints,
-    has ``reply_id``, ``endpoint_id``, ``key`` and ``body``. The latest recordings are stored before they
-    are joined, which leaves Spark free to split the requests for a hot URL or key. The answers of the
-    ``auth_url`` values in ``specs`` are kept out of that copy.
+    has ``reply_id``, ``endpoint_id``, ``key`` and ``body``. Which recording answers a URL is settled
+    without the bodies, and only the bodies that are asked for are ever copied. The answers of the
+    ``auth_url`` values in ``specs`` are given to nothing but the exchange of tokens.
     """
 
     wave_growth = 16
     max_pages = None
-    pages_keyed_answers = False
+    pages_keyed_answers = calls_out = False
 
     def __init__(self, specs: DataFrame, responses: DataFrame, replies: DataFrame | None = None) -> None:
         self.token_urls = specs.select(F.col("auth_url").alias("url"))
@@ -38,7 +39,11 @@ class RecordedApi:
         self._lock = Lock()
 
     def send(self, requests: DataFrame, calls: Calls) -> DataFrame:
-        return requests.join(self._answers(), "url", "left")
+        """Both sides of the join are tables, so Spark broadcasts a small one and splits the requests for a hot URL."""
+        asked = self._stored(requests.join(self._answer_ids(), "url", "left"))
+        answered = asked.join(self.responses.drop("url"), "response_id")
+        unanswered = asked.where(F.col("response_id").isNull())
+        return answered.unionByName(unanswered, allowMissingColumns=True).drop("response_id")
 
     def send_keys(self, requests: DataFrame, calls: Calls) -> DataFrame:
         """Answer each batch with ``{"responses": [...]}``, leaving out keys without a readable reply."""
@@ -65,21 +70,27 @@ class RecordedApi:
         pages = scans.join(with_last_visit(visits, ["next_path"]), ["next_path", "start"]).drop("start")
         return self.send(pages.withColumnsRenamed({"step": "page_no", "node": "url"}), calls)
 
-    def _answers(self) -> DataFrame:
+    def _answer_ids(self) -> DataFrame:
         with self._lock:
             if self._latest is None:
-                self._latest = cut_lineage(_latest_responses(self.responses.join(self.token_urls, "url", "anti")))
+                public = self.responses.join(self.token_urls, "url", "anti")
+                self._latest = self._stored(public.groupBy("url").agg(F.max("response_id").alias("response_id")))
             return self._latest
 
     def _links(self, paths: list[str]) -> DataFrame:
-        """Return where each recorded URL leads under each of the link paths."""
-
-        def link_at(path: Column) -> Column:
-            return F.struct(path.alias("next_path"), next_link(path).alias("next"))
-
-        pages = judge_pages(self._answers(), "next_link", "object").where(F.col("verdict") == "ok")
-        links = F.transform(F.lit(paths).cast("array<string>"), link_at)
-        return pages.select(F.col("url").alias("node"), F.inline(links))
+        """Return where each recorded URL leads, under each link path that begins with a member of its page."""
+        starts = [(path, path.partition(".")[0]) for path in paths if path]
+        starts = local_frame(self.responses.sparkSession, starts, "next_path string, member string")
+        objects = self.responses.where((F.col("status") == OK) & F.col("body").rlike(r"\A\s*+\{"))
+        pages = judge_pages(spread(objects, "response_id"), "next_link", "object").where(F.col("verdict") == "ok")
+        fitting = pages.select("response_id", "page", F.explode(member_names("page")).alias("member"))
+        links = fitting.join(F.broadcast(starts), "member").withColumn("next", next_link(F.col("next_path")))
+        latest = links.select("response_id", "next_path", "next").join(self._answer_ids(), "response_id")
+        return latest.select(F.col("url").alias("node"), "next_path", "next")
+
+    @staticmethod
+    def _stored(frame: DataFrame) -> DataFrame:
+        return store(frame, fresh_folder(frame.sparkSession, "replay"), "rows")
 
 
 def latest_replies(replies: DataFrame) -> DataFrame:

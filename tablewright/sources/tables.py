@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from tablewright.frames import spread
 
@@ -49,8 +52,10 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+def read_table(spark: SparkSession, data_dir: str, name: str, fields: Collection[str] | None = None) -> DataFrame:
+    """Read a table, or only its dotted ``fields``. Spark cannot itself prune fields below nested arrays."""
+    schema = SCHEMAS[name] if fields is None else _narrowed(StructType.fromDDL(SCHEMAS[name]), fields)
+    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -67,3 +72,15 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_ba
     """Read a table's files as they arrive. The braces make a pattern, which may match a file or a folder."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files_per_batch)
     return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
+
+
+def _narrowed(data_type: DataType, fields: Collection[str]) -> DataType:
+    if "" in fields:
+        return data_type
+    if isinstance(data_type, ArrayType):
+        return ArrayType(_narrowed(data_type.elementType, fields))
+    kept = StructType()
+    for member in data_type:
+        if inner := [rest for name, _, rest in (field.partition(".") for field in fields) if name == member.name]:
+            kept.add(StructField(member.name, _narrowed(member.dataType, inner)))
+    return kept

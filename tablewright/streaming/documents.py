@@ -24,7 +24,7 @@ class LatestDocuments(StreamingJob):
     """Each record's document from its newest run, and how many documents it has had.
 
     ``read_runs`` is called for every micro-batch, so that new run markers are seen. A document
-    whose run has no marker by then is skipped.
+    whose run has no marker yet waits in the table, and counts as soon as the marker is there.
     """
 
     _SCHEMA = """endpoint_id bigint, account_id bigint, record_id string, started_at timestamp, run_id bigint,
@@ -37,14 +37,17 @@ class LatestDocuments(StreamingJob):
         self.table = UpsertTable(spark, self.path, self._SCHEMA, self._merge)
 
     def take_batch(self, batch: DataFrame, step: int) -> None:
-        records = identified_records(spread(batch, "doc_id").join(self.read_runs(batch.sparkSession), RUN))
+        records = identified_records(spread(batch, "doc_id")).withColumn("started_at", F.lit(None).cast("timestamp"))
         self.table.upsert(records.select(*RECORD, *self._VERSION, F.lit(1).cast("bigint").alias("times_seen")), step)
 
     def result(self) -> DataFrame:
-        return self.table.read().select(*RECORD, "doc_id", "run_id", "landed_at", "times_seen")
+        marked = self._merge(self.table.read()).where(F.col("started_at").isNotNull())
+        return marked.select(*RECORD, "doc_id", "run_id", "landed_at", "times_seen")
 
     def _merge(self, rows: DataFrame) -> DataFrame:
-        merged = rows.groupBy(*RECORD).agg(
+        starts = self.read_runs(rows.sparkSession).select(*RUN, F.col("started_at").alias("marked_at"))
+        rows = rows.join(starts, RUN, "left").withColumn("started_at", F.coalesce("started_at", "marked_at"))
+        merged = rows.groupBy(*RECORD, F.when(F.col("started_at").isNull(), F.col("run_id"))).agg(
             F.max(F.struct(*self._VERSION)).alias("newest"), F.sum("times_seen").alias("times_seen")
         )
         return merged.select(*RECORD, "newest.*", "times_seen")

@@ -99,6 +99,14 @@ def list_folder(spark: SparkSession, location: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(path)]
 
 
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    """Rename a file or folder to a path that is free."""
+    file_system, target = _locate(spark, destination)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(_locate(spark, source)[1], target):
+        raise OSError(f"cannot move {source} to {destination}")
+
+
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Write a small side file, such as a schema or a marker."""
     file_system, path = _locate(spark, location)

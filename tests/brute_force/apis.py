@@ -6,7 +6,20 @@ import re
 from collections import Counter
 from itertools import count
 
-from tests.brute_force.json_rules import INVALID, clean, get, grouped, identifier, number, parse, table_sizes
+from tests.brute_force.json_rules import (
+    INVALID,
+    cells,
+    clean,
+    get,
+    grouped,
+    identifier,
+    number,
+    parse,
+    pointer_of,
+    table_rows,
+    table_sizes,
+    typed_column,
+)
 
 
 def fold(*lists):
@@ -183,48 +196,91 @@ def pages_to_documents(tables):
                 yield row.response_id, pos, row.endpoint_id, len(doc), identifier(doc, "id"), doc
 
 
-def synced_tables(tables, paging, documents_of):
-    ask, specs = recording(tables), {spec.endpoint_id: spec for spec in tables.endpoint_specs}
-    found = grouped(
-        (spec.endpoint_id, doc) for _, spec, start in scans(tables, paging) for doc in documents_of(spec, start, ask)
-    )
-    for endpoint, docs in found.items():
-        sizes = table_sizes(
-            specs[endpoint].custom_name or specs[endpoint].endpoint, [doc for doc in docs if isinstance(doc, dict)]
-        )
-        yield from ((endpoint, table, size) for table, size in sizes.items())
+def scan_pages(spec, start, ask):
+    """Return a scan's pages; one of them is None if it spoils the scan."""
+    if spec.paging == "offset":
+        return [page for _, _, page in offset_pages(spec, start, ask)]
+    if spec.paging == "fixed_limit":
+        return [page for _, page in fixed_limit_pages(spec, start, ask)]
+    if spec.paging == "next_link":
+        return [None if outcome == "failed" else page for _, outcome, page in linked_pages(spec, start, ask)]
+    status, page = ask(start)
+    return [page if spec.paging == "none" and status == 200 and page and isinstance(page, dict | list) else None]
+
+
+def pulled_documents(tables, paging=None):
+    """Return each endpoint that has documents, with them and their accounts in the order that they came."""
+    ask, found = recording(tables), grouped([])
+    for scan, spec, start in sorted(scans(tables, paging), key=lambda queued: queued[0].request_id):
+        pages = scan_pages(spec, start, ask)
+        items = [item for page in pages if None not in pages for item in (page if isinstance(page, list) else [page])]
+        found[spec.endpoint_id] += [(scan.account_id, item) for item in items if isinstance(item, dict)]
+    for spec, _, times, row in keyed_lookups(tables) if paging is None else ():
+        reply = row and parse(row.body)
+        found[spec.endpoint_id].append((0, {"responses": [reply] * times if isinstance(reply, dict) else []}))
+    return [(spec, found[spec.endpoint_id]) for spec in tables.endpoint_specs if found[spec.endpoint_id]]
 
 
-def sync_offset_endpoints(tables):
-    def documents_of(*scan):
-        pages = [page for _, _, page in offset_pages(*scan)]
-        return [] if None in pages else pages
+def published_rows(tables, paging=None):
+    """Yield each endpoint's tables with their rows, but for the roots of keyed endpoints."""
+    for spec, found in pulled_documents(tables, paging):
+        rows = [row for _, doc in found for row in table_rows(doc) if row.level or spec.paging != "keyed"]
+        for table, own in grouped((clean(spec.custom_name or spec.endpoint, *row.steps), row) for row in rows).items():
+            yield spec, table, own
 
-    return synced_tables(tables, "offset", documents_of)
 
+def synced_tables(tables, paging):
+    return [(spec.endpoint_id, table, len(rows)) for spec, table, rows in published_rows(tables, paging)]
 
-def sync_fixed_limit_endpoints(tables):
-    def documents_of(*scan):
-        pages = [page for _, page in fixed_limit_pages(*scan)]
-        return [] if None in pages else [item for page in pages for item in page]
 
-    return synced_tables(tables, "fixed_limit", documents_of)
+def sync_offset_endpoints(tables):
+    return synced_tables(tables, "offset")
 
 
-def sync_next_link_endpoints(tables):
-    def documents_of(*scan):
-        pages = list(linked_pages(*scan))
-        return [] if pages[-1][1] == "failed" else [page for _, _, page in pages]
+def sync_fixed_limit_endpoints(tables):
+    return synced_tables(tables, "fixed_limit")
 
-    return synced_tables(tables, "next_link", documents_of)
 
+def sync_next_link_endpoints(tables):
+    return synced_tables(tables, "next_link")
 
-def sync_unpaged_endpoints(tables):
-    def documents_of(spec, url, ask):
-        status, page = ask(url)
-        return [] if status != 200 or not page else page if isinstance(page, list) else [page]
 
-    return synced_tables(tables, "none", documents_of)
+def sync_unpaged_endpoints(tables):
+    return synced_tables(tables, "none")
+
+
+def published_columns(spec, table, rows):
+    """Yield each column's name, type and stored values."""
+    name, taken = spec.custom_name or spec.endpoint, set()
+    for row in rows:
+        taken.add((table if isinstance(row.value, dict) else clean(*row.steps)) + "_GID")
+        taken.add(clean(name, *row.parent) + "_GID" if row.level else "TABLEPREFIX")
+    fields = grouped((steps, value) for row in rows for steps, value in cells(row))
+    for steps in sorted(fields, key=pointer_of):
+        base = clean(*(steps[-2:] if not rows[0].level else steps or rows[0].steps[-2:])) or "_"
+        column = next(free for n in count(1) if (free := base if n == 1 else f"{base}_{n}") not in taken)
+        taken.add(column)
+        yield column, *typed_column(fields[steps])
+
+
+def read_published_cells(tables):
+    kinds = ("timestamp", "boolean", "bigint", "double", "array", "string")
+    for spec, table, rows in published_rows(tables):
+        for column, data_type, values in published_columns(spec, table, rows):
+            for value in values:
+                typed = (value if kind == data_type else None for kind in kinds)
+                yield spec.endpoint_id, table, column, data_type, *typed
+
+
+def sync_to_tenant_warehouses(tables):
+    for spec, table, rows in published_rows(tables):
+        values = [value for _, _, own in published_columns(spec, table, rows) for value in own]
+        flags, texts = sum(isinstance(value, bool) for value in values), values.count("true") + values.count("false")
+        if spec.paging == "fixed_limit" and len(rows[0].steps) <= 4:
+            flags, texts = 0, flags + texts
+        if spec.destination_type != "Tableau":
+            place = spec.tenant, spec.database_name.upper(), spec.schema_name.upper()
+            yield spec.endpoint_id, table, *place, len(rows), flags, texts
 
 
 def sync_keyed_endpoints(tables):

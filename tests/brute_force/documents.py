@@ -444,6 +444,25 @@ def upsert_latest_records(tables):
             )
 
 
+def merge_snapshot_changes(tables):
+    def sizes(rows):
+        return sum((table_sizes(row.endpoint_name, [parse(row.body)]) for row in rows), Counter())
+
+    runs = by_run(tables)
+    for endpoint, history in completed_runs(tables).items():
+        stored = {}
+        for run in (run for run in history if runs[endpoint, run.run_id]):
+            found = runs[endpoint, run.run_id]
+            records = records_of(found) | {row.doc_id: row for row, doc in found if identifier(doc, "id") is None}
+            both = records.keys() & stored
+            same = {key for key in both if same_value(records[key].body) == same_value(stored[key].body)}
+            inserted, deleted = (sizes(rows[key] for key in rows.keys() - same) for rows in (records, stored))
+            stored = records | {key: stored[key] for key in same}
+            left = sizes(stored.values())
+            for name in left + deleted:
+                yield endpoint, run.run_id, name, inserted[name], deleted[name], left[name]
+
+
 def build_record_history(tables):
     for endpoint, history, states in snapshots(tables):
         starts = [run.started_at for run in history] + [None]

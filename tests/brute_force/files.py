@@ -122,7 +122,7 @@ def infer_csv_columns(tables):
             yield file.file_path, pos, table[2], name, [*fitting, "string"][0], len(values), len(fields) - len(values)
 
 
-def scan_csv_table(tables):
+def read_bill_tables(tables):
     readers = {"ID": as_long, "AMOUNT": as_double, "QTY": as_long, "PAID": as_boolean}
     names = ["BILLS_GID", "ID", "PAYEE", "CODE", "AMOUNT", "QTY", "PAID", "DUE", "NOTE"]
     for table, file in csv_tables(tables):

@@ -156,6 +156,27 @@ def cells(row):
             yield steps, value
 
 
+def typed_column(values):
+    """Return the type of a column with these values, and what it then holds besides nulls."""
+    kinds = set(map(kind, values))
+    if times := list(filter(None, map(instant, values))):
+        return "timestamp", times
+    for only, data_type in (("boolean", "boolean"), ("integer", "bigint"), ("array", "array")):
+        if kinds == {only}:
+            return data_type, values
+    if kinds <= set(NUMBERS) and all(kind(value) == "float" or float(value) == value for value in values):
+        return "double", list(map(float, values))
+    return "string", [value if isinstance(value, str) else compact(value) for value in values]
+
+
+def compact(value):
+    """Write JSON as Spark does, which spells 1e+22 as 1.0E22 and has no negative zero."""
+    if isinstance(value, float):
+        digits, _, exponent = repr(value + 0.0).partition("e")
+        return f"{float(digits)}E{int(exponent)}" if exponent else digits
+    return json.dumps(value, separators=(",", ":"), sort_keys=True, ensure_ascii=False)
+
+
 def table_sizes(name, documents):
     return Counter(clean(name, *row.steps) for document in documents for row in table_rows(document))
 

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from tablewright.sources.tables import SCHEMAS
 
 GENERATED_KEYS = ("gid", "parent_gid", "companies_gid")
-JSON_TEXTS = ("document", "entries", "payload_json")
+JSON_TEXTS = ("document", "entries", "payload_json", "array_value")
 
 
 @cache

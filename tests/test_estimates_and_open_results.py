@@ -5,9 +5,11 @@ from collections import Counter
 from math import ceil
 from statistics import mean
 
-from tablewright.queries import fetching, flattening, loading, normalizing, operations, schemas, syncs
+import pytest
+
+from tablewright.queries import business, fetching, flattening, loading, normalizing, operations, schemas, syncs
 from tests.brute_force import apis, documents
-from tests.brute_force.json_rules import grouped
+from tests.brute_force.json_rules import grouped, identifier
 from tests.helpers import assert_same_rows, load_tables, records, tuples
 
 
@@ -134,12 +136,38 @@ def test_statements_flattened_by_schema_equal_the_declared_ones(spark, data_dir)
     assert_same_rows(tuples(flat), [row[4:] for row in documents.unnest_pay_statements(load_tables(data_dir))])
 
 
-def test_failed_scans_name_the_first_bad_page(spark, data_dir):
+def test_every_scan_goes_through_or_is_listed_with_its_first_bad_page(spark, samples):
+    data_dir = str(samples / "sf0.01")
     tables = load_tables(data_dir)
-    pages = [*apis.fetch_until_empty(tables), *apis.follow_next_links(tables)]
-    scans = {page[0] for page in pages}
-    listed = [(request, page_no) for _, request, page_no, _ in tuples(syncs.list_failed_scans(spark, data_dir))]
-    assert_same_rows([row for row in listed if row[0] in scans], [page[:2] for page in pages if page[3] == "failed"])
+    ask, expected = apis.recording(tables), {scan.request_id: None for scan in tables.scan_requests}
+    for scan, spec, start in apis.scans(tables):
+        pages = apis.scan_pages(spec, start, ask)
+        status, probe = ask(start)
+        counts = [identifier(probe, path or "") for path in (spec.count_path, spec.limit_path)]
+        has_no_rows = status in (200, 202) and spec.offset_param and counts[0] == "0" and int(counts[1] or 0) > 0
+        if None in pages:
+            expected[scan.request_id] = pages.index(None)
+        elif pages or has_no_rows:
+            del expected[scan.request_id]
+    listed = {request: (page, reason) for _, request, page, reason in tuples(syncs.list_failed_scans(spark, data_dir))}
+    assert listed.keys() == expected.keys()
+    assert all(page == expected[request] for request, (page, _) in listed.items() if page not in (None, -1))
+    assert {"unknown_endpoint", "bad_paging", "bad_status"} <= {reason for _, reason in listed.values()}
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        flattening.unnest_pay_statements,
+        flattening.unnest_pay_earnings,
+        flattening.flatten_pay_statements,
+        business.payroll_by_department,
+    ],
+)
+def test_pay_queries_read_no_field_that_they_do_not_use(spark, data_dir, capsys, query):
+    query(spark, data_dir).explain("formatted")
+    [schema] = [line for line in capsys.readouterr().out.splitlines() if "ReadSchema" in line and "statements" in line]
+    assert "deductions" not in schema and "paging" not in schema
 
 
 def test_the_one_rename_in_the_sample_is_found_and_nothing_else(spark, samples):

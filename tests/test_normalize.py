@@ -9,7 +9,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tablewright import Policy, normalize, normalize_typed
-from tablewright.frames import local_frame, run_concurrently
+from tablewright.frames import local_frame, run_concurrently, union_all
+from tablewright.functions.keys import document_key
+from tablewright.operators.documents import parse_documents
+from tablewright.operators.typed_cells import document_cells, table_cells
 from tests.awkward_rows import SHAPES
 from tests.brute_force import json_rules
 from tests.helpers import assert_same_rows, physical_plan, records, tuples
@@ -70,6 +73,11 @@ def split(spark, documents, name="e", **options):
     return normalize(bodies(spark, documents), name, ["n"], **options)
 
 
+def as_source(bodies):
+    source = {"source_id": F.lit(0), "source_name": F.lit("e"), "root_gid": document_key("n")}
+    return parse_documents(bodies).withColumns(source)
+
+
 def read_all(spark, tables):
     return dict(zip(tables, run_concurrently(spark, records, tables.values()), strict=True))
 
@@ -173,11 +181,48 @@ def test_keys_tell_equal_documents_apart_and_ignore_partitioning(spark):
     assert (len({gid for gid, _ in keys[0]}), len({parent for _, parent in keys[0]})) == (90, 45)
 
 
-def test_a_table_that_is_too_wide_keeps_its_rows_as_json(spark):
-    documents = [{"id": number, "ids": {f"k{number}": number}} for number in range(6)]
-    rows = records(split(spark, documents, max_columns=2)["E"].orderBy("ID"))
-    assert list(rows[0]) == ["E_GID", "TABLEPREFIX", "ID", "IDS_K0", "OVERFLOW_JSON"]
-    assert [json.loads(row["OVERFLOW_JSON"]) for row in rows] == documents
+@pytest.mark.parametrize("policy", [Policy.DEFAULT, Policy.LOSSLESS])
+def test_every_field_of_a_very_wide_table_gets_a_typed_column(spark, policy):
+    documents = [{"ids": {f"k{number}": number for number in range(row, 2000, 10)}} for row in range(10)]
+    expected = [(f"IDS_K{number}", "bigint", number) for number in range(2000)]
+    cells = table_cells(split(spark, documents, policy=policy)["E"])
+    assert_same_rows(tuples(cells.select("column_name", "data_type", "integer_value")), expected)
+    if policy is Policy.DEFAULT:
+        cells = document_cells(as_source(bodies(spark, documents)))
+        assert_same_rows(tuples(cells.select("column_name", "data_type", "integer_value")), expected)
+
+
+def test_cells_listed_from_documents_equal_those_of_their_tables(spark):
+    documents = [ACCOUNT, {"id": 2.0, "ID": "x", "e_GID": 1, "active": 3.0, "tags": [{"tags": 1}]}]
+    stored = union_all([table_cells(table) for table in split(spark, documents).values()])
+    listed = document_cells(as_source(bodies(spark, documents)))
+    assert_same_rows(tuples(listed.select(stored.columns)), tuples(stored))
+
+
+def test_widening_changes_no_value(spark):
+    documents = [{"id": 2**53 + 1, "fits": 2**60, "text": 3.0}, {"id": 0.5, "fits": 0.5, "text": "x"}]
+    expected = [("9007199254740993", 2.0**60, "3.0"), ("0.5", 0.5, "x")]
+    assert_same_rows(tuples(split(spark, documents)["E"].select("ID", "FITS", "TEXT")), expected)
+
+
+def test_each_table_reads_only_its_own_rows(spark):
+    tables = split(spark, [{"items": [{"by_id": {f"k{number}": [{"n": number}]}}]} for number in range(40)])
+    files = [file for table in tables.values() for file in table.inputFiles()]
+    assert len(tables) == 42 and len(files) == len(set(files))
+
+
+@pytest.mark.parametrize(
+    "value",
+    ["[" * 1200 + "]" * 1200, '"' + "x" * 20_000_001 + '"', "9" * 1200, '{"' + "n" * 60_000 + '":1}'],
+    ids=["deep", "string", "number", "name"],
+)
+def test_valid_json_that_spark_cannot_hold_is_an_error_and_not_skipped(spark, value):
+    def tables_of(text):
+        return normalize(local_frame(spark, [(1, "{}"), (2, text)], "n int, body string"), "e", ["n"])
+
+    with pytest.raises(Exception, match="too large or too deeply nested"):
+        tables_of(f'{{"a":{value}}}')
+    assert tables_of(f'{{"a":{value}')["E"].count() == 1
 
 
 def test_very_long_mixed_arrays_and_arrays_of_nulls(spark):
@@ -200,7 +245,7 @@ def assert_tables_hold_the_cells(spark, documents):
             value if isinstance(value, str) else json.dumps(value, separators=(",", ":"), sort_keys=True)
             for value in cells
         ]
-        return sorted(text.removesuffix(".0") for text in texts if text != "null")
+        return sorted(text for text in texts if text != "null")
 
     stored = read_all(spark, split(spark, documents))
     rows = [row for document in documents for row in json_rules.table_rows(document)]

@@ -59,12 +59,12 @@ def test_order_batching_and_stops_change_nothing(spark, data_dir, tmp_path, monk
             commit(*marker)
         raise InterruptedError
 
-    rows, commit = pq.read_table(f"{data_dir}/{name}.parquet"), incremental._commit
+    rows, commit = pq.read_table(f"{data_dir}/{name}.parquet"), incremental.commit_attempt
     shuffled = random.Random(3).sample(range(len(rows)), len(rows))
     for half, after_commit in enumerate([False, True]):
         deliver(tmp_path, name, rows.take(shuffled[half::2]))
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-            patch.setattr(incremental, "_commit", partial(stop, after=after_commit))
+            patch.setattr(incremental, "commit_attempt", partial(stop, after=after_commit))
             catch_up("stopped", tmp_path)
     assert_same_rows(catch_up("stopped", tmp_path), catch_up("at_once", data_dir))
 
@@ -123,3 +123,22 @@ def test_an_upsert_table_stays_right_across_rewrites(spark, tmp_path):
         for _ in range(2):
             table.upsert(local_frame(spark, [(0, 1), (step + 1, 1)], schema), step)
         assert tuples(table.read().agg(F.count("*"), F.max("total"))) == [(count + 1, count)]
+
+
+def test_appended_steps_are_compacted_and_keep_their_rows(spark, tmp_path):
+    tables = incremental.AppendTables(spark, str(tmp_path), {"numbers": "id bigint"}, fan=2)
+    for step in range(9):
+        tables.append({"numbers": spark.range(step, step + 1, numPartitions=1)}, step)
+        stored = tables.read("numbers")
+        assert sorted(tuples(stored)) == [(number,) for number in range(step + 1)]
+        assert len({file.rpartition("/")[0] for file in stored.inputFiles()}) == (step + 1).bit_count()
+
+
+def test_a_document_waits_for_its_run_marker(spark, tmp_path):
+    markers = []
+    job = LatestDocuments(spark, str(tmp_path / "job"), lambda session: table_frame(session, "sync_runs", markers))
+    document = {"doc_id": 7, "endpoint_id": 1, "run_id": 1, "account_id": 1, "landed_at": START, "body": '{"id":1}'}
+    deliver(tmp_path, "raw_documents", arrow_table("raw_documents", [document]))
+    assert job.catch_up(stream_table(spark, str(tmp_path), "raw_documents")).count() == 0
+    markers.append({"run_id": 1, "endpoint_id": 1, "started_at": START})
+    assert tuples(job.result().select("doc_id", "times_seen")) == [(7, 1)]

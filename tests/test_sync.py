@@ -6,20 +6,25 @@ All hosts, passwords and tokens here are made up for the tests.
 import io
 import json
 import sys
+import time
+import uuid
+from collections import Counter
+from functools import partial
 from urllib.parse import parse_qsl, urlsplit
 
 import pytest
 import requests
 from pyspark import cloudpickle
 
-from tablewright import LiveApi, Publisher, Sources, sync_endpoints
-from tablewright.cli import main
+from tablewright import LiveApi, Sources, sync_endpoints, sync_into_history
+from tablewright.plans import history
 from tablewright.plans.sync import failed_scans, landed_pages
 from tablewright.queries.inputs import scratch_publisher
 from tablewright.sources import live
 from tablewright.sources.client import Call
 from tablewright.sources.gate import RejectedResponse, gate
-from tablewright.sources.warehouse import keys_in_warehouse
+from tablewright.sources.tables import read_table
+from tablewright.sources.warehouse import published_keys
 from tests.awkward_rows import HOST, pairs, spec
 from tests.helpers import assert_same_rows, table_frame, tuples
 
@@ -71,6 +76,20 @@ class SmallApi(requests.Session):
         return reply(200, answers[place]) if place in answers else reply(404)
 
 
+class WatchedApi(SmallApi):
+    """Notes each request, and when it began and ended, in a file of its own."""
+
+    def __init__(self, folder):
+        super().__init__()
+        self.folder = folder
+
+    def request(self, method, url, **options):
+        began = time.time()
+        time.sleep(0.05)
+        (self.folder / f"{uuid.uuid4().hex}.call").write_text(json.dumps([url, began, time.time()]))
+        return super().request(method, url, **options)
+
+
 def test_passing_failures_are_retried_with_growing_pauses(monkeypatch):
     pauses = []
     monkeypatch.setattr(live.time, "sleep", pauses.append)
@@ -112,7 +131,7 @@ def test_every_paging_and_authentication_mode_then_a_restart(spark, tmp_path):
 
     def sync(rows, run_id, open_session):
         transport = LiveApi(max_concurrency=2, max_pages=6, open_session=open_session)
-        keys = keys_in_warehouse(publisher.destinations["warehouse"])
+        keys = published_keys(publisher)
         result = sync_endpoints(
             Sources(table_frame(spark, "endpoint_specs", rows), scans, transport, keys), landing, publisher, run_id
         )
@@ -120,7 +139,9 @@ def test_every_paging_and_authentication_mode_then_a_restart(spark, tmp_path):
 
     tables, failures = sync(specs, 1, SmallApi)
     sizes = {"COUNTED": 3, "COUNTED_ITEMS": 7, "PEOPLE": 7, "PEOPLE_PETS": 7, "LINKED": 5, "ECHO": 1}
-    assert ({name: table.row_count for name, table in tables.items()}, failures) == (sizes, {})
+    assert ({name: table.row_count for name, table in tables.items()}, list(failures)) == (sizes, [6])
+    pets = publisher.read(tables["PEOPLE_PETS"]).join(publisher.read(tables["PEOPLE"]), "PEOPLE_GID")
+    assert_same_rows(tuples(pets.select("ID", "PETS")), [(person["id"], *person["pets"]) for person in PEOPLE])
     assert tuples(publisher.read(tables["ECHO"]).select("METHOD", "SENT_A")) == [("PUT", "b c")]
     spoiled = failed_scans(landed_pages(spark, landing, 1)).select("endpoint_id", "reason")
     assert_same_rows(tuples(spoiled), [(5, "bad_status"), (6, "too_many_pages"), (7, "bad_settings")])
@@ -128,7 +149,8 @@ def test_every_paging_and_authentication_mode_then_a_restart(spark, tmp_path):
     assert {event[3] for event in events if event[1] == 7} == {"faulty_settings", "landed", "scans_failed", "no_data"}
     assert "made-up" not in str([events, tuples(landed_pages(spark, landing, 1))])
 
-    assert sync(specs, 1, open_session=None) == (tables, {})
+    again, failures = sync(specs, 1, open_session=None)
+    assert (again, list(failures)) == (tables, [6])
     assert_same_rows(tuples(publisher.audit.read()), events)
 
     def keyed(endpoint_id, table, **settings):
@@ -154,21 +176,37 @@ def test_a_strict_gate_stops_after_writing_the_quarantine(spark, tmp_path):
     assert tuples(spark.read.parquet(str(tmp_path / "one")).select("response_id", "verdict")) == [(2, "bad_status")]
 
 
-def test_the_command_line_loads_a_real_folder_tree_twice_alike(spark, tmp_path, capsys):
-    files = {
-        "31-01-2024 23:00:00": {"a.json": '{"old":1}'},
-        "01-02-2024 10:00:00": {"a.json": '[{"n":1},\n{"n":2}]', "b.json": "[{"},
-    }
-    for stamp, contents in files.items():
-        folder = tmp_path / "landing" / "cli_tenant/raw/v1/things" / stamp / "od_response"
-        folder.mkdir(parents=True)
-        for name, content in {**contents, "notes.txt": "{}"}.items():
-            (folder / name).write_text(content)
-
-    for _ in range(2):
-        assert main(["load", "--landing", str(tmp_path / "landing"), "--out", str(tmp_path / "out")]) == 0
-        assert capsys.readouterr().out == "2 record(s) written to landing_raw_V1_THINGS\n"
-    assert_same_rows(tuples(spark.table("cli_tenant__landing__raw.v1_things").select("N")), [(1,), (2,)])
-    assert Publisher.in_folder(spark, str(tmp_path / "out")).audit.read().count() == 2
-    [(rejected,)] = tuples(spark.read.parquet(str(tmp_path / "out/rejected_files")).select("file_path"))
-    assert rejected == "cli_tenant/raw/v1/things/01-02-2024 10:00:00/od_response/b.json"
+def test_a_failing_endpoint_resends_nothing_and_a_host_is_never_crowded(spark, tmp_path):
+    missing = pairs(("Table", "no_such_table"), ("Column", "id"))
+    specs = [spec(1, "echo", "none"), spec(2, "echo", "next_link"), spec(3, "echo", "keyed", payload=missing)]
+    scans = [{"request_id": n, "endpoint_id": 1 + n % 2, "params": pairs(("n", str(n)))} for n in range(40)]
+    publisher = scratch_publisher(spark, str(tmp_path))
+    transport = LiveApi(max_concurrency=8, per_host=2, open_session=partial(WatchedApi, tmp_path))
+    queued = table_frame(spark, "endpoint_specs", specs), table_frame(spark, "scan_requests", scans)
+    result = sync_endpoints(Sources(*queued, transport, published_keys(publisher)), str(tmp_path / "in"), publisher, 1)
+    calls = [json.loads(file.read_text()) for file in tmp_path.glob("*.call")]
+    assert list(result.failures) == [3]
+    assert list(Counter(url for url, _, _ in calls).values()) == [1] * 40
+    assert max(sum(began <= moment < ended for _, began, ended in calls) for _, moment, _ in calls) <= 2
+
+
+def test_syncs_build_a_history_and_a_restart_stores_nothing_twice(spark, tmp_path, monkeypatch):
+    people = spec(1, "people", "fixed_limit", offset_param="from", limit_param="n", static_limit=4)
+    scans = table_frame(spark, "scan_requests", [{"request_id": 1, "endpoint_id": 1, "account_id": 5}])
+    sources = Sources(table_frame(spark, "endpoint_specs", [people]), scans, LiveApi(2, open_session=SmallApi))
+    sync = partial(sync_into_history, sources, str(tmp_path), str(tmp_path), scratch_publisher(spark))
+
+    def stop_before_the_marker(rows, data_dir, name, append=history._append):
+        if name == "sync_runs":
+            raise InterruptedError
+        append(rows, data_dir, name)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(history, "_append", stop_before_the_marker)
+        sync(job_id=70)
+    assert [sync(job_id=job).raise_for_failures().tables[0].row_count for job in (70, 71)] == [7, 7]
+    runs = read_table(spark, str(tmp_path), "sync_runs").orderBy("started_at").select("run_id", "status")
+    assert tuples(runs) == [(1, "completed"), (2, "completed")]
+    raw = read_table(spark, str(tmp_path), "raw_documents").orderBy("doc_id")
+    stored = [(*row, json.loads(body)) for *row, body in tuples(raw.select("doc_id", "run_id", "account_id", "body"))]
+    assert stored == [(at + 1, at // 7 + 1, 5, person) for at, person in enumerate(PEOPLE * 2)]
