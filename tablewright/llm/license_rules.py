@@ -62,7 +62,10 @@ class Rule:
         return KEYWORD.sub(r"\1", self.pattern)
 
 
-GRANTED = "(?:licensed|released|distributed|published|provided|available|shared|offered) under(?: the terms of)?(?: the| an?)?"
+GRANTED = (
+    "(?:licensed|released|distributed|published|provided|available|shared|offered) under"
+    "(?: the terms of)?(?: the| an?)?"
+)
 V = "(?:version |ver |v ?)?"
 
 # Sentences from the license texts themselves.
@@ -316,7 +319,12 @@ BY_THE_FOUNDATION = "(?: as published by the free software foundation(?: either)
 
 # The Creative Commons licenses, and how each of their terms is spelt out.
 CC_LICENSES = ("by", "by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd")
-CC_TERMS = {"by": "attribution", "sa": "share ?alike", "nc": "non ?commercial", "nd": "no ?deriv(?:s|atives|ative works)"}
+CC_TERMS = {
+    "by": "attribution",
+    "sa": "share ?alike",
+    "nc": "non ?commercial",
+    "nd": "no ?deriv(?:s|atives|ative works)",
+}
 CC_EDITION = r"(?: [1-4] [05])?(?: international| unported| generic)?(?: public)?(?: license)?"
 
 

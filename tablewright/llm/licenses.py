@@ -30,7 +30,7 @@ def scan_licenses(documents: DataFrame, rules: Sequence[Rule] = STANDARD_RULES)
     """Add to each row what its ``text`` says about licenses. Places count words from 0, and ``stop`` is exclusive.
 
     - ``n_words``.
-    - ``detections``: the matches that stand, in text order, each with ``label``, ``start``, ``stop`` and ``confidence``.
+    - ``detections``: the matches that stand, in text order, with ``label``, ``start``, ``stop`` and ``confidence``.
     - ``pinned``: in the same form, every match of a pinned rule, whether it stands or not.
     - ``licenses``: the distinct labels of both, sorted.
     - ``score``: the highest confidence among the detections, or 0.

@@ -29,20 +29,18 @@ def text_of(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
-def slices_of(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut texts, or lists, into slices of about ``limit`` bytes or elements. No value is ever cut."""
+def slices_of(values: pa.Array) -> Iterator[slice]:
+    """Cut texts, or lists, into slices of about ``SLICE_BYTES`` bytes or elements. No value is ever cut."""
     lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
-    return bounded_slices(lengths.to_numpy().astype(np.int64) + ROW_BYTES, limit)
+    return bounded_slices(lengths.to_numpy().astype(np.int64) + ROW_BYTES, SLICE_BYTES)
 
 
-def sliced(batches: Iterator[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches by the size of their ``text`` column."""
-    return (batch[part] for batch in batches for part in slices_of(batch["text"], limit))
+    return (batch[part] for batch in batches for part in slices_of(batch["text"]))
 
 
-def with_measures(
-    frame: DataFrame, value: Column, measure: Callable[[pa.Array], Columns], schema: str, limit: int = SLICE_BYTES
-) -> DataFrame:
+def with_measures(frame: DataFrame, value: Column, measure: Callable[[pa.Array], Columns], schema: str) -> DataFrame:
     """Add the columns of ``schema``, which ``measure`` computes from a slice of ``value``.
 
     Only ``value`` travels to Python; the other columns wait in the JVM.
@@ -52,7 +50,7 @@ def with_measures(
     @F.arrow_udf(schema)
     def measures(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in batches:
-            for part in slices_of(values, limit):
+            for part in slices_of(values):
                 yield as_batch(measure(values[part])).to_struct_array()
 
     return with_fields(frame, measures(value))

@@ -82,7 +82,8 @@ def write_archives(captures: DataFrame, location: str, min_payload_bytes: int =
             .unionByName(records.where("NOT is_response"), allowMissingColumns=True)
         )
         if min_payload_bytes > 0:
-            complete = complete.unionByName(salted_lookup(responses.where(~is_only_holder), payloads, "digest", "capture"))
+            small = salted_lookup(responses.where(~is_only_holder), payloads, "digest", "capture")
+            complete = complete.unionByName(small)
         map_partitions(complete, partial(_write_archive, folder=folder), "name string").count()
 
 

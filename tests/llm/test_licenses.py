@@ -40,15 +40,21 @@ def plain_scan(text, rules):
         for rank, (rule, regex) in enumerate(rules)
         for match in regex.finditer(line)
     ]
-    outer = [
-        one for one in found if not any(o[0] <= one[0] and one[1] <= o[1] and (o[:2] != one[:2] or o < one) for o in found)
-    ]
-    standing = [one for one in outer if not any(o[2] < one[2] and o[0] < one[1] and one[0] < o[1] for o in outer)]
+
+    def covers(other, one):
+        return other[0] <= one[0] and one[1] <= other[1] and (other[:2] != one[:2] or other < one)
+
+    def outranks(other, one):
+        return other[2] < one[2] and other[0] < one[1] and one[0] < other[1]
+
+    outer = [one for one in found if not any(covers(other, one) for other in found)]
+    standing = [one for one in outer if not any(outranks(other, one) for other in outer)]
     return [(label, start, stop) for start, stop, _, _, label in sorted(standing) if label]
 
 
 def test_query_reports_the_base_phrases(spark, corpus, tmp_path):
-    texts = [row["text"] for row in corpus["documents"]] + [*NOTICES, "CC-BY-NC cc by nc " * 3000 + "Under the MIT license"]
+    texts = [row["text"] for row in corpus["documents"]]
+    texts += [*NOTICES, "CC-BY-NC cc by nc " * 3000 + "Under the MIT license"]
     documents_of(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
     result = license_findings(spark, str(tmp_path))
     assert not re.search("Python|Arrow|Exchange", physical_plan(result))

@@ -68,7 +68,8 @@ def test_every_beginning_of_the_schedule_has_about_the_target_weights(lopsided):
     mix = plan_mix(lopsided, source_weight(), MixSettings(block_words=16))
     slots = sorted(tuples(mix.pieces.join(mix.sizes, "row").groupBy("slot", "source").sum("length")))
     totals, seen = Counter(source for _, source, _ in slots), Counter()
-    assert len({slot for slot, _, _ in slots}) == len(slots) and sum(words != 16 for _, _, words in slots) <= len(totals)
+    assert len({slot for slot, _, _ in slots}) == len(slots)
+    assert sum(words != 16 for _, _, words in slots) <= len(totals)
     for length, (_, source, _) in enumerate(slots, 1):
         seen[source] += 1
         assert all(abs(seen[name] - length * totals[name] / len(slots)) < 4 for name in totals)
