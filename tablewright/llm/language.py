@@ -32,8 +32,8 @@ ALPHABET_SIZE = 1 << 17
 CALIBRATION_FOLDS = 8
 # The cross-entropy of a text of this many characters varies as much by chance as it does by subject.
 STEADY_LENGTH = 200
-# However uniform the calibration texts are, a text may need this many more bits per character than they do.
-LEAST_MARGIN_BITS = 2.0
+# Few calibration texts say little about rare ones. The margin then grows by up to so many bits per character.
+DOUBT_BITS = 1.0
 BOUNDARY = ord(" ")
 
 PREDICTION = "lang_pred string, score double, rejected boolean, cross_entropy double, n_predicted bigint"
@@ -163,12 +163,12 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[Colu
 def _calibrate(predictions: DataFrame, false_rejections: float) -> dict[str, dict[str, float]]:
     """Return each language's limits, from a histogram of all held-out texts that were identified rightly."""
 
-    def rounded(value: Column, steps: int) -> Column:
-        return F.round(value * steps) / steps
+    def rounded_up(value: Column, steps: int) -> Column:
+        return F.ceil(value * steps) / steps
 
     histogram = (
         predictions.where((F.col("lang") == F.col("lang_pred")) & F.col("cross_entropy").isNotNull())
-        .groupBy("lang", rounded(F.col("cross_entropy"), 20), rounded(_steadiness(F.col("n_predicted")), 10))
+        .groupBy("lang", rounded_up(F.col("cross_entropy"), 20), rounded_up(_steadiness(F.col("n_predicted")), 10))
         .count()
     )
     bins: dict[str, list] = {}
@@ -180,7 +180,8 @@ def _calibrate(predictions: DataFrame, false_rejections: float) -> dict[str, dic
         quantile = partial(np.quantile, weights=texts, method="inverted_cdf")
         usual = quantile(bits, 0.5)
         margin = quantile((bits - usual) * steadiness, 1 - false_rejections)
-        limits[language] = {"usual_bits": usual, "margin_bits": max(margin, LEAST_MARGIN_BITS)}
+        doubt = DOUBT_BITS / (1 + texts.sum() * false_rejections)
+        limits[language] = {"usual_bits": float(usual), "margin_bits": float(margin + doubt)}
     return limits
 
 
@@ -203,7 +204,7 @@ def _predict(texts: pa.Array, models: dict[str, CharacterModel]) -> Columns:
     room = margin - (lowest - usual) * _steadiness(length)
     # Characters are far from independent, so evidence is taken to grow with the root of their number.
     clarity = 1 / np.exp2((lowest - bits) * np.sqrt(length)).sum(axis=0)
-    score = clarity * (1 + np.tanh(room)) / 2
+    score = clarity * (1 + np.tanh(3 * room)) / 2
     languages = pa.array([*models, UNDETERMINED]).take(np.where(no_letter, len(models), best))
     return languages, score * ~no_letter, no_letter | (room < 0), pa.array(lowest, mask=no_letter), length
 
