@@ -95,7 +95,11 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def _draw_examples(documents: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
     labels = labels.dropna(subset=["doc_id", "toxic"]).select("doc_id", F.col("toxic").cast("boolean"))
-    shuffled = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"))
+    labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    sizes = dict(labels.groupBy("toxic").count().collect())
+    # Draws are spread evenly, so only the low ones need to meet for the lowest to be found.
+    draw = F.pmod(F.xxhash64("doc_id"), F.when(F.col("toxic"), sizes.get(True, 1)).otherwise(sizes.get(False, 1)))
+    shuffled = labels.where(draw < 2 * per_label).orderBy(draw, "doc_id")
     drawn = shuffled.where("toxic").limit(per_label).union(shuffled.where("NOT toxic").limit(per_label))
     texts = documents.select("doc_id", text_of().alias("text")).join(F.broadcast(drawn), "doc_id")
     return texts.groupBy("text").agg(F.max("toxic").alias("toxic"))

@@ -89,7 +89,8 @@ def test_quality_of_documents_whose_labels_were_held_out(spark, corpus_dir):
 
 def test_toxicity_of_held_out_documents(spark, samples):
     data_dir = str(samples / "sf0.1")
-    scores = queries.toxicity_scores(spark, data_dir).join(queries.read_corpus_table(spark, data_dir, "labels"), "doc_id")
+    labels = queries.read_corpus_table(spark, data_dir, "labels")
+    scores = queries.toxicity_scores(spark, data_dir).join(labels, "doc_id")
     outcomes = Counter(tuples(scores.where("held_out").select("toxic", "predicted")))
     assert outcomes[1, 1] > 0.85 * (outcomes[1, 1] + outcomes[1, 0])
     assert outcomes[0, 1] < 0.01 * outcomes[0, 0]
@@ -115,6 +116,12 @@ def test_offending_sentences_are_learned_from_document_labels(spark, bounds):
     assert [found[number]["predicted"] for number in range(3)] == [1, 0, 0]
 
 
+def test_labels_that_no_cue_explains_flag_nothing(spark):
+    documents = documents_of(spark, [None, "", "a", "b"])
+    labels = local_frame(spark, [(0, 1), (1, 0), (2, 1), (3, 0), (3, None), (None, 1)], "doc_id bigint, toxic int")
+    assert tuples(score_toxicity(documents, train_toxicity(documents, labels)).select("predicted")) == [(0,)] * 4
+
+
 def untrained(spark, name):
     nothing = local_frame(spark, [], "doc_id bigint, text string, lang string, toxic int")
     if name == "language":
