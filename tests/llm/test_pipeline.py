@@ -1,11 +1,14 @@
 from collections import Counter
 
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from tablewright.frames import local_frame
 from tablewright.llm.queries import read_corpus_table, tokenizer_path
 from tablewright.workspace import store
 from tests.helpers import records
+from tests.llm.corpus import prose
 from tests.llm.test_jaccard import all_pairs_join
 
 
@@ -33,3 +36,16 @@ def test_an_empty_corpus_gives_no_rows(spark, corpus_dir, tmp_path):
     for name in ("documents", "labels"):
         read_corpus_table(spark, corpus_dir, name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_stages_carry_repeated_rows_nulls_and_columns_that_share_their_names(spark, corpus_dir, tmp_path):
+    rows = [(1, prose(1, 90), "en", "a")] * 2 + [(2, prose(2, 90), None, None), (None, prose(3, 90), "en", "a")]
+    own = dict.fromkeys(["score", "predicted", "rejected", "document", "component_id", "row", "size", "first"], "own")
+    schema = "doc_id bigint, text string, lang string, source string"
+    documents = local_frame(spark, [*rows, (3, None, None, "a")], schema)
+    documents, kept = documents.withColumns({name: F.lit(value) for name, value in own.items()}), []
+    for name, stage in corpus_pipeline.STAGES:
+        documents = store(stage(spark, documents, corpus_dir), str(tmp_path), name)
+        assert all(row.items() >= own.items() for row in records(documents))
+        kept.append(documents.count())
+    assert kept == [5, 4, 3, 3, 3]
