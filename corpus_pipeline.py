@@ -1,6 +1,7 @@
 """From raw documents to a mixed, tokenized training corpus, with the operators of ``tablewright.llm``.
 
-Each stage takes the session, the documents that the stage before it kept, and the data folder.
+Each stage takes the session, the documents that the stage before it kept, and the data folder. All input
+columns are carried along, whatever their names, and no documents give no documents. Texts are never cut.
 """
 
 from __future__ import annotations
@@ -22,30 +23,36 @@ from tablewright.workspace import fresh_folder, store
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model trained on ``labels`` finds toxic."""
+    """Drop the documents that a model trained on ``labels`` finds toxic. Null and empty texts stay."""
     labels = queries.read_corpus_table(spark, sf_dir, "labels").where(~queries.held_out_of_toxicity())
     model = train_toxicity(docs, labels)
     return _keep(docs, partial(score_toxicity, model=model), F.col("predicted") == 0)
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or that fit none of the corpus's languages."""
+    """Drop the documents that fit none of the corpus's languages, and those that are null or have no letter."""
     models = train_language_models(spread(docs, "doc_id").where(~queries.held_out_of_languages()))
     return _keep(docs, partial(identify_languages, models=models), ~F.col("rejected"))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group whose 5-word shingles are at least 80% alike."""
+    """Keep the document with the smallest id of each group whose 5-word shingles are at least 80% alike.
+
+    A repeated row stays once. Texts without words, and rows without an id, are in no group and all stay.
+    """
     return drop_near_duplicates(spread(docs, "doc_id"), Similarity(width=5, threshold=0.8))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat whole documents so that the sources meet their weights, in training order."""
+    """Leave out or repeat whole documents so that the sources meet their weights, in training order.
+
+    Null is a source like any other, a repeated row is a document of its own, and a text without words is left out.
+    """
     return plan_mix(docs, queries.source_weight()).whole_documents()
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids``, their number, and the text that they decode to."""
+    """Replace each text by its ``token_ids``, their number, and the text that they decode to; null is empty."""
     encoded = round_trip(docs, queries.tokenizer_path())
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint")).drop("text")
 
