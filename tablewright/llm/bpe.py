@@ -20,6 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tablewright.llm.arrays import as_lists, offsets_of
 from tablewright.llm.tasks import Columns, text_of, with_measures
@@ -142,7 +143,9 @@ class TrieTokenizer:
     """Encodes and decodes with the settings of a tokenizer file."""
 
     def __init__(self, file: TokenizerFile) -> None:
-        settings, library = json.loads(file.content), file.load()
+        settings = json.loads(file.content)
+        no_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
+        library = Tokenizer.from_str(json.dumps(settings | no_model))
         flags = ("single_word", "lstrip", "rstrip", *["normalized"] * bool(settings["normalizer"]))
         if any(token[flag] for token in settings["added_tokens"] for flag in flags):
             raise ValueError("only added tokens that match exactly as they are spelt are supported")

@@ -1,13 +1,19 @@
-"""Handing texts to Python in slices of bounded size."""
+"""Handing texts to Python in slices of bounded size.
+
+Unless a session sets the size of Arrow batches itself, it is lowered to that of a slice. Spark's default is sixteen
+times as large, and both the JVM and the worker hold a batch outside the heap, in several copies.
+"""
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,6 +26,7 @@ from tablewright.session import send_code_with_tasks
 SLICE_BYTES = 4 << 20
 # What a row counts for besides its content, so that a slice never has more than 65,536 rows per 4 MiB.
 ROW_BYTES = 64
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Sequence[pa.Array | pa.ChunkedArray | np.ndarray | list]
 
@@ -45,10 +52,11 @@ def with_measures(frame: DataFrame, value: Column, measure: Callable[[pa.Array],
 
     Only ``value`` travels to Python; the other columns wait in the JVM.
     """
-    as_batch = _batch_maker(schema)
+    as_batch = _batch_maker(frame.sparkSession, schema)
 
     @F.arrow_udf(schema)
     def measures(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _release_memory()
         for values in batches:
             for part in slices_of(values):
                 yield as_batch(measure(values[part])).to_struct_array()
@@ -60,18 +68,32 @@ def map_partitions(
     frame: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], schema: str
 ) -> DataFrame:
     """Stream each partition through ``work``, which yields lists of the columns of ``schema``."""
-    as_batch = _batch_maker(schema)
-    return frame.mapInArrow(lambda batches: map(as_batch, work(batches)), schema)
+    as_batch = _batch_maker(frame.sparkSession, schema)
+
+    def results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _release_memory()
+        yield from map(as_batch, work(batches))
+
+    return frame.mapInArrow(results, schema)
 
 
 def map_groups(frame: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     """Turn each group into the columns of ``schema``. The caller must have bounded the size of the groups."""
-    as_batch = _batch_maker(schema)
+    as_batch = _batch_maker(frame.sparkSession, schema)
     return frame.groupBy(*keys).applyInArrow(lambda group: pa.Table.from_batches([as_batch(work(group))]), schema)
 
 
-def _batch_maker(schema: str) -> Callable[[Columns], pa.RecordBatch]:
+def _release_memory() -> None:
+    """Hand back what earlier tasks freed. Workers are reused, and each allocator would keep its own peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
+def _batch_maker(spark: SparkSession, schema: str) -> Callable[[Columns], pa.RecordBatch]:
     send_code_with_tasks()
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES * 7 // 8)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def as_array(column, kind: pa.DataType) -> pa.Array:
