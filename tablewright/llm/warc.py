@@ -28,7 +28,7 @@ from tablewright.llm.warc_format import BLANK_LINE, REVISIT_PROFILE, compressed_
 from tablewright.storage import Folder
 from tablewright.workspace import qualified_path, staging_folder, store
 
-UNKNOWN_URL = "about:blank"
+UNKNOWN_URL, UNKNOWN_TIME = "about:blank", "1970-01-01T00:00:00Z"
 UNSAFE_IN_URL = re.compile(r"[\x00-\x20\x7f]")
 HEADER_COLUMNS = ("page_id", "url", "captured_at", "http_head")
 RECORDS = """record_type string, record_id string, page_id bigint, url string, captured_at string,
@@ -54,13 +54,13 @@ def write_archives(captures: DataFrame, location: str, min_payload_bytes: int =
     Of captures with equal payloads of at least ``min_payload_bytes``, the one with the largest ``page_id`` is
     a response and the others revisit it. Smaller payloads are all responses. A null id is the smallest, and
     of equal ids or wholly repeated rows exactly one is the response. A null URL is written as ``about:blank``,
-    and spaces and control characters in one are percent-encoded. A null payload is an error, since it would
-    stand for content that was lost. No rows give no files.
+    and spaces and control characters in one are percent-encoded. A null time is written as the start of 1970,
+    and a null head or payload as an empty one. No rows give no files.
     """
     spark = captures.sparkSession
     folder = Folder.new(spark, location)
-    payload = F.coalesce("payload", F.raise_error("a capture has no payload"))
-    captures = captures.select(*HEADER_COLUMNS, "payload", F.unhex(F.sha1(payload)).alias("digest"))
+    captures = captures.select(*HEADER_COLUMNS, F.coalesce("payload", F.lit(b"")).alias("payload"))
+    captures = captures.fillna({"captured_at": UNKNOWN_TIME}).withColumn("digest", F.unhex(F.sha1("payload")))
     captures = captures.withColumn("capture", F.md5(F.to_json(F.struct(*HEADER_COLUMNS, "digest"))))
     with staging_folder(spark) as staging:
         headers = captures.groupBy("capture", "digest", *HEADER_COLUMNS, F.octet_length("payload").alias("size"))
@@ -104,7 +104,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """Give each revisit the ``payload`` and ``payload_bytes`` of its original, and that page's id as ``refers_to``.
 
     The original is the response with the same digest and the largest ``page_id``. If there is none, those
-    three are null. Responses are returned as they are. ``records`` is read several times, so store it first.
+    three are null; set such rows aside before archiving again. Responses are returned as they are. ``records``
+    is read several times, so store it first.
     """
     responses, revisits = (records.where(F.col("record_type") == kind) for kind in ("response", "revisit"))
     content = F.struct(F.col("page_id").alias("refers_to"), "payload_bytes", "payload")
@@ -131,7 +132,8 @@ def _write_archive(batches: Iterator[pa.RecordBatch], folder: Folder) -> Iterato
     with folder.create(name) as stream:
         stream.write(compressed_record(about, b"software: tablewright\r\nformat: WARC File Format 1.1\r\n"))
         for record in chain([first], records):
-            stream.write(compressed_record(_fields(folder, record), record["http_head"] + (record["payload"] or b"")))
+            block = (record["http_head"] or b"") + (record["payload"] or b"")
+            stream.write(compressed_record(_fields(folder, record), block))
     yield [[name]]
 
 
