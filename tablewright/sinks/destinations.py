@@ -129,7 +129,7 @@ class CatalogWarehouse:
             batches = [f"{folder}/{BATCH_COLUMN}={number}" for number in numbers]
             return _batch_sizes(self.spark.read.schema(rows.schema).option("basePath", folder).parquet(*batches))
 
-        empty = partial(local_frame(self.spark, [], schema).write.parquet, folder, "overwrite")
+        empty = partial(local_frame(self.spark, [], schema).write.parquet, folder, "ignore")
         return BatchedLoad(empty, append, partial(self._switch, target, table, folder, schema))
 
     def read(self, target: Target, table: str) -> DataFrame:
