@@ -89,7 +89,10 @@ def write_token_store(
     index_sizes = dict(collect_metadata(indexes, "index files"))
     shard_sizes = dict(collect_metadata(places.groupBy("shard").sum("n_tokens"), "shards"))
     manifest = Manifest(
-        id_type, end_id, [shard_sizes.get(n, 0) for n in range(shards)], [index_sizes.get(n, 0) for n in range(parts)]
+        id_type,
+        end_id,
+        shard_sizes=[shard_sizes.get(shard, 0) for shard in range(max(shard_sizes, default=0) + 1)],
+        index_sizes=[index_sizes.get(part, 0) for part in range(parts)],
     )
     with folder.create("manifest.json") as stream:
         stream.write(json.dumps(asdict(manifest)).encode())
@@ -210,7 +213,7 @@ def _fetch(tokens: TokenStore, batches: Iterator[pa.RecordBatch]) -> Iterator[Co
 
 
 def _hashed(keys: DataFrame, parts: int) -> DataFrame:
-    hashes = {name: F.xxhash64(F.lit(seed).cast("bigint"), "occurrence", "doc_id") for seed, name in enumerate(KEY_HASHES)}
+    hashes = {name: F.expr(f"xxhash64({seed}L, occurrence, doc_id)") for seed, name in enumerate(KEY_HASHES)}
     return keys.withColumns(hashes).withColumn("part", F.pmod("part", F.lit(parts)))
 
 
