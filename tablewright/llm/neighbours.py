@@ -59,7 +59,7 @@ def nearest_neighbours(
     stored = vectors.withColumns({"shard": F.pmod(F.xxhash64("vec_id"), F.lit(shards)), "is_query": F.lit(False)})
     asking = queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     rows = stored.union(asking.withColumn("is_query", F.lit(True))).withColumn("dimensions", F.size("embedding"))
-    rows = rows.repartition(2 * shards, "shard").sortWithinPartitions(*RUN_KEYS, "vec_id")
+    rows = rows.repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions(*RUN_KEYS, "vec_id")
     schema = "query_id bigint, vec_id bigint, score double, measured_recall double"
     found = map_partitions(rows, partial(_search_shards, k=k, settings=settings), schema)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
@@ -80,16 +80,17 @@ class _Shard:
         by_point = np.lexsort([ids, point_of])
         by_point = by_point[begins_run(ids[by_point]) | begins_run(point_of[by_point])]
         self._ids, self._offsets = ids[by_point], offsets_of(np.bincount(point_of[by_point], minlength=len(copies)))
+        self._repeated_ids = len(self._ids) - len(np.unique(ids))
         self._k, random = k, np.random.default_rng(settings.seed)
         self._forest = Forest(points, settings.trees, random)
 
         sample = random.permutation(len(points))[: settings.recall_sample]
-        sample_ids, everything = self._ids[self._offsets[sample]], np.arange(len(points))
-        truth = [self._nearest(own, query, everything)[0] for own, query in zip(sample_ids, points[sample])]
+        others = (np.delete(np.arange(len(points)), own) for own in sample)
+        truth = [self._closest(points[own], rest, k)[0] for own, rest in zip(sample, others)]
         self._per_tree = k + 1
         while True:
-            found = self._search(sample_ids, points[sample])
-            hits = np.concatenate([np.isin(true_ids, ids) for true_ids, (ids, _) in zip(truth, found)])
+            found = self._forest.candidates(points[sample], self._per_tree)
+            hits = np.concatenate([np.isin(nearest, offered) for nearest, offered in zip(truth, found)])
             self._recall = hits.mean() if len(hits) else 1.0
             if self._recall >= settings.target_recall or self._per_tree > len(points):
                 break
@@ -105,11 +106,10 @@ class _Shard:
 
     def _nearest(self, query_id: int, query: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rank ``points`` exactly. Only the first k + 1 ids of a point can be among the k nearest."""
-        differences = self._forest.points[points] - query
+        points, distances = self._closest(query, points, self._k + 1 + self._repeated_ids)
         starts = self._offsets[points]
         counts = np.minimum(self._offsets[points + 1] - starts, self._k + 1)
-        ids = self._ids[ranges(starts, counts)]
-        distances = np.repeat(np.sqrt(np.einsum("ij,ij->i", differences, differences)), counts)
+        ids, distances = self._ids[ranges(starts, counts)], np.repeat(distances, counts)
         order = np.lexsort([ids, distances])
         best: dict[int, float] = {}
         for place in order[ids[order] != query_id]:
@@ -118,6 +118,14 @@ class _Shard:
                 break
         return np.fromiter(best, np.int64), np.fromiter(best.values(), np.float64)
 
+    def _closest(self, query: np.ndarray, points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """Return the ``count`` nearest of ``points`` and any that tie with the last, with their distances."""
+        differences = self._forest.points.take(points, axis=0)
+        differences -= query
+        distances = np.sqrt(np.einsum("ij,ij->i", differences, differences))
+        close = distances <= (np.partition(distances, count - 1)[count - 1] if len(points) > count else np.inf)
+        return points[close], distances[close]
+
 
 def _search_shards(batches: Iterator[pa.RecordBatch], k: int, settings: ForestSettings) -> Iterator[Columns]:
     """Rows come shard by shard, first the vectors and then the queries, so only one forest is held at a time."""
