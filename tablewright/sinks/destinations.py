@@ -185,7 +185,7 @@ class CsvExtracts:
 
     def prepare(self, target: Target, table: str, rows: DataFrame) -> Callable[[], None]:
         folder, flat = self._folder(target, table), _nested_as_json(rows)
-        new, old = (child_path(self.root, VERSIONS_FOLDER, uuid.uuid4().hex) for _ in range(2))
+        new, old = (f"{child_path(self.root)}/{VERSIONS_FOLDER}/{uuid.uuid4().hex}" for _ in range(2))
         flat.write.options(**_CSV_FORMAT, maxRecordsPerFile=_CSV_ROWS_PER_FILE).csv(new)
         write_text(self.spark, f"{new}/{_SCHEMA_FILE}", flat.schema.json())
         names = {"tenant": target.tenant, "api": target.api, "table_name": table}

@@ -33,6 +33,8 @@ RECORDS_PER_RUN = 2000
 _TABLE_PATH = rf"\A[^/]*/[^/]*/{TABLES_FOLDER}/([^/]*)\.csv\z"
 _BUNDLE_PATH = rf"\A[^/]*/[^/]*/{BUNDLES_FOLDER}/[^/]*\z"
 _FILE_IN_FOLDER = rf"\A([^/]+/[^/]+/[^/]+/[^/]+)/(?:part-[^/]*\.csv|\Q{SEAL_FILE}\E|\Q{NAMES_FILE}\E)\z"
+# Versions that are not served, and whatever else lies inside the folder of a table or a bundle.
+_BOOKKEEPING = rf"\A(?:{VERSIONS_FOLDER}/[0-9a-f]{{32}}|[^/]*/[^/]*/(?:{TABLES_FOLDER}|{BUNDLES_FOLDER})/[^/]*)/"
 # Text up to its first line break outside quotes, if it begins outside them and if it begins inside.
 _FIRST_RECORD = r'(?:[^"\n]++|"[^"]*+")*+\n'
 _TO_NEXT_RECORD = (rf"\A{_FIRST_RECORD}", rf'\A[^"]*+"{_FIRST_RECORD}')
@@ -80,7 +82,7 @@ class ExtractArea:
         path = F.regexp_replace("file_path", _FILE_IN_FOLDER, "$1")
         but_slashes = F.regexp_replace(F.replace(path, F.lit("+"), F.lit("%2B")), "%2F", "%252F")
         decoded = F.coalesce(F.try_url_decode(but_slashes), path)
-        listing = list_files(spark, root).where(~F.col("file_path").startswith(f"{VERSIONS_FOLDER}/"))
+        listing = list_files(spark, root).where(~path.rlike(_BOOKKEEPING))
         listing = _classified(listing.withColumns({"stored_path": F.col("file_path"), "file_path": decoded}))
 
         is_names_file = stored_path.endswith(f"/{NAMES_FILE}")
@@ -103,11 +105,13 @@ class ExtractArea:
         # A file that has no header or is no text keeps one null record, by which it is rejected.
         records, none = split_records(F.col("content")), F.array(F.lit(None).cast("string"))
         table = ["file_path", *TABLE_COLUMNS]
+        # Splitting fields costs far more than their bytes suggest, so Spark must not merge these tasks.
+        tasks = int(tables.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         lines = (
             blocks.select(*table, "part", "start", F.posexplode_outer(F.coalesce(records, none)))
             .withColumnsRenamed({"pos": "record_no", "col": "record"})
             .where(record_no.isNotNull() | (F.col("start") == 0))
-            .repartition("part", F.floor(record_no / RECORDS_PER_RUN))
+            .repartition(tasks, "part", F.floor(record_no / RECORDS_PER_RUN))
             .withColumns({"fields": split_fields(record), "well_quoted": is_well_quoted(record)})
             .withColumn("is_header", (F.col("start") == 0) & (record_no == 0))
         )

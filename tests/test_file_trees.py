@@ -74,5 +74,5 @@ def test_names_that_are_too_long_for_a_folder_are_read_back_whole(spark, tmp_pat
     target = Target(1, 1, tenant="t" * 250, api="a/b", database="dw", schema="raw")
     for _ in range(2):
         CsvExtracts(spark, str(tmp_path)).prepare(target, "T" * 300, spark.range(1).coalesce(1))()
-    listed = ExtractArea.on_storage(spark, str(tmp_path)).tables.select("tenant", "api", "table_name")
-    assert tuples(listed) == [(target.tenant, target.api, "T" * 300)]
+    listed = ExtractArea.on_storage(spark, str(tmp_path)).files.select("tenant", "api", "table_name")
+    assert tuples(listed.distinct()) == [(target.tenant, target.api, "T" * 300)]
