@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, VariantType
 
-from tablewright.frames import spread
+from tablewright.frames import run_concurrently, spread
 from tablewright.functions.keys import document_key
 from tablewright.functions.names import sql_string
 from tablewright.functions.variants import is_object
@@ -96,10 +97,16 @@ def stage_tables(
     roots = store(documents.select(*keys, *root_columns, F.array("doc").alias("box")), folder, "roots", ["source_id"])
     # A split holds one source, and sources differ widely in cost per byte, so a few splits would not even out.
     staged = spread(roots.select(*keys, F.get("box", 0).alias("doc")), "root_gid", min_splits_per_core=3)
-    profile = profile_documents(staged, policy)
-    layouts = plan_layouts(profile, policy, root_columns)
-    if any(origin.route for layout in layouts for origin in layout.origins):
+
+    def lay_out() -> StagedTables:
+        profile = profile_documents(staged, policy)
+        layouts = plan_layouts(profile, policy, root_columns)
+        return StagedTables(layouts, profile, folder, roots.drop("source_id").schema)
+
+    def file_elements() -> None:
         elements = row_elements(staged, policy).withColumns({"place": F.md5("route"), "box": F.array("element")})
         by_place = elements.drop("route", "element").write.partitionBy("source_id", "place")
         by_place.parquet(child_path(folder, "elements"))
-    return StagedTables(layouts, profile, folder, roots.drop("source_id").schema)
+
+    walks = [lay_out] if policy is Policy.ROOT_ONLY else [lay_out, file_elements]
+    return run_concurrently(documents.sparkSession, operator.call, walks)[0]

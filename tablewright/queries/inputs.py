@@ -44,8 +44,8 @@ def current_documents(spark: SparkSession, data_dir: str, endpoint_name: str | N
 
 def recorded_api(spark: SparkSession, data_dir: str) -> RecordedApi:
     replies = read_table(spark, data_dir, "keyed_replies").withColumnRenamed("worker_key", "key")
-    specs, responses = read_table(spark, data_dir, "endpoint_specs"), read_table(spark, data_dir, "api_responses")
-    return RecordedApi(specs, responses, replies)
+    responses = read_for_parsing(spark, data_dir, "api_responses")
+    return RecordedApi(read_table(spark, data_dir, "endpoint_specs"), responses, replies)
 
 
 def worker_keys(spark: SparkSession, data_dir: str) -> KeySource:

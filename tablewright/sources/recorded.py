@@ -7,7 +7,7 @@ from threading import Lock
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.frames import collect_metadata, latest_by, local_frame, spread
+from tablewright.frames import collect_metadata, latest_by, local_frame
 from tablewright.functions.variants import member_names
 from tablewright.operators.chains import follow_chains, with_last_visit
 from tablewright.operators.documents import parse_documents
@@ -82,7 +82,7 @@ class RecordedApi:
         starts = [(path, path.partition(".")[0]) for path in paths if path]
         starts = local_frame(self.responses.sparkSession, starts, "next_path string, member string")
         objects = self.responses.where((F.col("status") == OK) & F.col("body").rlike(r"\A\s*+\{"))
-        pages = judge_pages(spread(objects, "response_id"), "next_link", "object").where(F.col("verdict") == "ok")
+        pages = judge_pages(objects, "next_link", "object").where(F.col("verdict") == "ok")
         fitting = pages.select("response_id", "page", F.explode(member_names("page")).alias("member"))
         links = fitting.join(F.broadcast(starts), "member").withColumn("next", next_link(F.col("next_path")))
         latest = links.select("response_id", "next_path", "next").join(self._answer_ids(), "response_id")
