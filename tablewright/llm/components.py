@@ -14,6 +14,7 @@ from tablewright.llm.tasks import Columns, map_partitions
 from tablewright.workspace import fresh_folder, store
 
 EDGES_AT_ONCE = 1_000_000
+STARS = "node bigint, root bigint"
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,10 +26,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     is only ever aggregated, or looked up by a join of two stored tables, which Spark splits where skewed.
     """
     folder = fresh_folder(edges.sparkSession, "components")
-    edges = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root"))
+    # Stars are made before the first shuffle as well, which leaves even a hub one edge to a smaller node per task.
+    edges = map_partitions(edges, _local_stars, STARS)
     for step in count():
         by_node = edges.repartition("node").sortWithinPartitions("node")
-        stars = store(map_partitions(by_node, _local_stars, "node bigint, root bigint"), folder, f"stars-{step}")
+        stars = store(map_partitions(by_node, _local_stars, STARS), folder, f"stars-{step}")
         unsettled = store(_unsettled_nodes(stars), folder, f"unsettled-{step}")
         if unsettled.isEmpty():
             return stars.distinct()
