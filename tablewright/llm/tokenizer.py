@@ -21,7 +21,7 @@ from tablewright.llm.words import Words
 
 IDS = pa.list_(pa.int32())
 REMEMBERED_BYTES = 16 << 20
-WORDS_PER_CALL = 20_000
+WORDS_PER_CALL = 4000
 
 # How word-level BPE files prepare a text: composed and lower-cased, then cut into contractions, runs of
 # letters, single digits and runs of other signs. White space is dropped, so no token depends on another word.
