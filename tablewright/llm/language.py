@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import unicodedata
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -19,15 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.frames import collect_metadata
-from tablewright.llm.arrays import mix
+from tablewright.llm.kneser_ney import GRAMS_PER_SHARD, CharacterModel, GramKeys, estimate_models, hash_rows
 from tablewright.llm.tasks import Columns, map_partitions, sliced, text_of, with_measures
 from tablewright.llm.words import Words
 from tablewright.workspace import staging_folder, store
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 1000
-# About the number of letters in Unicode; a letter that a model has never seen is one of these.
-ALPHABET_SIZE = 1 << 17
 # One training text in so many is left out of the models that the rejection limits are measured with.
 CALIBRATION_FOLDS = 8
 # The cross-entropy of a text of this many characters varies as much by chance as it does by subject.
@@ -40,63 +37,21 @@ PREDICTION = "lang_pred string, score double, rejected boolean, cross_entropy do
 
 
 @dataclass(frozen=True)
-class HashArray:
-    """A map from 64-bit hashes to numbers, as two arrays sorted by hash."""
+class LanguageModel:
+    """``usual_bits`` is the median cross-entropy of the language's texts, and ``margin_bits`` the accepted excess."""
 
-    keys: np.ndarray
-    values: np.ndarray
-
-    def get(self, keys: np.ndarray, default: float) -> np.ndarray:
-        places = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[places] == keys, self.values[places], default)
-
-
-@dataclass(frozen=True)
-class CharacterModel:
-    """``levels`` has, from single characters up, the discounted probabilities and the weights of the contexts.
-
-    ``usual_bits`` is the median cross-entropy of the language's texts, and ``margin_bits`` the accepted excess.
-    """
-
-    levels: list[tuple[HashArray, HashArray]]
+    characters: CharacterModel
     usual_bits: float = 0.0
     margin_bits: float = np.inf
 
-    @classmethod
-    def estimate(cls, grams: np.ndarray, counts: np.ndarray) -> CharacterModel:
-        """Smooth the counts of distinct n-grams, given as rows of code points.
-
-        Below the highest order, an n-gram counts once for each different character that precedes it.
-        """
-        levels = []
-        while grams.shape[1]:
-            once, twice = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
-            discount = np.clip(once / max(1, once + 2 * twice), 0.3, 0.9)
-            contexts, context_of = np.unique(_hash_rows(grams[:, :-1]), return_inverse=True)
-            totals = np.bincount(context_of, counts)
-            keys, order = np.unique(_hash_rows(grams), return_index=True)
-            discounted = HashArray(keys, ((counts - discount) / totals[context_of])[order])
-            levels.insert(0, (discounted, HashArray(contexts, discount * np.bincount(context_of) / totals)))
-            _, first, counts = np.unique(_hash_rows(grams[:, 1:]), return_index=True, return_counts=True)
-            grams = grams[first, 1:]
-        return cls(levels)
-
-    def probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """Return the probability of each row's last character after the ones before it."""
-        result = np.full(len(grams), 1 / ALPHABET_SIZE)
-        for length, (discounted, weights) in enumerate(self.levels, 1):
-            tail = grams[:, -length:]
-            result = discounted.get(_hash_rows(tail), 0) + weights.get(_hash_rows(tail[:, :-1]), 1) * result
-        return result
-
 
 def train_language_models(
-    labelled: DataFrame, order: int = 4, max_grams: int = 1_000_000, false_rejections: float = 0.001
-) -> dict[str, CharacterModel]:
+    labelled: DataFrame, order: int = 4, false_rejections: float = 0.001, grams_per_shard: int = GRAMS_PER_SHARD
+) -> dict[str, LanguageModel]:
     """Learn a model per ``lang`` from every ``text``. Rows without a language or a letter teach nothing.
 
-    All texts are counted, repeated ones as often as they occur. The models travel to the tasks, so together
-    they keep at most ``max_grams`` n-grams: those with the largest share of their language.
+    All texts are counted, repeated ones as often as they occur, and every n-gram is kept. The models lie in the
+    shared folder, in files of about ``grams_per_shard`` n-grams; what is returned only refers to them.
 
     A language's margin is set so that at most the share ``false_rejections`` of its held-out texts would be
     rejected. One with no held-out text gets the widest limit of the others; if none has any, nothing is rejected.
@@ -105,17 +60,14 @@ def train_language_models(
     examples = labelled.where(F.col("lang").isNotNull()).select(
         F.col("lang").cast("string"), text_of().alias("text"), is_held.alias("held")
     )
-    models, trial = {}, {}
-    for language, grams, counts, held in _frequent_grams(examples, order, max_grams):
-        models[language] = CharacterModel.estimate(grams, counts)
-        if (rest := counts > held).any():
-            trial[language] = CharacterModel.estimate(grams[rest], (counts - held)[rest])
-    limits = _calibrate(identify_languages(examples.where("held"), trial), false_rejections)
+    whole, trial = _character_models(examples, order, grams_per_shard)
+    uncalibrated = {language: LanguageModel(model) for language, model in trial.items()}
+    limits = _calibrate(identify_languages(examples.where("held"), uncalibrated), false_rejections)
     widest = max(limits.values(), key=lambda limit: sum(limit.values()), default={})
-    return {language: replace(model, **limits.get(language, widest)) for language, model in models.items()}
+    return {language: LanguageModel(model, **limits.get(language, widest)) for language, model in whole.items()}
 
 
-def identify_languages(documents: DataFrame, models: dict[str, CharacterModel]) -> DataFrame:
+def identify_languages(documents: DataFrame, models: dict[str, LanguageModel]) -> DataFrame:
     """Add to each row the language of its ``text``.
 
     - ``lang_pred``: the language with the lowest cross-entropy; of equals, the first by name.
@@ -129,24 +81,16 @@ def identify_languages(documents: DataFrame, models: dict[str, CharacterModel])
     return with_measures(documents, text_of(), partial(_predict, models=dict(sorted(models.items()))), PREDICTION)
 
 
-def _frequent_grams(
-    examples: DataFrame, order: int, max_grams: int
-) -> Iterator[tuple[str, np.ndarray, np.ndarray, np.ndarray]]:
-    """Yield each language with its n-grams, their counts, and how much of these is from held-out texts."""
+def _character_models(examples: DataFrame, order: int, grams_per_shard: int) -> list[dict[str, CharacterModel]]:
+    """Return the languages' models of all texts, and those without the held-out texts, from one count."""
     schema = "lang string, gram string, count bigint, held bigint"
-    counts = map_partitions(examples, partial(_count_grams, order=order), schema)
-    counts = counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"), F.sum("held").alias("held"))
+    counts = map_partitions(examples, partial(_count_grams, order=order), schema).groupBy("lang", "gram")
+    uses = {"whole:": F.sum("count"), "trial:": F.sum("count") - F.sum("held")}
     with staging_folder(examples.sparkSession) as folder:
-        counts = store(counts, folder, "counts")
-        totals = collect_metadata(counts.groupBy("lang").sum("count"), "languages", MAX_LANGUAGES)
-        if not totals:
-            return
-        total = F.create_map(*(F.lit(value) for row in totals for value in row))[F.col("lang")]
-        kept = counts.orderBy(F.desc(F.col("count") / total), "lang", "gram").limit(max_grams).toArrow()
-    for language in kept["lang"].unique():
-        own = kept.filter(pc.equal(kept["lang"], language))
-        grams = _code_points("".join(own["gram"].to_pylist())).reshape(-1, order)
-        yield language.as_py(), grams, own["count"].to_numpy(), own["held"].to_numpy()
+        counts = store(counts.agg(*(total.alias(use) for use, total in uses.items())), folder, "counts")
+        counts = counts.unpivot(["lang", "gram"], list(uses), "use", "count").where(F.col("count") > 0)
+        models = estimate_models(counts.withColumn("model", F.concat("use", "lang")), grams_per_shard)
+    return [{name.removeprefix(use): model for name, model in models.items() if name.startswith(use)} for use in uses]
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[Columns]:
@@ -185,9 +129,9 @@ def _calibrate(predictions: DataFrame, false_rejections: float) -> dict[str, dic
     return limits
 
 
-def _predict(texts: pa.Array, models: dict[str, CharacterModel]) -> Columns:
+def _predict(texts: pa.Array, models: dict[str, LanguageModel]) -> Columns:
     words = Words.split(texts)
-    letters = _Letters.of(words.distinct, max((len(model.levels) for model in models.values()), default=1))
+    letters = _Letters.of(words.distinct, max((model.characters.order for model in models.values()), default=1))
 
     def per_text(per_gram: np.ndarray) -> np.ndarray:
         return words.total(np.bincount(letters.owners, per_gram[letters.codes], len(words.distinct))[words.codes])
@@ -197,7 +141,8 @@ def _predict(texts: pa.Array, models: dict[str, CharacterModel]) -> Columns:
     if not models:
         return [UNDETERMINED] * len(texts), np.zeros(len(texts)), no_letter, pa.nulls(len(texts)), length
 
-    bits = np.stack([per_text(-np.log2(model.probabilities(letters.grams))) for model in models.values()])
+    keys = GramKeys.of(letters.grams)
+    bits = np.stack([per_text(-np.log2(model.characters.probabilities(keys))) for model in models.values()])
     bits = bits / np.maximum(length, 1)
     best, lowest = bits.argmin(axis=0), bits.min(axis=0)
     usual, margin = np.array([(model.usual_bits, model.margin_bits) for model in models.values()])[best].T
@@ -234,7 +179,7 @@ class _Letters:
         is_letter = points != BOUNDARY
         starts = np.flatnonzero(is_letter[1:] | is_letter[:-1]) + 2 - order
         windows = np.lib.stride_tricks.sliding_window_view(points, order)
-        encoded = pa.array(_hash_rows(windows)[starts]).dictionary_encode()
+        encoded = pa.array(hash_rows(windows)[starts]).dictionary_encode()
         codes = encoded.indices.to_numpy()
         examples = np.zeros(len(encoded.dictionary), np.int64)
         examples[codes] = starts
@@ -244,13 +189,3 @@ class _Letters:
 
 def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
-
-
-def _hash_rows(rows: np.ndarray) -> np.ndarray:
-    """Hash rows of code points, three at a time since each has 21 bits."""
-    hashes = np.zeros(len(rows), np.uint64)
-    for column in range(rows.shape[1]):
-        if column and column % 3 == 0:
-            hashes = mix(hashes)
-        hashes ^= rows[:, column].astype(np.uint64) << (21 * (column % 3))
-    return hashes

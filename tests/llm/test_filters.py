@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tablewright.frames import local_frame
 from tablewright.llm import queries
-from tablewright.llm.language import ALPHABET_SIZE, CharacterModel, identify_languages, train_language_models
+from tablewright.llm.kneser_ney import ALPHABET_SIZE, GramKeys, estimate_models
+from tablewright.llm.language import identify_languages, train_language_models
 from tablewright.llm.quality import judge_quality, train_log_ratios
 from tablewright.llm.toxicity import TrainingBounds, score_toxicity, train_toxicity
 from tests.helpers import records, tuples
@@ -46,14 +47,43 @@ def test_unknown_languages_are_rejected_and_ties_go_to_the_first_name(spark):
     assert [row["lang_pred"] for row in records(found.where("doc_id != 2"))] == ["a", "z", "und", "und"]
 
 
-def test_kneser_ney_gives_a_distribution_and_backs_off_by_contexts():
-    text = "qu" * 40 + "abacadaeafab"
-    counts = Counter(zip(*(map(ord, text[step:]) for step in range(3))))
-    model = CharacterModel.estimate(np.array(list(counts)), np.array(list(counts.values())))
+def trigrams(text):
+    return Counter(text[start : start + 3] for start in range(len(text) - 2))
+
+
+def model_of(spark, counts, **settings):
+    rows = [("a/model", gram, count) for gram, count in counts.items()] + [("another", "zzz", 7)]
+    return estimate_models(local_frame(spark, rows, "model string, gram string, count bigint"), **settings)["a/model"]
+
+
+def plain_kneser_ney(counts, gram):
+    if not gram:
+        return 1 / ALPHABET_SIZE
+    lower = plain_kneser_ney(Counter(seen[1:] for seen in counts), gram[1:])
+    times = Counter(counts.values())
+    discount = min(0.9, max(0.3, times[1] / max(1, times[1] + 2 * times[2])))
+    following = [count for seen, count in counts.items() if seen[:-1] == gram[:-1]]
+    if not following:
+        return lower
+    return (max(counts[gram] - discount, 0) + discount * len(following) * lower) / sum(following)
+
+
+@pytest.mark.parametrize("grams_per_shard", [2, 10_000])
+def test_every_n_gram_counts_however_small_the_shards_are(spark, grams_per_shard):
+    counts = trigrams(prose(1, 90, "abé𝔘"))
+    model = model_of(spark, counts, grams_per_shard=grams_per_shard)
+    asked = [*counts, *trigrams(prose(2, 30, "abz"))]
+    found = model.probabilities(GramKeys.of(np.array([list(map(ord, gram)) for gram in asked])))
+    assert (model.shards > 50) == (grams_per_shard == 2)
+    assert found == pytest.approx([plain_kneser_ney(counts, gram) for gram in asked], rel=1e-12, abs=0)
+
+
+def test_kneser_ney_gives_a_distribution_and_backs_off_by_contexts(spark):
+    model = model_of(spark, trigrams("qu" * 40 + "abacadaeafab"))
 
     def after(context):
         contexts = np.tile(list(map(ord, context)), (ALPHABET_SIZE, 1))
-        return model.probabilities(np.column_stack([contexts, np.arange(ALPHABET_SIZE)]))
+        return model.probabilities(GramKeys.of(np.column_stack([contexts, np.arange(ALPHABET_SIZE)])))
 
     assert [after(context).sum() for context in ("qu", "za", "zz")] == pytest.approx([1, 1, 1])
     assert after("zz")[ord("a")] > after("zz")[ord("u")]
