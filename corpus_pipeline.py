@@ -23,15 +23,21 @@ from tablewright.workspace import fresh_folder, store
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model trained on ``labels`` finds toxic. Null and empty texts stay."""
+    """Drop the documents that a model trained on ``labels`` finds toxic. Null and empty texts stay.
+
+    A fifth of the labels is not learned from, so that what the stage drops can be audited against them.
+    """
     labels = queries.read_corpus_table(spark, sf_dir, "labels").where(~queries.held_out_of_toxicity())
     model = train_toxicity(docs, labels)
     return _keep(docs, partial(score_toxicity, model=model), F.col("predicted") == 0)
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fit none of the corpus's languages, and those that are null or have no letter."""
-    models = train_language_models(spread(docs, "doc_id").where(~queries.held_out_of_languages()))
+    """Drop the documents that fit none of the corpus's languages, and those that are null or have no letter.
+
+    The languages are learned from every document that has a ``lang``.
+    """
+    models = train_language_models(spread(docs, "doc_id"))
     return _keep(docs, partial(identify_languages, models=models), ~F.col("rejected"))
 
 
