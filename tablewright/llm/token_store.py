@@ -25,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.frames import collect_metadata
@@ -33,16 +33,19 @@ from tablewright.llm.arrays import bounded_slices, offsets_of, pack
 from tablewright.llm.perfect_hash import PerfectHash
 from tablewright.llm.tasks import Columns, map_groups, map_partitions, sliced, text_of
 from tablewright.llm.tokenizer import TextEncoder, TokenizerFile
+from tablewright.operators.ordering import with_position
 from tablewright.storage import Folder
-from tablewright.workspace import child_path, store
+from tablewright.workspace import child_path, staging_folder, store
 
 TEXT_BYTES_PER_SHARD = 192 << 20
 KEYS_PER_INDEX = 100_000
 IDS_PER_READ = 1 << 22
+OPENING = 16
 
 SLOT = np.dtype([("fingerprint", "<i8"), ("shard", "<i4"), ("offset", "<i8"), ("n_tokens", "<i4")])
 KEY = "doc_id bigint, occurrence bigint"
-PLACES = f"{KEY}, shard int, offset bigint, n_tokens bigint"
+PLACE = "shard int, offset bigint, n_tokens bigint"
+PLACES = f"{KEY}, {PLACE}"
 # Three independent hashes of a key choose its index file, its slot and its fingerprint.
 KEY_HASHES = ("part", "slot_key", "fingerprint")
 SPARK_HASH_SEED = 42
@@ -67,8 +70,9 @@ def write_token_store(
     """Encode each row's whole ``text``, append ``end_id``, and write a store to the empty folder ``location``.
 
     Ids take two bytes if they fit, and otherwise four. A null or empty text is its end id alone. Rows with
-    the same ``doc_id`` are all stored, as its occurrences in the order of their texts; a null id is a key
-    like any other and comes last. No rows give a store without documents.
+    the same ``doc_id`` are all stored, over as many shards as they need. They are its occurrences, in the order
+    of their first ``OPENING`` characters and then of the hashes of their texts. A null id is a key like any
+    other and comes last. No rows give a store without documents.
     """
     spark, file = documents.sparkSession, TokenizerFile.read(tokenizer_path)
     id_type = "<u2" if max(end_id, *file.load().get_vocab().values()) < 1 << 16 else "<u4"
@@ -78,12 +82,15 @@ def write_token_store(
     shards = max(spark.sparkContext.defaultParallelism, -(-text_bytes // text_bytes_per_shard))
     parts = rows // keys_per_index + 1
 
-    by_id = F.col("doc_id").asc_nulls_last()
-    occurrence = F.row_number().over(Window.partitionBy("last", "doc_id").orderBy("text")) - 1
-    ordered = texts.withColumn("last", F.isnull("doc_id")).repartitionByRange(shards, by_id)
-    ordered = ordered.withColumn("occurrence", occurrence).sortWithinPartitions("last", "doc_id", "text")
+    # Short keys that let a range end among the rows of one id, and even among the copies of one row.
+    ties = {"opening": F.substring("text", 1, OPENING), "hash": F.xxhash64("text"), "split": F.spark_partition_id()}
+    order = [F.col("doc_id").asc_nulls_last(), *ties]
+    ordered = texts.withColumns(ties).repartitionByRange(shards, *order).sortWithinPartitions(*order).drop(*ties)
     write_shard = partial(_write_shard, folder=folder, file=file, end_id=end_id, id_type=id_type)
-    places = store(map_partitions(ordered, write_shard, PLACES), location, "keys")
+    with staging_folder(spark) as staging:
+        written = store(map_partitions(ordered, write_shard, f"doc_id bigint, {PLACE}"), staging, "written")
+        by_id = written.withColumn("id", F.struct("doc_id"))
+        places = store(with_position(by_id, ["id"], ["shard", "offset"], "occurrence").drop("id"), location, "keys")
 
     indexes = map_groups(_hashed(places, parts), ["part"], partial(_write_index, folder=folder), "part int, keys int")
     index_sizes = dict(collect_metadata(indexes, "index files"))
@@ -179,7 +186,7 @@ def _write_shard(
             stream.write(np.insert(ids.flatten().to_numpy().astype(id_type), np.cumsum(lengths), end_id))
             offsets = written + offsets_of(lengths + 1)
             written = offsets[-1]
-            yield batch["doc_id"], batch["occurrence"], np.full(len(batch), shard), offsets[:-1], lengths + 1
+            yield batch["doc_id"], np.full(len(batch), shard), offsets[:-1], lengths + 1
 
 
 def _write_index(places: pa.Table, folder: Folder) -> Columns:

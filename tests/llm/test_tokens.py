@@ -114,6 +114,18 @@ def test_shards_are_raw_ids_in_order_and_keys_are_found_or_refused(spark, tmp_pa
         write_token_store(documents, str(location), queries.tokenizer_path(), end_id)
 
 
+@pytest.mark.parametrize("hot_id", [None, 7])
+def test_the_copies_of_one_row_are_spread_over_shards_and_numbered_through(spark, tmp_path, library, hot_id):
+    copies = spark.range(600, numPartitions=6).selectExpr(f"bigint({hot_id or 'NULL'}) AS doc_id", "'same' AS text")
+    documents = copies.union(documents_of(spark, ["first"]))
+    write_token_store(documents, str(tmp_path), queries.tokenizer_path(), 2, text_bytes_per_shard=400)
+    first, same = (len(ids_of(library, text)) + 1 for text in ("first", "same"))
+
+    assert max(TokenStore.open(Folder.at(spark, str(tmp_path))).manifest.shard_sizes) <= first + 200 * same
+    expected = [(0, 0, 0), *((hot_id, number, first + number * same) for number in range(600))]
+    assert_same_rows(tuples(read_token_store(spark, str(tmp_path)).select("doc_id", "occurrence", "start")), expected)
+
+
 def test_a_store_without_documents(spark, tmp_path):
     write_token_store(documents_of(spark, []), str(tmp_path), queries.tokenizer_path(), 2)
     assert read_token_store(spark, str(tmp_path)).count() == 0
