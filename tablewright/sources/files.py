@@ -1,52 +1,76 @@
 """Read a folder tree as a table of files: ``file_path``, ``modified_at``, ``size_bytes`` and ``content``.
 
 Paths are relative to the root. Content is only read where a job uses it, and is null unless it is UTF-8.
-Spark's file sources skip empty files and names that start with ``.`` or ``_``, so batch jobs list and read the
-tree with Arrow, from the executors.
+Spark's file sources skip empty files and names that start with ``.`` or ``_``, so the tree is listed and read
+with Arrow, from the executors.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.frames import local_frame
 from tablewright.session import send_code_with_tasks
 from tablewright.storage import Folder
-from tablewright.workspace import cut_lineage, qualified_path
+from tablewright.workspace import cut_lineage, fresh_folder, path_exists
 
 BYTES_PER_TASK = 64 * 1024 * 1024
 # Opening a file takes about as long as reading so many bytes.
 OPENING_COST = 64 * 1024
 # The folders of so many levels are dealt out anew; below them, a task lists the whole subtree.
 DEALT_LEVELS = 4
+ENTRIES_PER_PART = 1000
 
 _ENTRY = "file_path string, modified_at timestamp, size_bytes bigint"
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _BYTES_PER_BATCH = 8 * 1024 * 1024
 
 
 def read_file_tree(spark: SparkSession, root: str) -> DataFrame:
     """Return every file that the tree has now. A file of 2 GiB or more cannot be one text, and is an error to read."""
-    files = deal_by_size(list_files(spark, root))
-    content = file_bytes(Folder.at(spark, root), F.col("file_path"), F.lit(0), F.col("size_bytes"))
-    return files.withColumn("content", as_text(content))
+    return _with_content(deal_by_size(list_files(spark, root)), root)
+
+
+@dataclass(frozen=True)
+class FileFeed:
+    """The files of the tree ``root`` as a stream, each once, whatever its name, size or time.
+
+    A poll appends the paths that it has not seen before to the Parquet table ``ledger``, and streams read that
+    table. A poll that is stopped half-way is made up for by the next. Files must be whole when they get their
+    names, and only one process should poll for a ledger; any number of jobs may read it.
+    """
+
+    spark: SparkSession
+    root: str
+    ledger: str
 
+    def poll(self) -> FileFeed:
+        """Enter the files that have appeared since the last poll."""
+        new = list_files(self.spark, self.root)
+        if path_exists(self.spark, self.ledger):
+            new = new.join(self.spark.read.schema(_ENTRY).parquet(self.ledger), "file_path", "anti")
+            if new.isEmpty():
+                return self
+        new.write.option("maxRecordsPerFile", ENTRIES_PER_PART).parquet(self.ledger, "append")
+        return self
 
-def stream_file_tree(spark: SparkSession, root: str, max_files_per_batch: int = 10_000) -> DataFrame:
-    """Read each file of the tree once, as it appears. This is Spark's file source, so it skips what that does."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    listing = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=max_files_per_batch).load(root)
-    return listing.select(
-        F.substr("path", F.lit(len(qualified_path(spark, root).rstrip("/")) + 2)).alias("file_path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("length").alias("size_bytes"),
-        as_text(F.col("content")).alias("content"),
-    )
+    def keep_polling(self, every: str) -> StreamingQuery:
+        """Poll at an interval such as ``"1 minute"``, until the returned query is stopped."""
+        ticks = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        writer = ticks.writeStream.option("checkpointLocation", fresh_folder(self.spark, "polls"))
+        return writer.trigger(processingTime=every).foreachBatch(lambda tick, number: self.poll()).start()
+
+    def stream(self, max_files_per_batch: int = 100_000) -> DataFrame:
+        """Stream the entered files with their content. There must have been a poll."""
+        parts = max(1, max_files_per_batch // ENTRIES_PER_PART)
+        entries = self.spark.readStream.schema(_ENTRY).option("maxFilesPerTrigger", parts).parquet(self.ledger)
+        return _with_content(entries.repartition(self.spark.sparkContext.defaultParallelism, "file_path"), self.root)
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
@@ -103,3 +127,8 @@ def file_bytes(folder: Folder, path: Column, start: Column, stop: Column) -> Col
 
 def as_text(content: Column) -> Column:
     return F.try_validate_utf8(content.cast("string"))
+
+
+def _with_content(files: DataFrame, root: str) -> DataFrame:
+    content = file_bytes(Folder.at(files.sparkSession, root), F.col("file_path"), F.lit(0), F.col("size_bytes"))
+    return files.withColumn("content", as_text(content))

@@ -2,6 +2,7 @@
 
 import json
 import random
+import time
 from datetime import timedelta
 from functools import partial
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tablewright.frames import local_frame
 from tablewright.queries.inputs import scratch_publisher, snapshot_target
 from tablewright.sinks import incremental
-from tablewright.sources.files import stream_file_tree
+from tablewright.sources.files import FileFeed
 from tablewright.sources.tables import read_table, stream_table
 from tablewright.streaming.documents import LatestDocuments, PathRegistry
 from tablewright.streaming.landing import LandedDocuments
@@ -73,12 +74,35 @@ def test_files_of_a_real_tree_are_read_once(spark, tmp_path):
     folder = tmp_path / "landing/t/s/e/01-02-2024 10:00:00/od_response"
     folder.mkdir(parents=True)
     job = LandedDocuments(spark, str(tmp_path / "job"))
-    for name, content in [("a.json", '[{"n":1},5,"{}"]'), ("late.json", "[")]:
-        (folder / name).write_text(content)
-        totals = job.catch_up(stream_file_tree(spark, str(tmp_path / "landing")))
-    assert tuples(totals.select("file_count", "doc_count", "barren_files")) == [(2, 2, 1)]
+    feed = FileFeed(spark, str(tmp_path / "landing"), str(tmp_path / "ledger"))
+
+    def totals_after(files):
+        for name, content in files.items():
+            (folder / name).write_text(content)
+        return tuples(job.catch_up(feed.poll().stream()).select("file_count", "doc_count", "barren_files"))
+
+    assert totals_after({}) == []
+    assert totals_after({"a.json": '[{"n":1},5,"{}"]', "cut.json": "["}) == [(2, 2, 1)]
     assert_same_rows(tuples(job.tables.read("documents").select("pos", "document")), [(0, '{"n":1}'), (2, "{}")])
 
+    (folder / "late.json.tmp").write_text("{}")
+    feed.poll()
+    (folder / "late.json.tmp").rename(folder / "late.json")
+    assert totals_after({"_b.json": "{}", ".c.json": "{}", "empty.json": ""}) == [(6, 5, 2)]
+    entered = set((tmp_path / "ledger").iterdir())
+    assert totals_after({}) == [(6, 5, 2)] and entered == set((tmp_path / "ledger").iterdir())
+
+
+def test_a_feed_polls_by_itself(spark, tmp_path):
+    (tmp_path / "tree").mkdir()
+    (tmp_path / "tree/_a").touch()
+    polling = FileFeed(spark, str(tmp_path / "tree"), str(tmp_path / "ledger")).keep_polling("1 hour")
+    deadline = time.monotonic() + 120
+    while not polling.awaitTermination(1) and polling.lastProgress is None and time.monotonic() < deadline:
+        pass
+    polling.stop()
+    assert tuples(spark.read.parquet(str(tmp_path / "ledger")).select("file_path", "size_bytes")) == [("_a", 0)]
+
 
 def test_a_snapshot_is_never_replaced_by_an_older_or_empty_one(spark, tmp_path):
     bodies = {
