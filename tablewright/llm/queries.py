@@ -13,7 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.frames import spread
+from tablewright.llm.alignment import align_tokens, count_links, score_links
 from tablewright.llm.bpe import round_trip
+from tablewright.llm.divergence import audit_sources
+from tablewright.llm.exact_dedup import find_exact_duplicates
 from tablewright.llm.jaccard import Similarity, jaccard_join
 from tablewright.llm.language import identify_languages, train_language_models
 from tablewright.llm.license_rules import STANDARD_RULES, Priority, Rule
@@ -23,10 +26,12 @@ from tablewright.llm.neighbours import nearest_neighbours
 from tablewright.llm.quality import judge_quality, train_log_ratios
 from tablewright.llm.token_store import read_token_store, write_token_store
 from tablewright.llm.toxicity import score_toxicity, train_toxicity
+from tablewright.llm.vocabularies import byte_level_vocabulary, piece_vocabulary
 from tablewright.llm.warc import html_captures, read_archives, resolve_revisits, write_archives
 from tablewright.workspace import child_path, fresh_folder, store
 
 TOKENIZER_NAME = "word_bpe_49k.json"
+BYTE_TOKENIZER_NAME, PIECE_TOKENIZER_NAME = "byte_bpe_50k.json", "piece_bpe_32k.model"
 END_OF_DOCUMENT_ID = 2
 QUERY_EVERY = 100
 
@@ -120,6 +125,28 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_mix(documents, source_weight()).report()
 
 
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are equal but for white space, and say which of each group stays."""
+    return find_exact_duplicates(read_corpus_table(spark, data_dir, "documents"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align each document's byte-level tokens with its pieces, and score its links by their counts in the corpus."""
+    a = byte_level_vocabulary(tokenizer_path(name=BYTE_TOKENIZER_NAME))
+    b = piece_vocabulary(tokenizer_path(name=PIECE_TOKENIZER_NAME))
+    aligned = align_tokens(read_documents(spark, data_dir).select("doc_id", "text"), a, b)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    sizes, location = ("n_a", "n_b", "n_groups", "n_links"), fresh_folder(spark, "aligned")
+    aligned.select("doc_id", *sizes, "links", digest).write.parquet(location, compression="zstd")
+    aligned = spark.read.parquet(location)
+    return score_links(aligned, count_links(aligned)).select("doc_id", *sizes, "n_best", "count_sum", "groups_sha256")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank, for each language and source, the other sources by distance and its own most overused terms."""
+    return audit_sources(read_documents(spark, data_dir))
+
+
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
@@ -129,9 +156,9 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_corpus_table(spark, data_dir, "documents"), "doc_id")
 
 
-def tokenizer_path(folder: str | None = None) -> str:
-    """Return the production tokenizer's file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
+def tokenizer_path(folder: str | None = None, name: str = TOKENIZER_NAME) -> str:
+    """Return a tokenizer's file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def source_weight() -> Column:
