@@ -22,6 +22,10 @@ def is_zoned_time(text: Column) -> Column:
     return text.contains(":") & text.rlike(_ZONED_TIME) & F.substring(text, 1, 10).try_cast("date").isNotNull()
 
 
+def is_zoned_time_sql(text: str) -> str:
+    return f"({text} RLIKE r'{_ZONED_TIME}' AND try_cast(left({text}, 10) AS date) IS NOT NULL)"
+
+
 def zoned_time(text: Column) -> Column:
     """Return the instant of a zoned time, cut to microseconds, and null for any other text.
 

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablewright.functions.names import sql_string
+from tablewright.functions.names import sql_list, sql_string
 from tablewright.functions.times import zoned_time
 
 NUMBER_KINDS = ("integer", "float")
@@ -34,6 +34,12 @@ def member_sql(value: str, names: Sequence[str], data_type: str = "variant") ->
     return f"try_cast({value} AS {data_type})"
 
 
+def member_text_sql(value: str, name: str, *spark_types: str) -> str:
+    """Return SQL for a member as text if it has one of some types, such as ``STRING`` and ``BIGINT``."""
+    kind, text = f"schema_of_variant({member_sql(value, [name])})", member_sql(value, [name], "string")
+    return f"CASE WHEN {kind} IN {sql_list(spark_types)} THEN {text} END"
+
+
 def member(column: str, *names: str) -> Column:
     """Follow member names, with case, from a variant column; null if one is missing."""
     return F.expr(member_sql(column, names))

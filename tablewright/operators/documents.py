@@ -8,20 +8,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.frames import compute_once, join_children
+from tablewright.functions.json_syntax import is_valid_json_sql
 from tablewright.functions.keys import document_key
 from tablewright.functions.names import sql_name
-from tablewright.functions.variants import as_identifier, is_object, member, member_names, nesting_sql
+from tablewright.functions.variants import as_identifier, is_object, member, member_names
 
 Reader = Callable[[Column], Column]
 Fields = Mapping[str, Reader | tuple[str, Reader]]
 
 OVERFLOW = "overflow"
+VALID, INVALID, TOO_LARGE = "valid", "invalid", "too_large"
 # Spark holds at most 1,000 levels, 1,000 digits in a number, 50,000 characters in a name, 20 million in a string,
-# and 128 MiB in a variant. A text of less than 20 MB cannot break the last two limits.
-_MAX_DEPTH, _MAX_DIGITS, _MAX_NAME, _SURELY_FITS = 1000, 1000, 50_000, 20_000_000
+# and 128 MiB in a variant. A shorter text than this can break none of those limits.
+_SHORTEST_OVERFLOW = 1000
 _OVERFLOW_MESSAGE = "a JSON value is too large or too deeply nested for Spark"
 
 _OPENS_ARRAY, _OPENS_OBJECT = r"\A[ \t\r\n]*+\[", r"\A[ \t\r\n]*+\{"
+_OPENS_CONTAINER = r"\A[ \t\r\n]*+[\[{]"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"|-0\.0(?!\d)|\d[\d.E-]*+|[^"]'
 _DOUBLE_SPELLING = r"(?:\.0|E-?\d+)[,\]}]"
@@ -35,6 +38,11 @@ def noting_overflow(frame: DataFrame) -> DataFrame:
     return frame.withColumn(OVERFLOW, F.lit(False))
 
 
+def json_verdict(is_parsed: Column) -> Column:
+    """Call a text that was parsed after :func:`noting_overflow` ``valid``, ``invalid``, or valid but ``too_large``."""
+    return F.when(F.col(OVERFLOW), TOO_LARGE).when(is_parsed, VALID).otherwise(INVALID)
+
+
 def with_json(frame: DataFrame, text: str, name: str) -> DataFrame:
     """Parse column ``text`` into the variant column ``name``, which is null unless it is valid JSON.
 
@@ -70,7 +78,7 @@ def with_member_texts(frame: DataFrame, text: str, name: str) -> DataFrame:
     The map is null unless the text is a well-formed object. Names that a member repeats are not looked for.
     """
     parsed = compute_once(frame, name, _parse_strictly(F.col(text), "map<string, string>", '{"seal":"%d"}'))
-    parsed = _refuse_overflow(parsed, text, name, "map()")
+    parsed = _refuse_overflow(parsed, text, name, "map()", _OPENS_OBJECT)
     names = F.map_keys(name)
     return parsed.withColumn(name, F.when(F.size(names) == F.size(F.array_distinct(names)), F.col(name)))
 
@@ -157,18 +165,16 @@ def _parse_strictly(text: Column, data_type: str, seal_format: str) -> Column:
     return F.transform(F.array(pair), first_if_intact)[0]
 
 
-def _refuse_overflow(parsed: DataFrame, text: str, name: str, stand_in: str) -> DataFrame:
-    """Raise, or set ``overflow``, where ``name`` is null although the text is whole, and breaks a parser limit.
+def _refuse_overflow(
+    parsed: DataFrame, text: str, name: str, stand_in: str, opens: str = _OPENS_CONTAINER
+) -> DataFrame:
+    """Raise, or set ``overflow``, where ``name`` is null although the text is valid JSON of the kind that it ``opens``.
 
     The parsers report such a text just as they do an invalid one, so its rows would silently be lost.
     """
     text, value = sql_name(text), sql_name(name)
-    strings = r'"(?:[^"\\]++|\\.)*+"'
-    names_and_numbers = rf"""regexp_replace({text}, r'({strings}\s*+:)|{strings}', '$1')"""
-    is_long = rf"""{names_and_numbers} RLIKE r'"(?:[^"\\]|\\.){{{_MAX_NAME}}}+|[\[,:\s]-?[\d.]{{{_MAX_DIGITS}}}'"""
-    overflows = f"""{value} IS NULL AND octet_length({text}) >= {_MAX_DIGITS} AND {text} RLIKE r'\\A\\s*+[\\[{{]'
-        AND exists(array({nesting_sql(text)}), nesting -> nesting.open = 0
-            AND (nesting.deepest >= {_MAX_DEPTH - 1} OR octet_length({text}) >= {_SURELY_FITS} OR {is_long}))"""
+    overflows = f"""{value} IS NULL AND octet_length({text}) >= {_SHORTEST_OVERFLOW} AND {text} RLIKE r'{opens}'
+        AND {is_valid_json_sql(text)}"""
     if OVERFLOW in parsed.columns:
         fields = f"if(lost, {stand_in}, {value}) AS {value}, {OVERFLOW} OR lost AS {OVERFLOW}"
     else:
