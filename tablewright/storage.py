@@ -3,16 +3,29 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from urllib.parse import quote
+from functools import partial
+from urllib.parse import quote, unquote, urlsplit
 
 import pyarrow as pa
+from pyarrow import fs
 from pyarrow.fs import FileInfo, FileSelector, FileSystem
 from pyspark.sql import SparkSession
 
-from tablewright.workspace import list_folder, qualified_path
+from tablewright.workspace import list_folder, mounted_path, storage_setting
+
+Settings = Callable[[str], str | None]
+
+# Arrow's options for S3, and the names of the same settings after "fs.s3a." in Hadoop.
+_S3_SETTINGS = {
+    "access_key": "access.key",
+    "secret_key": "secret.key",
+    "session_token": "session.token",
+    "endpoint_override": "endpoint",
+    "region": "endpoint.region",
+}
 
 
 @dataclass(frozen=True)
@@ -24,11 +37,20 @@ class Folder:
 
     @classmethod
     def at(cls, spark: SparkSession, location: str) -> Folder:
-        """Open a location as Spark names it."""
-        return cls.from_uri(quote(qualified_path(spark, location), safe="/:@").replace("s3a://", "s3://", 1))
+        """Open a location as Spark names it, with the session's storage settings and credentials."""
+        return cls.from_uri(quote(mounted_path(spark, location), safe="/:@"), partial(storage_setting, spark))
 
     @classmethod
-    def from_uri(cls, uri: str) -> Folder:
+    def from_uri(cls, uri: str, settings: Settings = {}.get) -> Folder:
+        """Open a URI. What Hadoop's ``settings`` leave open, Arrow looks for in each machine's environment."""
+        scheme, authority, path, _, _ = urlsplit(uri)
+        if scheme in ("s3", "s3a"):
+            if options := _s3_options(authority, settings):
+                return cls(fs.S3FileSystem(**options), authority + unquote(path))
+            uri = f"s3://{authority}{path}"
+        container, _, host = authority.partition("@")
+        if scheme in ("abfs", "abfss") and (key := settings(f"fs.azure.account.key.{host}")):
+            return cls(fs.AzureFileSystem(host.partition(".")[0], account_key=key), container + unquote(path))
         return cls(*FileSystem.from_uri(uri))
 
     @classmethod
@@ -60,3 +82,16 @@ class Folder:
     def read(self, name: str, start: int = 0, stop: int | None = None) -> bytes:
         with self.open(name) as file:
             return file.read_at((file.size() if stop is None else stop) - start, start)
+
+
+def _s3_options(bucket: str, settings: Settings) -> dict[str, object]:
+    def setting(name: str) -> str:
+        return settings(f"fs.s3a.bucket.{bucket}.{name}") or settings(f"fs.s3a.{name}") or ""
+
+    options = {option: setting(name) for option, name in _S3_SETTINGS.items()}
+    if not options["access_key"]:
+        options["role_arn"] = setting("assumed.role.arn")
+        options["anonymous"] = setting("aws.credentials.provider").endswith(".AnonymousAWSCredentialsProvider")
+    if setting("connection.ssl.enabled") == "false":
+        options["scheme"] = "http"
+    return {option: value for option, value in options.items() if value}

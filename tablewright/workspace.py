@@ -126,6 +126,22 @@ def qualified_path(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def mounted_path(spark: SparkSession, location: str) -> str:
+    """Return the qualified path, and for one in a mount table, the path on the storage that is mounted there."""
+    file_system, path = _locate(spark, location)
+    known = path = file_system.makeQualified(path)
+    if path.toUri().getScheme() != "viewfs":
+        return path.toString()
+    while not file_system.exists(known):
+        known = known.getParent()
+    return file_system.resolvePath(known).toString() + path.toString().removeprefix(known.toString())
+
+
+def storage_setting(spark: SparkSession, name: str) -> str | None:
+    """Return a Hadoop setting as Spark's own readers see it: the session's, or else the application's."""
+    return spark.conf.get(name, None) or spark._jsc.hadoopConfiguration().get(name) or None
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
