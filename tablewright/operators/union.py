@@ -1,58 +1,209 @@
-"""Concatenate batches whose columns and types have drifted apart."""
+"""Concatenate batches whose columns and types have drifted apart, without changing any value.
+
+Types alone cannot say how to widen: whether integers fit doubles depends on the integers. So each batch comes with
+statistics of its columns, best taken while it is written, and a column's type is chosen from all of them at once.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.frames import union_all
-from tablewright.functions.names import sql_name
+from tablewright.functions.names import sql_name, unique_names
+from tablewright.functions.times import is_zoned_time, is_zoned_time_sql, zoned_time
+from tablewright.operators.layout import UNPARSED_SUFFIX
+from tablewright.operators.projection import Role
 
 NESTED_TYPES = (T.ArrayType, T.MapType, T.StructType, T.VariantType)
 
+_BINARY_FLOATS = (T.FloatType, T.DoubleType)
+_LONG_AS_DECIMAL, _MAX_DIGITS = T.DecimalType(19, 0), 38
+
+
+class ColumnStats(NamedTuple):
+    """How many values a column has, how many of them a double would change, and how many are zoned times as text."""
+
+    values: int
+    inexact: int
+    times: int
+
+
+BatchStats = Mapping[str, ColumnStats]
+
+# What has to be assumed of a stream, which cannot be measured.
+_UNKNOWN = ColumnStats(values=1, inexact=1, times=0)
+
+
+def union_batches(batches: Sequence[DataFrame], stats: Sequence[BatchStats] | None = None) -> DataFrame:
+    """Union by column name, keeping repeats. Missing columns are null. The order of the batches changes no type.
 
-def union_batches(batches: Sequence[DataFrame]) -> DataFrame:
-    """Union by column name, keeping repeats. Missing columns are null and conflicting types widen."""
+    - A batch without values in a column has no say in its type.
+    - Numbers become longs, decimals or doubles if that rounds none of them, and text otherwise.
+    - Timestamps stay timestamps. Other values are converted if they are zoned times, or else go to ``NAME_UNPARSED``.
+    - Anything else that conflicts becomes text, nested values as JSON.
+
+    Without ``stats``, the columns whose types conflict are measured first, in one job.
+    """
     if len(batches) == 1:
         return batches[0]
-    types: dict[str, T.DataType] = {}
-    for batch in batches:
+    fields = defaultdict(dict)
+    for number, batch in enumerate(batches):
         for field in batch.schema:
-            types[field.name] = widen(types.get(field.name, field.dataType), field.dataType)
-    schema = T.StructType([T.StructField(name, data_type) for name, data_type in types.items()])
-    return union_all([align(batch, schema) for batch in batches])
+            fields[field.name][number] = field
+    conflicts = {name for name, own in fields.items() if len({field.dataType for field in own.values()}) > 1}
+    if conflicts and stats is None:
+        stats = _measure(batches, conflicts)
+
+    schema, unparsed = T.StructType(), {}
+    taken = [name for name, own in fields.items() if _common_metadata(own.values()).get("role") != Role.UNPARSED]
+    for name, own in fields.items():
+        found = [(field.dataType, stats[at][name] if name in conflicts else _UNKNOWN) for at, field in own.items()]
+        filled = [(data_type, seen) for data_type, seen in found if seen.values] or found
+        widest = _widen({data_type for data_type, _ in filled}, any(seen.inexact for _, seen in filled))
+        schema.add(name, widest, metadata=_common_metadata(own.values()))
+        if widest == T.TimestampType() and any(kind != widest and seen.values > seen.times for kind, seen in filled):
+            unparsed[unique_names([name + UNPARSED_SUFFIX], taken)[0]] = name
+    for name in sorted(unparsed.keys() - fields.keys()):
+        schema.add(name, T.StringType(), metadata={"role": Role.UNPARSED})
+    return union_all([align(_with_unparsed(batch, unparsed), schema) for batch in batches])
 
 
 def align(batch: DataFrame, schema: T.StructType) -> DataFrame:
     """Give a batch exactly the columns of ``schema``, by name."""
     present = {field.name: field.dataType for field in batch.schema}
     return batch.select(
-        *[_convert(field.name, present.get(field.name), field.dataType).alias(field.name) for field in schema]
+        [_convert(present.get(field.name), field).alias(field.name, metadata=field.metadata) for field in schema]
     )
 
 
-def widen(left: T.DataType, right: T.DataType) -> T.DataType:
-    """Return a type that holds both: a long, a double, an array of such, or else text."""
-    if left == right or isinstance(right, T.NullType):
-        return left
-    if isinstance(left, T.NullType):
-        return right
-    if isinstance(left, T.IntegralType) and isinstance(right, T.IntegralType):
+def observe_stats(batch: DataFrame) -> tuple[DataFrame, Callable[[], BatchStats]]:
+    """Return the batch, and a function that gives its statistics once it has been written. This costs no extra pass."""
+    seen = Observation()
+    measures = {
+        f"{measure}_{place}": sql
+        for place, field in enumerate(batch.schema)
+        for measure, sql in _measures(f"c{place}", field.dataType).items()
+    }
+
+    def stats() -> BatchStats:
+        found = seen.get
+        return {
+            name: ColumnStats(*(found.get(f"{measure}_{place}", 0) for measure in ColumnStats._fields))
+            for place, name in enumerate(batch.columns)
+        }
+
+    observed = _by_position(batch).observe(seen, *(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
+    return observed.toDF(*batch.columns), stats
+
+
+def _measure(batches: Sequence[DataFrame], names: Collection[str]) -> list[BatchStats]:
+    if any(batch.isStreaming for batch in batches):
+        return [
+            {own.name: _UNKNOWN._replace(inexact="inexact" in _measures("c", own.dataType)) for own in batch.schema}
+            for batch in batches
+        ]
+
+    def entry(place: int, data_type: T.DataType) -> str:
+        measures = _measures(f"c{place}", data_type)
+        return f"{place}, array({', '.join(measures.get(name, '0L') for name in ColumnStats._fields)})"
+
+    rows = []
+    for number, batch in enumerate(batches):
+        if entries := [entry(place, own.dataType) for place, own in enumerate(batch.schema) if own.name in names]:
+            rows.append(_by_position(batch).selectExpr(f"{number} AS batch", f"map({', '.join(entries)}) AS stats"))
+    found = dict(union_all(rows).collect())
+    return [
+        {batch.columns[place]: ColumnStats(*seen) for place, seen in found.get(number, {}).items()}
+        for number, batch in enumerate(batches)
+    ]
+
+
+def _by_position(batch: DataFrame) -> DataFrame:
+    """Name the columns ``c0``, ``c1`` and so on, as SQL text cannot spell every name."""
+    return batch.toDF(*(f"c{place}" for place in range(len(batch.columns))))
+
+
+def _measures(value: str, data_type: T.DataType) -> dict[str, str]:
+    """Return SQL for those of a column's statistics that can be other than 0."""
+    measures = {"values": f"count({value})"}
+    if is_inexact := _is_inexact_sql(value, data_type):
+        measures["inexact"] = f"count_if({is_inexact})"
+    if isinstance(data_type, T.StringType):
+        measures["times"] = f"count_if({is_zoned_time_sql(value)})"
+    return measures
+
+
+def _is_inexact_sql(value: str, data_type: T.DataType) -> str | None:
+    if isinstance(data_type, T.ArrayType):
+        inner = _is_inexact_sql("element", data_type.elementType)
+        return inner and f"exists({value}, element -> {inner})"
+    if not isinstance(data_type, T.LongType | T.DecimalType):
+        return None
+    # The greatest long is rounded up, and then cut back to itself by the cast.
+    return f"({value} = {2**63 - 1} OR NOT {value} <=> try_cast(double({value}) AS {data_type.simpleString()}))"
+
+
+def _widen(types: set[T.DataType], inexact: bool) -> T.DataType:
+    types = types - {T.NullType()} or types
+    if len(types) == 1:
+        return next(iter(types))
+    if T.TimestampType() in types:
+        return T.TimestampType()
+    if all(isinstance(kind, T.ArrayType) for kind in types):
+        elements = {kind.elementType for kind in types}
+        widest = _widen(elements, inexact)
+        is_lossless = elements <= {widest, T.NullType()} or isinstance(widest, T.NumericType | T.ArrayType)
+        return T.ArrayType(widest) if is_lossless else T.StringType()
+    if not all(isinstance(kind, T.NumericType) for kind in types):
+        return T.StringType()
+    if all(isinstance(kind, T.IntegralType) for kind in types):
         return T.LongType()
-    if isinstance(left, T.NumericType) and isinstance(right, T.NumericType):
-        return T.DoubleType()
-    if isinstance(left, T.ArrayType) and isinstance(right, T.ArrayType):
-        return T.ArrayType(widen(left.elementType, right.elementType))
-    return T.StringType()
-
-
-def _convert(name: str, source: T.DataType | None, target: T.DataType) -> Column:
-    if source is None:
-        return F.lit(None).cast(target)
-    column = F.col(sql_name(name))
-    if source == target:
-        return column
-    return F.to_json(column) if isinstance(source, NESTED_TYPES) and target == T.StringType() else column.cast(target)
+    if any(isinstance(kind, _BINARY_FLOATS) for kind in types):
+        return T.StringType() if inexact else T.DoubleType()
+    decimals = [kind if isinstance(kind, T.DecimalType) else _LONG_AS_DECIMAL for kind in types]
+    scale = max(kind.scale for kind in decimals)
+    digits = scale + max(kind.precision - kind.scale for kind in decimals)
+    return T.DecimalType(digits, scale) if digits <= _MAX_DIGITS else T.StringType()
+
+
+def _common_metadata(fields: Collection[T.StructField]) -> dict:
+    first, *others = fields
+    return first.metadata if all(field.metadata == first.metadata for field in others) else {}
+
+
+def _with_unparsed(batch: DataFrame, unparsed: Mapping[str, str]) -> DataFrame:
+    """Copy what cannot become a timestamp to the column that ``unparsed`` names for it."""
+    others = {field.name: field.dataType for field in batch.schema if field.dataType != T.TimestampType()}
+    texts = {spare: _as_text(name, others[name]) for spare, name in unparsed.items() if name in others}
+    return batch.withColumns({spare: F.when(~is_zoned_time(text), text) for spare, text in texts.items()})
+
+
+def _convert(source: T.DataType | None, target: T.StructField) -> Column:
+    name, wanted = target.name, target.dataType
+    if source == wanted:
+        return F.col(sql_name(name))
+    if source and wanted == T.StringType():
+        return _as_text(name, source)
+    if source and wanted == T.TimestampType():
+        return zoned_time(_as_text(name, source))
+    # A type that does not widen to the wanted one had no say, so its column is empty.
+    widens = source and _widen({source, wanted}, inexact=False) == wanted
+    return (F.col(sql_name(name)) if widens else F.lit(None)).cast(wanted)
+
+
+def _as_text(name: str, data_type: T.DataType) -> Column:
+    """Spell a value as JSON would. A plain cast gives an exponent to any double from ten million on."""
+    value = F.col(sql_name(name))
+    if isinstance(data_type, NESTED_TYPES):
+        return F.to_json(value, {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
+    if not isinstance(data_type, T.DoubleType):
+        return value.cast("string")
+    digits = value.try_cast("decimal(38, 22)").cast("string")
+    plain = F.regexp_replace(digits, r"(\.\d+?)0*\z", "$1")
+    return F.when(F.abs(value).between(1e-4, 1e15), plain).otherwise(value.cast("string"))
