@@ -38,6 +38,16 @@ def unnest(rows: DataFrame, *names: str, position: str = "pos", keep_all: bool =
     return _as_rows(children if keep_all else children.where(wanted), F.lit(to_pointer(names)), position)
 
 
+def unnest_root_array(rows: DataFrame, name: str, position: str = "pos") -> DataFrame:
+    """Replace each root row by the rows that the default rules make of its array ``name``.
+
+    Those are the array's objects, or its scalars and nulls if it ends in one of these, inner arrays aside.
+    """
+    voted = rows.withColumn("_objects_win", ends_in_object(member("element", name)))
+    children, element = unnest(voted, name, position=position, keep_all=True), F.col("element")
+    return children.where(~is_array(element) & (is_object(element) == F.col("_objects_win"))).drop("_objects_win")
+
+
 def root_scalar_rows(rows: DataFrame) -> DataFrame:
     """Give a row, with ``array_name``, for each scalar or null in a root array that does not end in an object."""
     arrays = _enter_members(rows, "array_name").where(is_array(F.col("element")))

@@ -22,7 +22,14 @@ from tablewright.operators.hierarchy import self_nested_rows, with_subtree_total
 from tablewright.operators.split import root_cells, split_rows
 from tablewright.operators.timestamps import promote_columns, timestamp_columns
 from tablewright.operators.typed import flatten_structs, typed_roots
-from tablewright.operators.unnest import object_scalar_rows, root_rows, root_scalar_rows, split_by_kind, unnest
+from tablewright.operators.unnest import (
+    object_scalar_rows,
+    root_rows,
+    root_scalar_rows,
+    split_by_kind,
+    unnest,
+    unnest_root_array,
+)
 from tablewright.queries.inputs import COMPANIES, CONTACTS, REPORTS, TRANSACTIONS, all_documents
 from tablewright.sources.tables import read_table
 
@@ -86,8 +93,9 @@ def assign_row_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unnest_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make a table of the companies' invoices, an array of objects at the root."""
-    return select_fields(_invoices(spark, data_dir), ["doc_id", "invoice_pos", *_KEYS], "element", INVOICE_FIELDS)
+    """Make a table of the companies' invoices, an array at the root. One that ends in scalars gives empty rows."""
+    invoices = unnest_root_array(_roots(spark, data_dir, COMPANIES), "invoices", position="invoice_pos")
+    return select_fields(invoices, ["doc_id", "invoice_pos", *_KEYS], "element", INVOICE_FIELDS)
 
 
 def unnest_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:

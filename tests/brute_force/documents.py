@@ -108,7 +108,7 @@ def assign_row_keys(tables):
 
 def unnest_invoices(tables):
     for row, doc in documents(tables, "companies"):
-        for pos, invoice in objects(doc, "invoices"):
+        for pos, invoice in chosen_elements(get(doc, "invoices", "array") or []):
             status, issued, currency = texts(invoice, "status", "issued", "currency")
             totals = number(invoice, "total"), get(invoice, "terms.days", "integer")
             yield row.doc_id, pos, get(invoice, "no", "integer"), status, instant(issued), currency, *totals
@@ -463,6 +463,29 @@ def merge_snapshot_changes(tables):
                 yield endpoint, run.run_id, name, inserted[name], deleted[name], left[name]
 
 
+def publish_table_versions(tables):
+    runs = by_run(tables)
+    for endpoint, history in completed_runs(tables).items():
+        on_time = {
+            run.run_id: [
+                (row, doc)
+                for row, doc in runs[endpoint, run.run_id]
+                if not run.finished_at or row.landed_at <= run.finished_at
+            ]
+            for run in history
+        }
+        versions = []
+        for run in sorted(history, key=lambda run: (run.finished_at is None, run.finished_at or 0, run.run_id)):
+            if on_time[run.run_id] and (not versions or history.index(run) > history.index(versions[-1][0])):
+                versions.append((run, on_time[run.run_id]))
+        for run in [run for run in history if runs[endpoint, run.run_id]][-1:]:
+            if len(runs[endpoint, run.run_id]) > len(on_time[run.run_id]):
+                versions.append((run, runs[endpoint, run.run_id]))
+        for version_no, (run, found) in enumerate(versions, 1):
+            for name, size in sum((table_sizes(row.endpoint_name, [doc]) for row, doc in found), Counter()).items():
+                yield endpoint, version_no, name, run.run_id, size, version_no == len(versions)
+
+
 def build_record_history(tables):
     for endpoint, history, states in snapshots(tables):
         starts = [run.started_at for run in history] + [None]
