@@ -42,7 +42,13 @@ def is_among(column: str, ids: Iterable[int]) -> Column:
     return F.expr(f"{column} IN ({listed})") if listed else F.lit(False)
 
 
-def spread(scan: DataFrame, key: str, min_splits_per_core: int = 1) -> DataFrame:
+def fingerprint(*identity: str, where: Column | None = None) -> Column:
+    """Sum up a set of rows by the columns that tell them apart, in any order. It is null for no rows."""
+    hashes = F.xxhash64(*identity) if where is None else F.when(where, F.xxhash64(*identity))
+    return F.when(F.count(hashes) > 0, F.format_string("%d/%x", F.count(hashes), F.bit_xor(hashes)))
+
+
+def spread(scan: DataFrame, key: str | Column, min_splits_per_core: int = 1) -> DataFrame:
     """Deal the rows of a small scan out evenly by a unique ``key``; a scan with enough splits is left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan if scan.rdd.getNumPartitions() >= cores * min_splits_per_core else scan.repartition(cores, key)

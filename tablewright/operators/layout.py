@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import dataclasses
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -21,12 +22,15 @@ from tablewright.functions.names import (
 )
 from tablewright.functions.times import is_zoned_time
 from tablewright.functions.variants import CONTAINER_KINDS, NUMBER_KINDS
+from tablewright.operators.fragments import FRAGMENT
 from tablewright.operators.projection import ColumnLayout, Origin, TableLayout
 from tablewright.operators.split import Policy, array_name, classify, policy_nodes
+from tablewright.operators.walk import ELEMENT_STEP
 from tablewright.workspace import cut_lineage
 
 POINTER_COLUMN = "JSON_POINTER"
 UNPARSED_SUFFIX = "_UNPARSED"
+ITEM_POSITION_SQL = "bigint(substring_index(pointer, '/', -1))"
 
 _TYPED_ARRAYS = ("ARRAY<BIGINT>", "ARRAY<STRING>", "ARRAY<BOOLEAN>")
 # What the profile notes of a value besides its kind. The default rules keep some arrays in cells, and need
@@ -41,6 +45,16 @@ _PRECISE_FLOAT = """WHEN {kind} = 'float' AND length(CAST({value} AS string)) >
     THEN 'too precise'"""
 
 
+@dataclasses.dataclass(frozen=True)
+class Lineage:
+    """Columns that say where rows came from, beside their keys. Fields of the same names give way to them."""
+
+    of_documents: Sequence[str] = ()
+    """Columns of the documents, which the root table gets under their upper-case names."""
+    of_items: Mapping[str, str] = dataclasses.field(default_factory=dict)
+    """For the rows of the outermost arrays, SQL over the variant ``element`` and its ``pointer``, by column name."""
+
+
 def profile_documents(documents: DataFrame, policy: Policy) -> DataFrame:
     """Count the values of each source by route and kind, and ``classify`` those counts.
 
@@ -57,7 +71,8 @@ def profile_documents(documents: DataFrame, policy: Policy) -> DataFrame:
     else:
         detail, measures = _ARRAY_TYPE, [F.count_if(is_zoned_time(F.col("text_value"))).alias("time_count")]
     facts = {"detail": f"CASE {_PRECISE_INTEGER} {detail} END"}
-    nodes = policy_nodes(documents.select("source_id", "source_name", "doc"), policy, facts)
+    needed = [name for name in documents.columns if name in ("source_id", "source_name", "doc", FRAGMENT)]
+    nodes = policy_nodes(documents.select(needed), policy, facts)
     values = nodes.groupBy("source_id", "source_name", "route", "kind", "objects_win", "detail")
     counts = values.agg(F.count("*").alias("count"), *measures)
     return classify(cut_lineage(counts), policy)
@@ -114,20 +129,18 @@ def table_fields(profile: DataFrame, policy: Policy) -> DataFrame:
     return fields.where(is_whole_row | (F.col("value_count") > 0) | ~F.col("meets_containers"))
 
 
-def plan_layouts(profile: DataFrame, policy: Policy, root_columns: Sequence[str] = ()) -> list[TableLayout]:
+def plan_layouts(profile: DataFrame, policy: Policy, lineage: Lineage = Lineage()) -> list[TableLayout]:
     """Give every field of every table a column. Only this schema, never a row, leaves the executors."""
     by_table = defaultdict(list)
     for field in sorted(collect_metadata(table_fields(profile, policy), "columns"), key=lambda field: field.pointer):
         by_table[field.source_id, field.table_name].append(field)
-    return [_layout(fields, policy, root_columns) for _, fields in sorted(by_table.items()) if fields[0].row_count]
+    return [_layout(fields, policy, lineage) for _, fields in sorted(by_table.items()) if fields[0].row_count]
 
 
-def _layout(fields: list[Row], policy: Policy, root_columns: Sequence[str]) -> TableLayout:
+def _layout(fields: list[Row], policy: Policy, lineage: Lineage) -> TableLayout:
     """Lay one table out, given the field that stands for its whole rows and then its other fields."""
     table, *members = fields
-    fixed = {
-        origin: _fixed_columns(origin, policy, root_columns) for origin in table.origins if not origin.outvoted
-    }
+    fixed = {origin: _fixed_columns(origin, policy, lineage) for origin in table.origins if not origin.outvoted}
     fixed_names = list(dict.fromkeys(name for columns in fixed.values() for name in columns))
 
     has_scalar_rows = table.value_count > 0 or any(origin.is_scalar_row for origin in fixed)
@@ -166,13 +179,13 @@ def _layout(fields: list[Row], policy: Policy, root_columns: Sequence[str]) -> T
     )
 
 
-def _fixed_columns(origin: Row, policy: Policy, root_columns: Sequence[str]) -> dict[str, str]:
+def _fixed_columns(origin: Row, policy: Policy, lineage: Lineage) -> dict[str, str]:
     """Return SQL, by name, for the keys and the other columns that do not come from a row's members."""
     if origin.parent_table is None:
-        copied = {name.upper(): sql_name(name) for name in root_columns}
+        copied = {name.upper(): sql_name(name) for name in lineage.of_documents}
         return {origin.own_key: "root_gid", LINEAGE_COLUMN: "source_name", **copied}
     parent_key = origin.parent_table + KEY_SUFFIX
     [own_key] = unique_names([origin.own_key], reserved=[parent_key])
-    return (
-        {own_key: "gid", parent_key: "parent_gid"} | ({POINTER_COLUMN: "pointer"} if policy is Policy.LOSSLESS else {})
-    )
+    pointer = {POINTER_COLUMN: "pointer"} if policy is Policy.LOSSLESS else {}
+    of_items = lineage.of_items if origin.row_route.count(ELEMENT_STEP) == 1 else {}
+    return {own_key: "gid", parent_key: "parent_gid", **pointer, **of_items}

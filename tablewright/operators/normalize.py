@@ -3,7 +3,8 @@
 The documents are parsed once and staged in a folder per source. One walk over them finds all tables and
 columns, and a second files the elements of their arrays by the place that they come from. Each table then
 reads only its own rows, so the work does not grow with the number of tables. No document is shuffled, and any
-number of sources share these three jobs.
+number of sources share these three jobs. The exception is a document with very many items, which is first dealt out
+in fragments, so that it is not walked by a single task.
 """
 
 from __future__ import annotations
@@ -13,8 +14,9 @@ import math
 import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, VariantType
 
@@ -23,15 +25,21 @@ from tablewright.functions.keys import document_key
 from tablewright.functions.names import sql_string
 from tablewright.functions.variants import is_object
 from tablewright.operators.documents import parse_documents
-from tablewright.operators.layout import plan_layouts, profile_documents
+from tablewright.operators.fragments import FRAGMENT, cut_documents, fragment_of, item_count
+from tablewright.operators.layout import Lineage, plan_layouts, profile_documents
 from tablewright.operators.projection import Origin, TableLayout, project_table
 from tablewright.operators.split import Policy, row_elements
 from tablewright.workspace import child_path, folder_bytes, fresh_folder, store
 
 # A task is given at least about this much of its table, so that small tables are not written in crumbs.
 MIN_BYTES_PER_TASK = 4 * 1024 * 1024
+# A document with more items than this in its root arrays is dealt out, at about so many items to a task.
+MAX_ITEMS_PER_TASK = 20_000
+# Where the rows of several tables are read together, this says whose they are. No field's name has a dot.
+SOURCE_COLUMN = "load.source"
 
-_ELEMENT = "source_name string, root_gid string, pointer string, gid string, parent_gid string, box array<variant>"
+_ELEMENT = """source_name string, root_gid string, pointer string, gid string, parent_gid string, box array<variant>,
+    source_id bigint, place string"""
 
 
 @dataclass(frozen=True)
@@ -44,17 +52,21 @@ class StagedTables:
     root_schema: StructType
 
     def read(self, layout: TableLayout) -> DataFrame:
-        spark = self.profile.sparkSession
+        return project_table(partial(self._rows_of, [layout.source_id]), layout)
 
-        def rows_of(origin: Origin) -> DataFrame:
-            path = f"{child_path(self.folder, 'elements' if origin.route else 'roots')}/source_id={layout.source_id}"
-            if origin.route:
-                path += f"/place={hashlib.md5(origin.route.encode()).hexdigest()}"
-            stored = spark.read.schema(_ELEMENT if origin.route else self.root_schema).parquet(path)
-            rows = stored.where(f"source_name = {sql_string(origin.source_name)}").selectExpr("*", "box[0] AS element")
-            return rows.coalesce(math.ceil(folder_bytes(spark, path) / MIN_BYTES_PER_TASK))
+    def read_alike(self, layout: TableLayout, source_ids: Sequence[int]) -> DataFrame:
+        """Read the tables that several sources make by the recipe of ``layout`` as one, with the ``SOURCE_COLUMN``."""
+        return project_table(partial(self._rows_of, source_ids), layout.with_fixed(SOURCE_COLUMN, "source_id"))
 
-        return project_table(rows_of, layout)
+    def _rows_of(self, source_ids: Sequence[int], origin: Origin) -> DataFrame:
+        spark, base = self.profile.sparkSession, child_path(self.folder, "elements" if origin.route else "roots")
+        place = f"/place={hashlib.md5(origin.route.encode()).hexdigest()}" if origin.route else ""
+        paths = [f"{base}/source_id={source_id}{place}" for source_id in source_ids]
+        reader = spark.read.schema(_ELEMENT if origin.route else self.root_schema).option("basePath", base)
+        wanted = f"source_name = {sql_string(origin.source_name)}"
+        wanted += "" if origin.route else f" AND {FRAGMENT}.first_pos IS NULL"
+        rows = reader.parquet(*paths).where(wanted).selectExpr("*", "box[0] AS element")
+        return rows.coalesce(math.ceil(sum(folder_bytes(spark, path) for path in paths) / MIN_BYTES_PER_TASK))
 
 
 def normalize(
@@ -85,23 +97,33 @@ def normalize(
 
 
 def stage_tables(
-    documents: DataFrame, folder: str, policy: Policy = Policy.DEFAULT, *, root_columns: Sequence[str] = ()
+    documents: DataFrame, folder: str, policy: Policy = Policy.DEFAULT, lineage: Lineage = Lineage()
 ) -> StagedTables:
     """Stage documents in ``folder`` and lay out their tables.
 
-    The documents have ``source_id``, ``source_name``, ``root_gid`` and ``doc``. Each source gets its own
-    tables and types. ``root_columns`` are copied into the root tables. A variant is stored inside an
-    array, which keeps Spark from inferring Parquet columns for it file by file.
+    The documents have ``source_id``, ``source_name``, ``root_gid`` and ``doc``, and may come in fragments. Each source
+    gets its own tables and types. A variant is stored inside an array, which keeps Spark from inferring Parquet
+    columns for it file by file.
     """
-    keys = ["source_id", "source_name", "root_gid"]
-    roots = store(documents.select(*keys, *root_columns, F.array("doc").alias("box")), folder, "roots", ["source_id"])
+    keys, seen = ["source_id", "source_name", "root_gid"], Observation()
+    items, box = item_count(F.col("doc")).alias("_items"), F.array("doc").alias("box")
+    rows = documents.select(*keys, *lineage.of_documents, fragment_of(documents), items, box)
+    is_large = F.col(FRAGMENT).isNull() & (F.col("_items") > MAX_ITEMS_PER_TASK)
+    sizes = F.sum(F.when(is_large, F.col("_items"))).alias("large_items"), F.count(FRAGMENT).alias("fragments")
+    roots = store(rows.observe(seen, *sizes), folder, "roots", ["source_id"])
+
+    large_items, fragments = (seen.get.get(name) for name in ("large_items", "fragments"))
+    identity = ["root_gid", FRAGMENT] if large_items or fragments else ["root_gid"]
+    walked = ["source_id", "source_name", *identity, F.get("box", 0).alias("doc")]
     # A split holds one source, and sources differ widely in cost per byte, so a few splits would not even out.
-    staged = spread(roots.select(*keys, F.get("box", 0).alias("doc")), "root_gid", min_splits_per_core=3)
+    staged = spread(roots.where(~is_large).select(walked), F.struct(*identity), min_splits_per_core=3)
+    if large_items:
+        tasks = max(documents.sparkSession.sparkContext.defaultParallelism, large_items // MAX_ITEMS_PER_TASK)
+        staged = staged.unionByName(cut_documents(roots.where(is_large).select(walked)).repartition(tasks, *identity))
 
     def lay_out() -> StagedTables:
         profile = profile_documents(staged, policy)
-        layouts = plan_layouts(profile, policy, root_columns)
-        return StagedTables(layouts, profile, folder, roots.drop("source_id").schema)
+        return StagedTables(plan_layouts(profile, policy, lineage), profile, folder, roots.schema)
 
     def file_elements() -> None:
         elements = row_elements(staged, policy).withColumns({"place": F.md5("route"), "box": F.array("element")})

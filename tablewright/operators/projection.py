@@ -8,8 +8,8 @@ ask for.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Hashable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from enum import StrEnum
 from typing import Literal
 
@@ -88,6 +88,23 @@ class TableLayout:
     fixed_names: tuple[str, ...]
     columns: tuple[ColumnLayout, ...]
 
+    @property
+    def recipe(self) -> Hashable:
+        """Tables of different sources with equal recipes have one schema, and one plan can make all of them."""
+        origins = tuple((own.source_name, own.route, own.elements, *own.fixed_columns.items()) for own in self.origins)
+        return origins, self.fixed_names, self.columns
+
+    def with_fixed(self, name: str, sql: str) -> TableLayout:
+        """Add a column that is SQL over the staged rows. The name must be one that no field can have."""
+        origins = tuple(replace(own, fixed_columns={**own.fixed_columns, name: sql}) for own in self.origins)
+        return replace(self, origins=origins, fixed_names=(*self.fixed_names, name))
+
+
+def key_of(table: DataFrame, role: Role) -> Column:
+    """Return a published table's own key or its parent's, whichever of its columns holds that for a row."""
+    names = [sql_name(field.name) for field in table.schema if field.metadata.get("role") == role]
+    return F.expr(f"coalesce({', '.join([*names, 'string(NULL)'])})")
+
 
 def project_table(rows_of: Callable[[Origin], DataFrame], layout: TableLayout) -> DataFrame:
     """Make the table from the rows of each of its origins, which have their keys and the variant ``element``."""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.keys import row_key
 from tablewright.functions.names import clean_name, key_name, sql_list, unescape_pointer
 from tablewright.functions.variants import SCALAR_KINDS, arrays_ending_in_objects, is_array_sql, is_object_sql
+from tablewright.operators.fragments import FRAGMENT, as_in_whole_documents
 from tablewright.operators.walk import COMPILED_LEVELS, ELEMENT_STEP, descend, describe, roots, walk, walk_on
 
 
@@ -63,8 +64,9 @@ def row_elements(documents: DataFrame, policy: Policy) -> DataFrame:
         nodes = walk(documents, facts={"element": element})
     else:
         nodes = _row_nodes(documents).withColumn("element", F.expr(element.format(value="value")))
-    own_columns = [name for name in documents.columns if name != "doc"]
-    return nodes.where(F.col("shape").endswith("e")).select(*own_columns, "route", "pointer", *keys_of_row(), "element")
+    own_columns = [name for name in documents.columns if name not in ("doc", FRAGMENT)]
+    rows = as_in_whole_documents(nodes.where(F.col("shape").endswith("e")))
+    return rows.select(*own_columns, "route", "pointer", *keys_of_row(), "element")
 
 
 def keys_of_row() -> list[Column]:
@@ -97,12 +99,13 @@ def lost_scalars(documents: DataFrame) -> DataFrame:
 def policy_nodes(documents: DataFrame, policy: Policy, facts: Mapping[str, str]) -> DataFrame:
     """Walk as much of the documents as the policy can use, giving nodes that :func:`classify` takes."""
     if policy is Policy.DEFAULT:
-        return walk_on(_root_members(documents, keep_parents=True), facts=facts, levels=COMPILED_LEVELS - 1)
+        members = _root_members(documents, keep_parents=True)
+        return as_in_whole_documents(walk_on(members, facts=facts, levels=COMPILED_LEVELS - 1))
     if policy is Policy.LOSSLESS:
         nodes = walk(documents, facts=facts)
     else:
         nodes = describe(_root_nodes(documents, keep_parents=True), facts)
-    return nodes.withColumn("objects_win", F.lit(None).cast("boolean"))
+    return as_in_whole_documents(nodes).withColumn("objects_win", F.lit(None).cast("boolean"))
 
 
 def classify(nodes: DataFrame, policy: Policy) -> DataFrame:
@@ -155,7 +158,9 @@ def _root_members(documents: DataFrame, *, keep_parents: bool) -> DataFrame:
     """Step into the root's members, noting of each array whether its objects or its scalars count."""
     voted = documents.withColumn("_of_objects", arrays_ending_in_objects(F.col("doc")))
     members = descend(roots(voted), keep_parents=keep_parents)
-    return members.selectExpr("* EXCEPT (_of_objects)", "array_contains(_of_objects, path) AS objects_win")
+    vote = "array_contains(_of_objects, path)"
+    vote = f"coalesce({FRAGMENT}.objects_win, {vote})" if FRAGMENT in documents.columns else vote
+    return members.selectExpr("* EXCEPT (_of_objects)", f"{vote} AS objects_win")
 
 
 def _is_outvoted() -> Column:

@@ -65,12 +65,15 @@ def document_cells(documents: DataFrame) -> DataFrame:
     return cells.select("source_name", "table_name", "gid", "parent_gid", "column_name", "data_type", *values)
 
 
-def table_cells(table: DataFrame) -> DataFrame:
-    """List the non-null data cells of a published table, going by the names, types and roles stored with it."""
+def table_cells(table: DataFrame, label: str | None = None) -> DataFrame:
+    """List the non-null data cells of a published table, going by the names, types and roles stored with it.
+
+    The fields of the struct column ``label`` come first in each cell.
+    """
     roles, values = defaultdict(list), defaultdict(dict)
     plain_names = [f"c{position}" for position in range(len(table.columns))]
     for column, field in zip(plain_names, table.schema, strict=True):
-        role = field.metadata.get("role")
+        role = "label" if field.name == label else field.metadata.get("role")
         roles[role].append(column)
         if role == Role.ARRAYS:
             values["array"][field.name] = f"to_json({column})" if isinstance(field.dataType, NESTED_TYPES) else column
@@ -87,6 +90,7 @@ def table_cells(table: DataFrame) -> DataFrame:
         return f"zip_with(array({names}), array({columns}), (_name, _value) -> if(_value IS NULL, NULL, {cell}))"
 
     return table.toDF(*plain_names).selectExpr(
+        *[f"{column}.*" for column in roles["label"]],
         f"coalesce({', '.join([*roles[Role.KEY], 'string(NULL)'])}) AS gid",
         f"coalesce({', '.join([*roles[Role.PARENT_KEY], 'string(NULL)'])}) AS parent_gid",
         f"inline(array_compact(concat({', '.join(map(cells, list(values) or ['string']))})))",

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from tablewright.frames import collect_metadata, local_frame, union_all
 from tablewright.functions.variants import as_boolean, as_double, as_identifier, as_long, as_string
 from tablewright.operators.documents import parse_documents, record_id, select_fields
+from tablewright.operators.layout import Lineage
 from tablewright.operators.snapshots import RUN, completed_runs, current_runs
 from tablewright.operators.split import Policy
 from tablewright.operators.typed import booleans_to_text
-from tablewright.operators.union import union_batches
+from tablewright.operators.union import align
 from tablewright.queries.flattening import COMPANY_FIELDS
 from tablewright.queries.inputs import (
     COMPANIES,
@@ -115,7 +116,8 @@ def replace_warehouse_table(spark: SparkSession, data_dir: str) -> DataFrame:
         last_runs = {run.endpoint_id: run for run in oldest_first}
         publisher.publish_tables(_contact_loads(staged, first_runs.values())).raise_for_failures()
         tables = publisher.publish_tables(_contact_loads(staged, last_runs.values())).raise_for_failures().tables
-    return union_batches([rows.drop("run_no", "score_text").limit(0), *map(publisher.read, tables)])
+    blank = rows.drop("run_no", "score_text").limit(0)
+    return union_all([blank, *(align(publisher.read(table), blank.schema) for table in tables)])
 
 
 def append_root_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,7 +162,7 @@ def preview_loaded_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     targets = [snapshot_target(*run) for run in collect_metadata(runs, "endpoints", MAX_ENDPOINTS)]
     documents = current_documents(spark, data_dir).withColumn("record_id", record_id())
     publication = publisher.publish_documents(
-        documents, targets, Policy.ROOT_ONLY, ["endpoint_id", "doc_id", "record_id"]
+        documents, targets, Policy.ROOT_ONLY, Lineage(["endpoint_id", "doc_id", "record_id"])
     )
 
     blank = local_frame(spark, [], "endpoint_id bigint, doc_id bigint, record_id string")

@@ -15,6 +15,7 @@ from tablewright.frames import collect_metadata, is_among, latest_by, local_fram
 from tablewright.workspace import path_exists
 
 WRITTEN, RETIRED, NO_DATA, FAILED, COMPLETED = "written", "retired", "no_data", "failed", "completed"
+SUPERSEDED = "superseded"
 
 _EVENT_SCHEMA = """endpoint_id bigint, job_id bigint, kind string, message string, table_name string, records bigint,
     location string, revision string"""
@@ -59,12 +60,20 @@ class AuditLog:
         return self.spark.read.schema(_LOG_SCHEMA).parquet(self.path)
 
     def record(self, events: Iterable[Event]) -> None:
-        """Append the events that are not in the log yet, as one file, so all of them or none."""
+        """Append the events that are not in the log yet, as one file, so all of them or none.
+
+        They are stamped a microsecond apart, so that the log keeps their order.
+        """
         distinct = list(dict.fromkeys(events))
         if not distinct:
             return
-        stamped = local_frame(self.spark, distinct, _EVENT_SCHEMA).selectExpr(
-            "xxhash64(to_json(struct(*))) AS log_id", "*", "now() AS logged_at", "now() AS received_at"
+        numbered = [(*event, place) for place, event in enumerate(distinct)]
+        moment = "timestamp_micros(unix_micros(now()) + place)"
+        stamped = local_frame(self.spark, numbered, f"{_EVENT_SCHEMA}, place bigint").selectExpr(
+            f"xxhash64(to_json(struct({', '.join(Event._fields)}))) AS log_id",
+            *Event._fields,
+            f"{moment} AS logged_at",
+            f"{moment} AS received_at",
         )
         with _APPENDING:
             known = self.read().where(is_among("job_id", (event.job_id for event in distinct)))

@@ -1,4 +1,7 @@
-"""The places that hold published tables: Spark's catalog, a JDBC database, or folders of CSV files."""
+"""The places that hold published tables: versioned Parquet, Spark's catalog, folders of CSV files, or a JDBC database.
+
+Each first takes an endpoint's tables out of its readers' sight, one by one, and then commits them together.
+"""
 
 from __future__ import annotations
 
@@ -6,25 +9,31 @@ import hashlib
 import json
 import re
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 from threading import Lock
 from typing import Protocol, runtime_checkable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
-from tablewright.frames import local_frame
+from tablewright.frames import local_frame, run_concurrently
 from tablewright.functions.names import sql_name, sql_string
+from tablewright.operators.normalize import SOURCE_COLUMN
 from tablewright.operators.union import NESTED_TYPES
-from tablewright.sources.extracts import NAMES_FILE, TABLES_FOLDER, VERSIONS_FOLDER
-from tablewright.workspace import child_path, move, path_exists, qualified_path, read_text, write_text
+from tablewright.sinks.table_sets import Manifests, StoredTable
+from tablewright.sources.extracts import MANIFESTS_FOLDER, NAMES_FILE, TABLES_FOLDER, VERSIONS_FOLDER
+from tablewright.sources.key_ranges import Key, quantile_bounds, range_conditions, sql_literal
+from tablewright.workspace import child_path, folder_name, move, path_exists, qualified_path, read_text, write_text
 
 BATCH_ROWS = 100_000
 BATCH_COLUMN = "load.batch"
+# Where many stored tables are read in one scan, this says which of them a row is from.
+TABLE_COLUMN = "load.table"
 
 # RFC 4180: quotes are doubled, and spaces and line breaks inside a value are part of it.
 _CSV_FORMAT = {
@@ -68,13 +77,13 @@ class Destination(Protocol):
     def location(self, target: Target) -> str:
         """Name the schema or folder in which the target's table names must be unique."""
 
-    def prepare(self, target: Target, table: str, rows: DataFrame) -> Callable[[], None]:
-        """Do as much of a full replacement as readers cannot notice, and return the step that completes it."""
+    def prepare(self, target: Target, table: str, rows: DataFrame) -> StoredTable:
+        """Write a table's new rows where no reader sees them."""
 
-    def read(self, target: Target, table: str) -> DataFrame: ...
+    def commit(self, target: Target, revision: str, tables: Mapping[str, StoredTable], retired: Sequence[str]) -> None:
+        """Serve all the prepared tables together, and no longer the old rows of the ``retired`` ones."""
 
-    def retire(self, target: Target, table: str) -> None:
-        """Stop serving the old rows of a table that the source no longer makes."""
+    def read(self, target: Target, table: str) -> DataFrame: ...
 
 
 @dataclass(frozen=True)
@@ -87,7 +96,7 @@ class BatchedLoad:
 
     empty: Callable[[], None]
     append: Callable[[DataFrame, Sequence[int]], dict[int, int]]
-    complete: Callable[[], None]
+    table: StoredTable
 
 
 @runtime_checkable
@@ -97,30 +106,112 @@ class Warehouse(Destination, Protocol):
 
 
 @dataclass(frozen=True)
-class CatalogWarehouse:
-    """Parquet tables under ``root``, registered in Spark's catalog with one schema per tenant, database and schema.
+class FileDestination(ABC):
+    """Tables as folders under ``root``, committed by a manifest per endpoint and version.
 
-    Each load goes to a new folder, registered in a side schema, and the published name is a view of it. One
-    statement points the view at the next load, so readers always find a whole table and running queries keep
-    their files. Old folders are left to the storage's retention rules.
+    Readers who go by :meth:`snapshot` always get one whole version. After a commit, the tables are also *served* under
+    fixed names, for tools that know nothing of manifests. Those names cannot all change at once, so the old tables
+    are withdrawn before any new one is served: such a tool may miss a table for a moment, but never mixes two
+    versions. Old versions are left to the storage's retention rules.
     """
 
     spark: SparkSession
     root: str
+
+    def manifests(self, target: Target) -> Manifests:
+        place = (target.tenant, target.endpoint_id)
+        return Manifests(self.spark, child_path(f"{child_path(self.root)}/{MANIFESTS_FOLDER}", *place))
+
+    def snapshot(self, target: Target, number: int | None = None) -> dict[str, DataFrame]:
+        """Return all tables of an endpoint's current version, or of the one with the given number."""
+        version = self.manifests(target).current() if number is None else self.manifests(target).version(number)
+        tables = version.tables if version else {}
+        return {name: self._open(self._located(target, name, table)) for name, table in tables.items()}
+
+    def current_tables(self, target: Target) -> dict[str, StoredTable]:
+        """Say where the tables of an endpoint's current version are."""
+        version = self.manifests(target).current()
+        return {name: self._located(target, name, table) for name, table in version.tables.items()} if version else {}
+
+    def read(self, target: Target, table: str) -> DataFrame:
+        version = self.manifests(target).current()
+        if version and table in version.tables:
+            return self._open(self._located(target, table, version.tables[table]))
+        return self._read_served(target, table)
+
+    def scan(self, tables: Mapping[int, StoredTable], schema: StructType | None = None) -> DataFrame:
+        """Read any number of tables of one schema, or without one just their rows, with the ``TABLE_COLUMN``."""
+        if not tables:
+            return local_frame(self.spark, [], StructType([*(schema or ())]).add(TABLE_COLUMN, "integer"))
+        labels = [(qualified_path(self.spark, table.place), label) for label, table in tables.items()]
+        rows = self._reader(schema or StructType([StructField("any.name", StringType())]))
+        rows = rows.option("mode", "FAILFAST" if schema else "PERMISSIVE").load([place for place, _ in labels])
+        file = F.url_decode(F.replace(rows.metadataColumn("_metadata").file_path, F.lit("+"), F.lit("%2B")))
+        folder = F.regexp_replace(file, rf"(?:/\Q{BATCH_COLUMN}\E=\d+)?/[^/]*\z", "")
+        columns = [sql_name(field.name) for field in schema or ()]
+        places = local_frame(self.spark, labels, f"`load.place` string, {sql_name(TABLE_COLUMN)} int")
+        placed = rows.select(*columns, folder.alias("load.folder")).join(places, F.expr("`load.folder` = `load.place`"))
+        return placed.select(*columns, sql_name(TABLE_COLUMN))
+
+    def prepare(self, target: Target, table: str, rows: DataFrame) -> StoredTable:
+        folder = self._new_folder(target, table)
+        return self._finish(target, table, StoredTable(folder, self._write(rows, folder)))
+
+    def prepare_alike(self, tables: Mapping[int, tuple[Target, str]], rows: DataFrame) -> dict[int, StoredTable]:
+        """Prepare tables of one schema in one job. ``tables`` gives each value of the ``SOURCE_COLUMN`` its table."""
+        shared, prepared = f"{child_path(self.root)}/{VERSIONS_FOLDER}/{uuid.uuid4().hex}", {}
+        schema = StructType([own for own in self._write(rows, shared, SOURCE_COLUMN) if own.name != SOURCE_COLUMN])
+        for source_id, (target, table) in tables.items():
+            folder = self._new_folder(target, table)
+            move(self.spark, f"{shared}/{SOURCE_COLUMN}={source_id}", folder)
+            prepared[source_id] = self._finish(target, table, StoredTable(folder, schema))
+        return prepared
+
+    def commit(self, target: Target, revision: str, tables: Mapping[str, StoredTable], retired: Sequence[str]) -> None:
+        """Repeating a commit makes no second version, and finishes serving the current one."""
+        manifests = self.manifests(target)
+        manifests.commit(target.run_id, f"{self.location(target)} {revision}", tables)
+        self._serve(target, manifests.current().tables, retired)
+
+    @abstractmethod
+    def location(self, target: Target) -> str: ...
+
+    @abstractmethod
+    def _new_folder(self, target: Target, table: str) -> str: ...
+
+    @abstractmethod
+    def _write(self, rows: DataFrame, folder: str, *partition_by: str) -> StructType:
+        """Write rows, and return the schema by which they are read back."""
+
+    @abstractmethod
+    def _reader(self, schema: StructType) -> DataFrameReader: ...
+
+    @abstractmethod
+    def _serve(self, target: Target, tables: Mapping[str, StoredTable], retired: Sequence[str]) -> None: ...
+
+    @abstractmethod
+    def _read_served(self, target: Target, table: str) -> DataFrame: ...
+
+    def _finish(self, target: Target, name: str, table: StoredTable) -> StoredTable:
+        return table
+
+    def _located(self, target: Target, name: str, table: StoredTable) -> StoredTable:
+        return table
+
+    def _open(self, table: StoredTable) -> DataFrame:
+        return self._reader(table.schema).load(table.place)
+
+
+@dataclass(frozen=True)
+class VersionedWarehouse(FileDestination):
+    """Parquet tables that are known by their manifests alone, so publishing them calls no catalog."""
+
     schema_prefix: str = ""
 
     def location(self, target: Target) -> str:
         names = (target.tenant, target.database.upper().lower(), target.schema.upper().lower())
         return self.schema_prefix + "__".join(map(_identifier, names))
 
-    def table_name(self, target: Target, table: str) -> str:
-        return f"`{self.location(target)}`.`{_identifier(table.lower())}`"
-
-    def prepare(self, target: Target, table: str, rows: DataFrame) -> Callable[[], None]:
-        folder = self._folder(target, table, uuid.uuid4().hex)
-        rows.write.parquet(folder)
-        return partial(self._switch, target, table, folder, rows.schema)
-
     def batched_load(self, target: Target, table: str, schema: StructType, load_id: str) -> BatchedLoad:
         folder = self._folder(target, table, load_id)
 
@@ -130,120 +221,150 @@ class CatalogWarehouse:
             return _batch_sizes(self.spark.read.schema(rows.schema).option("basePath", folder).parquet(*batches))
 
         empty = partial(local_frame(self.spark, [], schema).write.parquet, folder, "ignore")
-        return BatchedLoad(empty, append, partial(self._switch, target, table, folder, schema))
-
-    def read(self, target: Target, table: str) -> DataFrame:
-        return self.spark.table(self.table_name(target, table))
-
-    def retire(self, target: Target, table: str) -> None:
-        self.spark.sql(f"DROP VIEW IF EXISTS {self.table_name(target, table)}")
-        self._forget_versions(target, table)
+        return BatchedLoad(empty, append, StoredTable(folder, schema))
 
     def _folder(self, target: Target, *names: str) -> str:
         return child_path(qualified_path(self.spark, self.root), self.location(target), *names)
 
-    def _switch(self, target: Target, table: str, folder: str, columns: StructType) -> None:
-        view, (versions, stem) = self.table_name(target, table), self._versions(target, table)
-        version, home = f"{stem}_{uuid.uuid4().hex}", sql_string(self._folder(target))
-        load = f"`{versions}`.{version}"
-        with _CREATING_SCHEMA:
-            for schema in (self.location(target), versions):
-                if not self.spark.catalog.databaseExists(f"`{schema}`"):
-                    self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}` LOCATION {home}")
-        self.spark.catalog.createTable(load, folder, "parquet", columns, recursiveFileLookup="true")
-        existed = self.spark.catalog.tableExists(view)
-        self.spark.sql(f"{'ALTER' if existed else 'CREATE'} VIEW {view} AS SELECT * FROM {load}")
-        if existed:
-            self._forget_versions(target, table, but=version)
-
-    def _versions(self, target: Target, table: str) -> tuple[str, str]:
-        """Return the side schema, and how the names of a table's loads in it begin."""
-        return f"{self.location(target)}__versions", f"t{hashlib.md5(table.encode()).hexdigest()}"
-
-    def _forget_versions(self, target: Target, table: str, but: str | None = None) -> None:
-        """Take old loads out of the catalog. They are external tables, so their files stay."""
-        versions, stem = self._versions(target, table)
-        if self.spark.catalog.databaseExists(f"`{versions}`"):
-            for row in self.spark.sql(f"SHOW TABLES IN `{versions}` LIKE '{stem}_*'").collect():
-                if row.tableName != but:
-                    self.spark.sql(f"DROP TABLE IF EXISTS `{versions}`.{row.tableName}")
+    def _new_folder(self, target: Target, table: str) -> str:
+        return self._folder(target, table, uuid.uuid4().hex)
 
+    def _write(self, rows: DataFrame, folder: str, *partition_by: str) -> StructType:
+        rows.write.partitionBy(*partition_by).parquet(folder)
+        return rows.schema
 
-@dataclass(frozen=True)
-class CsvExtracts:
-    """CSV tables for BI tools, each a folder ``tenant/api/endpoints/TABLE.csv`` with its schema beside the parts.
+    def _reader(self, schema: StructType) -> DataFrameReader:
+        return self.spark.read.format("parquet").schema(schema).option("recursiveFileLookup", True)
+
+    def _serve(self, target: Target, tables: Mapping[str, StoredTable], retired: Sequence[str]) -> None:
+        """There are no fixed names to serve."""
+
+    def _read_served(self, target: Target, table: str) -> DataFrame:
+        raise LookupError(f"endpoint {target.endpoint_id} has no table {table}")
 
-    A table is written in full under ``_versions`` and then changes places with the old one, which is left
-    there to the storage's retention rules.
+
+class CatalogWarehouse(VersionedWarehouse):
+    """Versioned Parquet tables that Spark's catalog serves, with one schema per tenant, database and schema.
+
+    Each load is registered in a side schema, and the published name is a view of it. Running queries keep their files.
     """
 
-    spark: SparkSession
-    root: str
+    def table_name(self, target: Target, table: str) -> str:
+        return f"`{self.location(target)}`.`{_identifier(table.lower())}`"
+
+    def _read_served(self, target: Target, table: str) -> DataFrame:
+        return self.spark.table(self.table_name(target, table))
+
+    def _serve(self, target: Target, tables: Mapping[str, StoredTable], retired: Sequence[str]) -> None:
+        """The first view is switched in place, so an endpoint's root table is never missing."""
+        sql, side = self.spark.sql, f"`{self.location(target)}__versions`"
+        with _CREATING_SCHEMA:
+            for schema in (f"`{self.location(target)}`", side):
+                if is_new := not self.spark.catalog.databaseExists(schema):
+                    sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {sql_string(self._folder(target))}")
+        stem = f"e{hashlib.md5(str(target.endpoint_id).encode()).hexdigest()}"
+        old_loads = [] if is_new else sql(f"SHOW TABLES IN {side} LIKE '{stem}_*'").collect()
+        for name in [*list(tables)[1:], *retired] if old_loads else retired:
+            sql(f"DROP VIEW IF EXISTS {self.table_name(target, name)}")
+
+        def point_view(name: str) -> None:
+            view, load, table = self.table_name(target, name), f"{side}.{stem}_{uuid.uuid4().hex}", tables[name]
+            self.spark.catalog.createTable(load, table.place, "parquet", table.schema, recursiveFileLookup="true")
+            sql(f"{'ALTER' if self.spark.catalog.tableExists(view) else 'CREATE'} VIEW {view} AS SELECT * FROM {load}")
+
+        for names in (list(tables)[:1], list(tables)[1:]):
+            run_concurrently(self.spark, point_view, names)
+        for load in old_loads:
+            sql(f"DROP TABLE IF EXISTS {side}.{load.tableName}")
+
+
+class CsvExtracts(FileDestination):
+    """CSV tables for BI tools, each served as a folder ``tenant/api/endpoints/TABLE.csv`` with its schema in it.
+
+    A table is written under ``_versions``, is moved to its served name after the commit, and goes back when it is
+    replaced. A retired table keeps its header, so that workbooks which name it still open.
+    """
 
     def location(self, target: Target) -> str:
         return child_path(self.root, target.tenant, target.api, TABLES_FOLDER)
 
-    def prepare(self, target: Target, table: str, rows: DataFrame) -> Callable[[], None]:
-        folder, flat = self._folder(target, table), _nested_as_json(rows)
-        new, old = (f"{child_path(self.root)}/{VERSIONS_FOLDER}/{uuid.uuid4().hex}" for _ in range(2))
-        flat.write.options(**_CSV_FORMAT, maxRecordsPerFile=_CSV_ROWS_PER_FILE).csv(new)
-        write_text(self.spark, f"{new}/{_SCHEMA_FILE}", flat.schema.json())
-        names = {"tenant": target.tenant, "api": target.api, "table_name": table}
-        write_text(self.spark, f"{new}/{NAMES_FILE}", json.dumps(names))
-
-        def swap() -> None:
-            if replaces := path_exists(self.spark, folder):
-                move(self.spark, folder, old)
-            try:
-                move(self.spark, new, folder)
-            except Exception:
-                if replaces:
-                    move(self.spark, old, folder)
-                raise
+    def _served_folder(self, target: Target, table: str) -> str:
+        return child_path(self.location(target), f"{table}.csv")
 
-        return swap
+    def _new_folder(self, target: Target, table: str) -> str:
+        return f"{child_path(self.root)}/{VERSIONS_FOLDER}/{uuid.uuid4().hex}"
 
-    def read(self, target: Target, table: str) -> DataFrame:
-        """Read a table back unchanged. With a null marker that no value equals, ``""`` stays the empty string."""
-        folder = self._folder(target, table)
+    def _write(self, rows: DataFrame, folder: str, *partition_by: str) -> StructType:
+        flat = _nested_as_json(rows)
+        flat.write.partitionBy(*partition_by).options(**_CSV_FORMAT, maxRecordsPerFile=_CSV_ROWS_PER_FILE).csv(folder)
+        return flat.schema
+
+    def _finish(self, target: Target, name: str, table: StoredTable) -> StoredTable:
+        names = {"tenant": target.tenant, "api": target.api, "table_name": name, "home": table.place.rpartition("/")[2]}
+        write_text(self.spark, f"{table.place}/{_SCHEMA_FILE}", table.schema.json())
+        write_text(self.spark, f"{table.place}/{NAMES_FILE}", json.dumps(names))
+        return table
+
+    def _reader(self, schema: StructType) -> DataFrameReader:
+        """With a null marker that no value equals, ``""`` stays the empty string."""
+        options = {**_CSV_FORMAT, "multiLine": True, "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
+        return self.spark.read.format("csv").schema(schema).options(**options)
+
+    def _located(self, target: Target, name: str, table: StoredTable) -> StoredTable:
+        is_served = not path_exists(self.spark, table.place)
+        return replace(table, place=self._served_folder(target, name)) if is_served else table
+
+    def _read_served(self, target: Target, table: str) -> DataFrame:
+        folder = self._served_folder(target, table)
         schema = StructType.fromJson(json.loads(read_text(self.spark, f"{folder}/{_SCHEMA_FILE}")))
-        reader = self.spark.read.schema(schema).options(**_CSV_FORMAT)
-        return reader.csv(folder, multiLine=True, mode="FAILFAST", nullValue=uuid.uuid4().hex)
+        return self._open(StoredTable(folder, schema))
 
-    def retire(self, target: Target, table: str) -> None:
-        """Keep the header only, so that workbooks which name the table still open."""
-        self.prepare(target, table, local_frame(self.spark, [], self.read(target, table).schema))()
+    def _serve(self, target: Target, tables: Mapping[str, StoredTable], retired: Sequence[str]) -> None:
+        waiting = {name: table for name, table in tables.items() if path_exists(self.spark, table.place)}
+        old = [name for name in (*waiting, *retired) if path_exists(self.spark, self._served_folder(target, name))]
+        for name in set(old).difference(waiting, tables):
+            header = local_frame(self.spark, [], self._read_served(target, name).schema)
+            waiting[name] = self.prepare(target, name, header)
+        for name in waiting.keys() & old:
+            self._withdraw(self._served_folder(target, name))
+        for name, table in waiting.items():
+            move(self.spark, table.place, self._served_folder(target, name))
 
-    def _folder(self, target: Target, table: str) -> str:
-        return child_path(self.location(target), f"{table}.csv")
+    def _withdraw(self, served: str) -> None:
+        names = f"{served}/{NAMES_FILE}"
+        home = json.loads(read_text(self.spark, names)).get("home") if path_exists(self.spark, names) else None
+        move(self.spark, served, f"{child_path(self.root)}/{VERSIONS_FOLDER}/{folder_name(home or uuid.uuid4().hex)}")
 
 
 @dataclass(frozen=True)
 class JdbcWarehouse:
     """Tables in a SQL database. ``url`` may name ``{tenant}`` and ``{database}``.
 
-    A load goes to a side table, which takes the table's name in one transaction. A task that is repeated after
-    it has committed would add its rows twice, so every load is counted first and fails if it is not exact.
-    Tables are read by sixteen tasks, split by their first column.
+    Loads go to side tables, and those of an endpoint take their tables' names in one transaction. A task that is
+    repeated after it has committed would add its rows twice, so every load is counted first and fails if it is not
+    exact. A table whose first column is an integer or a text is read in ranges of it, of about ``rows_per_task`` rows.
     """
 
     spark: SparkSession
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    rows_per_task: int = 2_000_000
+    random_sql: str = "RANDOM()"
+    """How the database draws a number between 0 and 1 for each row."""
 
     def location(self, target: Target) -> str:
         """Name the server by a hash of its address, which a change of credentials leaves as it is."""
         server = hashlib.sha256(_SECRET_IN_URL.sub("", self._url(target)).encode()).hexdigest()[:12]
         return f"{target.database}.{target.schema}".upper() + f"@{server}"
 
-    def prepare(self, target: Target, table: str, rows: DataFrame) -> Callable[[], None]:
+    def prepare(self, target: Target, table: str, rows: DataFrame) -> StoredTable:
         side = f"LOADING_{uuid.uuid4().hex}"
         sent = rows.count()
         self._write(target, side, rows, "errorifexists")
-        stored = self.read(target, side).count()
+        stored = self._count(target, _qualified(target, side))
         if sent != stored:
             raise RuntimeError(f"{table} would hold {stored} rows after {sent} were sent")
-        return partial(self._switch, target, table, side)
+        return StoredTable(side, rows.schema)
 
     def batched_load(self, target: Target, table: str, schema: StructType, load_id: str) -> BatchedLoad:
         side, batch = f"LOADING_{load_id}", _quoted(BATCH_COLUMN)
@@ -255,19 +376,69 @@ class JdbcWarehouse:
                 connection.createStatement().execute(f"DELETE FROM {these}")
             self._write(target, side, rows, "append")
             sizes = f"(SELECT {batch}, COUNT(*) AS n FROM {these} GROUP BY {batch}) sizes"
-            return dict(self.spark.read.jdbc(self._url(target), sizes, properties=dict(self.options)).collect())
+            return dict(self._select(target, sizes).collect())
 
-        unnumber = f"ALTER TABLE {_qualified(target, side)} DROP COLUMN {batch}"
         empty = partial(self._write, target, side, no_rows, "overwrite")
-        return BatchedLoad(empty, append, partial(self._switch, target, table, side, unnumber))
+        return BatchedLoad(empty, append, StoredTable(side, no_rows.schema))
+
+    def commit(self, target: Target, revision: str, tables: Mapping[str, StoredTable], retired: Sequence[str]) -> None:
+        """A retired table is emptied. A side table that an earlier attempt has renamed already is passed over."""
+        tables = dict(tables)
+        for name in retired:
+            columns = self._select(target, _qualified(target, name)).schema
+            tables[name] = self.prepare(target, name, local_frame(self.spark, [], columns))
+        rename = "RENAME TABLE {} TO {}" if self._is_derby else "ALTER TABLE {} RENAME TO {}"
+        with _CREATING_SCHEMA, self._transaction(target) as connection:
 
-    def read(self, target: Target, table: str) -> DataFrame:
-        url, name = self._url(target), _qualified(target, table)
-        read = partial(self.spark.read.jdbc, url, name, properties=dict(self.options))
-        return read(predicates=_sixteenths(read().schema[0]))
+            def exists(name: str) -> bool:
+                with closing(connection.getMetaData().getTables(None, target.schema.upper(), name, None)) as found:
+                    return any(found.getString("TABLE_NAME") == name for _ in iter(found.next, False))
 
-    def retire(self, target: Target, table: str) -> None:
-        self.prepare(target, table, local_frame(self.spark, [], self.read(target, table).schema))()
+            statements = []
+            for name, table in tables.items():
+                if exists(table.place):
+                    side = _qualified(target, table.place)
+                    if BATCH_COLUMN in table.schema.names:
+                        statements.append(f"ALTER TABLE {side} DROP COLUMN {_quoted(BATCH_COLUMN)}")
+                    if exists(name):
+                        statements.append(f"DROP TABLE {_qualified(target, name)}")
+                    statements.append(rename.format(side, _quoted(name)))
+            for statement in statements:
+                connection.createStatement().execute(statement)
+
+    def read(self, target: Target, table: str) -> DataFrame:
+        name = _qualified(target, table)
+        whole = self._select(target, name)
+        key, is_text = _quoted(whole.schema[0].name), isinstance(whole.schema[0].dataType, StringType)
+        if not (is_text or isinstance(whole.schema[0].dataType, IntegralType)):
+            return whole
+        # Spark stores text in Derby as large objects, which cannot be compared.
+        key = f"CAST({key} AS VARCHAR(255))" if is_text and self._is_derby else key
+
+        def sample(share: float) -> DataFrame:
+            return self._select(target, f"(SELECT {key} AS k FROM {name} WHERE {self.random_sql} < {share:.12f}) drawn")
+
+        if not (bounds := quantile_bounds(sample, self._count(target, name), self.rows_per_task)):
+            return whole
+        bounds = self._in_own_order(target, name, key, bounds) if is_text else bounds
+        return self._select(target, name, range_conditions(key, bounds))
+
+    @property
+    def _is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby")
+
+    def _select(self, target: Target, relation: str, conditions: list[str] | None = None) -> DataFrame:
+        return self.spark.read.jdbc(self._url(target), relation, predicates=conditions, properties=dict(self.options))
+
+    def _count(self, target: Target, name: str) -> int:
+        return int(self._select(target, f"(SELECT COUNT(*) AS n FROM {name}) counted").collect()[0][0])
+
+    def _in_own_order(self, target: Target, name: str, key: str, bounds: Sequence[Key]) -> list[str]:
+        """Have the database sort the bounds. By another collation than Spark's, their ranges would overlap."""
+        query = f"SELECT DISTINCT {key} FROM {name} WHERE {key} IN ({', '.join(map(sql_literal, bounds))}) ORDER BY 1"
+        with self._transaction(target) as connection, closing(connection.createStatement()) as statement:
+            found = statement.executeQuery(query)
+            return [found.getString(1) for _ in iter(found.next, False)]
 
     def _url(self, target: Target) -> str:
         return self.url.format(tenant=target.tenant, database=target.database.upper())
@@ -279,20 +450,6 @@ class JdbcWarehouse:
         properties = {"batchsize": str(BATCH_ROWS), **self.options}
         _nested_as_json(rows).write.jdbc(self._url(target), _qualified(target, table), mode, properties)
 
-    def _switch(self, target: Target, table: str, side: str, *statements: str) -> None:
-        """Give the side table the table's name, unless an earlier attempt has done so."""
-        rename = "RENAME TABLE {} TO {}" if self.url.startswith("jdbc:derby") else "ALTER TABLE {} RENAME TO {}"
-        with _CREATING_SCHEMA, self._transaction(target) as connection:
-
-            def exists(name: str) -> bool:
-                with closing(connection.getMetaData().getTables(None, target.schema.upper(), name, None)) as found:
-                    return any(found.getString("TABLE_NAME") == name for _ in iter(found.next, False))
-
-            if exists(side):
-                drop = [f"DROP TABLE {_qualified(target, table)}"] if exists(table) else []
-                for statement in (*statements, *drop, rename.format(_qualified(target, side), _quoted(table))):
-                    connection.createStatement().execute(statement)
-
     @contextmanager
     def _transaction(self, target: Target) -> Iterator:
         java = self.spark._jvm.java
@@ -308,18 +465,6 @@ class JdbcWarehouse:
                 raise
 
 
-def _sixteenths(column: StructField) -> list[str] | None:
-    """Return conditions of which each row meets one: by a key's first hexadecimal digit, or a number's remainder."""
-    name = _quoted(column.name)
-    if isinstance(column.dataType, StringType):
-        most = [f"{name} LIKE '{digit:x}%'" for digit in range(1, 16)]
-    elif isinstance(column.dataType, IntegralType):
-        most = [f"MOD({name}, 16) = {remainder}" for remainder in range(1, 16)]
-    else:
-        return None
-    return [*most, f"{name} IS NULL OR NOT ({' OR '.join(most)})"]
-
-
 def _batch_sizes(rows: DataFrame) -> dict[int, int]:
     return dict(rows.groupBy(sql_name(BATCH_COLUMN)).count().collect())
 

@@ -6,40 +6,63 @@ import hashlib
 import logging
 import operator
 from collections import defaultdict
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Collection, Hashable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import partial
+from itertools import batched, groupby
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.frames import is_among, local_frame, run_concurrently, union_all
-from tablewright.functions.names import sql_string
+from tablewright.functions.names import sql_name
 from tablewright.operators.documents import OVERFLOW
-from tablewright.operators.normalize import StagedTables, stage_tables
+from tablewright.operators.layout import Lineage
+from tablewright.operators.normalize import SOURCE_COLUMN, StagedTables, stage_tables
 from tablewright.operators.projection import TableLayout
 from tablewright.operators.split import FIRST_LEVEL, SECOND_LEVEL, Policy
 from tablewright.operators.typed import booleans_to_text
-from tablewright.sinks.audit import COMPLETED, NO_DATA, RETIRED, WRITTEN, AuditLog, Event, failure_event
+from tablewright.sinks.audit import COMPLETED, NO_DATA, RETIRED, SUPERSEDED, WRITTEN, AuditLog, Event, failure_event
 from tablewright.sinks.batches import append_in_batches
-from tablewright.sinks.destinations import CatalogWarehouse, CsvExtracts, Destination, Target, Warehouse
+from tablewright.sinks.destinations import (
+    TABLE_COLUMN,
+    CatalogWarehouse,
+    CsvExtracts,
+    Destination,
+    FileDestination,
+    Target,
+    Warehouse,
+)
+from tablewright.sinks.table_sets import StoredTable
 from tablewright.workspace import child_path, staging_folder
 
 # Progress is logged after about this many tables; a restart repeats at most that much work.
-TABLES_PER_STEP = 256
+TABLES_PER_STEP = 1024
+# Up to so many tables of one schema, each with at most so many rows, are written by one job.
+TABLES_PER_JOB, SMALL_TABLE_ROWS = 64, 1_000_000
 
 logger = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Likeness:
+    """Tables with equal recipes can be made together: ``rows_of`` reads those of several sources as one."""
+
+    recipe: Hashable
+    source_id: int
+    rows_of: Callable[[Sequence[int]], DataFrame]
+
+
 @dataclass(frozen=True)
 class NewTable:
-    """The rows that are to replace one table. The load fails unless ``row_count`` rows are written."""
+    """The rows that are to replace one table. If ``row_count`` is known, the load fails unless so many are written."""
 
     name: str
-    row_count: int
+    row_count: int | None
     rows: Callable[[], DataFrame]
     batch_key: str | None = None
     """A unique column, which makes this a table that ``Target.batch_rows`` applies to."""
+    likeness: Likeness | None = None
 
 
 Loads = Mapping[Target, Sequence[NewTable]]
@@ -82,6 +105,10 @@ class Publisher:
     ``warehouses`` gives tenants and upper-case database names warehouses of their own, each with its own
     connection settings, in place of the common one.
 
+    An endpoint's tables are committed together. If endpoints in one place make the same table name, the first to
+    publish it owns it, and the others' tables get a suffix. With ``greatest_id_wins``, the table of the endpoint with
+    the greatest id stands alone instead, and the others are logged as superseded.
+
     An endpoint without data keeps its tables. One that fails is logged as failed, never as completed, and
     does not stop the others. One whose run the log shows as finished from the same input is left alone.
     """
@@ -89,6 +116,7 @@ class Publisher:
     destinations: Mapping[str, Destination]
     audit: AuditLog
     warehouses: Mapping[tuple[str, str], Destination] = field(default_factory=dict)
+    greatest_id_wins: bool = False
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str, schema_prefix: str = "") -> Publisher:
@@ -108,27 +136,31 @@ class Publisher:
         documents: DataFrame,
         targets: Sequence[Target],
         policy: Policy = Policy.DEFAULT,
-        root_columns: Sequence[str] = (),
+        lineage: Lineage = Lineage(),
+        by: str = "endpoint_id",
     ) -> Publication:
         """Split documents with ``endpoint_id``, ``source_name``, ``root_gid`` and ``doc``, and publish their tables.
 
+        ``by`` names the column and the field that lead from a document to its target. With ``run_id``, an endpoint may
+        have several targets, which become its next versions in the order given.
+
         A row that is marked as ``overflow`` fails its endpoint. The endpoints share the jobs of the split, so any
         other error there, such as a failing storage, fails all of them and is not tried again.
         """
         publication, revisions = self._progress(targets)
         if not revisions:
             return publication
-        by_id, lost = {target.endpoint_id: target for target in revisions}, Observation()
-        sources = documents.where(is_among("endpoint_id", by_id)).withColumn("source_id", F.col("endpoint_id"))
+        by_id, lost = {getattr(target, by): target for target in revisions}, Observation()
+        sources = documents.where(is_among(by, by_id)).withColumn("source_id", F.col(by))
         overflow = F.col(OVERFLOW) if OVERFLOW in documents.columns else F.lit(False)
-        sources = sources.observe(lost, F.collect_set(F.when(overflow, F.col("endpoint_id"))).alias("endpoints"))
+        sources = sources.observe(lost, F.collect_set(F.when(overflow, F.col(by))).alias("sources"))
         with staging_folder(self.audit.spark) as folder:
             try:
-                staged = stage_tables(sources, folder, policy, root_columns=root_columns)
+                staged = stage_tables(sources, folder, policy, lineage)
             except Exception as error:
                 self._fail(revisions, error, publication)
                 return publication
-            spoiled = {by_id[endpoint_id] for endpoint_id in lost.get.get("endpoints", ())}
+            spoiled = {by_id[source_id] for source_id in lost.get.get("sources", ())}
             self._fail(spoiled, OverflowError("a document is too large or too deep for Spark"), publication)
             loads = {target: [] for target in revisions if target not in spoiled}
             for layout in staged.layouts:
@@ -154,32 +186,49 @@ class Publisher:
     def find(self, target: Target, name: str, loaded_by: int) -> DataFrame:
         """Read the table ``name`` in the target's place. If several endpoints have one there, ``loaded_by`` chooses."""
         destination, renamed = self.destination_of(target), name + _clash_suffix(loaded_by)
-        is_renamed = renamed in self.audit.table_owners()[destination.location(target)]
-        return destination.read(target, renamed if is_renamed else name)
+        owners = self.audit.table_owners()[destination.location(target)]
+        name = renamed if renamed in owners else name
+        return destination.read(replace(target, endpoint_id=owners.get(name, loaded_by)), name)
 
-    def count_stored_rows(self, tables: Sequence[PublishedTable]) -> DataFrame:
-        """Read tables back: ``endpoint_id``, ``table_name`` and the ``row_count`` found at the destination."""
+    def read_alike(self, tables: Sequence[PublishedTable], *, with_columns: bool = True) -> list[DataFrame]:
+        """Read tables back in one frame per schema, whose ``TABLE_COLUMN`` has ``endpoint_id`` and ``table_name``.
 
-        def labels(table: PublishedTable) -> DataFrame:
-            endpoint_id = f"CAST({table.target.endpoint_id} AS bigint) AS endpoint_id"
-            return self.read(table).selectExpr(endpoint_id, f"{sql_string(table.name)} AS table_name")
+        Without columns, all the tables of a destination are one frame. Only a database's are read one by one.
+        """
+        spark, label = self.audit.spark, sql_name(TABLE_COLUMN)
+        on_files = list({own.target for own in tables if isinstance(self.destination_of(own.target), FileDestination)})
+        stored = run_concurrently(spark, lambda target: self.destination_of(target).current_tables(target), on_files)
+        stored, frames, alike = dict(zip(on_files, stored, strict=True)), [], defaultdict(dict)
+        for number, table in enumerate(tables):
+            if table.target in stored:
+                own = stored[table.target][table.stored_as]
+                alike[self.destination_of(table.target), with_columns and own.schema.json()][number] = own
+            else:
+                frames.append(self.read(table).selectExpr(*["*"] * with_columns, f"{number} AS {label}"))
+        for (destination, _), group in alike.items():
+            frames.append(destination.scan(group, next(iter(group.values())).schema if with_columns else None))
+        names = [(number, (table.target.endpoint_id, table.name)) for number, table in enumerate(tables)]
+        names = local_frame(spark, names, f"`load.number` int, {label} struct<endpoint_id bigint, table_name string>")
+        numbered = (frame.withColumnRenamed(TABLE_COLUMN, "load.number") for frame in frames)
+        return [frame.join(names, "load.number").drop("load.number") for frame in numbered]
 
+    def count_stored_rows(self, tables: Sequence[PublishedTable]) -> DataFrame:
+        """Read tables back: ``endpoint_id``, ``table_name`` and the ``row_count`` found at the destination."""
         nothing = local_frame(self.audit.spark, [], "endpoint_id bigint, table_name string")
-        rows = union_all([nothing, *run_concurrently(self.audit.spark, labels, tables)])
-        return rows.groupBy("endpoint_id", "table_name").agg(F.count("*").alias("row_count"))
+        rows = [own.select(f"{sql_name(TABLE_COLUMN)}.*") for own in self.read_alike(tables, with_columns=False)]
+        return union_all([nothing, *rows]).groupBy("endpoint_id", "table_name").agg(F.count("*").alias("row_count"))
 
     def _publish(self, loads: Loads, revisions: Mapping[Target, str], publication: Publication) -> None:
-        """Step by step: prepare all tables, complete those of the endpoints without a failure, and log."""
-        owners, done = self.audit.table_owners(), []
-        for step in _in_steps(loads):
-            jobs = [_Replacement(self, target, revisions[target], loads[target], owners) for target in step]
-            for phase in (_Replacement.preparations, _Replacement.completions, _Replacement.retirements):
-                actions = [partial(job.attempt, action) for job in jobs for action in phase(job)]
-                run_concurrently(self.audit.spark, operator.call, actions)
+        """Step by step: prepare all tables, commit those of the endpoints without a failure, and log."""
+        owners = self.audit.table_owners()
+        for step in _in_steps(loads, descending=self.greatest_id_wins):
+            queues = [[_Replacement(self, own, revisions[own], loads[own], owners) for own in queue] for queue in step]
+            jobs = [job for queue in queues for job in queue]
+            run_concurrently(self.audit.spark, operator.call, list(_preparations(jobs)))
+            run_concurrently(self.audit.spark, _commit_in_order, queues)
             self.audit.record(event for job in jobs for event in job.events())
-            done += jobs
-        publication.tables += [table for job in done if job.error is None for table in job.published()]
-        publication.failures |= {job.target.endpoint_id: job.error for job in done if job.error is not None}
+            publication.tables += [table for job in jobs if job.error is None for table in job.published()]
+            publication.failures |= {job.target.endpoint_id: job.error for job in jobs if job.error is not None}
 
     def _fail(self, targets: Collection[Target], error: Exception, publication: Publication) -> None:
         self.audit.record(failure_event(target.endpoint_id, target.run_id, "splitting", error) for target in targets)
@@ -219,27 +268,24 @@ class _Replacement:
         self.audit, self.destination, self.target = publisher.audit, publisher.destination_of(target), target
         location = self.destination.location(target)
         self.event = partial(Event, target.endpoint_id, target.run_id, location=location, revision=revision)
+        self.revision, self.has_data = revision, bool(tables)
         self.error: Exception | None = None
-        self._prepared: list[Action] = []
-        self._written: dict[str, int] = {}
+        self.prepared: dict[str, StoredTable] = {}
 
         owner_of = owners.setdefault(location, {})
         self.tables: dict[str, NewTable] = {}
+        self.superseded: list[str] = []
         for table in tables:
-            is_ours = owner_of.setdefault(table.name, target.endpoint_id) == target.endpoint_id
-            self.tables[table.name if is_ours else table.name + _clash_suffix(target.endpoint_id)] = table
+            owner = owner_of.setdefault(table.name, target.endpoint_id)
+            if not publisher.greatest_id_wins:
+                self.tables[table.name + _clash_suffix(target.endpoint_id) * (owner != target.endpoint_id)] = table
+            elif owner <= target.endpoint_id:
+                owner_of[table.name], self.tables[table.name] = target.endpoint_id, table
+            else:
+                self.superseded.append(table.name)
         served = {name for name, owner in owner_of.items() if owner == target.endpoint_id}
         self.vanished = sorted(served - self.tables.keys()) if tables else []
 
-    def preparations(self) -> list[Action]:
-        return [partial(self._prepare, stored_as, table) for stored_as, table in self.tables.items()]
-
-    def completions(self) -> list[Action]:
-        return self._prepared
-
-    def retirements(self) -> list[Action]:
-        return [partial(self.destination.retire, self.target, name) for name in self.vanished]
-
     def attempt(self, action: Action) -> None:
         try:
             if self.error is None:
@@ -248,37 +294,91 @@ class _Replacement:
             logger.error("endpoint %s was not published: %s", self.target.endpoint_id, error)
             self.error = error
 
+    def prepare(self, name: str) -> None:
+        table, target = self.tables[name], self.target
+        rows = table.rows()
+        if self.is_batched(name):
+            event = partial(self.event, table_name=name)
+            load_id = hashlib.md5(repr((event(WRITTEN, ""), target.batch_rows)).encode()).hexdigest()
+            load = self.destination.batched_load(target, name, rows.schema, load_id)
+            event = partial(event, revision=load_id)
+            written = append_in_batches(load, rows, table.batch_key, target.batch_rows, self.audit, event)
+            self.accept(name, load.table, written)
+        else:
+            seen = Observation()
+            stored = self.destination.prepare(target, name, rows.observe(seen, F.count("*").alias("rows")))
+            self.accept(name, stored, seen.get.get("rows", 0))
+
+    def is_batched(self, name: str) -> bool:
+        return bool(self.tables[name].batch_key and self.target.batch_rows) and isinstance(self.destination, Warehouse)
+
+    def accept(self, name: str, stored: StoredTable, written: int) -> None:
+        if (expected := self.tables[name].row_count) not in (None, written):
+            raise RuntimeError(f"{written} rows of {name} were written, and not {expected}")
+        self.prepared[name] = replace(stored, row_count=written)
+
+    def commit(self) -> None:
+        if self.has_data:
+            in_order = {name: self.prepared[name] for name in self.tables}
+            self.destination.commit(self.target, self.revision, in_order, self.vanished)
+
     def published(self) -> list[PublishedTable]:
-        return [PublishedTable(self.target, new.name, name, self._written[name]) for name, new in self.tables.items()]
+        counts = {name: table.row_count for name, table in self.prepared.items()}
+        return [PublishedTable(self.target, new.name, name, counts[name]) for name, new in self.tables.items()]
 
     def events(self) -> list[Event]:
         if self.error is not None:
             return [failure_event(self.target.endpoint_id, self.target.run_id, "publishing", self.error)]
-        if not self.tables:
+        if not self.has_data:
             return [self.event(NO_DATA, "no data; the tables were left as they are")]
         return [
             *[self.event(WRITTEN, table.message, table.stored_as, table.row_count) for table in self.published()],
+            *[self.event(SUPERSEDED, f"another endpoint's {name} stands", name) for name in self.superseded],
             *[self.event(RETIRED, f"the source no longer makes {name}", name) for name in self.vanished],
             self.event(COMPLETED, "job completed"),
         ]
 
-    def _prepare(self, name: str, table: NewTable) -> None:
-        rows, target = table.rows(), self.target
-        if table.batch_key and target.batch_rows and isinstance(self.destination, Warehouse):
-            event = partial(self.event, table_name=name)
-            load_id = hashlib.md5(repr((event(WRITTEN, ""), target.batch_rows)).encode()).hexdigest()
-            load = self.destination.batched_load(target, name, rows.schema, load_id)
-            event = partial(event, revision=load_id)
-            written = append_in_batches(load, rows, table.batch_key, target.batch_rows, self.audit, event)
-            complete = load.complete
+
+def _preparations(jobs: Sequence[_Replacement]) -> Iterator[Action]:
+    """Give each table a Spark job of its own, unless it is small and others of its schema go to the same files."""
+    alike = defaultdict(list)
+    for job in jobs:
+        for name, table in job.tables.items():
+            shares = table.likeness and table.row_count <= SMALL_TABLE_ROWS and not job.is_batched(name)
+            if shares and isinstance(job.destination, FileDestination):
+                alike[job.destination, table.likeness.recipe].append((job, name))
+            else:
+                yield partial(job.attempt, partial(job.prepare, name))
+    yield from (partial(_prepare_alike, some) for tables in alike.values() for some in batched(tables, TABLES_PER_JOB))
+
+
+def _prepare_alike(tables: Sequence[tuple[_Replacement, str]]) -> None:
+    """If the shared job fails, the tables are written one by one, so that only the endpoints at fault fail."""
+    if len(tables) > 1:
+        (first, name), seen = tables[0], Observation()
+        by_source = {job.tables[name].likeness.source_id: (job, name) for job, name in tables}
+        counts = [F.expr(f"count_if({sql_name(SOURCE_COLUMN)} = {source}L) AS `{source}`") for source in by_source]
+        try:
+            rows = first.tables[name].likeness.rows_of(list(by_source)).observe(seen, *counts)
+            places = {source: (job.target, name) for source, (job, name) in by_source.items()}
+            stored, written = first.destination.prepare_alike(places, rows), seen.get
+        except Exception as error:
+            logger.warning("%d tables could not be written together: %s", len(tables), error)
         else:
-            seen = Observation()
-            complete = self.destination.prepare(target, name, rows.observe(seen, F.count("*").alias("rows")))
-            written = seen.get.get("rows", 0)
-        if written != table.row_count:
-            raise RuntimeError(f"{written} rows of {name} were written, and not {table.row_count}")
-        self._written[name] = written
-        self._prepared.append(complete)
+            for source, (job, name) in by_source.items():
+                job.attempt(partial(job.accept, name, stored[source], written[str(source)]))
+            return
+    for job, name in tables:
+        job.attempt(partial(job.prepare, name))
+
+
+def _commit_in_order(versions: Sequence[_Replacement]) -> None:
+    """A version that fails holds back its endpoint's later ones, so that a retry still finds its turn."""
+    error = None
+    for job in versions:
+        job.error = job.error or error
+        job.attempt(job.commit)
+        error = job.error
 
 
 def published_table(target: Target, stored_as: str, row_count: int) -> PublishedTable:
@@ -288,23 +388,27 @@ def published_table(target: Target, stored_as: str, row_count: int) -> Published
 
 def _new_table(staged: StagedTables, layout: TableLayout, target: Target) -> NewTable:
     shapes = {origin.shape for origin in layout.origins}
+    as_text = target.booleans_as_text and bool(shapes & {"", FIRST_LEVEL, SECOND_LEVEL[0]})
 
-    def rows() -> DataFrame:
-        as_text = target.booleans_as_text and shapes & {"", FIRST_LEVEL, SECOND_LEVEL[0]}
-        return booleans_to_text(staged.read(layout)) if as_text else staged.read(layout)
+    def rows(source_ids: Sequence[int] | None = None) -> DataFrame:
+        table = staged.read(layout) if source_ids is None else staged.read_alike(layout, source_ids)
+        return booleans_to_text(table) if as_text else table
 
-    return NewTable(layout.name, layout.row_count, rows, batch_key=layout.fixed_names[0] if shapes == {""} else None)
+    batch_key = layout.fixed_names[0] if shapes == {""} else None
+    likeness = Likeness((layout.recipe, as_text), layout.source_id, rows)
+    return NewTable(layout.name, layout.row_count, rows, batch_key, likeness)
 
 
 def _clash_suffix(endpoint_id: int) -> str:
     return f"__ENDPOINT_{endpoint_id}"
 
 
-def _in_steps(loads: Loads) -> Iterator[list[Target]]:
-    step, size = [], 0
-    for target in sorted(loads, key=lambda target: target.endpoint_id):
-        step.append(target)
-        size += len(loads[target])
+def _in_steps(loads: Loads, descending: bool) -> Iterator[list[list[Target]]]:
+    """Group the targets by endpoint, and the endpoints into steps."""
+    step, size, endpoint_of = [], 0, operator.attrgetter("endpoint_id")
+    for _, targets in groupby(sorted(loads, key=endpoint_of, reverse=descending), endpoint_of):
+        step.append(list(targets))
+        size += sum(len(loads[target]) for target in step[-1])
         if size >= TABLES_PER_STEP:
             yield step
             step, size = [], 0

@@ -24,6 +24,7 @@ from tablewright.workspace import cut_lineage, store
 TABLES_FOLDER, BUNDLES_FOLDER, SEAL_FILE = "endpoints", "total", "bundle.json"
 # Where tables wait before and after they are served, and the file with a table's names, which paths may abbreviate.
 VERSIONS_FOLDER, NAMES_FILE = "_versions", "_names.json"
+MANIFESTS_FOLDER = "_manifests"
 OWNER_COLUMNS = ("tenant", "api")
 TABLE_COLUMNS = (*OWNER_COLUMNS, "table_name")
 
@@ -33,8 +34,9 @@ RECORDS_PER_RUN = 2000
 _TABLE_PATH = rf"\A[^/]*/[^/]*/{TABLES_FOLDER}/([^/]*)\.csv\z"
 _BUNDLE_PATH = rf"\A[^/]*/[^/]*/{BUNDLES_FOLDER}/[^/]*\z"
 _FILE_IN_FOLDER = rf"\A([^/]+/[^/]+/[^/]+/[^/]+)/(?:part-[^/]*\.csv|\Q{SEAL_FILE}\E|\Q{NAMES_FILE}\E)\z"
-# Versions that are not served, and whatever else lies inside the folder of a table or a bundle.
-_BOOKKEEPING = rf"\A(?:{VERSIONS_FOLDER}/[0-9a-f]{{32}}|[^/]*/[^/]*/(?:{TABLES_FOLDER}|{BUNDLES_FOLDER})/[^/]*)/"
+# Versions that are not served, their manifests, and whatever else lies inside the folder of a table or a bundle.
+_UNSERVED = rf"{VERSIONS_FOLDER}/[0-9a-f]{{32}}|{MANIFESTS_FOLDER}/[^/]*/-?\d+"
+_BOOKKEEPING = rf"\A(?:{_UNSERVED}|[^/]*/[^/]*/(?:{TABLES_FOLDER}|{BUNDLES_FOLDER})/[^/]*)/"
 # Text up to its first line break outside quotes, if it begins outside them and if it begins inside.
 _FIRST_RECORD = r'(?:[^"\n]++|"[^"]*+")*+\n'
 _TO_NEXT_RECORD = (rf"\A{_FIRST_RECORD}", rf'\A[^"]*+"{_FIRST_RECORD}')

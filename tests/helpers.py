@@ -76,6 +76,10 @@ def assert_sound_keys(rows, parent_columns):
     assert len(parents) == len({gid for gid, _ in parents} - {None}) == len({place for _, place in parents})
 
 
+def publish_alone(destination, target, name, rows, revision=""):
+    destination.commit(target, revision, {name: destination.prepare(target, name, rows)}, [])
+
+
 def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 

@@ -12,7 +12,7 @@ from tablewright.sinks.destinations import Target
 from tablewright.sources.extracts import ExtractArea
 from tablewright.sources.files import read_file_tree
 from tablewright.sources.landing import file_documents
-from tests.helpers import assert_same_rows, tuples
+from tests.helpers import assert_same_rows, publish_alone, tuples
 
 
 def test_the_command_line_loads_odd_names_and_late_files(spark, tmp_path, capsys):
@@ -72,7 +72,7 @@ def test_one_csv_file_is_read_in_blocks_and_judged_as_a_whole(spark, tmp_path, b
 
 def test_names_that_are_too_long_for_a_folder_are_read_back_whole(spark, tmp_path):
     target = Target(1, 1, tenant="t" * 250, api="a/b", database="dw", schema="raw")
-    for _ in range(2):
-        CsvExtracts(spark, str(tmp_path)).prepare(target, "T" * 300, spark.range(1).coalesce(1))()
+    for revision in "12":
+        publish_alone(CsvExtracts(spark, str(tmp_path)), target, "T" * 300, spark.range(1).coalesce(1), revision)
     listed = ExtractArea.on_storage(spark, str(tmp_path)).files.select("tenant", "api", "table_name")
     assert tuples(listed.distinct()) == [(target.tenant, target.api, "T" * 300)]
