@@ -5,20 +5,22 @@ from __future__ import annotations
 import logging
 from collections import ChainMap
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.frames import collect_metadata, is_among, run_concurrently
+from tablewright.frames import collect_metadata, fingerprint, is_among, run_concurrently
 from tablewright.functions.keys import document_key
 from tablewright.operators.documents import noting_overflow, split_pages
+from tablewright.operators.layout import Lineage
 from tablewright.operators.split import Policy
 from tablewright.sinks.audit import AuditLog, Event, failure_event
 from tablewright.sinks.destinations import Target
 from tablewright.sinks.publish import Publication, Publisher
 from tablewright.sinks.raw import RUN_FOLDERS, land, read_landed
 from tablewright.sources.client import MAX_ENDPOINTS, ApiClient, Transport
+from tablewright.sources.journal import ScanJournal
 from tablewright.sources.keyed import KeySource, keyed_endpoints, scan_by_keys
 from tablewright.sources.paging import (
     INCOMPLETE,
@@ -38,7 +40,7 @@ from tablewright.sources.specs import (
     start_requests,
     validate_scans,
 )
-from tablewright.workspace import cut_lineage
+from tablewright.workspace import child_path, cut_lineage
 
 FAULTY_SETTINGS, LANDED, SCANS_FAILED = "faulty_settings", "landed", "scans_failed"
 
@@ -48,6 +50,7 @@ _SCANNERS = {
     "fixed_limit": scan_until_empty,
     "next_link": scan_by_links,
 }
+SCANNED_MODES = tuple(_SCANNERS)
 _PAGE_FOLDERS = (*RUN_FOLDERS, "endpoint_id")
 _LANDED_PAGE = """request_id bigint, page_no bigint, url string, status int, body string, verdict string,
     tenant string, schema_name string, endpoint_name string, run_id bigint, endpoint_id bigint"""
@@ -63,6 +66,15 @@ class Sources:
     scans: DataFrame
     transport: Transport
     read_keys: KeySource | None = None
+    attempt: int | None = None
+    """Which attempt at the run this is, from 0. Each new one retries the stopped scans from their stored positions.
+
+    By default it is the first, and positions are only stored if the transport calls out.
+    """
+
+    @property
+    def keeps_positions(self) -> bool:
+        return self.attempt is not None or self.transport.calls_out
 
 
 @dataclass(frozen=True)
@@ -72,6 +84,7 @@ class LoadOptions:
     policy: Policy = Policy.DEFAULT
     batch_rows: str = "NULL"
     booleans_as_text: str = "false"
+    lineage: Lineage = field(default_factory=Lineage)
 
 
 def sync_endpoints(
@@ -81,7 +94,8 @@ def sync_endpoints(
 
     A scan with a missing or rejected page contributes nothing, as a partial scan would look like
     deleted records. Run the same ``run_id`` again to resume: endpoints that have landed are not
-    called again, and those that are finished are not written again.
+    called again, and those that are finished are not written again. Run it with a higher ``attempt`` to finish the
+    scans that stopped; only the endpoints that gain pages by that are published again.
     """
     pages, unfetched = pull_snapshot(sources, landing_root, publisher.audit, run_id)
     documents = split_pages(noting_overflow(pages)).withColumns(
@@ -91,7 +105,9 @@ def sync_endpoints(
         }
     )
     targets = targets_of(sources.specs.where(~is_among("endpoint_id", unfetched)), F.lit(run_id), options)
-    publication = publisher.publish_documents(documents, targets, options.policy)
+    if sources.keeps_positions:
+        targets = with_input_versions(targets, pages, "request_id", "page_no")
+    publication = publisher.publish_documents(documents, targets, options.policy, options.lineage)
     publication.failures |= unfetched
     return publication
 
@@ -117,14 +133,15 @@ def pull_snapshot(
 
 
 def fetch_and_land(sources: Sources, landing_root: str, audit: AuditLog, run_id: int) -> dict[int, Exception]:
-    """Land every page, rejected ones too, of the endpoints that have not landed in this run yet.
+    """Land every page, rejected ones too, of the endpoints that have not landed in this attempt at the run yet.
 
     Faulty settings are logged, and the endpoint is still tried if its requests can be built. The
     endpoints of a paging mode share their jobs, in which a request that fails is just a rejected page. An error
     of such a job, as from the storage, fails them all and is not tried again. Return each failed endpoint's error.
     """
     spark = sources.specs.sparkSession
-    landed = [event.endpoint_id for event in audit.events_of([run_id]) if event.kind == LANDED]
+    attempt, landings = sources.attempt or 0, (event for event in audit.events_of([run_id]) if event.kind == LANDED)
+    landed = [event.endpoint_id for event in landings if int(event.revision or 0) >= attempt]
     specs = sources.specs.where(~is_among("endpoint_id", landed))
     endpoints = collect_metadata(specs.select("endpoint_id", "paging", settings_verdict()), "endpoints", MAX_ENDPOINTS)
     if not endpoints:
@@ -133,8 +150,9 @@ def fetch_and_land(sources: Sources, landing_root: str, audit: AuditLog, run_id:
 
     def fetch_mode(paging: str) -> dict[int, Exception]:
         group = specs.where(F.col("paging") == paging)
+        journal = scan_journal(spark, landing_root, run_id, paging)
         try:
-            pages, without_keys = _fetch_pages(paging, group, sources, client)
+            pages, without_keys = _fetch_pages(journal, group, sources, client)
             land(_addressed(pages, group, run_id), landing_root, _PAGE_FOLDERS)
         except Exception as error:
             logger.error("the endpoints with paging %r were not landed: %s", paging, error)
@@ -151,11 +169,16 @@ def fetch_and_land(sources: Sources, landing_root: str, audit: AuditLog, run_id:
         if endpoint_id in failures:
             events.append(failure_event(endpoint_id, run_id, "fetching", failures[endpoint_id]))
         else:
-            events.append(Event(endpoint_id, run_id, LANDED, "all scans have landed"))
+            events.append(Event(endpoint_id, run_id, LANDED, "all scans have landed", revision=str(attempt)))
     audit.record(events)
     return failures
 
 
+def scan_journal(spark: SparkSession, landing_root: str, run_id: int, paging: str) -> ScanJournal:
+    """Return the stored positions of a run's scans. The underscore hides them from readers of the landed pages."""
+    return ScanJournal(spark, child_path(f"{child_path(landing_root)}/_scans", run_id, paging), paging)
+
+
 def landed_pages(spark: SparkSession, landing_root: str, run_id: int) -> DataFrame:
     """Return the pages that a run has landed, each with its ``verdict``."""
     return read_landed(spark, landing_root, _LANDED_PAGE, run_id)
@@ -188,14 +211,22 @@ def targets_of(specs: DataFrame, run_id: Column, options: LoadOptions = LoadOpti
     return [Target(*row) for row in collect_metadata(targets, "endpoints", MAX_ENDPOINTS)]
 
 
+def with_input_versions(targets: Sequence[Target], inputs: DataFrame, *identity: str) -> list[Target]:
+    """Fingerprint each endpoint's input by the columns that tell its rows apart; no content is read."""
+    versions = inputs.groupBy("endpoint_id").agg(fingerprint(*identity))
+    versions = dict(collect_metadata(versions, "endpoints", MAX_ENDPOINTS))
+    return [replace(target, input_version=versions.get(target.endpoint_id, "")) for target in targets]
+
+
 def _fetch_pages(
-    paging: str, specs: DataFrame, sources: Sources, client: ApiClient
+    journal: ScanJournal, specs: DataFrame, sources: Sources, client: ApiClient
 ) -> tuple[DataFrame, dict[int, Exception]]:
     """Return the pages of one paging mode, and the endpoints whose keys could not be read.
 
-    A rejected page stands in for each scan that cannot start.
+    A rejected page stands in for each scan that cannot start. Batches of keys have no stored positions, so each
+    attempt sends all of them.
     """
-    if paging == "keyed":
+    if journal.paging == "keyed":
         if sources.read_keys is None:
             raise ValueError("keyed endpoints need Sources.read_keys")
         keys = sources.read_keys(keyed_endpoints(specs))
@@ -204,7 +235,11 @@ def _fetch_pages(
     unsent = requests.where(~can_start()).select(
         "endpoint_id", "request_id", "url", F.lit(PROBE_PAGE).alias("page_no"), F.lit("bad_settings").alias("verdict")
     )
-    return _SCANNERS[paging](requests, client).select(*PAGE_COLUMNS).unionByName(unsent, allowMissingColumns=True), {}
+    if sources.keeps_positions:
+        pages = journal.run(requests, client, sources.attempt or 0).pages()
+    else:
+        pages = _SCANNERS[journal.paging](requests, client)
+    return pages.select(*PAGE_COLUMNS).unionByName(unsent, allowMissingColumns=True), {}
 
 
 def _addressed(pages: DataFrame, specs: DataFrame, run_id: int) -> DataFrame:

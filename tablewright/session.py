@@ -8,9 +8,11 @@ from collections.abc import Mapping
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+FILTER_PUSHDOWN_SETTING = "spark.sql.python.filterPushdown.enabled"
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    FILTER_PUSHDOWN_SETTING: "true",
     # A run builds and compiles hundreds of small plans, many of them alike.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -9,6 +9,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import partial
 from threading import Lock
 from typing import Protocol
 
@@ -42,6 +43,8 @@ class Transport(Protocol):
 
     wave_growth: int
     """By what factor a scan of unknown length may widen its look-ahead from wave to wave."""
+    links_per_round: int | None
+    """After how many pages of a chain of links its position is worth storing, if ever."""
     max_pages: int | None
     """Beyond how many pages a scan is taken for a runaway and fails its endpoint, if at all."""
     calls_out: bool
@@ -58,8 +61,12 @@ class Transport(Protocol):
     def ask_for_tokens(self, requests: DataFrame, calls: Calls) -> DataFrame:
         """Do the same for requests whose answers are secret, and so must not be stored."""
 
-    def follow(self, requests: DataFrame, calls: Calls) -> DataFrame:
-        """Give a row per page that the links at ``next_path`` reach, with ``page_no``, its ``url`` and ``is_last``."""
+    def follow(self, requests: DataFrame, calls: Calls, most_pages: int | None) -> DataFrame:
+        """Give a row per page that the links at ``next_path`` reach, with its ``url``, ``page_no`` and ``is_last``.
+
+        Pages count on from each request's ``page_no``. ``visited`` has the MD5 of the URLs before that, and a link
+        to one of them ends the chain. A chain may be left unfinished after ``most_pages`` pages.
+        """
 
 
 @dataclass(frozen=True)
@@ -99,8 +106,8 @@ class ApiClient:
     def send_keys(self, requests: DataFrame) -> DataFrame:
         return self._ask(self.transport.send_keys, requests)
 
-    def follow(self, requests: DataFrame) -> DataFrame:
-        return self._ask(self.transport.follow, requests)
+    def follow(self, requests: DataFrame, most_pages: int | None = None) -> DataFrame:
+        return self._ask(partial(self.transport.follow, most_pages=most_pages), requests)
 
     def masked_headers(self, spark: SparkSession) -> DataFrame:
         """List the headers that each endpoint is sent, with the SHA-256 of the authorization in its place."""

@@ -102,7 +102,7 @@ def scan_by_keys(specs: DataFrame, keys: Keys, client: ApiClient) -> DataFrame:
     )
     if not client.transport.pages_keyed_answers or counted.isEmpty():
         return _ask_once(requests, client)
-    paged = scan_by_offset(requests.join(counted, "endpoint_id"), client).select(*PAGE_COLUMNS)
+    paged = scan_by_offset(requests.join(counted, "endpoint_id"), client, client.send_keys).select(*PAGE_COLUMNS)
     return paged.unionByName(_ask_once(requests.join(counted, "endpoint_id", "anti"), client))
 
 

@@ -6,14 +6,16 @@ transport store its answers before anything else reads them.
 
 from __future__ import annotations
 
+import hashlib
 import json
+import re
 import time
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched
+from itertools import batched, count, islice
 from urllib.parse import urljoin, urlsplit
 
 import pyarrow as pa
@@ -24,7 +26,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tablewright.session import send_code_with_tasks
 from tablewright.sources.client import Call, Calls
-from tablewright.sources.gate import FIRST_SERVER_ERROR, OK, TOO_MANY_REQUESTS
+from tablewright.sources.gate import ACCEPTED, FIRST_SERVER_ERROR, OK, TOO_MANY_REQUESTS
 
 # The only configured headers that another host may see; any other could be a secret.
 HARMLESS_HEADERS = frozenset({"accept", "accept-encoding", "accept-language", "content-type", "user-agent"})
@@ -43,7 +45,7 @@ class LiveApi:
     """A transport that sends requests from ``max_concurrency`` tasks, one at a time in each.
 
     The requests for one host share at most ``per_host`` of those tasks; a chain of links counts for the host of its
-    first page.
+    first page. A sync stores each chain's position every ``links_per_round`` pages.
 
     A try that times out, is throttled or meets a server error is repeated up to ``retries`` times,
     after the server's ``Retry-After`` or else a pause that doubles from ``backoff_seconds``. Set
@@ -59,6 +61,7 @@ class LiveApi:
     wave_growth: int = 2
     max_pages: int | None = None
     open_session: Callable[[], http.Session] = http.Session
+    links_per_round: int = 64
     pages_keyed_answers = calls_out = True
 
     def send(self, requests: DataFrame, calls: Calls) -> DataFrame:
@@ -66,10 +69,13 @@ class LiveApi:
 
     send_keys = ask_for_tokens = send
 
-    def follow(self, requests: DataFrame, calls: Calls) -> DataFrame:
-        """Walk each chain inside one task, as a link is only known once its page has come."""
-        first_pages = requests.withColumns({"page_no": F.lit(0).cast("bigint"), "is_last": F.lit(False)})
-        return self._run(first_pages, calls, partial(_linked_pages, max_pages=self.max_pages))
+    def follow(self, requests: DataFrame, calls: Calls, most_pages: int | None) -> DataFrame:
+        """Walk each stretch of a chain inside one task, as a link is only known once its page has come."""
+
+        def stretch(request: dict, fetch: Fetch) -> Iterator[dict]:
+            return islice(_linked_pages(request, fetch, self.max_pages), most_pages)
+
+        return self._run(requests.withColumn("is_last", F.lit(False)), calls, stretch)
 
     def fetch(self, session: http.Session, call: Call, payload: str | None, url: str) -> Answer:
         """Return the status and text of the last try, or nulls if it got no answer."""
@@ -133,6 +139,19 @@ def headers_for(call: Call, url: str) -> dict[str, str]:
     return {name: value for name, value in call.headers.items() if at_home or name in HARMLESS_HEADERS}
 
 
+def with_parameter(url: str, name: str, value: object) -> str:
+    """Add a parameter as ``functions.urls.add_parameter`` does."""
+    return url + f"{'&' if '?' in url else '?'}{name}={value}".replace(" ", "%20")
+
+
+def page_count_and_size(status: int | None, body: str | None, count_path: str, limit_path: str) -> tuple[int, int]:
+    """Read how many pages a probe announces, and their size. A probe that is of no use announces none."""
+    page = _as_object(body) if status in (OK, ACCEPTED) else None
+    texts = [str(_member_at(page, path)) for path in (count_path, limit_path)]
+    total, size = map(int, texts) if all(re.fullmatch(r"-?[0-9]{1,19}", text) for text in texts) else (0, 0)
+    return (-(-total // size), size) if total > 0 and size > 0 else (0, 0)
+
+
 def _may_pass(response: http.Response | None) -> bool:
     return response is None or response.status_code == TOO_MANY_REQUESTS or response.status_code >= FIRST_SERVER_ERROR
 
@@ -150,23 +169,38 @@ def _one_page(request: dict, fetch: Fetch) -> Iterator[dict]:
 
 
 def _linked_pages(request: dict, fetch: Fetch, max_pages: int | None) -> Iterator[dict]:
-    url, visited, is_last = request["url"], set(), False
-    while not is_last:
+    url, visited = request["url"], set(request["visited"] or ())
+    for page_no in count(request["page_no"]):
         status, body = fetch(url)
-        visited.add(url)
+        visited.add(_digest(url))
         link = _link(body, request["next_path"]) if status == OK and request["next_path"] else None
-        is_last = not link or link in visited or (max_pages is not None and len(visited) > max_pages)
-        yield {**request, "page_no": len(visited) - 1, "url": url, "is_last": is_last, "status": status, "body": body}
+        is_last = not link or _digest(link) in visited or (max_pages is not None and page_no >= max_pages)
+        answer = {"page_no": page_no, "url": url, "is_last": is_last, "status": status, "body": body}
+        yield {**request, **answer, "visited": None}
+        if is_last:
+            return
         url = link
 
 
+def _digest(url: str) -> str:
+    return hashlib.md5(url.encode(errors="replace")).hexdigest()
+
+
 def _link(body: str, path: str) -> str | None:
+    page = _as_object(body)
+    value = _member_at(page, path) if page and page.get("status_code", OK) == OK else None
+    return value.strip() if isinstance(value, str) else None
+
+
+def _as_object(body: str) -> dict | None:
     try:
         value = json.loads(body)
     except (ValueError, RecursionError):
         return None
-    if not isinstance(value, dict) or value.get("status_code", OK) != OK:
-        return None
+    return value if isinstance(value, dict) else None
+
+
+def _member_at(value: object, path: str) -> object:
     for name in path.split("."):
         value = value.get(name) if isinstance(value, dict) else None
-    return value.strip() if isinstance(value, str) else None
+    return value

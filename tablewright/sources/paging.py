@@ -7,6 +7,8 @@ its scan. A probe, which is not part of the data, has the page number -1.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,8 @@ INCOMPLETE = ("too_many_pages", "too_large")
 
 _PAGES_PER_BLOCK = 1024
 
+Send = Callable[[DataFrame], DataFrame]
+
 
 def can_start() -> Column:
     """Tell whether a scan has the URL and paging settings that it needs."""
@@ -45,27 +49,12 @@ def scan_single_page(requests: DataFrame, client: ApiClient) -> DataFrame:
     return judge_pages(answers, "none", "object", "array")
 
 
-def scan_by_offset(requests: DataFrame, client: ApiClient) -> DataFrame:
+def scan_by_offset(requests: DataFrame, client: ApiClient, send: Send | None = None) -> DataFrame:
     """Probe each scan for its total and page size, then fetch all pages of all scans in parallel."""
-    verdict, total, limit = F.col("verdict"), F.col("total"), F.col("page_size")
-    last_page = F.expr("(total - 1) DIV page_size")
-    probe_verdict = (
-        F.when(verdict != "ok", verdict)
-        .when(~F.coalesce((total >= 0) & (limit > 0), F.lit(False)), "no_counts")
-        .when(last_page >= F.lit(client.transport.max_pages), "too_many_pages")
-        .otherwise("ok")
-    )
-    scans = _scans(requests, "offset", "count_path", "limit_path", "offset_param")
-    probes = cut_lineage(
-        judge_pages(client.send(scans), "offset", "object")
-        .withColumns({"total": paging_number("count_path"), "page_size": paging_number("limit_path")})
-        .withColumns({"verdict": probe_verdict, "page_no": F.lit(PROBE_PAGE).cast("bigint")})
-        .drop("page")
-    )
-    counted = probes.where((verdict == "ok") & (total > 0)).select(*scans.columns, "total", "page_size")
-    url = add_parameter(F.col("url"), F.col("offset_param"), F.col("page_no") * limit)
-    wanted = _number_pages(counted, F.lit(0), last_page).withColumn("url", url)
-    pages = judge_pages(client.send(wanted), "offset", "object").select(*PAGE_COLUMNS, "page")
+    scans, send = _scans(requests, "offset", "count_path", "limit_path", "offset_param"), send or client.send
+    probes = cut_lineage(probe_pages(scans, send, client.transport.max_pages))
+    counted = probes.where("verdict = 'ok' AND total > 0").select(*scans.columns, "total", "page_size")
+    pages = counted_pages(counted, F.lit(0), last_counted_page(), send).select(*PAGE_COLUMNS, "page")
     return pages.unionByName(probes.select(*PAGE_COLUMNS), allowMissingColumns=True)
 
 
@@ -75,19 +64,12 @@ def scan_until_empty(requests: DataFrame, client: ApiClient) -> DataFrame:
     The length is unknown, so open scans look ahead in ever wider waves, and the pages that were
     fetched past an end are dropped.
     """
-    limit, growth = F.col("static_limit"), client.transport.wave_growth
-    url = add_parameter(F.col("url"), F.col("offset_param"), F.col("page_no") * limit)
-    url = add_parameter(url, F.col("limit_param"), limit)
-    has_data = (F.col("verdict") == "ok") & (array_length(F.col("page")) > 0)
-    runaway = has_data & (F.col("page_no") >= F.lit(client.transport.max_pages))
-    verdict = F.when(runaway, "too_many_pages").otherwise(F.col("verdict"))
-
+    growth = client.transport.wave_growth
     open_scans = _scans(requests, "fixed_limit", "offset_param", "limit_param", "static_limit")
     waves, first, stop = [], 0, growth
     while not waves or not open_scans.isEmpty():
-        wanted = _number_pages(open_scans, F.lit(first), F.lit(stop - 1)).withColumn("url", url)
-        fetched = judge_pages(client.send(wanted), "fixed_limit", "array").withColumn("verdict", verdict)
-        wave = cut_lineage(fetched.select(*PAGE_COLUMNS, has_data.alias("has_data")))
+        fetched = stepped_pages(open_scans, F.lit(first), F.lit(stop - 1), client)
+        wave = cut_lineage(fetched.select(*PAGE_COLUMNS, "has_data"))
         ends = wave.where(~F.col("has_data")).groupBy("request_id").agg(F.min("page_no").alias("last_page"))
         scans = cut_lineage(open_scans.join(ends, "request_id", "left"))
         in_scan = F.col("last_page").isNull() | (F.col("page_no") <= F.col("last_page"))
@@ -99,7 +81,50 @@ def scan_until_empty(requests: DataFrame, client: ApiClient) -> DataFrame:
 
 def scan_by_links(requests: DataFrame, client: ApiClient) -> DataFrame:
     """Follow each scan's next links until one is missing, fails or leads back; pages also get their ``link``."""
-    pages = judge_pages(client.follow(_scans(requests, "next_link", "next_path")), "next_link", "object")
+    beginning = {"page_no": F.lit(0).cast("bigint"), "visited": F.lit(None).cast("array<string>")}
+    return linked_pages(_scans(requests, "next_link", "next_path").withColumns(beginning), client)
+
+
+def probe_pages(scans: DataFrame, send: Send, max_pages: int | None) -> DataFrame:
+    """Add to each scan its probe, and the ``total`` and ``page_size`` that it states."""
+    verdict = (
+        F.when(F.col("verdict") != "ok", F.col("verdict"))
+        .when(~F.expr("(total >= 0 AND page_size > 0) IS TRUE"), "no_counts")
+        .when(last_counted_page() >= F.lit(max_pages), "too_many_pages")
+        .otherwise("ok")
+    )
+    return (
+        judge_pages(send(scans), "offset", "object")
+        .withColumns({"total": paging_number("count_path"), "page_size": paging_number("limit_path")})
+        .withColumns({"verdict": verdict, "page_no": F.lit(PROBE_PAGE).cast("bigint")})
+        .drop("page")
+    )
+
+
+def last_counted_page() -> Column:
+    return F.expr("(total - 1) DIV page_size")
+
+
+def counted_pages(scans: DataFrame, first: Column, last: Column, send: Send) -> DataFrame:
+    """Fetch the pages from ``first`` to ``last`` of scans that have been probed."""
+    url = add_parameter(F.col("url"), F.col("offset_param"), F.col("page_no") * F.col("page_size"))
+    return judge_pages(send(_number_pages(scans, first, last).withColumn("url", url)), "offset", "object")
+
+
+def stepped_pages(scans: DataFrame, first: Column, last: Column, client: ApiClient) -> DataFrame:
+    """Fetch the pages from ``first`` to ``last`` of fixed-limit scans, and say of each whether it ``has_data``."""
+    url = add_parameter(F.col("url"), F.col("offset_param"), F.col("page_no") * F.col("static_limit"))
+    url = add_parameter(url, F.col("limit_param"), F.col("static_limit"))
+    has_data = (F.col("verdict") == "ok") & (array_length(F.col("page")) > 0)
+    runaway = has_data & (F.col("page_no") >= F.lit(client.transport.max_pages))
+    pages = judge_pages(client.send(_number_pages(scans, first, last).withColumn("url", url)), "fixed_limit", "array")
+    verdict = F.when(runaway, "too_many_pages").otherwise(F.col("verdict"))
+    return pages.withColumn("verdict", verdict).withColumn("has_data", has_data)
+
+
+def linked_pages(scans: DataFrame, client: ApiClient, most_pages: int | None = None) -> DataFrame:
+    """Follow links from each scan's ``url``, which is its page ``page_no``, to the end or for ``most_pages`` pages."""
+    pages = judge_pages(client.follow(scans, most_pages), "next_link", "object")
     runaway = F.col("page_no") >= F.lit(client.transport.max_pages)
     pages = pages.withColumn("verdict", F.when(runaway, "too_many_pages").otherwise(F.col("verdict")))
     return pages.select(*PAGE_COLUMNS, "page", "is_last", next_link(F.col("next_path")).alias("link"))

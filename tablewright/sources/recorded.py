@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from threading import Lock
 
 from pyspark.sql import DataFrame
@@ -25,13 +26,18 @@ class RecordedApi:
     has ``reply_id``, ``endpoint_id``, ``key`` and ``body``. Which recording answers a URL is settled
     without the bodies, and only the bodies that are asked for are ever copied. The answers of the
     ``auth_url`` values in ``specs`` are given to nothing but the exchange of tokens.
+
+    With ``first_tries`` a URL's earliest recording answers instead, which replays the failures that were later retried.
     """
 
     wave_growth = 16
-    max_pages = None
+    max_pages = links_per_round = None
     pages_keyed_answers = calls_out = False
 
-    def __init__(self, specs: DataFrame, responses: DataFrame, replies: DataFrame | None = None) -> None:
+    def __init__(
+        self, specs: DataFrame, responses: DataFrame, replies: DataFrame | None = None, *, first_tries: bool = False
+    ) -> None:
+        self._chosen_try = F.min if first_tries else F.max
         self.token_urls = specs.select(F.col("auth_url").alias("url"))
         self.responses = responses.select("url", "response_id", "status", "body")
         self.replies = replies
@@ -62,31 +68,48 @@ class RecordedApi:
     def ask_for_tokens(self, requests: DataFrame, calls: Calls) -> DataFrame:
         return requests.join(_latest_responses(self.responses.join(requests, "url", "semi")), "url", "left")
 
-    def follow(self, requests: DataFrame, calls: Calls) -> DataFrame:
+    def follow(self, requests: DataFrame, calls: Calls, most_pages: int | None) -> DataFrame:
+        """Chains are always followed to their ends, as all their links are known in advance."""
         scans = requests.withColumnRenamed("url", "start").fillna({"next_path": ""})
-        paths = collect_metadata(scans.select("next_path").distinct(), "link paths", MAX_ENDPOINTS)
+        paths = scans.groupBy("next_path").agg(F.bool_or(F.size("visited") > 0).alias("is_resumed"))
+        paths = collect_metadata(paths, "link paths", MAX_ENDPOINTS)
         links = self._links([row.next_path for row in paths])
+        if is_resumed := any(row.is_resumed for row in paths):
+            links = self._stored(links)
         visits = follow_chains(scans.select("next_path", "start").distinct(), links, ["next_path"])
-        pages = scans.join(with_last_visit(visits, ["next_path"]), ["next_path", "start"]).drop("start")
-        return self.send(pages.withColumnsRenamed({"step": "page_no", "node": "url"}), calls)
+        pages = scans.drop("visited").join(with_last_visit(visits, ["next_path"]), ["next_path", "start"])
+        if is_resumed:
+            earlier = scans.select("request_id", F.explode("visited").alias("digest"), F.lit(True).alias("leads_back"))
+            digests = links.select("next_path", "node", F.md5("next").alias("digest"))
+            pages = pages.join(digests, ["next_path", "node"], "left")
+            pages = pages.join(earlier, ["request_id", "digest"], "left")
+            pages = pages.withColumn("is_last", F.coalesce("leads_back", "is_last")).drop("digest", "leads_back")
+        pages = pages.withColumn("page_no", F.col("page_no") + F.col("step")).drop("start", "step")
+        return self.send(pages.withColumnRenamed("node", "url"), calls)
 
     def _answer_ids(self) -> DataFrame:
         with self._lock:
             if self._latest is None:
                 public = self.responses.join(self.token_urls, "url", "anti")
-                self._latest = self._stored(public.groupBy("url").agg(F.max("response_id").alias("response_id")))
+                chosen = self._chosen_try("response_id").alias("response_id")
+                self._latest = self._stored(public.groupBy("url").agg(chosen))
             return self._latest
 
     def _links(self, paths: list[str]) -> DataFrame:
-        """Return where each recorded URL leads, under each link path that begins with a member of its page."""
+        """Return where each recorded URL leads, under each link path that begins with a member of its page.
+
+        Only the recordings that answer their URL are parsed, and of those only the ones that name a path's last member.
+        """
         starts = [(path, path.partition(".")[0]) for path in paths if path]
         starts = local_frame(self.responses.sparkSession, starts, "next_path string, member string")
-        objects = self.responses.where((F.col("status") == OK) & F.col("body").rlike(r"\A\s*+\{"))
-        pages = judge_pages(spread(objects, "response_id"), "next_link", "object").where(F.col("verdict") == "ok")
-        fitting = pages.select("response_id", "page", F.explode(member_names("page")).alias("member"))
+        named = "|".join(sorted({_spellings(path.rpartition(".")[2]) for path in paths if path}))
+        body = F.col("body")
+        objects = self.responses.where((F.col("status") == OK) & body.rlike(r"\A\s*+\{") & body.rlike(f'"(?:{named})"'))
+        objects = spread(objects.drop("url"), "response_id").join(self._answer_ids(), "response_id")
+        pages = judge_pages(objects, "next_link", "object").where(F.col("verdict") == "ok")
+        fitting = pages.select("url", "page", F.explode(member_names("page")).alias("member"))
         links = fitting.join(F.broadcast(starts), "member").withColumn("next", next_link(F.col("next_path")))
-        latest = links.select("response_id", "next_path", "next").join(self._answer_ids(), "response_id")
-        return latest.select(F.col("url").alias("node"), "next_path", "next")
+        return links.select(F.col("url").alias("node"), "next_path", "next")
 
     @staticmethod
     def _stored(frame: DataFrame) -> DataFrame:
@@ -97,5 +120,12 @@ def latest_replies(replies: DataFrame) -> DataFrame:
     return latest_by(replies, ["endpoint_id", "key"], ["reply_id"])
 
 
+def _spellings(name: str) -> str:
+    """Return a pattern that matches at least every way in which JSON can spell a member name."""
+    if not re.fullmatch(r"\w+", name, re.ASCII):
+        return r'[^"]*+'
+    return "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in name)
+
+
 def _latest_responses(responses: DataFrame) -> DataFrame:
     return latest_by(responses, ["url"], ["response_id"]).drop("response_id")
