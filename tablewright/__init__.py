@@ -4,11 +4,13 @@ from tablewright.operators.normalize import normalize
 from tablewright.operators.split import Policy
 from tablewright.operators.typed import normalize_typed
 from tablewright.plans.changes import MergedTables
+from tablewright.plans.exports import load_exports
 from tablewright.plans.history import sync_into_history
 from tablewright.plans.sync import LoadOptions, Sources, sync_endpoints
+from tablewright.plans.versions import publish_versions
 from tablewright.session import build_session
 from tablewright.sinks.audit import AuditLog
-from tablewright.sinks.destinations import CatalogWarehouse, CsvExtracts, JdbcWarehouse
+from tablewright.sinks.destinations import CatalogWarehouse, CsvExtracts, JdbcWarehouse, VersionedWarehouse
 from tablewright.sinks.publish import Publisher
 from tablewright.sources.live import LiveApi
 from tablewright.sources.recorded import RecordedApi
@@ -25,9 +27,12 @@ __all__ = [
     "Publisher",
     "RecordedApi",
     "Sources",
+    "VersionedWarehouse",
     "build_session",
+    "load_exports",
     "normalize",
     "normalize_typed",
+    "publish_versions",
     "sync_endpoints",
     "sync_into_history",
 ]

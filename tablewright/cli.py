@@ -26,6 +26,7 @@ from tablewright.sinks.destinations import JdbcWarehouse
 from tablewright.sinks.publish import Publication, Publisher
 from tablewright.sources.extracts import ExtractArea
 from tablewright.sources.files import read_file_tree
+from tablewright.sources.landing import LargeFiles
 from tablewright.sources.live import LiveApi
 from tablewright.sources.tables import read_for_parsing, read_table
 from tablewright.sources.warehouse import published_keys
@@ -52,6 +53,7 @@ def _parser() -> argparse.ArgumentParser:
 
     sync = commands.add_parser("sync", parents=[tables, publishing], help="pull endpoints and replace their tables")
     sync.add_argument("--run-id", type=int, required=True, help="give the id of a stopped run to resume it")
+    sync.add_argument("--attempt", type=int, help="1, 2 and so on: finish the run's scans that stopped at a bad answer")
     sync.add_argument("--endpoint", type=int, action="append", help="pull only this endpoint; may be repeated")
     sync.add_argument("--replay", action="store_true", help="answer from the recorded traffic and call no one")
     sync.add_argument("--history", help="also keep the runs, as sync_runs and raw_documents in this folder")
@@ -83,7 +85,7 @@ def _sync(spark: SparkSession, arguments: argparse.Namespace) -> int:
     else:
         transport = LiveApi(arguments.concurrency, arguments.per_host, max_pages=arguments.max_pages)
         keys = published_keys(publisher)
-    sources = Sources(specs, read_table(spark, arguments.data, "scan_requests"), transport, keys)
+    sources = Sources(specs, read_table(spark, arguments.data, "scan_requests"), transport, keys, arguments.attempt)
     if arguments.history:
         sync = partial(sync_into_history, sources, arguments.out, arguments.history)
     else:
@@ -101,7 +103,8 @@ def _publish(spark: SparkSession, arguments: argparse.Namespace) -> int:
 def _load(spark: SparkSession, arguments: argparse.Namespace) -> int:
     files = read_file_tree(spark, arguments.landing)
     publisher, quarantine = _publisher(spark, arguments), child_path(arguments.out, "rejected_files")
-    return _report(load_newest_files(files, publisher, quarantine, Policy(arguments.policy)))
+    policy, large_files = Policy(arguments.policy), LargeFiles(arguments.landing)
+    return _report(load_newest_files(files, publisher, quarantine, policy, large_files))
 
 
 def _bundle(spark: SparkSession, arguments: argparse.Namespace) -> int:

@@ -19,6 +19,7 @@ from tablewright.sinks.bundles import BundleWriter
 from tablewright.sources.extracts import TABLE_COLUMNS, CsvTables, ExtractArea, infer_column_types, read_by_header
 from tablewright.sources.landing import (
     ENDPOINT_COLUMNS,
+    LargeFiles,
     file_documents,
     parse_paths,
     read_envelopes,
@@ -63,18 +64,19 @@ def list_landed_documents(files: DataFrame) -> DataFrame:
     return documents.select("file_path", "pos", "was_encoded", *document_summary(), "document")
 
 
-def load_landing_area(files: DataFrame) -> DataFrame:
+def load_landing_area(files: DataFrame, large_files: LargeFiles | None = None) -> DataFrame:
     """Load each endpoint's newest run of files into the warehouse; return each table's rows, read back."""
     folder = fresh_folder(files.sparkSession, "load")
     publisher = scratch_publisher(files.sparkSession, folder)
-    publication = load_newest_files(files, publisher, child_path(folder, "quarantine")).raise_for_failures()
+    publication = load_newest_files(files, publisher, child_path(folder, "quarantine"), large_files=large_files)
+    publication.raise_for_failures()
     stored = publisher.count_stored_rows(publication.tables).join(landed_endpoints(files), "endpoint_id")
     return stored.select(*ENDPOINT_COLUMNS, "table_name", "row_count")
 
 
-def read_stored_bills(files: DataFrame) -> DataFrame:
+def read_stored_bills(files: DataFrame, large_files: LargeFiles | None = None) -> DataFrame:
     """Make one table of the bills in all stored envelopes, setting aside the JSON files that are none."""
-    bills, others = read_envelopes(files)
+    bills, others = read_envelopes(files, large_files=large_files)
     store(others.drop("content"), fresh_folder(files.sparkSession, "set-aside"), "files")
     entries = F.when(is_array(member("doc", "entries")), F.get_json_object("document", "$.entries"))
     typed = select_fields(bills, ["file_path", "pos", entries.alias("entries")], "doc", BILL_MEMBERS)
