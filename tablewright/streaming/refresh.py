@@ -1,22 +1,47 @@
-"""Keep every endpoint's tables at its newest completed snapshot as run markers arrive."""
+"""Keep every endpoint's tables at its newest completed snapshot as run markers arrive.
+
+Each endpoint has a state of its own: the run that is published, and the newer ones that are pending or have failed,
+each with a fingerprint of the documents that it had when it was last tried. A *check* compares those fingerprints
+with the documents as they are now, which reads no body, and publishes only what is new, changed or failed.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import replace
+from threading import Lock
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from tablewright.frames import collect_metadata, is_among, local_frame
-from tablewright.operators.documents import keyed_documents
+from tablewright.frames import collect_metadata, fingerprint, is_among, local_frame
+from tablewright.operators.documents import keyed_documents, noting_overflow
 from tablewright.operators.snapshots import RUN, in_runs
 from tablewright.sinks.destinations import Target
 from tablewright.sinks.incremental import UpsertTable
 from tablewright.sinks.publish import Publisher, published_table
 from tablewright.streaming.job import StreamingJob
+from tablewright.workspace import fresh_folder
+
+PENDING, FAILED, PUBLISHED = "pending", "failed", "published"
+
+_STATE = """endpoint_id bigint, started_micros bigint, run_id bigint, status string, fingerprint string, failures int,
+    tables array<string>, check_no bigint"""
+
 
-_RUN = "endpoint_id bigint, started_micros bigint, run_id bigint"
-_PUBLISHED = f"{_RUN}, stored_as string, row_count bigint"
+class _Run(NamedTuple):
+    """Runs sort by endpoint and then by age. ``tables`` are those that it published, even if it has failed since."""
+
+    endpoint_id: int
+    started_micros: int
+    run_id: int
+    status: str = PENDING
+    fingerprint: str | None = None
+    failures: int = 0
+    tables: Sequence[str] = ()
+    check_no: int = 0
 
 
 class SnapshotRefresh(StreamingJob):
@@ -24,6 +49,9 @@ class SnapshotRefresh(StreamingJob):
 
     ``read_raw`` gives the raw documents as they are now, and ``target_of`` says where the tables of an
     endpoint and run belong. Of several runs that arrive together only the newest is split.
+
+    An endpoint that fails is logged, keeps its tables and is tried again at every check, while the others advance.
+    A run whose documents come after its marker waits for them, and one that gains a late page is published again.
     """
 
     def __init__(
@@ -38,57 +66,99 @@ class SnapshotRefresh(StreamingJob):
         self.read_raw = read_raw
         self.publisher = publisher
         self.target_of = target_of
-        self.published = UpsertTable(spark, self.path, _PUBLISHED, _of_newest_run, steps_per_rewrite=1)
+        self.state = UpsertTable(spark, self.path, _STATE, _of_last_check, steps_per_rewrite=1)
+        self._checking, self._checks = Lock(), 0
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         completed = stream.where(F.col("status") == "completed")
         return completed.select("endpoint_id", F.unix_micros("started_at").alias("started_micros"), "run_id")
 
     def take_batch(self, batch: DataFrame, step: int) -> None:
-        raw, changes = self.read_raw(self.spark), []
-        waiting = self._candidates(batch, raw)
-        while waiting:
-            newest = {run.endpoint_id: run for run in waiting}
-            runs = local_frame(self.spark, newest.values(), _RUN)
-            targets = [self.target_of(run.endpoint_id, run.run_id) for run in newest.values()]
-            documents = keyed_documents(_of_runs(raw, runs, newest.values()))
-            tables = self.publisher.publish_documents(documents, targets).raise_for_failures().tables
-            changes += [(*newest[table.target.endpoint_id], table.stored_as, table.row_count) for table in tables]
-            refreshed = {table.target.endpoint_id for table in tables}
-            waiting = [run for run in waiting if run.endpoint_id not in refreshed and run != newest[run.endpoint_id]]
-        if changes:
-            self.published.upsert(local_frame(self.spark, changes, _PUBLISHED), step)
+        self.check(collect_metadata(batch, "run markers"))
+
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        """Process all markers that have arrived. There is one check even if none has."""
+        checks = self._checks
+        self.start(stream).awaitTermination()
+        if checks == self._checks:
+            self.check()
+        return self.result()
+
+    def keep_checking(self, every: str) -> StreamingQuery:
+        """Also check at an interval such as ``"5 minutes"``, as neither a late page nor a retry brings a marker."""
+        ticks = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        writer = ticks.writeStream.option("checkpointLocation", fresh_folder(self.spark, "checks"))
+        return writer.trigger(processingTime=every).foreachBatch(lambda tick, number: self.check()).start()
+
+    def check(self, markers: Iterable[tuple[int, int, int]] = ()) -> None:
+        """Take in some markers, and publish what is due. Repeating a check that was stopped does no harm."""
+        with self._checking:
+            stored = [_Run(*row) for row in collect_metadata(self.state.read(), "runs")]
+            runs = {run[:3]: run for run in _not_superseded([*(_Run(*marker) for marker in markers), *stored])}
+            raw = self.read_raw(self.spark)
+            inputs = _of_runs(raw, list(runs)).groupBy(*RUN).agg(fingerprint("doc_id", "landed_at"))
+            now = {row[:2]: row[2] for row in collect_metadata(inputs, "runs")}
+            due = [
+                run._replace(fingerprint=found)
+                for _, run in sorted(runs.items())
+                if (found := now.get((run.endpoint_id, run.run_id)))
+                if found != run.fingerprint or run.status == FAILED
+            ]
+            while due:
+                tried, settled = self._publish(list({run.endpoint_id: run for run in due}.values()), raw)
+                runs |= tried
+                due = [run for run in due if run[:3] not in tried and run.endpoint_id not in settled]
+            if sorted(kept := _not_superseded(runs.values())) != sorted(stored):
+                check_no = max((run.check_no for run in stored), default=0) + 1
+                self.state.upsert(local_frame(self.spark, [run._replace(check_no=check_no) for run in kept], _STATE))
+            self._checks += 1
+
+    def backlog(self) -> DataFrame:
+        """List the runs that are ``pending`` or have ``failed``, with their number of ``failures`` in a row."""
+        return self.state.read().where(F.col("status") != PUBLISHED).select(*RUN, "status", "failures")
 
     def result(self) -> DataFrame:
         """List the published tables with their run and the rows that they hold."""
-        rows = collect_metadata(self.published.read(), "published tables")
-        tables = [
-            published_table(self.target_of(row.endpoint_id, row.run_id), row.stored_as, row.row_count) for row in rows
-        ]
-        runs = local_frame(
-            self.spark, {(row.endpoint_id, row.run_id) for row in rows}, "endpoint_id bigint, run_id bigint"
-        )
-        return (
-            self.publisher.count_stored_rows(tables)
-            .join(runs, "endpoint_id")
-            .select("endpoint_id", "table_name", "run_id", "row_count")
-        )
-
-    def _candidates(self, markers: DataFrame, raw: DataFrame) -> list[Row]:
-        """Return, oldest first, the runs that are newer than what is published and seem to hold an object."""
-        published = collect_metadata(self.published.read().select(*markers.columns).distinct(), "published runs")
-        current = {run.endpoint_id: run for run in published}
-        newer = [run for run in collect_metadata(markers, "run markers") if run > current.get(run.endpoint_id, ())]
-        runs = local_frame(self.spark, newer, _RUN)
-        promising = _of_runs(raw, runs, newer).where(F.col("body").rlike(r"\A\s*\{")).select(*RUN).distinct()
-        return sorted(collect_metadata(promising.join(runs, RUN).select(*markers.columns), "run markers"))
-
-
-def _of_runs(raw: DataFrame, runs: DataFrame, rows: Iterable[Row]) -> DataFrame:
+        rows = collect_metadata(self.state.read().select(*RUN, F.explode("tables")), "published tables")
+        tables = [published_table(self.target_of(endpoint_id, run_id), name, 0) for endpoint_id, run_id, name in rows]
+        runs = local_frame(self.spark, {row[:2] for row in rows}, "endpoint_id bigint, run_id bigint")
+        stored = self.publisher.count_stored_rows(tables).join(runs, "endpoint_id")
+        return stored.select("endpoint_id", "table_name", "run_id", "row_count")
+
+    def _publish(self, runs: Sequence[_Run], raw: DataFrame) -> tuple[dict[tuple, _Run], set[int]]:
+        """Publish one run of each of some endpoints. Return their new states, and the endpoints that need no older run.
+
+        An older run stands in for one that has no documents or unreadable ones. After any other failure the newer
+        run may have been committed, so its endpoint waits for the next check.
+        """
+        targets = [replace(self.target_of(run.endpoint_id, run.run_id), input_version=run.fingerprint) for run in runs]
+        publication = self.publisher.publish_documents(keyed_documents(noting_overflow(_of_runs(raw, runs))), targets)
+        tables = {run.endpoint_id: [] for run in runs}
+        for table in publication.tables:
+            tables[table.target.endpoint_id].append(table.stored_as)
+
+        def after(run: _Run) -> _Run:
+            if run.endpoint_id in publication.failures:
+                return run._replace(status=FAILED, failures=run.failures + 1)
+            own = tables[run.endpoint_id] or run.tables
+            return run._replace(status=PUBLISHED if own else PENDING, failures=0, tables=own)
+
+        held = {failed for failed, error in publication.failures.items() if not isinstance(error, OverflowError)}
+        return {run[:3]: after(run) for run in runs}, held | {endpoint_id for endpoint_id, own in tables.items() if own}
+
+
+def _not_superseded(runs: Iterable[_Run]) -> list[_Run]:
+    runs = list(runs)
+    published = {run.endpoint_id: run[:3] for run in sorted(runs, key=lambda run: run[:3]) if run.tables}
+    return [run for run in runs if run[:3] >= published.get(run.endpoint_id, ())]
+
+
+def _of_runs(raw: DataFrame, runs: Sequence[tuple]) -> DataFrame:
     """Keep the documents of some runs; the list of ids lets the scan skip the files of all others."""
-    return in_runs(raw.where(is_among("run_id", (run.run_id for run in rows))), runs)
+    keys = local_frame(raw.sparkSession, [(run[0], run[2]) for run in runs], "endpoint_id bigint, run_id bigint")
+    return in_runs(raw.where(is_among("run_id", (run[2] for run in runs))), keys)
 
 
-def _of_newest_run(tables: DataFrame) -> DataFrame:
-    newest_first = Window.partitionBy("endpoint_id").orderBy(F.desc("started_micros"), F.desc("run_id"))
-    return tables.withColumn("age", F.rank().over(newest_first)).where(F.col("age") == 1).drop("age")
+def _of_last_check(states: DataFrame) -> DataFrame:
+    last = F.max("check_no").over(Window.partitionBy("endpoint_id"))
+    return states.withColumn("last", last).where("check_no = last").drop("last")

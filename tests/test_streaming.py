@@ -138,6 +138,31 @@ def test_a_snapshot_is_never_replaced_by_an_older_or_empty_one(spark, tmp_path):
     assert publisher.audit.read().where("kind = 'written'").count() == 3
 
 
+def test_a_failing_endpoint_is_retried_while_others_advance_and_late_pages_are_published(spark, tmp_path):
+    too_deep = '{"a":' * 1100 + "1" + "}" * 1100
+    landed, publisher = {1: (1, "{}"), 2: (2, too_deep)}, scratch_publisher(spark, str(tmp_path))
+    markers = [{"run_id": run, "endpoint_id": run, "started_at": START, "status": "completed"} for run in (1, 2, 3)]
+    deliver(tmp_path, "sync_runs", arrow_table("sync_runs", markers))
+
+    def catch_up():
+        rows = [
+            {"doc_id": doc_id, "endpoint_id": run, "endpoint_name": "e", "run_id": run, "body": body}
+            for doc_id, (run, body) in landed.items()
+        ]
+        read_raw = partial(table_frame, name="raw_documents", rows=rows)
+        job = SnapshotRefresh(spark, str(tmp_path / "job"), read_raw, publisher, snapshot_target)
+        published = job.catch_up(stream_table(spark, str(tmp_path), "sync_runs")).select("endpoint_id", "row_count")
+        return sorted(tuples(published)), sorted(tuples(job.backlog().drop("run_id")))
+
+    assert catch_up() == ([(1, 1)], [(2, "failed", 1), (3, "pending", 0)])
+    assert tuples(publisher.audit.read().where("kind = 'failed'").select("endpoint_id")) == [(2,)]
+    landed |= {4: (1, "{}"), 5: (3, "{}")}
+    assert catch_up() == ([(1, 2), (3, 1)], [(2, "failed", 2)])
+    landed[2] = (2, "{}")
+    assert catch_up() == ([(1, 2), (2, 1), (3, 1)], [])
+    assert publisher.audit.read().where("kind = 'written'").count() == 4
+
+
 def test_an_upsert_table_stays_right_across_rewrites(spark, tmp_path):
     schema = "key bigint, total bigint"
     table = incremental.UpsertTable(
