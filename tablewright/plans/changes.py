@@ -1,152 +1,225 @@
 """Refresh parent and child tables by what changes from one snapshot to the next, instead of replacing them.
 
-A step applies one run of each endpoint. It splits only the new and changed records, stores their rows, and lists
-the records whose rows no longer count. Every row names its record, so one entry deletes it from all tables at
-every depth. A step's folder counts only once it is committed, and nothing is ever rewritten.
+An endpoint's applied runs are numbered in *turns*. A record's *life* is a stretch of turns in which it stays the
+same. A step works out the lives in all waiting runs at once, splits only the documents that begin one, and adds one
+batch to each table. Every row names its life, so the end of a life deletes it from all tables at every depth.
+
+A step counts only once it is committed, and nothing is ever rewritten in place. Its checkpoint describes all the
+tables, with the statistics of each batch, so neither a reader nor the next step looks at any earlier one.
 """
 
 from __future__ import annotations
 
 import json
 from collections import defaultdict
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from itertools import zip_longest
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tablewright.frames import collect_metadata, is_among, latest_by, local_frame, run_concurrently, union_all
+from tablewright.frames import (
+    collect_metadata,
+    fingerprint,
+    is_among,
+    latest_by,
+    local_frame,
+    run_concurrently,
+    union_all,
+)
 from tablewright.functions.keys import document_key
-from tablewright.functions.names import sql_string, to_pointer, unique_names
+from tablewright.functions.names import sql_name, sql_string, to_pointer, unique_names
 from tablewright.operators.documents import keyed_documents, parse_documents, record_id, with_fingerprint
+from tablewright.operators.layout import UNPARSED_SUFFIX
 from tablewright.operators.normalize import stage_tables
 from tablewright.operators.projection import TableLayout
 from tablewright.operators.snapshots import RUN
-from tablewright.operators.union import union_batches
+from tablewright.operators.union import ColumnStats, observe_stats, union_batches
 from tablewright.sinks.incremental import commit_attempt, committed_attempts, new_attempt
-from tablewright.workspace import child_path, read_text, staging_folder, store, write_text
+from tablewright.workspace import child_path, path_exists, read_text, staging_folder, store, write_text
 
-# Published columns are upper case, so this one, which says where a row came from, clashes with none.
-ORIGIN = "origin"
+# Says which table and life a row belongs to. No field's name has a dot.
+ORIGIN = "merge.origin"
 
-_ORIGINS = f"{ORIGIN} struct<endpoint_id bigint, table_name string, root_gid string, step int>"
-_RECORDS = "endpoint_id bigint, record string, fingerprint string, root_gid string"
-_DELETIONS = "root_gid string, deleted_in int"
+_ORIGINS = f"{sql_name(ORIGIN)} struct<table_name string, root_gid string>"
+_LIVES = "endpoint_id bigint, record string, fingerprint string, root_gid string, inserted_in int, deleted_in int"
+_TURNS = "endpoint_id bigint, run_id bigint, turn int, last_turn int"
 
 
-@dataclass(frozen=True)
-class _Step:
-    """``runs`` lists endpoint, start and run id; ``tables`` lists endpoint, table name, and column names by field."""
+@dataclass
+class _Endpoint:
+    """What the checkpoint says of one endpoint. Folders are relative to the tables' path."""
 
-    number: int
-    folder: str
-    runs: list[list]
-    tables: list[list]
+    runs: list[list] = field(default_factory=list)
+    """The start, the id and a fingerprint of the input of the run of each turn."""
+    steps: list[str] = field(default_factory=list)
+    """The steps whose ended lives still have rows in the batches. The last one also lists all the living."""
+    names: dict[str, dict[str, str]] = field(default_factory=dict)
+    """Each table's column names by field."""
+    batches: dict[str, list[dict]] = field(default_factory=dict)
+    """Each table's batches, with their ``folder``, ``schema`` and ``stats``."""
 
 
 @dataclass(frozen=True)
 class MergedTables:
-    """Each endpoint's tables under ``path``, as the runs that were applied to them have left them."""
+    """Each endpoint's tables under ``path``, as the runs that were applied to them have left them.
+
+    An endpoint's tables are compacted once they have gathered the changes of more than ``max_steps`` steps.
+    """
 
     spark: SparkSession
     path: str
+    max_steps: int = 8
 
     def apply(self, runs: DataFrame, raw: DataFrame) -> None:
         """Apply, in order, each endpoint's completed runs that have documents and are newer than the last applied.
 
         A record is an account's document with some ``id``, and within a run its greatest ``doc_id`` counts. An
         unchanged record keeps its rows and keys. A document without an id is a record of its own in each run.
+        The last applied run is applied once more if it has gained late documents.
         """
-        newest = {run[0]: tuple(run) for step in self._steps() for run in step.runs}
-        markers = runs.where("status = 'completed'").select("endpoint_id", F.unix_micros("started_at"), "run_id")
-        waiting = [run for run in collect_metadata(markers, "runs") if run > newest.get(run.endpoint_id, ())]
-        raw = raw.where(is_among("run_id", (run.run_id for run in waiting))).join(markers, RUN, "semi")
+        applied = defaultdict(tuple, {endpoint: tuple(own.runs[-1]) for endpoint, own in self._checkpoint().items()})
+        markers = runs.where("status = 'completed'").selectExpr(*RUN, "unix_micros(started_at) AS start")
+        recent = [run for run in collect_metadata(markers, "runs") if (run.start, run.run_id) >= applied[run[0]][:2]]
+        raw = raw.where(is_among("run_id", (run.run_id for run in recent))).join(markers, RUN)
+        inputs = raw.groupBy("endpoint_id", "start", "run_id").agg(fingerprint("doc_id", "landed_at"))
+        waiting = [run for run in collect_metadata(inputs, "runs") if run[1:] != applied[run.endpoint_id]]
+        raw = raw.where(is_among("run_id", (run.run_id for run in waiting)))
         with staging_folder(self.spark) as staging:
-            records = store(_records(raw), staging, "records", ["run_id"])
+            records = store(_records(raw), staging, "records")
             filled = {run_id for (run_id,) in collect_metadata(records.select("run_id").distinct(), "runs")}
-            queues = defaultdict(list)
-            for run in sorted(run for run in waiting if run.run_id in filled):
-                queues[run.endpoint_id].append(run)
-            for turn in zip_longest(*queues.values()):
-                self._apply_step([run for run in turn if run], records, raw)
+            if waiting := sorted(run for run in waiting if run.run_id in filled):
+                self._merge(waiting, records, raw, staging)
+        self.compact(self.max_steps)
+
+    def compact(self, max_steps: int = 0) -> None:
+        """Rewrite as one batch, without its deleted rows, each table of the endpoints with more steps than that."""
+        due = [endpoint_id for endpoint_id, own in self._checkpoint().items() if len(own.steps) > max_steps]
+        if not due:
+            return
+        with self._new_step() as (step, endpoints):
+
+            def rewrite(table: tuple[int, str]) -> list[dict]:
+                return [self._write_batch(self._living(endpoints, *table), child_path(step, "compacted", *table))]
+
+            tables = [(endpoint_id, name) for endpoint_id in due for name in endpoints[endpoint_id].batches]
+            for (endpoint_id, name), batches in zip(tables, run_concurrently(self.spark, rewrite, tables), strict=True):
+                endpoints[endpoint_id].batches[name] = batches
+                del endpoints[endpoint_id].steps[:-1]
 
     def read(self, endpoint_id: int, table: str) -> DataFrame:
-        """Return a table as it is now, with every column that it ever had, in types that are wide enough for all."""
-        steps = self._steps()
-        inserts = [
-            self.spark.read.parquet(child_path(step.folder, endpoint_id, table))
-            for step in steps
-            if any(stored[:2] == [endpoint_id, table] for stored in step.tables)
-        ]
-        rows = union_batches(inserts)
-        return rows.join(self._deletions(steps), rows[ORIGIN].root_gid == F.col("root_gid"), "anti").drop(ORIGIN)
+        """Return a table as it is now, with every column that it ever had, in types that change none of its values."""
+        return self._living(self._checkpoint(), endpoint_id, table).drop(ORIGIN)
 
     def changes(self) -> DataFrame:
         """Count, from the stored rows, what each applied run inserted into and deleted from each table, and left."""
-        steps = self._steps()
-        folders = [child_path(step.folder, endpoint_id, name) for step in steps for endpoint_id, name, _ in step.tables]
-        rows = self._scan(folders, _ORIGINS).select(f"{ORIGIN}.*").join(self._deletions(steps), "root_gid", "left")
-        lives = rows.groupBy("endpoint_id", "table_name", F.col("step").alias("inserted_in"), "deleted_in").count()
-        applied = [(endpoint_id, run_id, step.number) for step in steps for endpoint_id, _, run_id in step.runs]
-        applied = local_frame(self.spark, applied, "endpoint_id bigint, run_id bigint, step int")
+        steps = [child_path(self.path, step) for step in committed_attempts(self.spark, self.path).values()]
+
+        def of_all_steps(name: str, schema: str) -> DataFrame:
+            folders = (child_path(step, name) for step in steps)
+            return self._scan([folder for folder in folders if path_exists(self.spark, folder)], schema)
+
+        lives = of_all_steps("lives", _LIVES).groupBy("root_gid", "endpoint_id", "inserted_in")
+        lives = lives.agg(F.max("deleted_in").alias("deleted_in"))
+        rows = of_all_steps("inserts", _ORIGINS).select(f"{sql_name(ORIGIN)}.*").join(lives, "root_gid")
         return (
-            lives.join(applied, "endpoint_id")
-            .where("step BETWEEN inserted_in AND nvl(deleted_in, step)")
-            .groupBy(*RUN, "table_name")
+            rows.groupBy("endpoint_id", "table_name", "inserted_in", "deleted_in")
+            .count()
+            .join(self._turns(self._checkpoint()), "endpoint_id")
+            .where("turn BETWEEN inserted_in AND nvl(deleted_in, turn)")
+            .groupBy(*RUN, "table_name", "turn")
             .agg(
-                F.expr("sum(if(inserted_in = step, count, 0)) AS inserted_rows"),
-                F.expr("sum(if(deleted_in = step, count, 0)) AS deleted_rows"),
-                F.expr("sum(if(deleted_in = step, 0, count)) AS row_count"),
+                F.expr("sum(if(inserted_in = turn, count, 0)) AS inserted"),
+                F.expr("sum(if(deleted_in = turn, count, 0)) AS deleted"),
+                F.expr("sum(if(deleted_in = turn, 0, count)) AS remaining"),
             )
+            .groupBy(*RUN, "table_name")
+            .agg(F.sum("inserted"), F.sum("deleted"), F.max_by("remaining", "turn"))
+            .toDF(*RUN, "table_name", "inserted_rows", "deleted_rows", "row_count")
         )
 
-    def _apply_step(self, runs: Sequence[Row], records: DataFrame, raw: DataFrame) -> None:
-        steps = self._steps()
-        attempt, of_these_runs = new_attempt(len(steps)), is_among("run_id", (run.run_id for run in runs))
-        folder = child_path(self.path, attempt)
-        known = {(endpoint_id, name): columns for step in steps for endpoint_id, name, columns in step.tables}
-        with staging_folder(self.spark) as staging:
-            before = self._last_records(steps, {run.endpoint_id for run in runs})
-            matched = records.where(of_these_runs).join(before, ["endpoint_id", "record", "fingerprint"], "full")
-            matched = store(matched, staging, "matched")
-            gone, present = matched.where("doc_id IS NULL"), matched.where("doc_id IS NOT NULL")
-            store(gone.select("root_gid", F.lit(len(steps)).alias("deleted_in")), folder, "deletions")
-            store(present.withColumn("root_gid", F.coalesce("root_gid", document_key("doc_id"))), folder, "records")
-
-            new = keyed_documents(raw.where(of_these_runs).join(present.where("root_gid IS NULL"), "doc_id", "semi"))
+    def _merge(self, runs: list[tuple], records: DataFrame, raw: DataFrame, staging: str) -> None:
+        with self._new_step() as (step, endpoints):
+            first_turns = {endpoint_id: len(endpoints[endpoint_id].runs) for endpoint_id, *_ in runs}
+            before = self._last_lives({endpoint_id: endpoints[endpoint_id] for endpoint_id in first_turns})
+            for endpoint_id in first_turns:
+                endpoints[endpoint_id].steps.append(step)
+            for endpoint_id, *run in runs:
+                endpoints[endpoint_id].runs.append(run)
+
+            last_turns = self._turns(endpoints, lambda endpoint, turn: turn + 1 == first_turns.get(endpoint))
+            new_turns = self._turns(endpoints, lambda endpoint, turn: turn >= first_turns.get(endpoint, turn + 1))
+            sightings = records.withColumn("root_gid", document_key("doc_id")).join(new_turns, RUN)
+            sightings = sightings.unionByName(before.join(last_turns, "endpoint_id"), allowMissingColumns=True)
+            lives = store(_lives(sightings), child_path(self.path, step), "lives")
+            new = keyed_documents(raw.join(lives, "doc_id", "semi"))
             staged = stage_tables(new.withColumn("source_id", F.col("endpoint_id")), staging)
 
-            def insert(layout: TableLayout) -> list:
-                names = _column_names(layout, known.get((layout.source_id, layout.name), {}))
-                rows = staged.read(_with_origin(layout, names, len(steps)))
-                rows.write.parquet(child_path(folder, layout.source_id, layout.name))
-                return [layout.source_id, layout.name, names]
+            def insert(layout: TableLayout) -> None:
+                own = endpoints[layout.source_id]
+                own.names[layout.name] = _column_names(layout, own.names.get(layout.name, {}))
+                rows = staged.read(_as_merged(layout, own.names[layout.name]))
+                batch = self._write_batch(rows, child_path(step, "inserts", layout.source_id, layout.name))
+                own.batches.setdefault(layout.name, []).append(batch)
+
+            run_concurrently(self.spark, insert, staged.layouts)
 
-            tables = run_concurrently(self.spark, insert, staged.layouts)
-        write_text(self.spark, child_path(folder, "step.json"), json.dumps({"runs": runs, "tables": tables}))
-        commit_attempt(self.spark, self.path, attempt)
+    def _last_lives(self, endpoints: dict[int, _Endpoint]) -> DataFrame:
+        """Return the lives that had not ended by each endpoint's last step."""
+        by_last_step, parts = defaultdict(list), [self._scan([], _LIVES)]
+        for endpoint_id, own in endpoints.items():
+            if own.steps:
+                by_last_step[own.steps[-1]].append(endpoint_id)
+        for step, ids in by_last_step.items():
+            parts.append(self._scan([child_path(self.path, step, "lives")], _LIVES).where(is_among("endpoint_id", ids)))
+        return union_all(parts).where("deleted_in IS NULL")
 
-    def _last_records(self, steps: Sequence[_Step], endpoints: set[int]) -> DataFrame:
-        last_folder = {run[0]: step.folder for step in steps for run in step.runs if run[0] in endpoints}
-        parts = [self._scan([], _RECORDS)]
-        for folder in set(last_folder.values()):
-            its_own = is_among("endpoint_id", (endpoint for endpoint, last in last_folder.items() if last == folder))
-            parts.append(self._scan([child_path(folder, "records")], _RECORDS).where(its_own))
-        return union_all(parts)
+    def _living(self, endpoints: dict[int, _Endpoint], endpoint_id: int, table: str) -> DataFrame:
+        batches = endpoints[endpoint_id].batches[table]
+        rows = union_batches(
+            [self._scan([f"{self.path}/{own['folder']}"], StructType.fromJson(own["schema"])) for own in batches],
+            [{name: ColumnStats(*stats) for name, stats in own["stats"].items()} for own in batches],
+        )
+        lives = self._scan([child_path(self.path, step, "lives") for step in endpoints[endpoint_id].steps], _LIVES)
+        ended = lives.where(f"endpoint_id = {endpoint_id:d} AND deleted_in IS NOT NULL").select("root_gid")
+        return rows.join(ended, rows[sql_name(ORIGIN)].root_gid == ended.root_gid, "anti")
+
+    def _write_batch(self, rows: DataFrame, folder: str) -> dict:
+        observed, stats = observe_stats(rows)
+        observed.write.parquet(f"{self.path}/{folder}")
+        return {"folder": folder, "schema": rows.schema.jsonValue(), "stats": stats()}
 
-    def _deletions(self, steps: Sequence[_Step]) -> DataFrame:
-        return self._scan([child_path(step.folder, "deletions") for step in steps], _DELETIONS)
+    def _turns(self, endpoints: dict[int, _Endpoint], wanted: Callable[[int, int], bool] | None = None) -> DataFrame:
+        turns = [
+            (endpoint_id, run_id, turn, len(own.runs) - 1)
+            for endpoint_id, own in endpoints.items()
+            for turn, (_, run_id, _) in enumerate(own.runs)
+            if wanted is None or wanted(endpoint_id, turn)
+        ]
+        return local_frame(self.spark, turns, _TURNS)
 
-    def _scan(self, folders: Sequence[str], schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*folders) if folders else local_frame(self.spark, [], schema)
+    def _scan(self, folders: list[str], schema: StructType | str) -> DataFrame:
+        if not folders:
+            return local_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
-    def _steps(self) -> list[_Step]:
-        steps = []
-        for number, attempt in committed_attempts(self.spark, self.path).items():
-            folder = child_path(self.path, attempt)
-            steps.append(_Step(number, folder, **json.loads(read_text(self.spark, child_path(folder, "step.json")))))
-        return steps
+    def _checkpoint(self) -> dict[int, _Endpoint]:
+        endpoints = defaultdict(_Endpoint)
+        if last := next(reversed(committed_attempts(self.spark, self.path).values()), None):
+            stored = json.loads(read_text(self.spark, child_path(self.path, last, "checkpoint.json")))
+            endpoints.update((int(endpoint_id), _Endpoint(**own)) for endpoint_id, own in stored.items())
+        return endpoints
+
+    @contextmanager
+    def _new_step(self) -> Iterator[tuple[str, dict[int, _Endpoint]]]:
+        """Lend a step's name and the checkpoint to change, and commit both if the block succeeds."""
+        step, endpoints = new_attempt(len(committed_attempts(self.spark, self.path))), self._checkpoint()
+        yield step, endpoints
+        checkpoint = json.dumps({endpoint_id: asdict(own) for endpoint_id, own in endpoints.items()})
+        write_text(self.spark, child_path(self.path, step, "checkpoint.json"), checkpoint)
+        commit_attempt(self.spark, self.path, step)
 
 
 def _records(raw: DataFrame) -> DataFrame:
@@ -156,19 +229,31 @@ def _records(raw: DataFrame) -> DataFrame:
     return latest_by(documents, [*RUN, "record"], ["doc_id"])
 
 
+def _lives(sightings: DataFrame) -> DataFrame:
+    """Join a record's sightings, at most one per turn, into lives. Only a life that is new has a ``doc_id``."""
+    in_order = Window.partitionBy("endpoint_id", "record", "fingerprint").orderBy("turn")
+    stretches = sightings.withColumn("stretch", F.col("turn") - F.row_number().over(in_order))
+    return stretches.groupBy("endpoint_id", "record", "fingerprint", "stretch").agg(
+        F.min_by("doc_id", "turn").alias("doc_id"),
+        F.min_by("root_gid", "turn").alias("root_gid"),
+        F.min(F.coalesce("inserted_in", "turn")).alias("inserted_in"),
+        F.when(F.max("turn") < F.max("last_turn"), F.max("turn") + 1).alias("deleted_in"),
+    )
+
+
 def _column_names(layout: TableLayout, known: dict[str, str]) -> dict[str, str]:
     """Name a table's columns by field. A field keeps the name that it first got, whatever later clashes with it."""
     new = {to_pointer(column.members): column.name for column in layout.columns}
     new = {pointer: name for pointer, name in new.items() if pointer not in known}
-    return known | dict(zip(new, unique_names(new.values(), [*known.values(), *layout.fixed_names]), strict=True))
+    taken = [*known.values(), *(name + UNPARSED_SUFFIX for name in known.values()), *layout.fixed_names]
+    return known | dict(zip(new, unique_names(new.values(), taken), strict=True))
 
 
-def _with_origin(layout: TableLayout, names: dict[str, str], step: int) -> TableLayout:
-    origin = f"""struct({layout.source_id}L AS endpoint_id, {sql_string(layout.name)} AS table_name,
-        root_gid, {step} AS step)"""
-    return replace(
-        layout,
-        fixed_names=(*layout.fixed_names, ORIGIN),
-        origins=tuple(replace(own, fixed_columns={**own.fixed_columns, ORIGIN: origin}) for own in layout.origins),
-        columns=tuple(replace(column, name=names[to_pointer(column.members)]) for column in layout.columns),
-    )
+def _as_merged(layout: TableLayout, names: dict[str, str]) -> TableLayout:
+    columns = []
+    for column in layout.columns:
+        name = names[to_pointer(column.members)]
+        spare_name = column.unparsed_name and unique_names([name + UNPARSED_SUFFIX], names.values())[0]
+        columns.append(replace(column, name=name, unparsed_name=spare_name))
+    origin = f"struct({sql_string(layout.name)} AS table_name, root_gid)"
+    return replace(layout, columns=tuple(columns)).with_fixed(ORIGIN, origin)
