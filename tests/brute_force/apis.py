@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from itertools import count
 
+from tests.brute_force.files import as_boolean, as_double, as_long
 from tests.brute_force.json_rules import (
     INVALID,
     cells,
@@ -47,9 +48,10 @@ def scans(tables, paging=None):
             )
 
 
-def recording(tables):
+def recording(tables, first_tries=False):
     """Return a function that gives a URL's status and parsed body."""
-    latest = {row.url: row for row in sorted(tables.api_responses, key=lambda row: row.response_id)}
+    in_order = sorted(tables.api_responses, key=lambda row: row.response_id, reverse=first_tries)
+    latest = {row.url: row for row in in_order}
     return lambda url: (latest[url].status, parse(latest[url].body)) if url in latest else (None, INVALID)
 
 
@@ -283,6 +285,48 @@ def sync_to_tenant_warehouses(tables):
             yield spec.endpoint_id, table, *place, len(rows), flags, texts
 
 
+def sync_to_extract_bundles(tables):
+    readers = {"boolean": as_boolean, "bigint": as_long, "double": as_double, "string": str}
+    made = sorted(published_rows(tables), key=lambda own: own[0].endpoint_id)
+    standing = {(own[0].tenant, own[0].api, own[1]): own for own in made if own[0].destination_type == "Tableau"}
+    for spec, table, rows in standing.values():
+        for column, _, values in published_columns(spec, table, rows):
+            if texts := list(filter(None, map(str, values))):
+                data_type = next(name for name, read in readers.items() if None not in map(read, texts))
+                total = sum(abs(float(text)) for text in texts) if data_type in ("bigint", "double") else None
+                yield spec.tenant, spec.api, table, column, data_type, len(rows), len(texts), total
+
+
+def resume_stopped_scans(tables):
+    def attempt(spec, start, ask):
+        """Return the good answers by URL, the pages among them, and the number of the first bad page, if any."""
+        asked = []
+        pages = scan_pages(spec, start, lambda url: asked.append(url) or ask(url))
+        if spec.paging == "offset":
+            status, probe = ask(start)
+            total, limit = (identifier(probe, path) or "" for path in (spec.count_path, spec.limit_path))
+            if status not in (200, 202) or not re.fullmatch("([0-9]+|-0+) 0*[1-9][0-9]*", f"{total} {limit}"):
+                return {}, [], -1
+        kept = pages[: [*pages, None].index(None)]
+        good = asked[: len(kept) + (spec.paging == "offset")]
+        return {url: ask(url) for url in good}, kept, len(kept) if None in pages else None
+
+    first, last = recording(tables, first_tries=True), recording(tables)
+    for scan, spec, start in scans(tables):
+        needs = {
+            "offset": [spec.count_path, spec.limit_path, spec.offset_param],
+            "fixed_limit": [spec.offset_param, spec.limit_param, (spec.static_limit or 0) > 0],
+        }
+        if all(needs.get(spec.paging, [spec.paging in ("none", "next_link")])):
+            known, before, resume_page = attempt(spec, start, first)
+            _, pages, bad_page = attempt(spec, start, lambda url: known.get(url) or last(url))
+            outcome = "completed" if resume_page is None else "resumed" if bad_page is None else "failed"
+            items = [item for page in pages for item in (page if isinstance(page, list) else [page])]
+            doc_count = sum(isinstance(item, dict) for item in items) * (outcome != "failed")
+            added = len(before), len(pages) - len(before)
+            yield scan.request_id, spec.endpoint_id, outcome, resume_page, *added, doc_count
+
+
 def sync_keyed_endpoints(tables):
     sizes = Counter()
     for spec, _, times, row in keyed_lookups(tables):
