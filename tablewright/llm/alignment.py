@@ -80,7 +80,8 @@ def score_links(aligned: DataFrame, counts: DataFrame, max_broadcast_pairs: int
     ``counts`` lacks adds nothing, and a row without links gets zeros.
     """
     spark, folder = aligned.sparkSession, fresh_folder(aligned.sparkSession, "links")
-    counts = store(counts.selectExpr("shiftleft(bigint(b_id), 32) | a_id AS pair", "count", "is_best"), folder, "counts")
+    counts = counts.selectExpr("shiftleft(bigint(b_id), 32) | a_id AS pair", "count", "is_best")
+    counts = store(counts, folder, "counts")
     n_pairs, n_links = counts.agg(F.count("*"), F.sum("count")).first()
     rare_up_to = n_links // max_broadcast_pairs if n_pairs > max_broadcast_pairs else 0
     frequent = counts.where(F.col("count") > rare_up_to).toArrow().sort_by("pair")

@@ -66,7 +66,7 @@ def audit_sources(documents: DataFrame, settings: AuditSettings = AuditSettings(
 
 
 def _group_totals(counted: TermCounts, settings: AuditSettings) -> DataFrame:
-    """Give each group its ``total`` and ``block``, and its language's ``lang_total``, ``n_terms`` and ``last_block``."""
+    """Give each group ``total`` and ``block``, and its language's ``lang_total``, ``n_terms`` and ``last_block``."""
     totals = counted.counts.groupBy("group").agg(F.sum("count").alias("total"))
     sizes = counted.terms.groupBy("lang_no").agg(F.count("*").alias("n_terms"))
     groups = counted.groups.join(totals, "group", "left").join(sizes, "lang_no", "left").fillna(0, ["total", "n_terms"])

@@ -66,7 +66,8 @@ def find_exact_duplicates(documents: DataFrame, sameness: Sameness = Sameness())
         "key", "keep_row", F.col("rank.doc_id").alias("keep_id"), F.col("copies").alias("group_size")
     )
     kept = (F.col("row") == F.col("keep_row")).alias("kept")
-    return salted_lookup(rows, winners, "key", "row").select("rank.doc_id", "keep_id", "group_size", kept, "text_sha256")
+    members = salted_lookup(rows, winners, "key", "row")
+    return members.select("rank.doc_id", "keep_id", "group_size", kept, "text_sha256")
 
 
 def drop_exact_duplicates(documents: DataFrame, sameness: Sameness = Sameness()) -> DataFrame:

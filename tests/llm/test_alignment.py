@@ -90,7 +90,8 @@ def test_galloping_finds_the_common_ends_and_overlaps(lists, swap):
 
 def test_token_bytes_are_what_the_libraries_decode():
     a, b = (vocabulary.token_bytes.to_pylist() for vocabulary in vocabularies())
-    decoded = Tokenizer.from_file(A_PATH).decode_batch([[number] for number in range(len(a))], skip_special_tokens=False)
+    each_id = [[number] for number in range(len(a))]
+    decoded = Tokenizer.from_file(A_PATH).decode_batch(each_id, skip_special_tokens=False)
     assert [token.decode(errors="replace") for token in a] == decoded
     model = SentencePieceProcessor(model_file=B_PATH)
     assert [b[model.piece_to_id(piece)] for piece in ("<0xC3>", "▁the", "▁▁")] == [b"\xc3", b" the", b"  "]

@@ -19,7 +19,7 @@ ROWS = [
     *[("en", f"site {number % 7}", prose(number, 60, "abc" + "defghij"[number % 7])) for number in range(70)],
     *[(lang, source, text) for text in ODD_TEXTS for lang, source in [(None, None), ("", "é"), ("en", "odd")]],
     *[("", "", "Zebra zebra ZEBRA Ärger ärger 🙂 ｚ x_y")] * 3,
-    *[("en", "silent", None), ("few", "one", "a b"), ("few", "two", "c"), ("alone", "only", "a a"), ("alone", "only", "a")],
+    *[("en", "silent", None), ("few", "one", "a b"), ("few", "two", "c"), ("solo", "x", "a a"), ("solo", "x", "a")],
 ]
 
 
@@ -39,8 +39,8 @@ def brute_force(rows, settings):
         shares = {source: shares_of(own, kept) for source, own in sources.items()}
         whole = shares_of(sum(sources.values(), Counter()), kept)
         for source, own in shares.items():
-            pairs = {name: sum(abs(own[t] - other[t]) for t in kept) for name, other in shares.items() if name != source}
-            terms = {term: own[term] - whole[term] for term in kept if sources[source][term] and own[term] > whole[term]}
+            pairs = {name: sum(abs(own[t] - shares[name][t]) for t in kept) for name in shares if name != source}
+            terms = {t: own[t] - whole[t] for t in kept if sources[source][t] and own[t] > whole[t]}
             for part, values, most in (("pair", pairs, None), ("term", terms, settings.top_terms)):
                 ranked = sorted(values.items(), key=lambda entry: (-entry[1], entry[0].encode()))[:most]
                 yield from ((lang, source, part, *entry, rank) for rank, entry in enumerate(ranked, 1))
@@ -48,7 +48,8 @@ def brute_force(rows, settings):
 
 def test_the_query_matches_brute_force(spark, corpus_dir, corpus):
     result = queries.source_divergence(spark, corpus_dir)
-    assert result.schema.simpleString() == "struct<lang:string,source:string,part:string,item:string,value:bigint,rank:int>"
+    texts = [(name, "string") for name in ("lang", "source", "part", "item")]
+    assert result.dtypes == [*texts, ("value", "bigint"), ("rank", "int")]
     rows = [(row["lang"], row["source"], row["text"]) for row in corpus["documents"]]
     assert_same_rows(tuples(result), brute_force(rows, AuditSettings()))
 

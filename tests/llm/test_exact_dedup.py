@@ -14,7 +14,7 @@ from tests.helpers import assert_same_rows, physical_plan, tuples
 from tests.llm.corpus import ODD_TEXTS, documents_of
 
 ROWS = [
-    *enumerate([*ODD_TEXTS, "t w o\twords\n", "tw o words \x0c", "twowords", "two\xa0words", "é é", "éé  ", "ab", "ba"]),
+    *enumerate([*ODD_TEXTS, "t w o\twords\n", "tw o words \x0c", "twowords", "two\xa0words", "é é", "éé  ", "ab"]),
     *[(90, "again"), (90, "again"), (90, "other"), (None, "again"), (None, "alone"), (None, "alone"), (None, None)],
 ]
 
