@@ -4,7 +4,7 @@ Both tokenizers encode a space and then the text. The byte offsets at which toke
 *groups*, and two tokens whose byte ranges overlap are a *link*. Both come from one galloping intersection of the
 two lists of ends. Counting the links of a whole corpus tells which ids of the two vocabularies belong together.
 
-Where both tokenizers end a token after each word, a slice of texts encodes and aligns each distinct word once.
+Where both tokenizers end a token after each word, a task aligns a word once and remembers the result.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ ALIGNMENT = "n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups str
 MAX_BROADCAST_PAIRS = 1 << 20
 
 _WORDS_PER_CALL = 8192
+# A task stops remembering new words when those that it knows take up so much.
+_MEMORY_BYTES = 48 << 20
 # The first bytes of all white space beyond ASCII, and of the mark that SentencePiece writes for a space.
 _LEADS_OF_SPACES = (0xC2, 0xE1, 0xE2, 0xE3)
 
@@ -128,6 +130,7 @@ class _Aligner:
 
     a: Vocabulary
     b: Vocabulary
+    known: pa.RecordBatch | None = None
 
     @cached_property
     def _encoders(self) -> list[tuple[Vocabulary, Encoder]]:
@@ -135,21 +138,30 @@ class _Aligner:
 
     def __call__(self, texts: pa.Array) -> Columns:
         words = _spaced_words(texts, self.a.encodes_words_apart and self.b.encodes_words_apart)
-        (a, a_spells), (b, b_spells) = (_encode(words.distinct, *encoder) for encoder in self._encoders)
-        is_spelled = a_spells & b_spells
-        a, b, words = a.of_words(is_spelled), b.of_words(is_spelled), _only_whole_texts(words, is_spelled)
-
+        known = self._align(words.distinct[:0]) if self.known is None else self.known
+        places = pc.index_in(words.distinct, known["word"]).fill_null(-1).to_numpy()
+        aligned = pa.concat_batches([known, self._align(words.distinct.filter(places < 0))])
+        self.known = aligned if aligned.nbytes <= _MEMORY_BYTES else known
+        codes = np.where(places < 0, len(known) + np.cumsum(places < 0) - 1, places)[words.codes]
+
+        sizes = [aligned[name].to_numpy() for name in ("n_a", "n_b", "n_groups", "n_links")]
+        is_whole = _sums(sizes[0][codes] == 0, words.offsets) == 0
+        codes, offsets = codes[np.repeat(is_whole, words.counts)], offsets_of(words.counts * is_whole)
+        groups, links = (as_lists(aligned[name].take(codes), offsets) for name in ("groups", "links"))
+        return *(_sums(size[codes], offsets) for size in sizes), pc.binary_join(groups, ";"), pc.binary_join(links, b"")
+
+    def _align(self, words: pa.Array) -> pa.RecordBatch:
+        """Give each ``word`` the columns of an alignment. One that either tokenizer misspells gets no tokens."""
+        (a, a_spells), (b, b_spells) = (_encode(words, *encoder) for encoder in self._encoders)
+        a, b = (tokens.of_words(a_spells & b_spells) for tokens in (a, b))
         common, overlapping = intersect(a.ends(), b.ends())
         group_offsets, link_offsets = (np.searchsorted(found[0], a.offsets) for found in (common, overlapping))
         groups = pc.binary_join_element_wise(a.spell_groups(common[0]), b.spell_groups(common[1]), "|")
         groups = pc.binary_join(as_lists(groups, group_offsets), ";")
         links = pack(np.column_stack([a.ids[overlapping[0]], b.ids[overlapping[1]]]).ravel(), 2 * link_offsets)
-
-        def of_texts(per_word: pa.Array, separator: str | bytes) -> pa.Array:
-            return pc.binary_join(as_lists(per_word.take(words.codes), words.offsets), separator)
-
-        sizes = (np.diff(offsets)[words.codes] for offsets in (a.offsets, b.offsets, group_offsets, link_offsets))
-        return *(_sums(size, words.offsets) for size in sizes), of_texts(groups, ";"), of_texts(links, b"")
+        offsets = {"n_a": a.offsets, "n_b": b.offsets, "n_groups": group_offsets, "n_links": link_offsets}
+        sizes = {name: np.diff(own).astype(np.int32) for name, own in offsets.items()}
+        return pa.record_batch({"word": words, **sizes, "groups": groups, "links": links})
 
 
 def _spaced_words(texts: pa.Array, cut: bool) -> Words:
@@ -184,12 +196,6 @@ def _encode(words: pa.Array, vocabulary: Vocabulary, encoder: Encoder) -> tuple[
     return _Tokens(ids, np.diff(bounds), offsets), spells.to_numpy(zero_copy_only=False)
 
 
-def _only_whole_texts(words: Words, is_spelled: np.ndarray) -> Words:
-    """Empty the texts that have a word which is not spelled."""
-    whole = _sums(~is_spelled[words.codes], words.offsets) == 0
-    return Words(words.distinct, words.codes[np.repeat(whole, words.counts)], offsets_of(words.counts * whole))
-
-
 def _sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Add up adjacent runs of integers, exactly."""
     return np.diff(offsets_of(values)[offsets])
