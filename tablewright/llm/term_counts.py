@@ -33,6 +33,7 @@ TERM = [*DIGEST, "variant"]
 
 # A sieve has so many bits for each digest, but never more than 8 MiB. What it lets through in error, a join removes.
 _SIEVE_BITS_PER_DIGEST, _MAX_SIEVE_WORDS = 64, 1 << 20
+_ROWS_PER_MERGE = 1 << 20
 # Lower-cases A-Z, and turns all other ASCII but letters into spaces.
 _AS_TERMS = bytes(byte if byte > 0x7F or chr(byte).isalpha() else 0x20 for byte in range(0x100)).lower()
 
@@ -61,7 +62,7 @@ def count_terms(documents: DataFrame, min_documents: int, digest_bits: int = 64)
 
     def tally(*columns: str, sieve: Broadcast | None = None) -> DataFrame:
         schema = ", ".join(f"{name} {'string' if name == 'term' else 'bigint'}" for name in columns)
-        return map_partitions(texts, lambda batches: _tally(batches, columns, digest_bits, sieve), schema)
+        return map_partitions(texts, lambda batches: _merged(_tally(batches, columns, digest_bits, sieve)), schema)
 
     spread = tally(*DIGEST, "documents").groupBy(*DIGEST).agg(F.sum("documents").alias("documents"))
     frequent = store(spread.where(F.col("documents") >= min_documents).select(*DIGEST), folder, "frequent")
@@ -106,7 +107,7 @@ def _sieve_of(digests: DataFrame) -> Broadcast:
 
 def _tally(
     batches: Iterator[pa.RecordBatch], columns: tuple[str, ...], digest_bits: int, sieve: Broadcast | None
-) -> Iterator[Columns]:
+) -> Iterator[pa.Table]:
     """Give each slice of texts a row per term and language, or per term and group if that is among the columns."""
     for batch in sliced(batches):
         batch = batch.sort_by([("lang_no", "ascending"), ("group", "ascending")])
@@ -129,4 +130,16 @@ def _tally(
         if sieve is not None:
             passes = (sieve.value[(digests >> 6) % len(sieve.value)] >> (digests & 63) & 1).astype(bool)
             found = {name: found[name][passes] for name in columns}
-        yield [words.distinct.take(found[name]) if name == "term" else found[name] for name in columns]
+        yield pa.table({name: words.distinct.take(found[name]) if name == "term" else found[name] for name in columns})
+
+
+def _merged(tallies: Iterator[pa.Table]) -> Iterator[Columns]:
+    """Add up the tallies of several slices, which costs far less here than once they are rows of Spark's."""
+    for first in tallies:
+        parts = [first]
+        while sum(map(len, parts)) < _ROWS_PER_MERGE and (part := next(tallies, None)) is not None:
+            parts.append(part)
+        sums = [name for name in first.column_names if name in ("documents", "count")]
+        grouped = pa.concat_tables(parts).group_by(first.drop_columns(sums).column_names, use_threads=False)
+        merged = grouped.aggregate([(name, "sum") for name in sums])
+        yield [merged[f"{name}_sum" if name in sums else name] for name in first.column_names]
