@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 import numpy as np
@@ -30,6 +30,8 @@ from tablewright.workspace import fresh_folder, staging_folder, store
 # About the number of letters in Unicode; a letter that a model has never seen is one of these.
 ALPHABET_SIZE = 1 << 17
 GRAMS_PER_SHARD = 1 << 18
+# Of models that cannot be mapped from a local disk, a task keeps so much in memory, for all of them together.
+CACHE_BYTES = 256 << 20
 STATISTICS = ("count", "total", "kinds")
 
 
@@ -63,6 +65,8 @@ class CharacterModel:
     shards: int
     filled: tuple[int, ...]
     discounts: tuple[float, ...]
+    cache_bytes: int = CACHE_BYTES
+    _cache: dict[int, np.ndarray] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @property
     def order(self) -> int:
@@ -89,11 +93,14 @@ class CharacterModel:
         return found
 
     def _read(self, shard: int) -> np.ndarray:
+        """Shards are read in turn, again and again, so keeping the first that fit saves more than evicting any."""
         name = _file_name(self.name, shard)
         if isinstance(self.folder.file_system, LocalFileSystem):
             numbers = np.memmap(f"{self.folder.path}/{name}", "<u8", "r")
-        else:
+        elif (numbers := self._cache.get(shard)) is None:
             numbers = np.frombuffer(self.folder.read(name), "<u8")
+            if sum(own.nbytes for own in (numbers, *self._cache.values())) <= self.cache_bytes:
+                self._cache[shard] = numbers
         return numbers.reshape(1 + len(STATISTICS), -1)
 
 
@@ -125,7 +132,8 @@ def estimate_models(counts: DataFrame, grams_per_shard: int = GRAMS_PER_SHARD) -
         for name, shard in sorted(collect_metadata(written, "shards of models")):
             filled[name].append(shard)
     return {
-        name: CharacterModel(folder, name, shards[name], tuple(filled[name]), tuple(discounts[name])) for name in shards
+        name: CharacterModel(folder, name, own, tuple(filled[name]), tuple(discounts[name]), CACHE_BYTES // len(shards))
+        for name, own in shards.items()
     }
 
 
