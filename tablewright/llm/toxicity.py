@@ -3,7 +3,10 @@
 A sentence's probability is logistic in the weights of its *cues*, which are lower-cased words and their
 beginnings. A document is toxic if any sentence is, so its probability is their noisy-or, and the weights
 are fitted to the document labels through that. No weight is negative, and a sentence without a cue has
-probability 0. Harmless text around an insult thus cannot hide it, and length alone never looks toxic.
+probability 0, so harmless text around an insult cannot hide it.
+
+Clean text has stray cues too, and in a book they would add up to certainty. So sentences that are not toxic by
+themselves count only as they would in a text of the usual length, which is learned from the clean examples.
 """
 
 from __future__ import annotations
@@ -18,7 +21,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.arrays import as_lists, begins_run, offsets_of, owners_of, pack, sorted_distinct, unpack
+from tablewright.frames import local_frame
+from tablewright.llm.arrays import as_lists, begins_run, offsets_of, owners_of, pack, ranges, sorted_distinct, unpack
 from tablewright.llm.tasks import Columns, map_partitions, sliced, text_of, with_measures
 from tablewright.llm.words import Words
 from tablewright.workspace import staging_folder, store
@@ -27,12 +31,17 @@ STEM_LENGTHS = (4, 5, 6, 7)
 # A cue is considered if toxic documents have it so often, and at so many times the rate of the clean ones.
 LEAST_TOXIC_DOCUMENTS = 2
 LEAST_LIFT = 3
+# Text without sentence ends is cut at the first white space after each so many bytes.
+LONGEST_SENTENCE = 1024
+# The usual length is the number of sentences that this share of the clean examples stays within.
+USUAL_SHARE = 0.95
 
 SENTENCE_BIAS = -6.0
 FITTING_STEPS = 200
 # Each step hides this share of the cues in toxic documents, so that a cue is learned even if others always go with it.
 DROPOUT = 0.3
 
+BAG = "bag array<array<int>>, size bigint, sentences bigint"
 VERDICT = "score double, predicted int, offending array<struct<start bigint, stop bigint, score double>>"
 
 
@@ -40,14 +49,14 @@ VERDICT = "score double, predicted int, offending array<struct<start bigint, sto
 class TrainingBounds:
     """What is gathered for fitting, whatever the size of the corpus.
 
-    At most ``examples_per_label`` documents of each label are drawn, by the hash of their id. Of their cues,
-    the ``cues`` most telling are weighed. Documents are then left out at random until the rest hold at most
-    ``cue_occurrences`` of these.
+    At most ``examples_per_label`` documents of each label are drawn, by the hash of their id. Whole documents are
+    then left out at random until each label has at most ``bytes_per_label`` of text and ``cues_per_label``
+    occurrences of cues. Every telling cue of that sample is weighed.
     """
 
     examples_per_label: int = 15_000
-    cues: int = 20_000
-    cue_occurrences: int = 1_000_000
+    bytes_per_label: int = 128 << 20
+    cues_per_label: int = 500_000
 
 
 @dataclass(frozen=True)
@@ -56,27 +65,29 @@ class ToxicityModel:
 
     weights: dict[str, float]
     leak: float
+    usual_sentences: float = 1.0
 
 
 def train_toxicity(documents: DataFrame, labels: DataFrame, bounds: TrainingBounds = TrainingBounds()) -> ToxicityModel:
     """Learn from the ``text`` of the documents whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
     Null labels are ignored, a repeated text counts once, and where labels disagree 1 holds. Unless both
-    labels occur there is nothing to learn, and the model scores every text 0.
+    labels occur there is nothing to learn, and the model scores every text 0. A very long example is learned from
+    whole if the bounds have room for it after all the others, and never pushes one of those out.
     """
     with staging_folder(documents.sparkSession) as folder:
-        examples = store(_draw_examples(documents, labels, bounds.examples_per_label), folder, "examples")
-        sizes = dict(examples.groupBy("toxic").count().collect())
-        if len(sizes) < 2:
+        examples = _draw_examples(documents, labels, bounds.examples_per_label)
+        examples = examples.withColumns({"draw": F.xxhash64("text"), "size": F.octet_length("text")})
+        examples, n_toxic, n_clean = _within_budget(store(examples, folder, "examples"), bounds.bytes_per_label)
+        if not (n_toxic and n_clean):
             return ToxicityModel({}, 0.0)
-        cues, significance = _telling_cues(examples, sizes[True], sizes[False], bounds.cues)
-        bags = with_measures(examples, F.col("text"), partial(_bags, cues=cues), "bag array<array<int>>, size bigint")
-        bags = store(bags.select(F.xxhash64("text").alias("draw"), "toxic", "bag", "size"), folder, "bags")
-        draws = bags.select("draw", "size").toArrow().sort_by("draw")
-        beyond = draws["draw"].filter(np.cumsum(draws["size"].to_numpy()) > bounds.cue_occurrences)
-        bags = (bags.where(F.col("draw") < beyond[0].as_py()) if len(beyond) else bags).toArrow().sort_by("draw")
-    weights, leak = _fit(bags["bag"].combine_chunks(), bags["toxic"].to_numpy(), 1 / significance)
-    return ToxicityModel({cue: weight for cue, weight in zip(cues.to_pylist(), weights.tolist()) if weight}, leak)
+        cues, significance = _telling_cues(examples, n_toxic, n_clean)
+        bags = with_measures(examples, F.col("text"), partial(_bags, cues=cues), BAG).drop("text")
+        bags = _within_budget(store(bags, folder, "bags"), bounds.cues_per_label)[0].toArrow().sort_by("draw")
+    toxic = bags["toxic"].to_numpy()
+    weights, leak = _fit(bags["bag"].combine_chunks(), toxic, 1 / significance)
+    usual = np.quantile(np.append(bags["sentences"].to_numpy()[~toxic], 1), USUAL_SHARE)
+    return ToxicityModel({cue: own for cue, own in zip(cues.to_pylist(), weights.tolist()) if own}, leak, float(usual))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -86,11 +97,13 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     A document that is toxic only by the sum of milder sentences lists its worst, the first of equals. A
     sentence ends at a line break, or at white space after ``.``, ``!`` or ``?``.
 
-    A null or blank text scores the model's leak, which is below 0.5. Equal texts get equal scores, and no
-    rows give no rows.
+    A null or blank text scores the model's leak, which is below 0.5. A text of any length is scored whole: one
+    offending sentence flags it, while its milder ones count no more than in a text of the usual length. Equal texts
+    get equal scores, no rows give no rows, and the added columns replace input columns of the same names.
     """
     cues, weights = pa.array(list(model.weights), pa.string()), np.array(list(model.weights.values()))
-    return with_measures(documents, text_of(), partial(_judge, cues=cues, weights=weights, leak=model.leak), VERDICT)
+    judge = partial(_judge, cues=cues, weights=weights, leak=model.leak, usual_sentences=model.usual_sentences)
+    return with_measures(documents, text_of(), judge, VERDICT)
 
 
 def _draw_examples(documents: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
@@ -105,8 +118,25 @@ def _draw_examples(documents: DataFrame, labels: DataFrame, per_label: int) -> D
     return texts.groupBy("text").agg(F.max("toxic").alias("toxic"))
 
 
-def _telling_cues(examples: DataFrame, n_toxic: int, n_clean: int, limit: int) -> tuple[pa.Array, np.ndarray]:
-    """Return the cues that lean most towards toxic documents, and the log-likelihood ratio of each one's leaning."""
+def _within_budget(examples: DataFrame, budget: int) -> tuple[DataFrame, int, int]:
+    """Keep, of each label, examples whose ``size`` adds up to at most ``budget``; also count the toxic and clean ones.
+
+    They are taken in the order of their ``draw``, and one that does not fit is passed over. One that would use up a
+    tenth of the budget by itself waits until the end.
+    """
+    left, kept = {True: budget, False: budget}, {True: [], False: []}
+    drawn = examples.select("draw", "toxic", "size").toArrow().to_pylist()
+    for example in sorted(drawn, key=lambda example: (10 * example["size"] > budget, example["draw"])):
+        if example["size"] <= left[example["toxic"]]:
+            left[example["toxic"]] -= example["size"]
+            kept[example["toxic"]].append(example["draw"])
+    if len(draws := kept[True] + kept[False]) < len(drawn):
+        examples = examples.join(local_frame(examples.sparkSession, zip(draws), "draw bigint"), "draw", "semi")
+    return examples, len(kept[True]), len(kept[False])
+
+
+def _telling_cues(examples: DataFrame, n_toxic: int, n_clean: int) -> tuple[pa.Array, np.ndarray]:
+    """Return the cues that lean towards toxic documents, and the log-likelihood ratio of each one's leaning."""
     counts = map_partitions(examples, _count_cues, "cue string, toxic bigint, clean bigint")
     counts = counts.groupBy("cue").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     toxic, clean = F.col("toxic"), F.col("clean")
@@ -117,7 +147,7 @@ def _telling_cues(examples: DataFrame, n_toxic: int, n_clean: int, limit: int) -
 
     leaning = counts.where((toxic >= LEAST_TOXIC_DOCUMENTS) & (toxic * n_clean >= LEAST_LIFT * clean * n_toxic))
     ranked = leaning.select("cue", (surprise(toxic, n_toxic) + surprise(clean, n_clean)).alias("significance"))
-    best = ranked.orderBy(F.desc("significance"), "cue").limit(limit).toArrow()
+    best = ranked.toArrow().sort_by("cue")
     return best["cue"].combine_chunks(), best["significance"].to_numpy()
 
 
@@ -135,12 +165,13 @@ def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
 
 def _bags(texts: pa.Array, cues: pa.Array) -> Columns:
-    """Return each text as its sentences that have cues, each as the numbers of those, and how many there are."""
+    """Return each text as its sentences that have cues, each as the numbers of those, and count cues and sentences."""
     sentences, owners = _sentences(texts)
     found = _known_cues(sentences, cues)
     lengths = found.value_lengths().to_numpy()
     offsets = offsets_of(np.bincount(owners[lengths > 0], minlength=len(texts)))
-    return as_lists(found.filter(lengths > 0), offsets), np.bincount(owners, lengths, len(texts))
+    sizes = (np.bincount(owners, weights, len(texts)) for weights in (lengths, None))
+    return as_lists(found.filter(lengths > 0), offsets), *sizes
 
 
 def _fit(bags: pa.ListArray, toxic: np.ndarray, penalties: np.ndarray) -> tuple[np.ndarray, float]:
@@ -172,16 +203,17 @@ def _fit(bags: pa.ListArray, toxic: np.ndarray, penalties: np.ndarray) -> tuple[
     return weights, leak
 
 
-def _judge(texts: pa.Array, cues: pa.Array, weights: np.ndarray, leak: float) -> Columns:
+def _judge(texts: pa.Array, cues: pa.Array, weights: np.ndarray, leak: float, usual_sentences: float) -> Columns:
     sentences, owners = _sentences(texts)
     found = _known_cues(sentences, cues)
     evidence = np.bincount(owners_of(found.offsets.to_numpy()), weights[found.values.to_numpy()], len(sentences))
     hazard = _hazard(evidence)
-    scores = 1 - (1 - leak) * np.exp(-np.bincount(owners, hazard, len(texts)))
-    predicted = scores >= 0.5
-
     sentence_scores = -np.expm1(-hazard)
     offends = sentence_scores >= 0.5
+    share = np.where(offends, 1, np.minimum(1, usual_sentences / np.bincount(owners)[owners]))
+    scores = 1 - (1 - leak) * np.exp(-np.bincount(owners, hazard * share, len(texts)))
+    predicted = scores >= 0.5
+
     ranked = np.lexsort([-hazard, owners])
     worst = ranked[begins_run(owners[ranked])]
     offends[worst] |= predicted[owners[worst]]
@@ -204,6 +236,11 @@ def _sentences(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     spaces = np.flatnonzero(content[1:] <= ord(" ")) + 1
     ends = spaces[(content[spaces] == ord("\n")) | np.isin(content[spaces - 1], list(b".!?"))]
     bounds = sorted_distinct(np.concatenate([offsets, ends[~np.isin(ends, offsets)] + 1]))
+    too_long = np.flatnonzero(np.diff(bounds) > LONGEST_SENTENCE)
+    firsts, stops = np.searchsorted(spaces, bounds[too_long], "right"), np.searchsorted(spaces, bounds[too_long + 1])
+    inner, starts = spaces[ranges(firsts, stops - firsts)], np.repeat(bounds[too_long], stops - firsts)
+    stretches = starts + (inner - starts) // LONGEST_SENTENCE
+    bounds = sorted_distinct(np.concatenate([bounds, inner[begins_run(stretches) & (stretches > starts)] + 1]))
     return pack(content, bounds).view(pa.string()), np.searchsorted(offsets, bounds[:-1], "right") - 1
 
 

@@ -1,19 +1,22 @@
 """Language, quality and toxicity. The insults are nonsense words that are made up for the tests."""
 
+import math
 import re
 import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 from pyspark.sql import functions as F
 
 from tablewright.frames import local_frame
 from tablewright.llm import queries
-from tablewright.llm.kneser_ney import ALPHABET_SIZE, GramKeys, estimate_models
+from tablewright.llm.kneser_ney import ALPHABET_SIZE, CharacterModel, GramKeys, estimate_models
 from tablewright.llm.language import identify_languages, train_language_models
 from tablewright.llm.quality import judge_quality, train_log_ratios
-from tablewright.llm.toxicity import TrainingBounds, score_toxicity, train_toxicity
+from tablewright.llm.toxicity import ToxicityModel, TrainingBounds, score_toxicity, train_toxicity
+from tablewright.storage import Folder
 from tests.helpers import records, tuples
 from tests.llm.corpus import ODD_TEXTS, by_id, documents_of, prose
 
@@ -134,7 +137,7 @@ def test_every_document_gets_a_toxicity_score(spark, corpus_dir, corpus):
         assert row["predicted"] == (row["score"] >= 0.5) == bool(row["offending"])
 
 
-@pytest.mark.parametrize("bounds", [TrainingBounds(), TrainingBounds(40, 50, 150)])
+@pytest.mark.parametrize("bounds", [TrainingBounds(), TrainingBounds(40, 10_000, 150)])
 def test_offending_sentences_are_learned_from_document_labels(spark, bounds):
     texts = [prose(seed, 40) + " you Grumbux, go." * (seed % 4 == 0) + " " + prose(-seed, 16) for seed in range(200)]
     labels = local_frame(spark, [(seed, int(seed % 4 == 0)) for seed in range(200)] * 2, "doc_id bigint, toxic int")
@@ -146,6 +149,56 @@ def test_offending_sentences_are_learned_from_document_labels(spark, bounds):
     assert [found[number]["predicted"] for number in range(3)] == [1, 0, 0]
 
 
+def test_scores_are_the_noisy_or_of_the_sentences(spark):
+    model = ToxicityModel({"grumbux": 7.0, "snarf": 4.0, "blat*": 1.5}, leak=0.02, usual_sentences=3)
+
+    def plain_score(sentences):
+        clean = 1 - model.leak
+        for words in map(str.split, sentences):
+            evidence = sum(model.weights.get(cue, 0) for word in words for cue in (word, word[:4] + "*"))
+            harmless = (1 + math.exp(-6)) / (1 + math.exp(evidence - 6))
+            clean *= harmless ** (1 if harmless <= 0.5 else min(1, 3 / len(sentences)))
+        return 1 - clean
+
+    bags = [["fine"], ["snarf"] * 3, ["snarf"] * 900, ["snarf blatter", "a b"], ["a grumbux", *["snarf", "so"] * 50]]
+    found = by_id(score_toxicity(documents_of(spark, [". ".join(bag) for bag in bags]), model))
+    assert [found[number]["score"] for number in range(len(bags))] == pytest.approx(list(map(plain_score, bags)))
+
+
+def test_a_book_of_clean_documents_is_clean_and_one_insult_in_it_is_found(spark, samples):
+    data_dir = str(samples / "sf0.1")
+    documents, labels = (queries.read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    model = train_toxicity(documents, labels)
+    judged = records(score_toxicity(documents.join(labels, "doc_id"), model).orderBy("doc_id"))
+    clean = [row["text"] for row in judged if row["toxic"] == row["predicted"] == 0][:1000]
+    worst = max(judged, key=lambda row: row["score"])
+    insult = worst["text"][worst["offending"][0]["start"] : worst["offending"][0]["stop"]].strip()
+    books = ["\n".join(clean), "\n".join([*clean[:500], insult, *clean[500:]])]
+    found = by_id(score_toxicity(documents_of(spark, books), model))
+    assert (len(clean), found[0]["predicted"], found[1]["predicted"]) == (1000, 0, 1)
+    assert [books[1][span["start"] : span["stop"]].strip() for span in found[1]["offending"]] == [insult]
+
+
+def test_huge_examples_push_no_other_out_of_training(spark):
+    texts = [prose(seed, 40) + " you Grumbux, go." * (seed % 4 == 0) for seed in range(200)]
+    texts += [f"{number} " + "you Grumbux, go. " * repeats for number in range(20) for repeats in (150, 5000)]
+    labels = [(number, int("Grumbux" in text)) for number, text in enumerate(texts)]
+    labels = local_frame(spark, labels, "doc_id bigint, toxic int")
+    model = train_toxicity(documents_of(spark, texts), labels, TrainingBounds(cues_per_label=1200))
+    trials = documents_of(spark, [prose(seed, 40) + " you Grumbux, go." * (seed % 2) for seed in range(300, 340)])
+    assert tuples(score_toxicity(trials, model).orderBy("doc_id").select("predicted")) == [(0,), (1,)] * 20
+
+
+def test_a_task_reads_the_shards_that_fit_its_cache_only_once(tmp_path, monkeypatch):
+    reads = Counter()
+    monkeypatch.setattr(Folder, "read", lambda folder, name: reads.update([name]) or bytes(32))
+    remote = Folder(SubTreeFileSystem(str(tmp_path), LocalFileSystem()), "models")
+    model = CharacterModel(remote, "en", shards=3, filled=(0, 1, 2), discounts=(0.5,), cache_bytes=64)
+    for _ in range(5):
+        model.probabilities(GramKeys.of(np.arange(1, 200, dtype=np.uint32)[:, None]))
+    assert sorted(reads.values()) == [1, 1, 5]
+
+
 def test_labels_that_no_cue_explains_flag_nothing(spark):
     documents = documents_of(spark, [None, "", "a", "b"])
     labels = local_frame(spark, [(0, 1), (1, 0), (2, 1), (3, 0), (3, None), (None, 1)], "doc_id bigint, toxic int")
