@@ -3,7 +3,7 @@
 A pattern is matched against whole words of a text in which A to Z are folded and all ASCII punctuation and
 white space is one space, so ``CC BY-NC 4.0`` reads ``cc by nc 4 0``. Its keywords are written in angle brackets;
 every match must contain one as a word, and the pattern is only tried on texts that do. ``license`` also matches
-the British spelling. No match may be longer than ``MAX_MATCH_WORDS``.
+the British spelling.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from enum import IntEnum
 
-MAX_MATCH_WORDS = 96
 KEYWORD = re.compile(r"<([^<>()!=|]+)>")
 
 

@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.license_rules import CONFIDENCE, MAX_MATCH_WORDS, STANDARD_RULES, Rule
+from tablewright.llm.license_rules import CONFIDENCE, STANDARD_RULES, Rule
 from tablewright.llm.relational import with_fields
 
 # A word is a run of ASCII letters, digits and anything beyond ASCII.
@@ -39,7 +39,8 @@ def scan_licenses(documents: DataFrame, rules: Sequence[Rule] = STANDARD_RULES)
     words the one with the higher priority stands, and then that of the earlier rule. What is left is suppressed
     by any partly overlapping match of higher priority.
 
-    A null or empty text has no words and no matches. Equal texts get equal results, and no rows give no rows.
+    A null or empty text has no words and no matches. Texts and matches may have any length. Equal texts get equal
+    results, no rows give no rows, and the added columns replace input columns of the same names.
     """
     if not all(rule.keywords for rule in rules):
         raise ValueError("every rule needs a keyword")
@@ -100,15 +101,18 @@ def _standing(matches: Column) -> Column:
     def outermost(reached: Column) -> Column:
         return F.filter(matches, lambda match, place: (place == 0) | (match["stop"] > F.get(reached, place - 1)))
 
-    def unbeaten(outer: Column) -> Column:
+    def unbeaten(outer: Column, longest: Column) -> Column:
         def is_beaten(match: Column, place: Column) -> Column:
             # Each of these starts at another word, so only so many on either side can overlap this one.
-            near = F.slice(outer, F.greatest(place + 1 - MAX_MATCH_WORDS, F.lit(1)), 2 * MAX_MATCH_WORDS + 1)
+            near = F.slice(outer, F.greatest(place + 1 - longest, F.lit(1)), 2 * longest + 1)
             return F.exists(near, lambda other: (other["priority"] > match["priority"]) & _overlap(match, other))
 
         return F.filter(outer, lambda match, place: match["label"].isNotNull() & ~is_beaten(match, place))
 
-    return _let(_let(reach, outermost), unbeaten)
+    def with_longest(outer: Column) -> Column:
+        return _let(-F.array_min(outer["shortness"]), lambda longest: unbeaten(outer, longest))
+
+    return _let(_let(reach, outermost), with_longest)
 
 
 def _overlap(left: Column, right: Column) -> Column:

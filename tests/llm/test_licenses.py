@@ -7,7 +7,7 @@ from hypothesis import Phase, find, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tablewright.llm.license_rules import MAX_MATCH_WORDS, STANDARD_RULES, Priority, Rule
+from tablewright.llm.license_rules import STANDARD_RULES, Priority, Rule
 from tablewright.llm.licenses import scan_licenses
 from tablewright.llm.queries import license_findings
 from tests.helpers import physical_plan, tuples
@@ -79,7 +79,7 @@ def test_every_rule_is_reached_by_its_keywords_and_resolved_as_by_brute_force(sp
         for rule in STANDARD_RULES
     ]
     for rule, example in zip(STANDARD_RULES, examples):
-        assert set(rule.keywords) & set(example.split()) and len(example.split()) < MAX_MATCH_WORDS / 2, rule
+        assert set(rule.keywords) & set(example.split()), rule
     texts = [*NOTICES, *examples, " ".join(examples), *ODD_TEXTS]
     found = by_id(scan_licenses(documents_of(spark, texts)))
     compiled = [(rule, re.compile(f" (?:{rule.regex})(?= )")) for rule in STANDARD_RULES]
@@ -101,3 +101,10 @@ def test_containment_then_priority_then_order(spark):
     assert scan_licenses(documents.limit(0), rules).count() == 0
     with pytest.raises(ValueError, match="keyword"):
         scan_licenses(documents, [Rule("ungated", Priority.NAME, "a")])
+
+
+def test_a_long_match_suppresses_every_weaker_one_that_overlaps_it(spark):
+    strong = Rule("strong", max(Priority), "<w0>(?: w[0-9]+){149}")
+    weak = [Rule("weak", min(Priority), f"<w{start}>(?: w[0-9]+){{149}}") for start in range(1, 120)]
+    documents = documents_of(spark, [" ".join(f"w{number}" for number in range(300))])
+    assert tuples(scan_licenses(documents, [strong, *weak]).select("licenses")) == [(["strong"],)]
