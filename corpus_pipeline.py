@@ -1,7 +1,8 @@
 """From raw documents to a mixed, tokenized training corpus, with the operators of ``tablewright.llm``.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All input
-columns are carried along, whatever their names, and no documents give no documents. Texts are never cut.
+columns are carried along, but for those with the names of the columns that the last two stages add, which are
+replaced. No documents give no documents, and texts are never cut.
 """
 
 from __future__ import annotations
@@ -50,15 +51,16 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat whole documents so that the sources meet their weights, in training order.
+    """Leave out or repeat whole documents so that the sources meet their weights.
 
+    Files keep no order, so each row gets its ``mix_position``, to sort by for training, and its ``mix_epoch``.
     Null is a source like any other, a repeated row is a document of its own, and a text without words is left out.
     """
-    return plan_mix(docs, queries.source_weight()).whole_documents()
+    return plan_mix(docs, queries.source_weight()).scheduled_documents()
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids``, their number, and the text that they decode to; null is empty."""
+    """Replace each text by its ``token_ids``, their number ``n_tokens``, and the text ``decoded``; null is empty."""
     encoded = round_trip(docs, queries.tokenizer_path())
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint")).drop("text")
 

@@ -44,25 +44,34 @@ class Mix:
     documents: DataFrame
     sizes: DataFrame
     pieces: DataFrame
+    block_words: int
 
     def report(self) -> DataFrame:
-        """Return per input row ``doc_id``, ``size``, its source's ``source_size`` and ``target``, and ``taken``."""
-        taken = self.pieces.groupBy("row").agg(F.sum("length").alias("taken"))
-        return self.sizes.join(taken, "row", "left").select(
-            "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source"
-        )
+        """Return per input row ``doc_id``, ``size``, its source's ``source_size`` and ``target``, and ``taken``.
 
-    def whole_documents(self) -> DataFrame:
-        """Return the input rows once per use, in the order of the schedule.
+        ``first_slot`` says where the schedule first uses the document, if it does.
+        """
+        taken = self.pieces.groupBy("row").agg(F.sum("length").alias("taken"), F.min("slot").alias("first_slot"))
+        report = self.sizes.join(taken, "row", "left").fillna({"taken": 0})
+        return report.select("doc_id", "size", "source_size", "target", "taken", "source", "first_slot")
+
+    def scheduled_documents(self, position: str = "mix_position", epoch: str = "mix_epoch") -> DataFrame:
+        """Return the input rows once per use, in no order, with two columns that replace any of the same names.
 
+        Sorting by ``position``, which is unique but has gaps, gives the schedule; ``epoch`` counts a row's uses from 0.
         No text is cut: the one document at which a source's target falls is used if half of it is within.
         """
-        first = F.min(F.struct("slot", "place")).alias("first")
+        first = F.min(F.col("slot") * self.block_words + F.col("place")).alias("first")
         uses = self.pieces.groupBy("row", "epoch").agg(first, F.sum("length").alias("taken")).join(self.sizes, "row")
-        key, order = unused_name(self.documents, "content"), unused_name(self.documents, "first")
-        uses = uses.where(2 * F.col("taken") >= F.col("size")).select("content", "first").toDF(key, order)
+        key = unused_name(self.documents, "content")
+        uses = uses.where(2 * F.col("taken") >= F.col("size")).select("content", "first", "epoch")
         distinct = self.documents.withColumn(key, _content(self.documents)).dropDuplicates([key])
-        return distinct.join(uses, key).orderBy(order).drop(key, order)
+        return distinct.drop(position, epoch).join(uses.toDF(key, position, epoch), key).drop(key)
+
+    def whole_documents(self) -> DataFrame:
+        """Return just the input's columns of :meth:`scheduled_documents`, sorted. Writing them loses that order."""
+        position, epoch = (unused_name(self.documents, name) for name in ("position", "epoch"))
+        return self.scheduled_documents(position, epoch).orderBy(position).drop(position, epoch)
 
 
 def plan_mix(documents: DataFrame, weight: Column, settings: MixSettings = MixSettings()) -> Mix:
@@ -74,7 +83,8 @@ def plan_mix(documents: DataFrame, weight: Column, settings: MixSettings = MixSe
 
     Null is a source like any other. A null or blank text has size 0 and is never taken. Repeated rows and rows
     without an id are documents of their own, and no rows give an empty mix. The same rows and seed give the
-    same mix however they are partitioned. Only the table of sources, one row each, passes through one task.
+    same mix however they are partitioned. A very long text spans many blocks, and other columns may have any
+    names. Only the table of sources, one row each, passes through one task.
     """
     folder = fresh_folder(documents.sparkSession, "mix")
     sizes = documents.select(
@@ -88,7 +98,8 @@ def plan_mix(documents: DataFrame, weight: Column, settings: MixSettings = MixSe
     sources = store(_quotas(_targets(sizes, weight, settings), settings.block_words), folder, "sources")
     sizes = sizes.join(broadcast_if_small(sources), "origin")
     pieces = _blocks(sizes, settings).join(_schedule(sources), ["source_rank", "block"])
-    return Mix(documents, sizes, pieces.select("slot", "place", "row", "doc_id", "epoch", "start", "length"))
+    pieces = pieces.select("slot", "place", "row", "doc_id", "epoch", "start", "length")
+    return Mix(documents, sizes, pieces, settings.block_words)
 
 
 def _content(documents: DataFrame) -> Column:

@@ -74,6 +74,11 @@ def test_every_beginning_of_the_schedule_has_about_the_target_weights(lopsided):
         seen[source] += 1
         assert all(abs(seen[name] - length * totals[name] / len(slots)) < 4 for name in totals)
 
+    owners = [source for source in sorted(totals, key=lambda name: (name is None, name)) for _ in range(totals[source])]
+    bits = (len(owners) - 1).bit_length()
+    points = [(slot, int(f"{slot:0{bits}b}"[::-1], 2)) for slot in range(1 << bits)]
+    assert [row[:2] for row in slots] == [(slot, owners[point]) for slot, point in points if point < len(owners)]
+
     uses = Counter()
     for row in records(mix.report().where("size > 0")):
         uses[row["doc_id"]] += (2 * row["taken"] + row["size"]) // (2 * row["size"])
@@ -81,8 +86,17 @@ def test_every_beginning_of_the_schedule_has_about_the_target_weights(lopsided):
     assert Counter(row[0] for row in whole) == +uses and set(whole) <= set(tuples(lopsided))
 
 
+def test_stored_positions_give_the_schedule_and_each_repeat_has_its_epoch(spark):
+    rows = [(number, "rare" if number < 3 else "common", "a b c d") for number in range(24)]
+    documents = local_frame(spark, rows, DOCUMENTS).withColumn("mix_epoch", F.lit("replaced"))
+    mix = plan_mix(documents, source_weight(), MixSettings(block_words=8))
+    stored = mix.scheduled_documents().repartition(3).orderBy("mix_position").select("doc_id", "mix_epoch")
+    scheduled = tuples(mix.pieces.orderBy("slot", "place").select("doc_id", "epoch"))
+    assert tuples(stored) == scheduled and [epoch for doc_id, epoch in scheduled if doc_id == 0] == [0, 1, 2]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "a", None), (2, None, " ")]])
 def test_nothing_to_mix(spark, rows):
     mix = plan_mix(local_frame(spark, rows, DOCUMENTS), source_weight())
-    assert_same_rows(tuples(mix.report()), [(doc_id, 0, 0, 0.0, 0, source) for doc_id, source, _ in rows])
+    assert_same_rows(tuples(mix.report()), [(doc_id, 0, 0, 0.0, 0, source, None) for doc_id, source, _ in rows])
     assert mix.whole_documents().count() == 0

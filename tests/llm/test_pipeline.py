@@ -16,7 +16,7 @@ def test_each_stage_decides_on_what_the_one_before_it_kept(spark, corpus_dir, co
     documents, kept = read_corpus_table(spark, corpus_dir, "documents"), []
     columns = documents.columns
     for name, stage in corpus_pipeline.STAGES:
-        assert documents.columns == columns
+        assert documents.columns == columns + ["mix_position", "mix_epoch"] * (name == "bpe")
         documents = store(stage(spark, documents, corpus_dir), str(tmp_path), name)
         kept.append(records(documents))
     civil, readable, unique, mixed, encoded = (Counter(row["doc_id"] for row in rows) for rows in kept)
@@ -28,6 +28,9 @@ def test_each_stage_decides_on_what_the_one_before_it_kept(spark, corpus_dir, co
     groups = all_pairs_join({doc_id: texts[doc_id] for doc_id in readable}, 5, 0.8)
     assert unique == Counter({component for _, _, component, _ in groups}) != readable
     assert set(mixed) < set(unique) and max(mixed.values()) in (2, 3) and encoded == mixed
+    uses = {(doc_id, epoch) for doc_id, times in mixed.items() for epoch in range(times)}
+    assert {(row["doc_id"], row["mix_epoch"]) for row in kept[-1]} == uses
+    assert len({row["mix_position"] for row in kept[-1]}) == len(uses)
     library = Tokenizer.from_file(tokenizer_path())
     assert all(row["token_ids"] == library.encode(texts[row["doc_id"]]).ids for row in kept[-1])
 
@@ -44,8 +47,11 @@ def test_stages_carry_repeated_rows_nulls_and_columns_that_share_their_names(spa
     schema = "doc_id bigint, text string, lang string, source string"
     documents = local_frame(spark, [*rows, (3, None, None, "a")], schema)
     documents, kept = documents.withColumns({name: F.lit(value) for name, value in own.items()}), []
+    added = ["mix_position", "mix_epoch", "token_ids", "decoded", "n_tokens"]
+    documents = documents.withColumns({name: F.lit("replaced") for name in added})
     for name, stage in corpus_pipeline.STAGES:
         documents = store(stage(spark, documents, corpus_dir), str(tmp_path), name)
         assert all(row.items() >= own.items() for row in records(documents))
         kept.append(documents.count())
     assert kept == [5, 4, 3, 3, 3]
+    assert all(row[name] != "replaced" for row in records(documents) for name in added)
