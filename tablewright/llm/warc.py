@@ -25,14 +25,16 @@ from pyspark.sql import functions as F
 from tablewright.llm.relational import salted_lookup, with_group_totals
 from tablewright.llm.tasks import SLICE_BYTES, Columns, map_partitions, slices_of, text_of
 from tablewright.llm.warc_format import BLANK_LINE, REVISIT_PROFILE, compressed_record, read_records, sha1_base32
+from tablewright.sources.files import deal_by_size, list_files
 from tablewright.storage import Folder
-from tablewright.workspace import qualified_path, staging_folder, store
+from tablewright.workspace import staging_folder, store
 
 UNKNOWN_URL, UNKNOWN_TIME = "about:blank", "1970-01-01T00:00:00Z"
 UNSAFE_IN_URL = re.compile(r"[\x00-\x20\x7f]")
 HEADER_COLUMNS = ("page_id", "url", "captured_at", "http_head")
 RECORDS = """record_type string, record_id string, page_id bigint, url string, captured_at string,
-    payload_digest string, payload_bytes bigint, http_head binary, payload binary"""
+    other_digest string, original_id string, payload_digest string, payload_bytes bigint, http_head binary,
+    payload binary"""
 
 
 def html_captures(pages: DataFrame, captured_at: datetime) -> DataFrame:
@@ -55,11 +57,14 @@ def write_archives(captures: DataFrame, location: str, min_payload_bytes: int =
     a response and the others revisit it. Smaller payloads are all responses. A null id is the smallest, and
     of equal ids or wholly repeated rows exactly one is the response. A null URL is written as ``about:blank``,
     and spaces and control characters in one are percent-encoded. A null time is written as the start of 1970,
-    and a null head or payload as an empty one. No rows give no files.
+    and a null head or payload as an empty one. A revisit that was not resolved is an error, as its payload is
+    unknown. Payloads are written whole, other columns are ignored, and no rows give no files.
     """
     spark = captures.sparkSession
     folder = Folder.new(spark, location)
-    captures = captures.select(*HEADER_COLUMNS, F.coalesce("payload", F.lit(b"")).alias("payload"))
+    is_revisit = F.col("record_type").cast("string") == "revisit" if "record_type" in captures.columns else F.lit(False)
+    missing = F.when(is_revisit, F.raise_error("a revisit's original was not found")).otherwise(F.lit(b""))
+    captures = captures.select(*HEADER_COLUMNS, F.coalesce("payload", missing).alias("payload"))
     captures = captures.fillna({"captured_at": UNKNOWN_TIME}).withColumn("digest", F.unhex(F.sha1("payload")))
     captures = captures.withColumn("capture", F.md5(F.to_json(F.struct(*HEADER_COLUMNS, "digest"))))
     with staging_folder(spark) as staging:
@@ -93,21 +98,28 @@ def read_archives(spark: SparkSession, location: str, with_payloads: bool = True
     Files are streamed, so they may have any size. A record has the columns of a capture, and ``record_type``,
     ``record_id``, ``payload_bytes`` and ``payload_digest`` (SHA-1 in bare base32). A response's digest is computed
     from its payload, and it is an error if its header names another. A revisit has no payload and no size.
+    A header's digest of another algorithm is ``other_digest``, and the record that a revisit names is ``original_id``.
     """
-    listing = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
-    name = F.substr("path", F.lit(len(qualified_path(spark, location).rstrip("/")) + 2))
+    archives = deal_by_size(list_files(spark, location).where(F.col("file_path").rlike(r"\.warc(\.gz)?\z")))
     read = partial(_read_files, folder=Folder.at(spark, location), with_payloads=with_payloads)
-    return map_partitions(listing.load(location).select(name.alias("name")), read, RECORDS)
+    return map_partitions(archives.select(F.col("file_path").alias("name")), read, RECORDS)
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """Give each revisit the ``payload`` and ``payload_bytes`` of its original, and that page's id as ``refers_to``.
 
-    The original is the response with the same digest and the largest ``page_id``. If there is none, those
-    three are null; set such rows aside before archiving again. Responses are returned as they are. ``records``
-    is read several times, so store it first.
+    The original is the response with the same SHA-1 and the largest ``page_id``. A revisit without a SHA-1 takes that
+    of a response with its ``other_digest`` or its ``original_id``. If there is no original, those three are null; set
+    such rows aside before archiving again. Responses are returned as they are. ``records`` is read several times, so
+    store it first.
     """
     responses, revisits = (records.where(F.col("record_type") == kind) for kind in ("response", "revisit"))
+    if not (foreign := revisits.where("payload_digest IS NULL")).isEmpty():
+        for name, of_response in (("other_digest", "other_digest"), ("original_id", "record_id")):
+            known = responses.groupBy(F.col(of_response).alias(name)).agg(F.max("payload_digest").alias("found"))
+            foreign = salted_lookup(foreign, known, name, "record_id")
+            foreign = foreign.withColumn("payload_digest", F.coalesce("payload_digest", "found")).drop("found")
+        revisits = revisits.where("payload_digest IS NOT NULL").unionByName(foreign)
     content = F.struct(F.col("page_id").alias("refers_to"), "payload_bytes", "payload")
     originals = responses.groupBy("payload_digest").agg(F.max_by(content, F.struct("page_id")).alias("original"))
     originals = originals.select("payload_digest", "original.*")
@@ -192,11 +204,12 @@ def _parse(fields: dict[str, str], block: bytes, name: str) -> tuple:
     if algorithm == "SHA1" and len(declared) == 40:
         declared = base64.b32encode(bytes.fromhex(declared)).decode()
     if fields["warc-type"] == "revisit":
-        digest, size, payload = declared, None, None
+        digest, size, payload = declared if algorithm == "SHA1" else None, None, None
     else:
         digest, size = sha1_base32(payload), len(payload)
         if algorithm == "SHA1" and declared != digest:
             raise ValueError(f"{name}: the payload of {fields.get('warc-record-id')} does not match its digest")
     page_id = int(fields["warc-page-id"]) if "warc-page-id" in fields else None
     place = fields.get("warc-target-uri"), fields.get("warc-date")
-    return fields["warc-type"], fields.get("warc-record-id"), page_id, *place, digest, size, head, payload
+    links = f"{algorithm}:{declared}" if algorithm not in ("", "SHA1") else None, fields.get("warc-refers-to")
+    return fields["warc-type"], fields.get("warc-record-id"), page_id, *place, *links, digest, size, head, payload

@@ -12,6 +12,7 @@ from pyspark.errors import PythonException
 from tablewright.frames import local_frame
 from tablewright.llm.queries import warc_round_trip
 from tablewright.llm.warc import html_captures, read_archives, resolve_revisits, write_archives
+from tablewright.llm.warc_format import compressed_record
 from tests.helpers import assert_same_rows, tuples
 
 PAGES = "page_id bigint, url string, html string, payload int"
@@ -61,6 +62,24 @@ def test_crawls_are_deduplicated_against_each_other_but_for_small_payloads(spark
     assert_same_rows(tuples(merged.select("page_id", "refers_to")), [(1, 4), (2, 4), (3, None), (4, None), (5, None)])
 
 
+def test_foreign_archives_with_odd_names_and_other_digests_can_be_archived_again(spark, tmp_path):
+    def record(page_id, kind, digest=None, refers_to=None):
+        fields = {"WARC-Type": kind, "WARC-Record-ID": f"<urn:x:{page_id}>", "WARC-Page-ID": page_id}
+        fields |= {"WARC-Payload-Digest": digest, "WARC-Refers-To": refers_to}
+        return compressed_record(fields, b"page" * (kind == "response"))
+
+    digest = "sha256:" + hashlib.sha256(b"page").hexdigest()
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/_a.warc.gz").write_bytes(record(1, "response", digest) + record(2, "revisit", digest))
+    (tmp_path / "in/b.warc.gz").write_bytes(record(3, "revisit", "md5:00", "<urn:x:1>") + record(4, "revisit"))
+    captures = resolve_revisits(read_archives(spark, str(tmp_path / "in")).checkpoint()).checkpoint()
+    with pytest.raises(Exception, match="original was not found"):
+        write_archives(captures, str(tmp_path / "refused"))
+    write_archives(captures.where("payload IS NOT NULL"), str(tmp_path / "out"))
+    again = resolve_revisits(read_archives(spark, str(tmp_path / "out"))).select("page_id", "payload", "refers_to")
+    assert_same_rows(tuples(again), [(1, b"page", 3), (2, b"page", 3), (3, b"page", None)])
+
+
 def test_no_pages_and_damaged_archives(spark, tmp_path):
     assert archive(spark, tmp_path / "none", []).count() == 0
     archive(spark, tmp_path / "one", [(1, "u", "some page")])
