@@ -17,7 +17,7 @@ from tablewright.llm.alignment import align_tokens, count_links, score_links
 from tablewright.llm.bpe import round_trip
 from tablewright.llm.divergence import audit_sources
 from tablewright.llm.exact_dedup import find_exact_duplicates
-from tablewright.llm.jaccard import Similarity, jaccard_join
+from tablewright.llm.jaccard import Similarity, near_duplicate_groups
 from tablewright.llm.language import identify_languages, train_language_models
 from tablewright.llm.license_rules import STANDARD_RULES, Priority, Rule
 from tablewright.llm.licenses import scan_licenses
@@ -45,7 +45,7 @@ BASE_LICENSE_RULES = (
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link documents whose 3-word shingles are at least 90% alike, and name each one's component."""
-    return jaccard_join(read_documents(spark, data_dir), Similarity(width=3, threshold=0.9))
+    return near_duplicate_groups(read_documents(spark, data_dir), Similarity(width=3, threshold=0.9))
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

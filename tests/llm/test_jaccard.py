@@ -53,7 +53,7 @@ def families():
 
 def test_query_matches_all_pairs(spark, corpus_dir, corpus):
     texts = {row["doc_id"]: row["text"] for row in corpus["documents"]}
-    assert_same_rows(tuples(jaccard_components(spark, corpus_dir)), all_pairs_join(texts, 3, 0.9))
+    assert_same_rows(tuples(jaccard_components(spark, corpus_dir)), [row[:3] for row in all_pairs_join(texts, 3, 0.9)])
 
 
 @pytest.mark.parametrize(("join", "width", "threshold"), [(jaccard_join, 5, 0.8), (near_duplicate_groups, 3, 0.9)])
