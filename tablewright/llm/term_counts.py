@@ -81,7 +81,9 @@ def count_terms(documents: DataFrame, min_documents: int, digest_bits: int = 64)
 
 
 def _number_groups(texts: DataFrame) -> DataFrame:
-    groups = texts.select("lang", "source").distinct().withColumn("group", F.monotonically_increasing_id())
+    """Sorting makes a task that runs again give the very same numbers."""
+    groups = texts.select("lang", "source").distinct().sortWithinPartitions("lang", "source")
+    groups = groups.withColumn("group", F.monotonically_increasing_id())
     return groups.withColumn("lang_no", F.min("group").over(Window.partitionBy("lang")))
 
 
