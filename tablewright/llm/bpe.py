@@ -34,6 +34,7 @@ def encode_texts(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add ``token_ids``, the encoding of each row's whole ``text``; it is empty for a null or empty one.
 
     The spelling of a special token in a text gives that token. Equal texts get equal ids, and no rows give no rows.
+    Texts of any length are read whole, and the added columns replace input columns of the same names.
     """
     codec = _Codec(tokenizer_path)
     return with_measures(documents, text_of(), codec.encoding, "token_ids array<int>")

@@ -57,7 +57,8 @@ def jaccard_join(documents: DataFrame, similarity: Similarity = Similarity()) ->
     ``component_id`` is the smallest id that links lead to, and ``n_links`` the number of other rows linked.
 
     Repeated rows are each answered and link with each other; rows with one id are in one component. A row
-    without an id links with nothing and has no component. No rows give no rows.
+    without an id links with nothing and has no component. No rows give no rows. Texts of any length are shingled
+    whole, and no column but ``doc_id`` and ``text`` is read.
 
     Counting links compares every block of a cell with every other. Use ``near_duplicate_groups`` where only
     the components matter.

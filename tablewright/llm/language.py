@@ -77,6 +77,7 @@ def identify_languages(documents: DataFrame, models: dict[str, LanguageModel]) -
 
     A text that is null or has no letter is ``und`` with score 0, and rejected. Without any model every
     text is ``und`` with score 0, but those with letters are not rejected, as nothing speaks against them.
+    Texts of any length are read whole, and the added columns replace input columns of the same names.
     """
     return with_measures(documents, text_of(), partial(_predict, models=dict(sorted(models.items()))), PREDICTION)
 

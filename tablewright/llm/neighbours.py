@@ -51,7 +51,7 @@ def nearest_neighbours(
     A query meets all vectors of its length but those with its own id, and gets all of them if they are fewer
     than ``k``. Rows take no part if their id is null, or their vector is null, empty, all zero, or has a null
     or non-finite component. A repeated id is one neighbour, at its nearest, and one query, with its smallest
-    vector. If either side has no rows, neither has the result.
+    vector. If either side has no rows, neither has the result. Other columns are ignored, whatever their names.
     """
     vectors = _usable(vectors)
     queries = _usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))

@@ -76,6 +76,7 @@ def judge_quality(documents: DataFrame, log_ratios: np.ndarray, rules: QualityRu
     - ``kept``: it is neither, and its log ratio is at least the threshold.
 
     All measures of a null or blank text are 0. Equal texts get equal verdicts, and no rows give no rows.
+    Texts of any length are read whole, and the added columns replace input columns of the same names.
     """
     measured = with_measures(documents, text_of(), partial(_measure, log_ratios=log_ratios), MEASURES)
     words = F.col("n_words")

@@ -72,7 +72,7 @@ def write_token_store(
     Ids take two bytes if they fit, and otherwise four. A null or empty text is its end id alone. Rows with
     the same ``doc_id`` are all stored, over as many shards as they need. They are its occurrences, in the order
     of their first ``OPENING`` characters and then of the hashes of their texts. A null id is a key like any
-    other and comes last. No rows give a store without documents.
+    other and comes last. No rows give a store without documents, and other columns are ignored.
     """
     spark, file = documents.sparkSession, TokenizerFile.read(tokenizer_path)
     id_type = "<u2" if max(end_id, *file.load().get_vocab().values()) < 1 << 16 else "<u4"

@@ -14,7 +14,7 @@ from tablewright.frames import local_frame
 from tablewright.llm import queries
 from tablewright.llm.kneser_ney import ALPHABET_SIZE, CharacterModel, GramKeys, estimate_models
 from tablewright.llm.language import identify_languages, train_language_models
-from tablewright.llm.quality import judge_quality, train_log_ratios
+from tablewright.llm.quality import QualityRules, judge_quality, train_log_ratios
 from tablewright.llm.toxicity import ToxicityModel, TrainingBounds, score_toxicity, train_toxicity
 from tablewright.storage import Folder
 from tests.helpers import records, tuples
@@ -81,6 +81,22 @@ def test_every_n_gram_counts_however_small_the_shards_are(spark, grams_per_shard
     assert found == pytest.approx([plain_kneser_ney(counts, gram) for gram in asked], rel=1e-12, abs=0)
 
 
+def test_the_language_is_the_one_with_the_lowest_plain_cross_entropy(spark):
+    def grams_of(text):
+        return sum((trigrams(f"  {word} ") for word in re.findall("[a-z]+", text.lower())), Counter())
+
+    training = {"one": prose(1, 150, "abcd"), "two": prose(2, 150, "cdef")}
+    models = train_language_models(local_frame(spark, training.items(), "lang string, text string"), order=3)
+    texts = [prose(3, 9, "abc"), prose(4, 9, "def").upper(), prose(5, 9, "cdz")]
+    for row in records(identify_languages(documents_of(spark, texts), models)):
+        asked = list(grams_of(row["text"]).elements())
+        bits = {
+            lang: np.mean([-math.log2(plain_kneser_ney(counts, gram)) for gram in asked])
+            for lang, counts in zip(training, map(grams_of, training.values()))
+        }
+        assert (row["lang_pred"], row["cross_entropy"]) == (min(bits, key=bits.get), pytest.approx(min(bits.values())))
+
+
 def test_kneser_ney_gives_a_distribution_and_backs_off_by_contexts(spark):
     model = model_of(spark, trigrams("qu" * 40 + "abacadaeafab"))
 
@@ -112,6 +128,26 @@ def test_quality_measures_and_verdicts(spark, corpus_dir, corpus):
         assert not (row["base_failed"] and row["kept"])
 
 
+def test_log_ratios_match_multinomials_over_the_n_grams_themselves(spark):
+    def grams_of(text):
+        words = text.split()
+        shapes = [re.sub("[0-9]+", "0", re.sub("[A-Z]+", "A", re.sub("[a-z]+", "a", word))) for word in words]
+        kinds = {"word": (words, 1), "pair": (words, 2), "shapes": (shapes, 2)}
+        return [(kind, *own[at : at + width]) for kind, (own, width) in kinds.items() for at in range(len(own))]
+
+    texts = ["The cat sat on the mat."] * 30 + ["BUY now!! 100 pills now!!"] * 40 + ["the cat now!!"]
+    raw, trusted = (Counter(gram for text in own for gram in grams_of(text)) for own in (texts, texts[:30]))
+    lifts = {gram: (trusted[gram] + 20) / (count / raw.total() * trusted.total() + 20) for gram, count in raw.items()}
+    mass = sum(lifts[gram] * count / raw.total() for gram, count in raw.items())
+    expected = [np.mean([math.log(lifts[gram] / mass) for gram in grams_of(text)]) for text in texts]
+
+    documents = documents_of(spark, texts)
+    ratios = train_log_ratios(documents, documents.where("doc_id < 30"))
+    found = records(judge_quality(documents, ratios, QualityRules(min_words=1)).orderBy("doc_id"))
+    assert [row["log_ratio"] for row in found] == pytest.approx(expected, abs=2e-3)
+    assert [row["kept"] for row in found] == [ratio >= -0.1 for ratio in expected] != [True] * len(texts)
+
+
 def test_quality_of_documents_whose_labels_were_held_out(spark, corpus_dir):
     documents, labels = (queries.read_corpus_table(spark, corpus_dir, name) for name in ("documents", "labels"))
     ratios = train_log_ratios(documents, labels.where("quality = 1 AND doc_id % 2 = 0"))
