@@ -20,11 +20,10 @@ from tablewright.sources.extracts import TABLE_COLUMNS, CsvTables, ExtractArea,
 from tablewright.sources.landing import (
     ENDPOINT_COLUMNS,
     LargeFiles,
-    file_documents,
     parse_paths,
+    read_document_texts,
     read_envelopes,
     response_files,
-    unreadable_files,
 )
 from tablewright.sources.tables import read_table
 from tablewright.workspace import child_path, fresh_folder, store
@@ -56,11 +55,10 @@ def parse_landing_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_paths(read_table(spark, data_dir, "landing_files"))
 
 
-def list_landed_documents(files: DataFrame) -> DataFrame:
+def list_landed_documents(files: DataFrame, large_files: LargeFiles | None = None) -> DataFrame:
     """List the documents in the response files of all runs, putting unreadable files in quarantine."""
-    responses = response_files(files)
-    store(unreadable_files(responses), fresh_folder(files.sparkSession, "quarantine"), "files")
-    documents = file_documents(responses, keep_text=True)
+    documents, unreadable = read_document_texts(response_files(files), large_files)
+    store(unreadable, fresh_folder(files.sparkSession, "quarantine"), "files")
     return documents.select("file_path", "pos", "was_encoded", *document_summary(), "document")
 
 

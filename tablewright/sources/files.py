@@ -34,7 +34,7 @@ _BYTES_PER_BATCH = 8 * 1024 * 1024
 
 def read_file_tree(spark: SparkSession, root: str) -> DataFrame:
     """Return every file that the tree has now. A file of 2 GiB or more cannot be one text, and is an error to read."""
-    return _with_content(deal_by_size(list_files(spark, root)), root)
+    return with_content(deal_by_size(list_files(spark, root)), root)
 
 
 @dataclass(frozen=True)
@@ -70,7 +70,7 @@ class FileFeed:
         """Stream the entered files with their content. There must have been a poll."""
         parts = max(1, max_files_per_batch // ENTRIES_PER_PART)
         entries = self.spark.readStream.schema(_ENTRY).option("maxFilesPerTrigger", parts).parquet(self.ledger)
-        return _with_content(entries.repartition(self.spark.sparkContext.defaultParallelism, "file_path"), self.root)
+        return with_content(entries.repartition(self.spark.sparkContext.defaultParallelism, "file_path"), self.root)
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
@@ -129,6 +129,6 @@ def as_text(content: Column) -> Column:
     return F.try_validate_utf8(content.cast("string"))
 
 
-def _with_content(files: DataFrame, root: str) -> DataFrame:
+def with_content(files: DataFrame, root: str) -> DataFrame:
     content = file_bytes(Folder.at(files.sparkSession, root), F.col("file_path"), F.lit(0), F.col("size_bytes"))
     return files.withColumn("content", as_text(content))
