@@ -12,22 +12,28 @@ from functools import partial
 from pathlib import Path
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from tablewright.frames import is_among
+from tablewright.frames import collect_metadata, is_among
 from tablewright.operators.split import Policy
 from tablewright.plans.bundle import rebuild_bundles
+from tablewright.plans.exports import load_exports
 from tablewright.plans.history import sync_into_history
 from tablewright.plans.load import load_newest_files, publish_snapshots
 from tablewright.plans.sync import LoadOptions, Sources, sync_endpoints
 from tablewright.queries.inputs import recorded_api, worker_keys
 from tablewright.session import build_session
 from tablewright.sinks.bundles import BundleWriter
-from tablewright.sinks.destinations import JdbcWarehouse
+from tablewright.sinks.destinations import JdbcWarehouse, Target
 from tablewright.sinks.publish import Publication, Publisher
+from tablewright.sources.client import MAX_ENDPOINTS, ApiClient
 from tablewright.sources.extracts import ExtractArea
-from tablewright.sources.files import read_file_tree
+from tablewright.sources.files import list_files, read_file_tree
 from tablewright.sources.landing import LargeFiles
 from tablewright.sources.live import LiveApi
+from tablewright.sources.offset_source import read_offset_pages
+from tablewright.sources.paging import judge_pages
+from tablewright.sources.specs import start_requests
 from tablewright.sources.tables import read_for_parsing, read_table
 from tablewright.sources.warehouse import published_keys
 from tablewright.workspace import child_path
@@ -69,6 +75,20 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--landing", required=True, help="root of the tree of landed files")
     load.set_defaults(run=_load)
 
+    bulk = commands.add_parser("import", parents=[publishing], help="load bulk exports of any size")
+    bulk.add_argument("--exports", required=True, help="folder in which each NAME.json holds the endpoint NAME")
+    bulk.add_argument("--run-id", type=int, required=True, help="give the id of a stopped run to resume it")
+    bulk.add_argument("--tenant", required=True)
+    bulk.add_argument("--database", default="exports")
+    bulk.add_argument("--schema", default="raw")
+    bulk.set_defaults(run=_import)
+
+    fetch = commands.add_parser("fetch", help="fetch only chosen pages of the count-and-offset endpoints")
+    fetch.add_argument("--data", required=True, help="folder with endpoint_specs.parquet and scan_requests.parquet")
+    fetch.add_argument("--where", required=True, help="SQL over endpoint_id, request_id and page_no")
+    fetch.add_argument("--out", required=True, help="new Parquet table for the pages and their verdicts")
+    fetch.set_defaults(run=_fetch)
+
     bundle = commands.add_parser("bundle", help="rebuild the bundles that are missing or a day old")
     bundle.add_argument("--extracts", required=True, help="root of the CSV extracts")
     bundle.set_defaults(run=_bundle)
@@ -107,6 +127,25 @@ def _load(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return _report(load_newest_files(files, publisher, quarantine, policy, large_files))
 
 
+def _import(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    place = arguments.tenant, arguments.schema, arguments.database, arguments.schema
+    name = F.regexp_extract("file_path", r"(?s)\A(.+)\.json\z", 1)
+    source = {"endpoint_id": F.xxhash64(F.lit(list(place)), name), "source_name": F.translate(name, "/", "_")}
+    exports = list_files(spark, arguments.exports).where(name != "").withColumns(source)
+    endpoints = collect_metadata(exports.select("endpoint_id"), "exports", MAX_ENDPOINTS)
+    targets = [Target(endpoint_id, arguments.run_id, *place) for (endpoint_id,) in endpoints]
+    publisher = _publisher(spark, arguments)
+    return _report(load_exports(exports, arguments.exports, targets, publisher, Policy(arguments.policy)))
+
+
+def _fetch(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    specs = read_table(spark, arguments.data, "endpoint_specs").where(F.col("paging") == "offset")
+    requests = start_requests(specs, read_table(spark, arguments.data, "scan_requests"))
+    pages = read_offset_pages(requests, ApiClient.connect(specs, LiveApi()), F.expr(arguments.where))
+    judge_pages(pages, "offset", "object").drop("page").write.parquet(arguments.out)
+    return 0
+
+
 def _bundle(spark: SparkSession, arguments: argparse.Namespace) -> int:
     now = datetime.now(UTC)
     writer = BundleWriter.at(spark, arguments.extracts, now)

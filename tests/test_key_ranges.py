@@ -1,6 +1,7 @@
 """Key ranges and storage settings. No database or storage is started, and all keys are made up for the tests."""
 
 from contextlib import contextmanager
+from dataclasses import replace
 from unittest.mock import MagicMock
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewright import JdbcWarehouse
+from tablewright.frames import union_all
 from tablewright.queries.inputs import snapshot_target
 from tablewright.sinks.table_sets import StoredTable
 from tablewright.sources.key_ranges import quantile_bounds, range_conditions
@@ -40,6 +42,19 @@ def test_nulls_and_a_hot_key_get_ranges_of_their_own_and_a_small_table_is_not_sa
     assert quantile_bounds(sample=None, row_count=100, rows_per_range=100) == []
 
 
+def test_a_large_table_of_a_database_is_read_in_those_ranges(spark):
+    class OnViews(JdbcWarehouse):
+        def _select(self, target, relation, conditions=None):
+            queries = [f"SELECT *, {at} AS task FROM {relation} WHERE {own}" for at, own in enumerate(conditions or ())]
+            return union_all([spark.sql(query.replace('"', "`")) for query in queries or [f"SELECT * FROM {relation}"]])
+
+    spark.range(ROWS, numPartitions=1).selectExpr("id * id AS K").createOrReplaceGlobalTempView("KEYED")
+    target = replace(snapshot_target(1, 1), schema="global_temp")
+    rows = OnViews(spark, "jdbc:none:", rows_per_task=5000).read(target, "KEYED")
+    sizes = [size for _, size in rows.groupBy("task").count().collect()]
+    assert sum(sizes) == ROWS and len(sizes) == 8
+
+
 def test_a_database_switches_all_tables_in_one_transaction(spark):
     transactions = []
 

@@ -7,13 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright import Policy, load_exports, normalize
+from tablewright.cli import main
 from tablewright.frames import local_frame
 from tablewright.functions.keys import document_key, row_key
 from tablewright.operators import normalize as staging
 from tablewright.queries.inputs import scratch_publisher, snapshot_target
 from tablewright.sources.files import list_files, read_file_tree
 from tablewright.sources.json_ranges import RangeSizes, split_json_files
-from tablewright.sources.landing import LargeFiles, read_documents, read_envelopes
+from tablewright.sources.landing import LargeFiles, read_document_texts, read_documents, read_envelopes
 from tests.awkward_rows import NOT_OBJECTS
 from tests.brute_force.json_rules import parse
 from tests.helpers import assert_same_rows, tuples
@@ -71,6 +72,32 @@ def test_readers_give_the_same_positions_whole_and_in_ranges(spark, tmp_path):
     assert read(LargeFiles(str(tmp_path), SMALL)) == read(None)
 
 
+def test_documents_keep_their_texts_when_their_array_is_read_in_ranges(spark, tmp_path):
+    contents = {"array": [{"n": 3.0}, *ITEMS, '{"id":"twice"}'] * 3, "object": ENVELOPE, "small": {}}
+    for name, content in contents.items():
+        (tmp_path / name).write_text(json.dumps(content))
+    documents, _ = read_document_texts(read_file_tree(spark, str(tmp_path)), LargeFiles(str(tmp_path), SMALL))
+    found = tuples(documents.select("file_path", "pos", "was_encoded", "document"))
+    expected = [
+        (name, pos, isinstance(item, str), json.dumps(value))
+        for name, content in contents.items()
+        for pos, item in enumerate(content if isinstance(content, list) else [content])
+        if isinstance(value := parse(item) if isinstance(item, str) else item, dict)
+    ]
+    assert_same_rows([(*place, json.dumps(parse(text))) for *place, text in found], expected)
+
+
+def test_the_command_line_loads_each_export_as_an_endpoint(spark, tmp_path, capsys):
+    (tmp_path / "in").mkdir()
+    for name, text in {"things.json": '[{"id":"a"},7,{"id":5}]', "notes.txt": "no export"}.items():
+        (tmp_path / "in" / name).write_text(text)
+    options = ["--exports", str(tmp_path / "in"), "--tenant", "bulk", "--run-id", "1", "--out", str(tmp_path / "out")]
+    assert main(["import", *options]) == 0
+    assert capsys.readouterr().out == "2 record(s) written to exports_raw_THINGS\n"
+    stored = spark.table("bulk__exports__raw.things").select("ITEM_POS", "ITEM_ID")
+    assert_same_rows(tuples(stored), [(0, "a"), (2, "5")])
+
+
 def test_an_export_in_fragments_makes_the_tables_of_the_whole_document(spark, tmp_path):
     (tmp_path / "in").mkdir()
     for name, text in {"1": json.dumps(ENVELOPE), "2": "[{}, NaN]"}.items():

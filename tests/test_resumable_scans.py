@@ -5,6 +5,7 @@ import sys
 import uuid
 from collections import Counter
 from functools import partial
+from unittest.mock import Mock
 from urllib.parse import parse_qsl, urlsplit
 
 import pytest
@@ -12,7 +13,7 @@ import requests
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from tablewright import LiveApi
+from tablewright import LiveApi, cli
 from tablewright.sources import journal
 from tablewright.sources.client import ApiClient
 from tablewright.sources.journal import ScanJournal
@@ -104,3 +105,14 @@ def test_filters_on_the_offset_source_cut_the_requests(spark, tmp_path):
     rows, calls = read("pages", "endpoint_id = 1 AND page_no > 2 AND page_no <= 4")
     assert (rows, calls.keys(), calls[3], calls[4]) == ([(1, 3, 200), (1, 4, 200)], {-1, 3, 4}, 1, 1)
     assert read("scans", "request_id IN (2, 4) AND page_no = 6") == ([(2, 6, 200), (4, 6, 200)], {-1: 2, 6: 2})
+
+
+def test_the_command_line_fetches_only_the_chosen_pages(spark, tmp_path, monkeypatch):
+    specs, scans = [spec(1, "e", "offset", **SETTINGS)], [{"request_id": 1, "endpoint_id": 1}]
+    for name, rows in {"endpoint_specs": specs, "scan_requests": scans}.items():
+        table_frame(spark, name, rows).write.parquet(str(tmp_path / f"{name}.parquet"))
+    transport = LiveApi(per_host=2, open_session=partial(CountingApi, tmp_path))
+    monkeypatch.setattr(cli, "LiveApi", Mock(return_value=transport))
+    assert cli.main(["fetch", "--data", str(tmp_path), "--where", "page_no = 5", "--out", str(tmp_path / "out")]) == 0
+    assert tuples(spark.read.parquet(str(tmp_path / "out")).select("page_no", "verdict")) == [(5, "ok")]
+    assert asked(tmp_path).keys() == {-1, 5}
