@@ -1,7 +1,7 @@
 """An exact self-join of documents by the Jaccard similarity of their word n-grams, with prefix trees.
 
-``ngram_sets`` orders the sets and names the *cells* in which similar ones are sure to meet. Equal sets
-are first reduced to one. A cell is then cut into *blocks* of bounded size, and a *tile* stores one block in
+``ngram_sets`` orders the sets, equal sets are reduced to one, and ``cells`` names the *cells* in which similar
+ones are sure to meet. A cell is then cut into *blocks* of bounded size, and a *tile* stores one block in
 a trie and searches it with another. A pair is only looked for in the cell of its first common n-gram, so it
 is found once. A tile returns at most one row per set, never the pairs.
 """
@@ -17,16 +17,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.arrays import owners_of, ranges, unpack
+from tablewright.llm.arrays import owners_of, unpack
+from tablewright.llm.cells import cell_members
 from tablewright.llm.components import connected_components
 from tablewright.llm.ngram_sets import ordered_sets
-from tablewright.llm.relational import broadcast_if_small, with_group_totals
+from tablewright.llm.relational import broadcast_if_small, salted_lookup, with_group_totals
 from tablewright.llm.set_trie import Probes, build_trie, similar_sets
 from tablewright.llm.tasks import Columns, map_groups
 from tablewright.workspace import fresh_folder, store
 
 # A set counts for at least this many n-grams, which bounds the number of sets in a block as well.
 LEAST_SET_WEIGHT = 512
+MEMBER = ("cell", "row", "doc_id", "copies", "host", "openings")
 
 
 @dataclass(frozen=True)
@@ -66,7 +68,7 @@ def jaccard_join(documents: DataFrame, similarity: Similarity = Similarity()) ->
     join = _Join(documents, similarity)
     found = join.search(_tiles_with(join.members, F.sequence(F.lit(0), F.col("blocks") - 1)), "found")
     of_leaders = found.groupBy(F.col("row").alias("leader_row")).agg(F.sum("links").alias("links"))
-    links = join.classes.join(store(of_leaders, join.folder, "links"), "leader_row", "left").select(
+    links = salted_lookup(join.classes, store(of_leaders, join.folder, "links"), "leader_row", "row").select(
         "row", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")
     )
     return join.label(join.components(found)).join(links, "row", "left").fillna({"n_links": 0}).drop("row")
@@ -76,7 +78,7 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     """Return what ``jaccard_join`` does but for ``n_links``, skipping comparisons that cannot change a component.
 
     Each block is first compared with itself and three others, which connects most of a large group of near
-    copies in linear time. Only the sets that stay outside their cell's largest component search the whole cell.
+    copies in linear time. Only the sets that stay outside their cell's largest component search it further.
     """
     join = _Join(documents, similarity)
     block = F.col("block")
@@ -122,7 +124,7 @@ class _Join:
         self.members = store(self._members(), self.folder, "members")
 
     def search(self, tiles: DataFrame, name: str) -> DataFrame:
-        sets = self.candidates.select("row", "n_shingles", "grams", "cells")
+        sets = self.candidates.select("row", "n_shingles", "grams")
         search = partial(_search_tile, threshold=self.similarity.fraction)
         schema = "row bigint, doc_id bigint, linked_id bigint, links bigint"
         found = map_groups(tiles.join(sets, "row"), ["cell", "stored_block", "probe_block"], search, schema)
@@ -144,15 +146,15 @@ class _Join:
         )
 
     def _members(self) -> DataFrame:
-        leaders = self.classes.where(F.col("row") == F.col("leader_row")).select("row", "doc_id", "copies")
+        leaders = self.classes.where(F.col("row") == F.col("leader_row")).select("row", "copies")
+        leaders = self.sets.join(leaders, "row")
         share = F.greatest("n_shingles", F.lit(LEAST_SET_WEIGHT)) / self.similarity.block_grams
-        cells = self.candidates.select("row", share.alias("share"), F.array_distinct("cells").alias("cell"))
-        members = cells.join(leaders, "row").withColumn("cell", F.explode("cell"))
+        members = cell_members(leaders, self.similarity.fraction)
+        members = members.join(leaders.select("row", "doc_id", "copies", share.alias("share")), "row")
+        members = store(members, self.folder, "cells")
         members = with_group_totals(members, "cell", "row", sets=(F.sum, F.lit(1)), load=(F.sum, F.col("share")))
         blocks = F.least(F.ceil("load"), "sets")
-        return members.where(F.col("sets") > 1).select(
-            "cell", "row", "doc_id", "copies", "share", blocks.alias("blocks"), _block_among(blocks).alias("block")
-        )
+        return members.select(*MEMBER, "share", blocks.alias("blocks"), _block_among(blocks).alias("block"))
 
 
 def _block_among(blocks: Column) -> Column:
@@ -161,7 +163,7 @@ def _block_among(blocks: Column) -> Column:
 
 def _tiles(members: DataFrame, stored_block: Column, probe_block: Column, stored: Column, probes: Column) -> DataFrame:
     roles = {"stored_block": stored_block, "probe_block": probe_block, "stored": stored, "probes": probes}
-    return members.select("cell", "row", "doc_id", "copies", *(role.alias(name) for name, role in roles.items()))
+    return members.select(*MEMBER, *(role.alias(name) for name, role in roles.items()))
 
 
 def _tiles_with(members: DataFrame, other_blocks: Column) -> DataFrame:
@@ -172,29 +174,45 @@ def _tiles_with(members: DataFrame, other_blocks: Column) -> DataFrame:
 
 
 def _tiles_of_strays(members: DataFrame, roots: DataFrame, folder: str) -> DataFrame:
-    """Let the members outside their cell's largest component search all of its blocks."""
+    """Let the members outside their cell's largest component search it: hosts all of it, and guests its hosts."""
     members = members.join(roots, F.col("doc_id") == F.col("node"), "left")
     members = store(members.withColumn("root", F.coalesce("root", "doc_id")), folder, "unfinished")
-    loads = members.groupBy("cell", "root").agg(F.sum("share").alias("load"))
+    host, hosts, load = F.col("host"), F.col("hosts"), F.col("load")
+    loads = members.groupBy("cell", "root").agg(
+        F.sum("share").alias("load"), F.sum(F.when(host, F.col("share")).otherwise(0)).alias("hosts")
+    )
+    largest = F.max(F.struct(load, hosts, "root"))
+    stray_hosts = F.sum(hosts) - largest["hosts"]
+    sides = {"everyone": F.sum(load), "all_hosts": F.sum(hosts), "stray_hosts": stray_hosts}
+    sides["stray_guests"] = F.sum(load) - largest["load"] - stray_hosts
     cells = loads.groupBy("cell").agg(
-        F.max_by("root", "load").alias("largest"), F.ceil(F.sum("load") - F.max("load")).alias("stray_blocks")
+        largest["root"].alias("largest"), *(F.ceil(side).alias(name) for name, side in sides.items())
+    )
+    cells = store(cells.where("stray_hosts > 0 OR stray_guests > 0"), folder, "cells-with-strays")
+    members, stray = members.join(broadcast_if_small(cells), "cell"), F.col("root") != F.col("largest")
+    return _crossed(members, F.lit(True), "everyone", stray & host, "stray_hosts").union(
+        _crossed(members, host, "all_hosts", stray & ~host, "stray_guests")
     )
-    cells = store(cells.where(F.col("stray_blocks") > 0), folder, "cells-with-strays")
-    members = members.join(broadcast_if_small(cells), "cell")
 
+
+def _crossed(members: DataFrame, stored: Column, stored_blocks: str, probes: Column, probe_blocks: str) -> DataFrame:
+    """Deal two kinds of members into so many blocks, and give each block of one a tile with each of the other."""
+    members = members.where((F.col(stored_blocks) > 0) & (F.col(probe_blocks) > 0))
+    members = members.withColumn("cell", F.xxhash64("cell", F.lit(probe_blocks)))
     other, yes, no = F.col("other"), F.lit(True), F.lit(False)
-    stored = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("stray_blocks") - 1)))
-    strays = members.where(F.col("root") != F.col("largest"))
-    strays = strays.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return _tiles(stored, F.col("block"), other, yes, no).union(
-        _tiles(strays, other, _block_among(F.col("stray_blocks")), no, yes)
+
+    def facing(chosen: Column, blocks: str) -> DataFrame:
+        return members.where(chosen).withColumn("other", F.explode(F.sequence(F.lit(0), F.col(blocks) - 1)))
+
+    return _tiles(facing(stored, probe_blocks), _block_among(F.col(stored_blocks)), other, yes, no).union(
+        _tiles(facing(probes, stored_blocks), other, _block_among(F.col(probe_blocks)), no, yes)
     )
 
 
 def _search_tile(tile: pa.Table, threshold: Fraction) -> Columns:
     """Return each set that has links in this tile, with their number and one set of its component."""
-    names = ("row", "doc_id", "copies", "n_shingles", "stored", "probes")
-    rows, doc_ids, copies, sizes, is_stored, is_probe = (tile[name].to_numpy() for name in names)
+    names = ("row", "doc_id", "copies", "n_shingles", "host", "stored", "probes")
+    rows, doc_ids, copies, sizes, is_host, is_stored, is_probe = (tile[name].to_numpy() for name in names)
     sets, may_open = _renumber(tile)
     viable = np.array([len(elements) for elements in sets]) * threshold.denominator >= sizes * threshold.numerator
     stored, probing = np.flatnonzero(is_stored & viable), np.flatnonzero(is_probe & viable)
@@ -204,7 +222,7 @@ def _search_tile(tile: pa.Table, threshold: Fraction) -> Columns:
         probes = Probes([sets[member] for member in probing], sizes[probing], len(may_open))
         for number, matches in similar_sets(trie, sizes[stored], probes, threshold, may_open):
             member, others = stored[number], probing[matches]
-            others = others[~is_stored[others] | (others < member)]
+            others = others[(~is_stored[others] | (others < member)) & (is_host[others] | is_host[member])]
             links[member] += copies[others].sum()
             links[others] += copies[member]
             joined = np.zeros(len(tile), bool)
@@ -217,10 +235,10 @@ def _renumber(tile: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
     """Number the n-grams that two sets of the tile have, in their order, and mark those of the tile's cell."""
     grams, offsets = unpack(tile["grams"], np.uint64)
     _, numbers, holders = np.unique(grams, return_inverse=True, return_counts=True)
-    cells = tile["cells"].combine_chunks()
-    prefixes = ranges(offsets[:-1], cells.value_lengths().to_numpy())
+    openings = tile["openings"].combine_chunks()
+    places = np.repeat(offsets[:-1], openings.value_lengths().to_numpy()) + openings.flatten().to_numpy()
     of_this_cell = np.zeros(len(holders), bool)
-    of_this_cell[numbers[prefixes[cells.flatten().to_numpy() == tile["cell"][0].as_py()]]] = True
+    of_this_cell[numbers[places]] = True
     shared = holders > 1
     kept = shared[numbers]
     lengths = np.bincount(owners_of(offsets)[kept], minlength=len(tile))

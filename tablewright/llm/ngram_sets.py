@@ -25,17 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.arrays import (
-    as_lists,
-    begins_run,
-    mix,
-    offsets_of,
-    owners_of,
-    pack,
-    ranges,
-    sorted_distinct,
-    unpack,
-)
+from tablewright.llm.arrays import as_lists, begins_run, offsets_of, owners_of, pack, ranges, sorted_distinct, unpack
 from tablewright.llm.tasks import Columns, map_groups, map_partitions, sliced, text_of
 from tablewright.llm.words import Words, string_hashes
 
@@ -47,10 +37,9 @@ TEXT_BYTES_PER_BUCKET = 6 << 20
 IMPLIED_BITS = GRAM_BITS + PLACE_BITS - 64
 
 POSTING = np.dtype([("gram", "<u8"), ("place", "<u2")])
-ANSWER = np.dtype([*POSTING.descr, ("cell", "<i4")])
 # Only rosters have doc_ids. Their counts are the sizes of the sets, and their entries the postings not asked about.
 MESSAGES = "bucket bigint, chunk bigint, doc_ids array<bigint>, entries binary, counts binary"
-SETS = "row bigint, doc_id bigint, n_shingles bigint, digest binary, grams binary, cells array<int>"
+SETS = "row bigint, doc_id bigint, n_shingles bigint, digest binary, grams binary, prefix array<bigint>"
 
 
 def ordered_sets(documents: DataFrame, width: int, threshold: Fraction) -> DataFrame:
@@ -61,9 +50,8 @@ def ordered_sets(documents: DataFrame, width: int, threshold: Fraction) -> DataF
 
     - ``grams``: the n-grams that others have too, as ascending 64-bit ranks.
     - ``digest``: equal exactly for equal sets.
-    - ``cells``: one for each of the first ``grams``, so many that any similar set has one of them among its
-      own first. An n-gram's cell stands for the first document that has it. A passage thus leads to one cell,
-      and not to one per n-gram.
+    - ``prefix``: the first ``grams``, so many that the first n-gram in common with any similar set is among them.
+      They are signed here, and still ascend.
     """
     texts = documents.select(F.col("doc_id").cast("bigint"), text_of().alias("text"))
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -115,12 +103,8 @@ def _answer(messages: pa.Table, bucket_bits: int) -> Columns:
     frequency = np.bincount(numbers, unpack(asking["counts"], np.uint8)[0])
     shared = np.flatnonzero(frequency[numbers] > 1)
     numbers, places = numbers[shared], places[shared]
-    first_row = np.full(len(grams), np.iinfo(np.int64).max)
-    np.minimum.at(first_row, numbers, asking["chunk"].to_numpy()[owners_of(offsets)[shared]] << PLACE_BITS | places)
-
     rarity = np.minimum(8 * np.log2(frequency[numbers]), 255).astype(np.uint64)
-    cells = mix(first_row[numbers].view(np.uint64)).astype(np.int32)
-    answers = np.rec.fromarrays([rarity << GRAM_BITS | grams[numbers], places, cells], ANSWER)
+    answers = np.rec.fromarrays([rarity << GRAM_BITS | grams[numbers], places], POSTING)
     replies = [*asking.columns[:3], pack(answers, np.searchsorted(shared, offsets)), pa.nulls(len(asking))]
     return pa.concat_tables([rosters, pa.table(replies, schema=messages.schema)]).columns
 
@@ -129,7 +113,7 @@ def _assemble(messages: pa.Table, threshold: Fraction) -> Columns:
     is_roster = messages["doc_ids"].is_valid()
     roster = messages.filter(is_roster)
     sizes, further = unpack(roster["counts"], np.int64)[0], unpack(roster["entries"], POSTING)[0]
-    answers = unpack(messages.filter(pc.invert(is_roster)).sort_by("bucket")["entries"], ANSWER)[0]
+    answers = unpack(messages.filter(pc.invert(is_roster)).sort_by("bucket")["entries"], POSTING)[0]
     repeats = answers[np.searchsorted(answers["gram"] & ((1 << GRAM_BITS) - 1), further["gram"])]
     repeats["place"] = further["place"]
     postings = np.concatenate([answers, repeats])
@@ -143,8 +127,8 @@ def _assemble(messages: pa.Table, threshold: Fraction) -> Columns:
 
     rows = roster["chunk"][0].as_py() << PLACE_BITS | np.arange(len(sizes))
     grams = pack(postings["gram"], offsets)
-    cells = as_lists(postings["cell"][ranges(offsets[:-1], prefix)], offsets_of(prefix))
+    first_grams = (postings["gram"][ranges(offsets[:-1], prefix)] ^ np.uint64(1 << 63)).view(np.int64)
     # A set with an n-gram of its own equals no other, whatever the rest of it is.
     seeds = np.where(shared == sizes, 0, rows + 1).tolist()
     digests = [xxhash.xxh3_128_digest(cell, seed) if cell else None for cell, seed in zip(grams.to_pylist(), seeds)]
-    return rows, roster["doc_ids"][0].values, sizes, digests, grams, cells
+    return rows, roster["doc_ids"][0].values, sizes, digests, grams, as_lists(first_grams, offsets_of(prefix))

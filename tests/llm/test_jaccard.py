@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tablewright.frames import local_frame
-from tablewright.llm import components
+from tablewright.llm import components, jaccard
 from tablewright.llm.jaccard import Similarity, drop_near_duplicates, jaccard_join, near_duplicate_groups
 from tablewright.llm.queries import jaccard_components
 from tablewright.llm.set_trie import Probes, build_trie, similar_sets
@@ -64,6 +64,48 @@ def test_cells_that_are_cut_into_blocks_lose_no_link(spark, join, width, thresho
     assert_same_rows(tuples(found), [row[: len(found.columns)] for row in expected])
 
 
+@pytest.mark.parametrize(
+    ("join", "threshold"), [(jaccard_join, 0.2), (jaccard_join, 0.7), (near_duplicate_groups, 0.8)]
+)
+def test_sets_of_all_sizes_link_once_across_their_bands(spark, join, threshold):
+    chance = random.Random(2)
+    lengths = [chance.randint(1, 45) for _ in range(250)]
+    texts = [" ".join(f"w{word}" for word in chance.sample(range(length * 5 // 4 + 1), length)) for length in lengths]
+    found = join(documents_of(spark, texts), Similarity(1, threshold, block_grams=6000))
+    expected = all_pairs_join(dict(enumerate(texts)), 1, threshold)
+    assert_same_rows(tuples(found), [row[: len(found.columns)] for row in expected])
+
+
+@pytest.fixture
+def tiled_grams(monkeypatch):
+    """The number of n-grams that each search sends to its tiles."""
+    sent, map_groups = [], jaccard.map_groups
+
+    def counting(tiles, *arguments):
+        sent.append(tiles.groupBy().sum("n_shingles").first()[0] or 0)
+        return map_groups(tiles, *arguments)
+
+    monkeypatch.setattr(jaccard, "map_groups", counting)
+    return sent
+
+
+def test_anthologies_neither_gather_their_texts_nor_follow_each(spark, tiled_grams):
+    quoted = [prose(seed, 40) for seed in range(600)]
+    texts = [" ".join(quoted), *quoted, quoted[7] + " more", " ".join(quoted[1:])]
+    found = tuples(near_duplicate_groups(documents_of(spark, texts), Similarity(block_grams=8000)))
+    assert {doc_id: root for doc_id, _, root in found if doc_id != root} == {601: 8, 602: 0}
+    assert sum(tiled_grams) <= 3 * sum(size for _, size, _ in found)
+
+
+@pytest.mark.parametrize("with_bare_template", [False, True])
+def test_texts_that_share_too_little_of_a_template_do_not_meet(spark, tiled_grams, with_bare_template):
+    template = prose(0, 89)
+    texts = [f"{template} {prose(seed, 15, 'bcdfg')}" for seed in range(1, 900)] + [template] * with_bare_template
+    found = tuples(near_duplicate_groups(documents_of(spark, texts), Similarity(block_grams=8000)))
+    assert len({root for *_, root in found}) == (1 if with_bare_template else len(texts))
+    assert sum(tiled_grams) <= 7 * with_bare_template * sum(size for _, size, _ in found)
+
+
 def test_ties_link_and_repeated_or_null_ids_are_answered(spark):
     nine, ten = "a b c d e f g h i", "a b c d e f g h i j"
     rows = [(5, nine), (3, ten), (3, ten), (None, ten), (9, "a b c d e f g h"), (-1, None), (2, None)]
