@@ -3,65 +3,77 @@
 A tree gives each point a string of bits, one per random hyperplane, and is just the sorted array of those
 strings: the points below a node are a range of it. A query descends to its longest matching prefix in each tree.
 All trees then ascend together, a bit at a time, until their ranges hold enough points.
+
+Each string is preceded by the number of its tree, so that all trees lie in one sorted array.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 
-from tablewright.llm.arrays import ranges
-
 HASH_BITS = 48
-CENTRE_SAMPLE = 1024
+
+
+class Planes:
+    """The hyperplanes of all trees. They pass through ``centre``, so that each about halves the points around it."""
+
+    def __init__(self, centre: np.ndarray, trees: int, seed: int) -> None:
+        self._centre = centre
+        self._normals = np.random.default_rng(seed).standard_normal((trees, len(centre), HASH_BITS))
+
+    def strings(self, vectors: np.ndarray) -> np.ndarray:
+        """Return a row for each vector, with its string in each tree."""
+        offsets = vectors - self._centre
+        directions = offsets / np.abs(offsets).max(axis=1, keepdims=True).clip(1e-300)
+        octets = np.zeros((len(vectors), len(self._normals), 8), np.uint8)
+        for tree, normals in enumerate(self._normals):
+            octets[:, tree, : HASH_BITS // 8] = np.packbits(directions @ normals > 0, axis=1)
+        return octets.view("<i8")[..., 0] | np.arange(len(self._normals)) << HASH_BITS
 
 
 class Forest:
-    """All trees lie in one sorted array, each string preceded by the number of its tree."""
-
-    def __init__(self, points: np.ndarray, trees: int, random: np.random.Generator) -> None:
-        self.points, self.trees = points, trees
-        # The planes pass through the middle of the points, so that each bit about halves them wherever they lie.
-        self._centre = np.median(points[random.permutation(len(points))[:CENTRE_SAMPLE]], axis=0)
-        self._planes = random.standard_normal((trees, points.shape[1], HASH_BITS), np.float32)
-        strings = self._hash(points)
-        order = strings.argsort(axis=1)
-        self._strings = np.take_along_axis(strings, order, axis=1).ravel()
-        self._members = order.astype(np.int32).ravel()
-
-    def candidates(self, queries: np.ndarray, per_tree: float) -> Iterator[np.ndarray]:
-        """Yield each query's points at the deepest level where a tree offers ``per_tree`` of them on average.
-
-        One tree counts for at most a few times that, so a few crowded nodes cannot stop the others' ascent.
+    """The sorted strings of some points."""
+
+    def __init__(self, strings: np.ndarray) -> None:
+        self._strings = np.sort(strings, axis=None)
+
+    def levels(self, strings: np.ndarray, per_tree: float, at_least: int) -> np.ndarray:
+        """Return for each query the longest prefix at which a tree offers ``per_tree`` points on average, or 0.
+
+        One tree must offer ``at_least`` points. None counts for more than a few times ``per_tree``, so a few
+        crowded nodes cannot stop the others' ascent.
         """
-        strings = self._hash(queries).T
+        if not len(self._strings):
+            return np.zeros(len(strings), np.int64)
         levels = self._longest_matches(strings).max(axis=1)
-        starts, counts = np.zeros((2, *strings.shape), np.int64)
-        rising = np.arange(len(queries))
+        rising = np.flatnonzero(levels)
         while len(rising):
-            free = (np.uint64(1) << (HASH_BITS - levels[rising, None]).astype(np.uint64)) - np.uint64(1)
-            starts[rising] = np.searchsorted(self._strings, strings[rising] & ~free)
-            counts[rising] = np.searchsorted(self._strings, strings[rising] | free, "right") - starts[rising]
-            offered = np.minimum(counts[rising], 4 * per_tree).mean(axis=1)
-            rising = rising[(offered < per_tree) & (levels[rising] > 0)]
+            starts, stops = spans(self._strings, *prefix_bounds(strings[rising], levels[rising, None]))
+            counts = stops - starts
+            offered = np.minimum(counts, 4 * per_tree).mean(axis=1)
+            rising = rising[(offered < per_tree) | (counts.max(axis=1) < at_least)]
             levels[rising] -= 1
-        for own_starts, own_counts in zip(starts, counts):
-            offered = np.zeros(len(self.points), bool)
-            offered[self._members[ranges(own_starts, own_counts)]] = True
-            yield np.flatnonzero(offered)
-
-    def _hash(self, vectors: np.ndarray) -> np.ndarray:
-        offsets = vectors - self._centre
-        directions = (offsets / np.abs(offsets).max(axis=1, keepdims=True).clip(1e-300)).astype(np.float32)
-        octets = np.zeros((self.trees, len(vectors), 8), np.uint8)
-        for tree, planes in enumerate(self._planes):
-            octets[tree, :, : HASH_BITS // 8] = np.packbits(directions @ planes > 0, axis=1)
-        return octets.view("<u8")[..., 0] | np.arange(self.trees, dtype=np.uint64)[:, None] << HASH_BITS
+            rising = rising[levels[rising] > 0]
+        return levels
 
     def _longest_matches(self, strings: np.ndarray) -> np.ndarray:
         """The longest common prefix with any stored string is that with a neighbour in sorted order."""
         places = np.searchsorted(self._strings, strings)
-        before, after = (self._strings.take(places + step, mode="clip") ^ strings for step in (-1, 0))
-        differing_bits = np.frexp(np.minimum(before, after).astype(np.float64))[1]
-        return np.maximum(0, HASH_BITS - differing_bits)
+        return np.maximum(*(shared_bits(self._strings.take(places + step, mode="clip"), strings) for step in (-1, 0)))
+
+
+def shared_bits(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Return the lengths of the common prefixes of strings; it is 0 for those of different trees."""
+    differing_bits = np.frexp((left ^ right).astype(np.float64))[1]
+    return np.maximum(0, HASH_BITS - differing_bits.astype(np.int64))
+
+
+def prefix_bounds(strings: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the least and the greatest strings that have the same first ``levels`` bits."""
+    free = (1 << (HASH_BITS - levels)) - 1
+    return strings & ~free, strings | free
+
+
+def spans(ascending: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return where the values from each low to its high, both included, start and stop."""
+    return np.searchsorted(ascending, lows), np.searchsorted(ascending, highs, "right")

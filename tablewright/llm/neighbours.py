@@ -1,8 +1,11 @@
-"""Approximate nearest neighbours by Euclidean distance, with one hash-prefix forest per shard of the vectors.
+"""Approximate nearest neighbours by Euclidean distance, with one hash-prefix forest that spans the cluster.
 
-Shards are dealt by id, so neither a dense cluster nor a much repeated vector can crowd one. Each measures its
-own recall against brute force and ascends as far as its data needs: little for clustered vectors, and far for
-evenly spread ones, where no index can skip much. The queries stream through every shard in blocks.
+The sorted strings of the trees are cut into *shards* of about equal size. A *directory*, made from a sample, holds
+the cuts and the tops of the trees. A query ascends in the directory and travels only to the shards that its prefixes
+overlap. There, all queries with one prefix are ranked against its vectors as one block.
+
+How far the trees ascend is set by a sample of the queries, whose true neighbours come from a scan of all vectors:
+little for clustered vectors, and far for evenly spread ones, where no index can skip much.
 """
 
 from __future__ import annotations
@@ -17,26 +20,35 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.llm.arrays import begins_run, offsets_of, ranges
-from tablewright.llm.forest import Forest
-from tablewright.llm.tasks import Columns, map_partitions
+from tablewright.llm.arrays import as_lists, begins_run
+from tablewright.llm.distances import as_matrix, matrices, nearest_pairs
+from tablewright.llm.forest import HASH_BITS, Forest, Planes, prefix_bounds, shared_bits, spans
+from tablewright.llm.relational import salted_lookup, with_group_totals
+from tablewright.llm.tasks import Columns, map_partitions, with_measures
+from tablewright.workspace import fresh_folder, store
 
-QUERIES_PER_BLOCK = 1024
-RUN_KEYS = ("shard", "dimensions", "is_query")
+CENTRE_SAMPLE = 1024
+RUN_KEYS = ("dimensions", "shard", "is_query")
+PAIRS = "query bigint, vec_id bigint, score double"
+# For each tree: the least and greatest strings that are wanted, and the first and last shards that may hold some.
+PLACES = ("low", "high", "first", "last")
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """A shard has about ``shard_rows`` vectors and ``trees`` trees.
+    """Each of the ``trees`` holds every vector once, in shards of about ``shard_rows``.
 
-    Its search is widened until ``recall_sample`` of its own vectors, taken as queries, find the share
-    ``target_recall`` of their true neighbours in it.
+    More trees shuffle more and rank fewer candidates. The directory has one vector in ``directory_step``, but no
+    more than about ``directory_rows``. The trees ascend until ``recall_sample`` of the queries find the share
+    ``target_recall`` of their true neighbours.
     """
 
-    trees: int = 128
+    trees: int = 8
     shard_rows: int = 16_384
+    directory_step: int = 16
+    directory_rows: int = 1 << 19
     target_recall: float = 0.97
-    recall_sample: int = 64
+    recall_sample: int = 128
     seed: int = 0
 
 
@@ -46,24 +58,33 @@ def nearest_neighbours(
     """Return each query's ``k`` nearest vectors found: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Both frames have ``vec_id`` and ``embedding``. ``score`` is the exact distance in double precision, and ties go
-    to the smaller id. ``measured_recall`` is what the shard of that neighbour reached on its sample.
+    to the smaller id. ``measured_recall`` is what the sample of the queries reached against brute force.
 
     A query meets all vectors of its length but those with its own id, and gets all of them if they are fewer
     than ``k``. Rows take no part if their id is null, or their vector is null, empty, all zero, or has a null
     or non-finite component. A repeated id is one neighbour, at its nearest, and one query, with its smallest
     vector. If either side has no rows, neither has the result. Other columns are ignored, whatever their names.
+
+    Equal queries are searched once, for one neighbour more than ``k``, since each then leaves out its own id.
     """
-    vectors = _usable(vectors)
+    folder = fresh_folder(vectors.sparkSession, "forest")
+    vectors = store(_first_copies(_usable(vectors), k + 1), folder, "vectors")
     queries = _usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-    shards = vectors.count() // settings.shard_rows + 1
-    stored = vectors.withColumns({"shard": F.pmod(F.xxhash64("vec_id"), F.lit(shards)), "is_query": F.lit(False)})
-    asking = queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    rows = stored.union(asking.withColumn("is_query", F.lit(True))).withColumn("dimensions", F.size("embedding"))
-    rows = rows.repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions(*RUN_KEYS, "vec_id")
-    schema = "query_id bigint, vec_id bigint, score double, measured_recall double"
-    found = map_partitions(rows, partial(_search_shards, k=k, settings=settings), schema)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return found.select("query_id", rank.alias("rank"), *found.columns[1:]).where(F.col("rank") <= k)
+    queries = with_group_totals(queries, "embedding", "vec_id", query=(F.min, F.col("vec_id")))
+    queries = store(queries, folder, "queries")
+    distinct = queries.where("vec_id = query").drop("query")
+
+    directory = _Directory(vectors, k + 1, settings)
+    per_tree, recall = _calibrate(directory, vectors, distinct, k, settings)
+    rows = directory.place(vectors).unionByName(directory.route(distinct, per_tree))
+    rows = rows.repartitionById(directory.shards, "shard").sortWithinPartitions(*RUN_KEYS, "low", "high")
+    found = _nearest(map_partitions(rows, partial(_search_shards, count=k + 1), PAIRS), k + 1)
+    lists = found.groupBy("query").agg(F.sort_array(F.collect_list(F.struct("score", "vec_id"))).alias("nearest"))
+
+    answers = salted_lookup(queries.selectExpr("vec_id AS query_id", "query"), lists, "query", "query_id")
+    others = F.slice(F.filter("nearest", lambda other: other["vec_id"] != F.col("query_id")), 1, k)
+    ranked = answers.select("query_id", F.posexplode(others), F.lit(recall).alias("measured_recall"))
+    return ranked.selectExpr("query_id", "pos + 1 AS rank", "col.vec_id", "col.score", "measured_recall")
 
 
 def _usable(frame: DataFrame) -> DataFrame:
@@ -72,79 +93,154 @@ def _usable(frame: DataFrame) -> DataFrame:
     return frame.select(F.col("vec_id").cast("bigint"), "embedding").where(usable)
 
 
+def _first_copies(vectors: DataFrame, count: int) -> DataFrame:
+    """Only the ``count`` smallest ids of equal vectors can be among the ``count`` nearest of any query.
+
+    Spark applies both steps in each task before it shuffles, so the copies of a vector never all meet.
+    """
+    copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    return vectors.distinct().withColumn("copy", copy).where(F.col("copy") <= count).drop("copy")
+
+
+def _drawn(frame: DataFrame, rows: int) -> pa.Table:
+    return frame.orderBy(F.xxhash64("embedding"), "vec_id").limit(rows).toArrow()
+
+
+class _Directory:
+    """Knows, for the vectors of each length, their planes, a forest of a sample and where the shards are cut.
+
+    A length that is too rare to be in the sample has one shard, which its queries search whole.
+    """
+
+    def __init__(self, vectors: DataFrame, at_least: int, settings: ForestSettings) -> None:
+        self._at_least, self._settings, self._forests, self._cuts = at_least, settings, {}, {}
+        drawn = _drawn(vectors, CENTRE_SAMPLE)["embedding"].combine_chunks()
+        self._centres = {points.shape[1]: np.median(points, axis=0) for _, points in matrices(drawn)}
+
+        step = max(settings.directory_step, vectors.count() // settings.directory_rows + 1)
+        sample = self._located(vectors.where(F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(step)) == 0))
+        sample = sample.select("vec_id", "dimensions", "low").toArrow()
+        strings = sample["low"].combine_chunks().flatten().to_numpy().reshape(-1, settings.trees)
+        order = np.argsort(strings[:, 0])
+        strings, ids, lengths = strings[order], *(sample[name].to_numpy()[order] for name in ("vec_id", "dimensions"))
+        for length in np.unique(lengths).tolist():
+            own = strings[lengths == length]
+            self._forests[length] = Forest(own[np.unique(ids[lengths == length], return_index=True)[1]])
+            cuts = np.arange(settings.shard_rows, own.size * step, settings.shard_rows) // step
+            self._cuts[length] = np.sort(own, axis=None)[cuts]
+        self.shards = 1 + max(map(len, self._cuts.values()), default=0)
+
+    def strings(self, points: np.ndarray) -> np.ndarray:
+        centre = self._centres.get(points.shape[1], np.zeros(points.shape[1]))
+        return Planes(centre, self._settings.trees, self._settings.seed).strings(points)
+
+    def levels(self, queries: np.ndarray, per_tree: float) -> np.ndarray:
+        forest = self._forests.get(queries.shape[1], Forest(np.empty(0, np.int64)))
+        return forest.levels(self.strings(queries), per_tree, self._at_least)
+
+    def place(self, vectors: DataFrame) -> DataFrame:
+        """Put each vector in one shard of each tree. Those of a string that fills several are dealt among them."""
+        rows = self._per_tree(self._located(vectors), is_query=False)
+        dealt = F.pmod(F.hash("vec_id", "embedding"), F.col("last") - F.col("first") + 1)
+        return rows.withColumn("shard", (F.col("first") + dealt).cast("int")).drop("first", "last")
+
+    def route(self, queries: DataFrame, per_tree: float) -> DataFrame:
+        """Send each query to the shards of its prefixes. All roots hold the same vectors, so one is enough."""
+        rows = self._per_tree(self._located(queries, per_tree), is_query=True)
+        rows = rows.where((F.col("low") == 0) | (F.col("high") - F.col("low") + 1 < 1 << HASH_BITS))
+        return rows.withColumn("shard", F.explode(F.sequence("first", "last").cast("array<int>"))).drop("first", "last")
+
+    def _located(self, frame: DataFrame, per_tree: float | None = None) -> DataFrame:
+        """Add the ``PLACES`` of each vector's whole strings or, with ``per_tree``, of its prefixes."""
+
+        def locate(vectors: pa.ListArray) -> Columns:
+            found = np.empty((len(PLACES), len(vectors), self._settings.trees), np.int64)
+            for places, points in matrices(vectors):
+                levels = HASH_BITS if per_tree is None else self.levels(points, per_tree)[:, None]
+                bounds = prefix_bounds(self.strings(points), levels)
+                found[:, places] = *bounds, *spans(self._cuts.get(points.shape[1], []), *bounds)
+            return [as_lists(column.ravel(), np.arange(len(vectors) + 1) * self._settings.trees) for column in found]
+
+        schema = ", ".join(f"{name} array<bigint>" for name in PLACES)
+        return with_measures(frame.withColumn("dimensions", F.size("embedding")), F.col("embedding"), locate, schema)
+
+    @staticmethod
+    def _per_tree(located: DataFrame, is_query: bool) -> DataFrame:
+        places = F.inline(F.arrays_zip(*PLACES))
+        return located.select("vec_id", "embedding", "dimensions", F.lit(is_query).alias("is_query"), places)
+
+
+def _calibrate(
+    directory: _Directory, vectors: DataFrame, queries: DataFrame, k: int, settings: ForestSettings
+) -> tuple[float, float]:
+    """Return how many points of the directory a tree must offer, and the recall that this gives a sample of queries.
+
+    A neighbour is found exactly if, in some tree, it shares as many bits with the query as the query's level.
+    """
+    sample = _drawn(queries, settings.recall_sample)
+    ids, blocks = sample["vec_id"].to_numpy(), list(matrices(sample["embedding"].combine_chunks()))
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            for places, points in matrices(batch["embedding"]):
+                point_ids = batch["vec_id"].to_numpy()[places]
+                for numbers, asked in (block for block in blocks if block[1].shape[1] == points.shape[1]):
+                    for asking, found, distances in nearest_pairs(asked, points, point_ids, k + 1):
+                        shared = shared_bits(directory.strings(asked)[asking], directory.strings(points[found]))
+                        pairs = numbers[asking], point_ids[found], distances, shared.max(axis=1)
+                        yield [column[point_ids[found] != ids[numbers[asking]]] for column in pairs]
+
+    truth = _nearest(map_partitions(vectors, scan, f"{PAIRS}, depth bigint"), k, "depth").toArrow()
+    per_tree, levels = 1.0, np.zeros(len(sample), np.int64)
+    while True:
+        for numbers, asked in blocks:
+            levels[numbers] = directory.levels(asked, per_tree)
+        hits = truth["depth"].to_numpy() >= levels[truth["query"].to_numpy()]
+        recall = float(hits.mean()) if len(hits) else 1.0
+        if recall >= min(1.0, settings.target_recall):
+            return per_tree, recall
+        per_tree *= 1.1
+
+
+def _nearest(pairs: DataFrame, count: int, *carried: str) -> DataFrame:
+    """Keep the ``count`` nearest ids of each query, each once."""
+    nearest = [F.min("score").alias("score"), *(F.min_by(name, "score").alias(name) for name in carried)]
+    rank = F.row_number().over(Window.partitionBy("query").orderBy("score", "vec_id"))
+    return pairs.groupBy("query", "vec_id").agg(*nearest).withColumn("rank", rank).where(F.col("rank") <= count)
+
+
 class _Shard:
-    """The forest of one shard. Equal vectors are one point, which lists their ids in ascending order."""
-
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int, settings: ForestSettings) -> None:
-        points, point_of, copies = np.unique(vectors, axis=0, return_inverse=True, return_counts=True)
-        by_point = np.lexsort([ids, point_of])
-        by_point = by_point[begins_run(ids[by_point]) | begins_run(point_of[by_point])]
-        self._ids, self._offsets = ids[by_point], offsets_of(np.bincount(point_of[by_point], minlength=len(copies)))
-        self._repeated_ids = len(self._ids) - len(np.unique(ids))
-        self._k, random = k, np.random.default_rng(settings.seed)
-        self._forest = Forest(points, settings.trees, random)
-
-        sample = random.permutation(len(points))[: settings.recall_sample]
-        others = (np.delete(np.arange(len(points)), own) for own in sample)
-        truth = [self._closest(points[own], rest, k)[0] for own, rest in zip(sample, others)]
-        self._per_tree = k + 1
-        while True:
-            found = self._forest.candidates(points[sample], self._per_tree)
-            hits = np.concatenate([np.isin(nearest, offered) for nearest, offered in zip(truth, found)])
-            self._recall = hits.mean() if len(hits) else 1.0
-            if self._recall >= settings.target_recall or self._per_tree > len(points):
-                break
-            self._per_tree *= 1.5
-
-    def answer(self, query_ids: np.ndarray, queries: np.ndarray) -> Columns:
-        ids, distances = zip(*self._search(query_ids, queries))
-        asked = np.repeat(query_ids, [len(own) for own in ids])
-        return asked, np.concatenate(ids), np.concatenate(distances), np.full(len(asked), self._recall)
-
-    def _search(self, query_ids: np.ndarray, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        return map(self._nearest, query_ids, queries, self._forest.candidates(queries, self._per_tree))
-
-    def _nearest(self, query_id: int, query: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Rank ``points`` exactly. Only the first k + 1 ids of a point can be among the k nearest."""
-        points, distances = self._closest(query, points, self._k + 1 + self._repeated_ids)
-        starts = self._offsets[points]
-        counts = np.minimum(self._offsets[points + 1] - starts, self._k + 1)
-        ids, distances = self._ids[ranges(starts, counts)], np.repeat(distances, counts)
-        order = np.lexsort([ids, distances])
-        best: dict[int, float] = {}
-        for place in order[ids[order] != query_id]:
-            best.setdefault(ids[place], distances[place])
-            if len(best) == self._k:
-                break
-        return np.fromiter(best, np.int64), np.fromiter(best.values(), np.float64)
-
-    def _closest(self, query: np.ndarray, points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """Return the ``count`` nearest of ``points`` and any that tie with the last, with their distances."""
-        differences = self._forest.points.take(points, axis=0)
-        differences -= query
-        distances = np.sqrt(np.einsum("ij,ij->i", differences, differences))
-        close = distances <= (np.partition(distances, count - 1)[count - 1] if len(points) > count else np.inf)
-        return points[close], distances[close]
-
-
-def _search_shards(batches: Iterator[pa.RecordBatch], k: int, settings: ForestSettings) -> Iterator[Columns]:
-    """Rows come shard by shard, first the vectors and then the queries, so only one forest is held at a time."""
+    """A stretch of the forest's sorted strings, with their vectors."""
+
+    def __init__(self, rows: pa.RecordBatch) -> None:
+        self._strings, self._ids = rows["low"].to_numpy(), rows["vec_id"].to_numpy()
+        self._points = as_matrix(rows["embedding"])
+
+    def answer(self, queries: pa.RecordBatch, count: int) -> Iterator[Columns]:
+        """Rank each run of queries with one prefix against the vectors of that prefix."""
+        starts, stops = spans(self._strings, queries["low"].to_numpy(), queries["high"].to_numpy())
+        query_ids, asked, answers = queries["vec_id"].to_numpy(), as_matrix(queries["embedding"]), []
+        for first, after in pairwise([*np.flatnonzero(begins_run(starts) | begins_run(stops)), len(queries)]):
+            below = slice(starts[first], stops[first])
+            if len(ids := self._ids[below]):
+                pairs = nearest_pairs(asked[first:after], self._points[below], ids, count)
+                answers += [(query_ids[first + asking], ids[found], distances) for asking, found, distances in pairs]
+        if answers:
+            yield list(map(np.concatenate, zip(*answers)))
+
+
+def _search_shards(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[Columns]:
+    """Rows come shard by shard, first the vectors and then the queries, so only one shard is held at a time."""
     shard, built_for = None, None
     for (*key, is_query), runs in groupby(_runs(batches), lambda run: [run[name][0].as_py() for name in RUN_KEYS]):
         if not is_query:
-            shard, built_for = _Shard(*_as_arrays(pa.concat_batches(list(runs))), k, settings), key
+            shard, built_for = _Shard(pa.concat_batches(list(runs))), key
         elif key == built_for:
             for run in runs:
-                for start in range(0, len(run), QUERIES_PER_BLOCK):
-                    yield shard.answer(*_as_arrays(run.slice(start, QUERIES_PER_BLOCK)))
+                yield from shard.answer(run, count)
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         changes = np.any([begins_run(batch[name].to_numpy(zero_copy_only=False)) for name in RUN_KEYS], axis=0)
         yield from (batch[start:stop] for start, stop in pairwise([*np.flatnonzero(changes), len(batch)]))
-
-
-def _as_arrays(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    vectors = rows["embedding"].flatten().to_numpy().astype(np.float64)
-    return rows["vec_id"].to_numpy(), vectors.reshape(len(rows), -1)

@@ -1,8 +1,12 @@
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tablewright.frames import local_frame
-from tablewright.llm.forest import Forest
+from tablewright.llm import neighbours
+from tablewright.llm.distances import nearest_pairs
+from tablewright.llm.forest import Forest, Planes, shared_bits
 from tablewright.llm.neighbours import ForestSettings, nearest_neighbours
 from tablewright.llm.queries import nearest_embeddings
 from tests.helpers import assert_same_rows, records, tuples
@@ -46,10 +50,48 @@ def test_recall_over_several_shards_with_a_much_repeated_vector(spark, spread):
 def test_the_forest_skips_most_clustered_points():
     random = np.random.default_rng(0)
     points = random.normal(size=(5000, 16)) + 10 * random.normal(size=(100, 16)).repeat(50, axis=0)
-    for number, found in enumerate(Forest(points, 16, random).candidates(points[:50], 20)):
+    strings = Planes(np.median(points, axis=0), 16, seed=0).strings(points)
+    for number, level in enumerate(Forest(strings).levels(strings[:50], 20, at_least=20)):
+        found = np.flatnonzero(shared_bits(strings, strings[number]).max(axis=1) >= level)
         assert number in found and 20 <= len(found) < 500
 
 
+def test_queries_travel_only_to_their_prefixes_and_shards_are_even(spark, monkeypatch):
+    sent, map_partitions = [], neighbours.map_partitions
+
+    def counting(rows, *arguments):
+        if "shard" in rows.columns:
+            sent.append(records(rows.groupBy("shard", "is_query").count()))
+        return map_partitions(rows, *arguments)
+
+    monkeypatch.setattr(neighbours, "map_partitions", counting)
+    random = np.random.default_rng(1)
+    for clusters in (100, 400):
+        matrix = random.normal(size=(40 * clusters, 16)) + 10 * random.normal(size=(clusters, 16)).repeat(40, axis=0)
+        frame = local_frame(spark, enumerate(matrix.tolist()), VECTORS)
+        found = nearest_neighbours(frame, frame.where("vec_id % 100 = 0"), settings=ForestSettings(shard_rows=2000))
+        assert recall_of(found, dict(enumerate(matrix))) >= 0.95
+    few, many = (sum(row["count"] for row in shards if row["is_query"]) for shards in sent)
+    assert many < 5 * few
+    assert max(row["count"] for row in sent[1]) < 3000
+
+
+@settings(max_examples=200, deadline=None)
+@given(
+    st.lists(st.tuples(st.integers(0, 9), st.integers(-2, 2), st.integers(-2, 2)), min_size=1, max_size=20),
+    st.sampled_from([0.0, 1e9]),
+    st.integers(1, 5),
+)
+def test_ranking_in_blocks_is_exact_with_ties_repeated_ids_and_a_far_point(rows, far, count):
+    ids, points = np.array([row[0] for row in rows]), np.array([row[1:] for row in rows]) / 4
+    points[0, 0] += far
+    [(asking, found, distances)] = nearest_pairs(points, points, ids, count)
+    for number, query in enumerate(points):
+        exact = np.linalg.norm(points - query, axis=1)
+        expected = sorted((exact[ids == own].min(), own) for own in set(ids))[:count]
+        assert list(zip(distances[asking == number], ids[found[asking == number]])) == expected
+
+
 def test_ties_repeats_and_fewer_vectors_than_asked_for(spark):
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (3, [1.0, 1.0]), (2, [1.0, -1.0]), (2, [1.0, -5.0]), (None, [1.0, 0.0])]
     frame = local_frame(spark, [(*row, 7) for row in [*rows, (4, [1.0])]], f"{VECTORS}, shard int")
