@@ -100,3 +100,32 @@ def test_nothing_to_mix(spark, rows):
     mix = plan_mix(local_frame(spark, rows, DOCUMENTS), source_weight())
     assert_same_rows(tuples(mix.report()), [(doc_id, 0, 0, 0.0, 0, source, None) for doc_id, source, _ in rows])
     assert mix.whole_documents().count() == 0
+
+
+def test_every_word_lands_where_a_plain_schedule_puts_it(spark):
+    rows = [(number, "abbccc"[number % 6], "word " * (number % 11)) for number in range(40)]
+    documents = local_frame(spark, rows, "doc_id bigint, source string, text string")
+    mix = plan_mix(documents, 3 - F.col("source_rank"), MixSettings(block_words=7))
+    uses = mix.sizes.selectExpr("*", "explode(sequence(0L, 2L)) AS epoch")
+    uses = uses.selectExpr("source", "epoch", "xxhash64(0, epoch, content) AS draw", "doc_id", "size")
+    streams = {source: [] for source in "abc"}
+    for source, epoch, _, doc_id, size in sorted(tuples(uses)):
+        streams[source] += [(doc_id, epoch, word) for word in range(size)]
+
+    # Three epochs of the first source fall short of its half, so the others share the rest two to one.
+    rest, blocks = sum(len(text.split()) for *_, text in rows) - len(streams["a"]), {}
+    for source, quota in zip("abc", (len(streams["a"]), round(rest * 2 / 3), round(rest / 3))):
+        taken = streams[source][:quota]
+        blocks[source] = [taken[start : start + 7] for start in range(0, len(taken), 7)]
+    owners = [source for source in "abc" for _ in blocks[source]]
+    bits, expected = (len(owners) - 1).bit_length(), []
+    for slot in range(1 << bits):
+        if (point := int(f"{slot:0{bits}b}"[::-1], 2)) < len(owners):
+            expected += [(slot, place, *word) for place, word in enumerate(blocks[owners[point]].pop(0))]
+
+    pieces = tuples(mix.pieces.select("slot", "place", "doc_id", "epoch", "start", "length"))
+    assert expected == sorted(
+        (slot, place + step, doc_id, epoch, start + step)
+        for slot, place, doc_id, epoch, start, length in pieces
+        for step in range(length)
+    )
