@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.arrays import begins_run, mix, offsets_of, pack, sorted_distinct, unpack
-from tablewright.llm.relational import broadcast_if_small
+from tablewright.llm.relational import with_membership
 from tablewright.llm.tasks import Columns, map_partitions, sliced, text_of, with_measures
 from tablewright.llm.words import Words, string_hashes
 
@@ -45,14 +45,13 @@ class QualityRules:
 
 
 def train_log_ratios(documents: DataFrame, trusted_ids: DataFrame, buckets: int = 1 << 16) -> np.ndarray:
-    """Return ln(trusted probability / raw probability) for each bucket, from one pass over all ``documents``.
+    """Return ln(trusted probability / raw probability) for each bucket, counted over all ``documents``.
 
     The raw corpus is every row, and the trusted one every row whose ``doc_id`` is among ``trusted_ids``.
     Without any trusted word all ratios are 0, so only the basic rules reject.
     """
-    trusted = trusted_ids.select("doc_id").distinct().withColumn("trusted", F.lit(True))
-    texts = documents.select("doc_id", text_of().alias("text")).join(broadcast_if_small(trusted), "doc_id", "left")
-    texts = texts.select("text", F.col("trusted").isNotNull().alias("trusted"))
+    texts = documents.select("doc_id", text_of().alias("text"))
+    texts = with_membership(texts, trusted_ids, "doc_id", "trusted").drop("doc_id")
     counts = map_partitions(texts, partial(_count_buckets, buckets=buckets), "bucket int, raw bigint, trusted bigint")
     totals = counts.groupBy("bucket").sum("raw", "trusted").toArrow()
     raw, target = np.zeros((2, buckets))

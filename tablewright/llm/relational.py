@@ -61,6 +61,28 @@ def broadcast_if_small(narrow: DataFrame) -> DataFrame:
     return F.broadcast(narrow) if narrow.count() <= MAX_BROADCAST_ROWS else narrow
 
 
+def with_membership(
+    frame: DataFrame, members: DataFrame, key: str, name: str, max_broadcast_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """Add the boolean ``name``: whether a row's ``key`` is among those of ``members``. A null key never is.
+
+    A few keys are broadcast. For more, a bitmap of at most ``max_broadcast_rows`` longs is broadcast in their place,
+    and only the rows that hit it are shuffled for an exact join; ``frame`` is then read twice.
+    """
+    keys = members.select(key).distinct().withColumn(name, F.lit(True))
+    if keys.count() <= max_broadcast_rows:
+        found = frame.join(F.broadcast(keys), key, "left")
+    else:
+        [compared] = frame.select(key).union(keys.select(key)).schema
+        place = F.pmod(F.xxhash64(F.col(key).cast(compared.dataType)), F.lit(64 * max_broadcast_rows))
+        word, bit = F.shiftright(place, 6), F.call_function("shiftleft", F.expr("1L"), (place % 64).cast("int"))
+        bitmap = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+        is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+        hits, misses = (frame.join(bitmap, is_set, how) for how in ("semi", "anti"))
+        found = hits.join(keys, key, "left").unionByName(misses, allowMissingColumns=True)
+    return found.withColumn(name, F.col(name).isNotNull())
+
+
 def _salted(frame: DataFrame, spread_by: str) -> DataFrame:
     salts = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return frame.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
