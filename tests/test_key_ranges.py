@@ -86,3 +86,10 @@ def test_file_jobs_use_the_storage_settings_of_the_session(spark):
     assert folder.path == "lake/raw files"
     found = [options[name] for name in ("access_key", "secret_key", "region", "endpoint_override")]
     assert found == [*settings.values(), "own.example"]
+
+
+def test_a_folder_in_a_mount_table_opens_on_the_mounted_storage(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.lake.link./raw", tmp_path.as_uri())
+    with Folder.new(spark, "viewfs://lake/raw/new files").create("page") as stream:
+        stream.write(b"[]")
+    assert (tmp_path / "new files" / "page").read_bytes() == b"[]"

@@ -163,6 +163,23 @@ def test_a_failing_endpoint_is_retried_while_others_advance_and_late_pages_are_p
     assert publisher.audit.read().where("kind = 'written'").count() == 4
 
 
+def test_timed_checks_publish_documents_that_come_after_their_marker(spark, tmp_path):
+    rows = []
+    read_raw = partial(table_frame, name="raw_documents", rows=rows)
+    publisher = scratch_publisher(spark, str(tmp_path))
+    job = SnapshotRefresh(spark, str(tmp_path / "job"), read_raw, publisher, snapshot_target)
+    job.check([(1, 0, 1)])
+    assert tuples(job.backlog()) == [(1, 1, "pending", 0)]
+
+    rows.append({"doc_id": 1, "endpoint_id": 1, "endpoint_name": "e", "run_id": 1, "body": "{}"})
+    checks, deadline = job.keep_checking("1 hour"), time.monotonic() + 300
+    while not checks.lastProgress and time.monotonic() < deadline:
+        checks.awaitTermination(0.2)
+    checks.stop()
+    assert tuples(job.backlog()) == []
+    assert tuples(job.result().select("endpoint_id", "row_count")) == [(1, 1)]
+
+
 def test_an_upsert_table_stays_right_across_rewrites(spark, tmp_path):
     schema = "key bigint, total bigint"
     table = incremental.UpsertTable(
