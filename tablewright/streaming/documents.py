@@ -6,6 +6,7 @@ there is no watermark and no document is ever too late.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,9 @@ from tablewright.operators.walk import walk
 from tablewright.sinks.incremental import UpsertTable
 from tablewright.streaming.job import StreamingJob
 
+# A task holds every path of its documents at once, which takes about ten times the size of their JSON.
+JSON_BYTES_PER_TASK = 16 << 20
+
 
 class LatestDocuments(StreamingJob):
     """Each record's document from its newest run, and how many documents it has had.
@@ -59,16 +63,19 @@ class PathRegistry(StreamingJob):
     _SCHEMA = """endpoint_id bigint, path string, first_seen_at timestamp, last_seen_at timestamp,
         first_doc_id bigint, doc_count bigint"""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, bytes_per_task: int = JSON_BYTES_PER_TASK) -> None:
         super().__init__(spark, folder)
+        self.bytes_per_task = bytes_per_task
         self.table = UpsertTable(spark, self.path, self._SCHEMA, self._merge)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("endpoint_id", "doc_id", "landed_at", "body")
 
     def take_batch(self, batch: DataFrame, step: int) -> None:
+        json_bytes = batch.agg(F.sum(F.octet_length("body"))).first()[0] or 0
+        tasks = max(self.spark.sparkContext.defaultParallelism, math.ceil(json_bytes / self.bytes_per_task))
         # With the documents partitioned by id, Spark finds each one's distinct paths without shuffling its values.
-        documents = batch.repartition(self.spark.sparkContext.defaultParallelism, "doc_id")
+        documents = batch.repartition(tasks, "doc_id")
         scalars = walk(parse_documents(documents).drop("body"), kinds=SCALAR_KINDS)
         sightings = scalars.select("endpoint_id", "path", "doc_id", "landed_at").distinct()
         changes = sightings.select(

@@ -2,6 +2,8 @@
 
 import json
 import math
+import uuid
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from functools import cache
@@ -84,6 +86,21 @@ def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def stage_sizes(spark):
+    """Give a list that afterwards holds the number of tasks of each stage that the block ran."""
+    context, tag, sizes = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield sizes
+    finally:
+        context.removeJobTag(tag)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, jobs = context.statusTracker(), context._jsc.sc().statusTracker().getJobIdsForTag(tag)
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in tracker.getJobInfo(job).stageIds)
+    sizes += [stage.numTasks for stage in stages if stage]
+
+
 def _sort_key(value):
     if isinstance(value, dict):
         return "{" + _sort_key(sorted(value.items())) + "}"

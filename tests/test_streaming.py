@@ -22,7 +22,7 @@ from tablewright.streaming.monitoring import LoadVolume, ResponseHealth
 from tablewright.streaming.pay import PayTables
 from tablewright.streaming.refresh import SnapshotRefresh
 from tests.awkward_rows import START
-from tests.helpers import arrow_table, assert_same_rows, table_frame, tuples
+from tests.helpers import arrow_table, assert_same_rows, stage_sizes, table_frame, tuples
 
 INPUTS = {
     LandedDocuments: "landing_files",
@@ -208,3 +208,14 @@ def test_a_document_waits_for_its_run_marker(spark, tmp_path):
     assert job.catch_up(stream_table(spark, str(tmp_path), "raw_documents")).count() == 0
     markers.append({"run_id": 1, "endpoint_id": 1, "started_at": START})
     assert tuples(job.result().select("doc_id", "times_seen")) == [(7, 1)]
+
+
+def test_the_path_registry_takes_more_tasks_as_a_batch_grows(spark, tmp_path):
+    body, tasks = json.dumps({"tags": [1, 2]}), 3 * spark.sparkContext.defaultParallelism
+    rows = [{"doc_id": at, "endpoint_id": 1, "landed_at": START, "body": body} for at in range(2 * tasks)]
+    batch = table_frame(spark, "raw_documents", rows)
+    registry = PathRegistry(spark, str(tmp_path), bytes_per_task=2 * len(body))
+    with stage_sizes(spark) as sizes:
+        registry.take_batch(batch, 0)
+    assert max(sizes) >= tasks
+    assert tuples(registry.result().select("path", "first_doc_id", "doc_count")) == [("tags[]", 0, len(rows))]
