@@ -12,12 +12,15 @@ from tablewright.frames import local_frame
 from tablewright.functions.keys import document_key, row_key
 from tablewright.operators import normalize as staging
 from tablewright.queries.inputs import scratch_publisher, snapshot_target
+from tablewright.sources import json_ranges
 from tablewright.sources.files import list_files, read_file_tree
 from tablewright.sources.json_ranges import RangeSizes, split_json_files
 from tablewright.sources.landing import LargeFiles, read_document_texts, read_documents, read_envelopes
+from tablewright.storage import Folder
+from tablewright.workspace import store
 from tests.awkward_rows import NOT_OBJECTS
 from tests.brute_force.json_rules import parse
-from tests.helpers import assert_same_rows, tuples
+from tests.helpers import assert_same_rows, physical_plan, tuples
 
 ITEMS = [{"id": 1, "s": 'a"],[{\\', "kids": [{"k": "é🙂"}]}, "\\" * 21, [[1, 2], {"x": []}], None, 2.5, {"id": "b"}]
 ENVELOPE = {"meta": {"n": [1, 2], "m": "[,"}, "data": ITEMS * 3, "none": [], 'q"]': [{"a": 1}, 5, [6]], "end": True}
@@ -138,3 +141,14 @@ def test_a_page_of_half_a_million_items_is_walked_by_many_tasks(spark):
     key = row_key(document_key("id"), F.concat(F.lit("/items/"), "N"))
     sound = table.withColumn("id", F.lit(0)).agg(F.count_if(F.col("E_ITEMS_GID") == key), F.sum("N"))
     assert tuples(sound) == [(500_000, sum(range(500_000)))]
+
+
+def test_ranges_are_dealt_out_before_they_are_searched_for_cuts(spark, tmp_path):
+    (tmp_path / "files").mkdir()
+    (tmp_path / "files" / "export.json").write_text(json.dumps(ENVELOPE))
+    root = str(tmp_path / "files")
+    area = Folder.at(spark, root)
+    ranges = store(json_ranges._scan_ranges(list_files(spark, root), area, SMALL.range_bytes), str(tmp_path), "ranges")
+    plan = physical_plan(json_ranges._cut_pieces(ranges, area, SMALL))
+    assert plan.count("ArrowEvalPython") == 1
+    assert "Exchange" in plan.partition("ArrowEvalPython")[2]

@@ -111,3 +111,15 @@ def test_versions_wait_for_a_failing_endpoint_alone_and_none_is_committed_twice(
         assert publish([*rows, late]) == ([], [[(10, 1), (11, 1), (11, 2)], [(20, 1), (21, 1)]])
     completed = publisher.audit.read().where("kind = 'completed'").select("job_id")
     assert sorted(tuples(completed)) == [(10,), (11,), (11,), (20,), (21,)]
+
+
+def test_a_scan_tells_tables_apart_without_decoding_or_matching_each_rows_path(spark, tmp_path):
+    warehouse, target = VersionedWarehouse(spark, str(tmp_path / "a b+c%20")), snapshot_target(1, 0)
+    rows = spark.range(3)
+    tables = {number: warehouse.prepare(target, name, rows) for number, name in enumerate(["E", "É +/%"])}
+    load = warehouse.batched_load(target, "BATCHED", rows.schema, "load")
+    load.append(rows.withColumn(destinations.BATCH_COLUMN, rows.id % 2), [0, 1])
+    scanned = warehouse.scan({**tables, 2: load.table}, rows.schema)
+    plan = physical_plan(scanned)
+    assert "regexp_replace" not in plan and "UrlCodec" not in plan
+    assert_same_rows(tuples(scanned), [(value, number) for value in range(3) for number in range(3)])
