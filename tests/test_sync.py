@@ -210,3 +210,24 @@ def test_syncs_build_a_history_and_a_restart_stores_nothing_twice(spark, tmp_pat
     raw = read_table(spark, str(tmp_path), "raw_documents").orderBy("doc_id")
     stored = [(*row, json.loads(body)) for *row, body in tuples(raw.select("doc_id", "run_id", "account_id", "body"))]
     assert stored == [(at + 1, at // 7 + 1, 5, person) for at, person in enumerate(PEOPLE * 2)]
+
+
+def test_a_new_run_is_numbered_without_its_texts_and_published_by_all_cores(spark, tmp_path, monkeypatch):
+    people = spec(1, "people", "fixed_limit", offset_param="from", limit_param="n", static_limit=4)
+    scans = table_frame(spark, "scan_requests", [{"request_id": 1, "endpoint_id": 1, "account_id": 5}])
+    sources = Sources(table_frame(spark, "endpoint_specs", [people]), scans, LiveApi(2, open_session=SmallApi))
+    seen = {}
+
+    def numbering(documents, *arguments, number=history.with_position):
+        seen["texts"] = {"body", "document"}.intersection(documents.columns)
+        return number(documents, *arguments)
+
+    def publishing(specs, runs, raw, *arguments, publish=history.publish_snapshots):
+        seen["tasks"] = raw.rdd.getNumPartitions()
+        return publish(specs, runs, raw, *arguments)
+
+    monkeypatch.setattr(history, "with_position", numbering)
+    monkeypatch.setattr(history, "publish_snapshots", publishing)
+    result = sync_into_history(sources, str(tmp_path), str(tmp_path), scratch_publisher(spark), job_id=1)
+    assert result.raise_for_failures().tables[0].row_count == len(PEOPLE)
+    assert seen == {"texts": set(), "tasks": spark.sparkContext.defaultParallelism}
