@@ -80,20 +80,25 @@ def table_cells(table: DataFrame, label: str | None = None) -> DataFrame:
         elif role is None:
             values[field.dataType.simpleString()][field.name] = column
 
-    def cells(data_type: str) -> str:
-        names, columns = ", ".join(map(sql_string, values[data_type])), ", ".join(values[data_type].values())
-        fields = [
-            f"CAST({'_value' if kind == data_type else 'NULL'} AS {_stored_as(kind)}) AS {column}"
-            for kind, column in VALUE_COLUMNS.items()
-        ]
-        cell = f"struct(string(_name) AS column_name, '{data_type}' AS data_type, {', '.join(fields)})"
-        return f"zip_with(array({names}), array({columns}), (_name, _value) -> if(_value IS NULL, NULL, {cell}))"
-
-    return table.toDF(*plain_names).selectExpr(
-        *[f"{column}.*" for column in roles["label"]],
+    # A row's values travel as one list per type, and each cell picks its own. Unlike a lambda, this can be compiled.
+    values = values or {"string": {"": "string(NULL)"}}
+    slots = [(sql_string(name), f"'{kind}'", str(at)) for kind, own in values.items() for at, name in enumerate(own)]
+    names, types, places = (f"array({', '.join(parts)})" for parts in zip(*slots, strict=True))
+    listed = table.toDF(*plain_names).selectExpr(
+        *roles["label"],
         f"coalesce({', '.join([*roles[Role.KEY], 'string(NULL)'])}) AS gid",
         f"coalesce({', '.join([*roles[Role.PARENT_KEY], 'string(NULL)'])}) AS parent_gid",
-        f"inline(array_compact(concat({', '.join(map(cells, list(values) or ['string']))})))",
+        *[f"array({', '.join(own.values())}) AS _list{number}" for number, own in enumerate(values.values())],
+    )
+    cells = listed.selectExpr("*", f"inline(arrays_zip({names}, {types}, {places})) AS (column_name, data_type, _at)")
+    picked = {kind: f"if(data_type = '{kind}', get(_list{number}, _at), NULL)" for number, kind in enumerate(values)}
+    return cells.where(" OR ".join(f"{value} IS NOT NULL" for value in picked.values())).selectExpr(
+        *[f"{column}.*" for column in roles["label"]],
+        "gid",
+        "parent_gid",
+        "column_name",
+        "data_type",
+        *[f"CAST({picked.get(kind, 'NULL')} AS {_stored_as(kind)}) AS {name}" for kind, name in VALUE_COLUMNS.items()],
     )
 
 
